@@ -59,7 +59,8 @@ def hot_locations(records: DataFrame, share: float = 0.015) -> DataFrame:
         .groupBy("merger")
         .agg(F.call_function("approx_top_k_accumulate", F.col(LOCATION), size).alias("sketch"), F.count("*").alias("rows"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where merging no sketches would be an error.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), size).alias("sketch"), F.sum("rows").alias("total_rows")
     )
     return (

@@ -2,22 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mashtun.fields import GOLD_DIMENSIONS, LOCATION
 from mashtun.functions.text import location_key
 from mashtun.lake import Lake
-from mashtun.operators.cleaning import with_location
 from mashtun.operators.joins import stack
 from mashtun.operators.merge import EFFECTIVE_ACTIONS, gold_changes, sync_changes, upsert_changes
 from mashtun.sources import filesystem, gold, silver, tables
 from mashtun.sources.scratch import Scratch
 
 
-def open_for_merge(spark: SparkSession, silver_path: str, schema: StructType | None = None) -> DataFrame:
+def open_for_merge(spark: SparkSession, silver_path: str) -> DataFrame:
     """The stored silver table, after finishing any merge that was cut short."""
     silver.finish_rewrite(spark, silver_path)
-    return silver.read_silver(spark, silver_path, schema)
+    return silver.read_silver(spark, silver_path)
 
 
 def upsert_silver(records: DataFrame, silver_path: str, scratch: Scratch) -> DataFrame:
@@ -45,7 +43,7 @@ def apply_to_silver(changes: DataFrame, stored: DataFrame, silver_path: str) ->
     if not touched:
         return
     staying = stored.where(F.col(LOCATION).isin(*touched)).join(effective, "id", "left_anti")
-    arriving = with_location(effective.where(F.col("action") != "deleted").select("id", "after.*"))
+    arriving = effective.where(F.col("action") != "deleted").select("id", "after.*")
     silver.rewrite_locations(stack(staying, arriving), silver_path, touched)
 
 
@@ -56,23 +54,30 @@ def apply_to_gold(changes: DataFrame, lake: Lake, batch_id: str) -> DataFrame:
     It must be, before the next batch is applied.
     """
     spark = changes.sparkSession
-    record = f"{lake.state}/gold_changes/{batch_id}"
-    if not tables.is_complete(spark, record):
-        tables.replace_table(gold_changes(gold.read_gold(spark, lake.gold), changes), record)
-    counts = tables.read_table(spark, record)
-    if not filesystem.exists(spark, f"{record}/_APPLIED"):
+    notes = _batch_notes(lake, batch_id)
+    if not tables.is_complete(spark, f"{notes}/counts"):
+        tables.replace_table(gold_changes(gold.read_gold(spark, lake.gold), changes), f"{notes}/counts")
+    counts = tables.read_table(spark, f"{notes}/counts")
+    if not filesystem.exists(spark, f"{notes}/gold"):
         gold.write_gold(counts.where(F.col("count") > 0).select(*GOLD_DIMENSIONS, "count"), lake.gold)
-        filesystem.write_note(spark, f"{record}/_APPLIED", batch_id)
+        filesystem.write_note(spark, f"{notes}/gold", "done")
     return counts
 
 
 def update_layers(records: DataFrame, lake: Lake, batch_id: str, delete_missing: bool = False) -> DataFrame:
-    """Merge a batch of records into both silver and gold, and return what it did to gold's counts."""
+    """Merge a batch of records into silver and gold, once per `batch_id`, and return what it did to gold."""
     spark = records.sparkSession
-    stored = open_for_merge(spark, lake.silver)
-    with Scratch(spark, "update") as scratch:
-        changes = scratch.stage((sync_changes if delete_missing else upsert_changes)(stored, records))
-        # Gold goes first: once silver is merged, the differences can no longer be worked out.
-        counts = apply_to_gold(changes, lake, batch_id)
-        apply_to_silver(changes, stored, lake.silver)
-    return counts
+    notes = _batch_notes(lake, batch_id)
+    if not filesystem.exists(spark, f"{notes}/silver"):
+        stored = open_for_merge(spark, lake.silver)
+        with Scratch(spark, "update") as scratch:
+            changes = scratch.stage((sync_changes if delete_missing else upsert_changes)(stored, records))
+            # Gold goes first: once silver is merged, the differences can no longer be worked out.
+            apply_to_gold(changes, lake, batch_id)
+            apply_to_silver(changes, stored, lake.silver)
+        filesystem.write_note(spark, f"{notes}/silver", "done")
+    return tables.read_table(spark, f"{notes}/counts")
+
+
+def _batch_notes(lake: Lake, batch_id: str) -> str:
+    return f"{lake.state}/batches/{batch_id}"

@@ -100,7 +100,8 @@ def check_partitions(spark: SparkSession, silver_path: str) -> DataFrame:
     # One row per folder, unless rows have strayed; those are counted rather than listed.
     folders = stored.groupBy(LOCATION).agg(F.count_if(~F.col(LOCATION).eqNullSafe(location_key())).alias("strays"))
     strays = {row[LOCATION]: row.strays for row in folders.collect()}
-    wrong = silver.stored_locations(spark, silver_path).difference(key for key, rows in strays.items() if rows == 0)
+    in_order = (silver.folder_name(key) for key, rows in strays.items() if rows == 0)
+    wrong = silver.folder_names(spark, silver_path).difference(in_order)
     if wrong or any(strays.values()):
         raise VerificationError(f"folders of {silver_path} are empty or hold rows of other places: {sorted(wrong)}")
     return partition_sizes(stored)

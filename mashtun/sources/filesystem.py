@@ -1,14 +1,14 @@
 """Small look-ups and notes on whatever file system the session is configured for."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # What Spark percent-encodes in the name of a partition folder.
-_ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+ESCAPED_IN_FOLDERS = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -59,23 +59,30 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def percent_encode(match: re.Match) -> str:
-    """The `%XX` form of a matched ASCII character."""
-    return f"%{ord(match.group()):02X}"
+def escape(value: str) -> str:
+    """A partition value as it stands in a folder's name."""
+    return re.sub(ESCAPED_IN_FOLDERS, lambda match: f"%{ord(match.group()):02X}", value)
 
 
 def partition_folder(table: str, column: str, value: str) -> str:
     """The folder in which Spark keeps one partition of a table."""
-    return f"{table}/{column}={_ESCAPED_IN_FOLDERS.sub(percent_encode, value)}"
+    return f"{table}/{column}={escape(value)}"
 
 
 def partition_values(spark: SparkSession, table: str, column: str) -> set[str]:
     """The values that have a folder directly under a table, whether or not it holds rows."""
-    system, location = locate(spark, table)
-    if not system.exists(location):
-        return set()
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return {unquote(name.removeprefix(f"{column}=")) for name in names if name.startswith(f"{column}=")}
+    names = (folder.getPath().getName() for folder in _partition_folders(spark, table, column))
+    return {unquote(name.removeprefix(f"{column}=")) for name in names}
+
+
+def has_partitions(spark: SparkSession, table: str, column: str, glob: str = "*") -> bool:
+    """Whether any value, or any that matches `glob`, has a folder directly under a table."""
+    return len(_partition_folders(spark, table, column, glob)) > 0
+
+
+def _partition_folders(spark: SparkSession, table: str, column: str, glob: str = "*") -> Sequence[JavaObject]:
+    system, pattern = locate(spark, f"{literal(table)}/{column}={glob}")
+    return system.globStatus(pattern)
 
 
 def literal(path: str) -> str:

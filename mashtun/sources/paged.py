@@ -2,10 +2,11 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -14,7 +15,7 @@ from mashtun.functions.json_text import text_fields_of_each
 from mashtun.operators import paging
 from mashtun.sources.client import FeedClient, FetchPolicy
 from mashtun.sources.scratch import Scratch
-from mashtun.sources.tables import empty_table
+from mashtun.sources.tables import constant_table, empty_table
 
 _PAGES_PER_BATCH = 32
 _METADATA = pa.schema([("run_id", pa.int64()), ("meta_body", pa.string())])
@@ -81,6 +82,13 @@ class RecordedSource(PagedSource):
         return paging.first_answers(attempts).join(landed, paging.PAGE_KEY, "left_anti")
 
 
+def runs_of_feeds(spark: SparkSession, urls: Sequence[str], run_ts: datetime, per_page: int) -> DataFrame:
+    """One run per URL, for `LiveSource`. The same URL and time give the same `run_id`, so a run can be resumed."""
+    feeds = constant_table(spark, [{"url": url} for url in dict.fromkeys(urls)], "url string")
+    runs = feeds.withColumns({"run_ts": F.lit(run_ts), "per_page": F.lit(per_page)})
+    return runs.withColumn("run_id", F.shiftrightunsigned(F.xxhash64("url", "run_ts"), 1))
+
+
 class LiveSource(PagedSource):
     """Feeds fetched over HTTP by the executors.
 

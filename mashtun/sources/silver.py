@@ -1,5 +1,10 @@
-"""The cleaned layer: plain Parquet with one row per id and one folder per location."""
+"""The cleaned layer: plain Parquet with one row per id and one folder per location.
 
+A folder is named by its location key. A key that no file system would take as a name, being too long or
+holding a NUL, is filed under its SHA-256 digest instead, so that one absurd record cannot stop the job.
+"""
+
+import hashlib
 import json
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -9,32 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from mashtun.errors import IncompleteTableError
-from mashtun.fields import LOCATION, SOURCE_FIELDS
-from mashtun.operators.cleaning import with_location
+from mashtun.fields import LOCATION, PLACE, SOURCE_FIELDS
+from mashtun.functions.text import location_key
 from mashtun.sources import filesystem, tables
 from mashtun.sources.scratch import Scratch
 
 # The columns that every silver table has.
 BASE_SCHEMA = StructType([StructField(name, StringType()) for name in (*SOURCE_FIELDS, LOCATION)])
 
+_MAX_KEY_BYTES = 255 - len(f"{LOCATION}=")
+# A digest has no underscore, so it is never mistaken for a key.
+_DIGEST = "sha256-"
+
 _JOURNAL = "_merge_journal"
 _CONCURRENT_WRITES = 8
 
 
 def write_silver(rows: DataFrame, path: str) -> None:
     """Replace the whole table. Locations that `rows` lacks leave no folder behind."""
-    tables.replace_table(with_location(rows), path, [LOCATION])
-
-
-def stored_locations(spark: SparkSession, path: str) -> set[str]:
-    """The location keys that have a folder."""
-    return filesystem.partition_values(spark, path, LOCATION)
-
-
-def has_locations(spark: SparkSession, path: str) -> bool:
-    """Whether any location has a folder."""
-    system, location = filesystem.locate(spark, filesystem.literal(path))
-    return len(system.globStatus(location.suffix(f"/{LOCATION}=*"))) > 0
+    tables.replace_table(_filed(rows), path, [LOCATION])
 
 
 def read_silver(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -42,17 +40,35 @@ def read_silver(spark: SparkSession, path: str, schema: StructType | None = None
     _require_complete(spark, path)
     if schema is None and not has_locations(spark, path):
         schema = BASE_SCHEMA
-    return tables.read_table(spark, path, schema)
+    rows = tables.read_table(spark, path, schema)
+    # Without digests the column is left as Spark reads it, so that filters on it skip folders.
+    return _with_keys(rows) if filesystem.has_partitions(spark, path, LOCATION, f"{_DIGEST}*") else rows
 
 
 def read_locations(spark: SparkSession, path: str, keys: Iterable[str], schema: StructType = BASE_SCHEMA) -> DataFrame:
     """The rows of a few locations. The folders of all others are not even listed."""
     _require_complete(spark, path)
-    return tables.read_partitions(spark, path, schema, LOCATION, keys)
+    return _with_keys(tables.read_partitions(spark, path, schema, LOCATION, map(folder_name, keys)))
+
+
+def folder_name(key: str) -> str:
+    """What a location key is filed under."""
+    fits = len(filesystem.escape(key).encode()) <= _MAX_KEY_BYTES and "\0" not in key
+    return key if fits else _DIGEST + hashlib.sha256(key.encode()).hexdigest()
 
 
-def rewrite_locations(rows: DataFrame, path: str, locations: set[str]) -> None:
-    """Make `rows` the whole content of `locations`, leaving all other folders as they are.
+def folder_names(spark: SparkSession, path: str) -> set[str]:
+    """What the table has folders for."""
+    return filesystem.partition_values(spark, path, LOCATION)
+
+
+def has_locations(spark: SparkSession, path: str) -> bool:
+    """Whether any location has a folder."""
+    return filesystem.has_partitions(spark, path, LOCATION)
+
+
+def rewrite_locations(rows: DataFrame, path: str, keys: Iterable[str]) -> None:
+    """Make `rows` the whole content of some locations, leaving all other folders as they are.
 
     Folders cannot be swapped all at once, so the new content is first stored elsewhere and noted in a
     journal. If the swap is cut short, readers refuse the table and `finish_rewrite` completes it.
@@ -61,8 +77,8 @@ def rewrite_locations(rows: DataFrame, path: str, locations: set[str]) -> None:
     scratch = Scratch(spark, "rewrite")
     staged = scratch.path("rows")
     # The set is no larger than the list of folders that Spark itself keeps while writing.
-    filled = tables.write_and_measure(rows, staged, F.collect_set(LOCATION).alias("keys"))["keys"]
-    entry = {"rows": staged, "emptied": sorted(locations.difference(filled))}
+    filled = tables.write_and_measure(_filed(rows), staged, F.collect_set(LOCATION).alias("folders"))["folders"]
+    entry = {"rows": staged, "emptied": sorted(set(map(folder_name, keys)).difference(filled))}
     filesystem.write_note(spark, f"{path}/{_JOURNAL}", json.dumps(entry))
     finish_rewrite(spark, path)
     scratch.discard()
@@ -77,12 +93,27 @@ def finish_rewrite(spark: SparkSession, path: str) -> None:
     tables.replace_partitions(rows, path, [LOCATION])
     # A location that has lost all its rows is rewritten like any other, to a file without rows.
     no_rows = rows.drop(LOCATION).limit(0)
-    folders = [filesystem.partition_folder(path, LOCATION, key) for key in entry["emptied"]]
+    folders = [filesystem.partition_folder(path, LOCATION, name) for name in entry["emptied"]]
     with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
         list(pool.map(lambda folder: tables.replace_table(no_rows, folder), folders))
     filesystem.write_note(spark, f"{path}/{_JOURNAL}", "")
 
 
+def _filed(rows: DataFrame) -> DataFrame:
+    """The rows with the `folder_name` of their place as location."""
+    key = location_key()
+    escaped_bytes = F.octet_length(key) + 2 * F.regexp_count(key, F.lit(filesystem.ESCAPED_IN_FOLDERS))
+    too_odd = (escaped_bytes > _MAX_KEY_BYTES) | key.contains("\0")
+    return rows.withColumn(LOCATION, F.when(too_odd, F.concat(F.lit(_DIGEST), F.sha2(key, 256))).otherwise(key))
+
+
+def _with_keys(rows: DataFrame) -> DataFrame:
+    """The rows with their location key in place of a digest."""
+    if not {LOCATION, *PLACE} <= set(rows.columns):
+        return rows
+    return rows.withColumn(LOCATION, F.when(F.col(LOCATION).contains("_"), F.col(LOCATION)).otherwise(location_key()))
+
+
 def _pending_rewrite(spark: SparkSession, path: str) -> dict | None:
     try:
         return json.loads(filesystem.read_note(spark, f"{path}/{_JOURNAL}"))
