@@ -5,12 +5,14 @@ becomes `1.1`. That would let damaged pages through and merge ids that differ, s
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from mashtun.functions.evaluation import evaluate_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A control character, which valid JSON never holds unescaped.
@@ -25,11 +27,6 @@ _FLAT = rf'[^"\[\]{{}}]++|{_STRING}'
 _CONTAINER = rf"[\[{{](?:{_FLAT}|" * _MAX_DEPTH + "(?!)" + r")*+[\]}]" * _MAX_DEPTH
 
 
-def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with a costly value computed once however often `use` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def count_objects(text: Column) -> Column:
     """The length of a JSON array of objects; null if the text is anything else."""
     # Put into a list before a closing marker, text with anything after its first value no longer passes.

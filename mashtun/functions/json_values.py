@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
-from mashtun.functions.json_text import evaluate_once
+from mashtun.functions.evaluation import evaluate_once
 
 _MEMBERS = "map<string,variant>"
 

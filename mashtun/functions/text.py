@@ -47,6 +47,11 @@ def plain_number(text: Text) -> Column:
     return F.when(trimmed.rlike(_DECIMAL), trimmed.try_cast("double"))
 
 
+def loose_number(text: Text) -> Column:
+    """`plain_number`, but with a decimal comma taken for a point."""
+    return plain_number(F.replace(as_column(text), F.lit(","), F.lit(".")))
+
+
 def phone_key(phone: Text = "phone") -> Column:
     """The digits of a phone number, or null if there are too few to identify a line."""
     digits = F.regexp_replace(as_column(phone), "[^0-9]", "")

@@ -18,17 +18,16 @@ MIN_NAMES_PER_WORD = 3
 _OPTIONAL_DETAILS = ("street", "phone", "website_url", "longitude")
 
 
-def with_labels(silver: DataFrame) -> DataFrame:
-    """Silver with its tidied type as `label`, and a `split` that holds out three sixteenths of the ids."""
+def describe(silver: DataFrame) -> DataFrame:
+    """Each `id` with its `clues`, its tidied type as `label`, and a `split` that holds out 3 ids in 16."""
     label = non_empty(F.lower(F.trim("brewery_type")))
     held_out = F.sha2("id", 256).rlike("^[012]")
     split = F.when(label.isNull(), "unlabelled").when(held_out, "test").otherwise("train")
-    return silver.withColumns({"label": label, "split": split})
+    return silver.select("id", split.alias("split"), label.alias("label"), _clues().alias("clues"))
 
 
-def predict_types(listings: DataFrame) -> DataFrame:
-    """`id`, `split` and `label` of every labelled listing, with its `predicted_type` and a `confidence`."""
-    rows = listings.select("id", "split", "label", _clues().alias("clues"))
+def predict_types(rows: DataFrame) -> DataFrame:
+    """Described listings with a `predicted_type` and `confidence` in place of their clues. Reads them four times."""
     train = rows.where(F.col("split") == "train")
     commonest = train.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_TYPES)
     if len(commonest) < 2:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mashtun.fields import RUN_ORDER, SOURCE_FIELDS
-from mashtun.functions.text import non_empty, phone_key, plain_number, site_key, words
+from mashtun.functions.evaluation import evaluate_once
+from mashtun.functions.text import loose_number, non_empty, phone_key, site_key, words
 from mashtun.operators.dedup import keep_newest
 from mashtun.operators.joins import attach
 
@@ -26,9 +27,14 @@ _REGULARISATION = 0.01
 def compare_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Each pair with its `split` and the outcome of every comparison of its ids' newest records."""
     latest = keep_newest(records.where(F.col("id").isNotNull()).select(*SOURCE_FIELDS, *RUN_ORDER))
-    for side in ("left", "right"):
-        profiles = latest.select(F.col("id").alias(f"{side}_id"), _profile().alias(side))
-        pairs = attach(pairs, profiles, [f"{side}_id"], "left")
+    # Both sides are looked up in one join, so the listings are shuffled once.
+    sides = pairs.unpivot(["pair_id", "same_venue"], ["left_id", "right_id"], "side", "id")
+    profiles = attach(sides, latest, ["id"], "left").select(
+        "pair_id", "same_venue", "side", F.when(F.col("seq").isNotNull(), _profile()).alias("profile")
+    )
+    pairs = profiles.groupBy("pair_id", "same_venue").agg(
+        *(F.max(F.when(F.col("side") == f"{side}_id", F.col("profile"))).alias(side) for side in ("left", "right"))
+    )
     split = (
         F.when(F.col("left").isNull() | F.col("right").isNull(), "unknown_id")
         .when(F.col("same_venue").isNull(), "undecided")
@@ -81,7 +87,7 @@ def _fit(train: DataFrame) -> tuple[float, dict[str, list[float]]]:
 
 def _profile() -> Column:
     """A listing's fields in the forms in which they are compared."""
-    lon, lat = (plain_number(F.replace(name, F.lit(","), F.lit("."))) for name in ("longitude", "latitude"))
+    lon, lat = loose_number("longitude"), loose_number("latitude")
     located = (lon != 0) | (lat != 0)
     # "Road" and "Rd" are one street, so the last word of an address is left out.
     street = F.regexp_replace(F.lower(F.trim("street")), r" +\S+\z", "")
@@ -102,16 +108,18 @@ def _profile() -> Column:
 def _outcomes(left: Column, right: Column) -> dict[str, Column]:
     """The number of each comparison's outcome. None depends on which listing is on which side."""
     most_edits = _GRADES["name_edits"][-1]
+    # Beyond its threshold the distance comes back as -1, having cost time in proportion to the length only.
     edits = F.levenshtein(left["name"], right["name"], most_edits)
     shared, used = (F.size(merge(left["words"], right["words"])) for merge in (F.array_intersect, F.array_union))
     measures = {
-        "name_edits": F.when(edits < 0, most_edits + 1).otherwise(edits),
+        "name_edits": F.pmod(edits, F.lit(most_edits + 2)),
         "name_difference": 1 - F.try_divide(shared, used),
         "degrees": F.hypot(left["lon"] - right["lon"], left["lat"] - right["lat"]),
     }
 
     def graded(measure: Column, limits: tuple) -> Column:
-        return F.coalesce(sum((measure > limit).cast("int") for limit in limits), F.lit(len(limits) + 1))
+        exceeded = evaluate_once(measure, lambda value: sum((value > limit).cast("int") for limit in limits))
+        return F.coalesce(exceeded, F.lit(len(limits) + 1))
 
     exact = {name: F.coalesce((left[name] != right[name]).cast("int"), F.lit(2)) for name in _EXACT}
     return exact | {name: graded(measures[name], limits) for name, limits in _GRADES.items()}

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mashtun.fields import RUN_ORDER
-from mashtun.functions.text import is_filled, non_empty, plain_number
+from mashtun.functions.text import is_filled, loose_number
 from mashtun.operators.dedup import keep_newest
 from mashtun.operators.joins import attach
 
@@ -27,7 +27,7 @@ def latest_with_split(records: DataFrame) -> DataFrame:
 
 def predict_states(listings: DataFrame) -> DataFrame:
     """`id`, `split` and `state` of every listing, with its `predicted_state`. The input is read several times."""
-    clues = listings.select("id", "split", "state", F.explode(_clues()).alias("clue"))
+    clues = _with_clues(listings)
     is_train = F.col("split") == "train"
     rules = _rules(clues.where(is_train))
     best = (
@@ -58,22 +58,30 @@ def _rules(examples: DataFrame) -> DataFrame:
     )
 
 
-def _clues() -> Column:
-    country, digits = F.coalesce(_tidy("country"), F.lit("")), non_empty(F.regexp_replace("postal_code", "[^0-9]", ""))
-    lon, lat = (plain_number(F.replace(name, F.lit(","), F.lit("."))) for name in ("longitude", "latitude"))
+def _with_clues(listings: DataFrame) -> DataFrame:
+    """One row per listing and `clue`. Clues are hashed; a collision would only blur two rules."""
+    country, city, digits, lon, lat = map(F.col, _INPUTS)
+    tidied = listings.withColumns(
+        {
+            "country": F.coalesce(_tidy("country"), F.lit("")),
+            "city": _tidy("city"),
+            "postal_code": F.regexp_replace("postal_code", "[^0-9]", ""),
+            "longitude": loose_number("longitude"),
+            "latitude": loose_number("latitude"),
+        }
+    )
     on_earth = (F.abs(lon) <= 180) & (F.abs(lat) <= 90) & ((lon != 0) | (lat != 0))
 
     def clue(kind: str, present: Column, *parts: Column) -> Column:
         return F.when(present, F.xxhash64(F.lit(kind), *parts))
 
-    return F.array_compact(
-        F.array(
-            clue("country", is_filled("country"), country),
-            clue("city", is_filled("city"), country, _tidy("city")),
-            *(clue(f"postal {size}", digits.isNotNull(), country, F.left(digits, F.lit(size))) for size in _POSTAL_PREFIXES),
-            *(clue(f"cell {size}", on_earth, F.floor(lon / size), F.floor(lat / size)) for size in _CELL_DEGREES),
-        )
+    clues = F.array(
+        clue("country", country != "", country),
+        clue("city", city != "", country, city),
+        *(clue(f"postal {size}", digits != "", country, F.left(digits, F.lit(size))) for size in _POSTAL_PREFIXES),
+        *(clue(f"cell {size}", on_earth, F.floor(lon / size), F.floor(lat / size)) for size in _CELL_DEGREES),
     )
+    return tidied.select("id", "split", "state", F.explode(clues).alias("clue")).where(F.col("clue").isNotNull())
 
 
 def _tidy(name: str) -> Column:

@@ -78,21 +78,30 @@ def type_pivot(silver: DataFrame, types: Sequence[str] = MAIN_TYPES) -> DataFram
 def type_shares(silver: DataFrame) -> DataFrame:
     """Each type's share of its state and of its country, the ratio of the two, and its rank in the state."""
     gold = count_by(silver)
-    count = F.col("count")
-    national = (
-        gold.groupBy("country", "brewery_type")
-        .agg(F.sum("count").alias("count"))
-        .select("country", "brewery_type", (count / F.sum("count").over(Window.partitionBy("country"))).alias("share"))
-    )
-    # These windows span the types of one place, not its breweries.
+    count, types = F.col("count"), F.col("types")
+    # The windows span a place's distinct counts, and n rows cannot make more than sqrt(2n) of those.
     in_state = Window.partitionBy(*PLACE)
-    return attach(gold, national, ["country", "brewery_type"]).select(
+    standings = (
+        gold.groupBy(*PLACE, "count")
+        .agg(F.count("*").alias("types"))
+        .select(
+            *PLACE,
+            "count",
+            (count / F.sum(count * types).over(in_state)).alias("state_share"),
+            (F.sum(types).over(in_state.orderBy(count.desc())) - types + 1).cast("int").alias("type_rank"),
+        )
+    )
+    shares = attach(gold, standings, [*PLACE, "count"])
+    for name, keys in (("of_type", ["country", "brewery_type"]), ("in_country", ["country"])):
+        shares = attach(shares, gold.groupBy(*keys).agg(F.sum(count).alias(name)), keys)
+    country_share = F.col("of_type") / F.col("in_country")
+    return shares.select(
         *GOLD_DIMENSIONS,
         "count",
-        (count / F.sum("count").over(in_state)).alias("state_share"),
-        F.col("share").alias("country_share"),
-        (count / F.sum("count").over(in_state) / F.col("share")).alias("lift"),
-        F.rank().over(in_state.orderBy(count.desc())).alias("type_rank"),
+        "state_share",
+        country_share.alias("country_share"),
+        (F.col("state_share") / country_share).alias("lift"),
+        "type_rank",
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mashtun.functions.numbers import total
 from mashtun.functions.text import is_filled
+from mashtun.operators.joins import attach
 from mashtun.operators.pages import PAGE_FILE_NAME, inspect_files, is_corrupt
 from mashtun.operators.quality import layer_sizes, with_verdict
 
@@ -40,6 +41,23 @@ def error_rates(runs: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def freshness(progress: DataFrame) -> DataFrame:
+    """Per feed, when it last delivered a whole snapshot and how many runs have fallen short since."""
+    last_complete = progress.groupBy("feed").agg(F.max(F.when(F.col("complete"), F.col("run_ts"))).alias("last_complete"))
+    is_later = F.coalesce(F.col("run_ts") > F.col("last_complete"), F.lit(True))
+    return (
+        attach(progress, last_complete, ["feed"])
+        .groupBy("feed")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if("complete").alias("complete_runs"),
+            F.max("run_ts").alias("last_run"),
+            F.max("last_complete").alias("last_complete_run"),
+            F.count_if(is_later).alias("short_runs_since"),
+        )
+    )
+
+
 def reconcile_runs(runs: DataFrame, records: DataFrame) -> DataFrame:
     """Each run's announced total beside the distinct ids that it delivered.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mashtun.fields import VERSION
+from mashtun.functions.evaluation import pinned
 from mashtun.functions.json_text import (
     count_objects,
     in_array,
@@ -33,11 +34,10 @@ def inspect_files(files: DataFrame) -> DataFrame:
         .when(counted == 1, "object")
         .otherwise("corrupt")
     )
-    # Emitting the count from a generator keeps later filters from being given a parse of their own.
-    count = F.explode(F.array(count_objects(F.when(F.col("_lone"), in_array(content)).otherwise(content))))
+    count = count_objects(F.when(F.col("_lone"), in_array(content)).otherwise(content))
     return (
         files.withColumn("_lone", starts_object(content))
-        .withColumn("_counted", count)
+        .withColumn("_counted", pinned(count))
         .withColumn("kind", kind)
         .withColumn("objects", F.when(F.col("kind").isin("array", "object"), counted).otherwise(0))
         .drop("_lone", "_counted")
@@ -118,8 +118,9 @@ def files_as_pages(files: DataFrame) -> DataFrame:
 
 def raw_records(pages: DataFrame) -> DataFrame:
     """One row per record of the pages: its version, and its JSON text as `record`."""
-    each = pages.select("origin", F.posexplode("records").alias("index", "record"))
-    return each.select(record_version(F.col("origin"), F.col("index") + 1), "record")
+    # Before a plain explode, Spark would test for an empty array, and split every page once more to do so.
+    each = pages.select("origin", F.posexplode_outer("records").alias("index", "record"))
+    return each.where(F.col("index").isNotNull()).select(record_version(F.col("origin"), F.col("index") + 1), "record")
 
 
 def with_text_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -35,7 +35,8 @@ def objects_in_answer() -> Column:
 def usable_attempts(responses: DataFrame, max_attempts: int) -> DataFrame:
     """The responses that a client with this attempt limit could receive, with their `objects`."""
     usable = ~F.col("timed_out") & F.col("attempt").between(1, max_attempts) & (F.col("page") >= 1)
-    return responses.where(usable).withColumn("objects", objects_in_answer())
+    # Joins add this test to their own inputs. Made here, it leaves all uses alike, so that they share a scan.
+    return responses.where(usable & F.col("run_id").isNotNull()).withColumn("objects", objects_in_answer())
 
 
 def first_answers(attempts: DataFrame) -> DataFrame:
@@ -98,12 +99,13 @@ def missing_ranges(runs: DataFrame, pages: DataFrame) -> DataFrame:
 
 def delivered_pages(runs: DataFrame, answers: DataFrame, landed: DataFrame) -> DataFrame:
     """The answers before each run's first gap, with the run's `run_ts`. Pages that have `landed` leave no gap."""
-    reach = with_first_gap(runs, good_pages(answers).unionByName(landed)).select(
+    good = good_pages(answers)
+    reach = with_first_gap(runs, good.unionByName(landed)).select(
         "run_id", "run_ts", F.coalesce(F.col("first_gap") - 1, "total_pages").alias("reach")
     )
     # The cut is made on keys alone. Bodies only meet a join on (run, page), which no run can overload.
-    keys = attach(answers.select(*PAGE_KEY), reach, ["run_id"]).where(F.col("page") <= F.col("reach"))
-    return answers.join(keys.drop("reach"), PAGE_KEY)
+    keys = attach(good, reach, ["run_id"]).where(F.col("page") <= F.col("reach"))
+    return answers.join(keys.drop("reach").hint("shuffle_hash"), PAGE_KEY)
 
 
 def fetch_outcomes(runs: DataFrame, answers: DataFrame, waits: list[int]) -> DataFrame:

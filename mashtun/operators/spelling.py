@@ -1,6 +1,6 @@
 """Values that silver keeps apart although they differ only in case, padding or Unicode form."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mashtun.fields import PLACE
@@ -10,22 +10,22 @@ from mashtun.operators.joins import attach
 
 def location_variants(silver: DataFrame) -> DataFrame:
     """Every spelling of each place that has several, with the commonest one as the usual spelling."""
-    spellings = silver.groupBy(*PLACE).agg(F.count("*").alias("records"))
-    # The window spans the spellings of one place, not its breweries.
-    place = Window.partitionBy("place")
-    usual = F.min(F.struct((-F.col("records")).alias("rarity"), *PLACE)).over(place)
-    return (
-        spellings.withColumn("place", F.struct(*(fold(name).alias(name) for name in PLACE)))
-        .withColumns({"place_records": F.sum("records").over(place), "usual": usual})
-        .where(F.col("place_records") > F.col("records"))
-        .select(
-            *PLACE,
-            "records",
-            "place_records",
-            F.col("usual.country").alias("usual_country"),
-            F.col("usual.state").alias("usual_state"),
+    spellings = (
+        silver.groupBy(*PLACE)
+        .agg(F.count("*").alias("records"))
+        .withColumn("place", F.struct(*(fold(name).alias(name) for name in PLACE)))
+    )
+    usual = F.min(F.struct(-F.col("records"), *PLACE))
+    places = (
+        spellings.groupBy("place")
+        .agg(
+            F.sum("records").alias("place_records"),
+            *(usual[name].alias(f"usual_{name}") for name in PLACE),
+            F.count("*").alias("spellings"),
         )
+        .where(F.col("spellings") > 1)
     )
+    return attach(spellings, places, ["place"]).drop("place", "spellings")
 
 
 def id_collisions(silver: DataFrame) -> DataFrame:

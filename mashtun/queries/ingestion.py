@@ -62,6 +62,11 @@ def quality_gate_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.gate_each_run(source.runs, source.records())
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each feed last delivered a whole snapshot. A run that stops early still counts as a success."""
+    return feed_health.freshness(recorded_source(spark, data_dir).progress())
+
+
 def source_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timeouts, dropped connections and HTTP errors per feed."""
     return feed_health.error_rates(api_runs(spark, data_dir), api_responses(spark, data_dir))

@@ -32,6 +32,13 @@ SELECT run_id, strftime({utc_date("run_ts")}, '%Y%m%d') AS ingest_date,
 FROM {RUNS} LEFT JOIN (
     SELECT run_id, count(*) AS pages, sum(len(items)) AS records FROM {DELIVERED_PAGES} GROUP BY ALL) USING (run_id)"""
 
+FEED_FRESHNESS = f"""
+SELECT feed, count(*) AS runs, count(*) FILTER (complete) AS complete_runs, max(run_ts) AS last_run,
+       max(good_ts) AS last_complete_run, count(*) FILTER (good_ts IS NULL OR run_ts > good_ts) AS short_runs_since
+FROM (SELECT *, max(run_ts) FILTER (complete) OVER (PARTITION BY feed) AS good_ts
+      FROM api_runs JOIN ({INGEST_REPORT}) USING (run_id))
+GROUP BY feed"""
+
 LANDED_PAGES = f"""
 SELECT run_id, page, len(items) AS records, items[1] ->> 'id' AS first_id, items[-1] ->> 'id' AS last_id
 FROM {DELIVERED_PAGES}"""

@@ -7,7 +7,7 @@ from mashtun.sources.paged import RecordedSource
 from mashtun.sources.page_files import restore_page_files
 from mashtun.sources.scratch import Scratch
 from mashtun.sources.silver import write_silver
-from mashtun.sources.tables import load_table
+from mashtun.sources.tables import load_table, spread_if_one_file
 
 
 def bronze_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def bronze_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of page files: `path`, `written_at` and `content`."""
-    return load_table(spark, data_dir, "bronze_files")
+    return spread_if_one_file(load_table(spark, data_dir, "bronze_files"))
 
 
 def silver_stored(spark: SparkSession, data_dir: str) -> DataFrame:

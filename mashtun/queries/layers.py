@@ -11,9 +11,10 @@ from mashtun.operators.counting import count_by
 from mashtun.operators.dedup import newest_valid
 from mashtun.operators.joins import stack
 from mashtun.operators.merge import upsert_changes
-from mashtun.plans import incremental, transform, validate
+from mashtun.plans import housekeeping, incremental, transform, validate
 from mashtun.plans.refresh import RetryPolicy, record_stages, refresh, run_gate, run_stages
 from mashtun.queries.inputs import (
+    bronze_files,
     bronze_records,
     lake_with_page_files,
     lake_with_silver,
@@ -46,6 +47,15 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_silver(spark, lake.silver, BASE_SCHEMA)
 
 
+def build_silver_from_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the page files and build silver from the compacted layer, which gives the same table."""
+    lake = new_lake(spark)
+    records, corrupt = f"{lake.bronze}/records", f"{lake.bronze}/corrupt"
+    housekeeping.compact_page_files(bronze_files(spark, data_dir), records, corrupt)
+    transform.build_silver(housekeeping.read_compacted_records(spark, records), lake.silver)
+    return read_silver(spark, lake.silver, BASE_SCHEMA)
+
+
 def silver_passthrough_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, and show the fields that the feeds added later with their own types."""
     lake = lake_with_page_files(spark, data_dir)
@@ -174,6 +184,14 @@ def gold_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.apply_to_gold(changes, lake, batch_id="first")
 
 
+def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the parsed records into stored silver and gold together, instead of rebuilding them. Returns gold."""
+    lake = lake_with_silver(spark, data_dir)
+    transform.build_gold(spark, lake.silver, lake.gold)
+    incremental.update_layers(bronze_records(spark, data_dir), lake, batch_id="first")
+    return read_gold(spark, lake.gold)
+
+
 def _lake_with_all_layers(spark: SparkSession, data_dir: str) -> Lake:
     lake = lake_with_page_files(spark, data_dir)
     write_silver(silver_stored(spark, data_dir), lake.silver)

@@ -95,6 +95,8 @@ SELECT {FIELDS}, {LOCATION} AS location_partition, action FROM (
                 WHEN {_DIFFERS} THEN 'updated' ELSE 'unchanged' END AS action
     FROM silver_stored AS old FULL JOIN {NEWEST_RECORDS} AS new ON old.id = new.id)"""
 
+GOLD_AFTER_UPSERT = gold(f"({UPSERTED_SILVER})")
+
 SYNC_ACTIONS = f"""
 WITH listed AS (
     SELECT id FROM bronze_records WHERE run_ts = (SELECT max(run_ts) FROM bronze_records) AND id IS NOT NULL)

@@ -9,7 +9,7 @@ from mashtun.models import brewery_type, duplicate_match, missing_state
 from mashtun.operators import similar_names, venues
 from mashtun.queries.inputs import bronze_records, silver_stored
 from mashtun.sources.scratch import Scratch
-from mashtun.sources.tables import load_table
+from mashtun.sources.tables import load_table, spread_if_one_file
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +31,9 @@ def gold_distinct_venues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted type for every brewery. Logs the accuracy on held-out rows beside the baseline."""
-    predictions = brewery_type.predict_types(brewery_type.with_labels(silver_stored(spark, data_dir)))
-    return _stored_and_judged("brewery type", predictions, brewery_type.accuracy)
+    with Scratch(spark, "listings") as scratch:
+        listings = scratch.stage(brewery_type.describe(spread_if_one_file(silver_stored(spark, data_dir))))
+        return _stored_and_judged("brewery type", brewery_type.predict_types(listings), brewery_type.accuracy)
 
 
 def recover_missing_state(spark: SparkSession, data_dir: str) -> DataFrame:

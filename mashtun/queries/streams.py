@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mashtun.fields import LOCATION, SUMMARY_FIELDS
+from mashtun.fields import LOCATION, RUN_ORDER, SUMMARY_FIELDS
 from mashtun.queries.inputs import api_responses, api_runs, bronze_files, bronze_records, new_lake, silver_stored
 from mashtun.sources.bronze import read_landed_pages
 from mashtun.sources.gold import read_gold
@@ -44,7 +44,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep gold current from the record stream, and return the final table."""
     lake = new_lake(spark)
-    replay_table(bronze_records(spark, data_dir), lambda stream: layers.start_gold_counts(stream, lake.gold, lake.state))
+    replay_table(_records(spark, data_dir), lambda stream: layers.start_gold_counts(stream, lake.gold, lake.state))
     return read_gold(spark, lake.gold)
 
 
@@ -52,9 +52,7 @@ def stream_new_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce once each brewery that stored silver does not know, and return all announcements."""
     known, output = silver_stored(spark, data_dir), Scratch(spark, "announcements")
     table, checkpoint = output.path("announcements"), output.path("checkpoint")
-    replay_table(
-        bronze_records(spark, data_dir), lambda stream: monitors.start_announcing(stream, known, table, checkpoint)
-    )
+    replay_table(_records(spark, data_dir), lambda stream: monitors.start_announcing(stream, known, table, checkpoint))
     return monitors.read_announcements(spark, table)
 
 
@@ -62,7 +60,10 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep figures on volume, redeliveries, validity and lateness per quarter hour, and return the final ones."""
     output = Scratch(spark, "windows")
     table, checkpoint = output.path("figures"), output.path("checkpoint")
-    replay_table(
-        bronze_records(spark, data_dir), lambda stream: monitors.start_quality_windows(stream, table, checkpoint)
-    )
+    replay_table(_records(spark, data_dir), lambda stream: monitors.start_quality_windows(stream, table, checkpoint))
     return monitors.read_quality_windows(spark, table)
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed records, without the columns that no stream looks at."""
+    return bronze_records(spark, data_dir).select(*RUN_ORDER, "landed_at", *SUMMARY_FIELDS)

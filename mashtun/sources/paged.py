@@ -63,6 +63,10 @@ class PagedSource(ABC):
         """How each page request ended, up to the one that stopped its run."""
         return paging.fetch_outcomes(self.runs, self.answers(self.runs, self._no_pages()), self.policy.waits())
 
+    def progress(self) -> DataFrame:
+        """The runs with their good pages, their first gap, and whether they are complete."""
+        return paging.run_progress(self.runs, self.answers(self.runs, self._no_pages()))
+
     def _no_pages(self) -> DataFrame:
         return empty_table(self.runs.sparkSession, "run_id long, page int")
 

@@ -20,6 +20,11 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def spread_if_one_file(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a one-file table before costly work on each, as one task may have to read it all."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if len(rows.inputFiles()) == 1 else rows
+
+
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, in a form that the optimiser drops from any plan."""
     return spark.createDataFrame([], schema).limit(0)

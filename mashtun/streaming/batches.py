@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
@@ -33,11 +33,6 @@ def stream_name(spark: SparkSession, checkpoint: str) -> str:
     return name
 
 
-def days_in(rows: DataFrame) -> list[str]:
-    """The distinct values of `day`; the calendar bounds their number."""
-    return [row.day for row in rows.select("day").distinct().collect()]
-
-
 class Ledger:
     """Rows kept beside the checkpoint, in a folder per `day` and batch.
 
@@ -48,9 +43,13 @@ class Ledger:
     def __init__(self, checkpoint: str):
         self._path = f"{checkpoint}/ledger"
 
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Keep a batch's rows, which must have a text column `day`."""
-        tables.replace_partitions(rows.withColumn("batch", F.lit(batch_id)), self._path, ["day", "batch"])
+    def record(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Keep a batch's rows, which must have a text column `day`, and return the days that they fall on."""
+        days = Observation()
+        filed = rows.withColumn("batch", F.lit(batch_id)).hint("rebalance", "day")
+        watched = filed.observe(days, F.collect_set("day").alias("days"))
+        tables.replace_partitions(watched, self._path, ["day", "batch"], cluster=False)
+        return list(days.get["days"])
 
     def read(self, like: DataFrame, days: Iterable[str]) -> DataFrame:
         """The rows kept for some days, with the columns of `like` and their `batch`."""

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mashtun.functions.dates import date_stamp
+from mashtun.functions.evaluation import pinned
 from mashtun.operators import paging
 from mashtun.operators.dedup import keep_any
 from mashtun.operators.feed_health import REQUEST_KEY
 from mashtun.operators.joins import attach
 from mashtun.sources import bronze, filesystem, tables
 from mashtun.sources.client import FetchPolicy
-from mashtun.streaming.batches import Ledger, days_in, start, stream_name
+from mashtun.streaming.batches import Ledger, start, stream_name
 
 _PROGRESS_SCHEMA = "run_id long, planned_pages long, good_pages long, first_gap long, complete boolean, day string"
 
@@ -24,16 +25,16 @@ def start_landing(responses: DataFrame, bronze_root: str, checkpoint: str, every
     def land(batch: DataFrame, batch_id: int) -> None:
         keys = batch.select(*REQUEST_KEY, "day").distinct()
         # Copies of a response share its time, so only this batch's days need to be looked up.
-        seen = ledger.read(keys, days_in(keys)).where(F.col("batch") < batch_id)
+        days = ledger.record(keys, batch_id)
+        seen = ledger.read(keys, days).where(F.col("batch") < batch_id)
         fresh = keep_any(batch, REQUEST_KEY).join(seen, REQUEST_KEY, "left_anti")
-        bronze.land_pages(fresh, bronze_root, load=f"{name}-{batch_id}")
-        ledger.record(keys, batch_id)
+        good = fresh.withColumn("objects", pinned(paging.objects_in_answer())).where(F.col("objects") > 0)
+        bronze.land_pages(good, bronze_root, load=f"{name}-{batch_id}")
 
-    answered = responses.where(~F.col("timed_out")).withColumn("objects", paging.objects_in_answer())
-    good = answered.where(F.col("objects") > 0).select(
-        *REQUEST_KEY, F.col("requested_at").alias("run_ts"), date_stamp("requested_at").alias("day"), "objects", "body"
+    answered = responses.where(~F.col("timed_out")).select(
+        *REQUEST_KEY, F.col("requested_at").alias("run_ts"), date_stamp("requested_at").alias("day"), "http_status", "body"
     )
-    return start(good, land, checkpoint, every)
+    return start(answered, land, checkpoint, every)
 
 
 def start_run_progress(
@@ -58,8 +59,7 @@ def start_run_progress(
 
     def track(batch: DataFrame, batch_id: int) -> None:
         dated = attach(batch.distinct(), planned.select("run_id", "day"), ["run_id"])
-        days = days_in(dated)
-        ledger.record(dated, batch_id)
+        days = ledger.record(dated, batch_id)
         publish(planned.where(F.col("day").isin(days)), ledger.read(dated, days))
 
     if not filesystem.exists(runs.sparkSession, f"{checkpoint}/query"):

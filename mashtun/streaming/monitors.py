@@ -9,7 +9,7 @@ from mashtun.functions.dates import MICROS_PER_MINUTE, date_stamp, window_start
 from mashtun.operators.cleaning import is_valid, require_fields
 from mashtun.operators.dedup import keep_newest
 from mashtun.sources import tables
-from mashtun.streaming.batches import Ledger, days_in, start, stream_name
+from mashtun.streaming.batches import Ledger, start, stream_name
 
 WINDOW_MINUTES = 15
 LATE_AFTER_MINUTES = 60
@@ -65,9 +65,9 @@ def start_quality_windows(
 
     def tally(batch: DataFrame, batch_id: int) -> None:
         deliveries = batch.groupBy(*arrivals.columns).agg(F.count("*").alias("deliveries"))
-        ledger.record(deliveries, batch_id)
+        days = ledger.record(deliveries, batch_id)
         figures = (
-            ledger.read(deliveries, days_in(batch))
+            ledger.read(deliveries, days)
             .groupBy(*arrivals.columns)
             .agg(F.sum("deliveries").alias("deliveries"))
             .groupBy("day", "window_start")

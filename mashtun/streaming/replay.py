@@ -1,10 +1,12 @@
 """Playing stored data through a streaming job, to try it out before it meets a live stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mashtun.sources import filesystem, tables
 from mashtun.sources.page_files import restore_page_files, stream_page_files
 from mashtun.sources.scratch import Scratch
 
@@ -19,22 +21,32 @@ def replay_table(rows: DataFrame, job: Job, deliveries: int = DELIVERIES) -> Non
     `job` is started on the stream after each delivery, so it stops and resumes from its checkpoint in between.
     """
     spark = rows.sparkSession
-    with Scratch(spark, "replay") as scratch:
-        inbox = scratch.path("inbox")
-        for delivery in _split(rows, deliveries):
-            delivery.write.mode("append").parquet(inbox)
-            job(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+    with Scratch(spark, "replay") as scratch, tables.listing_in_few_tasks(spark):
+        system, inbox = filesystem.locate(spark, scratch.path("inbox"))
+        system.mkdirs(inbox)
+        for number, folder in enumerate(_deal(rows, scratch, deliveries)):
+            if not system.rename(filesystem.locate(spark, folder)[1], inbox.suffix(f"/{number}")):
+                raise OSError(f"could not deliver {folder}")
+            stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+            job(stream.parquet(scratch.path("inbox"))).awaitTermination()
 
 
 def replay_page_files(files: DataFrame, job: Job, deliveries: int = DELIVERIES) -> None:
     """`replay_table` for an archive of page files, which arrive as files of their own."""
     spark = files.sparkSession
-    with Scratch(spark, "replay") as scratch:
-        inbox = scratch.path("inbox")
-        for delivery in _split(files, deliveries):
-            restore_page_files(delivery, inbox)
-            job(stream_page_files(spark, inbox)).awaitTermination()
-
-
-def _split(rows: DataFrame, deliveries: int) -> list[DataFrame]:
-    return rows.randomSplit([1.0] * deliveries, seed=0)
+    with Scratch(spark, "replay") as scratch, tables.listing_in_few_tasks(spark):
+        for folder in _deal(files, scratch, deliveries):
+            restore_page_files(tables.read_table(spark, folder, files.schema), scratch.path("inbox"))
+            job(stream_page_files(spark, scratch.path("inbox"))).awaitTermination()
+
+
+def _deal(rows: DataFrame, scratch: Scratch, deliveries: int) -> Iterator[str]:
+    """Write each row to one of several folders at random, and name the folders. There is always at least one."""
+    dealt = scratch.path("dealt")
+    rows.withColumn("delivery", (F.rand(seed=0) * deliveries).cast("int")).write.partitionBy("delivery").parquet(dealt)
+    numbers = sorted(filesystem.partition_values(rows.sparkSession, dealt, "delivery"))
+    if not numbers:
+        rows.limit(0).write.parquet(scratch.path("nothing"))
+        yield scratch.path("nothing")
+    for number in numbers:
+        yield filesystem.partition_folder(dealt, "delivery", number)
