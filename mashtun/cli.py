@@ -151,7 +151,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), parents=parents, help=run.__doc__, description=run.__doc__)
+        name, purpose = run.__name__.lstrip("_"), run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.set_defaults(run=run)
         return added
 

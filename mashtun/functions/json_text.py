@@ -61,6 +61,13 @@ def split_objects(array_text: Column, count: Column) -> Column:
     )
 
 
+def split_members(object_text: Column) -> Column:
+    """Each member of a valid JSON object, as the text of an object of its own."""
+    member = rf"\G[\s,{{]*+({_STRING}\s*+:\s*+(?:{_STRING}|{_CONTAINER}|[\w.+-]++))"
+    slices = F.regexp_extract_all(object_text, F.lit(member), 1)
+    return F.transform(slices, lambda text: F.concat(F.lit("{"), text, F.lit("}")))
+
+
 def text_fields(object_text: Column, fields: Sequence[str]) -> Column:
     """A struct of the named fields of a valid JSON object: strings decoded, other values as written."""
     return _parse_as_written(object_text, fields, _text_struct(fields))

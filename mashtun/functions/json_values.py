@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
 from mashtun.functions.evaluation import evaluate_once
+from mashtun.functions.json_text import split_members, split_objects
 
 _MEMBERS = "map<string,variant>"
 
@@ -22,23 +23,38 @@ _KINDS = {
 
 
 def members(object_text: Column) -> Column:
-    """A map from each top-level name of a JSON object to its value."""
-    return evaluate_once(F.from_json(object_text, _MEMBERS), _unique_names)
+    """A map from each top-level name of a valid JSON object to its value.
 
+    Of a name that the object repeats, the last value counts, as it does for text fields. A value that repeats
+    a name inside itself, which a variant cannot hold, is kept as JSON text.
+    """
 
-def members_of_each(array_text: Column) -> Column:
-    """`members` for every object of a JSON array, in one parse."""
-    return F.transform(F.from_json(array_text, f"array<{_MEMBERS}>"), _unique_names)
+    def unless_names_repeat(parsed: Column) -> Column:
+        return F.when(_has_unique_names(parsed), parsed).otherwise(_member_by_member(object_text))
 
+    return evaluate_once(F.from_json(object_text, _MEMBERS), unless_names_repeat)
 
-def _unique_names(parsed: Column) -> Column:
-    """Of a name that an object repeats, the last value counts, as it does for text fields."""
-    names = F.map_keys(parsed)
-    last_entries = F.filter(
-        F.map_entries(parsed),
-        lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"]),
-    )
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), parsed).otherwise(F.map_from_entries(last_entries))
+
+def members_of_each(array_text: Column, count: Column) -> Column:
+    """`members` for each of the `count` objects of a valid JSON array, in one parse unless names repeat."""
+
+    def unless_names_repeat(parsed: Column) -> Column:
+        one_by_one = F.transform(split_objects(array_text, count), _member_by_member)
+        return F.when(F.forall(parsed, _has_unique_names), parsed).otherwise(one_by_one)
+
+    return evaluate_once(F.from_json(array_text, f"array<{_MEMBERS}>"), unless_names_repeat)
+
+
+def _has_unique_names(parsed: Column) -> Column:
+    return parsed.isNotNull() & (F.size(F.array_distinct(F.map_keys(parsed))) == F.size(parsed))
+
+
+def _member_by_member(object_text: Column) -> Column:
+    def add(earlier: Column, text: Column) -> Column:
+        member = F.coalesce(F.from_json(text, _MEMBERS), F.from_json(text, "map<string,string>").cast(_MEMBERS))
+        return F.map_concat(F.map_filter(earlier, lambda name, _: ~F.map_contains_key(member, name)), member)
+
+    return F.aggregate(split_members(object_text), F.from_json(F.lit("{}"), _MEMBERS), add)
 
 
 def value_type(value: Column) -> Column:

@@ -1,7 +1,7 @@
 """A brewery's type, guessed from its name and from which details it gives, by naive Bayes."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mashtun.functions.text import is_filled, non_empty, words
 
 # Bounds on the size of the model. Rarer words are passed over, and rarer types are never the guess.
-MAX_WORDS = 50_000
+MAX_WORDS = 5000
 MAX_TYPES = 100
 
 # A word must be in this many names to say more about a type than about one brewery.
@@ -38,7 +38,10 @@ def predict_types(rows: DataFrame) -> DataFrame:
 
     types = F.lit([row.label for row in commonest])
     min_names = min(MIN_NAMES_PER_WORD, sum(row["count"] for row in commonest))
-    vectorizer = CountVectorizer(inputCol="clues", outputCol="features", vocabSize=MAX_WORDS, minDF=min_names).fit(train)
+    frequent = train.select(F.explode("clues").alias("clue")).groupBy("clue").count().where(F.col("count") >= min_names)
+    # Ordered by name among equals, so that the same rows always give the same model.
+    vocabulary = [row.clue for row in frequent.orderBy(F.desc("count"), "clue").take(MAX_WORDS)]
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="clues", outputCol="features")
     examples = train.withColumn("class", F.array_position(types, F.col("label")) - 1).where(F.col("class") >= 0)
     model = NaiveBayes(labelCol="class", smoothing=0.5).fit(vectorizer.transform(examples))
     return model.transform(vectorizer.transform(rows)).select(
@@ -46,7 +49,7 @@ def predict_types(rows: DataFrame) -> DataFrame:
         "split",
         "label",
         F.get(types, F.col("prediction").cast("int")).alias("predicted_type"),
-        F.bround(F.array_max(vector_to_array(F.col("probability"))), 6).alias("confidence"),
+        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
 
 

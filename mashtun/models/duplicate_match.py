@@ -4,6 +4,8 @@ A pair is described by a few comparisons with a few outcomes each. However many
 sees only a bounded table of patterns with their counts, which also makes it exactly repeatable.
 """
 
+from itertools import islice
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -42,7 +44,7 @@ def compare_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
         .otherwise("train")
     )
     outcomes = _outcomes(F.col("left"), F.col("right"))
-    return pairs.select("pair_id", split.alias("split"), "same_venue", *(outcomes[name].alias(name) for name in _OUTCOMES))
+    return pairs.withColumns({"split": split, **outcomes}).select("pair_id", "split", "same_venue", *_OUTCOMES)
 
 
 def score_pairs(compared: DataFrame) -> DataFrame:
@@ -72,17 +74,17 @@ def _fit(train: DataFrame) -> tuple[float, dict[str, list[float]]]:
     """The intercept, and for each comparison the weight of each outcome."""
     if train.select("same_venue").distinct().count() < 2:
         return 0.0, {name: [0.0] * outcomes for name, outcomes in _OUTCOMES.items()}
-    flags = [(F.col(name) == outcome).cast("double") for name, outcomes in _OUTCOMES.items() for outcome in range(outcomes)]
+    flags = [(F.col(name) == outcome).cast("double") for name in _OUTCOMES for outcome in range(_OUTCOMES[name])]
     patterns = (
         train.groupBy("same_venue", *_OUTCOMES)
         .count()
         .repartition(1)
         .sortWithinPartitions("same_venue", *_OUTCOMES)
-        .select(F.col("same_venue").cast("double").alias("label"), array_to_vector(F.array(*flags)).alias("features"), "count")
+        .withColumns({"label": F.col("same_venue").cast("double"), "features": array_to_vector(F.array(*flags))})
     )
     model = LogisticRegression(weightCol="count", regParam=_REGULARISATION, tol=1e-4).fit(patterns)
     coefficients = iter(model.coefficients.toArray().tolist())
-    return model.intercept, {name: [next(coefficients) for _ in range(outcomes)] for name, outcomes in _OUTCOMES.items()}
+    return model.intercept, {name: list(islice(coefficients, outcomes)) for name, outcomes in _OUTCOMES.items()}
 
 
 def _profile() -> Column:

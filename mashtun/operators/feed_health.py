@@ -43,10 +43,10 @@ def error_rates(runs: DataFrame, responses: DataFrame) -> DataFrame:
 
 def freshness(progress: DataFrame) -> DataFrame:
     """Per feed, when it last delivered a whole snapshot and how many runs have fallen short since."""
-    last_complete = progress.groupBy("feed").agg(F.max(F.when(F.col("complete"), F.col("run_ts"))).alias("last_complete"))
+    last_complete = progress.where("complete").groupBy("feed").agg(F.max("run_ts").alias("last_complete"))
     is_later = F.coalesce(F.col("run_ts") > F.col("last_complete"), F.lit(True))
     return (
-        attach(progress, last_complete, ["feed"])
+        attach(progress, last_complete, ["feed"], "left")
         .groupBy("feed")
         .agg(
             F.count("*").alias("runs"),

@@ -169,7 +169,8 @@ def _group_moves(records: DataFrame, period: str) -> DataFrame:
         .select(period, group.alias("to"), F.lag(group).over(Window.partitionBy("id").orderBy(period)).alias("from"))
         .where(~F.col("to").eqNullSafe(F.col("from")))
     )
-    ends = (F.struct(F.col(end).alias("group"), F.lit(delta).alias("delta")) for end, delta in (("to", 1), ("from", -1)))
+    deltas = {"to": 1, "from": -1}
+    ends = (F.struct(F.col(end).alias("group"), F.lit(delta).alias("delta")) for end, delta in deltas.items())
     return (
         moved.select(period, F.inline(F.array(*ends)))
         .where(F.col("group").isNotNull())

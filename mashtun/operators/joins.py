@@ -19,6 +19,15 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return rows.withColumn("_key", key).join(keyed_facts, "_key", how).drop("_key")
 
 
+def with_ids_in(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a large table whose id occurs in a batch.
+
+    An outer or anti join would shuffle the whole table to look up a few ids. Put before it, this lets Spark
+    filter the table where it lies whenever the batch's size allows a broadcast.
+    """
+    return table.join(batch.select("id").distinct(), "id", "left_semi")
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """The rows of all parts, with null in the columns that a part lacks.
 

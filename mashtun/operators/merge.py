@@ -14,7 +14,7 @@ from mashtun.functions.numbers import total
 from mashtun.functions.text import as_column
 from mashtun.operators.cleaning import is_valid
 from mashtun.operators.dedup import newest_valid
-from mashtun.operators.joins import stack
+from mashtun.operators.joins import stack, with_ids_in
 
 # The actions that leave silver different from how it was.
 EFFECTIVE_ACTIONS = ("inserted", "updated", "deleted")
@@ -25,7 +25,8 @@ def upsert_changes(stored: DataFrame, records: DataFrame, fields: Sequence[str]
     incoming = _packed(newest_valid(records, fields), fields, "after")
     before, after = F.col("before"), F.col("after")
     action = F.when(before.isNull(), "inserted").when(before == after, "unchanged").otherwise("updated")
-    return incoming.join(_packed(stored, fields, "before"), "id", "left").withColumn("action", action)
+    known = _packed(with_ids_in(stored, records), fields, "before")
+    return incoming.join(known, "id", "left").withColumn("action", action)
 
 
 def newer_version_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def newer_version_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     action = (
         F.when(before.isNull(), "inserted").when(before[VERSION] >= after[VERSION], "unchanged").otherwise("updated")
     )
-    known = _packed(stored, [*PLACE, VERSION], "before")
+    known = _packed(with_ids_in(stored, incoming), [*PLACE, VERSION], "before")
     return _packed(incoming, incoming.columns, "after").join(known, "id", "left").withColumn("action", action)
 
 

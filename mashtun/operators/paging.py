@@ -62,7 +62,8 @@ def _stretch_borders(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """
     page = F.col("page").cast("long")
     steps = F.array(
-        F.struct(page.alias("page"), F.lit(1).alias("step")), F.struct((page + 1).alias("page"), F.lit(-1).alias("step"))
+        F.struct(page.alias("page"), F.lit(1).alias("step")),
+        F.struct((page + 1).alias("page"), F.lit(-1).alias("step")),
     )
     before_first = runs.select("run_id", F.lit(1).cast("long").alias("page"), F.lit(-1).alias("step"))
     return (
@@ -114,7 +115,7 @@ def fetch_outcomes(runs: DataFrame, answers: DataFrame, waits: list[int]) -> Dat
     answered = attach(answers.drop("body"), stops, ["run_id"]).where(
         F.col("page") <= F.coalesce("first_gap", "total_pages")
     )
-    stopped_at = stops.where(F.col("first_gap").isNotNull()).select("run_id", F.col("first_gap").cast("int").alias("page"))
+    stopped_at = stops.select("run_id", F.col("first_gap").cast("int").alias("page")).where(F.isnotnull("page"))
     attempts = F.coalesce(F.max("attempts"), F.lit(len(waits) + 1))
     waited = F.array(*(F.lit(sum(waits[:retries])) for retries in range(len(waits) + 1)))
     objects = F.max("objects")

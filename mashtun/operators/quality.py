@@ -99,7 +99,8 @@ def count_bounds(records: DataFrame) -> DataFrame:
     # Mentioning the version keeps both uses of `memberships` alike, so that they share one shuffle.
     possible = memberships.select("group", F.col("version").isNotNull().cast("int").alias("max_count"))
     counts = ("min_count", "newest_count", "max_count")
-    return stack(certain, possible).groupBy("group").agg(*(total(name).alias(name) for name in counts)).select("group.*", *counts)
+    by_group = stack(certain, possible).groupBy("group").agg(*(total(name).alias(name) for name in counts))
+    return by_group.select("group.*", *counts)
 
 
 def layer_reconciliation(records: DataFrame) -> DataFrame:

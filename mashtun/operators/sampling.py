@@ -17,4 +17,5 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int) -> Data
     draw = F.row_number().over(Window.partitionBy(*strata).orderBy(F.sha2("id", 256)))
     sample = rows.withColumn("_draw", draw).where(F.col("_draw") <= size).drop("_draw")
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    return attach(sample, sizes, strata).withColumn("weight", F.col("stratum_rows") / F.least("stratum_rows", F.lit(size)))
+    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
+    return attach(sample, sizes, strata).withColumn("weight", weight)

@@ -9,7 +9,6 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from mashtun.fields import ADDED_FIELDS, LOCATION, REQUIRED_FIELDS, SOURCE_FIELDS, VERSION
 from mashtun.functions.json_values import json_kind, members, members_of_each, value_if_kind, value_type
-from mashtun.operators.cleaning import with_location
 from mashtun.operators.dedup import tally_survivors
 from mashtun.operators.pages import array_text, ingest_date, inspect_files, with_text_fields
 
@@ -29,7 +28,8 @@ _NAME_OR_TYPE = re.compile(r"`(?:[^`]|``)*`|\w+:|(\w+)(?:\(\d+,\d+\))?")
 
 def _field_types(files: DataFrame, *keys: Column) -> DataFrame:
     """How many `records` have each top-level `field` with a value of each `type`."""
-    objects = inspect_files(files).select(*keys, F.explode(members_of_each(array_text())).alias("members"))
+    each = F.explode(members_of_each(array_text(), F.col("objects")))
+    objects = inspect_files(files).select(*keys, each.alias("members"))
     groups = [name for name in objects.columns if name != "members"]
     return (
         objects.select(*groups, F.explode("members").alias("field", "value"))
@@ -112,7 +112,7 @@ def added_fields_of(silver: StructType) -> StructType:
 
 
 def silver_rows(records: DataFrame, added: StructType = ADDED_FIELDS) -> DataFrame:
-    """Raw records as silver rows: source fields as text, `added` ones typed, and the rest in OTHER_FIELDS.
+    """Tallied raw records as silver rows: source fields as text, `added` ones typed, and the rest in OTHER_FIELDS.
 
     A field of known type is null where the record holds another kind of value.
     """
@@ -123,14 +123,12 @@ def silver_rows(records: DataFrame, added: StructType = ADDED_FIELDS) -> DataFra
         return value_if_kind(value, field.dataType) if field in ADDED_FIELDS else value.try_cast(field.dataType)
 
     others = F.map_filter(values, lambda name, _: ~name.isin(*SOURCE_FIELDS, *added.names))
-    parsed = with_text_fields(records.select(VERSION, "record"), SOURCE_FIELDS)
-    return with_location(
-        parsed.withColumn("_members", members(F.col("record"))).select(
-            *SOURCE_FIELDS,
-            *(typed(field).alias(field.name) for field in added),
-            F.nullif(F.to_json(others), F.lit("{}")).alias(OTHER_FIELDS),
-            VERSION,
-        )
+    parsed = with_text_fields(records, [name for name in SOURCE_FIELDS if name != "id"])
+    return parsed.withColumn("_members", members(F.col("record"))).select(
+        *SOURCE_FIELDS,
+        *(typed(field).alias(field.name) for field in added),
+        F.nullif(F.to_json(others), F.lit("{}")).alias(OTHER_FIELDS),
+        VERSION,
     )
 
 

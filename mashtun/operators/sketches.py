@@ -57,11 +57,15 @@ def hot_locations(records: DataFrame, share: float = 0.015) -> DataFrame:
         require_fields(records)
         .select(location_key().alias(LOCATION), (F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
         .groupBy("merger")
-        .agg(F.call_function("approx_top_k_accumulate", F.col(LOCATION), size).alias("sketch"), F.count("*").alias("rows"))
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col(LOCATION), size).alias("sketch"),
+            F.count("*").alias("rows"),
+        )
     )
     # Grouping by a constant gives no row for no input, where merging no sketches would be an error.
     merged = partial.groupBy(F.lit("all")).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), size).alias("sketch"), F.sum("rows").alias("total_rows")
+        F.call_function("approx_top_k_combine", F.col("sketch"), size).alias("sketch"),
+        F.sum("rows").alias("total_rows"),
     )
     return (
         merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), size)), "total_rows")

@@ -33,7 +33,7 @@ def merged_listings(silver: DataFrame) -> DataFrame:
     spark = silver.sparkSession
     with Scratch(spark, "components") as passes:
         parents = least_connected(contact_links(silver), passes)
-        return Scratch(spark, "venues").stage(parents.select(F.col("node").alias("id"), F.col("parent").alias("venue_id")))
+        return Scratch(spark, "venues").stage(parents.withColumnsRenamed({"node": "id", "parent": "venue_id"}))
 
 
 def _venue_sizes(merged: DataFrame) -> DataFrame:

@@ -94,8 +94,8 @@ def read_compacted_records(spark: SparkSession, compacted_path: str) -> DataFram
 def expire_history(records: DataFrame, trimmed_path: str, keep_days: int = 3) -> DataFrame:
     """Write the last `keep_days` days of records, plus the older ones that silver keeps, and report per run date.
 
-    Raises, before anything is written to `trimmed_path`, if that is where the records are read from, and
-    afterwards if silver built from the trimmed layer would differ from silver built from the whole.
+    The trimmed layer is a copy, and is read back to check that it gives the same silver as the whole. Only
+    if this returns without raising may the full history be dropped.
     """
     spark = records.sparkSession
     _refuse_to_overwrite_input(records, trimmed_path)

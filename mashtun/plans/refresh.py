@@ -75,7 +75,9 @@ def run_stages(spark: SparkSession, lake: Lake, stages: Stages, refresh_id: str,
         filesystem.write_note(spark, note, "done")
 
 
-def run_gate(spark: SparkSession, lake: Lake, strict: bool = True, bronze_records: DataFrame | None = None) -> DataFrame:
+def run_gate(
+    spark: SparkSession, lake: Lake, strict: bool = True, bronze_records: DataFrame | None = None
+) -> DataFrame:
     """The closing stage: the quality report of the stored layers. If `strict`, a failed gate raises."""
     profile = profile_layers(spark, lake, count_columns=False, bronze_records=bronze_records)
     if strict:

@@ -78,7 +78,8 @@ FROM (SELECT as_of AS run_ts, bronze AS bronze_records, coalesce(silver, 0) AS s
 
 VOLUME_ALERTS = f"""
 WITH days AS (
-    SELECT CAST(unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY)) AS DATE) AS run_date FROM {_DATED})
+    SELECT CAST(unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY)) AS DATE) AS run_date
+    FROM {_DATED})
 SELECT *, max(valid_ids) OVER (ORDER BY run_date ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS baseline,
        CASE WHEN runs = 0 THEN 'missing' WHEN 5 * valid_ids < 4 * baseline THEN 'low' ELSE 'ok' END AS status
 FROM (SELECT run_date, count(DISTINCT run_ts) AS runs, count(seq) AS records,

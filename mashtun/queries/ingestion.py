@@ -1,4 +1,4 @@
-"""Reading the paged feeds, landing them in bronze, and judging how that went."""
+"""Reading the paged feeds, landing them in bronze, and checking how that went."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,5 +73,5 @@ def source_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily response-time percentiles, by which to judge the timeout."""
+    """Daily response-time percentiles, to hold against the timeout."""
     return sketches.request_latency(api_responses(spark, data_dir))

@@ -57,7 +57,8 @@ FROM (SELECT run_id, coalesce(bronze, 0) AS bronze_records, coalesce(silver, 0)
       FROM api_runs
       LEFT JOIN (SELECT run_id, count(*) AS bronze FROM {DELIVERED_RECORDS} GROUP BY ALL) USING (run_id)
       LEFT JOIN (SELECT run_id, count(*) AS silver, count(DISTINCT (brewery_type, state, country)) AS gold
-                 FROM {newest_valid(DELIVERED_RECORDS, "page, position", per="run_id, id")} GROUP BY ALL) USING (run_id))"""
+                 FROM {newest_valid(DELIVERED_RECORDS, "page, position", per="run_id, id")}
+                 GROUP BY ALL) USING (run_id))"""
 
 ERROR_RATES = """
 SELECT *, (timeouts + dropped + throttled + http_errors) / nullif(requests, 0) AS error_rate

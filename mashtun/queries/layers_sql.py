@@ -27,6 +27,10 @@ def _report(bronze: str, silver: str) -> str:
           FROM {silver})"""
 
 
+def _new_else_old(fields: tuple[str, ...]) -> str:
+    return ", ".join(f"CASE WHEN new.id IS NULL THEN old.{name} ELSE new.{name} END AS {name}" for name in fields)
+
+
 def _if_kind(path: str, kinds: str, sql_type: str) -> str:
     return f"CASE WHEN json_type(record, '{path}') IN ({kinds}) THEN try_cast(record ->> '{path}' AS {sql_type}) END"
 
@@ -37,7 +41,8 @@ ADDED_FIELDS_IN_SILVER = f"""
 SELECT id, {_if_kind("$.has_taproom", "'BOOLEAN'", "BOOLEAN")} AS has_taproom,
        {_if_kind("$.founded", "'BIGINT', 'UBIGINT'", "BIGINT")} AS founded,
        {_if_kind("$.rating", "'BIGINT', 'UBIGINT', 'DOUBLE'", "DOUBLE")} AS rating,
-       CASE WHEN json_type(record, '$.tags') = 'ARRAY' AND list_has_all(['VARCHAR', 'NULL'], json_type(record, '$.tags[*]'))
+       CASE WHEN json_type(record, '$.tags') = 'ARRAY'
+                 AND list_has_all(['VARCHAR', 'NULL'], json_type(record, '$.tags[*]'))
             THEN record ->> '$.tags[*]' END AS tags,
        {_if_kind("$.hours.open", "'VARCHAR'", "VARCHAR")} AS hours_open,
        {_if_kind("$.hours.days", "'BIGINT', 'UBIGINT'", "BIGINT")} AS hours_days
@@ -90,7 +95,7 @@ GROUP BY 1"""
 
 UPSERTED_SILVER = f"""
 SELECT {FIELDS}, {LOCATION} AS location_partition, action FROM (
-    SELECT {", ".join(f"CASE WHEN new.id IS NULL THEN old.{name} ELSE new.{name} END AS {name}" for name in SOURCE_FIELDS)},
+    SELECT {_new_else_old(SOURCE_FIELDS)},
            CASE WHEN old.id IS NULL THEN 'inserted' WHEN new.id IS NULL THEN 'kept'
                 WHEN {_DIFFERS} THEN 'updated' ELSE 'unchanged' END AS action
     FROM silver_stored AS old FULL JOIN {NEWEST_RECORDS} AS new ON old.id = new.id)"""
@@ -100,7 +105,7 @@ GOLD_AFTER_UPSERT = gold(f"({UPSERTED_SILVER})")
 SYNC_ACTIONS = f"""
 WITH listed AS (
     SELECT id FROM bronze_records WHERE run_ts = (SELECT max(run_ts) FROM bronze_records) AND id IS NOT NULL)
-SELECT {", ".join(f"CASE WHEN new.id IS NULL THEN old.{name} ELSE new.{name} END AS {name}" for name in SUMMARY_FIELDS)},
+SELECT {_new_else_old(SUMMARY_FIELDS)},
        CASE WHEN old.id IS NULL THEN 'inserted'
             WHEN old.id NOT IN (FROM listed) AND EXISTS (FROM bronze_records) THEN 'deleted'
             WHEN new.id IS NOT NULL AND ({_DIFFERS}) THEN 'updated' ELSE 'unchanged' END AS action

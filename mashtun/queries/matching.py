@@ -33,14 +33,14 @@ def impute_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted type for every brewery. Logs the accuracy on held-out rows beside the baseline."""
     with Scratch(spark, "listings") as scratch:
         listings = scratch.stage(brewery_type.describe(spread_if_one_file(silver_stored(spark, data_dir))))
-        return _stored_and_judged("brewery type", brewery_type.predict_types(listings), brewery_type.accuracy)
+        return _stored_and_rated("brewery type", brewery_type.predict_types(listings), brewery_type.accuracy)
 
 
 def recover_missing_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted state for every id, for the sake of those that lack one. Logs the accuracy on held-out rows."""
     with Scratch(spark, "listings") as scratch:
         listings = scratch.stage(missing_state.latest_with_split(bronze_records(spark, data_dir)))
-        return _stored_and_judged("state", missing_state.predict_states(listings), missing_state.accuracy)
+        return _stored_and_rated("state", missing_state.predict_states(listings), missing_state.accuracy)
 
 
 def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +48,10 @@ def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = load_table(spark, data_dir, "reviewed_pairs")
     with Scratch(spark, "pairs") as scratch:
         compared = scratch.stage(duplicate_match.compare_pairs(pairs, bronze_records(spark, data_dir)))
-        return _stored_and_judged("match", duplicate_match.score_pairs(compared), duplicate_match.area_under_curve)
+        return _stored_and_rated("match", duplicate_match.score_pairs(compared), duplicate_match.area_under_curve)
 
 
-def _stored_and_judged(model: str, predictions: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _stored_and_rated(model: str, predictions: DataFrame, rate: Callable[[DataFrame], DataFrame]) -> DataFrame:
     stored = Scratch(predictions.sparkSession, "predictions").stage(predictions)
-    log.info("%s model: %s", model, judge(stored).first().asDict())
+    log.info("%s model: %s", model, rate(stored).first().asDict())
     return stored

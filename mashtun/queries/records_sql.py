@@ -26,7 +26,8 @@ DEDUP_AUDIT = f"""
 SELECT CAST(coalesce(sum(copies), 0) AS BIGINT) AS before_count, count(*) AS after_count,
        before_count - after_count AS duplicates_removed, count(*) FILTER (copies > 1) AS repeated_ids,
        count(*) FILTER (versions > 1) AS conflicting_ids, coalesce(max(copies), 0) AS max_copies
-FROM (SELECT count(*) AS copies, count(DISTINCT ({FIELDS})) AS versions FROM bronze_records WHERE {VALID} GROUP BY id)"""
+FROM (SELECT count(*) AS copies, count(DISTINCT ({FIELDS})) AS versions
+      FROM bronze_records WHERE {VALID} GROUP BY id)"""
 
 QUARANTINE = f"SELECT seq, run_ts, {SUMMARY}, {FAILED_FIELDS} AS failed_fields FROM bronze_records WHERE NOT ({VALID})"
 

@@ -14,14 +14,16 @@ FROM (SELECT nullif({fold("brewery_type")}, '') AS kind, {fold("state")} AS area
 GROUP BY ALL"""
 
 ROLLUP = """
-SELECT MAP {0: 'detail', 1: 'state', 3: 'country', 6: 'type', 7: 'total'}[grouping(country, state, brewery_type)] AS level,
+SELECT CASE grouping(country, state, brewery_type)
+           WHEN 0 THEN 'detail' WHEN 1 THEN 'state' WHEN 3 THEN 'country' WHEN 6 THEN 'type' ELSE 'total' END AS level,
        country, state, brewery_type, count(*) AS count
 FROM silver_stored
 GROUP BY GROUPING SETS ((country, state, brewery_type), (country, state), (country), (brewery_type), ())"""
 
 TYPE_PIVOT = f"""
 SELECT country, state, count(*) FILTER (brewery_type = 'micro') AS n_micro,
-       count(*) FILTER (brewery_type = 'brewpub') AS n_brewpub, count(*) FILTER (brewery_type = 'planning') AS n_planning,
+       count(*) FILTER (brewery_type = 'brewpub') AS n_brewpub,
+       count(*) FILTER (brewery_type = 'planning') AS n_planning,
        count(*) FILTER (brewery_type = 'closed') AS n_closed, count(*) FILTER (brewery_type = 'regional') AS n_regional,
        count(*) FILTER (NOT {filled("brewery_type")}) AS n_untyped,
        count(*) - n_micro - n_brewpub - n_planning - n_closed - n_regional - n_untyped AS n_other, count(*) AS total
@@ -35,7 +37,8 @@ SELECT *, count / sum(count) OVER (PARTITION BY country, state) AS state_share,
 FROM (SELECT brewery_type, state, country, count(*) AS count FROM silver_stored GROUP BY ALL)"""
 
 TOP_CITIES = """
-SELECT country, state, CAST(row_number() OVER (PARTITION BY country, state ORDER BY breweries DESC, city) AS INT) AS city_rank,
+SELECT country, state,
+       CAST(row_number() OVER (PARTITION BY country, state ORDER BY breweries DESC, city) AS INT) AS city_rank,
        city, breweries, CAST(sum(breweries) OVER (PARTITION BY country, state) AS BIGINT) AS state_breweries
 FROM (SELECT country, state, city, count(*) AS breweries FROM silver_stored GROUP BY ALL) QUALIFY city_rank <= 3"""
 

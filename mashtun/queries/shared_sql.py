@@ -30,7 +30,9 @@ def retention(silver: str, bronze: str) -> str:
 def newest_valid(records: str, order: str, per: str = "id") -> str:
     """SQL: the valid record per id that is greatest in `order`."""
     descending = ", ".join(f"{column} DESC" for column in order.split(", "))
-    return f"(SELECT * FROM {records} WHERE {VALID} QUALIFY row_number() OVER (PARTITION BY {per} ORDER BY {descending}) = 1)"
+    return f"""(
+        SELECT * FROM {records} WHERE {VALID}
+        QUALIFY row_number() OVER (PARTITION BY {per} ORDER BY {descending}) = 1)"""
 
 
 def gold(silver: str) -> str:
@@ -71,7 +73,8 @@ NEWEST_FILE_RECORDS = newest_valid(FILE_RECORDS, "written_at, path, position")
 RUNS = """(
     SELECT *, (total + per_page - 1) // per_page AS total_pages
     FROM (SELECT *, coalesce(try_cast(regexp_extract(
-                 CASE WHEN json_valid(meta_body) THEN meta_body ->> '$.total' END, '^[0-9]{1,18}$') AS BIGINT), 0) AS total
+                 CASE WHEN json_valid(meta_body) THEN meta_body ->> '$.total' END,
+                 '^[0-9]{1,18}$') AS BIGINT), 0) AS total
           FROM api_runs))"""
 
 ANSWERS = f"""(

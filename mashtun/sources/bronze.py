@@ -50,7 +50,7 @@ def read_landed_pages(spark: SparkSession, root: str, dates: Iterable[str] | Non
     """The whole pages that ingestion has landed, on all ingest dates or only the given ones."""
     dates = filesystem.partition_values(spark, root, "ingest_date") if dates is None else dates
     lines = read_partitions(spark, root, _LANDED_SCHEMA, "ingest_date", dates, "json")
-    return lines.where(F.col("record_count").isNotNull())
+    return lines.where(F.isnotnull("run_id") & F.isnotnull("page") & F.isnotnull("record_count"))
 
 
 def read_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,11 @@ def start_landing(responses: DataFrame, bronze_root: str, checkpoint: str, every
         bronze.land_pages(good, bronze_root, load=f"{name}-{batch_id}")
 
     answered = responses.where(~F.col("timed_out")).select(
-        *REQUEST_KEY, F.col("requested_at").alias("run_ts"), date_stamp("requested_at").alias("day"), "http_status", "body"
+        *REQUEST_KEY,
+        F.col("requested_at").alias("run_ts"),
+        date_stamp("requested_at").alias("day"),
+        "http_status",
+        "body",
     )
     return start(answered, land, checkpoint, every)
 

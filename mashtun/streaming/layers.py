@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mashtun.errors import MashtunError
-from mashtun.fields import ADDED_FIELDS, GOLD_DIMENSIONS, LOCATION, VERSION
+from mashtun.fields import ADDED_FIELDS, GOLD_DIMENSIONS, VERSION
+from mashtun.operators.cleaning import with_location
 from mashtun.operators.counting import count_by
 from mashtun.operators.dedup import newest_valid
 from mashtun.operators.merge import newer_version_changes
@@ -17,7 +18,9 @@ from mashtun.sources.scratch import Scratch
 from mashtun.streaming.batches import start
 
 
-def start_silver_upserts(files: DataFrame, silver_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_silver_upserts(
+    files: DataFrame, silver_path: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Merge a stream of page files into silver: a new table, or one that was built from raw records.
 
     Every row carries the version of its record and gives way only to a newer one, which is why neither late
@@ -32,13 +35,12 @@ def start_silver_upserts(files: DataFrame, silver_path: str, checkpoint: str, ev
         is_new = not silver.has_locations(spark, silver_path)
         if not is_new and VERSION not in stored.columns:
             raise MashtunError(f"the rows of {silver_path} have no version; rebuild it from bronze first")
-        kept = tally_raw_records(records).where(F.col("id").isNotNull())
-        incoming = silver_rows(kept, ADDED_FIELDS if is_new else added_fields_of(stored.schema))
-        if is_new:
-            stored = tables.empty_table(records.sparkSession, incoming.schema)
         with Scratch(records.sparkSession, "upsert") as scratch:
-            changes = scratch.stage(newer_version_changes(stored, incoming.drop(LOCATION)))
-            apply_to_silver(changes, stored, silver_path)
+            kept = scratch.stage(tally_raw_records(records).where(F.col("id").isNotNull()))
+            incoming = silver_rows(kept, ADDED_FIELDS if is_new else added_fields_of(stored.schema))
+            if is_new:
+                stored = tables.empty_table(records.sparkSession, with_location(incoming).schema)
+            apply_to_silver(scratch.stage(newer_version_changes(stored, incoming)), stored, silver_path)
 
     return start(raw_records(files_as_pages(files)), merge, checkpoint, every)
 

@@ -8,6 +8,7 @@ from mashtun.fields import RUN_ORDER, SUMMARY_FIELDS
 from mashtun.functions.dates import MICROS_PER_MINUTE, date_stamp, window_start
 from mashtun.operators.cleaning import is_valid, require_fields
 from mashtun.operators.dedup import keep_newest
+from mashtun.operators.joins import with_ids_in
 from mashtun.sources import tables
 from mashtun.streaming.batches import Ledger, start, stream_name
 
@@ -27,6 +28,7 @@ def start_announcing(
     """Announce each id that `known` lacks once, in the first batch that brings a valid record of it.
 
     Each batch adds a folder of its own and never touches another; a replay writes the same rows again.
+    `known` is read for every batch, so its files must not be replaced while the stream runs.
     """
     name = stream_name(records.sparkSession, checkpoint)
 
@@ -34,7 +36,7 @@ def start_announcing(
         load = f"{name}-{batch_id}"
         announced = tables.read_table(batch.sparkSession, announcements_path, _ANNOUNCEMENT_SCHEMA)
         old_ids = known.select("id").unionByName(announced.where(F.col("load") != load).select("id"))
-        new = keep_newest(batch).join(old_ids, "id", "left_anti").select(*SUMMARY_FIELDS, "seq")
+        new = keep_newest(batch).join(with_ids_in(old_ids, batch), "id", "left_anti").select(*SUMMARY_FIELDS, "seq")
         tables.replace_partitions(new.withColumn("load", F.lit(load)), announcements_path, ["load"], cluster=False)
 
     return start(require_fields(records).select(*SUMMARY_FIELDS, *RUN_ORDER), announce, checkpoint, every)

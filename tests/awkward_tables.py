@@ -161,7 +161,7 @@ BRONZE_FILES = [
     page_file("not_ingested_at_20251015/000001-1.json", day(15), [listing("odd folder")]),
     page_file("stray.txt", day(15), [listing("stray", only_here=1)]),
     page_file("../outside//.x.gz", day(15), "["),
-    page_file(_named("d", 16, "000001", 1), day(30), [listing("in a run too", state="Old"), listing("r1a", state="Old")]),
+    page_file(_named("d", 16, "000001", 1), day(30), [listing(key, state="Old") for key in ("in a run too", "r1a")]),
     page_file(_named("d", 17, "000001", 1), day(17), "["),
 ]
 

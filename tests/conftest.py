@@ -18,6 +18,9 @@ def spark() -> SparkSession:
         # Far from UTC and off the full hour, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.driver.memory", "4g")
+        # The tests run thousands of tiny jobs, which never repay the JVM's slower, optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -55,7 +55,8 @@ def day(number: int, **offset: float) -> datetime:
 
 def listing(key, **fields) -> dict:
     """A valid listing, unless `fields` says otherwise."""
-    return {"id": key, "name": "Alpha", "brewery_type": "micro", "city": "Waco", "state": "Texas", "country": "US"} | fields
+    place = {"city": "Waco", "state": "Texas", "country": "US"}
+    return {"id": key, "name": "Alpha", "brewery_type": "micro"} | place | fields
 
 
 def record(seq: int, run_ts: datetime, key, **fields) -> dict:

@@ -113,7 +113,7 @@ def _opening(monkeypatch, outcome) -> None:
 @pytest.mark.parametrize(
     ("outcome", "expected"),
     [
-        (Reply("﻿[\"é\"]".encode()), (200, '["é"]')),
+        (Reply("\ufeff[\"é\"]".encode()), (200, '["é"]')),
         (urllib.error.HTTPError(URL, 429, "slow down", None, None), (429, None)),
         (urllib.error.URLError(ConnectionRefusedError()), (None, None)),
         (ConnectionResetError(), (None, None)),

@@ -27,7 +27,8 @@ def test_compaction_keeps_every_record_and_corrupt_file_once(spark, awkward_dir,
     original = raw_records(files_as_pages(files))
     assert bag(housekeeping.read_compacted_records(spark, compacted)) == bag(original.where(F.isnotnull("record")))
     corrupt_paths = [row[0] for row in original.where(F.isnull("record")).select("_version.path").collect()]
-    assert bag(spark.read.parquet(corrupt).select(*files.columns)) == bag(files.where(F.col("path").isin(corrupt_paths)))
+    set_aside = spark.read.parquet(corrupt).select(*files.columns)
+    assert bag(set_aside) == bag(files.where(F.col("path").isin(corrupt_paths)))
 
 
 def test_compacting_one_date_leaves_the_others(spark, tmp_path):
@@ -43,7 +44,7 @@ def test_compaction_notices_lost_records(spark, awkward_dir, tmp_path, monkeypat
     write = tables.replace_partitions
     monkeypatch.setattr(tables, "replace_partitions", lambda rows, *args, **named: write(rows.limit(3), *args, **named))
     with pytest.raises(VerificationError):
-        housekeeping.compact_page_files(inputs.bronze_files(spark, awkward_dir), str(tmp_path / "a"), str(tmp_path / "b"))
+        housekeeping.compact_page_files(inputs.bronze_files(spark, awkward_dir), f"{tmp_path}/a", f"{tmp_path}/b")
 
 
 def test_silver_is_the_same_after_expiry(spark, awkward_dir, tmp_path):
@@ -65,8 +66,8 @@ def test_expiry_notices_a_lost_survivor(spark, awkward_dir, tmp_path, monkeypatc
 def test_valid_and_quarantined_rows_together_are_the_input(spark, awkward_dir, tmp_path):
     records = inputs.bronze_records(spark, awkward_dir)
     housekeeping.quarantine(records, str(tmp_path / "valid"), str(tmp_path / "rejected"))
-    valid, rejected = (bag(spark.read.parquet(str(tmp_path / name)).drop("failed_fields")) for name in ("valid", "rejected"))
-    assert valid + rejected == bag(records)
+    valid, rejected = (spark.read.parquet(str(tmp_path / name)) for name in ("valid", "rejected"))
+    assert bag(valid) + bag(rejected.drop("failed_fields")) == bag(records)
 
 
 def test_backfilling_one_date_replaces_only_that_date(spark, tmp_path):

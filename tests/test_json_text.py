@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from mashtun.functions.json_text import count_objects, split_objects, text_fields, text_fields_of_each
-from mashtun.functions.json_values import members
+from mashtun.functions.json_values import members, members_of_each
 from tests.support import dicts, texts
 
 FIELDS = ("id", "name", "city")
@@ -105,3 +105,10 @@ def test_the_last_value_of_a_repeated_name_counts(spark):
         text_fields(record, ["id"])["id"], F.to_json(members(record))
     )
     assert tuple(found.first()) == ("2.50", '{"id":2.5,"x":"two"}')
+
+
+def test_a_name_repeated_inside_a_value_costs_no_other_value(spark):
+    page = texts(spark, ['[{"n": -1e3, "odd": {"a": 1, "a": 2}, "s": "1", "none": null}, {}, {"list": [{"b": true}]}]'])
+    (parsed,) = page.select(F.to_json(members_of_each(F.col("text"), F.lit(3)))).first()
+    first = {"n": -1000, "odd": '{"a":1,"a":2}', "s": "1", "none": None}
+    assert json.loads(parsed) == [first, {}, {"list": [{"b": True}]}]

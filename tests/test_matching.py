@@ -3,7 +3,7 @@
 import random
 import unicodedata
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
@@ -50,7 +50,7 @@ def test_name_pairs_in_the_input_tables(spark, data_dir):
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
 def test_name_pairs_when_buckets_are_cut_again_and_tiled(spark, max_edits):
     rng = random.Random(max_edits)
-    stems = ["", "ab", "aaaaaaaa", "abababababab", "Old 🍺 Brewing Co", "Über Brewing Co", "the brewery at "]
+    stems = ["", "ab", "aaaaaaaa", "abababababab", "Old 🍺 Brewing Co", "U\u0308ber Brewing Co", "the brewery at "]
     names = [mutated(rng, rng.choice(stems), "abÜ 🍺") for _ in range(350)]
     listings = [listing(f"{number}", name=name, city=rng.choice(["A", "A", "a"])) for number, name in enumerate(names)]
     found = similar_name_pairs(table(spark, "silver_stored", listings), max_edits, crowded=2, tile=5)
@@ -69,7 +69,7 @@ def test_long_names_are_compared_whole(spark):
 def test_components_of_long_chains_stars_and_tangles(spark, scratch):
     rng = random.Random(4)
     shuffled = rng.sample(range(1000, 1500), 500)
-    edges = [*zip(range(500), range(1, 501)), *zip(shuffled, shuffled[1:]), *((2999, leaf) for leaf in range(2000, 2300))]
+    edges = [*pairwise(range(501)), *pairwise(shuffled), *((2999, leaf) for leaf in range(2000, 2300))]
     edges += [rng.sample(range(3000, 3400), 2) for _ in range(250)]
     groups = {node: {node} for edge in edges for node in edge}
     for one, other in edges:

@@ -1,5 +1,6 @@
 """What the plans must look like for the jobs to hold up on large and lopsided data."""
 
+import hashlib
 import re
 
 import pytest
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from mashtun.fields import LOCATION, SOURCE_FIELDS
 from mashtun.operators.counting import count_by
 from mashtun.operators.joins import attach
+from mashtun.operators.merge import upsert_changes
 from mashtun.operators.schemas import tally_raw_records
 from mashtun.queries import history, ingestion, inputs, page_files, records, reports
 from mashtun.sources import bronze, silver
-from tests.support import data_files, executed_plan, settings
+from tests.support import data_files, day, executed_plan, record, settings, table
 
 # Makes adaptive execution treat kilobytes as it would gigabytes.
 AS_IF_LARGE = {
@@ -75,6 +77,15 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
         assert "skew=true" in executed_plan(joined)
 
 
+def test_a_small_batch_is_merged_without_shuffling_silver(spark, lake):
+    silver.write_silver(lopsided(spark, 9000), lake.silver)
+    batch = table(spark, "bronze_records", [record(1, day(1), hashlib.sha1(b"1").hexdigest())])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        plan = executed_plan(upsert_changes(silver.read_silver(spark, lake.silver), batch))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan)
+    assert "Exchange" not in plan[plan.index("LeftSemi") : plan.index("FileScan parquet")]
+
+
 def test_a_hot_location_is_written_by_several_tasks(spark, lake):
     with settings(spark, AS_IF_LARGE):
         silver.write_silver(lopsided(spark, 9000), lake.silver)

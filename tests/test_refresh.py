@@ -1,4 +1,5 @@
 import json
+from functools import partial
 
 import pytest
 
@@ -55,7 +56,8 @@ def test_gold_is_never_built_from_a_half_written_silver(spark, lake):
     write_silver(old, lake.silver)
     build_gold(spark, lake.silver, lake.gold)
     with pytest.raises(Exception, match="made-up failure"):
-        spark.range(9).selectExpr("assert_true(id < 8, 'made-up failure') IS NULL").write.parquet(lake.silver, "overwrite")
+        doomed = spark.range(9).selectExpr("assert_true(id < 8, 'made-up failure') IS NULL")
+        doomed.write.parquet(lake.silver, mode="overwrite")
     with pytest.raises(IncompleteTableError):
         build_gold(spark, lake.silver, lake.gold)
     assert bag(read_gold(spark, lake.gold)) == bag([("micro", "Ohio", "US", 1)])
@@ -86,12 +88,14 @@ def test_a_refresh_fails_with_its_gate(spark, lake):
 
 @pytest.fixture
 def offline(monkeypatch):
-    monkeypatch.setattr(cli, "FeedClient", lambda policy: client.FeedClient(policy, fake_feed.transport, fake_feed.no_wait))
+    stand_ins = {"transport": fake_feed.transport, "sleep": fake_feed.no_wait}
+    monkeypatch.setattr(cli, "FeedClient", partial(client.FeedClient, **stand_ins))
 
 
 def test_the_daily_job_from_the_command_line(spark, tmp_path, offline, capsys):
     log = tmp_path / "log"
-    command = ["refresh", "--lake", str(tmp_path), "--url", fake_feed.address(log, total=450), "--run-ts", "2025-10-16T01:00"]
+    url = fake_feed.address(log, total=450)
+    command = ["refresh", "--lake", str(tmp_path), "--url", url, "--run-ts", "2025-10-16T01:00"]
     assert cli.main(command) == 0
     assert "|450|450|1|1|true|" in capsys.readouterr().out.replace(" ", "")
     assert cli.main(command) == 0

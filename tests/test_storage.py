@@ -38,7 +38,8 @@ def test_page_files_written_by_others_are_dated_by_the_file_system(spark, tmp_pa
 def test_any_location_key_survives_and_is_read_from_its_own_folder(spark, lake):
     longest_names = [{"country": "X", "state": state} for state in ("y" * 234, "y" * 235, "%" * 78, "%" * 79)]
     places = [*ODD_PLACES, *ASCII_PLACES, *longest_names]
-    silver.write_silver(table(spark, "silver_stored", (listing(str(n), **place) for n, place in enumerate(places))), lake.silver)
+    listings = (listing(str(number), **place) for number, place in enumerate(places))
+    silver.write_silver(table(spark, "silver_stored", listings), lake.silver)
     keys = [f"{place['country']}_{place['state']}" for place in places]
     assert silver.folder_names(spark, lake.silver) == set(map(silver.folder_name, keys))
     found = silver.read_locations(spark, lake.silver, [*keys, "Nowhere_None"])

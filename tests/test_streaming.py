@@ -69,7 +69,7 @@ def test_each_response_lands_once(spark, lake, feed):
 def test_run_progress_is_current_after_each_batch(spark, tmp_path, feed):
     path = str(tmp_path / "progress")
     runs = table(spark, "api_runs", [run(1, 4), run(2, 2, run_ts=day(17))])
-    responses = feed("api_responses", lambda stream, checkpoint: landing.start_run_progress(stream, runs, path, checkpoint))
+    responses = feed("api_responses", lambda rows, checkpoint: landing.start_run_progress(rows, runs, path, checkpoint))
     waiting = (2, 1, 0, 1, False)
     responses.deliver(response(1, 2, [{}], attempt=2))
     assert bag(landing.read_run_progress(spark, path)) == bag([(1, 2, 1, 1, False), waiting])
@@ -81,9 +81,10 @@ def test_run_progress_is_current_after_each_batch(spark, tmp_path, feed):
 
 
 def test_silver_takes_newer_versions_only(spark, lake, feed):
-    files = feed("bronze_files", lambda stream, checkpoint: layers.start_silver_upserts(stream, lake.silver, checkpoint))
-    # The second file is made-up damage.
-    files.deliver(page_file("b.json", day(2), [listing("1", state="Ohio"), listing("2")]), page_file("x.json", day(2), "[{"))
+    files = feed("bronze_files", lambda rows, checkpoint: layers.start_silver_upserts(rows, lake.silver, checkpoint))
+    # Made-up damage.
+    damaged = page_file("x.json", day(2), "[{")
+    files.deliver(page_file("b.json", day(2), [listing("1", state="Ohio"), listing("2")]), damaged)
     files.deliver(page_file("c.json", day(3), [listing("1", state="Utah", founded=1988)]))
     before = data_files(lake.silver)
     files.replay_last_batch()
@@ -97,8 +98,9 @@ def test_a_stream_carries_on_from_a_rebuilt_silver(spark, lake, feed):
     old = page_file("b.json", day(2), [listing("1", seats=10), listing("2", seats=20)])
     restore_page_files(table(spark, "bronze_files", [old]), lake.bronze)
     build_silver(bronze.read_records(spark, lake.bronze), lake.silver)
-    files = feed("bronze_files", lambda stream, checkpoint: layers.start_silver_upserts(stream, lake.silver, checkpoint))
-    files.deliver(page_file("a.json", day(1), [listing("1")]), page_file("c.json", day(3), [listing("2", seats=21, new=1)]))
+    files = feed("bronze_files", lambda rows, checkpoint: layers.start_silver_upserts(rows, lake.silver, checkpoint))
+    older = page_file("a.json", day(1), [listing("1")])
+    files.deliver(older, page_file("c.json", day(3), [listing("2", seats=21, new=1)]))
     stored = read_silver(spark, lake.silver).select("id", "seats", "other_fields")
     assert bag(stored) == bag([("1", 10, None), ("2", 21, '{"new":1}')])
 

@@ -116,10 +116,12 @@ def test_fields_that_nobody_declared_get_typed_columns(spark, lake):
 def test_fields_beyond_the_schema_are_kept_as_json(spark, lake, monkeypatch):
     page = [listing("1", common=1, rare=[2]), listing("2", common=3)]
     transform.build_silver(raw(spark, page), lake.silver, added=StructType())
-    assert bag(read_silver(spark, lake.silver).select("other_fields")) == bag([['{"common":1,"rare":[2]}'], ['{"common":3}']])
+    kept = read_silver(spark, lake.silver).select("other_fields")
+    assert bag(kept) == bag([['{"common":1,"rare":[2]}'], ['{"common":3}']])
     monkeypatch.setattr(schemas, "MAX_INFERRED_COLUMNS", 1)
     transform.build_silver(raw(spark, page), lake.silver)
-    assert bag(read_silver(spark, lake.silver).select("common", "other_fields")) == bag([(1, '{"rare":[2]}'), (3, None)])
+    kept = read_silver(spark, lake.silver).select("common", "other_fields")
+    assert bag(kept) == bag([(1, '{"rare":[2]}'), (3, None)])
 
 
 def test_required_fields_and_dimensions_are_parameters(spark, lake):
