@@ -6,6 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,8 @@ from mashtun.errors import MashtunError
 from mashtun.lake import Lake
 from mashtun.plans import housekeeping, transform, validate
 from mashtun.plans.ingest import check_ingest, ingest
-from mashtun.plans.refresh import RetryPolicy, refresh
+from mashtun.plans.lake_reports import REPORTS, run_report
+from mashtun.plans.refresh import RetryPolicy, merge_new_files, refresh
 from mashtun.queries import history, ingestion, layers, matching, page_files, records, reports, streams
 from mashtun.sources import bronze
 from mashtun.sources.client import DEFAULT_PAGE_SIZE, FeedClient, FetchPolicy
@@ -55,8 +57,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, rebuild silver and gold, and apply the quality gate. Give the same --run-ts again to resume."""
     retry = RetryPolicy(args.retries, args.retry_wait)
     with Scratch(spark, "fetched") as scratch:
-        refresh_id = f"{args.run_ts:%Y%m%dT%H%M%S}"
-        _show(refresh(spark, _lake(args), lambda: _live_source(spark, args, scratch), refresh_id, retry))
+        open_source = partial(_live_source, spark, args, scratch)
+        _show(refresh(spark, _lake(args), open_source, f"{args.run_ts:%Y%m%dT%H%M%S}", retry, merge=args.merge))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,6 +75,11 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     transform.build_silver(bronze.read_records(spark, lake.bronze), lake.silver)
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge bronze's new files into silver without reading the earlier ones again."""
+    merge_new_files(spark, _lake(args))
+
+
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild gold from silver."""
     lake = _lake(args)
@@ -98,13 +105,14 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(housekeeping.compact_page_files(files, f"{args.output}/records", f"{args.output}/corrupt"))
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run an audit or report on the lake."""
+    _deliver(run_report(spark, _lake(args), args.name), args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(named_queries()[args.name](spark, args.data_dir), args.output)
 
 
 def _lake(args: argparse.Namespace) -> Lake:
@@ -118,6 +126,13 @@ def _live_source(spark: SparkSession, args: argparse.Namespace, scratch: Scratch
     return LiveSource(runs_of_feeds(spark, args.url, args.run_ts, args.per_page), scratch, FeedClient(policy))
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=40)
 
@@ -147,6 +162,9 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("--pages-per-second", type=float, default=FetchPolicy.pages_per_second, help="per feed")
     feeds.add_argument("--connections", type=_positive, default=FetchPolicy.connections, help="per feed")
 
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
+
     parser = argparse.ArgumentParser(prog="mashtun", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -159,14 +177,16 @@ def _parser() -> argparse.ArgumentParser:
     daily = command(_refresh, lake, feeds)
     daily.add_argument("--retries", type=int, default=RetryPolicy.retries, help="of each stage")
     daily.add_argument("--retry-wait", type=float, default=RetryPolicy.wait_seconds, help="in seconds")
+    daily.add_argument("--merge", action="store_true", help="merge the new files into silver instead of rebuilding it")
     landing = command(_ingest, lake, feeds)
     landing.add_argument("--stop-after-page", type=_positive, help="land a long run in instalments")
     landing.add_argument("--require-complete", action="store_true", help="fail if any run stopped early")
-    for run in (_silver, _gold, _transform, _validate):
+    for run in (_silver, _merge, _gold, _transform, _validate):
         command(run, lake)
     command(_compact, lake).add_argument("--output", required=True, help="a folder outside bronze")
-    query = command(_query)
+    report = command(_report, lake, result)
+    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
+    query = command(_query, result)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data-dir", required=True, help="the folder that holds <table>.parquet")
-    query.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
     return parser

@@ -14,6 +14,11 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(timestamp), MICROS_PER_DAY).cast("int"))
 
 
+def start_of_day(date: Column) -> Column:
+    """Midnight UTC on a date."""
+    return F.timestamp_micros(F.unix_date(date).cast("long") * MICROS_PER_DAY)
+
+
 def date_stamp(timestamp: Column | str) -> Column:
     """The UTC date of a timestamp as YYYYMMDD, the form used in folder names."""
     return F.replace(utc_date(timestamp).cast("string"), F.lit("-"))
@@ -23,3 +28,10 @@ def window_start(timestamp: Column | str, minutes: int) -> Column:
     """The start of the tumbling window that holds a timestamp."""
     micros = F.unix_micros(timestamp)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(minutes * MICROS_PER_MINUTE)))
+
+
+def period_stamp(timestamp: Column | str, hours: int) -> Column:
+    """The UTC start of the period of so many hours that holds a timestamp, as YYYYMMDDHH."""
+    start = window_start(timestamp, hours * 60)
+    hour = F.pmod(floor_div(F.unix_micros(start), 60 * MICROS_PER_MINUTE), F.lit(24))
+    return F.concat(date_stamp(start), F.lpad(hour.cast("string"), 2, "0"))

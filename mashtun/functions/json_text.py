@@ -61,6 +61,17 @@ def split_objects(array_text: Column, count: Column) -> Column:
     )
 
 
+def leading_objects(text: Column) -> Column:
+    """The text of each valid object with which a damaged JSON array begins."""
+    element = rf"(?:\A\s*+\[|\G(?!\A)\s*+,)\s*+(?=\{{)({_CONTAINER})"
+
+    def up_to_first_invalid(found: Column) -> Column:
+        invalid = F.transform(found, lambda item: count_objects(in_array(item)).isNull())
+        return F.slice(found, 1, F.array_position(F.array_append(invalid, True), True).cast("int") - 1)
+
+    return evaluate_once(F.regexp_extract_all(text, F.lit(element), 1), up_to_first_invalid)
+
+
 def split_members(object_text: Column) -> Column:
     """Each member of a valid JSON object, as the text of an object of its own."""
     member = rf"\G[\s,{{]*+({_STRING}\s*+:\s*+(?:{_STRING}|{_CONTAINER}|[\w.+-]++))"

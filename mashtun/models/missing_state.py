@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mashtun.fields import RUN_ORDER
 from mashtun.functions.text import is_filled, loose_number
+from mashtun.operators.coordinates import on_earth
 from mashtun.operators.dedup import keep_newest
 from mashtun.operators.joins import attach
 
@@ -70,7 +71,7 @@ def _with_clues(listings: DataFrame) -> DataFrame:
             "latitude": loose_number("latitude"),
         }
     )
-    on_earth = (F.abs(lon) <= 180) & (F.abs(lat) <= 90) & ((lon != 0) | (lat != 0))
+    located = on_earth(lon, lat)
 
     def clue(kind: str, present: Column, *parts: Column) -> Column:
         return F.when(present, F.xxhash64(F.lit(kind), *parts))
@@ -79,7 +80,7 @@ def _with_clues(listings: DataFrame) -> DataFrame:
         clue("country", country != "", country),
         clue("city", city != "", country, city),
         *(clue(f"postal {size}", digits != "", country, F.left(digits, F.lit(size))) for size in _POSTAL_PREFIXES),
-        *(clue(f"cell {size}", on_earth, F.floor(lon / size), F.floor(lat / size)) for size in _CELL_DEGREES),
+        *(clue(f"cell {size}", located, F.floor(lon / size), F.floor(lat / size)) for size in _CELL_DEGREES),
     )
     return tidied.select("id", "split", "state", F.explode(clues).alias("clue")).where(F.col("clue").isNotNull())
 

@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mashtun.fields import VERSION
+from mashtun.fields import SOURCE_FIELDS, VERSION
+from mashtun.functions.dates import start_of_day, utc_date
 from mashtun.functions.evaluation import pinned
 from mashtun.functions.json_text import (
     count_objects,
     in_array,
+    leading_objects,
     split_objects,
     starts_object,
     text_fields,
@@ -55,9 +57,9 @@ def array_text() -> Column:
     return F.when(kind == "array", content).when(kind == "object", in_array(content))
 
 
-def ingest_date() -> Column:
+def ingest_date(path: Column | str = "path") -> Column:
     """The digits of the last `ingested_at_YYYYMMDD` folder in a file's path, or null."""
-    return non_empty(F.regexp_extract("path", r"(?s)\A(?:.*/)?ingested_at_([0-9]{8})/", 1))
+    return non_empty(F.regexp_extract(path, r"(?s)\A(?:.*/)?ingested_at_([0-9]{8})/", 1))
 
 
 def scan_files(files: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -116,6 +118,12 @@ def files_as_pages(files: DataFrame) -> DataFrame:
     )
 
 
+def salvage_pages(files: DataFrame) -> DataFrame:
+    """The corrupt files as pages of the records that are whole before the damage, such as a cut."""
+    corrupt = inspect_files(files).where(is_corrupt())
+    return corrupt.select(file_origin().alias("origin"), leading_objects(F.col("content")).alias("records"))
+
+
 def raw_records(pages: DataFrame) -> DataFrame:
     """One row per record of the pages: its version, and its JSON text as `record`."""
     # Before a plain explode, Spark would test for an empty array, and split every page once more to do so.
@@ -126,3 +134,16 @@ def raw_records(pages: DataFrame) -> DataFrame:
 def with_text_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Raw records with `fields` read from them as text, in one parse however they are used."""
     return records.select("*", F.inline(F.array(text_fields(F.col("record"), fields))))
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Raw records in the form that the audits and history reports take: `run_ts`, `seq` and the source fields.
+
+    The version serves as `seq`. Page files do not name their run, so those of one ingest date count as one
+    run at its midnight; a file outside a dated folder goes by the day on which it was written.
+    """
+    version = F.col(VERSION)
+    folder_date = F.try_to_date(ingest_date(version["path"]), "yyyyMMdd")
+    file_run = start_of_day(F.coalesce(folder_date, utc_date(version["at"])))
+    run_ts = F.when(version["landed"], version["at"]).otherwise(file_run)
+    return with_text_fields(records, SOURCE_FIELDS).select(run_ts.alias("run_ts"), version.alias("seq"), *SOURCE_FIELDS)

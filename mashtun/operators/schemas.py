@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from mashtun.fields import ADDED_FIELDS, LOCATION, REQUIRED_FIELDS, SOURCE_FIELDS, VERSION
+from mashtun.functions.json_text import text_fields
 from mashtun.functions.json_values import json_kind, members, members_of_each, value_if_kind, value_type
 from mashtun.operators.dedup import tally_survivors
 from mashtun.operators.pages import array_text, ingest_date, inspect_files, with_text_fields
@@ -123,9 +124,10 @@ def silver_rows(records: DataFrame, added: StructType = ADDED_FIELDS) -> DataFra
         return value_if_kind(value, field.dataType) if field in ADDED_FIELDS else value.try_cast(field.dataType)
 
     others = F.map_filter(values, lambda name, _: ~name.isin(*SOURCE_FIELDS, *added.names))
-    parsed = with_text_fields(records, [name for name in SOURCE_FIELDS if name != "id"])
-    return parsed.withColumn("_members", members(F.col("record"))).select(
-        *SOURCE_FIELDS,
+    record, details = F.col("record"), [name for name in SOURCE_FIELDS if name != "id"]
+    return records.withColumns({"_details": text_fields(record, details), "_members": members(record)}).select(
+        "id",
+        "_details.*",
         *(typed(field).alias(field.name) for field in added),
         F.nullif(F.to_json(others), F.lit("{}")).alias(OTHER_FIELDS),
         VERSION,

@@ -1,10 +1,11 @@
 """Venues that are listed under several ids, recognised by a shared phone or home page."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mashtun.fields import GOLD_DIMENSIONS, PLACE
-from mashtun.functions.text import phone_key, site_key
+from mashtun.fields import GOLD_DIMENSIONS, PLACE, SOURCE_FIELDS
+from mashtun.functions.text import is_filled, phone_key, site_key
+from mashtun.operators.cleaning import is_valid
 from mashtun.operators.components import least_connected
 from mashtun.operators.joins import attach
 from mashtun.sources.scratch import Scratch
@@ -12,6 +13,8 @@ from mashtun.sources.scratch import Scratch
 # A phone or site with more holders than this is a placeholder or a head office, and links nothing.
 MAX_HOLDERS = 10
 
+_POSITION = ("longitude", "latitude")
+
 
 def contact_links(silver: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """Links from each listing (`node`) to the least id (`parent`) with the same phone or site in its city."""
@@ -41,13 +44,32 @@ def _venue_sizes(merged: DataFrame) -> DataFrame:
     return merged.groupBy("venue_id").agg((F.count("*") + 1).alias("venue_size"))
 
 
+def _with_venue_id(listings: DataFrame, merged: DataFrame) -> DataFrame:
+    return listings.join(merged, "id", "left").withColumn("venue_id", F.coalesce("venue_id", "id"))
+
+
 def assign_venues(silver: DataFrame) -> DataFrame:
     """Every listing with the least id of its venue and the venue's number of listings."""
     merged = merged_listings(silver)
-    assigned = silver.select("id").join(merged, "id", "left").withColumn("venue_id", F.coalesce("venue_id", "id"))
+    assigned = _with_venue_id(silver.select("id"), merged)
     return attach(assigned, _venue_sizes(merged), ["venue_id"], "left").fillna(1, ["venue_size"])
 
 
+def combine_listings(silver: DataFrame) -> DataFrame:
+    """One row per venue, with each field taken from the least id that has it filled.
+
+    Longitude and latitude come from one listing, as a mixed pair would point to neither.
+    """
+
+    def first_filled(name: str) -> Column:
+        has_it = is_valid(_POSITION) if name in _POSITION else is_filled(name)
+        return F.min(F.when(has_it, F.struct("id", name)))[name].alias(name)
+
+    details = [name for name in SOURCE_FIELDS if name != "id"]
+    listings = _with_venue_id(silver.select(*SOURCE_FIELDS), merged_listings(silver))
+    return listings.groupBy("venue_id").agg(*map(first_filled, details), F.count("*").alias("listings"))
+
+
 def count_venues(silver: DataFrame) -> DataFrame:
     """Gold by venues instead of ids. A venue takes its type and place from its least id."""
     merged = merged_listings(silver)

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mashtun.fields import GOLD_DIMENSIONS, LOCATION
+from mashtun.errors import MashtunError
+from mashtun.fields import GOLD_DIMENSIONS, LOCATION, VERSION
 from mashtun.functions.text import location_key
 from mashtun.lake import Lake
 from mashtun.operators.joins import stack
-from mashtun.operators.merge import EFFECTIVE_ACTIONS, gold_changes, sync_changes, upsert_changes
+from mashtun.operators.merge import EFFECTIVE_ACTIONS, gold_changes, newer_version_changes, sync_changes, upsert_changes
+from mashtun.operators.schemas import added_fields_of, silver_rows, tally_raw_records
 from mashtun.sources import filesystem, gold, silver, tables
 from mashtun.sources.scratch import Scratch
 
@@ -34,6 +36,26 @@ def sync_silver(records: DataFrame, silver_path: str, scratch: Scratch) -> DataF
     return changes
 
 
+def merge_raw_records(records: DataFrame, silver_path: str) -> None:
+    """Merge raw records into a silver table that is empty or was itself made from raw records.
+
+    Every row carries the version of its record and gives way only to a newer one, so the table ends up with
+    the rows of a rebuild, in whatever order and however often records are merged. A field that has no column
+    yet is kept with the other fields until the next rebuild.
+    """
+    spark = records.sparkSession
+    stored = open_for_merge(spark, silver_path)
+    survivors = tally_raw_records(records).where(F.col("id").isNotNull())
+    if not silver.has_locations(spark, silver_path):
+        silver.rewrite_locations(silver_rows(survivors), silver_path, [])
+        return
+    if VERSION not in stored.columns:
+        raise MashtunError(f"the rows of {silver_path} have no version; rebuild it from bronze first")
+    with Scratch(spark, "merge") as scratch:
+        incoming = silver_rows(scratch.stage(survivors), added_fields_of(stored.schema))
+        apply_to_silver(scratch.stage(newer_version_changes(stored, incoming)), stored, silver_path)
+
+
 def apply_to_silver(changes: DataFrame, stored: DataFrame, silver_path: str) -> None:
     """Rewrite the locations that a stored change set takes rows from or brings rows to, and no others."""
     effective = changes.where(F.col("action").isin(*EFFECTIVE_ACTIONS))

@@ -12,8 +12,9 @@ from mashtun.lake import Lake
 from mashtun.plans.ingest import check_ingest, ingest
 from mashtun.plans.transform import build_gold, build_silver, build_silver_from_records
 from mashtun.plans.validate import enforce_gate, profile_layers, quality_report
-from mashtun.sources import bronze, filesystem
+from mashtun.sources import bronze, filesystem, tables
 from mashtun.sources.paged import PagedSource
+from mashtun.streaming.layers import start_silver_upserts
 
 log = logging.getLogger(__name__)
 
@@ -35,11 +36,15 @@ def refresh(
     refresh_id: str,
     retry: RetryPolicy = RetryPolicy(),
     strict: bool = True,
+    merge: bool = False,
 ) -> DataFrame:
     """Add the source's runs to bronze, rebuild silver and gold from all of bronze, and return the quality report.
 
     Called again with the same `refresh_id`, it goes on after the last stage that finished. If `strict`, it
     raises when no feed announces a record or the gate fails; otherwise the report alone tells.
+
+    With `merge`, history is not read again: silver takes in only the new files, and the report counts only
+    the latest ingest date of bronze.
     """
 
     def land() -> None:
@@ -47,13 +52,23 @@ def refresh(
         if strict:
             check_ingest(report)
 
+    def rebuild_silver() -> None:
+        build_silver(bronze.read_records(spark, lake.bronze), lake.silver)
+
     stages = {
         "bronze": land,
-        "silver": lambda: build_silver(bronze.read_records(spark, lake.bronze), lake.silver),
+        "silver": (lambda: merge_new_files(spark, lake)) if merge else rebuild_silver,
         "gold": lambda: build_gold(spark, lake.silver, lake.gold),
     }
     run_stages(spark, lake, stages, refresh_id, retry)
-    return run_gate(spark, lake, strict)
+    return run_gate(spark, lake, strict, bronze.read_latest_records(spark, lake.bronze) if merge else None)
+
+
+def merge_new_files(spark: SparkSession, lake: Lake) -> None:
+    """Merge into silver the bronze files that no earlier call has merged. The first call reads them all."""
+    with tables.listing_in_few_tasks(spark):
+        records = bronze.stream_records(spark, lake.bronze)
+        start_silver_upserts(records, lake.silver, f"{lake.state}/merges").awaitTermination()
 
 
 def record_stages(records: DataFrame, lake: Lake, allow_empty: bool = False) -> Stages:

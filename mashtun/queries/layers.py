@@ -11,8 +11,10 @@ from mashtun.operators.counting import count_by
 from mashtun.operators.dedup import newest_valid
 from mashtun.operators.joins import stack
 from mashtun.operators.merge import upsert_changes
+from mashtun.operators.pages import parse_records
 from mashtun.plans import housekeeping, incremental, transform, validate
-from mashtun.plans.refresh import RetryPolicy, record_stages, refresh, run_gate, run_stages
+from mashtun.plans.ingest import ingest
+from mashtun.plans.refresh import RetryPolicy, merge_new_files, record_stages, refresh, run_gate, run_stages
 from mashtun.queries.inputs import (
     bronze_files,
     bronze_records,
@@ -97,6 +99,21 @@ def refresh_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_gold(spark, lake.gold)
 
 
+def refresh_by_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`refresh_on_history`, but with the page files merged beforehand and not read again. Returns the same gold."""
+    lake = lake_with_page_files(spark, data_dir)
+    merge_new_files(spark, lake)
+    refresh(spark, lake, lambda: recorded_source(spark, data_dir), "next", _AT_ONCE, strict=False, merge=True)
+    return read_gold(spark, lake.gold)
+
+
+def bronze_parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page files and landed runs as one table of records with their run, which the history reports can read."""
+    lake = lake_with_page_files(spark, data_dir)
+    ingest(recorded_source(spark, data_dir), lake.bronze)
+    return parse_records(bronze.read_records(spark, lake.bronze)).drop("seq")
+
+
 def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each layer, and whether it has rows."""
     return validate.profile_layers(spark, _lake_with_all_layers(spark, data_dir))

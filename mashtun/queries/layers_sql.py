@@ -13,6 +13,7 @@ from mashtun.queries.shared_sql import (
     gold,
     newest_valid,
     retention,
+    utc_date,
 )
 
 _DIFFERS = " OR ".join(f"old.{name} IS DISTINCT FROM new.{name}" for name in SOURCE_FIELDS)
@@ -59,6 +60,11 @@ _FILES_AND_RUNS = f"""(
 
 GOLD_FROM_FILES_AND_RUNS = gold(newest_valid(_FILES_AND_RUNS, "era, moment, run_id, path, page, position"))
 
+PARSED_BRONZE = f"""
+SELECT timezone('UTC', coalesce(try_strptime(folder_date, '%Y%m%d'), {utc_date("written_at")})) AS run_ts, {FIELDS}
+FROM {FILE_RECORDS}
+UNION ALL SELECT run_ts, {FIELDS} FROM {DELIVERED_RECORDS}"""
+
 REPORT_ON_RUNS = _report(DELIVERED_RECORDS, newest_valid(DELIVERED_RECORDS, "run_ts, run_id, page, position"))
 REPORT_ON_RECORDS = _report("bronze_records", NEWEST_RECORDS)
 

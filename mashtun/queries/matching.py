@@ -29,6 +29,11 @@ def gold_distinct_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     return venues.count_venues(silver_stored(spark, data_dir))
 
 
+def venue_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per venue, in which its listings fill each other's gaps."""
+    return venues.combine_listings(silver_stored(spark, data_dir))
+
+
 def impute_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted type for every brewery. Logs the accuracy on held-out rows beside the baseline."""
     with Scratch(spark, "listings") as scratch:

@@ -1,5 +1,14 @@
 """What the venue queries in `matching` return, in DuckDB's SQL, by following every chain to its end."""
 
+from mashtun.fields import SOURCE_FIELDS
+from mashtun.queries.shared_sql import filled
+
+
+def _first_filled(name: str) -> str:
+    needed = ("longitude", "latitude") if name in ("longitude", "latitude") else (name,)
+    return f"arg_min({name}, id) FILTER ({' AND '.join(map(filled, needed))}) AS {name}"
+
+
 VENUES = """
 WITH RECURSIVE contacts AS (
     SELECT * FROM (
@@ -21,3 +30,7 @@ SELECT id, min(reached) AS venue_id, count(*) AS venue_size FROM reach GROUP BY
 VENUE_COUNTS = f"""
 SELECT brewery_type, state, country, count(*) AS venues, CAST(sum(venue_size) AS BIGINT) AS listings
 FROM silver_stored JOIN ({VENUES}) USING (id) WHERE id = venue_id GROUP BY ALL"""
+
+COMBINED_LISTINGS = f"""
+SELECT venue_id, {", ".join(map(_first_filled, SOURCE_FIELDS[1:]))}, count(*) AS listings
+FROM silver_stored JOIN ({VENUES}) USING (id) GROUP BY venue_id"""

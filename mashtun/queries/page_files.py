@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mashtun.fields import SUMMARY_FIELDS
+from mashtun.fields import SUMMARY_FIELDS, VERSION
 from mashtun.operators import feed_health, pages, schemas
 from mashtun.plans.housekeeping import compact_page_files
 from mashtun.queries.inputs import bronze_files, lake_with_page_files
@@ -31,6 +31,13 @@ def page_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.audit_page_files(bronze_files(spark, data_dir))
 
 
+def salvage_corrupt_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole records at the start of each cut-off or damaged file, which every other job passes over."""
+    salvaged = pages.raw_records(pages.salvage_pages(bronze_files(spark, data_dir)))
+    origin = (f"{VERSION}.{name}" for name in ("path", "position"))
+    return pages.with_text_fields(salvaged, SUMMARY_FIELDS).select(*origin, *SUMMARY_FIELDS)
+
+
 def bronze_compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the page files as a few large files per ingest date, and report on each date."""
     output = Scratch(spark, "compacted")

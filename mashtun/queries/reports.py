@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mashtun.fields import GOLD_DIMENSIONS, LOCATION, PLACE, SUMMARY_FIELDS
-from mashtun.operators import cleaning, counting, spelling
+from mashtun.operators import cleaning, coordinates, counting, spelling
 from mashtun.operators.sampling import stratified_sample
 from mashtun.queries.inputs import silver_stored
 
@@ -50,7 +50,12 @@ def top_cities_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates as numbers, with the reason why a pair is unusable."""
-    return cleaning.typed_coordinates(silver_stored(spark, data_dir))
+    return coordinates.typed_coordinates(silver_stored(spark, data_dir))
+
+
+def repaired_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates as numbers, winning back those with a decimal comma or with longitude and latitude swapped."""
+    return coordinates.repair_coordinates(silver_stored(spark, data_dir))
 
 
 def location_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

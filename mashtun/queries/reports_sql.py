@@ -54,6 +54,25 @@ FROM (SELECT *, try_cast(regexp_extract(longitude, {_NUMBER}, 1) AS DOUBLE) AS x
              try_cast(regexp_extract(latitude, {_NUMBER}, 1) AS DOUBLE) AS y
       FROM silver_stored)"""
 
+_ON_EARTH = "abs({x}) <= 180 AND abs({y}) <= 90 AND ({x} <> 0 OR {y} <> 0)"
+_NEAR = _ON_EARTH + " AND abs({x} - heart_x) <= 15 AND abs({y} - heart_y) <= 15"
+
+REPAIRED_COORDINATES = f"""
+WITH points AS (
+    SELECT id, ({fold("country")}, {fold("state")}) AS place,
+           try_cast(regexp_extract(replace(longitude, ',', '.'), {_NUMBER}, 1) AS DOUBLE) AS x,
+           try_cast(regexp_extract(replace(latitude, ',', '.'), {_NUMBER}, 1) AS DOUBLE) AS y
+    FROM silver_stored),
+hearts AS (
+    SELECT place, floor(x) + 0.5 AS heart_x, floor(y) + 0.5 AS heart_y
+    FROM points WHERE {_ON_EARTH.format(x="x", y="y")} GROUP BY place, heart_x, heart_y
+    QUALIFY row_number() OVER (PARTITION BY place ORDER BY count(*) DESC, heart_x DESC, heart_y DESC) = 1)
+SELECT id, CASE WHEN {_NEAR.format(x="x", y="y")} THEN 'ok' WHEN {_NEAR.format(x="y", y="x")} THEN 'swapped'
+                WHEN {_ON_EARTH.format(x="x", y="y")} THEN 'far' ELSE 'unusable' END AS status,
+       CASE status WHEN 'unusable' THEN NULL WHEN 'swapped' THEN y ELSE x END AS lon,
+       CASE status WHEN 'unusable' THEN NULL WHEN 'swapped' THEN x ELSE y END AS lat
+FROM points LEFT JOIN hearts USING (place)"""
+
 LOCATION_VARIANTS = f"""
 SELECT country, state, records, CAST(sum(records) OVER place AS BIGINT) AS place_records,
        first(country) OVER (place ORDER BY records DESC, country, state) AS usual_country,

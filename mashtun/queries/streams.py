@@ -1,5 +1,7 @@
 """The streaming jobs, each fed a whole table in several deliveries with a restart after every one."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +62,9 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep figures on volume, redeliveries, validity and lateness per quarter hour, and return the final ones."""
     output = Scratch(spark, "windows")
     table, checkpoint = output.path("figures"), output.path("checkpoint")
-    replay_table(_records(spark, data_dir), lambda stream: monitors.start_quality_windows(stream, table, checkpoint))
+    # Each delivery holds rows from the whole history, so short periods would only make more folders.
+    job = partial(monitors.start_quality_windows, figures_path=table, checkpoint=checkpoint, period_hours=24)
+    replay_table(_records(spark, data_dir), job)
     return monitors.read_quality_windows(spark, table)
 
 

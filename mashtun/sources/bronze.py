@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 from mashtun.functions.dates import date_stamp
 from mashtun.operators.pages import files_as_pages, landed_origin, raw_records
 from mashtun.sources import filesystem
-from mashtun.sources.page_files import read_page_files
+from mashtun.sources.page_files import file_stream, read_page_files, stream_page_files
 from mashtun.sources.tables import read_partitions, replace_partitions
 
 # Reading the records as strings makes Spark hand over the text of each one unparsed.
-_LANDED_SCHEMA = (
-    "run_id long, run_ts timestamp, page int, attempt int, record_count int, records array<string>, "
-    "ingest_date string, load string"
-)
+_LINE_SCHEMA = "run_id long, run_ts timestamp, page int, attempt int, record_count int, records array<string>"
+_LANDED_SCHEMA = f"{_LINE_SCHEMA}, ingest_date string, load string"
 _TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -49,16 +47,36 @@ def land_pages(pages: DataFrame, root: str, load: str) -> None:
 def read_landed_pages(spark: SparkSession, root: str, dates: Iterable[str] | None = None) -> DataFrame:
     """The whole pages that ingestion has landed, on all ingest dates or only the given ones."""
     dates = filesystem.partition_values(spark, root, "ingest_date") if dates is None else dates
-    lines = read_partitions(spark, root, _LANDED_SCHEMA, "ingest_date", dates, "json")
-    return lines.where(F.isnotnull("run_id") & F.isnotnull("page") & F.isnotnull("record_count"))
+    return _whole_pages(read_partitions(spark, root, _LANDED_SCHEMA, "ingest_date", dates, "json"))
 
 
 def read_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page under the root, landed or in a file of its own, with its `origin`, `record_count` and `records`."""
-    landed = read_landed_pages(spark, root).select(landed_origin().alias("origin"), "record_count", "records")
-    return files_as_pages(read_page_files(spark, root)).unionByName(landed)
+    return files_as_pages(read_page_files(spark, root)).unionByName(_with_origin(read_landed_pages(spark, root)))
 
 
 def read_records(spark: SparkSession, root: str) -> DataFrame:
     """Every raw record under the root, with its version."""
     return raw_records(read_pages(spark, root))
+
+
+def read_latest_records(spark: SparkSession, root: str) -> DataFrame:
+    """The raw records that were landed under the latest ingest date."""
+    latest = sorted(filesystem.partition_values(spark, root, "ingest_date"))[-1:]
+    return raw_records(_with_origin(read_landed_pages(spark, root, latest)))
+
+
+def stream_records(spark: SparkSession, root: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+    """`read_records` as a stream of the files that appear, of either kind."""
+    loads = f"{filesystem.literal(root)}/ingest_date=*/load=*"
+    lines = file_stream(spark, max_bytes_per_batch).schema(_LINE_SCHEMA).json(loads)
+    files = stream_page_files(spark, root, max_bytes_per_batch)
+    return raw_records(files_as_pages(files).unionByName(_with_origin(_whole_pages(lines))))
+
+
+def _whole_pages(lines: DataFrame) -> DataFrame:
+    return lines.where(F.isnotnull("run_id") & F.isnotnull("page") & F.isnotnull("record_count"))
+
+
+def _with_origin(landed: DataFrame) -> DataFrame:
+    return landed.select(landed_origin().alias("origin"), "record_count", "records")

@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it is there already."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
 def holds_any(spark: SparkSession, folder: str, uris: Iterable[str]) -> bool:
     """Whether any of the files lies in the folder, at any depth."""
     place = urlsplit(locate(spark, folder)[1].toUri().toString())

@@ -11,6 +11,7 @@ import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from mashtun.sources import filesystem
 from mashtun.sources.tables import empty_table, listing_in_few_tasks
@@ -44,14 +45,18 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_page_files(spark: SparkSession, root: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """`read_page_files` as a stream of the files that appear. No file is passed over for being old."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    reader = reader.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    """`read_page_files` as a stream of the files that appear. The root is created if it is not there yet."""
+    filesystem.make_folder(spark, root)
+    reader = file_stream(spark, max_bytes_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
     return _as_page_files(reader.load(filesystem.literal(root)), root)
 
 
+def file_stream(spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for files that appear at any depth. No file is passed over for being old."""
+    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
+
+
 def _as_page_files(files: DataFrame, root: str) -> DataFrame:
     relative = F.substr("path", F.lit(len(filesystem.qualified(files.sparkSession, root)) + 2))
     stamp = F.regexp_extract(relative, _STAMPED, 1).try_cast("long")
@@ -69,10 +74,9 @@ def restore_page_files(files: DataFrame, root: str) -> None:
     The executors write the files. Each appears whole or not at all, and writing it again changes nothing.
     """
     spark = files.sparkSession
-    system, location = filesystem.locate(spark, root)
-    system.mkdirs(location)
+    filesystem.make_folder(spark, root)
     # Arrow knows S3 by its plain scheme.
-    uri = re.sub(r"^s3[an]:", "s3:", location.toUri().toASCIIString())
+    uri = re.sub(r"^s3[an]:", "s3:", filesystem.locate(spark, root)[1].toUri().toASCIIString())
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = pyarrow.fs.FileSystem.from_uri(uri)

@@ -24,6 +24,11 @@ def start(
     return writer.option("checkpointLocation", f"{checkpoint}/query").start()
 
 
+def has_run(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a query was started with this checkpoint before."""
+    return filesystem.exists(spark, f"{checkpoint}/query")
+
+
 def stream_name(spark: SparkSession, checkpoint: str) -> str:
     """A name that lasts as long as the checkpoint, so that a stream started afresh cannot reuse a load's name."""
     name = filesystem.read_note(spark, f"{checkpoint}/name")
@@ -34,24 +39,25 @@ def stream_name(spark: SparkSession, checkpoint: str) -> str:
 
 
 class Ledger:
-    """Rows kept beside the checkpoint, in a folder per `day` and batch.
+    """Rows kept beside the checkpoint, in a folder per period of time and batch.
 
-    Unlike operator state without a watermark, it costs no memory as it grows, and a batch reads only the days
-    that it touches. Recording a batch again replaces it.
+    Unlike operator state without a watermark, it costs no memory as it grows, and a batch reads only the
+    periods that it touches. `period` names the text column that holds them. Recording a batch again replaces it.
     """
 
-    def __init__(self, checkpoint: str):
+    def __init__(self, checkpoint: str, period: str):
         self._path = f"{checkpoint}/ledger"
+        self._period = period
 
     def record(self, rows: DataFrame, batch_id: int) -> list[str]:
-        """Keep a batch's rows, which must have a text column `day`, and return the days that they fall on."""
-        days = Observation()
-        filed = rows.withColumn("batch", F.lit(batch_id)).hint("rebalance", "day")
-        watched = filed.observe(days, F.collect_set("day").alias("days"))
-        tables.replace_partitions(watched, self._path, ["day", "batch"], cluster=False)
-        return list(days.get["days"])
-
-    def read(self, like: DataFrame, days: Iterable[str]) -> DataFrame:
-        """The rows kept for some days, with the columns of `like` and their `batch`."""
+        """Keep a batch's rows, and return the periods that they fall in."""
+        touched = Observation()
+        filed = rows.withColumn("batch", F.lit(batch_id)).hint("rebalance", self._period)
+        watched = filed.observe(touched, F.collect_set(self._period).alias("periods"))
+        tables.replace_partitions(watched, self._path, [self._period, "batch"], cluster=False)
+        return list(touched.get["periods"])
+
+    def read(self, like: DataFrame, periods: Iterable[str]) -> DataFrame:
+        """The rows kept for some periods, with the columns of `like` and their `batch`."""
         schema = StructType(list(like.schema)).add("batch", LongType())
-        return tables.read_partitions(like.sparkSession, self._path, schema, "day", days)
+        return tables.read_partitions(like.sparkSession, self._path, schema, self._period, periods)

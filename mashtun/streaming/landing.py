@@ -10,9 +10,9 @@ from mashtun.operators import paging
 from mashtun.operators.dedup import keep_any
 from mashtun.operators.feed_health import REQUEST_KEY
 from mashtun.operators.joins import attach
-from mashtun.sources import bronze, filesystem, tables
+from mashtun.sources import bronze, tables
 from mashtun.sources.client import FetchPolicy
-from mashtun.streaming.batches import Ledger, start, stream_name
+from mashtun.streaming.batches import Ledger, has_run, start, stream_name
 
 _PROGRESS_SCHEMA = "run_id long, planned_pages long, good_pages long, first_gap long, complete boolean, day string"
 
@@ -20,7 +20,7 @@ _PROGRESS_SCHEMA = "run_id long, planned_pages long, good_pages long, first_gap
 def start_landing(responses: DataFrame, bronze_root: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Land every response that holds records exactly once, dated and ordered by the time of its request."""
     name = stream_name(responses.sparkSession, checkpoint)
-    ledger = Ledger(checkpoint)
+    ledger = Ledger(checkpoint, "day")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         keys = batch.select(*REQUEST_KEY, "day").distinct()
@@ -55,7 +55,7 @@ def start_run_progress(
     """
     planned = paging.plan_runs(runs).select("run_id", "total_pages", date_stamp("run_ts").alias("day"))
     attempts = paging.usable_attempts(responses, policy.max_attempts).select(*REQUEST_KEY, "objects")
-    ledger = Ledger(checkpoint)
+    ledger = Ledger(checkpoint, "day")
 
     def publish(due: DataFrame, known: DataFrame) -> None:
         progress = paging.run_progress(due, paging.first_answers(known))
@@ -66,7 +66,7 @@ def start_run_progress(
         days = ledger.record(dated, batch_id)
         publish(planned.where(F.col("day").isin(days)), ledger.read(dated, days))
 
-    if not filesystem.exists(runs.sparkSession, f"{checkpoint}/query"):
+    if not has_run(runs.sparkSession, checkpoint):
         publish(planned, tables.empty_table(runs.sparkSession, attempts.schema))
     return start(attempts, track, checkpoint, every)
 

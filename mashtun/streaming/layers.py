@@ -1,48 +1,27 @@
 """Silver and gold, kept current as records arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mashtun.errors import MashtunError
-from mashtun.fields import ADDED_FIELDS, GOLD_DIMENSIONS, VERSION
-from mashtun.operators.cleaning import with_location
+from mashtun.fields import GOLD_DIMENSIONS
 from mashtun.operators.counting import count_by
 from mashtun.operators.dedup import newest_valid
-from mashtun.operators.merge import newer_version_changes
-from mashtun.operators.pages import files_as_pages, raw_records
-from mashtun.operators.schemas import added_fields_of, silver_rows, tally_raw_records
-from mashtun.plans.incremental import apply_to_silver, open_for_merge
+from mashtun.plans.incremental import merge_raw_records
 from mashtun.sources import filesystem, gold, silver, tables
-from mashtun.sources.scratch import Scratch
-from mashtun.streaming.batches import start
+from mashtun.streaming.batches import has_run, start
 
 
 def start_silver_upserts(
-    files: DataFrame, silver_path: str, checkpoint: str, every: str | None = None
+    raw_records: DataFrame, silver_path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Merge a stream of page files into silver: a new table, or one that was built from raw records.
+    """Merge a stream of raw records into silver. Neither late files nor replayed batches do harm.
 
-    Every row carries the version of its record and gives way only to a newer one, which is why neither late
-    files nor replayed batches do harm.
+    A new stream creates the table if need be. One that resumes does not: it would lack all earlier batches.
     """
-    spark = files.sparkSession
-    if not filesystem.exists(spark, silver_path):
+    spark = raw_records.sparkSession
+    if not has_run(spark, checkpoint) and not filesystem.exists(spark, silver_path):
         silver.write_silver(tables.empty_table(spark, silver.BASE_SCHEMA), silver_path)
-
-    def merge(records: DataFrame, _: int) -> None:
-        stored = open_for_merge(records.sparkSession, silver_path)
-        is_new = not silver.has_locations(spark, silver_path)
-        if not is_new and VERSION not in stored.columns:
-            raise MashtunError(f"the rows of {silver_path} have no version; rebuild it from bronze first")
-        with Scratch(records.sparkSession, "upsert") as scratch:
-            kept = scratch.stage(tally_raw_records(records).where(F.col("id").isNotNull()))
-            incoming = silver_rows(kept, ADDED_FIELDS if is_new else added_fields_of(stored.schema))
-            if is_new:
-                stored = tables.empty_table(records.sparkSession, with_location(incoming).schema)
-            apply_to_silver(scratch.stage(newer_version_changes(stored, incoming)), stored, silver_path)
-
-    return start(raw_records(files_as_pages(files)), merge, checkpoint, every)
+    return start(raw_records, lambda batch, _: merge_raw_records(batch, silver_path), checkpoint, every)
 
 
 def start_gold_counts(records: DataFrame, gold_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mashtun.fields import RUN_ORDER, SUMMARY_FIELDS
-from mashtun.functions.dates import MICROS_PER_MINUTE, date_stamp, window_start
+from mashtun.functions.dates import MICROS_PER_MINUTE, period_stamp, window_start
 from mashtun.operators.cleaning import is_valid, require_fields
 from mashtun.operators.dedup import keep_newest
 from mashtun.operators.joins import with_ids_in
@@ -18,7 +18,7 @@ LATE_AFTER_MINUTES = 60
 _ANNOUNCEMENT_SCHEMA = ", ".join([*(f"{name} string" for name in SUMMARY_FIELDS), "seq long", "load string"])
 _WINDOW_SCHEMA = (
     "window_start timestamp, deliveries long, records long, valid_records long, late_records long, "
-    "valid_share double, day string"
+    "valid_share double, period string"
 )
 
 
@@ -48,31 +48,32 @@ def read_announcements(spark: SparkSession, announcements_path: str) -> DataFram
 
 
 def start_quality_windows(
-    records: DataFrame, figures_path: str, checkpoint: str, every: str | None = None
+    records: DataFrame, figures_path: str, checkpoint: str, every: str | None = None, period_hours: int = 1
 ) -> StreamingQuery:
     """Keep a table of deliveries, distinct records, validity and lateness per quarter hour of arrival.
 
-    A redelivery can come any time later, so the numbers of all records are kept. A batch rewrites only the
-    days that it has rows for.
+    A redelivery can come any time later, so the numbers of all records are kept, in periods of `period_hours`.
+    A batch reads and rewrites only the periods that it has rows for. Choose longer ones if batches span days,
+    and keep to the choice for as long as the checkpoint lives.
     """
     delay = F.unix_micros("landed_at") - F.unix_micros("run_ts")
     arrivals = records.select(
-        date_stamp("landed_at").alias("day"),
+        period_stamp("landed_at", period_hours).alias("period"),
         window_start("landed_at", WINDOW_MINUTES).alias("window_start"),
         "seq",
         is_valid().alias("valid"),
         (delay > LATE_AFTER_MINUTES * MICROS_PER_MINUTE).alias("late"),
     )
-    ledger = Ledger(checkpoint)
+    ledger = Ledger(checkpoint, "period")
 
     def tally(batch: DataFrame, batch_id: int) -> None:
         deliveries = batch.groupBy(*arrivals.columns).agg(F.count("*").alias("deliveries"))
-        days = ledger.record(deliveries, batch_id)
+        periods = ledger.record(deliveries, batch_id)
         figures = (
-            ledger.read(deliveries, days)
+            ledger.read(deliveries, periods)
             .groupBy(*arrivals.columns)
             .agg(F.sum("deliveries").alias("deliveries"))
-            .groupBy("day", "window_start")
+            .groupBy("period", "window_start")
             .agg(
                 F.sum("deliveries").alias("deliveries"),
                 F.count("*").alias("records"),
@@ -81,11 +82,11 @@ def start_quality_windows(
             )
             .withColumn("valid_share", F.col("valid_records") / F.col("records"))
         )
-        tables.replace_partitions(figures, figures_path, ["day"])
+        tables.replace_partitions(figures, figures_path, ["period"])
 
     return start(arrivals, tally, checkpoint, every)
 
 
 def read_quality_windows(spark: SparkSession, figures_path: str) -> DataFrame:
     """The table that `start_quality_windows` keeps."""
-    return tables.read_table(spark, figures_path, _WINDOW_SCHEMA).drop("day")
+    return tables.read_table(spark, figures_path, _WINDOW_SCHEMA).drop("period")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mashtun.sources import filesystem, tables
-from mashtun.sources.page_files import restore_page_files, stream_page_files
+from mashtun.sources import bronze, filesystem, tables
+from mashtun.sources.page_files import restore_page_files
 from mashtun.sources.scratch import Scratch
 
 DELIVERIES = 3
@@ -32,12 +32,12 @@ def replay_table(rows: DataFrame, job: Job, deliveries: int = DELIVERIES) -> Non
 
 
 def replay_page_files(files: DataFrame, job: Job, deliveries: int = DELIVERIES) -> None:
-    """`replay_table` for an archive of page files, which arrive as files of their own."""
+    """`replay_table` for an archive of page files, which arrive as files of their own and as raw records."""
     spark = files.sparkSession
     with Scratch(spark, "replay") as scratch, tables.listing_in_few_tasks(spark):
         for folder in _deal(files, scratch, deliveries):
             restore_page_files(tables.read_table(spark, folder, files.schema), scratch.path("inbox"))
-            job(stream_page_files(spark, scratch.path("inbox"))).awaitTermination()
+            job(bronze.stream_records(spark, scratch.path("inbox"))).awaitTermination()
 
 
 def _deal(rows: DataFrame, scratch: Scratch, deliveries: int) -> Iterator[str]:

@@ -1,26 +1,30 @@
 import json
+import shutil
 from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from mashtun import cli
 from mashtun.errors import IncompleteTableError, IngestError, QualityGateError
-from mashtun.plans.refresh import RetryPolicy, record_stages, refresh, run_stages
-from mashtun.plans.transform import build_gold
-from mashtun.sources import client
+from mashtun.plans.ingest import ingest
+from mashtun.plans.refresh import RetryPolicy, merge_new_files, record_stages, refresh, run_stages
+from mashtun.plans.transform import build_gold, build_silver
+from mashtun.sources import bronze, client
 from mashtun.sources.gold import read_gold
 from mashtun.sources.page_files import restore_page_files
 from mashtun.sources.paged import RecordedSource
-from mashtun.sources.silver import write_silver
+from mashtun.sources.silver import read_silver, write_silver
 from tests import fake_feed
 from tests.support import bag, data_files, day, listing, page_file, record, response, run, table
 
 AT_ONCE = RetryPolicy(wait_seconds=0)
 
 
-def source_of(spark, total: int, page: list[dict]):
-    runs, responses = table(spark, "api_runs", [run(1, total)]), table(spark, "api_responses", [response(1, 1, page)])
-    return lambda: RecordedSource(runs, responses)
+def source_of(spark, total: int, page: list[dict], date: int = 16):
+    runs = table(spark, "api_runs", [run(date, total, run_ts=day(date))])
+    return lambda: RecordedSource(runs, table(spark, "api_responses", [response(date, 1, page)]))
 
 
 def failing(times: int, calls: list, name: str):
@@ -86,6 +90,36 @@ def test_a_refresh_fails_with_its_gate(spark, lake):
         refresh(spark, lake, source_of(spark, 1, [listing(None)]), "day", AT_ONCE)
 
 
+def test_merges_give_the_silver_of_a_rebuild_even_if_a_day_was_only_landed(spark, lake, tmp_path):
+    refresh(spark, lake, source_of(spark, 2, [listing("1"), listing("2")]), "first", AT_ONCE, merge=True)
+    ingest(source_of(spark, 2, [listing("1", state="Ohio"), listing("3", rating=4)], date=17)(), lake.bronze)
+    late_file = page_file("ingested_at_20251001/000000-1.json", day(1), [listing("2", name="Old"), listing("4")])
+    restore_page_files(table(spark, "bronze_files", [late_file]), lake.bronze)
+    report = refresh(spark, lake, source_of(spark, 1, [listing("3", city="")], date=18), "third", AT_ONCE, merge=True)
+    assert tuple(report.first()) == (1, 4, 2, 2, True)
+    build_silver(bronze.read_records(spark, lake.bronze), str(tmp_path / "rebuilt"))
+    assert bag(read_silver(spark, lake.silver)) == bag(read_silver(spark, str(tmp_path / "rebuilt")))
+
+
+def test_a_merge_does_not_read_earlier_files_again(spark, lake):
+    refresh(spark, lake, source_of(spark, 1, [listing("1")]), "first", AT_ONCE, merge=True)
+    (landed,) = data_files(lake.bronze)
+    path = Path(lake.bronze, landed)
+    # Made-up tampering, which would show in silver if the file were read again.
+    path.write_text(path.read_text().replace('"id": "1"', '"id": "9"'))
+    path.with_name(f".{path.name}.crc").unlink()
+    refresh(spark, lake, source_of(spark, 1, [listing("2")], date=17), "second", AT_ONCE, merge=True)
+    assert bag(read_silver(spark, lake.silver).select("id")) == bag([["1"], ["2"]])
+
+
+def test_a_merge_refuses_to_go_on_without_the_table_that_it_has_been_filling(spark, lake):
+    refresh(spark, lake, source_of(spark, 1, [listing("1")]), "first", AT_ONCE, merge=True)
+    shutil.rmtree(lake.silver)
+    ingest(source_of(spark, 1, [listing("2")], date=17)(), lake.bronze)
+    with pytest.raises(StreamingQueryException, match="no completely written silver"):
+        merge_new_files(spark, lake)
+
+
 @pytest.fixture
 def offline(monkeypatch):
     stand_ins = {"transport": fake_feed.transport, "sleep": fake_feed.no_wait}
@@ -109,8 +143,11 @@ def test_the_stages_one_by_one_from_the_command_line(spark, tmp_path, offline):
     assert cli.main(["gold", *lake]) == 1
     assert cli.main(["silver", *lake]) == 0
     assert cli.main(["validate", *lake]) == 1
+    assert cli.main(["merge", *lake]) == 0
     assert cli.main(["transform", *lake]) == 0
     assert cli.main(["validate", *lake]) == 0
+    assert cli.main(["report", "dedup_audit", *lake, "--output", str(tmp_path / "audit")]) == 0
+    assert spark.read.parquet(str(tmp_path / "audit")).first().after_count == 2
     assert bag(read_gold(spark, str(tmp_path / "elsewhere"))) == bag([("micro", "Texas", "US", 2)])
 
 

@@ -9,7 +9,7 @@ from mashtun.plans.transform import build_silver
 from mashtun.queries import inputs, records, streams
 from mashtun.sources import bronze
 from mashtun.sources.gold import read_gold
-from mashtun.sources.page_files import restore_page_files, stream_page_files
+from mashtun.sources.page_files import restore_page_files
 from mashtun.sources.silver import read_silver
 from mashtun.streaming import landing, layers, monitors
 from tests.support import bag, data_files, day, listing, page_file, record, response, run, table
@@ -40,7 +40,7 @@ class Feed:
 
     def _run(self) -> None:
         if self._name == "bronze_files":
-            stream = stream_page_files(self._spark, self._inbox)
+            stream = bronze.stream_records(self._spark, self._inbox)
         else:
             stream = self._spark.readStream.schema(table(self._spark, self._name, []).schema).parquet(self._inbox)
         self._job(stream, str(self._checkpoint)).awaitTermination()
@@ -143,3 +143,12 @@ def test_a_redelivery_counts_as_a_delivery_but_a_replayed_batch_does_not(spark,
     stream.replay_last_batch()
     expected = [(day(1), 4, 2, 1, 0, 0.5), (day(9, minutes=15), 1, 1, 0, 1, 0.0)]
     assert bag(monitors.read_quality_windows(spark, path)) == bag(expected)
+
+
+def test_a_batch_leaves_the_figures_of_other_hours_alone(spark, tmp_path, feed):
+    path = str(tmp_path / "windows")
+    stream = feed("bronze_records", lambda rows, checkpoint: monitors.start_quality_windows(rows, path, checkpoint))
+    stream.deliver(record(1, day(1, hours=6), "1"), record(2, day(1, hours=23), "2"))
+    before = data_files(path)
+    stream.deliver(record(3, day(1, hours=23, minutes=30), "3"))
+    assert {name.split("/")[0] for name, _ in before.items() & data_files(path).items()} == {"period=2025100106"}
