@@ -51,14 +51,19 @@ def in_array(text: Column) -> Column:
 
 
 def split_objects(array_text: Column, count: Column) -> Column:
-    """The text of each of the `count` objects in a valid JSON array.
+    """The text of each of the `count` objects in a valid JSON array, found in the cheapest way that is right.
 
-    An array nested too deeply to be sliced is parsed instead, which keeps every value but not its spelling.
+    Cutting at every comma between two braces is right unless it makes too many pieces. Otherwise the objects
+    are matched one by one. An array too deep for that is parsed, which keeps every value but not its spelling.
     """
-    slices = F.regexp_extract_all(array_text, F.lit(rf"\G[\s,\[]*+({_CONTAINER})"), 1)
-    return evaluate_once(
-        slices, lambda found: F.when(F.size(found) == count, found).otherwise(F.from_json(array_text, "array<string>"))
-    )
+
+    def if_whole(pieces: Column, otherwise: Column) -> Column:
+        return evaluate_once(pieces, lambda found: F.when(F.size(found) == count, found).otherwise(otherwise))
+
+    objects = F.btrim(array_text, F.lit("[] \t\r\n"))
+    cut = F.split(F.regexp_replace(objects, r"\}\s*+,\s*+\{", "}" + _MARK + "{"), _MARK)
+    matched = F.regexp_extract_all(array_text, F.lit(rf"\G[\s,\[]*+({_CONTAINER})"), 1)
+    return if_whole(cut, if_whole(matched, F.from_json(array_text, "array<string>")))
 
 
 def leading_objects(text: Column) -> Column:

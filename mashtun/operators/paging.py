@@ -17,12 +17,12 @@ PAGE_KEY = ["run_id", "page"]
 
 def plan_runs(runs: DataFrame) -> DataFrame:
     """Replace each run's `meta_body` by its `total` and `total_pages`; both are 0 if it names no usable total."""
-    body = F.col("meta_body")
+    body, per_page = F.col("meta_body"), F.col("per_page")
     written = F.when(starts_object(body) & (count_objects(in_array(body)) == 1), text_fields(body, ["total"])["total"])
     digits = F.regexp_extract(written, r"\A[0-9]{1,18}\z", 0)
     return (
         runs.withColumn("total", F.coalesce(digits.try_cast("long"), F.lit(0)))
-        .withColumn("total_pages", ceil_div(F.col("total"), F.col("per_page")))
+        .withColumn("total_pages", F.when(per_page > 0, ceil_div(F.col("total"), per_page)).otherwise(0))
         .drop("meta_body")
     )
 

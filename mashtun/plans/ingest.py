@@ -37,7 +37,7 @@ def ingest(source: PagedSource, bronze_root: str, stop_after_page: int | None =
 
 def _report(runs: DataFrame, landed: DataFrame) -> DataFrame:
     counts = landed.groupBy("run_id").agg(F.count("*").alias("landed_pages"), total("records").alias("landed_records"))
-    announced = F.col("total") > 0
+    announced = F.col("total_pages") > 0
     return per_run(runs, counts).select(
         "run_id",
         "ingest_date",

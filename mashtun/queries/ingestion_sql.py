@@ -26,9 +26,9 @@ FROM asked LEFT JOIN {ANSWERS} USING (run_id, page)"""
 
 INGEST_REPORT = f"""
 SELECT run_id, strftime({utc_date("run_ts")}, '%Y%m%d') AS ingest_date,
-       CASE WHEN total = 0 THEN 'failed' ELSE 'success' END AS status, total AS total_breweries, total_pages,
+       CASE WHEN total_pages = 0 THEN 'failed' ELSE 'success' END AS status, total AS total_breweries, total_pages,
        coalesce(pages, 0) AS landed_pages, CAST(coalesce(records, 0) AS BIGINT) AS landed_records,
-       total > 0 AND coalesce(pages, 0) = total_pages AS complete
+       total_pages > 0 AND coalesce(pages, 0) = total_pages AS complete
 FROM {RUNS} LEFT JOIN (
     SELECT run_id, count(*) AS pages, sum(len(items)) AS records FROM {DELIVERED_PAGES} GROUP BY ALL) USING (run_id)"""
 

@@ -71,7 +71,7 @@ FILE_RECORDS = f"""(
 NEWEST_FILE_RECORDS = newest_valid(FILE_RECORDS, "written_at, path, position")
 
 RUNS = """(
-    SELECT *, (total + per_page - 1) // per_page AS total_pages
+    SELECT *, CASE WHEN per_page > 0 THEN (total + per_page - 1) // per_page ELSE 0 END AS total_pages
     FROM (SELECT *, coalesce(try_cast(regexp_extract(
                  CASE WHEN json_valid(meta_body) THEN meta_body ->> '$.total' END,
                  '^[0-9]{1,18}$') AS BIGINT), 0) AS total

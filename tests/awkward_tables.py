@@ -190,6 +190,7 @@ API_RUNS = [
     run(17, '{"meta": {"total": 2}}'),
     run(18, 2),
     run(19, 32, per_page=32),
+    run(20, 4, per_page=0),
 ]
 
 API_RESPONSES = [

@@ -11,7 +11,7 @@ from tests.support import dicts, texts
 
 FIELDS = ("id", "name", "city")
 NUMBERS = ("0", "-0", "7", "1.10", "-0.0", "1e5", "2E-03", "0.0005", "5e-05", "12345678.9", "1" * 30, "0.1" + "0" * 25)
-STRINGS = ("", " ", "1.10", 'a"b', "\\", "}],[{", '"id": 1.50', ": [", "line\nbreak", "é🍺", "\x01", "$1")
+STRINGS = ("", " ", "1.10", 'a"b', "\\", "}],[{", "}, {", '"id": 1.50', ": [", "line\nbreak", "é🍺", "\x01", "$1")
 
 
 def _space(rng: random.Random) -> str:
@@ -29,7 +29,7 @@ def _value(rng: random.Random, depth: int) -> str:
 
 
 def _array(rng: random.Random, items: list[str]) -> str:
-    return f"[{_space(rng)}{(',' + _space(rng)).join(items)}{_space(rng)}]"
+    return f"[{_space(rng)}{f'{_space(rng)},{_space(rng)}'.join(items)}{_space(rng)}]"
 
 
 def _object(rng: random.Random, depth: int) -> tuple[str, dict[str, str]]:
@@ -86,7 +86,7 @@ def test_only_whole_arrays_of_objects_are_counted(spark):
 
 
 def test_a_record_too_deep_to_slice_keeps_its_values(spark):
-    deep = {"id": "deep", "nest": json.loads("[" * 200 + '{"a": 1}' + "]" * 200)}
+    deep = {"id": "deep", "nest": json.loads("[" * 200 + '{"a": 1}, {}' + "]" * 200)}
     page = texts(spark, [json.dumps([{"id": "flat"}, deep, {"id": "last"}])])
     (records,) = page.select(split_objects(F.col("text"), F.lit(3))).first()
     assert list(map(json.loads, records)) == [{"id": "flat"}, deep, {"id": "last"}]
