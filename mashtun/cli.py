@@ -107,7 +107,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run an audit or report on the lake."""
-    _deliver(run_report(spark, _lake(args), args.name), args.output)
+    with Scratch(spark, "report") as scratch:
+        _deliver(run_report(spark, _lake(args), args.name, scratch), args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

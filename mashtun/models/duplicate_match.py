@@ -75,6 +75,7 @@ def _fit(train: DataFrame) -> tuple[float, dict[str, list[float]]]:
     if train.select("same_venue").distinct().count() < 2:
         return 0.0, {name: [0.0] * outcomes for name, outcomes in _OUTCOMES.items()}
     flags = [(F.col(name) == outcome).cast("double") for name in _OUTCOMES for outcome in range(_OUTCOMES[name])]
+    # The outcomes allow under 200,000 patterns. Sorted in one partition, they are always summed in one order.
     patterns = (
         train.groupBy("same_venue", *_OUTCOMES)
         .count()

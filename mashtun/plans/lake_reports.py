@@ -8,6 +8,7 @@ from mashtun.operators.pages import parse_records
 from mashtun.operators.similar_names import similar_name_pairs
 from mashtun.sources import bronze, silver
 from mashtun.sources.page_files import read_page_files
+from mashtun.sources.scratch import Scratch
 
 _ON_PAGE_FILES = (feed_health.audit_page_files, schemas.infer_field_types, schemas.schema_drift)
 
@@ -47,11 +48,14 @@ _ON_SILVER = (
 REPORTS = {report.__name__: report for report in (*_ON_PAGE_FILES, *_ON_RECORDS, *_ON_SILVER)}
 
 
-def run_report(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    """One of `REPORTS`, on the layer that it is about. The lake is only read."""
+def run_report(spark: SparkSession, lake: Lake, name: str, scratch: Scratch) -> DataFrame:
+    """One of `REPORTS`, on the layer that it is about. The lake is only read.
+
+    Most reports on records read them more than once, so bronze is parsed into `scratch` first.
+    """
     report = REPORTS[name]
     if report in _ON_PAGE_FILES:
         return report(read_page_files(spark, lake.bronze))
     if report in _ON_RECORDS:
-        return report(parse_records(bronze.read_records(spark, lake.bronze)))
+        return report(scratch.stage(parse_records(bronze.read_records(spark, lake.bronze))))
     return report(silver.read_silver(spark, lake.silver, silver.BASE_SCHEMA))
