@@ -19,7 +19,6 @@ from mashtun.plans.refresh import RetryPolicy, merge_new_files, refresh
 from mashtun.queries import history, ingestion, layers, matching, page_files, records, reports, streams
 from mashtun.sources import bronze
 from mashtun.sources.client import DEFAULT_PAGE_SIZE, FeedClient, FetchPolicy
-from mashtun.sources.page_files import read_page_files
 from mashtun.sources.paged import LiveSource, runs_of_feeds
 from mashtun.sources.scratch import Scratch
 
@@ -100,9 +99,8 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy bronze's small page files into a few large files per ingest date."""
-    files = read_page_files(spark, _lake(args).bronze)
-    _show(housekeeping.compact_page_files(files, f"{args.output}/records", f"{args.output}/corrupt"))
+    """Copy bronze's small page files into a few large files per ingest date, after which they may be retired."""
+    _show(housekeeping.compact_bronze(spark, _lake(args).bronze))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -182,9 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     landing = command(_ingest, lake, feeds)
     landing.add_argument("--stop-after-page", type=_positive, help="land a long run in instalments")
     landing.add_argument("--require-complete", action="store_true", help="fail if any run stopped early")
-    for run in (_silver, _merge, _gold, _transform, _validate):
+    for run in (_silver, _merge, _gold, _transform, _validate, _compact):
         command(run, lake)
-    command(_compact, lake).add_argument("--output", required=True, help="a folder outside bronze")
     report = command(_report, lake, result)
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
     query = command(_query, result)

@@ -12,33 +12,33 @@ from mashtun.operators.cleaning import rejected_records, require_fields
 from mashtun.operators.dedup import keep_newest
 from mashtun.operators.history import with_run_date
 from mashtun.operators.joins import stack
-from mashtun.operators.pages import (
-    array_text,
-    file_origin,
-    ingest_date,
-    inspect_files,
-    is_corrupt,
-    record_version,
-    with_text_fields,
-)
+from mashtun.operators.pages import array_text, ingest_date, inspect_files, is_corrupt, with_text_fields
 from mashtun.operators.quality import content_hash
-from mashtun.sources import filesystem, tables
+from mashtun.sources import bronze, filesystem, tables
+from mashtun.sources.page_files import read_page_files
 from mashtun.sources.scratch import Scratch
 
-_COMPACTED_SCHEMA = "path string, written_at timestamp, position int, record string, ingest_date string"
+
+def compact_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Compact the page files under a bronze root, whose jobs then read the copy instead. Reports on each date."""
+    return compact_page_files(read_page_files(spark, root), *bronze.compaction_folders(root))
 
 
 def compact_page_files(files: DataFrame, compacted_path: str, corrupt_path: str) -> DataFrame:
     """Rewrite page files as large Parquet files per ingest date, and report on each date.
 
     Each record keeps its JSON text, its file's path and time, and its position. Corrupt files go to
-    `corrupt_path` unchanged. A date is replaced whole, so pass all its files; other dates are left alone.
-    Raises if the records read back are not as many as the files hold.
+    `corrupt_path` unchanged. A date is replaced whole and other dates are left alone. Raises if that would drop
+    the copy of a file that is not among `files`, or if the records read back are not as many as the files hold.
     """
     spark = files.sparkSession
     with Scratch(spark, "compaction") as scratch:
         # Opening small files is the slow part, so it happens once.
         inspected = scratch.stage(inspect_files(files.withColumn("ingest_date", ingest_date())))
+        # One value per ingest date, so that other dates' folders are not read.
+        dates = [row.ingest_date for row in inspected.select("ingest_date").distinct().collect()]
+        if not _copies(spark, compacted_path, dates).join(inspected, bronze.FILE_KEY, "left_anti").isEmpty():
+            raise VerificationError(f"{compacted_path} holds the only copy of other files of the same dates")
         # Files are dealt out whole, so there can never be more output files than there were page files.
         with_records = inspected.where(F.col("objects") > 0).hint("rebalance", "ingest_date")
         each = F.posexplode(split_objects(array_text(), F.col("objects"))).alias("index", "record")
@@ -50,7 +50,7 @@ def compact_page_files(files: DataFrame, compacted_path: str, corrupt_path: str)
         tables.replace_partitions(corrupt, corrupt_path, ["ingest_date"])
 
         report, figures = Scratch(spark, "report").stage_and_measure(
-            _compaction_report(inspected, tables.read_table(spark, compacted_path, _COMPACTED_SCHEMA)),
+            _compaction_report(inspected, _copies(spark, compacted_path, dates)),
             F.count_if(F.col("records") != F.col("expected")).alias("wrong_dates"),
         )
     if figures["wrong_dates"]:
@@ -58,17 +58,21 @@ def compact_page_files(files: DataFrame, compacted_path: str, corrupt_path: str)
     return report.drop("expected")
 
 
+def _copies(spark: SparkSession, compacted_path: str, dates: list[str | None]) -> DataFrame:
+    """The compacted records of some ingest dates. None stands for the files without a date."""
+    date = F.col("ingest_date")
+    is_wanted = date.isin(dates) | (date.isNull() & F.lit(None in dates))
+    return bronze.read_compacted(spark, compacted_path).where(is_wanted)
+
+
 def _compaction_report(inspected: DataFrame, compacted: DataFrame) -> DataFrame:
     originals = inspected.groupBy("ingest_date").agg(
         F.count("*").alias("source_files"),
         F.count_if(is_corrupt()).alias("corrupt_files"),
         total("objects").alias("expected"),
     )
-    # One value per ingest date, so that dates compacted earlier are not read.
-    dates = [row.ingest_date for row in originals.select("ingest_date").collect()]
-    is_wanted = F.col("ingest_date").isin(dates) | F.col("ingest_date").isNull()
     written = (
-        with_text_fields(compacted.where(is_wanted).withColumn("file", F.col("_metadata.file_path")), ["id"])
+        with_text_fields(compacted.withColumn("file", F.col("_metadata.file_path")), ["id"])
         .groupBy("ingest_date")
         .agg(
             F.count("*").alias("records"),
@@ -77,18 +81,7 @@ def _compaction_report(inspected: DataFrame, compacted: DataFrame) -> DataFrame:
         )
     )
     figures = ("source_files", "corrupt_files", "records", "distinct_ids", "output_files", "expected")
-    return (
-        stack(originals, written)
-        .groupBy("ingest_date")
-        .agg(*(total(name).alias(name) for name in figures))
-        .where(F.col("source_files") > 0)
-    )
-
-
-def read_compacted_records(spark: SparkSession, compacted_path: str) -> DataFrame:
-    """The raw records of a compacted layer, with the versions that they had in their page files."""
-    compacted = tables.read_table(spark, compacted_path, _COMPACTED_SCHEMA)
-    return compacted.select(record_version(file_origin(), F.col("position")), "record")
+    return stack(originals, written).groupBy("ingest_date").agg(*(total(name).alias(name) for name in figures))
 
 
 def expire_history(records: DataFrame, trimmed_path: str, keep_days: int = 3) -> DataFrame:

@@ -37,8 +37,7 @@ def profile_layers(
             return row_count(bronze_records).withColumn("columns", F.lit(len(bronze_records.columns)))
         if count_columns:
             return profile_raw_records(bronze.read_records(spark, lake.bronze))
-        pages = bronze.read_pages(spark, lake.bronze)
-        return pages.agg(total("record_count").alias("records"), F.lit(None).alias("columns"))
+        return bronze.count_records(spark, lake.bronze).withColumn("columns", F.lit(None))
 
     def measure_silver() -> DataFrame:
         sizes = count_by(silver.read_silver(spark, lake.silver, silver.BASE_SCHEMA), [LOCATION])

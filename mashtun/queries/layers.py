@@ -52,9 +52,8 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_silver_from_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the page files and build silver from the compacted layer, which gives the same table."""
     lake = new_lake(spark)
-    records, corrupt = f"{lake.bronze}/records", f"{lake.bronze}/corrupt"
-    housekeeping.compact_page_files(bronze_files(spark, data_dir), records, corrupt)
-    transform.build_silver(housekeeping.read_compacted_records(spark, records), lake.silver)
+    housekeeping.compact_page_files(bronze_files(spark, data_dir), *bronze.compaction_folders(lake.bronze))
+    transform.build_silver(bronze.read_records(spark, lake.bronze), lake.silver)
     return read_silver(spark, lake.silver, BASE_SCHEMA)
 
 

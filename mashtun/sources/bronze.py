@@ -5,7 +5,10 @@ Ingestion lands JSON Lines, one page per line with its records exactly as the fe
     <root>/ingest_date=YYYYMMDD/load=<name>/part-*.txt
 
 Such files are large and splittable, and a page is either all there or not readable at all. Page files of
-the older kind, one per page, may lie anywhere else under the same root and are read along with them.
+the older kind, one per page, may lie anywhere else under the same root and are read along with them. Once
+compacted, a page file is read from its copy, and the original may be retired:
+
+    <root>/_compacted/records/ingest_date=YYYYMMDD/part-*.parquet
 """
 
 from collections.abc import Iterable
@@ -14,16 +17,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mashtun.functions.dates import date_stamp
-from mashtun.operators.pages import files_as_pages, landed_origin, raw_records
+from mashtun.functions.numbers import total
+from mashtun.operators.pages import file_origin, files_as_pages, landed_origin, raw_records, record_version
 from mashtun.sources import filesystem
 from mashtun.sources.page_files import file_stream, read_page_files, stream_page_files
-from mashtun.sources.tables import read_partitions, replace_partitions
+from mashtun.sources.tables import read_partitions, read_table, replace_partitions
 
 # Reading the records as strings makes Spark hand over the text of each one unparsed.
 _LINE_SCHEMA = "run_id long, run_ts timestamp, page int, attempt int, record_count int, records array<string>"
 _LANDED_SCHEMA = f"{_LINE_SCHEMA}, ingest_date string, load string"
+_COPY_SCHEMA = "path string, written_at timestamp, position int, record string"
 _TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# What tells one page file from another.
+FILE_KEY = ["path", "written_at"]
+
+
+def compaction_folders(root: str) -> tuple[str, str]:
+    """Where a root keeps the records of its compacted page files, and the corrupt files that were set aside."""
+    return f"{root}/_compacted/records", f"{root}/_compacted/corrupt"
+
 
 def land_pages(pages: DataFrame, root: str, load: str) -> None:
     """Write good pages (run_id, run_ts, page, attempt, objects, body) as the load of that name.
@@ -50,14 +63,22 @@ def read_landed_pages(spark: SparkSession, root: str, dates: Iterable[str] | Non
     return _whole_pages(read_partitions(spark, root, _LANDED_SCHEMA, "ingest_date", dates, "json"))
 
 
-def read_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Every page under the root, landed or in a file of its own, with its `origin`, `record_count` and `records`."""
-    return files_as_pages(read_page_files(spark, root)).unionByName(_with_origin(read_landed_pages(spark, root)))
+def read_compacted(spark: SparkSession, records_path: str) -> DataFrame:
+    """Compacted page files: each `record` with its `position`, its file's key and its `ingest_date`."""
+    return read_table(spark, records_path, f"{_COPY_SCHEMA}, ingest_date string")
 
 
 def read_records(spark: SparkSession, root: str) -> DataFrame:
     """Every raw record under the root, with its version."""
-    return raw_records(read_pages(spark, root))
+    copies = read_compacted(spark, compaction_folders(root)[0])
+    return raw_records(_pages_besides(copies, root)).unionByName(_with_version(copies))
+
+
+def count_records(spark: SparkSession, root: str) -> DataFrame:
+    """One row with the number of `records` under the root. No page is split to count it."""
+    copies = read_compacted(spark, compaction_folders(root)[0])
+    counts = _pages_besides(copies, root).select("record_count").union(copies.select(F.lit(1)))
+    return counts.agg(total("record_count").alias("records"))
 
 
 def read_latest_records(spark: SparkSession, root: str) -> DataFrame:
@@ -67,11 +88,21 @@ def read_latest_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_records(spark: SparkSession, root: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """`read_records` as a stream of the files that appear, of either kind."""
+    """`read_records` as a stream of the files that appear. A page file's records come again when it is compacted."""
     loads = f"{filesystem.literal(root)}/ingest_date=*/load=*"
-    lines = file_stream(spark, max_bytes_per_batch).schema(_LINE_SCHEMA).json(loads)
+    dates = f"{filesystem.literal(compaction_folders(root)[0])}/ingest_date=*"
     files = stream_page_files(spark, root, max_bytes_per_batch)
-    return raw_records(files_as_pages(files).unionByName(_with_origin(_whole_pages(lines))))
+    lines = file_stream(spark, max_bytes_per_batch).schema(_LINE_SCHEMA).json(loads)
+    copies = file_stream(spark, max_bytes_per_batch).schema(_COPY_SCHEMA).parquet(dates)
+    pages = files_as_pages(files).unionByName(_with_origin(_whole_pages(lines)))
+    return raw_records(pages).unionByName(_with_version(copies))
+
+
+def _pages_besides(copies: DataFrame, root: str) -> DataFrame:
+    """The landed pages and the page files that have no copy, with their `origin`, `record_count` and `records`."""
+    spark = copies.sparkSession
+    files = read_page_files(spark, root).join(copies.select(FILE_KEY).distinct(), FILE_KEY, "left_anti")
+    return files_as_pages(files).unionByName(_with_origin(read_landed_pages(spark, root)))
 
 
 def _whole_pages(lines: DataFrame) -> DataFrame:
@@ -80,3 +111,7 @@ def _whole_pages(lines: DataFrame) -> DataFrame:
 
 def _with_origin(landed: DataFrame) -> DataFrame:
     return landed.select(landed_origin().alias("origin"), "record_count", "records")
+
+
+def _with_version(copies: DataFrame) -> DataFrame:
+    return copies.select(record_version(file_origin(), F.col("position")), "record")

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,9 +8,12 @@ from mashtun.errors import VerificationError
 from mashtun.operators.dedup import newest_valid
 from mashtun.operators.pages import files_as_pages, raw_records
 from mashtun.plans import history_tables, housekeeping
+from mashtun.plans.refresh import merge_new_files
 from mashtun.queries import inputs, page_files
 from mashtun.queries.page_files_sql import COMPACTION_COUNTS
-from mashtun.sources import tables
+from mashtun.sources import bronze, tables
+from mashtun.sources.page_files import restore_page_files
+from mashtun.sources.silver import read_silver
 from tests.support import assert_matches_sql, bag, data_files, day, listing, page_file, record, table
 
 
@@ -21,11 +25,11 @@ def test_compaction_counts_match_sql(spark, data_dir):
 
 def test_compaction_keeps_every_record_and_corrupt_file_once(spark, awkward_dir, tmp_path):
     files = inputs.bronze_files(spark, awkward_dir)
-    compacted, corrupt = str(tmp_path / "compacted"), str(tmp_path / "corrupt")
+    compacted, corrupt = bronze.compaction_folders(str(tmp_path))
     for _ in range(2):
         housekeeping.compact_page_files(files, compacted, corrupt)
     original = raw_records(files_as_pages(files))
-    assert bag(housekeeping.read_compacted_records(spark, compacted)) == bag(original.where(F.isnotnull("record")))
+    assert bag(bronze.read_records(spark, str(tmp_path))) == bag(original.where(F.isnotnull("record")))
     corrupt_paths = [row[0] for row in original.where(F.isnull("record")).select("_version.path").collect()]
     set_aside = spark.read.parquet(corrupt).select(*files.columns)
     assert bag(set_aside) == bag(files.where(F.col("path").isin(corrupt_paths)))
@@ -37,7 +41,28 @@ def test_compacting_one_date_leaves_the_others(spark, tmp_path):
         files = [page_file(f"ingested_at_202510{number}/000000-1.json", day(number), [listing(str(number))])]
         report = housekeeping.compact_page_files(table(spark, "bronze_files", files), compacted, corrupt)
     assert bag(report) == bag([("20251012", 1, 0, 1, 1, 1)])
-    assert housekeeping.read_compacted_records(spark, compacted).count() == 2
+    assert bronze.read_compacted(spark, compacted).count() == 2
+
+
+def test_bronze_reads_the_same_before_and_after_its_page_files_are_retired(spark, lake):
+    def deliver(page: int) -> None:
+        file = page_file(f"ingested_at_20251011/000000-{page}.json", day(11), [listing(str(page)), listing(None)])
+        restore_page_files(table(spark, "bronze_files", [file]), lake.bronze)
+
+    deliver(1)
+    before = bag(bronze.read_records(spark, lake.bronze))
+    housekeeping.compact_bronze(spark, lake.bronze)
+    assert bag(bronze.read_records(spark, lake.bronze)) == before
+    for name in data_files(lake.bronze):
+        Path(lake.bronze, name).unlink()
+    assert bag(bronze.read_records(spark, lake.bronze)) == before
+
+    deliver(2)
+    with pytest.raises(VerificationError, match="only copy"):
+        housekeeping.compact_bronze(spark, lake.bronze)
+    assert bronze.count_records(spark, lake.bronze).first().records == 4
+    merge_new_files(spark, lake)
+    assert bag(read_silver(spark, lake.silver).select("id")) == bag([["1"], ["2"]])
 
 
 def test_compaction_notices_lost_records(spark, awkward_dir, tmp_path, monkeypatch):

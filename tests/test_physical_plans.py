@@ -102,7 +102,12 @@ def test_gold_reads_three_columns_and_a_location_filter_skips_folders(spark, lak
 def test_a_page_file_is_split_once_and_not_at_all_to_be_counted(spark, awkward_dir):
     root = inputs.lake_with_page_files(spark, awkward_dir).bronze
     assert executed_plan(tally_raw_records(bronze.read_records(spark, root))).count("regexp_extract_all") == 1
-    assert "regexp_extract_all" not in executed_plan(bronze.read_pages(spark, root).agg(F.sum("record_count")))
+    assert "regexp_extract_all" not in executed_plan(bronze.count_records(spark, root))
+
+
+def test_page_files_are_not_shuffled_while_none_is_compacted(spark, awkward_dir):
+    root = inputs.lake_with_page_files(spark, awkward_dir).bronze
+    assert "Exchange" not in executed_plan(bronze.read_records(spark, root))
 
 
 def test_page_bodies_are_shuffled_once(spark, awkward_dir):

@@ -154,7 +154,7 @@ def test_the_stages_one_by_one_from_the_command_line(spark, tmp_path, offline):
 def test_compaction_and_a_query_from_the_command_line(spark, tmp_path, awkward_dir):
     (tmp_path / "bronze").mkdir()
     (tmp_path / "bronze" / "page.json").write_text(json.dumps([listing("1")]))
-    assert cli.main(["compact", "--lake", str(tmp_path), "--output", str(tmp_path / "compacted")]) == 0
-    assert spark.read.parquet(str(tmp_path / "compacted" / "records")).count() == 1
+    assert cli.main(["compact", "--lake", str(tmp_path)]) == 0
+    assert spark.read.parquet(str(tmp_path / "bronze" / "_compacted" / "records")).count() == 1
     assert cli.main(["query", "filter_audit", "--data-dir", awkward_dir, "--output", str(tmp_path / "audit")]) == 0
     assert spark.read.parquet(str(tmp_path / "audit")).first().dropped > 0
