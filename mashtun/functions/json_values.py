@@ -1,5 +1,8 @@
 """JSON values with their own kinds, held as variants."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
@@ -21,6 +24,16 @@ _KINDS = {
     "OBJECT": "object",
 }
 
+# The type names of the values that each kind of column takes.
+_ACCEPTED = {
+    BooleanType: ["BOOLEAN"],
+    LongType: ["BIGINT"],
+    DoubleType: ["BIGINT", "DECIMAL", "DOUBLE"],
+    StringType: ["STRING"],
+    ArrayType: ["ARRAY"],
+    StructType: ["OBJECT"],
+}
+
 
 def members(object_text: Column) -> Column:
     """A map from each top-level name of a valid JSON object to its value.
@@ -72,23 +85,37 @@ def value_if_kind(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         inner = value.try_cast(_MEMBERS)
         parts = (value_if_kind(inner[field.name], field.dataType).alias(field.name) for field in data_type)
-        return F.when(_fits(value, data_type), F.struct(*parts))
+        return F.when(_has_kind(value, data_type), F.struct(*parts))
     if isinstance(data_type, ArrayType):
         items, item_type = value.try_cast("array<variant>"), data_type.elementType
-        all_fit = F.forall(items, lambda item: item.isNull() | F.is_variant_null(item) | _fits(item, item_type))
+        all_fit = F.forall(items, lambda item: _is_absent(item) | _has_kind(item, item_type))
         return F.when(all_fit, F.transform(items, lambda item: value_if_kind(item, item_type)))
-    return F.when(_fits(value, data_type), value.try_cast(data_type))
-
-
-def _fits(value: Column, data_type: DataType) -> Column:
-    accepted = {
-        BooleanType: ["BOOLEAN"],
-        LongType: ["BIGINT"],
-        DoubleType: ["BIGINT", "DECIMAL", "DOUBLE"],
-        StringType: ["STRING"],
-        ArrayType: ["ARRAY"],
-        StructType: ["OBJECT"],
-    }
-    if type(data_type) not in accepted:
-        raise TypeError(f"JSON has no kind of value that corresponds to {data_type.simpleString()}")
-    return value_type(value).isin(accepted[type(data_type)])
+    return F.when(_has_kind(value, data_type), value.try_cast(data_type))
+
+
+def fits_whole(value: Column, data_type: DataType, any_as_text: bool) -> Column:
+    """Whether a column of `data_type` loses nothing of the value. With `any_as_text`, text takes every kind."""
+    if isinstance(data_type, StructType):
+        inner = value.try_cast(_MEMBERS)
+        has_no_others = F.forall(F.map_keys(inner), lambda name: name.isin(*data_type.names))
+        parts = (fits_whole(inner[field.name], field.dataType, any_as_text) for field in data_type)
+        fits = reduce(operator.and_, parts, has_no_others)
+    elif isinstance(data_type, ArrayType):
+        items = value.try_cast("array<variant>")
+        fits = F.forall(items, lambda item: fits_whole(item, data_type.elementType, any_as_text))
+    elif isinstance(data_type, StringType) and any_as_text:
+        return F.lit(True)
+    else:
+        fits = _has_kind(value, data_type)
+    return _is_absent(value) | fits.eqNullSafe(True)
+
+
+def _is_absent(value: Column) -> Column:
+    return value.isNull() | F.is_variant_null(value)
+
+
+def _has_kind(value: Column, data_type: DataType) -> Column:
+    """Whether the value is of the JSON kind of `data_type` or, for a type such as date, can be cast to it."""
+    if type(data_type) not in _ACCEPTED:
+        return value.try_cast(data_type).isNotNull()
+    return value_type(value).isin(_ACCEPTED[type(data_type)])

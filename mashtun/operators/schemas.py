@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from mashtun.fields import ADDED_FIELDS, LOCATION, REQUIRED_FIELDS, SOURCE_FIELDS, VERSION
+from mashtun.functions.evaluation import evaluate_once
 from mashtun.functions.json_text import text_fields
-from mashtun.functions.json_values import json_kind, members, members_of_each, value_if_kind, value_type
+from mashtun.functions.json_values import fits_whole, json_kind, members, members_of_each, value_if_kind, value_type
 from mashtun.operators.dedup import tally_survivors
 from mashtun.operators.pages import array_text, ingest_date, inspect_files, with_text_fields
 
-# Fields without a column of their own reach silver here, as one JSON object.
+# Fields without a column that fits them reach silver here, as one JSON object.
 OTHER_FIELDS = "other_fields"
 
 # Bounds on an inferred schema. Further fields go to OTHER_FIELDS, and a more intricate one stays JSON text.
@@ -115,15 +116,24 @@ def added_fields_of(silver: StructType) -> StructType:
 def silver_rows(records: DataFrame, added: StructType = ADDED_FIELDS) -> DataFrame:
     """Tallied raw records as silver rows: source fields as text, `added` ones typed, and the rest in OTHER_FIELDS.
 
-    A field of known type is null where the record holds another kind of value.
+    A column is null where the record holds another kind of value. Whatever a column cannot hold in full
+    counts among the rest, so nothing is lost.
     """
     values = F.col("_members")
 
+    def fits(field: StructField) -> Column:
+        return fits_whole(values[field.name], field.dataType, any_as_text=field not in ADDED_FIELDS)
+
     def typed(field: StructField) -> Column:
-        value = values[field.name]
-        return value_if_kind(value, field.dataType) if field in ADDED_FIELDS else value.try_cast(field.dataType)
+        if field in ADDED_FIELDS:
+            return value_if_kind(values[field.name], field.dataType)
+        return F.when(fits(field), values[field.name].try_cast(field.dataType))
+
+    def without(names: Column) -> Column:
+        return F.map_filter(values, lambda name, _: ~F.array_contains(names, name))
 
-    others = F.map_filter(values, lambda name, _: ~name.isin(*SOURCE_FIELDS, *added.names))
+    in_columns = F.array(*map(F.lit, SOURCE_FIELDS), *(F.when(fits(field), field.name) for field in added))
+    others = evaluate_once(F.array_compact(in_columns), without)
     record, details = F.col("record"), [name for name in SOURCE_FIELDS if name != "id"]
     return records.withColumns({"_details": text_fields(record, details), "_members": members(record)}).select(
         "id",

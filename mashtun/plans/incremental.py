@@ -40,8 +40,8 @@ def merge_raw_records(records: DataFrame, silver_path: str) -> None:
     """Merge raw records into a silver table that is empty or was itself made from raw records.
 
     Every row carries the version of its record and gives way only to a newer one, so the table ends up with
-    the rows of a rebuild, in whatever order and however often records are merged. A field that has no column
-    yet is kept with the other fields until the next rebuild.
+    the rows of a rebuild, in whatever order and however often records are merged. A value that no column
+    fits yet is kept with the other fields until the next rebuild.
     """
     spark = records.sparkSession
     stored = open_for_merge(spark, silver_path)

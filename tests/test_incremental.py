@@ -1,3 +1,4 @@
+import json
 import shutil
 
 import pytest
@@ -5,11 +6,12 @@ import pytest
 from mashtun.errors import IncompleteTableError
 from mashtun.fields import LOCATION
 from mashtun.operators.counting import count_by
+from mashtun.operators.pages import files_as_pages, raw_records
 from mashtun.plans import incremental
-from mashtun.plans.transform import build_gold
+from mashtun.plans.transform import build_gold, build_silver
 from mashtun.sources import gold, tables
 from mashtun.sources.silver import read_silver, write_silver
-from tests.support import bag, data_files, day, listing, record, table
+from tests.support import bag, data_files, day, listing, page_file, record, table
 
 STORED = [
     listing("stays"),
@@ -91,6 +93,20 @@ def test_rows_that_stay_keep_columns_that_the_records_lack(spark, lake, scratch,
     assert {row.id for row in kept.collect()} == {"stays", "same", "neighbour"}
 
 
+def test_a_merged_value_that_does_not_fit_its_column_is_kept_with_the_other_fields(spark, lake):
+    def landed(number: int, *listings: dict):
+        return raw_records(files_as_pages(table(spark, "bronze_files", [page_file("page", day(number), listings)])))
+
+    build_silver(landed(1, listing("1", seats=10, owner={"age": 40})), lake.silver)
+    misfits = {"seats": 1.5, "owner": {"age": 41, "name": "Kim"}, "founded": "1988"}
+    later = landed(2, listing("2", **misfits), listing("3", seats=30, owner={"age": None}, founded=None))
+    incremental.merge_raw_records(later, lake.silver)
+    stored = {row.id: row for row in read_silver(spark, lake.silver).collect()}
+    assert {key: row.seats for key, row in stored.items()} == {"1": 10, "2": None, "3": 30}
+    assert json.loads(stored["2"].other_fields) == misfits
+    assert stored["1"].other_fields is stored["3"].other_fields is None
+
+
 @pytest.mark.parametrize("delete_missing", [False, True])
 def test_gold_follows_silver_and_counts_each_batch_once(spark, lake, records, delete_missing):
     first = bag(incremental.update_layers(records, lake, "first", delete_missing))
