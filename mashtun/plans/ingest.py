@@ -1,5 +1,6 @@
 """From a paged source to bronze."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from mashtun.operators.paging import PAGE_KEY
 from mashtun.sources import bronze
 from mashtun.sources.paged import PagedSource
 
+log = logging.getLogger(__name__)
+
 
 def ingest(source: PagedSource, bronze_root: str, stop_after_page: int | None = None) -> DataFrame:
     """Land every page that the source's runs deliver and bronze does not hold yet, and report on each run.
@@ -51,11 +54,14 @@ def _report(runs: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def check_ingest(report: DataFrame, require_complete: bool = False) -> None:
-    """Raise if no run announced any record or, with `require_complete`, if any run fell short."""
+    """Raise if no run announced any record. Runs that fell short raise with `require_complete`, and else warn."""
     figures = report.agg(
         F.count_if(F.col("status") == "success").alias("succeeded"), F.count_if(~F.col("complete")).alias("short")
     ).first()
     if figures.succeeded == 0:
         raise IngestError("no feed announced any records")
-    if require_complete and figures.short:
-        raise IngestError(f"{figures.short} runs did not land all their pages")
+    if figures.short:
+        message = f"{figures.short} runs did not land all their pages"
+        if require_complete:
+            raise IngestError(message)
+        log.warning(message)

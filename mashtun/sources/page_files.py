@@ -29,7 +29,7 @@ _STAMP = "@written="
 _STAMPED = rf"{_STAMP}(-?[0-9]+)((?:\.json)?)\z"
 
 # What would hide a restored file from Spark, leave the root or read as a glob.
-_UNSAFE = re.compile(r"[%:@\\*?\[\]{}\x00-\x1f]|(?<![^/])[/._]")
+_UNSAFE = re.compile(r"[%:@\\*?\[\]{}\x00-\x1f]|(?<![^/])[/._]|\.(?=_COPYING_)")
 
 
 def read_page_files(spark: SparkSession, root: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """The cleaned layer: plain Parquet with one row per id and one folder per location.
 
-A folder is named by its location key. A key that no file system would take as a name, being too long or
-holding a NUL, is filed under its SHA-256 digest instead, so that one absurd record cannot stop the job.
+A folder is named by its location key. A key that would not do as a name, such as one that is too long, is
+filed under its SHA-256 digest instead, so that one absurd record neither stops the job nor gets lost.
 """
 
 import hashlib
 import json
+import re
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,6 +24,8 @@ from mashtun.sources.scratch import Scratch
 BASE_SCHEMA = StructType([StructField(name, StringType()) for name in (*SOURCE_FIELDS, LOCATION)])
 
 _MAX_KEY_BYTES = 255 - len(f"{LOCATION}=")
+# A NUL, Spark's name for a null partition, and the ending by which it knows an unfinished copy.
+_UNUSABLE = r"\x00|(?:\A__HIVE_DEFAULT_PARTITION__|\._COPYING_)(?![\s\S])"
 # A digest has no underscore, so it is never mistaken for a key.
 _DIGEST = "sha256-"
 
@@ -53,7 +56,7 @@ def read_locations(spark: SparkSession, path: str, keys: Iterable[str], schema:
 
 def folder_name(key: str) -> str:
     """What a location key is filed under."""
-    fits = len(filesystem.escape(key).encode()) <= _MAX_KEY_BYTES and "\0" not in key
+    fits = len(filesystem.escape(key).encode()) <= _MAX_KEY_BYTES and not re.search(_UNUSABLE, key)
     return key if fits else _DIGEST + hashlib.sha256(key.encode()).hexdigest()
 
 
@@ -103,7 +106,7 @@ def _filed(rows: DataFrame) -> DataFrame:
     """The rows with the `folder_name` of their place as location."""
     key = location_key()
     escaped_bytes = F.octet_length(key) + 2 * F.regexp_count(key, F.lit(filesystem.ESCAPED_IN_FOLDERS))
-    too_odd = (escaped_bytes > _MAX_KEY_BYTES) | key.contains("\0")
+    too_odd = (escaped_bytes > _MAX_KEY_BYTES) | key.rlike(_UNUSABLE)
     return rows.withColumn(LOCATION, F.when(too_odd, F.concat(F.lit(_DIGEST), F.sha2(key, 256))).otherwise(key))
 
 

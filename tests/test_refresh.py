@@ -85,6 +85,11 @@ def test_a_refresh_stops_when_the_source_announces_nothing(spark, lake):
     assert data_files(lake.silver) == data_files(lake.gold) == {}
 
 
+def test_a_refresh_goes_on_after_an_early_stop_but_says_so(spark, lake, caplog):
+    report = refresh(spark, lake, source_of(spark, 5, [listing("1")]), "day", AT_ONCE)
+    assert report.first().validation_passed and "1 runs did not land all their pages" in caplog.messages
+
+
 def test_a_refresh_fails_with_its_gate(spark, lake):
     with pytest.raises(QualityGateError, match="silver, gold"):
         refresh(spark, lake, source_of(spark, 1, [listing(None)]), "day", AT_ONCE)

@@ -19,6 +19,7 @@ ASCII_PLACES = [{"country": "X", "state": bytes(range(first, first + 8)).decode(
 
 def test_restored_page_files_read_back_as_the_same_rows(spark, tmp_path):
     paths = ["/rooted.json", "a", "a/b", "dir/", "..", "é 🍺/+.json", "x@written=5.json", "%2F", "a\nb.json"]
+    paths.append("feed._COPYING_/1.json")
     files = [*BRONZE_FILES, *(page_file(path, day(-20_400, microseconds=7), "[]") for path in paths)]
     root = str(tmp_path / "odd root [1]")
     for _ in range(2):
@@ -91,3 +92,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(MashtunError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_keys_that_spark_treats_specially_in_folder_names_survive(spark, lake):
+    places = [("__HIVE", "DEFAULT_PARTITION__"), ("US", "a._COPYING_"), ("US", "a._COPYING_\r")]
+    rows = [listing(str(number), country=country, state=state) for number, (country, state) in enumerate(places)]
+    silver.write_silver(table(spark, "silver_stored", rows), lake.silver)
+    keys = ["_".join(place) for place in places]
+    for stored in (silver.read_silver(spark, lake.silver), silver.read_locations(spark, lake.silver, keys)):
+        assert bag(stored.select(LOCATION)) == bag([key] for key in keys)
