@@ -11,6 +11,20 @@ def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array combined with all before it. Appending to a result would copy it every time."""
+
+    def double_reach(partial: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(partial, lambda own, i: F.when(i < reach, own).otherwise(combine(partial[i - reach], own)))
+
+    def scan(array: Column) -> Column:
+        last_step = F.floor(F.log2(F.greatest(F.size(array), F.lit(1)))).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), last_step), array, double_reach)
+
+    return evaluate_once(values, scan)
+
+
 def pinned(value: Column) -> Column:
     """The value as a column that later filters read. Pushed past a plain column, each would compute its own."""
     return F.explode(F.array(value))

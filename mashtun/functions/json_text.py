@@ -1,43 +1,49 @@
-"""Strict reading of JSON text that keeps values exactly as they were written.
+"""Strict reading of JSON text that keeps values exactly as they were written, however deep or long they are.
 
 On its own, `from_json` ignores whatever follows the first value and rewrites what it reads as text: `1.10`
 becomes `1.1`. That would let damaged pages through and merge ids that differ, so both gaps are closed here.
 """
 
 import re
+import secrets
 from collections.abc import Sequence
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from mashtun.functions.evaluation import evaluate_once
+from mashtun.functions.evaluation import evaluate_once, running
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Options without which the parser takes a valid text with a long or deep value for a damaged one.
+ANY_LENGTH = dict.fromkeys(("maxNumLen", "maxStringLen"), str(2**31 - 1))
+ANY_SIZE = ANY_LENGTH | {"maxNestingDepth": str(2**31 - 1)}
+
+_STRICT = ANY_SIZE | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WITH_RAW_STRINGS = ANY_SIZE | {"allowUnquotedControlChars": "true"}
 
 # A control character, which valid JSON never holds unescaped.
 _MARK = "\x01"
+# A name that no text can know, and so cannot forge.
+_END_OF_TEXT = f"end_{secrets.token_hex(16)}"
 
-_MAX_DEPTH = 24
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?\d[\d.eE+-]*+"
-_FLAT = rf'[^"\[\]{{}}]++|{_STRING}'
-
-# An array or object in valid JSON, nested up to _MAX_DEPTH levels.
-_CONTAINER = rf"[\[{{](?:{_FLAT}|" * _MAX_DEPTH + "(?!)" + r")*+[\]}]" * _MAX_DEPTH
+_BLANKS = " \t\r\n"
 
 
 def count_objects(text: Column) -> Column:
     """The length of a JSON array of objects; null if the text is anything else."""
     # Put into a list before a closing marker, text with anything after its first value no longer passes.
-    listed = F.concat(F.lit("["), text, F.lit(',[{"_end_of_text":true}]]'))
+    listed = F.concat(F.lit("["), text, F.lit(f',[{{"{_END_OF_TEXT}":true}}]]'))
 
     def length_if_whole(parts: Column) -> Column:
         items, marker = F.get(parts, 0), F.get(F.get(parts, 1), 0)
-        whole = (F.size(parts) == 2) & marker["_end_of_text"] & ~F.exists(items, F.isnull)
+        whole = (F.size(parts) == 2) & marker[_END_OF_TEXT] & ~F.exists(items, F.isnull)
         return F.when(whole, F.size(items))
 
-    return evaluate_once(F.from_json(listed, "array<array<struct<_end_of_text:boolean>>>", _STRICT), length_if_whole)
+    parsed = F.from_json(listed, f"array<array<struct<{_END_OF_TEXT}:boolean>>>", _STRICT)
+    return evaluate_once(parsed, length_if_whole)
 
 
 def starts_object(text: Column) -> Column:
@@ -51,66 +57,107 @@ def in_array(text: Column) -> Column:
 
 
 def split_objects(array_text: Column, count: Column) -> Column:
-    """The text of each of the `count` objects in a valid JSON array, found in the cheapest way that is right.
+    """The text of each of the `count` objects in a valid JSON array.
 
-    Cutting at every comma between two braces is right unless it makes too many pieces. Otherwise the objects
-    are matched one by one. An array too deep for that is parsed, which keeps every value but not its spelling.
+    Cutting at every comma between two braces finds every true border. If it makes no more pieces than there are
+    objects, it has found nothing else; otherwise the brackets have to be counted.
     """
-
-    def if_whole(pieces: Column, otherwise: Column) -> Column:
-        return evaluate_once(pieces, lambda found: F.when(F.size(found) == count, found).otherwise(otherwise))
-
-    objects = F.btrim(array_text, F.lit("[] \t\r\n"))
+    objects = F.btrim(array_text, F.lit(f"[]{_BLANKS}"))
     cut = F.split(F.regexp_replace(objects, r"\}\s*+,\s*+\{", "}" + _MARK + "{"), _MARK)
-    matched = F.regexp_extract_all(array_text, F.lit(rf"\G[\s,\[]*+({_CONTAINER})"), 1)
-    return if_whole(cut, if_whole(matched, F.from_json(array_text, "array<string>")))
+    return evaluate_once(cut, lambda found: F.when(F.size(found) == count, found).otherwise(_objects(array_text)))
 
 
 def leading_objects(text: Column) -> Column:
     """The text of each valid object with which a damaged JSON array begins."""
-    element = rf"(?:\A\s*+\[|\G(?!\A)\s*+,)\s*+(?=\{{)({_CONTAINER})"
+
+    def if_valid(piece: Column, index: Column) -> Column:
+        in_place = F.when(index == 0, piece.rlike(r"\A\s*+\[\s*+\{")).otherwise(piece.rlike(r"\A\s*+,\s*+\{"))
+        item = F.btrim(piece, F.lit(f"[,{_BLANKS}"))
+        return F.when(in_place & piece.endswith("}") & (count_objects(in_array(item)) == 1), item)
 
     def up_to_first_invalid(found: Column) -> Column:
-        invalid = F.transform(found, lambda item: count_objects(in_array(item)).isNull())
-        return F.slice(found, 1, F.array_position(F.array_append(invalid, True), True).cast("int") - 1)
+        invalid = F.array_append(F.transform(found, lambda item: item.isNull()), True)
+        return F.slice(found, 1, F.array_position(invalid, True).cast("int") - 1)
 
-    return evaluate_once(F.regexp_extract_all(text, F.lit(element), 1), up_to_first_invalid)
+    return evaluate_once(F.transform(_cut_after_containers(text), if_valid), up_to_first_invalid)
 
 
 def split_members(object_text: Column) -> Column:
-    """Each member of a valid JSON object, as the text of an object of its own."""
-    member = rf"\G[\s,{{]*+({_STRING}\s*+:\s*+(?:{_STRING}|{_CONTAINER}|[\w.+-]++))"
-    slices = F.regexp_extract_all(object_text, F.lit(member), 1)
-    return F.transform(slices, lambda text: F.concat(F.lit("{"), text, F.lit("}")))
+    """The `name`, in its quotes, and the `value` of each member of a valid JSON object, both as written."""
+    # A piece holds at most one array or object, and ends with it.
+    member = F.lit(rf"\G[\s,{{]*+({_STRING})\s*+:\s*+({_STRING}|[\w.+-]++|(?s:.++))")
+
+    def members_of(piece: Column) -> Column:
+        names, values = (F.regexp_extract_all(piece, member, group) for group in (1, 2))
+        return F.zip_with(names, values, lambda name, value: F.struct(name.alias("name"), value.alias("value")))
+
+    return F.flatten(F.transform(_cut_after_containers(object_text), members_of))
+
+
+def as_object(name: Column, value: Column) -> Column:
+    """The text of an object with one member, given the texts of its name and its value."""
+    return F.concat(F.lit("{"), name, F.lit(":"), value, F.lit("}"))
 
 
 def text_fields(object_text: Column, fields: Sequence[str]) -> Column:
     """A struct of the named fields of a valid JSON object: strings decoded, other values as written."""
-    return _parse_as_written(object_text, fields, _text_struct(fields))
+    prepared = _with_quoted_values(object_text, fields, _quote_all_values(object_text))
+    return F.from_json(prepared, _text_struct(fields), _WITH_RAW_STRINGS)
 
 
 def text_fields_of_each(array_text: Column, fields: Sequence[str]) -> Column:
     """`text_fields` for every object of a valid JSON array, in one parse."""
-    return _parse_as_written(array_text, fields, ArrayType(_text_struct(fields)))
+    one_by_one = in_array(F.array_join(F.transform(_objects(array_text), _quote_all_values), ","))
+    prepared = _with_quoted_values(array_text, fields, one_by_one)
+    return F.from_json(prepared, ArrayType(_text_struct(fields)), _WITH_RAW_STRINGS)
 
 
 def _text_struct(fields: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in fields])
 
 
-def _parse_as_written(text: Column, fields: Sequence[str], schema: StructType | ArrayType) -> Column:
+def _cut_after_containers(text: Column) -> Column:
+    """An array or object, cut after each array or object that lies directly in it. The last piece is the rest.
+
+    The text is read in stretches that each end with one closing bracket, and a running sum gives the depth there.
+    """
+
+    def marked(stretches: Column) -> Column:
+        opened = F.transform(stretches, lambda part: F.length(F.regexp_replace(part, rf'{_STRING}|[^"\[{{]++', "")) - 1)
+        ends_piece = lambda part, depth: F.when(depth == 1, F.concat(part, F.lit(_MARK))).otherwise(part)
+        return F.array_join(F.zip_with(stretches, running(opened, add), ends_piece), "")
+
+    stretch = rf'\G(?:{_STRING}|[^"\]}}]++)*+[\]}}]'
+    return F.split(evaluate_once(F.regexp_extract_all(text, F.lit(stretch), 0), marked), _MARK)
+
+
+def _objects(array_text: Column) -> Column:
+    pieces = F.transform(_cut_after_containers(array_text), lambda piece: F.btrim(piece, F.lit(f"[],{_BLANKS}")))
+    return F.array_remove(pieces, "")
+
+
+def _with_quoted_values(text: Column, fields: Sequence[str], all_quoted: Column) -> Column:
+    """The text with those values of `fields` in quotes that the parser would spell anew.
+
+    Strings, integers and booleans come through unchanged, so most texts need nothing, and a plain replacement
+    does for other numbers. Only arrays, objects and names spelt with escapes need the text to be taken apart.
+    """
     key = '"(?:' + "|".join(map(re.escape, fields)) + ')"'
-    # Strings, integers and booleans come through unchanged, so most texts need no preparation.
-    at_risk = text.rlike(rf":(?=\s*+(?:[\[{{]|-0|-?\d++[.eE]))(?<=\s:|{key}:)")
-    prepared = F.when(at_risk, _quote_bare_values(text, key)).otherwise(text)
-    return F.from_json(prepared, schema, {"allowUnquotedControlChars": "true"})
+    after_key = rf"(?<=\s:|{key}:)"
+    has_escaped_name = text.contains("\\") & text.rlike(r'\\[^"\\]*+"\s*+:')
+    is_intricate = text.rlike(rf":(?=\s*+[\[{{]){after_key}") | has_escaped_name
+    has_number = text.rlike(rf":(?=\s*+(?:-0|-?\d++[.eE])){after_key}")
+    numbers_quoted = F.regexp_replace(text, rf"({key}\s*+:\s*+)({_NUMBER})", '$1"$2"')
+    return F.when(is_intricate, all_quoted).when(has_number, numbers_quoted).otherwise(text)
 
 
-def _quote_bare_values(text: Column, key: str) -> Column:
-    """Turn the numbers, arrays and objects that follow `key` into JSON strings holding their own text."""
-    marked = F.regexp_replace(text, rf"({key}\s*+:\s*+)({_NUMBER}|{_CONTAINER})", f"$1{_MARK}$2{_MARK}")
+def _quote_all_values(object_text: Column) -> Column:
+    """An object in which every value but strings and nulls has become a string that holds its own text."""
 
-    def escape_value(piece: Column, index: Column) -> Column:
-        return F.when(index % 2 == 1, F.regexp_replace(piece, r'["\\]', r"\\$0")).otherwise(piece)
+    def quote(member: Column) -> Column:
+        value = member["value"]
+        in_quotes = F.concat(F.lit('"'), F.regexp_replace(value, r'["\\]', r"\\$0"), F.lit('"'))
+        as_string = F.when(value.startswith('"') | (value == "null"), value).otherwise(in_quotes)
+        return F.concat(member["name"], F.lit(":"), as_string)
 
-    return F.array_join(F.transform(F.split(marked, _MARK), escape_value), '"')
+    return F.concat(F.lit("{"), F.array_join(F.transform(split_members(object_text), quote), ","), F.lit("}"))

@@ -1,14 +1,15 @@
 """JSON values with their own kinds, held as variants."""
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
-from mashtun.functions.evaluation import evaluate_once
-from mashtun.functions.json_text import split_members, split_objects
+from mashtun.functions.evaluation import evaluate_once, running
+from mashtun.functions.json_text import ANY_LENGTH, as_object, split_members, split_objects
 
 _MEMBERS = "map<string,variant>"
 
@@ -38,34 +39,48 @@ _ACCEPTED = {
 def members(object_text: Column) -> Column:
     """A map from each top-level name of a valid JSON object to its value.
 
-    Of a name that the object repeats, the last value counts, as it does for text fields. A value that repeats
-    a name inside itself, which a variant cannot hold, is kept as JSON text.
+    Of a name that the object repeats, the last value counts, as it does for text fields. A value that a variant
+    cannot hold, such as one that repeats a name inside itself, is kept as the JSON text that it was written as.
     """
 
     def unless_names_repeat(parsed: Column) -> Column:
-        return F.when(_has_unique_names(parsed), parsed).otherwise(_member_by_member(object_text))
+        one_by_one = _member_by_member(object_text, lambda value: value.cast("variant"))
+        return F.when(_has_unique_names(parsed), parsed).otherwise(one_by_one)
 
-    return evaluate_once(F.from_json(object_text, _MEMBERS), unless_names_repeat)
+    return evaluate_once(F.from_json(object_text, _MEMBERS, ANY_LENGTH), unless_names_repeat)
 
 
-def members_of_each(array_text: Column, count: Column) -> Column:
-    """`members` for each of the `count` objects of a valid JSON array, in one parse unless names repeat."""
+def member_types_of_each(array_text: Column, count: Column) -> Column:
+    """For each of the `count` objects of a valid JSON array, a map from its names to their `value_type`."""
+
+    def of_same_kind(value: Column) -> Column:
+        return F.parse_json(F.when(value.startswith("["), "[]").when(value.startswith("{"), "{}").otherwise('""'))
 
     def unless_names_repeat(parsed: Column) -> Column:
-        one_by_one = F.transform(split_objects(array_text, count), _member_by_member)
-        return F.when(F.forall(parsed, _has_unique_names), parsed).otherwise(one_by_one)
+        one_by_one = F.transform(split_objects(array_text, count), lambda text: _member_by_member(text, of_same_kind))
+        return F.when(F.forall(parsed, _has_unique_names) & (F.size(parsed) == count), parsed).otherwise(one_by_one)
 
-    return evaluate_once(F.from_json(array_text, f"array<{_MEMBERS}>"), unless_names_repeat)
+    objects = evaluate_once(F.from_json(array_text, f"array<{_MEMBERS}>", ANY_LENGTH), unless_names_repeat)
+    return F.transform(objects, lambda values: F.transform_values(values, lambda _, value: value_type(value)))
 
 
 def _has_unique_names(parsed: Column) -> Column:
     return parsed.isNotNull() & (F.size(F.array_distinct(F.map_keys(parsed))) == F.size(parsed))
 
 
-def _member_by_member(object_text: Column) -> Column:
-    def add(earlier: Column, text: Column) -> Column:
-        member = F.coalesce(F.from_json(text, _MEMBERS), F.from_json(text, "map<string,string>").cast(_MEMBERS))
-        return F.map_concat(F.map_filter(earlier, lambda name, _: ~F.map_contains_key(member, name)), member)
+def _member_by_member(object_text: Column, stand_in: Callable[[Column], Column]) -> Column:
+    """`stand_in` makes a variant from the text of a value that cannot be one itself."""
+
+    def add(earlier: Column, member: Column) -> Column:
+        name, value = member["name"], member["value"]
+        name_alone = F.from_json(as_object(name, F.lit("0")), _MEMBERS)
+        own = F.coalesce(
+            F.from_json(as_object(name, value), _MEMBERS, ANY_LENGTH),
+            F.transform_values(name_alone, lambda _name, _zero: stand_in(value)),
+        )
+        return evaluate_once(
+            own, lambda new: F.map_concat(F.map_filter(earlier, lambda old, _: ~F.map_contains_key(new, old)), new)
+        )
 
     return F.aggregate(split_members(object_text), F.from_json(F.lit("{}"), _MEMBERS), add)
 
@@ -75,6 +90,17 @@ def value_type(value: Column) -> Column:
     return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
 
 
+def nests_beyond(value: Column, levels: int) -> Column:
+    """Whether a value has arrays or objects more than `levels` deep."""
+
+    def from_type(name: Column) -> Column:
+        brackets = F.split(F.regexp_replace(name, "`[^`]*+`|[^<>`]++", ""), "")
+        steps = F.transform(brackets, lambda bracket: F.when(bracket == "<", 1).otherwise(-1))
+        return (F.length(name) > levels) & (F.array_max(running(steps, operator.add)) > levels)
+
+    return evaluate_once(F.schema_of_variant(value), from_type)
+
+
 def json_kind(type_name: Column) -> Column:
     """'null', 'string', 'number', 'boolean', 'array' or 'object', given a `value_type`."""
     return F.create_map(*(F.lit(word) for pair in _KINDS.items() for word in pair))[type_name]

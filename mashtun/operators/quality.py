@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mashtun.fields import GOLD_DIMENSIONS, LOCATION, PLACE, REQUIRED_FIELDS, RUN_ORDER, SOURCE_FIELDS
 from mashtun.functions.dates import utc_date
+from mashtun.functions.json_values import members
 from mashtun.functions.numbers import percentage, total
 from mashtun.functions.text import is_filled, location_key
 from mashtun.operators.cleaning import is_valid, require_fields
@@ -45,7 +46,9 @@ def layer_sizes(records: DataFrame, order: Sequence[str] = RUN_ORDER, within: Se
 def profile_raw_records(records: DataFrame) -> DataFrame:
     """One row: the raw `records`, and as `columns` their distinct field names, plus one if any is corrupt."""
     # Records fall into few shapes, so those are counted before the names are unfolded.
-    shapes = records.groupBy(F.json_object_keys("record").alias("names"), F.isnull("record").alias("corrupt")).count()
+    # The quick way gives null for a record with a very long or deep value.
+    keys = F.coalesce(F.json_object_keys("record"), F.map_keys(members(F.col("record"))))
+    shapes = records.groupBy(keys.alias("names"), F.isnull("record").alias("corrupt")).count()
     names = shapes.select("corrupt", "count", F.posexplode_outer("names").alias("place", "name"))
     return names.agg(
         total(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("count"))).alias("records"),

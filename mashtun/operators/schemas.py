@@ -10,19 +10,25 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 from mashtun.fields import ADDED_FIELDS, LOCATION, REQUIRED_FIELDS, SOURCE_FIELDS, VERSION
 from mashtun.functions.evaluation import evaluate_once
 from mashtun.functions.json_text import text_fields
-from mashtun.functions.json_values import fits_whole, json_kind, members, members_of_each, value_if_kind, value_type
+from mashtun.functions.json_values import (
+    fits_whole,
+    json_kind,
+    member_types_of_each,
+    members,
+    nests_beyond,
+    value_if_kind,
+)
 from mashtun.operators.dedup import tally_survivors
 from mashtun.operators.pages import array_text, ingest_date, inspect_files, with_text_fields
 
 # Fields without a column that fits them reach silver here, as one JSON object.
 OTHER_FIELDS = "other_fields"
 
-# Bounds on an inferred schema. Further fields go to OTHER_FIELDS, and a more intricate one stays JSON text.
-MAX_INFERRED_COLUMNS = 500
-MAX_TYPE_LENGTH = 10_000
-
 _FIXED_COLUMNS = (*SOURCE_FIELDS, OTHER_FIELDS, VERSION, LOCATION)
 
+# Spark recurses over a column's type and runs out of stack on very deep ones, whose values stay whole as JSON text.
+_PLANNABLE_NESTING = 32
+
 # Column types for the variant types that a Parquet column cannot or should not have.
 _COLUMN_TYPES = {"OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING", "DECIMAL": "DOUBLE"}
 _NAME_OR_TYPE = re.compile(r"`(?:[^`]|``)*`|\w+:|(\w+)(?:\(\d+,\d+\))?")
@@ -30,12 +36,12 @@ _NAME_OR_TYPE = re.compile(r"`(?:[^`]|``)*`|\w+:|(\w+)(?:\(\d+,\d+\))?")
 
 def _field_types(files: DataFrame, *keys: Column) -> DataFrame:
     """How many `records` have each top-level `field` with a value of each `type`."""
-    each = F.explode(members_of_each(array_text(), F.col("objects")))
+    each = F.explode(member_types_of_each(array_text(), F.col("objects")))
     objects = inspect_files(files).select(*keys, each.alias("members"))
     groups = [name for name in objects.columns if name != "members"]
     return (
-        objects.select(*groups, F.explode("members").alias("field", "value"))
-        .groupBy(*groups, "field", value_type(F.col("value")).alias("type"))
+        objects.select(*groups, F.explode("members").alias("field", "type"))
+        .groupBy(*groups, "field", "type")
         .agg(F.count("*").alias("records"))
     )
 
@@ -90,17 +96,19 @@ def tally_raw_records(records: DataFrame, required: Sequence[str] = REQUIRED_FIE
 def infer_added_fields(records: DataFrame, known: StructType = ADDED_FIELDS) -> StructType:
     """`known`, followed by a typed field for everything else that the raw records hold.
 
-    Integers mixed with fractions become double; other mixtures and fields without any value become text.
+    Integers mixed with fractions become double; other mixtures and fields without any value become text. Every
+    field gets a column, so for feeds that use data as field names, state the schema instead of inferring it.
     """
     taken = {name.lower() for name in (*_FIXED_COLUMNS, *known.names)}
-    schema = F.schema_of_variant_agg("value")
+    value = F.col("value")
+    plannable = F.when(nests_beyond(value, _PLANNABLE_NESTING), F.lit("").cast("variant")).otherwise(value)
     found = (
         records.select(F.explode(members(F.col("record"))).alias("field", "value"))
         .where(~F.lower("field").isin(*taken, ""))
         .groupBy("field")
-        .agg(F.count("*").alias("records"), F.when(F.length(schema) <= MAX_TYPE_LENGTH, schema).alias("schema"))
+        .agg(F.count("*").alias("records"), F.schema_of_variant_agg(plannable).alias("schema"))
         .orderBy(F.desc("records"), "field")
-        .take(MAX_INFERRED_COLUMNS)
+        .collect()
     )
     # Column names ignore case, so of two spellings the commoner one gets the column.
     by_name = {row.field.lower(): row for row in reversed(found)}
@@ -144,9 +152,7 @@ def silver_rows(records: DataFrame, added: StructType = ADDED_FIELDS) -> DataFra
     )
 
 
-def _column_type(variant_schema: str | None) -> DataType:
-    if variant_schema is None:
-        return StringType()
+def _column_type(variant_schema: str) -> DataType:
     ddl = _NAME_OR_TYPE.sub(lambda match: _COLUMN_TYPES.get(match[1], match[0]), variant_schema)
     data_type = DataType.fromDDL(ddl)
     return data_type if _is_storable(data_type) else StringType()

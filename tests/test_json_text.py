@@ -3,14 +3,16 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from mashtun.functions.json_text import count_objects, split_objects, text_fields, text_fields_of_each
-from mashtun.functions.json_values import members, members_of_each
+from mashtun.functions.json_text import count_objects, leading_objects, split_objects, text_fields, text_fields_of_each
+from mashtun.functions.json_values import member_types_of_each, members
 from tests.support import dicts, texts
 
 FIELDS = ("id", "name", "city")
 NUMBERS = ("0", "-0", "7", "1.10", "-0.0", "1e5", "2E-03", "0.0005", "5e-05", "12345678.9", "1" * 30, "0.1" + "0" * 25)
+NUMBERS += ("9" * 1200, "0." + "5" * 1200)
 STRINGS = ("", " ", "1.10", 'a"b', "\\", "}],[{", "}, {", '"id": 1.50', ": [", "line\nbreak", "é🍺", "\x01", "$1")
 
 
@@ -19,6 +21,9 @@ def _space(rng: random.Random) -> str:
 
 
 def _value(rng: random.Random, depth: int) -> str:
+    if rng.random() < 0.03:
+        opening, closing = rng.choice([("[", "]"), ('{"id":', "}"), ("[{}, ", ",{}]")])
+        return opening * 100 + _value(rng, 0) + closing * 100
     kind = rng.randrange(5 if depth else 3)
     if kind == 3:
         return _array(rng, [_value(rng, depth - 1) for _ in range(rng.randrange(3))])
@@ -32,10 +37,14 @@ def _array(rng: random.Random, items: list[str]) -> str:
     return f"[{_space(rng)}{f'{_space(rng)},{_space(rng)}'.join(items)}{_space(rng)}]"
 
 
+def _spelt(rng: random.Random, name: str) -> str:
+    return "".join(f"\\u{ord(letter):04x}" if rng.random() < 0.05 else letter for letter in name)
+
+
 def _object(rng: random.Random, depth: int) -> tuple[str, dict[str, str]]:
     """The text of an object, and the text of each of its values."""
     values = {name: _value(rng, depth) for name in rng.sample([*FIELDS, "ID", "other"], rng.randrange(5))}
-    pairs = (f'{_space(rng)}"{name}"{_space(rng)}:{_space(rng)}{value}' for name, value in values.items())
+    pairs = (f'{_space(rng)}"{_spelt(rng, name)}"{_space(rng)}:{_space(rng)}{value}' for name, value in values.items())
     return "{" + ",".join(pairs) + _space(rng) + "}", values
 
 
@@ -78,6 +87,7 @@ def test_only_whole_arrays_of_objects_are_counted(spark):
     rng = random.Random(2)
     cases = ["", "null", "{}", "[[]]", '["{}"]', "[null]", "[{}][{}]", "[{}],[{}]", "[{}]]", "[{},]", "[{'a':1}]"]
     cases += ['[{"a":NaN}]', '[{"a":01}]', '[{"a":"\t"}]', '[{"a":"\\q"}]', '[{"_end_of_text":"x"}]']
+    cases += ['[{}],[{"_end_of_text":true}]] junk', "[{}] junk", f'[{{"a":{"9" * 1200}}}]']
     for page, _ in _pages(1500):
         place = rng.randrange(len(page))
         cases += [page[:place], page[:place] + page[place + 1 :], page[:place] + rng.choice('[]{}",:x0') + page[place:]]
@@ -85,11 +95,35 @@ def test_only_whole_arrays_of_objects_are_counted(spark):
     assert [row for row in dicts(counted) if row["count"] != _strict_count(row["text"])] == []
 
 
-def test_a_record_too_deep_to_slice_keeps_its_values(spark):
-    deep = {"id": "deep", "nest": json.loads("[" * 200 + '{"a": 1}, {}' + "]" * 200)}
-    page = texts(spark, [json.dumps([{"id": "flat"}, deep, {"id": "last"}])])
-    (records,) = page.select(split_objects(F.col("text"), F.lit(3))).first()
-    assert list(map(json.loads, records)) == [{"id": "flat"}, deep, {"id": "last"}]
+@pytest.mark.parametrize("depth", [30, 5000])
+def test_deep_records_come_out_as_written(spark, depth):
+    nest = '{"a":[' * depth + "{}, {}" + "]}" * depth
+    records = ['{"id":1.10,"x":[{},{}],"id":1.10,"name":' + nest + ',"z":1,"y":true}', '{"\\u0069d": 1.10}', "{}"]
+    text, count = F.col("text"), count_objects(F.col("text"))
+    whole, cut_off = dicts(
+        texts(spark, [f"[{', '.join(records)}]", f'[{",".join(records)},{{"id":"cut']).select(
+            F.when(count > 0, split_objects(text, count)).alias("records"),
+            F.when(count > 0, text_fields_of_each(text, ["id", "name"])).alias("fields"),
+            F.when(count > 0, member_types_of_each(text, count)[0]).alias("types"),
+            leading_objects(text).alias("leading"),
+        )
+    )
+    assert whole["records"] == cut_off["leading"] == records and cut_off["records"] is None
+    assert whole["fields"][:2] == [{"id": "1.10", "name": nest}, {"id": "1.10", "name": None}]
+    assert dict(whole["types"]) == {"id": "DECIMAL", "x": "ARRAY", "name": "OBJECT", "z": "BIGINT", "y": "BOOLEAN"}
+
+
+def test_the_whole_records_before_any_cut_are_recovered(spark):
+    rng, cases = random.Random(3), []
+    for page, objects in _pages(400):
+        cut, end, whole = rng.randrange(len(page)), 0, []
+        for written, _ in objects:
+            end = page.index(written, end) + len(written)
+            whole += [written] * (end <= cut)
+        cases.append((page[:cut], whole))
+    cases += [('[{"a":1} junk, {}', ['{"a":1}']), ("[{},,{}", ["{}"]), ('[{},{"a":01},{}', ["{}"]), ("[1,{}", [])]
+    found = texts(spark, (text for text, _ in cases)).select(leading_objects(F.col("text")).alias("records"))
+    assert [row["records"] for row in dicts(found)] == [whole for _, whole in cases]
 
 
 def test_very_long_values_are_read_whole(spark):
@@ -109,6 +143,10 @@ def test_the_last_value_of_a_repeated_name_counts(spark):
 
 def test_a_name_repeated_inside_a_value_costs_no_other_value(spark):
     page = texts(spark, ['[{"n": -1e3, "odd": {"a": 1, "a": 2}, "s": "1", "none": null}, {}, {"list": [{"b": true}]}]'])
-    (parsed,) = page.select(F.to_json(members_of_each(F.col("text"), F.lit(3)))).first()
-    first = {"n": -1000, "odd": '{"a":1,"a":2}', "s": "1", "none": None}
+    text = F.col("text")
+    parsed, types = page.select(
+        F.to_json(F.transform(split_objects(text, F.lit(3)), members)), member_types_of_each(text, F.lit(3))
+    ).first()
+    first = {"n": -1000, "odd": '{"a": 1, "a": 2}', "s": "1", "none": None}
     assert json.loads(parsed) == [first, {}, {"list": [{"b": True}]}]
+    assert types == [{"n": "DOUBLE", "odd": "OBJECT", "s": "STRING", "none": "VOID"}, {}, {"list": "ARRAY"}]

@@ -113,15 +113,27 @@ def test_fields_that_nobody_declared_get_typed_columns(spark, lake):
     assert json.loads(three["other_fields"]) == clashing
 
 
-def test_fields_beyond_the_schema_are_kept_as_json(spark, lake, monkeypatch):
+def test_fields_beyond_the_schema_are_kept_as_json(spark, lake):
     page = [listing("1", common=1, rare=[2]), listing("2", common=3)]
     transform.build_silver(raw(spark, page), lake.silver, added=StructType())
     kept = read_silver(spark, lake.silver).select("other_fields")
     assert bag(kept) == bag([['{"common":1,"rare":[2]}'], ['{"common":3}']])
-    monkeypatch.setattr(schemas, "MAX_INFERRED_COLUMNS", 1)
+
+
+def test_the_rarest_of_many_fields_is_inferred_like_the_commonest(spark):
+    common = {f"field_{number:03}": number for number in range(500)}
+    inferred = schemas.infer_added_fields(raw(spark, [common, common | {"rare": [2]}]), known=StructType())
+    assert inferred.names == [*common, "rare"] and inferred["rare"].dataType.simpleString() == "array<bigint>"
+
+
+@pytest.mark.parametrize("depth", [30, 990, 3000])
+def test_a_deep_field_merges_no_ids_and_is_not_lost(spark, lake, depth):
+    rest, nest = json.dumps(listing("x"))[len('{"id": "x"') : -1], '{"a":' * depth + "7" + "}" * depth
+    page = f'[{{"id":1.10{rest},"x":[{{}},{{}}],"h":{nest}}},{{"id":1.1{rest}}}]'
     transform.build_silver(raw(spark, page), lake.silver)
-    kept = read_silver(spark, lake.silver).select("common", "other_fields")
-    assert bag(kept) == bag([(1, '{"rare":[2]}'), (3, None)])
+    stored = read_silver(spark, lake.silver)
+    as_text = F.col("h") if dict(stored.dtypes)["h"] == "string" else F.to_json("h")
+    assert bag(stored.select("id", as_text)) == bag([("1.10", nest), ("1.1", None)])
 
 
 def test_required_fields_and_dimensions_are_parameters(spark, lake):
