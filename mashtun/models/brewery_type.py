@@ -1,20 +1,21 @@
-"""A brewery's type, guessed from its name and from which details it gives, by naive Bayes."""
+"""A brewery's type, guessed from its name and from which details it gives, by naive Bayes.
+
+The model is a table of counts per clue and type that is joined, so there may be any number of words and types.
+"""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mashtun.functions.text import is_filled, non_empty, words
-
-# Bounds on the size of the model. Rarer words are passed over, and rarer types are never the guess.
-MAX_WORDS = 5000
-MAX_TYPES = 100
+from mashtun.operators.joins import attach
 
 # A word must be in this many names to say more about a type than about one brewery.
 MIN_NAMES_PER_WORD = 3
 
+SMOOTHING = 0.5
+
+# Every listing has this clue, so its counts are the sizes of the types. No word can look like it.
+_EVERY_LISTING = "listing="
 _OPTIONAL_DETAILS = ("street", "phone", "website_url", "longitude")
 
 
@@ -27,30 +28,40 @@ def describe(silver: DataFrame) -> DataFrame:
 
 
 def predict_types(rows: DataFrame) -> DataFrame:
-    """Described listings with a `predicted_type` and `confidence` in place of their clues. Reads them four times."""
-    train = rows.where(F.col("split") == "train")
-    commonest = train.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_TYPES)
-    if len(commonest) < 2:
-        guess, confidence = (commonest[0].label, 1.0) if commonest else (None, None)
-        return rows.drop("clues").withColumns(
-            {"predicted_type": F.lit(guess).cast("string"), "confidence": F.lit(confidence).cast("double")}
-        )
-
-    types = F.lit([row.label for row in commonest])
-    min_names = min(MIN_NAMES_PER_WORD, sum(row["count"] for row in commonest))
-    frequent = train.select(F.explode("clues").alias("clue")).groupBy("clue").count().where(F.col("count") >= min_names)
-    # Ordered by name among equals, so that the same rows always give the same model.
-    vocabulary = [row.clue for row in frequent.orderBy(F.desc("count"), "clue").take(MAX_WORDS)]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="clues", outputCol="features")
-    examples = train.withColumn("class", F.array_position(types, F.col("label")) - 1).where(F.col("class") >= 0)
-    model = NaiveBayes(labelCol="class", smoothing=0.5).fit(vectorizer.transform(examples))
-    return model.transform(vectorizer.transform(rows)).select(
-        "id",
-        "split",
-        "label",
-        F.get(types, F.col("prediction").cast("int")).alias("predicted_type"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    """Described listings with a `predicted_type` and `confidence` in place of their clues. Reads them three times."""
+    clues = rows.select("id", F.explode("clues").alias("clue"))
+    weights = _weights(rows.where(F.col("split") == "train"))
+    known = attach(clues, weights.groupBy("clue").agg(F.collect_list("weight").alias("weights")), ["clue"])
+    # Each known clue costs a type its `unseen` weight, and gives back `lift` if it has occurred with that type.
+    each = known.groupBy("id").agg(F.count("*").alias("known_clues"), F.collect_list("weights").alias("weights"))
+    by_type = (
+        each.select("id", "known_clues", F.inline(F.flatten("weights")))
+        .groupBy("id", "known_clues", "type")
+        .agg(F.sum("lift").alias("lift"), F.max("unseen").alias("unseen"))
     )
+    score = F.round(F.col("lift") + (F.col("known_clues") - 1) * F.col("unseen"), 9)
+    scores = F.sort_array(F.collect_list(F.struct(score.alias("score"), "type")), asc=False)
+    ranked = by_type.groupBy("id").agg(scores.alias("scores"))
+    best = F.get("scores", 0)
+    odds = F.aggregate("scores", F.lit(0.0), lambda total, other: total + F.exp(other["score"] - best["score"]))
+    return rows.join(ranked, "id", "left").select(
+        "id", "split", "label", best["type"].alias("predicted_type"), (1 / odds).alias("confidence")
+    )
+
+
+def _weights(train: DataFrame) -> DataFrame:
+    """Per `clue` and type, a `weight` of the `type` and log probabilities. The clue that all have holds the prior."""
+    examples = train.select(F.explode("clues").alias("clue"), F.col("label").alias("type"))
+    counts = examples.groupBy("clue", "type").count()
+    is_prior = F.col("clue") == _EVERY_LISTING
+    telling = counts.groupBy("clue").agg(F.sum("count").alias("names")).where(F.col("names") >= MIN_NAMES_PER_WORD)
+    evidence = attach(counts, telling, ["clue"], "left").where(is_prior | F.col("names").isNotNull())
+    vocabulary = telling.agg(F.greatest(F.count("*"), F.lit(1))).scalar()
+    totals = evidence.groupBy("type").agg(F.sum("count").alias("total"))
+    lift = F.when(is_prior, F.log("count")).otherwise(F.log1p(F.col("count") / SMOOTHING))
+    unseen = F.log(SMOOTHING / (F.col("total") + SMOOTHING * vocabulary))
+    weight = F.struct("type", lift.alias("lift"), unseen.alias("unseen"))
+    return attach(evidence, totals, ["type"]).select("clue", weight.alias("weight"))
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -72,6 +83,6 @@ def accuracy(predictions: DataFrame) -> DataFrame:
 def _clues() -> Column:
     """The distinct words of the name, its last word marked as such, and which details are filled."""
     name = words("name")
-    details = (F.concat(F.lit(f"{field}="), is_filled(field).cast("string")) for field in _OPTIONAL_DETAILS)
+    details = F.concat(F.lit("details="), *(is_filled(field).cast("string") for field in _OPTIONAL_DETAILS))
     ending = F.concat(F.lit("last="), F.try_element_at(name, F.lit(-1)))
-    return F.array_compact(F.array_union(name, F.array(ending, F.lit("listing"), *details)))
+    return F.array_compact(F.array_union(name, F.array(ending, F.lit(_EVERY_LISTING), details)))

@@ -1,17 +1,18 @@
-"""Duplicates that deduplication by id misses, and values that the feeds leave out."""
+"""Duplicates that deduplication by id misses, and values that the feeds leave out.
+
+Each model stores a one-row table `metrics` beside the table `predictions` that its query returns.
+"""
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mashtun.models import brewery_type, duplicate_match, missing_state
+from mashtun.models.results import store_with_metrics
 from mashtun.operators import similar_names, venues
 from mashtun.queries.inputs import bronze_records, silver_stored
 from mashtun.sources.scratch import Scratch
-from mashtun.sources.tables import load_table, spread_if_one_file
-
-log = logging.getLogger(__name__)
+from mashtun.sources.tables import load_table
 
 
 def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,21 +36,21 @@ def venue_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted type for every brewery. Logs the accuracy on held-out rows beside the baseline."""
+    """A predicted type for every brewery. Stores the accuracy on held-out rows beside the baseline."""
     with Scratch(spark, "listings") as scratch:
-        listings = scratch.stage(brewery_type.describe(spread_if_one_file(silver_stored(spark, data_dir))))
-        return _stored_and_rated("brewery type", brewery_type.predict_types(listings), brewery_type.accuracy)
+        listings = scratch.stage(brewery_type.describe(silver_stored(spark, data_dir)))
+        return _stored_and_rated("brewery-type", brewery_type.predict_types(listings), brewery_type.accuracy)
 
 
 def recover_missing_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted state for every id, for the sake of those that lack one. Logs the accuracy on held-out rows."""
+    """A predicted state for every id, for the sake of those that lack one. Stores the accuracy on held-out rows."""
     with Scratch(spark, "listings") as scratch:
         listings = scratch.stage(missing_state.latest_with_split(bronze_records(spark, data_dir)))
         return _stored_and_rated("state", missing_state.predict_states(listings), missing_state.accuracy)
 
 
 def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A match score for every hand-checked pair. Logs the area under the ROC curve on held-out pairs."""
+    """A match score for every hand-checked pair. Stores the area under the ROC curve on held-out pairs."""
     pairs = load_table(spark, data_dir, "reviewed_pairs")
     with Scratch(spark, "pairs") as scratch:
         compared = scratch.stage(duplicate_match.compare_pairs(pairs, bronze_records(spark, data_dir)))
@@ -57,6 +58,4 @@ def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_and_rated(model: str, predictions: DataFrame, rate: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    stored = Scratch(predictions.sparkSession, "predictions").stage(predictions)
-    log.info("%s model: %s", model, rate(stored).first().asDict())
-    return stored
+    return store_with_metrics(predictions, rate, Scratch(predictions.sparkSession, "model").path(model))

@@ -20,11 +20,6 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def spread_if_one_file(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a one-file table before costly work on each, as one task may have to read it all."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if len(rows.inputFiles()) == 1 else rows
-
-
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, in a form that the optimiser drops from any plan."""
     return spark.createDataFrame([], schema).limit(0)
@@ -50,15 +45,20 @@ def read_table(spark: SparkSession, path: str, schema: Schema | None = None) ->
 
 
 def read_partitions(
-    spark: SparkSession, path: str, schema: Schema, column: str, values: Iterable[str], file_format: str = "parquet"
+    spark: SparkSession, path: str, schema: Schema, column: str, values: Iterable[str], **options: str
 ) -> DataFrame:
     """Some partitions of a table, without listing the others. Values that have no folder give no rows."""
     folders = (filesystem.partition_folder(path, column, value) for value in sorted(set(values)))
+    return read_folders(spark, path, schema, folders, **options)
+
+
+def read_folders(spark: SparkSession, path: str, schema: Schema, folders: Iterable[str], **options: str) -> DataFrame:
+    """Those of some folders of a table that exist. They hold Parquet, unless the options name another `format`."""
     present = [filesystem.literal(folder) for folder in folders if filesystem.exists(spark, folder)]
     if not present:
         return empty_table(spark, schema)
     with listing_in_few_tasks(spark):
-        return spark.read.format(file_format).schema(schema).option("basePath", path).load(present)
+        return spark.read.load(present, schema=schema, basePath=path, **{"format": "parquet"} | options)
 
 
 def write_and_measure(rows: DataFrame, path: str, *metrics: Column) -> dict:
