@@ -2,6 +2,9 @@
 
 A change set has one row per id: its `action`, and the row's other columns `before` and `after` as structs,
 null where there is no such row. Both sides are unique by id before they meet, so the joins cannot be skewed.
+
+Where silver's rows carry versions, a record changes nothing unless it is the newer one. The change set then also
+has `new_version`, which a row takes on even if it is 'unchanged', so that no older record can replace it later.
 """
 
 from collections.abc import Sequence
@@ -15,6 +18,7 @@ from mashtun.functions.text import as_column
 from mashtun.operators.cleaning import is_valid
 from mashtun.operators.dedup import newest_valid
 from mashtun.operators.joins import stack, with_ids_in
+from mashtun.operators.pages import is_newer, parsed_version
 
 # The actions that leave silver different from how it was.
 EFFECTIVE_ACTIONS = ("inserted", "updated", "deleted")
@@ -22,19 +26,20 @@ EFFECTIVE_ACTIONS = ("inserted", "updated", "deleted")
 
 def upsert_changes(stored: DataFrame, records: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
     """The change set of every id with a valid record: 'inserted', or 'updated' or 'unchanged' in `fields`."""
-    incoming = _packed(newest_valid(records, fields), fields, "after")
+    incoming = newest_valid(records, fields).select("id", _values(fields).alias("after"), parsed_version())
     before, after = F.col("before"), F.col("after")
     action = F.when(before.isNull(), "inserted").when(before == after, "unchanged").otherwise("updated")
-    known = _packed(with_ids_in(stored, records), fields, "before")
-    return incoming.join(known, "id", "left").withColumn("action", action)
+    changes = incoming.join(_stored_rows(with_ids_in(stored, records), fields), "id", "left")
+    return _unless_outdated(changes.withColumn("action", action))
 
 
 def newer_version_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The change set of versioned silver rows, one per id. A row that is not the newer one is 'unchanged'."""
-    before, after = F.col("before"), F.col("after")
-    action = (
-        F.when(before.isNull(), "inserted").when(before[VERSION] >= after[VERSION], "unchanged").otherwise("updated")
-    )
+    """The change set of versioned silver rows, one per id. A row that is not the newer one is 'unchanged'.
+
+    The action is null if the stored row has no version, as nothing can then be said.
+    """
+    before, newer = F.col("before"), is_newer(F.col("after")[VERSION], F.col("before")[VERSION])
+    action = F.when(before.isNull(), "inserted").when(newer, "updated").when(~newer, "unchanged")
     known = _packed(with_ids_in(stored, incoming), [*PLACE, VERSION], "before")
     return _packed(incoming, incoming.columns, "after").join(known, "id", "left").withColumn("action", action)
 
@@ -42,24 +47,48 @@ def newer_version_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def sync_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The change set that makes silver hold exactly the ids that the latest run lists, valid or not.
 
-    It covers every stored id. Without any run, nothing is known to be gone and nothing is deleted.
+    It covers every stored id. Without any run, nothing is known to be gone and nothing is deleted. Neither is a
+    row whose version is later than that run.
     """
     newest = F.max(F.when(is_valid(), F.struct(*RUN_ORDER, _values(SOURCE_FIELDS).alias("row"))))
-    seen = records.groupBy("id").agg(F.max("run_ts").alias("last_seen"), newest["row"].alias("incoming"))
+    seen = records.groupBy("id").agg(F.max("run_ts").alias("last_seen"), newest.alias("newest"))
+    seen = seen.select("id", "last_seen", "newest.*").withColumn(VERSION, parsed_version())
     latest_run = records.agg(F.max("run_ts")).scalar()
-    before, incoming = F.col("before"), F.col("incoming")
+    before, incoming = F.col("before"), F.col("row")
+    is_later = F.col("old_version")["at"] > latest_run if VERSION in stored.columns else F.lit(False)
     action = (
-        F.when(~F.col("last_seen").eqNullSafe(latest_run), F.when(before.isNotNull(), "deleted"))
+        F.when(is_later, "unchanged")
+        .when(~F.col("last_seen").eqNullSafe(latest_run), F.when(before.isNotNull(), "deleted"))
         .when(before.isNull(), F.when(incoming.isNotNull(), "inserted"))
         .when(incoming != before, "updated")
         .otherwise("unchanged")
     )
-    return (
-        seen.join(_packed(stored, SOURCE_FIELDS, "before"), "id", "full")
+    changes = (
+        seen.join(_stored_rows(stored, SOURCE_FIELDS), "id", "full")
         .withColumn("action", action)
         .where(F.col("action").isNotNull())
         .withColumn("after", F.when(F.col("action") != "deleted", F.coalesce(incoming, before)))
-        .select("id", "action", "before", "after")
+        .withColumn(VERSION, F.when(incoming.isNotNull(), F.col(VERSION)))
+    )
+    return _unless_outdated(changes)
+
+
+def _stored_rows(stored: DataFrame, fields: Sequence[str]) -> DataFrame:
+    version = [F.col(VERSION).alias("old_version")] if VERSION in stored.columns else []
+    return stored.select("id", _values(fields).alias("before"), *version)
+
+
+def _unless_outdated(changes: DataFrame) -> DataFrame:
+    """Take back the updates whose record is no newer than the stored row, if that has a version."""
+    if "old_version" not in changes.columns:
+        return changes.select("id", "action", "before", "after")
+    is_outdated = ~is_newer(F.col(VERSION), F.col("old_version")) & (F.col("action") != "deleted")
+    return changes.select(
+        "id",
+        F.when(is_outdated, "unchanged").otherwise(F.col("action")).alias("action"),
+        "before",
+        F.when(is_outdated, F.col("before")).otherwise(F.col("after")).alias("after"),
+        F.when(is_outdated, None).otherwise(F.col(VERSION)).alias("new_version"),
     )
 
 

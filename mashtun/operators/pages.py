@@ -108,6 +108,19 @@ def record_version(origin: Column, position: Column) -> Column:
     return origin.withField("position", position).alias(VERSION)
 
 
+def parsed_version() -> Column:
+    """The version of a parsed record, which is known only by the time of its run and its `seq`."""
+    origin = _origin(True, F.col("run_ts"), F.col("seq"), F.lit(None), F.lit(None))
+    return record_version(origin, F.lit(None).cast("int"))
+
+
+def is_newer(version: Column, other: Column) -> Column:
+    """Whether one version is newer than another. A parsed record goes by its time against any raw one."""
+    differ_in_form = version["position"].isNull() != other["position"].isNull()
+    by_time = differ_in_form & (version["at"] != other["at"])
+    return F.when(by_time, version["at"] > other["at"]).otherwise(version > other)
+
+
 def files_as_pages(files: DataFrame) -> DataFrame:
     """Page files as rows of `origin`, `record_count` and `records`. A corrupt file holds one null record."""
     records = F.when(is_corrupt(), F.array(F.lit(None))).otherwise(split_objects(array_text(), F.col("objects")))

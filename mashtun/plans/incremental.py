@@ -53,20 +53,30 @@ def merge_raw_records(records: DataFrame, silver_path: str) -> None:
         raise MashtunError(f"the rows of {silver_path} have no version; rebuild it from bronze first")
     with Scratch(spark, "merge") as scratch:
         incoming = silver_rows(scratch.stage(survivors), added_fields_of(stored.schema))
-        apply_to_silver(scratch.stage(newer_version_changes(stored, incoming)), stored, silver_path)
+        undecided = F.count_if(F.col("action").isNull()).alias("undecided")
+        changes, figures = scratch.stage_and_measure(newer_version_changes(stored, incoming), undecided)
+        if figures["undecided"]:
+            raise MashtunError(f"{figures['undecided']} rows of {silver_path} have no version; rebuild it from bronze")
+        apply_to_silver(changes, stored, silver_path)
 
 
 def apply_to_silver(changes: DataFrame, stored: DataFrame, silver_path: str) -> None:
-    """Rewrite the locations that a stored change set takes rows from or brings rows to, and no others."""
-    effective = changes.where(F.col("action").isin(*EFFECTIVE_ACTIONS))
+    """Rewrite the locations in which a stored change set adds, changes, removes or confirms rows, and no others."""
+    is_effective, has_versions = F.col("action").isin(*EFFECTIVE_ACTIONS), "new_version" in changes.columns
+    relevant = changes.where(is_effective | F.col("new_version").isNotNull() if has_versions else is_effective)
     ends = F.array(*(location_key(F.col(side)["country"], F.col(side)["state"]) for side in ("before", "after")))
-    # One value per folder to be rewritten.
-    touched = {row[0] for row in effective.select(F.explode(F.array_compact(ends))).distinct().collect()}
+    # One value per folder to be rewritten, which is what Spark's own list of partitions holds too.
+    touched = {row[0] for row in relevant.select(F.explode(F.array_compact(ends))).distinct().collect()}
     if not touched:
         return
-    staying = stored.where(F.col(LOCATION).isin(*touched)).join(effective, "id", "left_anti")
-    arriving = effective.where(F.col("action") != "deleted").select("id", "after.*")
-    silver.rewrite_locations(stack(staying, arriving), silver_path, touched)
+    stamp = ["new_version"] if has_versions else []
+    verdicts = relevant.select("id", is_effective.alias("_goes"), *stamp)
+    staying = stored.where(F.col(LOCATION).isin(*touched)).join(verdicts, "id", "left")
+    arriving = relevant.where(is_effective & (F.col("action") != "deleted")).select("id", "after.*", *stamp)
+    rows = stack(staying.where(~F.col("_goes").eqNullSafe(True)).drop("_goes"), arriving)
+    if has_versions:
+        rows = rows.withColumn(VERSION, F.coalesce("new_version", VERSION)).drop("new_version")
+    silver.rewrite_locations(rows, silver_path, touched)
 
 
 def apply_to_gold(changes: DataFrame, lake: Lake, batch_id: str) -> DataFrame:

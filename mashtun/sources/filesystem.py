@@ -75,9 +75,10 @@ def partition_folder(table: str, column: str, value: str) -> str:
     return f"{table}/{column}={escape(value)}"
 
 
-def partition_values(spark: SparkSession, table: str, column: str) -> set[str]:
-    """The values that have a folder directly under a table, whether or not it holds rows."""
-    names = (folder.getPath().getName() for folder in _partition_folders(spark, table, column))
+def partition_values(spark: SparkSession, table: str, column: str, holding: str | None = None) -> set[str]:
+    """The values that have a folder directly under a table, with or without rows, or one `holding` a certain file."""
+    found = [entry.getPath() for entry in _partition_folders(spark, table, column, f"*/{holding}" if holding else "*")]
+    names = ((path.getParent() if holding else path).getName() for path in found)
     return {unquote(name.removeprefix(f"{column}=")) for name in names}
 
 
@@ -94,3 +95,10 @@ def _partition_folders(spark: SparkSession, table: str, column: str, glob: str =
 def literal(path: str) -> str:
     """A path in the form that Spark's readers take literally instead of as a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def not_starting_with(prefix: str) -> str:
+    """A glob for the visible names that do not start with a prefix of ordinary characters."""
+    shorter = (prefix[:length] for length in range(1, len(prefix)))
+    differing = (f"{prefix[:place]}[^{prefix[place]}]*" for place in range(1, len(prefix)))
+    return "{" + ",".join([f"[^{prefix[0]}._]*", *shorter, *differing]) + "}"

@@ -27,14 +27,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new folder under the shared folder.
+    """A new folder under the shared folder, or under `parent`.
 
     Used in a `with` block, it is removed at the end. Otherwise it stays, for results that are read lazily.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
         self._spark = spark
-        self._folder = filesystem.qualified(spark, f"{shared_folder(spark)}/mashtun-{purpose}-{uuid.uuid4().hex}")
+        self.name = f"mashtun-{purpose}-{uuid.uuid4().hex}"
+        self._folder = filesystem.qualified(spark, f"{parent or shared_folder(spark)}/{self.name}")
         self._tables = 0
 
     def __enter__(self) -> Self:

@@ -30,6 +30,8 @@ _UNUSABLE = r"\x00|(?:\A__HIVE_DEFAULT_PARTITION__|\._COPYING_)(?![\s\S])"
 _DIGEST = "sha256-"
 
 _JOURNAL = "_merge_journal"
+_STAGING = "_merge_rows"
+_EMPTIED = "_emptied"
 _CONCURRENT_WRITES = 8
 
 
@@ -44,8 +46,11 @@ def read_silver(spark: SparkSession, path: str, schema: StructType | None = None
     if schema is None and not has_locations(spark, path):
         schema = BASE_SCHEMA
     rows = tables.read_table(spark, path, schema)
-    # Without digests the column is left as Spark reads it, so that filters on it skip folders.
-    return _with_keys(rows) if filesystem.has_partitions(spark, path, LOCATION, f"{_DIGEST}*") else rows
+    if LOCATION not in rows.columns or not filesystem.has_partitions(spark, path, LOCATION, f"{_DIGEST}*"):
+        return rows
+    # All other folders keep the column as Spark reads it, so that filters on it still skip them.
+    is_key = F.col(LOCATION).contains("_")
+    return rows.where(is_key).unionByName(_with_keys(rows.where(~is_key | is_key.isNull())))
 
 
 def read_locations(spark: SparkSession, path: str, keys: Iterable[str], schema: StructType = BASE_SCHEMA) -> DataFrame:
@@ -61,8 +66,9 @@ def folder_name(key: str) -> str:
 
 
 def folder_names(spark: SparkSession, path: str) -> set[str]:
-    """What the table has folders for."""
-    return filesystem.partition_values(spark, path, LOCATION)
+    """What the table has folders for, apart from those that a merge has emptied and marked as such."""
+    emptied = filesystem.partition_values(spark, path, LOCATION, holding=_EMPTIED)
+    return filesystem.partition_values(spark, path, LOCATION) - emptied
 
 
 def has_locations(spark: SparkSession, path: str) -> bool:
@@ -73,15 +79,17 @@ def has_locations(spark: SparkSession, path: str) -> bool:
 def rewrite_locations(rows: DataFrame, path: str, keys: Iterable[str]) -> None:
     """Make `rows` the whole content of some locations, leaving all other folders as they are.
 
-    Folders cannot be swapped all at once, so the new content is first stored elsewhere and noted in a
-    journal. If the swap is cut short, readers refuse the table and `finish_rewrite` completes it.
+    Folders cannot be swapped all at once, so the new content is first stored in a hidden folder of the table and
+    noted in a journal. If the swap is cut short, readers refuse the table, and `finish_rewrite` completes it with
+    nothing but what the table holds.
     """
     spark = rows.sparkSession
-    scratch = Scratch(spark, "rewrite")
+    scratch = Scratch(spark, "rewrite", parent=f"{path}/{_STAGING}")
     staged = scratch.path("rows")
     # The set is no larger than the list of folders that Spark itself keeps while writing.
     filled = tables.write_and_measure(_filed(rows), staged, F.collect_set(LOCATION).alias("folders"))["folders"]
-    entry = {"rows": staged, "emptied": sorted(set(map(folder_name, keys)).difference(filled))}
+    emptied = sorted(set(map(folder_name, keys)).difference(filled))
+    entry = {"rows": f"{_STAGING}/{scratch.name}/rows", "emptied": emptied}
     filesystem.write_note(spark, f"{path}/{_JOURNAL}", json.dumps(entry))
     finish_rewrite(spark, path)
     scratch.discard()
@@ -92,13 +100,15 @@ def finish_rewrite(spark: SparkSession, path: str) -> None:
     entry = _pending_rewrite(spark, path)
     if entry is None:
         return
-    rows = tables.read_table(spark, entry["rows"])
+    rows = tables.read_table(spark, f"{path}/{entry['rows']}")
     tables.replace_partitions(rows, path, [LOCATION])
-    # A location that has lost all its rows is rewritten like any other, to a file without rows.
+    # A location that has lost all its rows is rewritten to a file without rows, and marked until it has rows again.
     no_rows = rows.drop(LOCATION).limit(0)
     folders = [filesystem.partition_folder(path, LOCATION, name) for name in entry["emptied"]]
     with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
         list(pool.map(lambda folder: tables.replace_table(no_rows, folder), folders))
+    for folder in folders:
+        filesystem.write_note(spark, f"{folder}/{_EMPTIED}", "")
     filesystem.write_note(spark, f"{path}/{_JOURNAL}", "")
 
 

@@ -2,13 +2,15 @@ import json
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
-from mashtun.errors import IncompleteTableError
-from mashtun.fields import LOCATION
+from mashtun.errors import IncompleteTableError, MashtunError
+from mashtun.fields import LOCATION, VERSION
 from mashtun.operators.counting import count_by
 from mashtun.operators.pages import files_as_pages, raw_records
 from mashtun.plans import incremental
 from mashtun.plans.transform import build_gold, build_silver
+from mashtun.plans.validate import check_partitions
 from mashtun.sources import gold, tables
 from mashtun.sources.silver import read_silver, write_silver
 from tests.support import bag, data_files, day, listing, page_file, record, table
@@ -43,6 +45,11 @@ def records(spark, lake):
     return table(spark, "bronze_records", RECORDS)
 
 
+def landed(spark, number: int, *listings: dict):
+    """Raw records from a page file of that day."""
+    return raw_records(files_as_pages(table(spark, "bronze_files", [page_file("page", day(number), listings)])))
+
+
 def as_any_reader_sees_it(spark, lake):
     return bag(spark.read.parquet(lake.silver).select("id", "name", LOCATION))
 
@@ -86,6 +93,48 @@ def test_a_merge_that_is_cut_short_loses_nothing(spark, lake, scratch, records,
     assert as_any_reader_sees_it(spark, lake) == bag(MERGED)
 
 
+def test_a_cut_off_merge_is_finished_from_the_table_alone(spark, lake, scratch, records, monkeypatch, tmp_path):
+    def die(*_) -> None:
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("mashtun.sources.scratch.shared_folder", lambda _: str(tmp_path / "shared"))
+        patch.setattr(tables, "replace_partitions", die)
+        incremental.upsert_silver(records, lake.silver, scratch)
+    assert not (tmp_path / "shared").exists()
+    elsewhere = shutil.copytree(lake.silver, str(tmp_path / "copy"))
+    assert bag(incremental.open_for_merge(spark, elsewhere).select("id", "name", LOCATION)) == bag(MERGED)
+
+
+def test_the_newest_version_wins_through_every_kind_of_write(spark, lake, scratch):
+    def parsed(number: int, **states: str):
+        return table(spark, "bronze_records", (record(1, day(number), key, state=to) for key, to in states.items()))
+
+    def assert_states(**expected: str) -> None:
+        assert bag(read_silver(spark, lake.silver).select("id", "state")) == bag(expected.items())
+        assert check_partitions(spark, lake.silver).count() == len(set(expected.values()))
+
+    build_silver(landed(spark, 5, listing("a", state="Five"), listing("b", seats=3), listing("c")), lake.silver)
+    incremental.upsert_silver(parsed(9, a="Nine", b="Texas"), lake.silver, scratch)
+    assert read_silver(spark, lake.silver).where("id = 'b'").first().seats == 3
+    incremental.upsert_silver(parsed(3, c="Three"), lake.silver, scratch)
+    incremental.merge_raw_records(landed(spark, 7, *(listing(key, state="Five") for key in "abc")), lake.silver)
+    assert_states(a="Nine", b="Texas", c="Five")
+    incremental.sync_silver(parsed(8, a="Eight", d="Eight"), lake.silver, scratch)
+    incremental.merge_raw_records(landed(spark, 1, listing("a"), listing("d")), lake.silver)
+    assert_states(a="Nine", b="Texas", d="Eight")
+    incremental.merge_raw_records(landed(spark, 10, listing("a", state="Ten")), lake.silver)
+    assert_states(a="Ten", b="Texas", d="Eight")
+
+
+def test_a_merge_refuses_a_stored_row_without_a_version(spark, lake, tmp_path):
+    build_silver(landed(spark, 5, listing("a")), str(tmp_path / "versioned"))
+    stored = read_silver(spark, str(tmp_path / "versioned"))
+    write_silver(stored.withColumn(VERSION, F.when(F.col("id") != "a", F.col(VERSION))), lake.silver)
+    with pytest.raises(MashtunError, match="no version"):
+        incremental.merge_raw_records(landed(spark, 1, listing("a")), lake.silver)
+
+
 def test_rows_that_stay_keep_columns_that_the_records_lack(spark, lake, scratch, records):
     write_silver(table(spark, "silver_stored", STORED).selectExpr("*", "1988 AS `since.when`"), lake.silver)
     incremental.upsert_silver(records, lake.silver, scratch)
@@ -94,12 +143,9 @@ def test_rows_that_stay_keep_columns_that_the_records_lack(spark, lake, scratch,
 
 
 def test_a_merged_value_that_does_not_fit_its_column_is_kept_with_the_other_fields(spark, lake):
-    def landed(number: int, *listings: dict):
-        return raw_records(files_as_pages(table(spark, "bronze_files", [page_file("page", day(number), listings)])))
-
-    build_silver(landed(1, listing("1", seats=10, owner={"age": 40})), lake.silver)
+    build_silver(landed(spark, 1, listing("1", seats=10, owner={"age": 40})), lake.silver)
     misfits = {"seats": 1.5, "owner": {"age": 41, "name": "Kim"}, "founded": "1988"}
-    later = landed(2, listing("2", **misfits), listing("3", seats=30, owner={"age": None}, founded=None))
+    later = landed(spark, 2, listing("2", **misfits), listing("3", seats=30, owner={"age": None}, founded=None))
     incremental.merge_raw_records(later, lake.silver)
     stored = {row.id: row for row in read_silver(spark, lake.silver).collect()}
     assert {key: row.seats for key, row in stored.items()} == {"1": 10, "2": None, "3": 30}
