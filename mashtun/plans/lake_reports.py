@@ -7,7 +7,7 @@ from mashtun.operators import coordinates, counting, feed_health, history, quali
 from mashtun.operators.pages import parse_records
 from mashtun.operators.similar_names import similar_name_pairs
 from mashtun.sources import bronze, silver
-from mashtun.sources.page_files import read_page_files
+from mashtun.sources.page_files import empty_page_files, read_page_files
 from mashtun.sources.scratch import Scratch
 
 _ON_PAGE_FILES = (feed_health.audit_page_files, schemas.infer_field_types, schemas.schema_drift)
@@ -55,7 +55,7 @@ def run_report(spark: SparkSession, lake: Lake, name: str, scratch: Scratch) ->
     """
     report = REPORTS[name]
     if report in _ON_PAGE_FILES:
-        return report(read_page_files(spark, lake.bronze))
+        return report(read_page_files(spark, lake.bronze).unionByName(empty_page_files(spark, lake.bronze)))
     if report in _ON_RECORDS:
         return report(scratch.stage(parse_records(bronze.read_records(spark, lake.bronze))))
     return report(silver.read_silver(spark, lake.silver, silver.BASE_SCHEMA))

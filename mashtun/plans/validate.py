@@ -23,21 +23,15 @@ log = logging.getLogger(__name__)
 _PROFILE_SCHEMA = "layer string, records long, columns long, partitions long, passed boolean"
 
 
-def profile_layers(
-    spark: SparkSession, lake: Lake, count_columns: bool = True, bronze_records: DataFrame | None = None
-) -> DataFrame:
+def profile_layers(spark: SparkSession, lake: Lake, count_bronze: Callable[[], DataFrame] | None = None) -> DataFrame:
     """One row per layer: its `records`, bronze's `columns`, silver's `partitions`, and whether it `passed`.
 
-    A layer that is missing, half-written or unreadable has 0 records. Counting bronze's columns means looking
-    into every record, so it can be left out. Pass `bronze_records` if bronze is a table outside the lake.
+    A layer that is missing, half-written or unreadable has 0 records. Bronze is measured by looking into every
+    record, unless `count_bronze` knows a cheaper way to one row of `records` and, if it can tell, `columns`.
     """
 
     def measure_bronze() -> DataFrame:
-        if bronze_records is not None:
-            return row_count(bronze_records).withColumn("columns", F.lit(len(bronze_records.columns)))
-        if count_columns:
-            return profile_raw_records(bronze.read_records(spark, lake.bronze))
-        return bronze.count_records(spark, lake.bronze).withColumn("columns", F.lit(None))
+        return count_bronze() if count_bronze else profile_raw_records(bronze.read_records(spark, lake.bronze))
 
     def measure_silver() -> DataFrame:
         sizes = count_by(silver.read_silver(spark, lake.silver, silver.BASE_SCHEMA), [LOCATION])
@@ -54,6 +48,11 @@ def profile_layers(
     return constant_table(spark, layers, _PROFILE_SCHEMA)
 
 
+def table_size(records: DataFrame) -> DataFrame:
+    """The `records` and `columns` of a bronze layer that is a table outside the lake."""
+    return row_count(records).withColumn("columns", F.lit(len(records.columns)))
+
+
 def _measured(layer: str, measure: Callable[[], DataFrame], **if_unreadable: int) -> dict:
     try:
         (row,) = measure().collect()
@@ -93,7 +92,7 @@ def enforce_gate(profile: DataFrame) -> None:
 def check_partitions(spark: SparkSession, silver_path: str) -> DataFrame:
     """The sizes of silver's locations, after checking that each row is in its own key's folder.
 
-    Raises if a row is not, or if a folder holds no row. Merges can leave such folders; a rebuild never does.
+    Raises if a row is not, or if a folder holds no row and is not one that a merge has marked as emptied.
     """
     stored = silver.read_silver(spark, silver_path, silver.BASE_SCHEMA)
     # One row per folder, unless rows have strayed; those are counted rather than listed.

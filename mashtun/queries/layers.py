@@ -127,7 +127,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver and gold from the parsed records, and return the gate's report on them."""
     records, lake = bronze_records(spark, data_dir), new_lake(spark)
     run_stages(spark, lake, record_stages(records, lake), "first", _AT_ONCE)
-    return run_gate(spark, lake, strict=False, bronze_records=records)
+    return run_gate(spark, lake, strict=False, count_bronze=lambda: validate.table_size(records))
 
 
 def partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:

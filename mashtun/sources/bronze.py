@@ -11,24 +11,29 @@ compacted, a page file is read from its copy, and the original may be retired:
     <root>/_compacted/records/ingest_date=YYYYMMDD/part-*.parquet
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mashtun.functions.dates import date_stamp
+from mashtun.functions.json_text import ANY_SIZE
 from mashtun.functions.numbers import total
 from mashtun.operators.pages import file_origin, files_as_pages, landed_origin, raw_records, record_version
 from mashtun.sources import filesystem
 from mashtun.sources.page_files import file_stream, read_page_files, stream_page_files
-from mashtun.sources.tables import read_partitions, read_table, replace_partitions
+from mashtun.sources.tables import read_folders, read_partitions, read_table, replace_partitions
 
 # Reading the records as strings makes Spark hand over the text of each one unparsed.
 _LINE_SCHEMA = "run_id long, run_ts timestamp, page int, attempt int, record_count int, records array<string>"
 _LANDED_SCHEMA = f"{_LINE_SCHEMA}, ingest_date string, load string"
+_LINE_FORMAT = {"format": "json", **ANY_SIZE}
 _COPY_SCHEMA = "path string, written_at timestamp, position int, record string"
 _TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# A backlog of page files is worked off in batches of about this size.
+BATCH_BYTES = 64 << 30
+
 # What tells one page file from another.
 FILE_KEY = ["path", "written_at"]
 
@@ -60,7 +65,7 @@ def land_pages(pages: DataFrame, root: str, load: str) -> None:
 def read_landed_pages(spark: SparkSession, root: str, dates: Iterable[str] | None = None) -> DataFrame:
     """The whole pages that ingestion has landed, on all ingest dates or only the given ones."""
     dates = filesystem.partition_values(spark, root, "ingest_date") if dates is None else dates
-    return _whole_pages(read_partitions(spark, root, _LANDED_SCHEMA, "ingest_date", dates, "json"))
+    return _whole_pages(read_partitions(spark, root, _LANDED_SCHEMA, "ingest_date", dates, **_LINE_FORMAT))
 
 
 def read_compacted(spark: SparkSession, records_path: str) -> DataFrame:
@@ -77,32 +82,51 @@ def read_records(spark: SparkSession, root: str) -> DataFrame:
 def count_records(spark: SparkSession, root: str) -> DataFrame:
     """One row with the number of `records` under the root. No page is split to count it."""
     copies = read_compacted(spark, compaction_folders(root)[0])
-    counts = _pages_besides(copies, root).select("record_count").union(copies.select(F.lit(1)))
-    return counts.agg(total("record_count").alias("records"))
+    return _total_records(_pages_besides(copies, root).select("record_count").union(copies.select(F.lit(1))))
+
+
+def count_file_records(spark: SparkSession, root: str) -> DataFrame:
+    """`count_records` for page files and their copies alone."""
+    copies = read_compacted(spark, compaction_folders(root)[0])
+    pages = files_as_pages(_files_besides(copies, root))
+    return _total_records(pages.select("record_count").union(copies.select(F.lit(1))))
+
 
+def list_loads(spark: SparkSession, root: str, date: str) -> list[str]:
+    """The folders of the loads under one ingest date. A load appears whole, and does not change afterwards."""
+    folder = filesystem.partition_folder(root, "ingest_date", date)
+    loads = filesystem.partition_values(spark, folder, "load")
+    return [filesystem.partition_folder(folder, "load", load) for load in sorted(loads)]
 
-def read_latest_records(spark: SparkSession, root: str) -> DataFrame:
-    """The raw records that were landed under the latest ingest date."""
-    latest = sorted(filesystem.partition_values(spark, root, "ingest_date"))[-1:]
-    return raw_records(_with_origin(read_landed_pages(spark, root, latest)))
 
+def read_loads(spark: SparkSession, root: str, loads: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The raw records in some loads' folders, and one row with the number of `records` that were landed there."""
+    landed = _with_origin(_whole_pages(read_folders(spark, root, _LANDED_SCHEMA, loads, **_LINE_FORMAT)))
+    strays = files_as_pages(read_page_files(spark, root, loads))
+    return raw_records(landed.unionByName(strays)), _total_records(landed)
 
-def stream_records(spark: SparkSession, root: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """`read_records` as a stream of the files that appear. A page file's records come again when it is compacted."""
-    loads = f"{filesystem.literal(root)}/ingest_date=*/load=*"
+
+def stream_file_records(spark: SparkSession, root: str, max_bytes_per_batch: int | None = BATCH_BYTES) -> DataFrame:
+    """The raw records of page files as they appear. Those of a file come again when it is compacted."""
     dates = f"{filesystem.literal(compaction_folders(root)[0])}/ingest_date=*"
     files = stream_page_files(spark, root, max_bytes_per_batch)
-    lines = file_stream(spark, max_bytes_per_batch).schema(_LINE_SCHEMA).json(loads)
     copies = file_stream(spark, max_bytes_per_batch).schema(_COPY_SCHEMA).parquet(dates)
-    pages = files_as_pages(files).unionByName(_with_origin(_whole_pages(lines)))
-    return raw_records(pages).unionByName(_with_version(copies))
+    return raw_records(files_as_pages(files)).unionByName(_with_version(copies))
 
 
 def _pages_besides(copies: DataFrame, root: str) -> DataFrame:
     """The landed pages and the page files that have no copy, with their `origin`, `record_count` and `records`."""
-    spark = copies.sparkSession
-    files = read_page_files(spark, root).join(copies.select(FILE_KEY).distinct(), FILE_KEY, "left_anti")
-    return files_as_pages(files).unionByName(_with_origin(read_landed_pages(spark, root)))
+    landed = _with_origin(read_landed_pages(copies.sparkSession, root))
+    return files_as_pages(_files_besides(copies, root)).unionByName(landed)
+
+
+def _files_besides(copies: DataFrame, root: str) -> DataFrame:
+    compacted = copies.select(FILE_KEY).distinct() if copies.inputFiles() else None
+    return read_page_files(copies.sparkSession, root, skip=compacted)
+
+
+def _total_records(pages: DataFrame) -> DataFrame:
+    return pages.agg(total("record_count").alias("records"))
 
 
 def _whole_pages(lines: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from posixpath import dirname
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -21,34 +21,62 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-# The files that ingestion lands under the same root; `bronze` reads those.
-_LANDED_FILE = r"/ingest_date=[0-9]{8}/load=[^/]+/[^/]+\z"
+# The files that ingestion lands under the same root; `bronze` reads those. No restored file has such a name.
+LANDED_FOLDERS = "ingest_date="
+_LANDED_FILE = rf"/{LANDED_FOLDERS}[0-9]{{8}}/load=[^/]+/part-[0-9]+-[0-9a-f-]{{36}}\.c[0-9]+\.txt\z"
 
 # Object stores cannot set a modification time, so a restored file carries its own in its name.
 _STAMP = "@written="
 _STAMPED = rf"{_STAMP}(-?[0-9]+)((?:\.json)?)\z"
 
-# What would hide a restored file from Spark, leave the root or read as a glob.
-_UNSAFE = re.compile(r"[%:@\\*?\[\]{}\x00-\x1f]|(?<![^/])[/._]|\.(?=_COPYING_)")
+# A name that is too long for a file system goes on in a folder below, after this mark.
+_CONTINUED = "@/@"
+_NAME_BYTES = 200
 
+# What would hide a restored file from Spark, leave the root, read as a glob or pass for a partition.
+_UNSAFE = re.compile(r"[%:@=\\*?\[\]{}\x00-\x1f]|(?<![^/])[/._]|\.(?=_COPYING_)")
 
-def read_page_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per page file under `root`: its relative `path`, `written_at` and `content`.
 
-    As always in Spark, files of zero bytes and names that start with `.` or `_` are passed over.
+def read_page_files(
+    spark: SparkSession, root: str, folders: Sequence[str] | None = None, skip: DataFrame | None = None
+) -> DataFrame:
+    """One row per page file under `root`, or some `folders` in it: its relative `path`, `written_at` and `content`.
+
+    Files whose `path` and `written_at` are in `skip` are not opened. As always in Spark, files of zero bytes
+    (see `empty_page_files`) and names that start with `.` or `_` are passed over.
     """
-    if not filesystem.exists(spark, root):
-        return empty_table(spark, "path string, written_at timestamp, content string")
-    with listing_in_few_tasks(spark):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(filesystem.literal(root))
+    files = _load(spark, [root] if folders is None else folders)
+    if skip is not None:
+        # These are file names, of which Spark's own listing holds more. A join would have to move the contents.
+        keys = _as_page_files(files, root, F.col("path").alias("location")).drop("content")
+        files = _load(spark, [row.location for row in keys.join(skip, ["path", "written_at"], "left_anti").collect()])
     return _as_page_files(files, root)
 
 
+def empty_page_files(spark: SparkSession, root: str) -> DataFrame:
+    """The page files of zero bytes, such as a failed write leaves: they are in Spark's listing but not in its scan.
+
+    Their `written_at` is null unless their name tells it.
+    """
+    files = _load(spark, [root])
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    # The listing spells a local path with an empty authority and with escapes, and the scan does neither.
+    unescaped = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    paths = listed.select(F.regexp_replace(unescaped, r"\A(\w+):///", "$1:/").alias("path"))
+    unread = paths.where(~F.col("path").rlike(_LANDED_FILE)).join(files.select("path"), "path", "left_anti")
+    no_more = {"modificationTime": F.lit(None).cast("timestamp"), "content": F.lit(b"")}
+    return _as_page_files(unread.withColumns(no_more), root)
+
+
 def stream_page_files(spark: SparkSession, root: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """`read_page_files` as a stream of the files that appear. The root is created if it is not there yet."""
+    """`read_page_files` as a stream of the files that appear. The root is created if it is not there yet.
+
+    The folders of landed loads are not even listed, as there are more of them every day.
+    """
     filesystem.make_folder(spark, root)
     reader = file_stream(spark, max_bytes_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_page_files(reader.load(filesystem.literal(root)), root)
+    elsewhere = f"{filesystem.literal(root)}/{filesystem.not_starting_with(LANDED_FOLDERS)}"
+    return _as_page_files(_without_landed(reader.load(elsewhere)), root)
 
 
 def file_stream(spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataStreamReader:
@@ -57,14 +85,29 @@ def file_stream(spark: SparkSession, max_bytes_per_batch: int | None = None) ->
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
 
 
-def _as_page_files(files: DataFrame, root: str) -> DataFrame:
+def _load(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    if not paths or (len(paths) == 1 and not filesystem.exists(spark, paths[0])):
+        return empty_table(spark, _FILE_SCHEMA)
+    with listing_in_few_tasks(spark):
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return _without_landed(reader.load([filesystem.literal(path) for path in paths]))
+
+
+def _without_landed(scan: DataFrame) -> DataFrame:
+    """A filter on the metadata of a scan keeps the files from being opened."""
+    return scan.where(~F.col("_metadata.file_path").rlike(_LANDED_FILE))
+
+
+def _as_page_files(files: DataFrame, root: str, *more: Column) -> DataFrame:
     relative = F.substr("path", F.lit(len(filesystem.qualified(files.sparkSession, root)) + 2))
     stamp = F.regexp_extract(relative, _STAMPED, 1).try_cast("long")
-    unstamped = F.url_decode(F.replace(F.regexp_replace(relative, _STAMPED, "$2"), F.lit("+"), F.lit("%2B")))
-    return files.where(~F.col("_metadata.file_path").rlike(_LANDED_FILE)).select(
+    escaped = F.replace(F.regexp_replace(relative, _STAMPED, "$2"), F.lit(_CONTINUED), F.lit(""))
+    unstamped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return files.select(
         F.when(stamp.isNull(), relative).otherwise(unstamped).alias("path"),
         F.coalesce(F.timestamp_micros(stamp), "modificationTime").alias("written_at"),
         F.col("content").cast("string").alias("content"),
+        *more,
     )
 
 
@@ -97,4 +140,10 @@ def restore_page_files(files: DataFrame, root: str) -> None:
 def _stored_name(path: str, micros: int) -> str:
     safe = _UNSAFE.sub(lambda match: f"%{ord(match.group()):02X}", path)
     stem = safe.removesuffix(".json")
-    return f"{stem}{_STAMP}{micros}{safe[len(stem):]}"
+    return f"{'/'.join(map(_folded, stem.split('/')))}{_STAMP}{micros}{safe[len(stem):]}"
+
+
+def _folded(name: str) -> str:
+    """A name in parts that any file system takes. A character has four bytes at most."""
+    step = len(name) if len(name.encode()) <= _NAME_BYTES else _NAME_BYTES // 4
+    return _CONTINUED.join(name[start : start + step] for start in range(0, len(name), max(step, 1)))

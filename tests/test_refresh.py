@@ -4,7 +4,6 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from mashtun import cli
 from mashtun.errors import IncompleteTableError, IngestError, QualityGateError
@@ -101,7 +100,7 @@ def test_merges_give_the_silver_of_a_rebuild_even_if_a_day_was_only_landed(spark
     late_file = page_file("ingested_at_20251001/000000-1.json", day(1), [listing("2", name="Old"), listing("4")])
     restore_page_files(table(spark, "bronze_files", [late_file]), lake.bronze)
     report = refresh(spark, lake, source_of(spark, 1, [listing("3", city="")], date=18), "third", AT_ONCE, merge=True)
-    assert tuple(report.first()) == (1, 4, 2, 2, True)
+    assert tuple(report.first()) == (7, 4, 2, 2, True)
     build_silver(bronze.read_records(spark, lake.bronze), str(tmp_path / "rebuilt"))
     assert bag(read_silver(spark, lake.silver)) == bag(read_silver(spark, str(tmp_path / "rebuilt")))
 
@@ -117,11 +116,34 @@ def test_a_merge_does_not_read_earlier_files_again(spark, lake):
     assert bag(read_silver(spark, lake.silver).select("id")) == bag([["1"], ["2"]])
 
 
+def test_a_backlog_of_page_files_is_merged_in_batches_that_all_run(spark, lake):
+    files = [page_file(f"{name}/1.json", day(1), [listing(name)]) for name in ("feed", "i", "ingested_at_20251001")]
+    restore_page_files(table(spark, "bronze_files", files), lake.bronze)
+    stray = Path(lake.bronze, "ingest_date=20251011", "load=x", "1.json")
+    stray.parent.mkdir(parents=True)
+    stray.write_text(json.dumps([listing("stray")]))
+    report = refresh(spark, lake, source_of(spark, 1, [listing("landed")]), "first", AT_ONCE, merge=True)
+    assert tuple(report.first())[:2] == (5, 5)
+    remembered = "".join(path.read_text() for path in Path(lake.state).glob("merges/query/sources/*/[0-9]*"))
+    assert "feed/1" in remembered and "load=" not in remembered
+    more = [page_file(f"{number}.json", day(2), [listing(str(number))]) for number in range(3)]
+    restore_page_files(table(spark, "bronze_files", more), lake.bronze)
+    merge_new_files(spark, lake, max_bytes_per_batch=1)
+    assert len(list(Path(lake.state).glob("merges/query/commits/[0-9]*"))) == 4
+    assert read_silver(spark, lake.silver).count() == 8
+
+
+def test_the_gate_logs_the_columns_of_bronze_and_the_retention(spark, lake, caplog):
+    with caplog.at_level("INFO", "mashtun"):
+        refresh(spark, lake, source_of(spark, 2, [listing("1"), listing("1")]), "day", AT_ONCE)
+    assert "bronze has 6 columns; silver retains 50.0% of its records" in caplog.text
+
+
 def test_a_merge_refuses_to_go_on_without_the_table_that_it_has_been_filling(spark, lake):
     refresh(spark, lake, source_of(spark, 1, [listing("1")]), "first", AT_ONCE, merge=True)
     shutil.rmtree(lake.silver)
     ingest(source_of(spark, 1, [listing("2")], date=17)(), lake.bronze)
-    with pytest.raises(StreamingQueryException, match="no completely written silver"):
+    with pytest.raises(IncompleteTableError, match="no completely written silver"):
         merge_new_files(spark, lake)
 
 

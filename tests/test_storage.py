@@ -8,7 +8,7 @@ from mashtun.errors import IncompleteTableError, MashtunError, VerificationError
 from mashtun.fields import LOCATION
 from mashtun.plans.validate import check_partitions
 from mashtun.sources import silver, tables
-from mashtun.sources.page_files import read_page_files, restore_page_files
+from mashtun.sources.page_files import empty_page_files, read_page_files, restore_page_files
 from mashtun.sources.scratch import Scratch, shared_folder
 from tests.awkward_tables import BRONZE_FILES, ODD_PLACES
 from tests.support import bag, data_files, day, dicts, listing, page_file, table
@@ -19,7 +19,8 @@ ASCII_PLACES = [{"country": "X", "state": bytes(range(first, first + 8)).decode(
 
 def test_restored_page_files_read_back_as_the_same_rows(spark, tmp_path):
     paths = ["/rooted.json", "a", "a/b", "dir/", "..", "é 🍺/+.json", "x@written=5.json", "%2F", "a\nb.json"]
-    paths.append("feed._COPYING_/1.json")
+    paths += ["feed._COPYING_/1.json", "ingest_date=20251011/load=x/1.json", "n" * 235 + ".json", "a@/@b"]
+    paths += [f"ingest_date=20251011/load=x/part-00000-{'0' * 36}.c000.txt", f"{'🍺' * 63}/{'_.' * 200}"]
     files = [*BRONZE_FILES, *(page_file(path, day(-20_400, microseconds=7), "[]") for path in paths)]
     root = str(tmp_path / "odd root [1]")
     for _ in range(2):
@@ -36,6 +37,13 @@ def test_page_files_written_by_others_are_dated_by_the_file_system(spark, tmp_pa
     assert dicts(read_page_files(spark, str(tmp_path))) == [page_file(str(file.relative_to(tmp_path)), day(11), "[]")]
 
 
+def test_files_of_zero_bytes_are_found_in_the_listing(spark, tmp_path):
+    paths = ["a b/100%+é.json", "plain.json", "x" * 300]
+    files = [page_file(f"{kind}/{path}", day(1), content) for path in paths for kind, content in enumerate(["", "[]"])]
+    restore_page_files(table(spark, "bronze_files", files), str(tmp_path / "odd root"))
+    assert bag(empty_page_files(spark, str(tmp_path / "odd root"))) == bag(file.values() for file in files[::2])
+
+
 def test_any_location_key_survives_and_is_read_from_its_own_folder(spark, lake):
     longest_names = [{"country": "X", "state": state} for state in ("y" * 234, "y" * 235, "%" * 78, "%" * 79)]
     places = [*ODD_PLACES, *ASCII_PLACES, *longest_names]
