@@ -98,15 +98,16 @@ def missing_ranges(runs: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def delivered_pages(runs: DataFrame, answers: DataFrame, landed: DataFrame) -> DataFrame:
-    """The answers before each run's first gap, with the run's `run_ts`. Pages that have `landed` leave no gap."""
-    good = good_pages(answers)
-    reach = with_first_gap(runs, good.unionByName(landed)).select(
+def delivered_pages(runs: DataFrame, verdicts: DataFrame, landed: DataFrame) -> DataFrame:
+    """The good pages before each run's first gap, with the run's `run_ts`. Pages that have `landed` leave no gap.
+
+    `verdicts` are answers without their bodies, and are read twice.
+    """
+    reach = with_first_gap(runs, good_pages(verdicts).unionByName(landed)).select(
         "run_id", "run_ts", F.coalesce(F.col("first_gap") - 1, "total_pages").alias("reach")
     )
-    # The cut is made on keys alone. Bodies only meet a join on (run, page), which no run can overload.
-    keys = attach(good, reach, ["run_id"]).where(F.col("page") <= F.col("reach"))
-    return answers.join(keys.drop("reach").hint("shuffle_hash"), PAGE_KEY)
+    good = attach(verdicts.where(F.col("objects") > 0), reach, ["run_id"])
+    return good.where(F.col("page") <= F.col("reach")).drop("reach")
 
 
 def fetch_outcomes(runs: DataFrame, answers: DataFrame, waits: list[int]) -> DataFrame:

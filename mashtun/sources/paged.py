@@ -51,7 +51,12 @@ class PagedSource(ABC):
         """The pages that the runs deliver, in addition to those that have `landed`."""
         runs = self.runs if runs is None else runs
         landed = self._no_pages() if landed is None else landed
-        return paging.delivered_pages(runs, self.answers(runs, landed), landed)
+        answers = self.answers(runs, landed)
+        # Each body is judged once, and the cut is made on the stored verdicts. Bodies then meet only a join on
+        # (run, page), which no run can overload.
+        verdicts = Scratch(runs.sparkSession, "verdicts").stage(answers.drop("body"))
+        delivered = paging.delivered_pages(runs, verdicts, landed)
+        return answers.select(*paging.PAGE_KEY, "body").join(delivered, paging.PAGE_KEY)
 
     def records(self, fields: Sequence[str] = SUMMARY_FIELDS) -> DataFrame:
         """One row per delivered record: `run_id`, `page`, `position` from 1, and `fields` as text."""

@@ -17,9 +17,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class PagedJsonFormat(DataSource):
     """One row per page request. Register it with `spark.dataSource.register(PagedJsonFormat)`.
 
-    Options: `url`; `per_page`; `total`, which saves the metadata request; `connections`; `pages_per_second`;
-    and `transport`, the `module:function` that makes the requests. Each connection is a partition and stops
-    at its first page without records. Every action fetches anew; to land a feed, use `LiveSource`.
+    Options: `url`; `per_page`; `total`, which saves the metadata request; `pages_per_second`; and `transport`,
+    the `module:function` that makes the requests. Pages are asked for in order, up to the first without records.
+    Every action fetches anew; to land a feed, or to use several connections, use `LiveSource`.
     """
 
     @classmethod
@@ -31,10 +31,7 @@ class PagedJsonFormat(DataSource):
 
     def reader(self, schema: StructType) -> DataSourceReader:
         options = self.options
-        policy = FetchPolicy(
-            connections=int(options.get("connections", FetchPolicy.connections)),
-            pages_per_second=float(options.get("pages_per_second", FetchPolicy.pages_per_second)),
-        )
+        policy = FetchPolicy(pages_per_second=float(options.get("pages_per_second", FetchPolicy.pages_per_second)))
         client = FeedClient(policy, pkgutil.resolve_name(options["transport"]) if "transport" in options else http_get)
         total = int(options["total"]) if "total" in options else client.total(options["url"])
         return _PageReader(client, options["url"], int(options.get("per_page", DEFAULT_PAGE_SIZE)), total)
@@ -47,10 +44,6 @@ class _PageReader(DataSourceReader):
         self._per_page = per_page
         self._last_page = (total + per_page - 1) // per_page
 
-    def partitions(self) -> list[InputPartition]:
-        connections = range(self._client.policy.connections)
-        return [InputPartition(self._client.share(connection, 1, self._last_page)) for connection in connections]
-
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        for page, answer in self._client.walk(self._url, self._per_page, partition.value):
+        for page, answer in self._client.walk(self._url, self._per_page, range(1, self._last_page + 1)):
             yield page, *answer

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from mashtun.operators.counting import count_by
 from mashtun.operators.joins import attach
 from mashtun.operators.merge import upsert_changes
 from mashtun.operators.schemas import tally_raw_records
+from mashtun.plans import housekeeping, incremental
 from mashtun.queries import history, ingestion, inputs, page_files, records, reports
 from mashtun.sources import bronze, silver
-from tests.support import data_files, day, executed_plan, record, settings, table
+from mashtun.sources.page_files import restore_page_files
+from tests.support import data_files, day, executed_plan, listing, page_file, record, settings, table
 
 # Makes adaptive execution treat kilobytes as it would gigabytes.
 AS_IF_LARGE = {
@@ -99,10 +102,38 @@ def test_gold_reads_three_columns_and_a_location_filter_skips_folders(spark, lak
     assert re.search(rf"PartitionFilters: \[[^\]]*{LOCATION}", executed_plan(stored.where(F.col(LOCATION) == "US_hot")))
 
 
+def test_one_overlong_key_costs_lookups_and_merges_no_pruning(spark, lake, scratch):
+    states = ["Texas", "Ohio", "y" * 300]
+    silver.write_silver(table(spark, "silver_stored", (listing(state, state=state) for state in states)), lake.silver)
+    stored = silver.read_silver(spark, lake.silver)
+    assert "PartitionFilters: []" not in executed_plan(stored.where(F.col(LOCATION) == "US_Texas"))
+    moved = table(spark, "bronze_records", [record(1, day(1), "Texas", state=states[2])])
+    changes = scratch.stage(upsert_changes(stored, moved))
+    # Made-up damage, on which any read of that folder would fail.
+    next(Path(lake.silver, f"{LOCATION}=US_Ohio").glob("*.parquet")).write_text("damaged" * 1000)
+    assert [row.id for row in stored.where(F.col(LOCATION) == f"US_{states[2]}").collect()] == states[2:]
+    incremental.apply_to_silver(changes, stored, lake.silver)
+    assert silver.read_locations(spark, lake.silver, [f"US_{states[2]}"]).count() == 2
+
+
 def test_a_page_file_is_split_once_and_not_at_all_to_be_counted(spark, awkward_dir):
     root = inputs.lake_with_page_files(spark, awkward_dir).bronze
-    assert executed_plan(tally_raw_records(bronze.read_records(spark, root))).count("regexp_extract_all") == 1
-    assert "regexp_extract_all" not in executed_plan(bronze.count_records(spark, root))
+    cuts_between_objects = r"\}\s*+,\s*+\{"
+    assert executed_plan(tally_raw_records(bronze.read_records(spark, root))).count(cuts_between_objects) == 1
+    assert "regexp_" not in executed_plan(bronze.count_records(spark, root))
+
+
+def test_compacted_page_files_are_left_out_before_any_content_is_read(spark, lake):
+    def deliver(name: str) -> None:
+        restore_page_files(table(spark, "bronze_files", [page_file(name, day(1), [listing(name)])]), lake.bronze)
+
+    deliver("old.json")
+    housekeeping.compact_bronze(spark, lake.bronze)
+    deliver("new [1].json")
+    with settings(spark, AS_IF_LARGE):
+        rows = bronze.read_records(spark, lake.bronze)
+        assert "Exchange" not in executed_plan(rows)
+    assert rows.count() == 2 and not any("/old" in name for name in rows.inputFiles())
 
 
 def test_page_files_are_not_shuffled_while_none_is_compacted(spark, awkward_dir):
@@ -110,8 +141,9 @@ def test_page_files_are_not_shuffled_while_none_is_compacted(spark, awkward_dir)
     assert "Exchange" not in executed_plan(bronze.read_records(spark, root))
 
 
-def test_page_bodies_are_shuffled_once(spark, awkward_dir):
+def test_page_bodies_are_scanned_and_shuffled_once(spark, awkward_dir):
     with settings(spark, AS_IF_LARGE):
         plan = executed_plan(inputs.recorded_source(spark, awkward_dir).pages())
-    assert plan.count("partial_min_by(body") == 1
+    assert plan.count("partial_min_by(body") == len(re.findall(r"FileScan parquet \[[^\]]*\bbody#", plan)) == 1
+    assert "ShuffledHashJoin" not in plan
     assert not re.search(r"Project \[[^\n]*\bbody#[^\n]*_key", plan)
