@@ -1,26 +1,27 @@
 """What the streams share: starting a query, and remembering rows from one micro-batch to the next."""
 
+import json
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from mashtun.sources import filesystem, tables
+from mashtun.sources.scratch import Scratch
+
+# A batch reads the buckets of its own keys only. On a cluster, choose enough for about 100 MB in each.
+BUCKETS = 16
 
 
 def start(
-    stream: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    every: str | None,
-    output_mode: str = "append",
+    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Start a query. After a failure `on_batch` gets the last batch again, so it must be repeatable."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
     return writer.option("checkpointLocation", f"{checkpoint}/query").start()
 
 
@@ -31,11 +32,19 @@ def has_run(spark: SparkSession, checkpoint: str) -> bool:
 
 def stream_name(spark: SparkSession, checkpoint: str) -> str:
     """A name that lasts as long as the checkpoint, so that a stream started afresh cannot reuse a load's name."""
-    name = filesystem.read_note(spark, f"{checkpoint}/name")
-    if not name:
-        name = uuid.uuid4().hex
-        filesystem.write_note(spark, f"{checkpoint}/name", name)
-    return name
+    return _first_choice(spark, f"{checkpoint}/name", uuid.uuid4().hex)
+
+
+def bucket_of(spark: SparkSession, checkpoint: str, key: str, buckets: int) -> Column:
+    """The bucket of a key, as text. The number of buckets stays what it was when the checkpoint was new."""
+    lasting = int(_first_choice(spark, f"{checkpoint}/buckets", str(buckets)))
+    return F.pmod(F.xxhash64(key), F.lit(lasting)).cast("string")
+
+
+def _first_choice(spark: SparkSession, note: str, choice: str) -> str:
+    if not (earlier := filesystem.read_note(spark, note)):
+        filesystem.write_note(spark, note, choice)
+    return earlier or choice
 
 
 class Ledger:
@@ -61,3 +70,42 @@ class Ledger:
         """The rows kept for some periods, with the columns of `like` and their `batch`."""
         schema = StructType(list(like.schema)).add("batch", LongType())
         return tables.read_partitions(like.sparkSession, self._path, schema, self._period, periods)
+
+
+class BucketTable:
+    """A table beside the checkpoint, of which a batch reads and replaces only some buckets.
+
+    Each `bucket` has two folders. A batch writes the one that the batch before it did not leave current, and then
+    notes which are current now. So a batch that comes again finds what it found the first time, and the table does
+    not grow with the number of batches. Every batch must `replace` once, if only with nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._spark, self._path, self._schema = spark, path, schema
+
+    def read(self, buckets: Iterable[str], after_batch: int) -> DataFrame:
+        """The rows of some buckets as a batch left them."""
+        current = self._current(after_batch)
+        slots = (f"{bucket}-{current[bucket]}" for bucket in buckets if bucket in current)
+        schema = StructType(list(self._schema)).add("slot", StringType())
+        return tables.read_partitions(self._spark, f"{self._path}/rows", schema, "slot", slots).drop("slot")
+
+    def replace(self, rows: DataFrame, buckets: Iterable[str], batch_id: int) -> None:
+        """Make `rows`, which must have at least one in each of these buckets, their whole content."""
+        current = self._current(batch_id - 1)
+        written = {bucket: 1 - current.get(bucket, 1) for bucket in buckets}
+        if written:
+            second = F.col("bucket").isin([bucket for bucket, side in written.items() if side])
+            slotted = rows.withColumn("slot", F.concat_ws("-", "bucket", second.cast("int")))
+            tables.replace_partitions(slotted, f"{self._path}/rows", ["slot"])
+        filesystem.write_note(self._spark, f"{self._path}/current-{batch_id % 2}", json.dumps(current | written))
+
+    def _current(self, batch_id: int) -> dict[str, int]:
+        note = f"{self._path}/current-{batch_id % 2}"
+        return json.loads(filesystem.read_note(self._spark, note)) if batch_id >= 0 else {}
+
+
+def staged_buckets(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[str]]:
+    """Rows that have a `bucket`, computed once, and the buckets that occur."""
+    staged, figures = scratch.stage_and_measure(rows, F.collect_set("bucket").alias("buckets"))
+    return staged, list(figures["buckets"])

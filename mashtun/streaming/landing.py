@@ -12,9 +12,9 @@ from mashtun.operators.feed_health import REQUEST_KEY
 from mashtun.operators.joins import attach
 from mashtun.sources import bronze, tables
 from mashtun.sources.client import FetchPolicy
-from mashtun.streaming.batches import Ledger, has_run, start, stream_name
+from mashtun.streaming.batches import Ledger, bucket_of, has_run, start, stream_name
 
-_PROGRESS_SCHEMA = "run_id long, planned_pages long, good_pages long, first_gap long, complete boolean, day string"
+_PROGRESS_SCHEMA = "run_id long, planned_pages long, good_pages long, first_gap long, complete boolean, part string"
 
 
 def start_landing(responses: DataFrame, bronze_root: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -48,23 +48,27 @@ def start_run_progress(
     checkpoint: str,
     every: str | None = None,
     policy: FetchPolicy = FetchPolicy(),
+    parts_per_day: int = 4,
 ) -> StreamingQuery:
-    """Keep a table of each run's good pages and first gap current. A batch rewrites only its runs' days.
+    """Keep a table of each run's good pages and first gap current.
 
-    A page's verdict can still change when an earlier attempt arrives late, so attempts are kept, not counts.
+    A page's verdict can still change when an earlier attempt arrives late, so attempts are kept, not counts. The
+    runs of a day are dealt into parts, and a batch rereads and rewrites only the parts of its own runs. Choose as
+    many parts as a day has runs to have each run worked out alone.
     """
-    planned = paging.plan_runs(runs).select("run_id", "total_pages", date_stamp("run_ts").alias("day"))
+    part = F.concat_ws("-", date_stamp("run_ts"), bucket_of(runs.sparkSession, checkpoint, "run_id", parts_per_day))
+    planned = paging.plan_runs(runs).select("run_id", "total_pages", part.alias("part"))
     attempts = paging.usable_attempts(responses, policy.max_attempts).select(*REQUEST_KEY, "objects")
-    ledger = Ledger(checkpoint, "day")
+    ledger = Ledger(checkpoint, "part")
 
     def publish(due: DataFrame, known: DataFrame) -> None:
         progress = paging.run_progress(due, paging.first_answers(known))
-        tables.replace_partitions(progress, progress_path, ["day"])
+        tables.replace_partitions(progress, progress_path, ["part"])
 
     def track(batch: DataFrame, batch_id: int) -> None:
-        dated = attach(batch.distinct(), planned.select("run_id", "day"), ["run_id"])
-        days = ledger.record(dated, batch_id)
-        publish(planned.where(F.col("day").isin(days)), ledger.read(dated, days))
+        filed = attach(batch.distinct(), planned.select("run_id", "part"), ["run_id"])
+        parts = ledger.record(filed, batch_id)
+        publish(planned.where(F.col("part").isin(parts)), ledger.read(filed, parts))
 
     if not has_run(runs.sparkSession, checkpoint):
         publish(planned, tables.empty_table(runs.sparkSession, attempts.schema))
@@ -73,4 +77,4 @@ def start_run_progress(
 
 def read_run_progress(spark: SparkSession, progress_path: str) -> DataFrame:
     """The table that `start_run_progress` keeps."""
-    return tables.read_table(spark, progress_path, _PROGRESS_SCHEMA).drop("day")
+    return tables.read_table(spark, progress_path, _PROGRESS_SCHEMA).drop("part")

@@ -1,14 +1,16 @@
 """Silver and gold, kept current as records arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mashtun.fields import GOLD_DIMENSIONS
-from mashtun.operators.counting import count_by
-from mashtun.operators.dedup import newest_valid
+from mashtun.operators.dedup import keep_newest, newest_valid
+from mashtun.operators.joins import stack
 from mashtun.plans.incremental import merge_raw_records
 from mashtun.sources import filesystem, gold, silver, tables
-from mashtun.streaming.batches import has_run, start
+from mashtun.sources.scratch import Scratch
+from mashtun.streaming.batches import BUCKETS, BucketTable, bucket_of, has_run, staged_buckets, start
 
 
 def start_silver_upserts(
@@ -24,16 +26,32 @@ def start_silver_upserts(
     return start(raw_records, lambda batch, _: merge_raw_records(batch, silver_path), checkpoint, every)
 
 
-def start_gold_counts(records: DataFrame, gold_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_gold_counts(
+    records: DataFrame, gold_path: str, checkpoint: str, every: str | None = None, buckets: int = BUCKETS
+) -> StreamingQuery:
     """Keep gold current from a stream of parsed records, counting each id in the group of its newest valid one.
 
-    The state store holds one short row per id. Gold is counted from that state where it lies, rather than
-    adjusted, so a replayed batch cannot count twice. As feeds send full snapshots, most ids are in each
-    day's batches anyway. On a cluster, use the RocksDB state store.
+    One short row per id is kept in buckets. A batch rewrites the buckets of its own ids, and moves the counts that
+    the batch before it left by what has changed in them, so a replayed batch cannot count twice.
     """
-
-    def publish(ids: DataFrame, _: int) -> None:
-        gold.write_gold(count_by(ids), gold_path)
-
-    groups = newest_valid(records, GOLD_DIMENSIONS).select(*GOLD_DIMENSIONS)
-    return start(groups, publish, checkpoint, every, output_mode="complete")
+    bucket = bucket_of(records.sparkSession, checkpoint, "id", buckets)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with Scratch(spark, "groups") as scratch:
+            newest = newest_valid(batch, GOLD_DIMENSIONS).withColumn("bucket", bucket)
+            incoming, touched = staged_buckets(newest, scratch)
+            groups = BucketTable(spark, f"{checkpoint}/groups", incoming.schema)
+            before = groups.read(touched, batch_id - 1)
+            groups.replace(keep_newest(before.unionByName(incoming)), touched, batch_id)
+        earlier, counts = (f"{checkpoint}/counts-{number % 2}" for number in (batch_id - 1, batch_id))
+        moved = stack(
+            tables.read_table(spark, earlier, gold.GOLD_SCHEMA),
+            before.withColumn("count", F.lit(-1)),
+            groups.read(touched, batch_id).withColumn("count", F.lit(1)),
+        )
+        totals = moved.groupBy(*GOLD_DIMENSIONS).agg(F.sum("count").alias("count"))
+        tables.replace_table(totals.where(F.col("count") > 0), counts)
+        gold.write_gold(tables.read_table(spark, counts, gold.GOLD_SCHEMA), gold_path)
+
+    return start(records, publish, checkpoint, every)

@@ -10,7 +10,8 @@ from mashtun.operators.cleaning import is_valid, require_fields
 from mashtun.operators.dedup import keep_newest
 from mashtun.operators.joins import with_ids_in
 from mashtun.sources import tables
-from mashtun.streaming.batches import Ledger, start, stream_name
+from mashtun.sources.scratch import Scratch
+from mashtun.streaming.batches import BUCKETS, BucketTable, Ledger, bucket_of, staged_buckets, start, stream_name
 
 WINDOW_MINUTES = 15
 LATE_AFTER_MINUTES = 60
@@ -23,21 +24,37 @@ _WINDOW_SCHEMA = (
 
 
 def start_announcing(
-    records: DataFrame, known: DataFrame, announcements_path: str, checkpoint: str, every: str | None = None
+    records: DataFrame,
+    known: DataFrame,
+    announcements_path: str,
+    checkpoint: str,
+    every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Announce each id that `known` lacks once, in the first batch that brings a valid record of it.
 
-    Each batch adds a folder of its own and never touches another; a replay writes the same rows again.
-    `known` is read for every batch, so its files must not be replaced while the stream runs.
+    Each batch adds a folder of its own and never touches another; a replay writes the same rows again. The first
+    batch files all known and announced ids in buckets, and later ones look only into the buckets of their own ids.
     """
     name = stream_name(records.sparkSession, checkpoint)
+    bucket = bucket_of(records.sparkSession, checkpoint, "id", buckets)
 
     def announce(batch: DataFrame, batch_id: int) -> None:
-        load = f"{name}-{batch_id}"
-        announced = tables.read_table(batch.sparkSession, announcements_path, _ANNOUNCEMENT_SCHEMA)
-        old_ids = known.select("id").unionByName(announced.where(F.col("load") != load).select("id"))
-        new = keep_newest(batch).join(with_ids_in(old_ids, batch), "id", "left_anti").select(*SUMMARY_FIELDS, "seq")
-        tables.replace_partitions(new.withColumn("load", F.lit(load)), announcements_path, ["load"], cluster=False)
+        spark, load = batch.sparkSession, f"{name}-{batch_id}"
+        with Scratch(spark, "announcing") as scratch:
+            incoming, touched = staged_buckets(keep_newest(batch).withColumn("bucket", bucket), scratch)
+            seen = BucketTable(spark, f"{checkpoint}/seen", incoming.select("id", "bucket").schema)
+            if batch_id == 0:
+                announced = tables.read_table(spark, announcements_path, _ANNOUNCEMENT_SCHEMA)
+                old = known.select("id").union(announced.where(F.col("load") != load).select("id"))
+                old, filled = staged_buckets(old.withColumn("bucket", bucket), scratch)
+            else:
+                old, filled = seen.read(touched, batch_id - 1), []
+            new, grown = staged_buckets(incoming.join(with_ids_in(old, incoming), "id", "left_anti"), scratch)
+            announcements = new.select(*SUMMARY_FIELDS, "seq", F.lit(load).alias("load"))
+            tables.replace_partitions(announcements, announcements_path, ["load"], cluster=False)
+            changed = {*filled, *grown}
+            seen.replace(old.where(F.col("bucket").isin(changed)).union(new.select(*old.columns)), changed, batch_id)
 
     return start(require_fields(records).select(*SUMMARY_FIELDS, *RUN_ORDER), announce, checkpoint, every)
 

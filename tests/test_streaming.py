@@ -7,7 +7,7 @@ import pytest
 from mashtun.fields import LOCATION
 from mashtun.plans.transform import build_silver
 from mashtun.queries import inputs, records, streams
-from mashtun.sources import bronze
+from mashtun.sources import bronze, tables
 from mashtun.sources.gold import read_gold
 from mashtun.sources.page_files import restore_page_files
 from mashtun.sources.silver import read_silver
@@ -40,7 +40,7 @@ class Feed:
 
     def _run(self) -> None:
         if self._name == "bronze_files":
-            stream = bronze.stream_records(self._spark, self._inbox)
+            stream = bronze.stream_file_records(self._spark, self._inbox)
         else:
             stream = self._spark.readStream.schema(table(self._spark, self._name, []).schema).parquet(self._inbox)
         self._job(stream, str(self._checkpoint)).awaitTermination()
@@ -114,6 +114,33 @@ def test_gold_moves_a_brewery_between_groups(spark, lake, feed):
     assert bag(read_gold(spark, lake.gold)) == bag([("micro", "Texas", "US", 2)])
 
 
+@pytest.mark.parametrize("job", ["gold", "announcements", "progress"])
+def test_one_row_after_a_long_history_rereads_little_of_it(spark, tmp_path, feed, monkeypatch, job):
+    path, known = str(tmp_path / "output"), table(spark, "silver_stored", map(listing, map(str, range(200))))
+    runs = table(spark, "api_runs", (run(number, 2) for number in range(400)))
+    jobs = {
+        "gold": lambda rows, checkpoint: layers.start_gold_counts(rows, path, checkpoint),
+        "announcements": lambda rows, checkpoint: monitors.start_announcing(rows, known, path, checkpoint),
+        "progress": lambda rows, checkpoint: landing.start_run_progress(rows, runs, path, checkpoint, parts_per_day=16),
+    }
+    stream = feed("api_responses" if job == "progress" else "bronze_records", jobs[job])
+    row = lambda number: response(number, 1, [{}]) if job == "progress" else record(number, day(1), str(number))
+    stream.deliver(*map(row, range(399)))
+    reads, read_partitions = [], tables.read_partitions
+
+    def counted(*arguments):
+        rows = read_partitions(*arguments)
+        reads.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(tables, "read_partitions", counted)
+    stream.deliver(row(399))
+    assert 0 < max(reads) < 50
+    result = spark.read.parquet(path)
+    totals = {"gold": "sum(count) = 400", "announcements": "count(*) = 200", "progress": "count_if(complete) = 400"}
+    assert result.selectExpr(totals[job]).first()[0]
+
+
 def test_an_announcement_is_made_once_and_never_revised(spark, tmp_path, feed):
     path, known = str(tmp_path / "announcements"), table(spark, "silver_stored", [listing("known")])
     stream = feed("bronze_records", lambda rows, checkpoint: monitors.start_announcing(rows, known, path, checkpoint))
