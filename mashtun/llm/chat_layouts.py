@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
-from mashtun.llm.columns import let, named
+from mashtun.functions.evaluation import evaluate_once
+from mashtun.llm.columns import named
 
 _TURNS = "array<struct<role string, text string>>"
 
@@ -144,7 +145,7 @@ def _layout_of(paths: Column, layouts: Sequence[Layout]) -> Column:
         hashed = {name: _fingerprint(F.array_intersect(own, wanted)) for name, wanted in declared.items()}
         return F.coalesce(*(F.when(hashed[name] == _fingerprint(wanted), name) for name, wanted in declared.items()))
 
-    return let(paths, select)
+    return evaluate_once(paths, select)
 
 
 def _fingerprint(paths: Column) -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mashtun.functions.evaluation import evaluate_once, running
+
 
 def named(name: str) -> Column:
     """The column of exactly this name, dots and all."""
@@ -29,25 +31,6 @@ def with_fields(rows: DataFrame, result: Column, *names: str) -> DataFrame:
     return rows.withColumns({name: result[name] for name in names})
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once even where `body` uses it for every element of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element of an array combined with all before it, in a logarithmic number of passes."""
-
-    def double_reach(partial: Column, step: Column) -> Column:
-        reach = F.pow(2, step).cast("int")
-        return F.transform(partial, lambda own, i: F.when(i < reach, own).otherwise(combine(partial[i - reach], own)))
-
-    def scan(array: Column) -> Column:
-        last_step = F.floor(F.log2(F.greatest(F.size(array), F.lit(1)))).cast("int")
-        return F.aggregate(F.sequence(F.lit(0), last_step), array, double_reach)
-
-    return let(values, scan)
-
-
 def excerpts(text: Column, spans: Column) -> Column:
     """The parts of a text that spans name by `start` and exclusive `end`, counted in code points from 0."""
 
@@ -58,7 +41,7 @@ def excerpts(text: Column, spans: Column) -> Column:
     # With four bytes to a code point, a span is found without walking through the text. The decoder takes the
     # first byte order mark for its own, so each part is given one.
     mark = F.lit(b"\x00\x00\xfe\xff")
-    return let(F.encode(text, "UTF-32"), cut)
+    return evaluate_once(F.encode(text, "UTF-32"), cut)
 
 
 def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
@@ -73,7 +56,7 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
         return F.array_join(F.zip_with(kept, marks, lambda part, mark: F.concat_ws("", part, mark)), "")
 
     ends = F.transform(spans, lambda span: span["end"])
-    return F.when(F.size(spans) > 0, let(running(ends, F.greatest), rewrite)).otherwise(text)
+    return F.when(F.size(spans) > 0, evaluate_once(running(ends, F.greatest), rewrite)).otherwise(text)
 
 
 def sha256_of_list(values: Column) -> Column:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mashtun.llm.columns import let, running
+from mashtun.functions.evaluation import evaluate_once, running
 
 SPANS = "array<struct<kind string, start int, end int>>"
 
@@ -77,7 +77,7 @@ def matches(text: Column, pattern: str) -> Column:
         )
 
     values = F.regexp_extract_all(text, F.lit(pattern), 0)
-    return let(F.struct(values.alias("values"), F.split(text, pattern).alias("gaps")), place)
+    return evaluate_once(F.struct(values.alias("values"), F.split(text, pattern).alias("gaps")), place)
 
 
 def rule_spans(text: Column) -> Column:
