@@ -2,7 +2,8 @@
 
 A node's density is its characters per tag, raised or lowered by how few of them are links. The subtree whose
 children have the greatest sum of densities is the core of the article. The least density on the path from the
-body to the core is the threshold that any other part of the page has to reach.
+body to the core is the threshold: other parts of the page have to reach it to be added, and lists of links within
+the article have to reach it to stay.
 
 Markup that names a part as furniture, such as `nav` or `class="ad"`, makes its text count as link text.
 """
@@ -50,20 +51,14 @@ def main_text(html: str) -> str:
     path = _path_to(nodes, best[0])
     threshold = min(density[i] for i in path)
 
-    # A page that wraps the core in an `article` says itself where the article begins and ends.
-    article = next((i for i in path if nodes[i].tag == "article"), None)
-    if article is not None:
-        parts = {article}
-    else:
-        dense = _inherited(nodes, lambda i, parent_is: parent_is and density[i] >= threshold, True)
-        parts = {best[i] for i in range(len(nodes)) if dense[i] and sums[best[i]] >= _PART_SHARE * sums[best[0]]}
-        parts = {i for i in parts if i == best[0] or _has_several_blocks(nodes[i])}
-        parts |= _headings_beside(nodes, path)
+    dense = _inherited(nodes, lambda i, parent_is: parent_is and density[i] >= threshold, True)
+    further = {best[i] for i in range(len(nodes)) if dense[i] and sums[best[i]] >= _PART_SHARE * sums[best[0]]}
+    parts = _rounded_off(nodes, path, {i for i in further if _has_several_blocks(nodes[i])})
+
+    is_menu = lambda i: density[i] < threshold and _is_list_of_links(nodes[i])
     in_part = _inherited(nodes, lambda i, parent_is: parent_is or i in parts, 0 in parts)
-    holds_core = set(path)
-    in_menu = _inherited(nodes, lambda i, parent_is: parent_is or (i not in holds_core and _is_menu(nodes[i])), False)
-    wanted = (node for i, node in enumerate(nodes) if in_part[i] and not furniture[i] and not in_menu[i])
-    return "\n\n".join(node.text for node in wanted if node.pieces)
+    left_out = _inherited(nodes, lambda i, parent_is: parent_is or furniture[i] or is_menu(i), False)
+    return "\n\n".join(node.text for i, node in enumerate(nodes) if node.pieces and in_part[i] and not left_out[i])
 
 
 def composite_density(node: Node, link_share: float) -> float:
@@ -134,15 +129,21 @@ def _path_to(nodes: list[Node], node: int) -> list[int]:
     return path
 
 
-def _headings_beside(nodes: list[Node], path: list[int]) -> set[int]:
-    """Headings that stand before the core under its own parent. They are too short ever to be dense."""
+def _rounded_off(nodes: list[Node], path: list[int], further: set[int]) -> set[int]:
+    """The core and further parts, with what belongs to them but is too short ever to be dense.
+
+    That is the rest of an `article` element around the core, or else the headings that stand before the core.
+    """
     core = path[0]
-    return {i for i in range(1, core) if nodes[i].tag in HEADINGS and nodes[i].parent == nodes[core].parent}
+    if (article := next((i for i in path if nodes[i].tag == "article"), None)) is not None:
+        return {article}
+    headings = (i for i in range(1, core) if nodes[i].tag in HEADINGS and nodes[i].parent == nodes[core].parent)
+    return {core, *further, *headings}
 
 
 def _has_several_blocks(node: Node) -> bool:
     return node.tag != "" and node.tags > 1
 
 
-def _is_menu(node: Node) -> bool:
+def _is_list_of_links(node: Node) -> bool:
     return node.tag in ("ul", "ol", "div") and node.link_tags > 1 and node.link_chars >= 0.9 * node.chars
