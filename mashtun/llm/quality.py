@@ -57,6 +57,7 @@ class Model(NamedTuple):
     """A vector for each hash bucket, and the weights and bias of the softmax over the labels 0 and 1."""
 
     settings: Settings
+    examples: int
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
@@ -100,7 +101,9 @@ def score_texts(docs: DataFrame, model: Model, threshold: float = 0.7, text: str
 
 
 def drop_rejected(docs: DataFrame, model: Model, threshold: float = 0.7, text: str = "text") -> DataFrame:
-    """The rows for which `score_texts` predicts 1, unchanged."""
+    """The rows for which `score_texts` predicts 1, unchanged. A model that has seen no example rejects nothing."""
+    if model.examples == 0:
+        return docs
     score = unused_name(docs, "score")
     return docs.withColumn(score, _score(docs, model, text)).where(F.col(score) >= threshold).drop(score)
 
@@ -196,4 +199,4 @@ def _descend(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, sett
         embeddings[buckets] = vectors - np.outer(shares / max(shares @ shares, 1e-12), output @ error)
         output -= np.outer(hidden, error)
         bias -= error
-    return Model(settings, embeddings, output, bias)
+    return Model(settings, len(bags), embeddings, output, bias)

@@ -77,17 +77,17 @@ def test_repetition_is_recognised_in_unseen_words_and_scores_are_those_of_the_so
         assert row["score"] == pytest.approx(odds[1] / odds.sum(), abs=1e-4)
 
 
-def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(examples, monkeypatch):
+def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(examples):
     docs, labels = examples
     settings = quality.Settings(sample_rows=50)
     models = [quality.train_classifier(docs.repartition(parts), labels, settings=settings) for parts in (1, 7)]
     assert np.array_equal(models[0].embeddings, models[1].embeddings)
-    monkeypatch.setattr(quality, "_descend", lambda bags, *_: len(bags))
-    assert quality.train_classifier(docs, labels, settings=settings) == 50
-    assert 0 < quality.train_classifier(docs, labels, settings=quality.Settings(sample_bytes=3000)) < 20
+    assert models[0].examples == 50
+    assert 0 < quality.train_classifier(docs, labels, settings=quality.Settings(sample_bytes=3000)).examples < 20
 
 
-def test_without_examples_every_score_is_one_half(spark, examples):
+def test_without_examples_every_score_is_one_half_and_nothing_is_dropped(spark, examples):
     docs, labels = examples
     model = quality.train_classifier(docs, labels.limit(0))
     assert {row.score for row in quality.score_texts(docs, model).collect()} == {0.5}
+    assert quality.drop_rejected(docs, model).count() == docs.count()
