@@ -19,7 +19,7 @@ from mashtun.sources.tables import load_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier scores below 0.7. With no label to learn from, that is everything."""
+    """Drop what the classifier scores below 0.7. With no label to learn from, everything stays."""
     return drop_rejected(docs, quality_model(docs, sf_dir), threshold=0.7)
 
 
