@@ -74,15 +74,17 @@ def train_classifier(
     """Fit a model to the documents whose key has a label of 0 or 1.
 
     The sample is drawn by a hash of the key, up to `sample_rows` whole texts and `sample_bytes` in all, so it does
-    not depend on how rows are partitioned. Null keys and other labels are ignored, and a key that is labelled both
-    ways counts both ways. Without any example the model gives every text a score of one half.
+    not depend on how rows are partitioned. Null keys and other labels are ignored, a key that several rows share
+    gives one of their texts, and a key that is labelled both ways counts both ways. Without any example the model
+    gives every text a score of one half.
     """
     draw = F.xxhash64("key", F.lit(settings.seed))
     usable = labels.select(named(key).alias("key"), named(label).cast("int").alias("label"))
     chosen = usable.where(F.col("key").isNotNull() & F.col("label").isin(0, 1)).distinct()
     chosen = chosen.orderBy(draw, "label").limit(settings.sample_rows)
-    examples = docs.select(named(key).alias("key"), whole_text(text).alias("text")).join(F.broadcast(chosen), "key")
-    order = [draw, F.col("label"), F.xxhash64("text")]
+    texts = docs.select(named(key).alias("key"), whole_text(text).alias("text")).join(F.broadcast(chosen), "key")
+    examples = texts.groupBy("key", "label").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+    order = [draw, F.col("label")]
     size = F.octet_length("text")
     fitting = examples.where(size <= settings.sample_bytes).orderBy(*order).limit(settings.sample_rows)
     so_far = F.sum(size).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))

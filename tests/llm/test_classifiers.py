@@ -83,6 +83,7 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(examples):
     models = [quality.train_classifier(docs.repartition(parts), labels, settings=settings) for parts in (1, 7)]
     assert np.array_equal(models[0].embeddings, models[1].embeddings)
     assert models[0].examples == 50
+    assert quality.train_classifier(docs.union(docs), labels.union(labels)).examples == 200
     assert 0 < quality.train_classifier(docs, labels, settings=quality.Settings(sample_bytes=3000)).examples < 20
 
 
