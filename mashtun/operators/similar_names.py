@@ -54,18 +54,24 @@ def _settled_buckets(names: DataFrame, max_edits: int, crowded: int, scratch: Sc
             for shorter, surplus in product((True, False), range(max_edits + 1))
         )
     )
-    members = names.select(F.struct(*names.columns).alias("entry"), F.col("name").alias("rest"), F.inline(roles))
+    entries = names.select("name_id", F.struct(*names.columns).alias("entry"))
+    members = entries.select("entry", F.col("entry.name").alias("rest"), F.inline(roles))
     members = _cut(members.withColumn("bucket", F.xxhash64("entry.city", "surplus", _shorter_length())), max_edits)
+    # Most first buckets hold a single name, so texts join only the members of those that hold more.
+    places = members.select("entry.name_id", "shorter", "surplus", "bucket", "start", "end")
+    survivors = attach(attach(places, _bucket_sizes(members), ["bucket"]), entries, ["name_id"]).drop("name_id")
+    sized = _without_piece(survivors.withColumn("rest", F.col("entry.name")))
 
     settled = []
     while True:
         is_crowded = (F.least("shorter_names", "longer_names") > crowded) & (_shorter_length() > max_edits)
-        sized = attach(members, _bucket_sizes(members), ["bucket"]).withColumn("crowded", is_crowded)
-        sized, figures = scratch.stage_and_measure(sized, F.count_if("crowded").alias("crowded"))
-        settled.append(sized.where(~F.col("crowded")))
+        marked = sized.withColumn("crowded", is_crowded)
+        marked, figures = scratch.stage_and_measure(marked, F.count_if("crowded").alias("crowded"))
+        settled.append(marked.where(~F.col("crowded")))
         if figures["crowded"] == 0:
             return stack(*settled)
-        members = _cut(_without_common_ends(sized.where("crowded")), max_edits).distinct()
+        members = _without_piece(_cut(_without_common_ends(marked.where("crowded")), max_edits)).distinct()
+        sized = attach(members, _bucket_sizes(members), ["bucket"])
 
 
 def _shorter_length() -> Column:
@@ -89,7 +95,7 @@ def _bucket_sizes(members: DataFrame) -> DataFrame:
 
 
 def _cut(members: DataFrame, max_edits: int) -> DataFrame:
-    """Move each member into one bucket per piece that it could share, and take that piece out of its rest."""
+    """Move each member into one bucket per piece that it could share, which is `start` to `end` of its rest."""
     pieces = max_edits + 1
     shifts = range(-max_edits, max_edits + 1)
     # Some untouched piece has at most one edit per piece before it, and at most one per piece after it.
@@ -111,11 +117,18 @@ def _cut(members: DataFrame, max_edits: int) -> DataFrame:
             "shorter",
             "surplus",
             F.xxhash64("bucket", piece, F.substr("rest", start + 1, end - start)).alias("bucket"),
-            F.concat(F.left("rest", start), F.substr("rest", end + 1)).alias("rest"),
+            "rest",
+            start.alias("start"),
+            end.alias("end"),
         )
     )
 
 
+def _without_piece(members: DataFrame) -> DataFrame:
+    rest = F.concat(F.left("rest", "start"), F.substr("rest", F.col("end") + 1))
+    return members.withColumn("rest", rest).drop("start", "end")
+
+
 def _without_common_ends(members: DataFrame) -> DataFrame:
     """Drop what all rests in a bucket start or end with. It changes no distance and would only fill pieces."""
     rest, backwards = F.col("rest"), F.reverse("rest")
