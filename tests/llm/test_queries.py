@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mashtun.llm import queries, queries_sql
@@ -51,7 +52,10 @@ def test_work_on_single_texts_is_one_python_step_without_a_shuffle(spark, sample
 
 
 def test_each_stage_keeps_some_of_its_rows_unchanged(spark, sample_dir, scratch):
-    docs = scratch.stage(with_clashing_columns(load_table(spark, sample_dir, "documents")))
+    docs = load_table(spark, sample_dir, "documents")
+    # Made-up near copies, which differ from their originals by one space.
+    padded = {"doc_id": F.col("doc_id") + 10**6, "text": F.concat("text", F.lit(" "))}
+    docs = scratch.stage(with_clashing_columns(docs.union(docs.where("doc_id < 20").withColumns(padded))))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = scratch.stage(stage(spark, docs, sample_dir))
         assert kept.schema == docs.schema
