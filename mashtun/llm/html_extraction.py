@@ -53,7 +53,7 @@ def main_text(html: str) -> str:
 
     dense = _inherited(nodes, lambda i, parent_is: parent_is and density[i] >= threshold, True)
     further = {best[i] for i in range(len(nodes)) if dense[i] and sums[best[i]] >= _PART_SHARE * sums[best[0]]}
-    parts = _rounded_off(nodes, path, {i for i in further if _has_several_blocks(nodes[i])})
+    parts = _rounded_off(nodes, path, {i for i in further if _continues(nodes[i], nodes[best[0]])})
 
     is_menu = lambda i: density[i] < threshold and _is_list_of_links(nodes[i])
     in_part = _inherited(nodes, lambda i, parent_is: parent_is or i in parts, 0 in parts)
@@ -141,8 +141,9 @@ def _rounded_off(nodes: list[Node], path: list[int], further: set[int]) -> set[i
     return {core, *further, *headings}
 
 
-def _has_several_blocks(node: Node) -> bool:
-    return node.tag != "" and node.tags > 1
+def _continues(node: Node, core: Node) -> bool:
+    """Whether a node holds several blocks and is marked up like the core, as the parts of one article are."""
+    return node.tags > 1 and (node.tag, node.classes) == (core.tag, core.classes)
 
 
 def _is_list_of_links(node: Node) -> bool:

@@ -61,6 +61,7 @@ class Node:
     tag: str
     parent: int
     label: str = ""
+    classes: str = ""
     pieces: list[str] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -125,7 +126,7 @@ class _Reader(HTMLParser):
         block = around.block
         if tag in _BLOCKS and not unseen:
             block, self._run = len(self.nodes), None
-            self.nodes.append(Node(tag, around.block, label))
+            self.nodes.append(Node(tag, around.block, label, attributes.get("class") or ""))
         elif tag == "br" and not unseen:
             self._line_break()
         elif not unseen:

@@ -32,6 +32,7 @@ SCRAPS = "< > </ <p> </p> <a href=x <![ <!-- ]> & &# x <br> <li> <nav> <script>
         f"<article><header><h1>Brewing</h1></header><div><p>{FIRST}<p>Wait.</div><div><p>{SECOND}</div></article>",
         f"<div><div>{LINKS}</div><h1>Brewing</h1><div>{FIRST}<br><br>Wait.<br> <br>{SECOND}</div></div>",
         f"<table><tr><td>{LINKS}<td>{BODY}<p hidden>No</p><p style='display: none'>No</table>",
+        f"{LINKS}<div class=a>{BODY}</div><div class=b><p>{SECOND[:60]}<p>{FIRST[:60]}</div>",
         "<div>" * 5000 + BODY,
     ],
 )
@@ -39,6 +40,12 @@ def test_the_article_is_found_whole_and_alone(page):
     assert main_text(page) == ARTICLE
 
 
+def test_parts_that_reach_the_threshold_are_added_to_the_core():
+    more = f"<div class=text><p>{SECOND}<p>{FIRST}</div>"
+    page = f"{LINKS}<div><div class=text>{BODY}</div></div>{LINKS}<div>{more}</div><div class=text>{LINKS}</div>"
+    assert main_text(page) == f"{ARTICLE}\n\n{SECOND}\n\n{FIRST}"
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<article><p> a&amp;b \n\t <b>c</b><i>d</i> <a href=x>e</a>&#233;&lt;p&gt;<br>f <!-- g --><ul><li>h<li>i"
     assert main_text(page) == "a&b cd eé<p> f\n\nh\n\ni"
