@@ -13,6 +13,7 @@ from mashtun.operators.feed_health import per_run
 from mashtun.operators.paging import PAGE_KEY
 from mashtun.sources import bronze
 from mashtun.sources.paged import PagedSource
+from mashtun.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -23,19 +24,23 @@ def ingest(source: PagedSource, bronze_root: str, stop_after_page: int | None =
     Bronze itself is the only record of progress, so a job that was cut short, on purpose with
     `stop_after_page` or by a failure, is resumed by running it again. The report is read back from bronze.
     """
-    runs = source.runs.withColumn("ingest_date", date_stamp("run_ts"))
-    dates = [row.ingest_date for row in runs.select("ingest_date").distinct().collect()]
-
-    def landed() -> DataFrame:
-        pages = bronze.read_landed_pages(runs.sparkSession, bronze_root, dates)
-        return pages.groupBy(*PAGE_KEY).agg(F.min_by("record_count", "attempt").alias("records"))
+    runs, load = source.runs.withColumn("ingest_date", date_stamp("run_ts")), uuid.uuid4().hex
+    spark, dates = runs.sparkSession, [row.ingest_date for row in runs.select("ingest_date").distinct().collect()]
+    earlier = _page_counts(bronze.read_landed_pages(spark, bronze_root, dates))
+    if earlier.inputFiles():
+        # Earlier loads are needed to plan and to report, and are read once for both.
+        earlier = Scratch(spark, "landed").stage(earlier)
 
     wanted = source.runs
     if stop_after_page is not None:
         wanted = wanted.withColumn("total_pages", F.least("total_pages", F.lit(stop_after_page)))
-    pages = source.pages(wanted, landed().select(*PAGE_KEY))
-    bronze.land_pages(pages.withColumnRenamed("attempts", "attempt"), bronze_root, load=uuid.uuid4().hex)
-    return _report(runs, landed())
+    pages = source.pages(wanted, earlier.select(*PAGE_KEY))
+    bronze.land_pages(pages.withColumnRenamed("attempts", "attempt"), bronze_root, load)
+    return _report(runs, earlier.union(_page_counts(bronze.read_load(spark, bronze_root, dates, load))))
+
+
+def _page_counts(pages: DataFrame) -> DataFrame:
+    return pages.groupBy(*PAGE_KEY).agg(F.min_by("record_count", "attempt").alias("records"))
 
 
 def _report(runs: DataFrame, landed: DataFrame) -> DataFrame:

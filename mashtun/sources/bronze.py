@@ -68,6 +68,12 @@ def read_landed_pages(spark: SparkSession, root: str, dates: Iterable[str] | Non
     return _whole_pages(read_partitions(spark, root, _LANDED_SCHEMA, "ingest_date", dates, **_LINE_FORMAT))
 
 
+def read_load(spark: SparkSession, root: str, dates: Iterable[str], load: str) -> DataFrame:
+    """The whole pages that one load has landed on some ingest dates."""
+    days = (filesystem.partition_folder(root, "ingest_date", date) for date in dates)
+    return _pages_in(spark, root, [filesystem.partition_folder(day, "load", load) for day in days])
+
+
 def read_compacted(spark: SparkSession, records_path: str) -> DataFrame:
     """Compacted page files: each `record` with its `position`, its file's key and its `ingest_date`."""
     return read_table(spark, records_path, f"{_COPY_SCHEMA}, ingest_date string")
@@ -101,7 +107,7 @@ def list_loads(spark: SparkSession, root: str, date: str) -> list[str]:
 
 def read_loads(spark: SparkSession, root: str, loads: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The raw records in some loads' folders, and one row with the number of `records` that were landed there."""
-    landed = _with_origin(_whole_pages(read_folders(spark, root, _LANDED_SCHEMA, loads, **_LINE_FORMAT)))
+    landed = _with_origin(_pages_in(spark, root, loads))
     strays = files_as_pages(read_page_files(spark, root, loads))
     return raw_records(landed.unionByName(strays)), _total_records(landed)
 
@@ -114,6 +120,10 @@ def stream_file_records(spark: SparkSession, root: str, max_bytes_per_batch: int
     return raw_records(files_as_pages(files)).unionByName(_with_version(copies))
 
 
+def _pages_in(spark: SparkSession, root: str, loads: Sequence[str]) -> DataFrame:
+    return _whole_pages(read_folders(spark, root, _LANDED_SCHEMA, loads, **_LINE_FORMAT))
+
+
 def _pages_besides(copies: DataFrame, root: str) -> DataFrame:
     """The landed pages and the page files that have no copy, with their `origin`, `record_count` and `records`."""
     landed = _with_origin(read_landed_pages(copies.sparkSession, root))
