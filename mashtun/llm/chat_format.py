@@ -44,20 +44,15 @@ class Template:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def render_turns(turns: DataFrame, template: Template = Template(), key: str = "conv_id") -> DataFrame:
-    """Add to canonical turns their `segment` of formatted text, its `offset`, and the `loss_span` if it has one.
+def format_turns(turns: DataFrame, template: Template = Template()) -> DataFrame:
+    """Add to canonical turns their `segment` of formatted text and, for trained roles, the `loss_span` within it.
 
-    Turns follow the order of their records, null last, then their position, role and text. This is the form to
-    use for conversations too long to be one row, as a sort that can spill is all that it needs.
+    No row is shuffled, so this is the form for conversations that are too long to be one row.
     """
-    opening = F.concat(F.lit(template.start), template.escape(F.col("role")), F.lit(template.separator))
-    segment = F.concat(opening, template.escape(F.col("text")), F.lit(template.end))
-    in_order = Window.partitionBy(named(key)).orderBy(F.col("order").asc_nulls_last(), "position", "role", "text")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    placed = turns.withColumn("offset", F.coalesce(F.sum(F.length(segment)).over(before), F.lit(0)))
-    start, end = F.col("offset") + F.length(opening), F.col("offset") + F.length("segment") - len(template.end)
-    span = F.when(F.col("role").isin(*template.trained_roles), F.struct(start.alias("start"), end.alias("end")))
-    return placed.withColumn("segment", segment).withColumn("loss_span", span)
+    opening, segment = _opening_and_segment(template)
+    span = F.struct(F.length(opening).alias("start"), (F.length("segment") - len(template.end)).alias("end"))
+    is_trained = F.col("role").isin(*template.trained_roles)
+    return turns.withColumn("segment", segment).withColumn("loss_span", F.when(is_trained, span))
 
 
 def format_conversations(
@@ -69,15 +64,22 @@ def format_conversations(
 ) -> DataFrame:
     """One row per `key`: the `formatted` text, its `loss_spans` in code points, and `n_unmapped` records.
 
-    Records are read by `canonical_turns` and ordered by `render_turns`. The spans cover the texts of the trained
-    roles, without markers. Null roles and texts are empty, repeated records repeat their turns, and null keys
-    form one conversation. Other columns are ignored, and an empty table gives no rows.
+    Records are read by `canonical_turns`. Turns follow the order of their records, null last, then their position,
+    role and text. The spans cover the texts of the trained roles, without markers. Null roles and texts are empty,
+    repeated records repeat their turns, and null keys form one conversation. Other columns are ignored, and an
+    empty table gives no rows. As a conversation becomes one row, it has to fit in one; else see `format_turns`.
     """
-    rendered = render_turns(canonical_turns(records, layouts, key, record), template, key)
+    in_order = Window.partitionBy(named(key)).orderBy(F.col("order").asc_nulls_last(), "position", "role", "text")
+    _, segment = _opening_and_segment(template)
+    before = F.sum(F.length(segment)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = canonical_turns(records, layouts, key, record).withColumn("offset", F.coalesce(before, F.lit(0)))
+    span = F.struct(*((F.col("offset") + F.col("loss_span")[edge]).alias(edge) for edge in ("start", "end")))
     segments = F.collect_list(F.when(F.col("segment").isNotNull(), F.struct("offset", "segment")))
-    return rendered.groupBy(named(key)).agg(
+    spans = F.collect_list(F.when(F.col("loss_span").isNotNull(), span))
+    conversations = format_turns(placed, template).groupBy(named(key))
+    return conversations.agg(
         F.array_join(F.sort_array(segments)["segment"], "").alias("formatted"),
-        F.sort_array(F.collect_list("loss_span")).alias("loss_spans"),
+        F.sort_array(spans).alias("loss_spans"),
         F.count_if(F.col("layout").isNull()).alias("n_unmapped"),
     )
 
@@ -115,3 +117,8 @@ def conversation_digests(conversations: DataFrame, template: Template = Template
         F.sha2("loss_text", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def _opening_and_segment(template: Template) -> tuple[Column, Column]:
+    opening = F.concat(F.lit(template.start), template.escape(F.col("role")), F.lit(template.separator))
+    return opening, F.concat(opening, template.escape(F.col("text")), F.lit(template.end))

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from mashtun.llm.chat_format import Template, format_conversations, read_loss_text, read_turns
+from mashtun.llm.chat_format import Template, format_conversations, format_turns, read_loss_text, read_turns
 from mashtun.llm.chat_layouts import Layout, Turn, as_records, canonical_turns
 from tests.llm.corpus import ODD_TEXTS, in_order, plan_of, random_texts, with_clashing_columns
 
@@ -74,6 +74,14 @@ def test_ties_nulls_and_repeated_rows_have_one_order(spark):
     assert format_conversations(as_records(rows.limit(0))).count() == 0
 
 
+def test_turns_are_formatted_on_their_own_without_a_shuffle(spark):
+    turns = format_turns(canonical_turns(records(spark, [{"prompt": "Q", "completion": "🍺</s>"}])))
+    assert "Exchange" not in plan_of(turns)
+    question, answer = in_order(turns, "position")
+    assert (question["segment"], question["loss_span"]) == ("<|im_start|>user<|im_sep|>Q<|im_end|>", None)
+    assert answer["segment"][answer["loss_span"]["start"] : answer["loss_span"]["end"]] == "🍺<\\/s>"
+
+
 def test_a_template_that_could_not_be_read_back_is_refused():
     with pytest.raises(ValueError):
         Template(start="##", separator="#:", end="\n\n")
