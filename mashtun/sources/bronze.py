@@ -21,7 +21,7 @@ from mashtun.functions.json_text import ANY_SIZE
 from mashtun.functions.numbers import total
 from mashtun.operators.pages import file_origin, files_as_pages, landed_origin, raw_records, record_version
 from mashtun.sources import filesystem
-from mashtun.sources.page_files import file_stream, read_page_files, stream_page_files
+from mashtun.sources.page_files import LANDED_FOLDERS, file_stream, read_page_files, stream_page_files
 from mashtun.sources.tables import read_folders, read_partitions, read_table, replace_partitions
 
 # Reading the records as strings makes Spark hand over the text of each one unparsed.
@@ -92,9 +92,10 @@ def count_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_file_records(spark: SparkSession, root: str) -> DataFrame:
-    """`count_records` for page files and their copies alone."""
+    """`count_records` for all but the folders of the landed loads, which are not even listed."""
     copies = read_compacted(spark, compaction_folders(root)[0])
-    pages = files_as_pages(_files_besides(copies, root))
+    elsewhere = filesystem.entries(spark, root, filesystem.not_starting_with(LANDED_FOLDERS))
+    pages = files_as_pages(_files_besides(copies, root, elsewhere))
     return _total_records(pages.select("record_count").union(copies.select(F.lit(1))))
 
 
@@ -106,10 +107,10 @@ def list_loads(spark: SparkSession, root: str, date: str) -> list[str]:
 
 
 def read_loads(spark: SparkSession, root: str, loads: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The raw records in some loads' folders, and one row with the number of `records` that were landed there."""
+    """The raw records in some loads' folders, page files included, and one row with the number of `records`."""
     landed = _with_origin(_pages_in(spark, root, loads))
-    strays = files_as_pages(read_page_files(spark, root, loads))
-    return raw_records(landed.unionByName(strays)), _total_records(landed)
+    pages = landed.unionByName(files_as_pages(read_page_files(spark, root, loads)))
+    return raw_records(pages), _total_records(pages)
 
 
 def stream_file_records(spark: SparkSession, root: str, max_bytes_per_batch: int | None = BATCH_BYTES) -> DataFrame:
@@ -130,9 +131,9 @@ def _pages_besides(copies: DataFrame, root: str) -> DataFrame:
     return files_as_pages(_files_besides(copies, root)).unionByName(landed)
 
 
-def _files_besides(copies: DataFrame, root: str) -> DataFrame:
+def _files_besides(copies: DataFrame, root: str, folders: Sequence[str] | None = None) -> DataFrame:
     compacted = copies.select(FILE_KEY).distinct() if copies.inputFiles() else None
-    return read_page_files(copies.sparkSession, root, skip=compacted)
+    return read_page_files(copies.sparkSession, root, folders, skip=compacted)
 
 
 def _total_records(pages: DataFrame) -> DataFrame:

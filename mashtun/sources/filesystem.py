@@ -102,3 +102,9 @@ def not_starting_with(prefix: str) -> str:
     shorter = (prefix[:length] for length in range(1, len(prefix)))
     differing = (f"{prefix[:place]}[^{prefix[place]}]*" for place in range(1, len(prefix)))
     return "{" + ",".join([f"[^{prefix[0]}._]*", *shorter, *differing]) + "}"
+
+
+def entries(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The paths of the files and folders directly in a folder whose names match a glob."""
+    system, pattern = locate(spark, f"{literal(folder)}/{glob}")
+    return [entry.getPath().toString() for entry in system.globStatus(pattern) or ()]
