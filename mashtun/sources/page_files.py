@@ -47,7 +47,7 @@ def read_page_files(
     """
     files = _load(spark, [root] if folders is None else folders)
     if skip is not None:
-        # These are file names, of which Spark's own listing holds more. A join would have to move the contents.
+        # The names that remain are collected, as Spark's listing has done with all. A join would shuffle the contents.
         keys = _as_page_files(files, root, F.col("path").alias("location")).drop("content")
         files = _load(spark, [row.location for row in keys.join(skip, ["path", "written_at"], "left_anti").collect()])
     return _as_page_files(files, root)
