@@ -6,6 +6,7 @@ step is split by a covering family over the bits that its members need not share
 A bucket gives a forest that joins its linked members, never their pairs, and the forests are merged by joins.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import count, islice, repeat
@@ -22,7 +23,6 @@ from mashtun.llm.columns import named, unused_name
 from mashtun.operators.components import least_connected
 from mashtun.operators.joins import attach
 from mashtun.sources.scratch import Scratch
-from mashtun.sources.tables import constant_table
 
 BITS = 64
 SEED = 42
@@ -85,7 +85,8 @@ def drop_near_duplicates(
     prints = docs.select(identity.alias("row"), fingerprint(named(text), shingle_words).alias("print"))
     groups = _groups(prints.groupBy("print").agg(F.min("row").alias("first")), radius, BUCKET_SIZE, scratch)
     staying = groups.select(F.col("first").alias(row)).distinct()
-    unique = docs.withColumn(row, identity).dropDuplicates([row])
+    # With keys of one type, the join can use the partitions in which repeated rows were folded.
+    unique = docs.withColumn(row, identity.cast(staying.schema[row].dataType)).dropDuplicates([row])
     return unique.join(staying, row, "left_semi").drop(row)
 
 
@@ -113,27 +114,24 @@ def linked_fingerprints(prints: DataFrame, radius: int, bucket_size: int, scratc
         sizes = members.groupBy(*bucket).count().where(F.col("count") > 1)
         is_crowded = F.col("count") > bucket_size
         sizes, found = scratch.stage_and_measure(sizes, F.collect_set(F.when(is_crowded, F.col("mask"))).alias("masks"))
-        comparable = members.join(sizes.where(~is_crowded), bucket)
+        comparable = attach(members, sizes.where(~is_crowded), bucket)
         buckets = comparable.groupBy(*bucket).agg(F.collect_list("print").alias("prints")).select("prints")
         forests.append(buckets.mapInArrow(partial(_forests, radius=radius), "node long, parent long"))
         masks = found["masks"]
         if masks:
-            rest = members.join(sizes.where(is_crowded), bucket)
+            rest = attach(members, sizes.where(is_crowded), bucket)
             crowded = scratch.stage(rest.select("print", F.col("mask").alias("agreed")))
     return reduce(DataFrame.union, forests)
 
 
 def _dealt_into_buckets(prints: DataFrame, agreed_masks: list[int], radius: int) -> DataFrame:
     """Each fingerprint once for every mask that refines the one it `agreed` on."""
-    families = [
-        {"agreed": agreed, "mask": _signed(mask)}
-        for agreed in agreed_masks
-        for mask in covering_masks(agreed % (1 << BITS), radius)
-    ]
     # The number of masks follows from the radius and the width of a fingerprint, not from the data.
-    masks = F.broadcast(constant_table(prints.sparkSession, families, "agreed long, mask long"))
-    members = prints.join(masks, "agreed").select("print", "mask")
-    if len({family["mask"] for family in families}) < len(families):
+    families = {agreed: list(map(_signed, covering_masks(agreed % (1 << BITS), radius))) for agreed in agreed_masks}
+    family = F.from_json(F.lit(json.dumps(families)), "map<string,array<long>>")[F.col("agreed").cast("string")]
+    members = prints.select("print", F.explode(family).alias("mask"))
+    masks = [mask for refined in families.values() for mask in refined]
+    if len(set(masks)) < len(masks):
         members = members.distinct()
     return members.withColumn("shared_bits", F.col("print").bitwiseAND(F.col("mask")))
 
