@@ -26,7 +26,7 @@ from mashtun.llm.arrays import (
     strings,
 )
 from mashtun.llm.columns import named, whole_text, with_fields
-from mashtun.llm.segments import cut, encodings, load_tokenizer
+from mashtun.llm.segments import Memo, cut, encodings, load_tokenizer
 from mashtun.llm.vocabularies import read_ranks
 
 # Contractions, then runs of letters, digits or symbols with one space before them, then white space.
@@ -68,11 +68,15 @@ class Codec:
         tokens = [None if spelling is None else bytes(map(_BYTE_OF.get, spelling)) for spelling in spellings]
         return cls(tokenizer.to_str(), pa.array(tokens, pa.large_binary()), b" \n" if pattern == WORD_PATTERN else b"")
 
-    def encode(self, tokenizer: Tokenizer, texts: pa.Array) -> dict[str, pa.Array]:
+    def segment_encoder(self) -> Memo:
+        """What a task needs to `encode`: the loaded tokenizer, as a function from segments to their ids."""
+        tokenizer, id_lists = load_tokenizer(self.definition), pa.list_(pa.int32())
+        return Memo(lambda segments: pa.array([found.ids for found in encodings(tokenizer, segments)], id_lists))
+
+    def encode(self, ids_of: Memo, texts: pa.Array) -> dict[str, pa.Array]:
         """The ids of a batch of texts, and the characters that each token touches."""
         segments = cut(texts, self.breaks)
-        known = pa.array([encoding.ids for encoding in encodings(tokenizer, segments.values)], pa.list_(pa.int32()))
-        in_order = known.take(segments.which)
+        in_order = ids_of(segments.values).take(segments.which)
         ids, bounds = in_order.flatten(), in_order.offsets.to_numpy()[segments.bounds]
         data, edges = flat_bytes(self.tokens.take(ids))
         begun = characters_before(data)
@@ -102,9 +106,9 @@ def encode(docs: DataFrame, codec: Codec, text: str = "text", batch_bytes: int =
 
     @F.arrow_udf(_ENCODED)
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load_tokenizer(codec.definition)
+        ids_of = codec.segment_encoder()
         for texts in balanced_by_bytes(batches, batch_bytes):
-            yield _struct(codec.encode(tokenizer, texts))
+            yield _struct(codec.encode(ids_of, texts))
 
     return with_fields(docs, encoded(whole_text(text)), "ids", "starts", "ends")
 
@@ -131,9 +135,9 @@ def round_trip(docs: DataFrame, codec: Codec, text: str = "text", batch_bytes: i
 
     @F.arrow_udf(f"{_ENCODED}, {_DECODED}")
     def encoded_and_decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load_tokenizer(codec.definition)
+        ids_of = codec.segment_encoder()
         for texts in balanced_by_bytes(batches, batch_bytes):
-            encoded = codec.encode(tokenizer, texts)
+            encoded = codec.encode(ids_of, texts)
             yield _struct(encoded | codec.decode(encoded["ids"]))
 
     result = encoded_and_decoded(whole_text(text))

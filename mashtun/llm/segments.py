@@ -2,15 +2,16 @@
 
 Tokenizers that first split at words never join a white space character to the visible character before it.
 Texts that are cut there give the same tokens as whole, a long text never reaches the tokenizer in one piece,
-and a segment that recurs within a batch is encoded once.
+and a segment that recurs is encoded once.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Encoding, Tokenizer
 
 from mashtun.llm.arrays import balanced_by_bytes, distinct, flat_bytes, strings
@@ -22,6 +23,7 @@ _SPACE_CODES = {
 }
 # The library keeps some hundred bytes per token until its results are dropped.
 _CALL_BYTES = 128 << 10
+_MEMO_BYTES = 12 << 20
 
 
 class Segments(NamedTuple):
@@ -32,6 +34,28 @@ class Segments(NamedTuple):
     bounds: np.ndarray
 
 
+class Memo:
+    """A function of distinct segments that remembers its results from batch to batch.
+
+    It stops learning at a fixed size, by when it has met the common segments.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], limit: int = _MEMO_BYTES):
+        self._compute, self._limit = compute, limit
+        self._segments = pa.array([], pa.large_string())
+        self._results = compute(self._segments)
+
+    def __call__(self, segments: pa.Array) -> pa.Array:
+        places = pc.index_in(segments, self._segments)
+        is_new = places.is_null()
+        new = segments.filter(is_new)
+        results = pa.concat_arrays([self._results, self._compute(new)])
+        places = pc.replace_with_mask(places, is_new, np.arange(len(self._results), len(results), dtype=np.int32))
+        if self._segments.nbytes + new.nbytes <= self._limit:
+            self._segments, self._results = pa.concat_arrays([self._segments, new]), results
+        return results.take(places)
+
+
 def cut(texts: pa.Array, breaks: bytes) -> Segments:
     """Cut before each byte in `breaks` that follows a visible character and does not end its text."""
     data, bounds = flat_bytes(texts)

@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from mashtun.llm.arrays import BATCH_BYTES, balanced_by_bytes, sums
 from mashtun.llm.columns import whole_text
-from mashtun.llm.segments import cut, encodings, load_tokenizer
+from mashtun.llm.segments import Memo, cut, encodings, load_tokenizer
 
 Counter = Callable[[pa.Array], np.ndarray]
 
@@ -54,11 +54,11 @@ def count_tokens(
 def _tokenizers_counter(definition: bytes) -> Counter:
     tokenizer = load_tokenizer(definition.decode())
     breaks = b" \n" if _splits_at_words(json.loads(definition)) else b""
+    lengths = Memo(lambda values: pa.array(np.fromiter(map(len, encodings(tokenizer, values)), np.int64)))
 
     def count(texts: pa.Array) -> np.ndarray:
         segments = cut(texts, breaks)
-        lengths = np.fromiter(map(len, encodings(tokenizer, segments.values)), np.int64)
-        return sums(lengths[segments.which], segments.bounds)
+        return sums(lengths(segments.values).to_numpy()[segments.which], segments.bounds)
 
     return count
 

@@ -1,6 +1,8 @@
 """Token counts and byte-level BPE against the libraries, which are given each text whole."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from sentencepiece import SentencePieceProcessor
@@ -9,6 +11,7 @@ from tokenizers import Tokenizer
 from mashtun.llm import byte_bpe
 from mashtun.llm.arrays import balanced_slices
 from mashtun.llm.queries import multilingual_codec
+from mashtun.llm.segments import Memo
 from mashtun.llm.token_counts import count_tokens
 from mashtun.llm.vocabularies import read_ranks, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, random_texts, read_rows, with_clashing_columns
@@ -48,6 +51,19 @@ def test_batches_are_balanced_by_bytes_not_by_rows():
     assert balanced_slices(sizes[:0], 100) == [] and balanced_slices(sizes[101:106], 100) == [slice(0, 5)]
 
 
+def test_a_full_memo_computes_what_it_could_not_keep():
+    computed = []
+
+    def lengths(segments: pa.Array) -> pa.Array:
+        computed.extend(segments.to_pylist())
+        return pc.utf8_length(segments)
+
+    memo = Memo(lengths, limit=100)
+    for batch in (["a", "bb"], ["bb", "c" * 200, "a"], ["c" * 200], []):
+        assert memo(pa.array(batch, pa.large_string())).to_pylist() == list(map(len, batch))
+    assert computed == ["a", "bb", "c" * 200, "c" * 200]
+
+
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, codec, sample_dir):
     texts = TEXTS + [row["text"] for row in read_rows(sample_dir, "documents")]
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
