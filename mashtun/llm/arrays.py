@@ -27,6 +27,8 @@ def balanced_by_bytes(batches: Iterable[pa.Array], target: int = BATCH_BYTES) ->
     for texts in batches:
         for rows in balanced_slices(byte_lengths(texts), target):
             yield texts[rows]
+        # Arrow keeps freed memory for reuse, which in a worker that lives through many stages only adds up.
+        pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

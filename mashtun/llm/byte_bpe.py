@@ -24,6 +24,7 @@ from mashtun.llm.arrays import (
     flat_bytes,
     lists,
     strings,
+    sums,
 )
 from mashtun.llm.columns import named, whole_text, with_fields
 from mashtun.llm.segments import Memo, cut, encodings, load_tokenizer
@@ -38,6 +39,9 @@ _INVISIBLE = [byte for byte in range(256) if byte not in _VISIBLE]
 _CHARACTER_OF = {byte: chr(byte) for byte in _VISIBLE} | {byte: chr(256 + i) for i, byte in enumerate(_INVISIBLE)}
 _BYTE_OF = {character: byte for byte, character in _CHARACTER_OF.items()}
 
+# Offsets take some fifty bytes a token while they are worked out.
+_IDS_AT_ONCE = 1 << 17
+
 _ENCODED = "ids array<int>, starts array<int>, ends array<int>"
 _DECODED = "decoded_bytes binary, decoded_text string"
 
@@ -73,11 +77,16 @@ class Codec:
         tokenizer, id_lists = load_tokenizer(self.definition), pa.list_(pa.int32())
         return Memo(lambda segments: pa.array([found.ids for found in encodings(tokenizer, segments)], id_lists))
 
-    def encode(self, ids_of: Memo, texts: pa.Array) -> dict[str, pa.Array]:
-        """The ids of a batch of texts, and the characters that each token touches."""
+    def encode(self, ids_of: Memo, texts: pa.Array) -> Iterator[dict[str, pa.Array]]:
+        """The ids of a batch of texts, and the characters that each token touches, for some texts at a time."""
         segments = cut(texts, self.breaks)
-        in_order = ids_of(segments.values).take(segments.which)
-        ids, bounds = in_order.flatten(), in_order.offsets.to_numpy()[segments.bounds]
+        known = ids_of(segments.values)
+        for some in balanced_slices(sums(_sizes(known)[segments.which], segments.bounds), _IDS_AT_ONCE):
+            bounds = segments.bounds[some.start : some.stop + 1]
+            in_order = known.take(segments.which[bounds[0] : bounds[-1]])
+            yield self._with_offsets(in_order.flatten(), in_order.offsets.to_numpy()[bounds - bounds[0]])
+
+    def _with_offsets(self, ids: pa.Array, bounds: np.ndarray) -> dict[str, pa.Array]:
         data, edges = flat_bytes(self.tokens.take(ids))
         begun = characters_before(data)
         origin = np.repeat(begun[edges[bounds[:-1]]], np.diff(bounds))
@@ -108,12 +117,12 @@ def encode(docs: DataFrame, codec: Codec, text: str = "text", batch_bytes: int =
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids_of = codec.segment_encoder()
         for texts in balanced_by_bytes(batches, batch_bytes):
-            yield _struct(codec.encode(ids_of, texts))
+            yield from map(_struct, codec.encode(ids_of, texts))
 
     return with_fields(docs, encoded(whole_text(text)), "ids", "starts", "ends")
 
 
-def decode(rows: DataFrame, codec: Codec, ids: str = "ids", batch_ids: int = BATCH_BYTES // 4) -> DataFrame:
+def decode(rows: DataFrame, codec: Codec, ids: str = "ids") -> DataFrame:
     """Add `decoded_bytes` and `decoded_text` for every list of ids.
 
     A list that begins or ends within a character keeps those bytes, and has U+FFFD for them in the text. An id
@@ -124,7 +133,7 @@ def decode(rows: DataFrame, codec: Codec, ids: str = "ids", batch_ids: int = BAT
     @F.arrow_udf(_DECODED)
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for id_lists in batches:
-            for part in balanced_slices(_sizes(id_lists), batch_ids):
+            for part in balanced_slices(_sizes(id_lists), _IDS_AT_ONCE):
                 yield _struct(codec.decode(id_lists[part]))
 
     return with_fields(rows, decoded(named(ids)), "decoded_bytes", "decoded_text")
@@ -137,8 +146,8 @@ def round_trip(docs: DataFrame, codec: Codec, text: str = "text", batch_bytes: i
     def encoded_and_decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids_of = codec.segment_encoder()
         for texts in balanced_by_bytes(batches, batch_bytes):
-            encoded = codec.encode(ids_of, texts)
-            yield _struct(encoded | codec.decode(encoded["ids"]))
+            for encoded in codec.encode(ids_of, texts):
+                yield _struct(encoded | codec.decode(encoded["ids"]))
 
     result = encoded_and_decoded(whole_text(text))
     return with_fields(docs, result, "ids", "starts", "ends", "decoded_bytes", "decoded_text")

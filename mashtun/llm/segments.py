@@ -22,8 +22,8 @@ _SPACE_CODES = {
     size: [int.from_bytes(space.encode()) for space in _SPACES if len(space.encode()) == size] for size in (1, 2, 3)
 }
 # The library keeps some hundred bytes per token until its results are dropped.
-_CALL_BYTES = 128 << 10
-_MEMO_BYTES = 12 << 20
+_CALL_BYTES = 32 << 10
+_MEMO_BYTES = 8 << 20
 
 
 class Segments(NamedTuple):
