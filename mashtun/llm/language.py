@@ -66,7 +66,8 @@ def train_language_model(
     often as they occur, and a text without letters counts only towards the share of its language.
     """
     spark, pieces = docs.sparkSession, list(read_ranks(vocabulary_path))
-    examples = docs.select(named(label).cast("string").alias("language"), whole_text(text).alias("text")).dropna()
+    labelled = docs.where(named(label).isNotNull())
+    examples = labelled.select(named(label).cast("string").alias("language"), whole_text(text).alias("text"))
     most = MAX_MODEL_BYTES // (8 * len(pieces))
     texts = dict(examples.groupBy("language").count().orderBy("language").limit(most + 1).collect())
     if len(texts) > most:
