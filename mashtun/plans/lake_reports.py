@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mashtun.lake import Lake
 from mashtun.operators import coordinates, counting, feed_health, history, quality, schemas, spelling, venues
+from mashtun.operators.neighbours import nearest_neighbours
 from mashtun.operators.pages import parse_records
 from mashtun.operators.similar_names import similar_name_pairs
 from mashtun.sources import bronze, silver
@@ -37,6 +38,7 @@ _ON_SILVER = (
     counting.top_cities,
     coordinates.typed_coordinates,
     coordinates.repair_coordinates,
+    nearest_neighbours,
     spelling.location_variants,
     spelling.id_collisions,
     similar_name_pairs,

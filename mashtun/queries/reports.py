@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mashtun.fields import GOLD_DIMENSIONS, LOCATION, PLACE, SUMMARY_FIELDS
 from mashtun.operators import cleaning, coordinates, counting, spelling
 from mashtun.operators.sampling import stratified_sample
+from mashtun.operators.neighbours import nearest_neighbours
 from mashtun.queries.inputs import silver_stored
 
 
@@ -58,6 +59,11 @@ def repaired_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return coordinates.repair_coordinates(silver_stored(spark, data_dir))
 
 
+def nearest_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three nearest other breweries of each that has usable coordinates, across all borders."""
+    return nearest_neighbours(silver_stored(spark, data_dir), neighbours=3)
+
+
 def location_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places that silver splits over several partitions, with their usual spelling."""
     return spelling.location_variants(silver_stored(spark, data_dir))

@@ -89,3 +89,14 @@ SAMPLE = f"""
 SELECT {SUMMARY}, count(*) OVER stratum AS stratum_rows, stratum_rows / least(stratum_rows, 5) AS weight
 FROM silver_stored WINDOW stratum AS (PARTITION BY country, brewery_type)
 QUALIFY row_number() OVER (stratum ORDER BY sha256(id)) <= 5"""
+
+NEAREST_THREE = f"""
+WITH points AS (SELECT id, radians(lon) AS lon, radians(lat) AS lat FROM ({TYPED_COORDINATES}) WHERE status = 'ok'),
+pairs AS (
+    SELECT one.id, other.id AS neighbour_id,
+           CAST(round(2 * 6371000 * asin(sqrt(least(1, pow(sin((one.lat - other.lat) / 2), 2)
+                + cos(one.lat) * cos(other.lat) * pow(sin((one.lon - other.lon) / 2), 2))))) AS BIGINT) AS distance_m
+    FROM points AS one JOIN points AS other ON one.id <> other.id)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY distance_m, neighbour_id) AS INT) AS neighbour_rank,
+       neighbour_id, distance_m
+FROM pairs QUALIFY neighbour_rank <= 3"""
