@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from mashtun.errors import IngestError
 from mashtun.functions.dates import date_stamp
 from mashtun.functions.numbers import total
 from mashtun.operators.feed_health import per_run
+from mashtun.operators.joins import attach
 from mashtun.operators.paging import PAGE_KEY
 from mashtun.sources import bronze
 from mashtun.sources.paged import PagedSource
@@ -24,19 +26,56 @@ def ingest(source: PagedSource, bronze_root: str, stop_after_page: int | None =
     Bronze itself is the only record of progress, so a job that was cut short, on purpose with
     `stop_after_page` or by a failure, is resumed by running it again. The report is read back from bronze.
     """
-    runs, load = source.runs.withColumn("ingest_date", date_stamp("run_ts")), uuid.uuid4().hex
-    spark, dates = runs.sparkSession, [row.ingest_date for row in runs.select("ingest_date").distinct().collect()]
+    wanted = source.runs
+    if stop_after_page is not None:
+        wanted = wanted.withColumn("total_pages", F.least("total_pages", F.lit(stop_after_page)))
+    earlier, added = _land(source.runs, lambda landed: source.pages(wanted, landed), bronze_root)
+    return _report(source.runs.withColumn("ingest_date", date_stamp("run_ts")), earlier.union(added))
+
+
+def refetch_gaps(source: PagedSource, bronze_root: str) -> DataFrame:
+    """Ask again for every planned page that bronze lacks, land those that come, and report on each run.
+
+    Unlike `ingest`, this goes on past a page that fails or is empty. The report is read back from bronze:
+    `first_pass_pages` were there before, `refetched_pages` are new, and `missing_pages` are still not there.
+    """
+    earlier, added = _land(source.runs, source.missing_pages, bronze_root)
+    is_new, plans = F.col("is_new"), source.runs.select("run_id", "total_pages")
+    landed = earlier.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
+    counts = (
+        attach(landed, plans, ["run_id"])
+        .groupBy("run_id")
+        .agg(
+            F.count_if(~is_new).alias("first_pass_pages"),
+            F.count_if(is_new).alias("refetched_pages"),
+            F.count_if(F.col("page") <= F.col("total_pages")).alias("as_planned"),
+            total(F.when(is_new, F.col("records"))).alias("refetched_records"),
+            total("records").alias("landed_records"),
+        )
+    )
+    missing = F.col("total_pages") - F.col("as_planned")
+    return per_run(plans, counts).select(
+        "run_id",
+        F.col("total_pages").alias("planned_pages"),
+        "first_pass_pages",
+        "refetched_pages",
+        missing.alias("missing_pages"),
+        "refetched_records",
+        "landed_records",
+        ((F.col("total_pages") > 0) & (missing == 0)).alias("complete"),
+    )
+
+
+def _land(runs: DataFrame, fetch: Callable[[DataFrame], DataFrame], bronze_root: str) -> tuple[DataFrame, DataFrame]:
+    """Land what `fetch` gives, told which pages are there. Returns the records per page of before and of this load."""
+    spark, load = runs.sparkSession, uuid.uuid4().hex
+    dates = [row[0] for row in runs.select(date_stamp("run_ts")).distinct().collect()]
     earlier = _page_counts(bronze.read_landed_pages(spark, bronze_root, dates))
     if earlier.inputFiles():
         # Earlier loads are needed to plan and to report, and are read once for both.
         earlier = Scratch(spark, "landed").stage(earlier)
-
-    wanted = source.runs
-    if stop_after_page is not None:
-        wanted = wanted.withColumn("total_pages", F.least("total_pages", F.lit(stop_after_page)))
-    pages = source.pages(wanted, earlier.select(*PAGE_KEY))
-    bronze.land_pages(pages.withColumnRenamed("attempts", "attempt"), bronze_root, load)
-    return _report(runs, earlier.union(_page_counts(bronze.read_load(spark, bronze_root, dates, load))))
+    bronze.land_pages(fetch(earlier.select(*PAGE_KEY)).withColumnRenamed("attempts", "attempt"), bronze_root, load)
+    return earlier, _page_counts(bronze.read_load(spark, bronze_root, dates, load))
 
 
 def _page_counts(pages: DataFrame) -> DataFrame:

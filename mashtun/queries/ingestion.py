@@ -7,7 +7,7 @@ from mashtun.fields import SUMMARY_FIELDS, VERSION
 from mashtun.functions.json_text import text_fields
 from mashtun.operators import feed_health, sketches
 from mashtun.operators.pages import with_text_fields
-from mashtun.plans.ingest import ingest
+from mashtun.plans.ingest import ingest, refetch_gaps
 from mashtun.queries.inputs import api_responses, api_runs, new_lake, recorded_source
 from mashtun.sources import bronze
 
@@ -50,6 +50,13 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_refetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every run, fetch the pages that it left out in a second pass, and report what is still missing."""
+    source, root = recorded_source(spark, data_dir), new_lake(spark).bronze
+    ingest(source, root)
+    return refetch_gaps(source, root)
+
+
 def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's announced total beside the distinct breweries it delivered."""
     source = recorded_source(spark, data_dir)

@@ -8,6 +8,7 @@ from mashtun.queries.shared_sql import (
     SUMMARY,
     filled,
     newest_valid,
+    objects_in,
     retention,
     utc_date,
 )
@@ -43,6 +44,20 @@ LANDED_PAGES = f"""
 SELECT run_id, page, len(items) AS records, items[1] ->> 'id' AS first_id, items[-1] ->> 'id' AS last_id
 FROM {DELIVERED_PAGES}"""
 
+REFETCH_REPORT = f"""
+WITH first_pass AS (SELECT run_id, page, len(items) AS records FROM {DELIVERED_PAGES}),
+second_pass AS (
+    SELECT run_id, page, arg_min(records, attempt) AS records
+    FROM (SELECT *, len({objects_in("body")}) AS records FROM api_responses WHERE NOT timed_out AND http_status < 400)
+    JOIN {RUNS} USING (run_id) ANTI JOIN first_pass USING (run_id, page)
+    WHERE records > 0 AND page BETWEEN 1 AND total_pages GROUP BY ALL)
+SELECT run_id, total_pages AS planned_pages, count(*) FILTER (pass = 1) AS first_pass_pages,
+       count(*) FILTER (pass = 2) AS refetched_pages, total_pages - count(pass) AS missing_pages,
+       CAST(coalesce(sum(records) FILTER (pass = 2), 0) AS BIGINT) AS refetched_records,
+       CAST(coalesce(sum(records), 0) AS BIGINT) AS landed_records, total_pages > 0 AND missing_pages = 0 AS complete
+FROM {RUNS} LEFT JOIN (SELECT *, 1 AS pass FROM first_pass UNION ALL SELECT *, 2 FROM second_pass) USING (run_id)
+GROUP BY run_id, total_pages"""
+
 RUN_RECONCILIATION = f"""
 SELECT *, landed - without_id - distinct_ids AS repeats, expected - without_id - distinct_ids AS shortfall
 FROM (SELECT run_id, total AS expected, count(page) AS landed,

@@ -104,13 +104,15 @@ class FeedClient:
         except (ValueError, KeyError, TypeError):
             return 0
 
-    def walk(self, url: str, per_page: int, pages: Iterable[int]) -> Iterator[tuple[int, Answer]]:
-        """Fetch pages in order at this connection's share of the rate, up to the first without records."""
+    def walk(
+        self, url: str, per_page: int, pages: Iterable[int], past_gaps: bool = False
+    ) -> Iterator[tuple[int, Answer]]:
+        """Fetch pages in order at this connection's share of the rate: all, or up to the first without records."""
         for page in pages:
             answer = self._request(f"{url}{'&' if '?' in url else '?'}per_page={per_page}&page={page}")
             yield page, answer
             self.sleep(self.policy.connections / self.policy.pages_per_second)
-            if not answer.has_records():
+            if not (past_gaps or answer.has_records()):
                 return
 
     def share(self, connection: int, first_page: int, last_page: int) -> range:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from mashtun.fields import SUMMARY_FIELDS
+from mashtun.functions.evaluation import pinned
 from mashtun.functions.json_text import text_fields_of_each
 from mashtun.operators import paging
+from mashtun.operators.joins import attach
 from mashtun.sources.client import FeedClient, FetchPolicy
 from mashtun.sources.scratch import Scratch
 from mashtun.sources.tables import constant_table, empty_table
@@ -47,6 +49,16 @@ class PagedSource(ABC):
         Pages that never answered may be left out, and pages beyond a run's end may be included.
         """
 
+    @abstractmethod
+    def second_answers(self, landed: DataFrame) -> DataFrame:
+        """`answers` when every planned page that has not `landed` is asked for again, whatever became of the others."""
+
+    def missing_pages(self, landed: DataFrame) -> DataFrame:
+        """The planned pages that have not `landed` and can be had now, with their `run_ts`. Gaps stop nothing."""
+        good = self.second_answers(landed).where(F.col("objects") > 0)
+        planned = attach(good, self.runs.select("run_id", "run_ts", "total_pages"), ["run_id"])
+        return planned.where(F.col("page").between(1, F.col("total_pages"))).drop("total_pages")
+
     def pages(self, runs: DataFrame | None = None, landed: DataFrame | None = None) -> DataFrame:
         """The pages that the runs deliver, in addition to those that have `landed`."""
         runs = self.runs if runs is None else runs
@@ -90,6 +102,12 @@ class RecordedSource(PagedSource):
         attempts = paging.usable_attempts(self._responses, self.policy.max_attempts)
         return paging.first_answers(attempts).join(landed, paging.PAGE_KEY, "left_anti")
 
+    def second_answers(self, landed: DataFrame) -> DataFrame:
+        # Landed pages leave first, so that only the bodies of the others are judged.
+        answered = self._responses.where(~F.col("timed_out")).join(landed, paging.PAGE_KEY, "left_anti")
+        judged = answered.withColumn("objects", pinned(paging.objects_in_answer()))
+        return paging.first_answers(judged.where(F.col("objects") > 0))
+
 
 def runs_of_feeds(spark: SparkSession, urls: Sequence[str], run_ts: datetime, per_page: int) -> DataFrame:
     """One run per URL, for `LiveSource`. The same URL and time give the same `run_id`, so a run can be resumed."""
@@ -121,6 +139,12 @@ class LiveSource(PagedSource):
         super().__init__(paging.plan_runs(announced), client.policy)
 
     def answers(self, runs: DataFrame, landed: DataFrame) -> DataFrame:
+        return self._fetch(runs, landed, past_gaps=False)
+
+    def second_answers(self, landed: DataFrame) -> DataFrame:
+        return self._fetch(self.runs, landed, past_gaps=True)
+
+    def _fetch(self, runs: DataFrame, landed: DataFrame, past_gaps: bool) -> DataFrame:
         client = self._client
 
         def walk_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -130,9 +154,9 @@ class LiveSource(PagedSource):
                     continue
                 pages = client.share(gap["connection"], gap["first_page"], gap["last_page"])
                 answer = None
-                for page, answer in client.walk(gap["url"], gap["per_page"], pages):
+                for page, answer in client.walk(gap["url"], gap["per_page"], pages, past_gaps):
                     yield {"run_id": gap["run_id"], "page": page, **answer._asdict()}
-                if answer is not None and not answer.has_records():
+                if not (past_gaps or answer is None or answer.has_records()):
                     stopped = (gap["run_id"], gap["connection"])
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
