@@ -1,12 +1,15 @@
 """Small look-ups and notes on whatever file system the session is configured for."""
 
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from mashtun.errors import MashtunError
+
 # What Spark percent-encodes in the name of a partition folder.
 ESCAPED_IN_FOLDERS = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 
@@ -65,6 +68,15 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all. One that is there already is refused."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    write_note(spark, draft, text)
+    system, location = locate(spark, path)
+    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
+        raise MashtunError(f"could not publish {path}; is another job writing there?")
+
+
 def escape(value: str) -> str:
     """A partition value as it stands in a folder's name."""
     return re.sub(ESCAPED_IN_FOLDERS, lambda match: f"%{ord(match.group()):02X}", value)
