@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from mashtun.errors import MashtunError
 from mashtun.lake import Lake
 from mashtun.plans import housekeeping, transform, validate
-from mashtun.plans.ingest import check_ingest, ingest
+from mashtun.plans.ingest import check_ingest, ingest, refetch_gaps
 from mashtun.plans.lake_reports import REPORTS, run_report
 from mashtun.plans.refresh import RetryPolicy, merge_new_files, refresh
+from mashtun.plans.retraction import retract_landed_run
 from mashtun.queries import history, ingestion, layers, matching, page_files, records, reports, streams
 from mashtun.sources import bronze
 from mashtun.sources.client import DEFAULT_PAGE_SIZE, FeedClient, FetchPolicy
@@ -68,6 +69,17 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         check_ingest(report, args.require_complete)
 
 
+def _refetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ask again for every page of the run of --run-ts that bronze lacks, going on past those that fail."""
+    with Scratch(spark, "fetched") as scratch:
+        _show(refetch_gaps(_live_source(spark, args, scratch), _lake(args).bronze))
+
+
+def _retract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set the records of a bad run aside for good, and rebuild silver and gold without them."""
+    retract_landed_run(spark, _lake(args), args.run_ts)
+
+
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild silver from all of bronze."""
     lake = _lake(args)
@@ -180,6 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     landing = command(_ingest, lake, feeds)
     landing.add_argument("--stop-after-page", type=_positive, help="land a long run in instalments")
     landing.add_argument("--require-complete", action="store_true", help="fail if any run stopped early")
+    command(_refetch, lake, feeds)
+    command(_retract, lake).add_argument("--run-ts", type=_utc_time, required=True, help="the ISO time of the bad run")
     for run in (_silver, _merge, _gold, _transform, _validate, _compact):
         command(run, lake)
     report = command(_report, lake, result)

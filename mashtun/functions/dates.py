@@ -1,5 +1,7 @@
 """Calendar arithmetic in UTC, whatever the session's time zone."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,13 @@ from mashtun.functions.numbers import floor_div
 MICROS_PER_MINUTE = 60 * 1_000_000
 MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+
+def epoch_micros(time: datetime) -> int:
+    """A time that knows its zone, as `unix_micros` counts it."""
+    return (time - EPOCH) // timedelta(microseconds=1)
+
 
 def utc_date(timestamp: Column | str) -> Column:
     """The UTC date on which a timestamp falls."""

@@ -73,6 +73,21 @@ def sync_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
     return _unless_outdated(changes)
 
 
+def merged_rows(baseline: DataFrame, records: DataFrame) -> DataFrame:
+    """The source fields of each id's newest valid record, or of its `baseline` row if it has none."""
+    newest = _packed(newest_valid(records), SOURCE_FIELDS, "newest")
+    both = newest.join(_packed(baseline, SOURCE_FIELDS, "baseline"), "id", "full")
+    return both.select("id", F.coalesce("newest", "baseline").alias("row")).select("id", "row.*")
+
+
+def retraction_changes(stored: DataFrame, restored: DataFrame) -> DataFrame:
+    """The change set of stored rows that give way to the `restored` ones: 'removed', 'reverted' or 'unchanged'."""
+    before, after = F.col("before"), F.col("after")
+    action = F.when(after.isNull(), "removed").when(before == after, "unchanged").otherwise("reverted")
+    both = _packed(stored, SOURCE_FIELDS, "before").join(_packed(restored, SOURCE_FIELDS, "after"), "id", "left")
+    return both.select("id", action.alias("action"), "before", "after")
+
+
 def _stored_rows(stored: DataFrame, fields: Sequence[str]) -> DataFrame:
     version = [F.col(VERSION).alias("old_version")] if VERSION in stored.columns else []
     return stored.select("id", _values(fields).alias("before"), *version)

@@ -149,14 +149,21 @@ def with_text_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     return records.select("*", F.inline(F.array(text_fields(F.col("record"), fields))))
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Raw records in the form that the audits and history reports take: `run_ts`, `seq` and the source fields.
+def run_of(records: DataFrame) -> Column:
+    """The time that names the run of each parsed or raw record.
 
-    The version serves as `seq`. Page files do not name their run, so those of one ingest date count as one
-    run at its midnight; a file outside a dated folder goes by the day on which it was written.
+    Page files do not name their run, so those of one ingest date count as one run at its midnight; a file outside
+    a dated folder goes by the day on which it was written.
     """
+    if "run_ts" in records.columns:
+        return F.col("run_ts")
     version = F.col(VERSION)
     folder_date = F.try_to_date(ingest_date(version["path"]), "yyyyMMdd")
     file_run = start_of_day(F.coalesce(folder_date, utc_date(version["at"])))
-    run_ts = F.when(version["landed"], version["at"]).otherwise(file_run)
-    return with_text_fields(records, SOURCE_FIELDS).select(run_ts.alias("run_ts"), version.alias("seq"), *SOURCE_FIELDS)
+    return F.when(version["landed"], version["at"]).otherwise(file_run)
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Raw records as the audits and history reports take them: `run_ts`, the version as `seq`, the source fields."""
+    origin = run_of(records).alias("run_ts"), F.col(VERSION).alias("seq")
+    return with_text_fields(records, SOURCE_FIELDS).select(*origin, *SOURCE_FIELDS)

@@ -1,4 +1,7 @@
-"""Bringing silver and gold up to date without rebuilding them. One writer at a time per table."""
+"""Bringing silver and gold up to date without rebuilding them. One writer at a time per table.
+
+Runs that were retracted from a table stay out of it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from mashtun.operators.joins import stack
 from mashtun.operators.merge import EFFECTIVE_ACTIONS, gold_changes, newer_version_changes, sync_changes, upsert_changes
 from mashtun.operators.schemas import added_fields_of, silver_rows, tally_raw_records
 from mashtun.sources import filesystem, gold, silver, tables
+from mashtun.sources.retracted import without_retracted
 from mashtun.sources.scratch import Scratch
 
 
@@ -23,7 +27,7 @@ def open_for_merge(spark: SparkSession, silver_path: str) -> DataFrame:
 def upsert_silver(records: DataFrame, silver_path: str, scratch: Scratch) -> DataFrame:
     """Merge the newest valid record of each id into silver. Returns the change set, stored in `scratch`."""
     stored = open_for_merge(records.sparkSession, silver_path)
-    changes = scratch.stage(upsert_changes(stored, records))
+    changes = scratch.stage(upsert_changes(stored, without_retracted(records, silver_path)))
     apply_to_silver(changes, stored, silver_path)
     return changes
 
@@ -31,7 +35,7 @@ def upsert_silver(records: DataFrame, silver_path: str, scratch: Scratch) -> Dat
 def sync_silver(records: DataFrame, silver_path: str, scratch: Scratch) -> DataFrame:
     """`upsert_silver`, but ids that the latest run does not list are deleted. Trust that run to be complete."""
     stored = open_for_merge(records.sparkSession, silver_path)
-    changes = scratch.stage(sync_changes(stored, records))
+    changes = scratch.stage(sync_changes(stored, without_retracted(records, silver_path)))
     apply_to_silver(changes, stored, silver_path)
     return changes
 
@@ -45,7 +49,7 @@ def merge_raw_records(records: DataFrame, silver_path: str) -> None:
     """
     spark = records.sparkSession
     stored = open_for_merge(spark, silver_path)
-    survivors = tally_raw_records(records).where(F.col("id").isNotNull())
+    survivors = tally_raw_records(without_retracted(records, silver_path)).where(F.col("id").isNotNull())
     if not silver.has_locations(spark, silver_path):
         silver.rewrite_locations(silver_rows(survivors), silver_path, [])
         return
@@ -101,7 +105,7 @@ def update_layers(records: DataFrame, lake: Lake, batch_id: str, delete_missing:
     spark = records.sparkSession
     notes = _batch_notes(lake, batch_id)
     if not filesystem.exists(spark, f"{notes}/silver"):
-        stored = open_for_merge(spark, lake.silver)
+        stored, records = open_for_merge(spark, lake.silver), without_retracted(records, lake.silver)
         with Scratch(spark, "update") as scratch:
             changes = scratch.stage((sync_changes if delete_missing else upsert_changes)(stored, records))
             # Gold goes first: once silver is merged, the differences can no longer be worked out.

@@ -1,4 +1,4 @@
-"""Full rebuilds: bronze to silver, and silver to gold."""
+"""Full rebuilds: bronze to silver, and silver to gold. Runs that were retracted from a table stay out of it."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -16,6 +16,7 @@ from mashtun.operators.counting import count_by
 from mashtun.operators.dedup import tally_survivors
 from mashtun.operators.schemas import infer_added_fields, silver_rows, tally_raw_records
 from mashtun.sources import bronze, gold, silver
+from mashtun.sources.retracted import without_retracted
 from mashtun.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -50,7 +51,8 @@ def build_silver(
     def as_rows(kept: DataFrame) -> DataFrame:
         return silver_rows(kept, infer_added_fields(kept) if added is None else added)
 
-    return _replace_silver(tally_raw_records(raw_records, required), as_rows, silver_path, allow_empty)
+    tallies = tally_raw_records(without_retracted(raw_records, silver_path), required)
+    return _replace_silver(tallies, as_rows, silver_path, allow_empty)
 
 
 def build_silver_from_records(
@@ -58,7 +60,7 @@ def build_silver_from_records(
 ) -> SilverCounts:
     """`build_silver` for records that are already parsed and carry `run_ts` and `seq`."""
     details = [name for name in SOURCE_FIELDS if name != "id"]
-    tallies = tally_survivors(records, details, RUN_ORDER, required=required)
+    tallies = tally_survivors(without_retracted(records, silver_path), details, RUN_ORDER, required=required)
     return _replace_silver(tallies, lambda kept: kept.select(*SOURCE_FIELDS), silver_path, allow_empty)
 
 
