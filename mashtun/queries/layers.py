@@ -1,18 +1,21 @@
 """Building, merging, reading and checking the stored layers."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mashtun.fields import ADDED_FIELDS, GOLD_DIMENSIONS, LOCATION, SOURCE_FIELDS, SUMMARY_FIELDS
+from mashtun.functions.dates import EPOCH
 from mashtun.functions.numbers import total
 from mashtun.lake import Lake
 from mashtun.operators.counting import count_by
 from mashtun.operators.dedup import newest_valid
-from mashtun.operators.joins import stack
-from mashtun.operators.merge import upsert_changes
+from mashtun.operators.joins import attach, stack
+from mashtun.operators.merge import merged_rows, upsert_changes
 from mashtun.operators.pages import parse_records
-from mashtun.plans import housekeeping, incremental, transform, validate
+from mashtun.plans import housekeeping, incremental, releases, retraction, transform, validate
 from mashtun.plans.ingest import ingest
 from mashtun.plans.refresh import RetryPolicy, merge_new_files, record_stages, refresh, run_gate, run_stages
 from mashtun.queries.inputs import (
@@ -208,6 +211,28 @@ def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_gold(spark, lake.gold)
 
 
+def publish_checked_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each snapshot, and let it replace the live silver and gold together unless it is empty or cut short."""
+    root = Scratch(spark, "lake").path("releases")
+    releases.start_releases(silver_stored(spark, data_dir), root)
+    return releases.publish_snapshots(bronze_records(spark, data_dir), root)
+
+
+def retract_bad_run(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Take a run, by default the latest, back out of merged silver and gold, and show what became of each id."""
+    records, baseline, lake = bronze_records(spark, data_dir), silver_stored(spark, data_dir), new_lake(spark)
+    write_silver(merged_rows(baseline, records), lake.silver)
+    transform.build_gold(spark, lake.silver, lake.gold)
+    if run_ts is None:
+        # Without any record, no time names a run, and the retraction leaves every row as it is.
+        run_ts = EPOCH + timedelta(microseconds=records.agg(F.unix_micros(F.max("run_ts"))).first()[0] or 0)
+    changes = retraction.retract_merged_run(records, baseline, lake, run_ts)
+    counted = attach(read_silver(spark, lake.silver, BASE_SCHEMA), read_gold(spark, lake.gold), GOLD_DIMENSIONS, "left")
+    return counted.join(changes.select("id", "action"), "id", "full").select(
+        *SOURCE_FIELDS, F.coalesce("action", F.lit("unchanged")).alias("action"), F.col("count").alias("gold_count")
+    )
+
+
 def _lake_with_all_layers(spark: SparkSession, data_dir: str) -> Lake:
     lake = lake_with_page_files(spark, data_dir)
     write_silver(silver_stored(spark, data_dir), lake.silver)

@@ -129,3 +129,39 @@ FROM (SELECT *, 'before' AS side FROM before
       UNION ALL SELECT *, 'entered' FROM (FROM after EXCEPT FROM before)
       UNION ALL SELECT *, 'departed' FROM (FROM before EXCEPT FROM after))
 GROUP BY ALL"""
+
+RELEASE_HISTORY = f"""
+WITH RECURSIVE runs AS (
+    SELECT *, row_number() OVER (ORDER BY run_ts) AS number
+    FROM (SELECT run_ts, count(*) AS bronze_records FROM bronze_records GROUP BY ALL)
+    LEFT JOIN (SELECT run_ts, count(*) AS ids, count(DISTINCT (brewery_type, state, country)) AS kinds
+               FROM {newest_valid("bronze_records", "seq", per="run_ts, id")} GROUP BY ALL) USING (run_ts)),
+live AS (
+    SELECT 0::BIGINT AS number, 0::BIGINT AS live_number, count(*) AS live_ids,
+           count(DISTINCT (brewery_type, state, country)) AS live_kinds
+    FROM silver_stored
+    UNION ALL
+    SELECT next, if(passes, next, live_number), if(passes, ids, live_ids), if(passes, kinds, live_kinds)
+    FROM (SELECT runs.number AS next, ids, kinds, live_number, live_ids, live_kinds,
+                 coalesce(5 * ids >= 4 * live_ids, false) AS passes
+          FROM live JOIN runs ON runs.number = live.number + 1))
+SELECT runs.run_ts, runs.bronze_records, coalesce(runs.ids, 0) AS silver_records,
+       coalesce(runs.kinds, 0) AS gold_records, live_number = runs.number AS published,
+       shown.run_ts AS live_run_ts, live_ids AS live_silver_records,
+       live_kinds AS live_gold_records
+FROM runs JOIN live ON live.number = runs.number LEFT JOIN runs AS shown ON shown.number = live_number"""
+
+
+def _merged(records: str) -> str:
+    newest = newest_valid(records, "run_ts, seq")
+    return f"SELECT {FIELDS} FROM {newest} UNION ALL SELECT {FIELDS} FROM silver_stored ANTI JOIN {newest} USING (id)"
+
+
+SILVER_WITHOUT_LATEST_RUN = f"""
+WITH earlier AS (FROM bronze_records WHERE run_ts < (SELECT max(run_ts) FROM bronze_records)),
+with_run AS ({_merged("bronze_records")}),
+without_run AS (SELECT *, count(*) OVER (PARTITION BY brewery_type, state, country) AS n FROM ({_merged("earlier")}))
+SELECT old.id, {", ".join(f"new.{name}" for name in SOURCE_FIELDS[1:])},
+       CASE WHEN new.id IS NULL THEN 'removed' WHEN {_DIFFERS} THEN 'reverted' ELSE 'unchanged' END AS action,
+       n AS gold_count
+FROM with_run AS old LEFT JOIN without_run AS new ON old.id = new.id"""
