@@ -110,8 +110,9 @@ def _stage_candidates(records: DataFrame, path: str) -> DataFrame:
 
 def _figures(candidates: DataFrame) -> list[dict]:
     """The size of each run's three layers, oldest run first."""
-    groups = candidates.groupBy("run", *GOLD_DIMENSIONS).agg(total("copies").alias("copies"), F.count("id").alias("ids"))
-    runs = groups.groupBy("run").agg(
+    groups = candidates.groupBy("run", *GOLD_DIMENSIONS)
+    counts = groups.agg(total("copies").alias("copies"), F.count("id").alias("ids"))
+    runs = counts.groupBy("run").agg(
         total("copies").alias("bronze_records"),
         total("ids").alias("silver_records"),
         F.count_if(F.col("ids") > 0).alias("gold_records"),

@@ -15,6 +15,7 @@ from mashtun.functions.dates import epoch_micros
 from mashtun.lake import Lake
 from mashtun.operators.cleaning import require_fields
 from mashtun.operators.merge import merged_rows, retraction_changes
+from mashtun.operators.pages import run_of
 from mashtun.plans import transform
 from mashtun.plans.incremental import open_for_merge
 from mashtun.sources import bronze, filesystem, silver, tables
@@ -34,9 +35,9 @@ def retract_merged_run(records: DataFrame, baseline: DataFrame, lake: Lake, run_
         if VERSION in stored.columns:
             raise MashtunError(f"{lake.silver} was made from raw records; retract the run from bronze instead")
         touched = require_fields(set_aside(records, lake.silver, run_ts)).select("id").distinct()
-        history = (rows.join(touched, "id", "left_semi") for rows in (baseline, without_retracted(records, lake.silver)))
-        affected = stored.join(touched, "id", "left_semi")
-        tables.replace_table(retraction_changes(affected, merged_rows(*history)), changes_path)
+        of_touched = lambda rows: rows.join(touched, "id", "left_semi")
+        without_run = merged_rows(of_touched(baseline), of_touched(without_retracted(records, lake.silver)))
+        tables.replace_table(retraction_changes(of_touched(stored), without_run), changes_path)
         changed = tables.read_table(spark, changes_path).where(F.col("action") != "unchanged")
         restored = changed.where(F.col("action") == "reverted").select("id", "after.*")
         corrected = stored.join(changed, "id", "left_anti").select(*SOURCE_FIELDS).unionByName(restored)
@@ -49,12 +50,18 @@ def retract_merged_run(records: DataFrame, baseline: DataFrame, lake: Lake, run_
 
 
 def retract_landed_run(spark: SparkSession, lake: Lake, run_ts: datetime) -> None:
-    """Retract any one run from a lake that is built from its bronze layer, by rebuilding without it."""
+    """Retract any one run from a lake that is built from its bronze layer, by rebuilding without it.
+
+    A time that names no run is refused, so that a wrong time or folder cannot empty silver.
+    """
     notes, records = _notes(lake, run_ts), bronze.read_records(spark, lake.bronze)
-    if not filesystem.exists(spark, f"{notes}/done"):
-        set_aside(records, lake.silver, run_ts)
-        transform.build_silver(records, lake.silver, allow_empty=True)
-        _finish(spark, lake, notes)
+    if filesystem.exists(spark, f"{notes}/done"):
+        return
+    if records.where(F.unix_micros(run_of(records)) == epoch_micros(run_ts)).isEmpty():
+        raise MashtunError(f"{lake.bronze} holds no run of {run_ts.isoformat()}")
+    set_aside(records, lake.silver, run_ts)
+    transform.build_silver(records, lake.silver, allow_empty=True)
+    _finish(spark, lake, notes)
 
 
 def _finish(spark: SparkSession, lake: Lake, notes: str) -> None:

@@ -34,7 +34,8 @@ def test_nothing_is_live_before_the_first_pair(spark, tmp_path):
 
 
 def test_only_runs_with_four_fifths_of_the_live_rows_are_published_and_only_once(spark, root):
-    snapshots = snapshot(1, "abc"), snapshot(2, "abccx", state="Ohio"), snapshot(3, "abcd", name=" "), snapshot(4, "abc")
+    just_enough, all_invalid = snapshot(2, "abccx", state="Ohio"), snapshot(3, "abcd", name=" ")
+    snapshots = snapshot(1, "abc"), just_enough, all_invalid, snapshot(4, "abc")
     expected = [
         (day(1), 3, 3, 1, False, None, 5, 1),
         (day(2), 5, 4, 1, True, day(2), 4, 1),

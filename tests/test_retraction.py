@@ -90,7 +90,8 @@ def test_a_landed_run_is_retracted_from_the_command_line_and_stays_out_of_merges
     transform.build_silver_and_gold(spark, lake)
     with pytest.raises(MashtunError):
         retract_merged_run(table(spark, "bronze_records", []), table(spark, "silver_stored", []), lake, day(17))
-    assert cli.main(["retract", "--lake", str(Path(lake.silver).parent), "--run-ts", "2025-10-17"]) == 0
+    command = ["retract", "--lake", str(Path(lake.silver).parent), "--run-ts"]
+    assert [cli.main([*command, time]) for time in ("2025-10-18", "2025-10-17")] == [1, 0]
     incremental.merge_raw_records(bronze.read_records(spark, lake.bronze), lake.silver)
     assert rows_of(spark, lake) == [("a", "Alpha", "Texas")]
     assert counts_of(spark, lake) == {"Texas": 1}
