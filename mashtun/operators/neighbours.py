@@ -110,8 +110,9 @@ def _within_reach(searches: DataFrame, candidates: DataFrame, grids: list[int])
         F.col("id").alias("neighbour_id"),
         F.struct(*_POINT).alias("there"),
     )
+    # Spark's size estimates leave out the copies that both sides have gained, so neither may be broadcast.
     return (
-        searches.join(filed, ["grid", *_AXES])
+        searches.join(filed.hint("merge"), ["grid", *_AXES])
         .withColumn("distance_m", metres_between(F.struct(*_POINT), F.col("there")))
         .where(F.col("distance_m") <= F.col("bound"))
         .select(*_POINT, "neighbour_id", "distance_m")
