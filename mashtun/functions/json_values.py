@@ -12,6 +12,8 @@ from mashtun.functions.evaluation import evaluate_once, running
 from mashtun.functions.json_text import ANY_LENGTH, as_object, split_members, split_objects
 
 _MEMBERS = "map<string,variant>"
+# Spark walks a variant recursively, and some hundred levels can overflow a task's stack. Deeper values stay text.
+_WALKABLE = ANY_LENGTH | {"maxNestingDepth": "128"}
 
 # The JSON kind behind each type name that `schema_of_variant` starts with.
 _KINDS = {
@@ -47,7 +49,7 @@ def members(object_text: Column) -> Column:
         one_by_one = _member_by_member(object_text, lambda value: value.cast("variant"))
         return F.when(_has_unique_names(parsed), parsed).otherwise(one_by_one)
 
-    return evaluate_once(F.from_json(object_text, _MEMBERS, ANY_LENGTH), unless_names_repeat)
+    return evaluate_once(F.from_json(object_text, _MEMBERS, _WALKABLE), unless_names_repeat)
 
 
 def member_types_of_each(array_text: Column, count: Column) -> Column:
@@ -60,7 +62,7 @@ def member_types_of_each(array_text: Column, count: Column) -> Column:
         one_by_one = F.transform(split_objects(array_text, count), lambda text: _member_by_member(text, of_same_kind))
         return F.when(F.forall(parsed, _has_unique_names) & (F.size(parsed) == count), parsed).otherwise(one_by_one)
 
-    objects = evaluate_once(F.from_json(array_text, f"array<{_MEMBERS}>", ANY_LENGTH), unless_names_repeat)
+    objects = evaluate_once(F.from_json(array_text, f"array<{_MEMBERS}>", _WALKABLE), unless_names_repeat)
     return F.transform(objects, lambda values: F.transform_values(values, lambda _, value: value_type(value)))
 
 
@@ -75,7 +77,7 @@ def _member_by_member(object_text: Column, stand_in: Callable[[Column], Column])
         name, value = member["name"], member["value"]
         name_alone = F.from_json(as_object(name, F.lit("0")), _MEMBERS)
         own = F.coalesce(
-            F.from_json(as_object(name, value), _MEMBERS, ANY_LENGTH),
+            F.from_json(as_object(name, value), _MEMBERS, _WALKABLE),
             F.transform_values(name_alone, lambda _name, _zero: stand_in(value)),
         )
         return evaluate_once(

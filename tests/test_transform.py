@@ -126,7 +126,7 @@ def test_the_rarest_of_many_fields_is_inferred_like_the_commonest(spark):
     assert inferred.names == [*common, "rare"] and inferred["rare"].dataType.simpleString() == "array<bigint>"
 
 
-@pytest.mark.parametrize("depth", [30, 990, 3000])
+@pytest.mark.parametrize("depth", [30, 127, 990, 3000])
 def test_a_deep_field_merges_no_ids_and_is_not_lost(spark, lake, depth):
     rest, nest = json.dumps(listing("x"))[len('{"id": "x"') : -1], '{"a":' * depth + "7" + "}" * depth
     page = f'[{{"id":1.10{rest},"x":[{{}},{{}}],"h":{nest}}},{{"id":1.1{rest}}}]'
