@@ -28,6 +28,7 @@ _UNSEEN = _names(
     " title video"
 )
 _FURNITURE = _names("aside dialog footer menu nav")
+_CODE = _names("code pre")
 # A start tag ends an open element of the first group, unless one of the second has been opened since.
 _IMPLIED_ENDS = {
     "li": (_names("li"), _names("menu ol ul")),
@@ -88,16 +89,15 @@ def read_blocks(html: str) -> list[Node]:
     return reader.nodes
 
 
-def _label(tag: str, attributes: dict[str, str | None]) -> str:
-    if tag in _FURNITURE or attributes.get("role") in _FURNITURE_ROLES:
+def _label(tag: str, role: str | None, names: str) -> str:
+    if tag in _FURNITURE or role in _FURNITURE_ROLES:
         return "furniture"
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
     words = {part.lower() for part in _NAME_PART.findall(names)}
     if words & _COMMENT_WORDS:
         return "comments"
     if tag == "form" or words & _FURNITURE_WORDS:
         return "suspect"
-    return "header" if tag == "header" or "header" in words else ""
+    return "header" if tag == "header" or (tag in _BLOCKS and "header" in words) else ""
 
 
 class _Reader(HTMLParser):
@@ -120,7 +120,8 @@ class _Reader(HTMLParser):
         if tag in _BLOCKS and not self._open[-1].unseen and (depth := self._innermost(("p",))):
             self._close(depth)
         around, attributes = self._open[-1], dict(attrs)
-        label = _label(tag, attributes) if attrs or tag in _BLOCKS else ""
+        names = self._telling_names(tag, attributes) if attrs else ""
+        label = _label(tag, attributes.get("role"), names) if attrs or tag in _BLOCKS else ""
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         unseen = around.unseen or tag in _UNSEEN or bool(hidden) or (label != "" and tag not in _BLOCKS)
         block = around.block
@@ -161,6 +162,16 @@ class _Reader(HTMLParser):
         """Browsers read `<![...>` as a comment, where the base class may refuse it."""
         return self.parse_bogus_comment(start, report)
 
+    def _telling_names(self, tag: str, attributes: dict[str, str | None]) -> str:
+        """The class and id of an element, as far as they can tell its part in the page.
+
+        Within code they name the syntax, as in `hljs-comment`, and the id of a heading is made from its words.
+        """
+        if tag not in _BLOCKS and self._innermost(_CODE):
+            return ""
+        is_anchor = tag in HEADINGS or self._open[-1].tag in HEADINGS
+        return " ".join(attributes.get(name) or "" for name in (("class",) if is_anchor else ("class", "id")))
+
     def _line_break(self) -> None:
         """One break is white space, and two in a row end the block."""
         if self._after_break:

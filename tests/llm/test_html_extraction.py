@@ -51,6 +51,21 @@ def test_references_are_decoded_and_white_space_is_folded():
     assert main_text(page) == "a&b cd eé<p> f\n\nh\n\ni"
 
 
+@pytest.mark.parametrize(
+    ("markup", "block"),
+    [
+        ("<pre><code>boil() <span class='hljs-comment'># an hour</span></code></pre>", "boil() # an hour"),
+        ("<p>Set <code><span class='token comment'>--dry</span></code> first.</p>", "Set --dry first."),
+        ("<h2 id='related-work'>Related work</h2>", "Related work"),
+        ("<h2><span id='Social_history'>Social history</span></h2>", "Social history"),
+        ("<h2><a class='header' href='#hops'>Hops</a></h2>", "Hops"),
+        ("<p>Stir.<span class='share'>Tell a friend</span></p><h2 class='promo'>Buy</h2>", "Stir."),
+    ],
+)
+def test_names_of_anchors_and_highlighted_code_do_not_mark_furniture(markup, block):
+    assert main_text(f"<nav>{LINKS}</nav><article>{BODY}{markup}</article>") == f"{ARTICLE}\n\n{block}"
+
+
 @given(st.lists(st.sampled_from([*SCRAPS, " "])))
 def test_any_markup_gives_trimmed_text(parts):
     text = main_text("".join(parts))
