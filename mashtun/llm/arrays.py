@@ -31,6 +31,19 @@ def balanced_by_bytes(batches: Iterable[pa.Array], target: int = BATCH_BYTES) ->
         pa.default_memory_pool().release_unused()
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of exactly so many, but for the last."""
+    waiting, room = [], rows
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.concat_batches([*waiting, batch[:room]])
+            batch, waiting, room = batch[room:], [], rows
+        waiting.append(batch)
+        room -= len(batch)
+    if room < rows:
+        yield pa.concat_batches(waiting)
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """The size of each text, none of which may be null."""
     return pc.binary_length(texts).to_numpy()
@@ -88,6 +101,16 @@ def distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy()
 
 
+def united(roots: np.ndarray, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Join the trees of these pairs of nodes. Every node points straight at the least node of its tree."""
+    while (apart := roots[some] != roots[others]).any():
+        some, others = roots[some[apart]], roots[others[apart]]
+        np.minimum.at(roots, np.maximum(some, others), np.minimum(some, others))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+    return roots
+
+
 def characters_before(data: np.ndarray) -> np.ndarray:
     """For each position in UTF-8 bytes, the end included, how many characters begin before it."""
     return bounds_of((data & 0xC0) != 0x80)

@@ -1,7 +1,8 @@
 """The text operators with their production parameters, on a folder of input tables.
 
-The tables are `documents` (doc_id, text, lang, ...), `labels` (doc_id, quality), `benchmark` (item_id, text) and
-`pages` (page_id, url, html). Large results are reported as counts and SHA-256 digests, which two runs can compare.
+The tables are `documents` (doc_id, text, lang, ...), `labels` (doc_id, quality), `benchmark` (item_id, text),
+`pages` (page_id, url, html) and `embeddings` (vec_id, embedding, label). Large results are reported as counts and
+SHA-256 digests, which two runs can compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +11,15 @@ from pyspark.sql import functions as F
 from mashtun.llm import byte_bpe, quality
 from mashtun.llm.columns import sha256_of_list
 from mashtun.llm.decontamination import find_contamination
+from mashtun.llm.digests import sha256_of_sorted
+from mashtun.llm.embedding_dedup import similar_vector_groups
 from mashtun.llm.exact_dedup import exact_duplicate_groups
 from mashtun.llm.html_extraction import extract_main_text
 from mashtun.llm.language import identify_language, train_language_model
+from mashtun.llm.periodic_runs import find_periodic_runs, longest_run
 from mashtun.llm.pii import find_personal_data
 from mashtun.llm.pii_rules import KINDS
+from mashtun.llm.prefix_trie import build_prefix_trie
 from mashtun.llm.simhash import near_duplicate_groups
 from mashtun.llm.token_counts import count_tokens
 from mashtun.llm.vocabularies import tokenizer_file
@@ -101,6 +106,36 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector, how many of its label have a cosine of 0.98 or more with it, and the one of them that stays."""
+    return similar_vector_groups(load_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def prefix_trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of `build_prefix_trie`, each with a digest of the ids of the conversations that end there."""
+    node, trie = ["conv_id", "depth"], build_prefix_trie(turns, conversations)
+    ends = sha256_of_sorted(trie.endings, node, "member", "ends_sha256")
+    figures = [*node, "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return trie.nodes.join(ends, node, "left").select(
+        *(F.col(name).cast("long") for name in figures),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Every document's runs of twelve words or more: their number, the longest, and digests of all and the rest."""
+    found = find_periodic_runs(docs.select("doc_id", "text"), min_words=12)
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.withColumn("longest", longest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def is_held_out() -> Column:
     """Whether a row belongs to the quarter that no model learns from. A row without an id does not."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

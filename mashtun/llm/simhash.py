@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mashtun.llm.arrays import balanced_slices, bounds_of
+from mashtun.llm.arrays import balanced_slices, bounds_of, united
 from mashtun.llm.columns import named, unused_name
 from mashtun.operators.components import least_connected
 from mashtun.operators.joins import attach
@@ -177,20 +177,10 @@ def _forest(buckets: pa.Array, radius: int) -> pa.RecordBatch:
         if len(left) == 0:
             break
         near = left[np.bitwise_count(bits[left] ^ bits[left + lag]) <= radius]
-        roots = _united(roots, node[near], node[near + lag])
+        roots = united(roots, node[near], node[near + lag])
     hanging = roots != np.arange(len(prints))
     return pa.record_batch({"node": prints[hanging], "parent": prints[roots[hanging]]})
 
 
-def _united(roots: np.ndarray, some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Join the trees of these pairs of nodes. Every node points straight at the least node of its tree."""
-    while (apart := roots[some] != roots[others]).any():
-        some, others = roots[some[apart]], roots[others[apart]]
-        np.minimum.at(roots, np.maximum(some, others), np.minimum(some, others))
-        while not np.array_equal(higher := roots[roots], roots):
-            roots = higher
-    return roots
-
-
 def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> BITS - 1 else mask

@@ -16,6 +16,10 @@ SCHEMAS = {
     "labels": pa.schema([("doc_id", pa.int64()), ("quality", pa.int32())]),
     "benchmark": pa.schema([("item_id", pa.int64()), ("text", pa.string())]),
     "pages": pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("html", pa.string())]),
+    "embeddings": pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float64())), ("label", pa.int32())]),
+    "conversations": pa.schema(
+        [("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("text", pa.string())]
+    ),
 }
 
 ODD_TEXTS = [
