@@ -6,21 +6,22 @@ becomes `1.1`. That would let damaged pages through and merge ids that differ, s
 
 import re
 import secrets
-from collections.abc import Sequence
-from operator import add
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from mashtun.functions.evaluation import evaluate_once, running
+from mashtun.functions.sql import SqlFunction, let, literal, raw, running_sums
 
 # Options without which the parser takes a valid text with a long or deep value for a damaged one.
-ANY_LENGTH = dict.fromkeys(("maxNumLen", "maxStringLen"), str(2**31 - 1))
-ANY_SIZE = ANY_LENGTH | {"maxNestingDepth": str(2**31 - 1)}
-
-_STRICT = ANY_SIZE | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WITH_RAW_STRINGS = ANY_SIZE | {"allowUnquotedControlChars": "true"}
+_ANY_SIZE = dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1))
+# No option lifts its limit of 50,000 characters to a name, so it gets a copy with names cut to this length.
+_PARSED_NAME = 4096
+# A name beyond that limit covers at least one whole block of this many bytes.
+_PROBED_BYTES = 16384
+# One pattern skips values of up to this depth. For deeper ones, the brackets are counted.
+_USUAL_DEPTH = 4
 
 # A control character, which valid JSON never holds unescaped.
 _MARK = "\x01"
@@ -28,22 +29,23 @@ _MARK = "\x01"
 _END_OF_TEXT = f"end_{secrets.token_hex(16)}"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_VALID_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
 _NUMBER = r"-?\d[\d.eE+-]*+"
 _BLANKS = " \t\r\n"
 
 
-def count_objects(text: Column) -> Column:
+@SqlFunction
+def count_objects(text: str) -> str:
     """The length of a JSON array of objects; null if the text is anything else."""
-    # Put into a list before a closing marker, text with anything after its first value no longer passes.
-    listed = F.concat(F.lit("["), text, F.lit(f',[{{"{_END_OF_TEXT}":true}}]]'))
 
-    def length_if_whole(parts: Column) -> Column:
-        items, marker = F.get(parts, 0), F.get(F.get(parts, 1), 0)
-        whole = (F.size(parts) == 2) & marker[_END_OF_TEXT] & ~F.exists(items, F.isnull)
-        return F.when(whole, F.size(items))
+    def length_if_whole(parts: str) -> str:
+        return f"""CASE WHEN size({parts}) = 2 AND get(get({parts}, 1), 0).{_END_OF_TEXT}
+            AND NOT exists(get({parts}, 0), item -> item IS NULL) THEN size(get({parts}, 0)) END"""
 
-    parsed = F.from_json(listed, f"array<array<struct<{_END_OF_TEXT}:boolean>>>", _STRICT)
-    return evaluate_once(parsed, length_if_whole)
+    # Put into a list before a closing marker, text with anything after its first value no longer passes.
+    listed = with_short_names(f"""concat('[', {text}, ',[{{"{_END_OF_TEXT}":true}}]]')""")
+    schema = f"array<array<struct<{_END_OF_TEXT}:boolean>>>"
+    return let(parsed(listed, schema, allowSingleQuotes="false", allowNonNumericNumbers="false"), length_if_whole)
 
 
 def starts_object(text: Column) -> Column:
@@ -62,102 +64,149 @@ def split_objects(array_text: Column, count: Column) -> Column:
     Cutting at every comma between two braces finds every true border. If it makes no more pieces than there are
     objects, it has found nothing else; otherwise the brackets have to be counted.
     """
-    objects = F.btrim(array_text, F.lit(f"[]{_BLANKS}"))
-    cut = F.split(F.regexp_replace(objects, r"\}\s*+,\s*+\{", "}" + _MARK + "{"), _MARK)
-    return evaluate_once(cut, lambda found: F.when(F.size(found) == count, found).otherwise(_objects(array_text)))
 
+    @SqlFunction
+    def split(page: str) -> str:
+        marked = rf"regexp_replace(btrim({page}.text, '[]{_BLANKS}'), r'\}}\s*+,\s*+\{{', '}}{_MARK}{{')"
+        checked = lambda found: f"if(size({found}) = {page}.count, {found}, {_objects(f'{page}.text')})"
+        return let(f"split({marked}, '{_MARK}')", checked)
 
-def leading_objects(text: Column) -> Column:
+    return split(F.struct(array_text.alias("text"), count.alias("count")))
+
+
+@SqlFunction
+def leading_objects(text: str) -> str:
     """The text of each valid object with which a damaged JSON array begins."""
 
-    def if_valid(piece: Column, index: Column) -> Column:
-        in_place = F.when(index == 0, piece.rlike(r"\A\s*+\[\s*+\{")).otherwise(piece.rlike(r"\A\s*+,\s*+\{"))
-        item = F.btrim(piece, F.lit(f"[,{_BLANKS}"))
-        return F.when(in_place & piece.endswith("}") & (count_objects(in_array(item)) == 1), item)
+    def up_to_first_invalid(found: str) -> str:
+        invalid = f"array_append(transform({found}, item -> item IS NULL), true)"
+        return f"slice({found}, 1, CAST(array_position({invalid}, true) AS INT) - 1)"
+
+    item = f"btrim(piece, '[,{_BLANKS}')"
+    in_place = r"if(i = 0, piece RLIKE r'\A\s*+\[\s*+\{', piece RLIKE r'\A\s*+,\s*+\{') AND endswith(piece, '}')"
+    is_valid = count_objects.sql(f"concat('[', {item}, ']')") + " = 1"
+    items = f"transform({_cut_after_containers(text)}, (piece, i) -> if({in_place} AND {is_valid}, {item}, NULL))"
+    return let(items, up_to_first_invalid)
 
-    def up_to_first_invalid(found: Column) -> Column:
-        invalid = F.array_append(F.transform(found, lambda item: item.isNull()), True)
-        return F.slice(found, 1, F.array_position(invalid, True).cast("int") - 1)
 
-    return evaluate_once(F.transform(_cut_after_containers(text), if_valid), up_to_first_invalid)
+@SqlFunction
+def text_fields(object_text: str, fields: Sequence[str]) -> str:
+    """A struct of the named fields of a valid JSON object: strings decoded, other values as written."""
+    prepared = with_short_names(_with_quoted_values(object_text, fields, _quote_all_values(object_text)))
+    return parsed(prepared, _text_struct(fields).json(), allowUnquotedControlChars="true")
 
 
-def split_members(object_text: Column) -> Column:
-    """The `name`, in its quotes, and the `value` of each member of a valid JSON object, both as written."""
-    # A piece holds at most one array or object, and ends with it.
-    member = F.lit(rf"\G[\s,{{]*+({_STRING})\s*+:\s*+({_STRING}|[\w.+-]++|(?s:.++))")
+@SqlFunction
+def text_fields_of_each(array_text: str, fields: Sequence[str]) -> str:
+    """`text_fields` for every object of a valid JSON array, in one parse."""
+    each = f"transform({_objects(array_text)}, item -> {_quote_all_values('item')})"
+    prepared = with_short_names(_with_quoted_values(array_text, fields, f"concat('[', array_join({each}, ','), ']')"))
+    return parsed(prepared, ArrayType(_text_struct(fields)).json(), allowUnquotedControlChars="true")
 
-    def members_of(piece: Column) -> Column:
-        names, values = (F.regexp_extract_all(piece, member, group) for group in (1, 2))
-        return F.zip_with(names, values, lambda name, value: F.struct(name.alias("name"), value.alias("value")))
 
-    return F.flatten(F.transform(_cut_after_containers(object_text), members_of))
+def container_pattern(depth: int) -> str:
+    """A regular expression that skips, in valid JSON, an array or object of up to so many levels."""
+    inner = f"|{container_pattern(depth - 1)}" if depth > 1 else ""
+    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}]'
 
 
-def as_object(name: Column, value: Column) -> Column:
-    """The text of an object with one member, given the texts of its name and its value."""
-    return F.concat(F.lit("{"), name, F.lit(":"), value, F.lit("}"))
+def parsed(text: str, schema: str, **options: str) -> str:
+    """SQL: `from_json` without limits on the length and depth of values."""
+    settings = ", ".join(f"'{name}', '{value}'" for name, value in (_ANY_SIZE | options).items())
+    return f"from_json({text}, {literal(schema)}, map({settings}))"
 
 
-def text_fields(object_text: Column, fields: Sequence[str]) -> Column:
-    """A struct of the named fields of a valid JSON object: strings decoded, other values as written."""
-    prepared = _with_quoted_values(object_text, fields, _quote_all_values(object_text))
-    return F.from_json(prepared, _text_struct(fields), _WITH_RAW_STRINGS)
+def with_short_names(text: str) -> str:
+    """SQL: the text with its overlong names cut short, and as valid or damaged as it was.
 
+    No string holds a comma followed by a bare quote, so a text in which every block has one need not be searched.
+    """
+    pattern = rf'("{_VALID_CHARACTER}{{{_PARSED_NAME}}}+){_VALID_CHARACTER}++("\s*+:)|({_STRING}?)'
 
-def text_fields_of_each(array_text: Column, fields: Sequence[str]) -> Column:
-    """`text_fields` for every object of a valid JSON array, in one parse."""
-    one_by_one = in_array(F.array_join(F.transform(_objects(array_text), _quote_all_values), ","))
-    prepared = _with_quoted_values(array_text, fields, one_by_one)
-    return F.from_json(prepared, ArrayType(_text_struct(fields)), _WITH_RAW_STRINGS)
+    def shortened(data: str) -> str:
+        return f"""CASE WHEN length({data}) < {_PROBED_BYTES} THEN CAST({data} AS STRING)
+            WHEN forall(sequence(1, length({data}) - {_PROBED_BYTES - 1}, {_PROBED_BYTES}),
+                        place -> contains(substring({data}, place, {_PROBED_BYTES}), CAST(',"' AS BINARY)))
+            THEN CAST({data} AS STRING) ELSE regexp_replace(CAST({data} AS STRING), {raw(pattern)}, '$1$2$3') END"""
+
+    return let(f"CAST({text} AS BINARY)", shortened)
+
+
+def split_members(object_text: str) -> str:
+    """SQL: a struct of the `names` of a valid JSON object, without their quotes, and their `values`, as written."""
+    # A value that is too deep to skip takes all the rest, which is right once the text has been cut after it.
+    value = rf"{_STRING}|[\w.+-]++|{container_pattern(_USUAL_DEPTH)}|(?s:.++)"
+    member = raw(rf'\G[\s,{{]*+"((?:[^"\\]++|\\.)*+)"\s*+:\s*+({value})')
+
+    def both(extract: Callable[[int], str]) -> str:
+        return f"named_struct('names', {extract(1)}, 'values', {extract(2)})"
+
+    def piece_by_piece(pieces: str) -> str:
+        return both(lambda group: f"flatten(transform({pieces}, part -> regexp_extract_all(part, {member}, {group})))")
+
+    def unless_too_deep(found: str) -> str:
+        took_the_rest = f"endswith(try_element_at({found}.values, -1), '{_MARK}')"
+        return f"if({took_the_rest}, {let(_cut_after_containers(object_text), piece_by_piece)}, {found})"
+
+    at_once = both(lambda group: f"regexp_extract_all({object_text} || '{_MARK}', {member}, {group})")
+    return let(at_once, unless_too_deep)
+
+
+def emptied_below(text: str, depth: int) -> str:
+    """SQL: a valid JSON value in which the arrays and objects below so many levels are empty."""
+
+    def shallow(tokens: str) -> str:
+        steps = f"transform({tokens}, token -> if(token IN ('[', '{{'), 1, if(token IN (']', '}}'), -1, 0)))"
+        stays = f"level <= {depth} + if(token IN ('[', '{{'), 1, 0)"
+        levels = running_sums(steps, f"size({tokens})")
+        return f"array_join(zip_with({tokens}, {levels}, (token, level) -> if({stays}, token, NULL)), '')"
+
+    token = rf'[\[\]{{}}]|(?:{_STRING}|[^"\[\]{{}}]++)++'
+    return let(f"regexp_extract_all({text}, {raw(token)}, 0)", shallow)
 
 
 def _text_struct(fields: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in fields])
 
 
-def _cut_after_containers(text: Column) -> Column:
+def _cut_after_containers(text: str) -> str:
     """An array or object, cut after each array or object that lies directly in it. The last piece is the rest.
 
     The text is read in stretches that each end with one closing bracket, and a running sum gives the depth there.
     """
+    stretch, all_but_openings = rf'\G(?:{_STRING}|[^"\]}}]++)*+[\]}}]', rf'{_STRING}|[^"\[{{]++'
 
-    def marked(stretches: Column) -> Column:
-        opened = F.transform(stretches, lambda part: F.length(F.regexp_replace(part, rf'{_STRING}|[^"\[{{]++', "")) - 1)
-        ends_piece = lambda part, depth: F.when(depth == 1, F.concat(part, F.lit(_MARK))).otherwise(part)
-        return F.array_join(F.zip_with(stretches, running(opened, add), ends_piece), "")
+    def marked(stretches: str) -> str:
+        opened = f"transform({stretches}, part -> length(regexp_replace(part, {raw(all_but_openings)}, '')) - 1)"
+        levels = running_sums(opened, f"size({stretches})")
+        return f"zip_with({stretches}, {levels}, (part, level) -> if(level = 1, part || '{_MARK}', part))"
 
-    stretch = rf'\G(?:{_STRING}|[^"\]}}]++)*+[\]}}]'
-    return F.split(evaluate_once(F.regexp_extract_all(text, F.lit(stretch), 0), marked), _MARK)
+    return f"split(array_join({let(f'regexp_extract_all({text}, {raw(stretch)}, 0)', marked)}, ''), '{_MARK}')"
 
 
-def _objects(array_text: Column) -> Column:
-    pieces = F.transform(_cut_after_containers(array_text), lambda piece: F.btrim(piece, F.lit(f"[],{_BLANKS}")))
-    return F.array_remove(pieces, "")
+def _objects(array_text: str) -> str:
+    return f"array_remove(transform({_cut_after_containers(array_text)}, part -> btrim(part, '[],{_BLANKS}')), '')"
 
 
-def _with_quoted_values(text: Column, fields: Sequence[str], all_quoted: Column) -> Column:
+def _with_quoted_values(text: str, fields: Sequence[str], all_quoted: str) -> str:
     """The text with those values of `fields` in quotes that the parser would spell anew.
 
     Strings, integers and booleans come through unchanged, so most texts need nothing, and a plain replacement
     does for other numbers. Only arrays, objects and names spelt with escapes need the text to be taken apart.
     """
     key = '"(?:' + "|".join(map(re.escape, fields)) + ')"'
-    after_key = rf"(?<=\s:|{key}:)"
-    has_escaped_name = text.contains("\\") & text.rlike(r'\\[^"\\]*+"\s*+:')
-    is_intricate = text.rlike(rf":(?=\s*+[\[{{]){after_key}") | has_escaped_name
-    has_number = text.rlike(rf":(?=\s*+(?:-0|-?\d++[.eE])){after_key}")
-    numbers_quoted = F.regexp_replace(text, rf"({key}\s*+:\s*+)({_NUMBER})", '$1"$2"')
-    return F.when(is_intricate, all_quoted).when(has_number, numbers_quoted).otherwise(text)
+    after_key, escaped_name = rf"(?<=\s:|{key}:)", r'\\[^"\\]*+"\s*+:'
+    container, respelt = rf":(?=\s*+[\[{{]){after_key}", rf":(?=\s*+(?:-0|-?\d++[.eE])){after_key}"
+    number = rf"({key}\s*+:\s*+)({_NUMBER})"
+    return rf"""CASE WHEN {text} RLIKE {literal(container)}
+            OR contains({text}, r'\') AND {text} RLIKE {raw(escaped_name)} THEN {all_quoted}
+        WHEN {text} RLIKE {literal(respelt)} THEN regexp_replace({text}, {literal(number)}, '$1"$2"')
+        ELSE {text} END"""
 
 
-def _quote_all_values(object_text: Column) -> Column:
+def _quote_all_values(object_text: str) -> str:
     """An object in which every value but strings and nulls has become a string that holds its own text."""
-
-    def quote(member: Column) -> Column:
-        value = member["value"]
-        in_quotes = F.concat(F.lit('"'), F.regexp_replace(value, r'["\\]', r"\\$0"), F.lit('"'))
-        as_string = F.when(value.startswith('"') | (value == "null"), value).otherwise(in_quotes)
-        return F.concat(member["name"], F.lit(":"), as_string)
-
-    return F.concat(F.lit("{"), F.array_join(F.transform(split_members(object_text), quote), ","), F.lit("}"))
+    member = r"""concat('"', name, '":', if(startswith(value, '"') OR value = 'null', value,
+        concat('"', regexp_replace(value, r'["\\]', r'\\$0'), '"')))"""
+    quoted = lambda found: f"zip_with({found}.names, {found}.values, (name, value) -> {member})"
+    return f"concat('{{', array_join({let(split_members(object_text), quoted)}, ','), '}}')"

@@ -1,149 +1,126 @@
-"""JSON values with their own kinds, held as variants."""
-
-import operator
-from collections.abc import Callable
-from functools import reduce
+"""JSON values with their own kinds. A value stays the text that it was written as until a column asks for it."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
-from mashtun.functions.evaluation import evaluate_once, running
-from mashtun.functions.json_text import ANY_LENGTH, as_object, split_members, split_objects
-
-_MEMBERS = "map<string,variant>"
-# Spark walks a variant recursively, and some hundred levels can overflow a task's stack. Deeper values stay text.
-_WALKABLE = ANY_LENGTH | {"maxNestingDepth": "128"}
-
-# The JSON kind behind each type name that `schema_of_variant` starts with.
-_KINDS = {
-    "VOID": "null",
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "BIGINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
+from mashtun.functions.json_text import container_pattern, emptied_below, parsed, split_members, with_short_names
+from mashtun.functions.sql import SqlFunction, let, literal, raw
+
+# Spark recurses over a column's type, so no column has more levels than this.
+COLUMN_LEVELS = 32
 
-# The type names of the values that each kind of column takes.
+# How `schema_of_variant` begins for the values that each kind of column takes.
 _ACCEPTED = {
-    BooleanType: ["BOOLEAN"],
-    LongType: ["BIGINT"],
-    DoubleType: ["BIGINT", "DECIMAL", "DOUBLE"],
-    StringType: ["STRING"],
-    ArrayType: ["ARRAY"],
-    StructType: ["OBJECT"],
+    BooleanType: "BOOLEAN",
+    LongType: "BIGINT",
+    DoubleType: "BIGINT|DECIMAL|DOUBLE",
+    StringType: "STRING",
+    ArrayType: "ARRAY",
+    StructType: "OBJECT",
 }
 
 
-def members(object_text: Column) -> Column:
-    """A map from each top-level name of a valid JSON object to its value.
+@SqlFunction
+def members(object_text: str) -> str:
+    """A map from each top-level name of a valid JSON object to the text of its value, in the object's order.
 
-    Of a name that the object repeats, the last value counts, as it does for text fields. A value that a variant
-    cannot hold, such as one that repeats a name inside itself, is kept as the JSON text that it was written as.
+    Of a name that the object repeats, the last value counts, as it does for text fields.
     """
 
-    def unless_names_repeat(parsed: Column) -> Column:
-        one_by_one = _member_by_member(object_text, lambda value: value.cast("variant"))
-        return F.when(_has_unique_names(parsed), parsed).otherwise(one_by_one)
-
-    return evaluate_once(F.from_json(object_text, _MEMBERS, _WALKABLE), unless_names_repeat)
-
-
-def member_types_of_each(array_text: Column, count: Column) -> Column:
-    """For each of the `count` objects of a valid JSON array, a map from its names to their `value_type`."""
-
-    def of_same_kind(value: Column) -> Column:
-        return F.parse_json(F.when(value.startswith("["), "[]").when(value.startswith("{"), "{}").otherwise('""'))
-
-    def unless_names_repeat(parsed: Column) -> Column:
-        one_by_one = F.transform(split_objects(array_text, count), lambda text: _member_by_member(text, of_same_kind))
-        return F.when(F.forall(parsed, _has_unique_names) & (F.size(parsed) == count), parsed).otherwise(one_by_one)
-
-    objects = evaluate_once(F.from_json(array_text, f"array<{_MEMBERS}>", _WALKABLE), unless_names_repeat)
-    return F.transform(objects, lambda values: F.transform_values(values, lambda _, value: value_type(value)))
+    def as_map(written: str) -> str:
+        def with_names(names: str) -> str:
+            return f"""if(size(array_distinct({names})) = size({names}), map_from_arrays({names}, {written}.values),
+                {_last_of_each_name(names, f"{written}.values")})"""
 
+        decoded = parsed(f"""concat('["', array_join({written}.names, '","'), '"]')""", "array<string>")
+        return let(rf"if(contains({object_text}, r'\'), {decoded}, {written}.names)", with_names)
 
-def _has_unique_names(parsed: Column) -> Column:
-    return parsed.isNotNull() & (F.size(F.array_distinct(F.map_keys(parsed))) == F.size(parsed))
+    return let(split_members(object_text), as_map)
 
 
-def _member_by_member(object_text: Column, stand_in: Callable[[Column], Column]) -> Column:
-    """`stand_in` makes a variant from the text of a value that cannot be one itself."""
+@SqlFunction
+def object_of(values: str) -> str:
+    """The text of the object that has these `members`; null if it has none."""
+    written = f"transform(map_entries({values}), entry -> btrim(to_json(array(entry.key)), '[]') || ':' || entry.value)"
+    return f"if(size({values}) > 0, concat('{{', array_join({written}, ','), '}}'), NULL)"
 
-    def add(earlier: Column, member: Column) -> Column:
-        name, value = member["name"], member["value"]
-        name_alone = F.from_json(as_object(name, F.lit("0")), _MEMBERS)
-        own = F.coalesce(
-            F.from_json(as_object(name, value), _MEMBERS, _WALKABLE),
-            F.transform_values(name_alone, lambda _name, _zero: stand_in(value)),
-        )
-        return evaluate_once(
-            own, lambda new: F.map_concat(F.map_filter(earlier, lambda old, _: ~F.map_contains_key(new, old)), new)
-        )
 
-    return F.aggregate(split_members(object_text), F.from_json(F.lit("{}"), _MEMBERS), add)
+@SqlFunction
+def json_kind(value: str) -> str:
+    """'null', 'string', 'number', 'boolean', 'array' or 'object'."""
+    return f"""CASE left({value}, 1) WHEN 'n' THEN 'null' WHEN '"' THEN 'string' WHEN 't' THEN 'boolean'
+        WHEN 'f' THEN 'boolean' WHEN '[' THEN 'array' WHEN '{{' THEN 'object' ELSE 'number' END"""
 
 
-def value_type(value: Column) -> Column:
-    """The name of a value's type without its parameters; BIGINT only for integers written as such."""
-    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+def is_integer(value: Column) -> Column:
+    """Whether the value is a 64-bit integer, written without fraction or exponent."""
+    return F.when(value.rlike(r"\A-?[0-9]{1,19}\z"), value.try_cast("long")).isNotNull()
 
 
-def nests_beyond(value: Column, levels: int) -> Column:
-    """Whether a value has arrays or objects more than `levels` deep."""
+@SqlFunction
+def is_shallow(value: str) -> str:
+    """Whether the value has no more levels than a column can."""
+    return f"{value} RLIKE " + raw(rf"\A(?:[^\[{{]|{container_pattern(COLUMN_LEVELS)})")
 
-    def from_type(name: Column) -> Column:
-        brackets = F.split(F.regexp_replace(name, "`[^`]*+`|[^<>`]++", ""), "")
-        steps = F.transform(brackets, lambda bracket: F.when(bracket == "<", 1).otherwise(-1))
-        return (F.length(name) > levels) & (F.array_max(running(steps, operator.add)) > levels)
 
-    return evaluate_once(F.schema_of_variant(value), from_type)
+@SqlFunction
+def as_variant(value: str) -> str:
+    """The value as a variant, down to the levels that a column can have. Null if it repeats a name within itself."""
+    outline = f"if({is_shallow.sql(value)}, {value}, {emptied_below(value, COLUMN_LEVELS)})"
+    listed = with_short_names(f"concat('[', {outline}, ']')")
+    return f"get({parsed(listed, 'array<variant>')}, 0)"
 
 
-def json_kind(type_name: Column) -> Column:
-    """'null', 'string', 'number', 'boolean', 'array' or 'object', given a `value_type`."""
-    return F.create_map(*(F.lit(word) for pair in _KINDS.items() for word in pair))[type_name]
-
-
-def value_if_kind(value: Column, data_type: DataType) -> Column:
-    """The value as `data_type`, or null if it is of another JSON kind: `"1"` is not a number."""
+@SqlFunction
+def value_if_kind(variant: str, data_type: DataType) -> str:
+    """The variant as `data_type`, or null if it is of another JSON kind: `"1"` is not a number."""
     if isinstance(data_type, StructType):
-        inner = value.try_cast(_MEMBERS)
-        parts = (value_if_kind(inner[field.name], field.dataType).alias(field.name) for field in data_type)
-        return F.when(_has_kind(value, data_type), F.struct(*parts))
+        parts = (f"{literal(f.name)}, {value_if_kind.sql(_field(variant, f.name), f.dataType)}" for f in data_type)
+        return f"if({_has_kind(variant, data_type)}, named_struct({', '.join(parts)}), NULL)"
     if isinstance(data_type, ArrayType):
-        items, item_type = value.try_cast("array<variant>"), data_type.elementType
-        all_fit = F.forall(items, lambda item: _is_absent(item) | _has_kind(item, item_type))
-        return F.when(all_fit, F.transform(items, lambda item: value_if_kind(item, item_type)))
-    return F.when(_has_kind(value, data_type), value.try_cast(data_type))
+        items, item_type = f"try_cast({variant} AS array<variant>)", data_type.elementType
+        all_fit = f"forall({items}, item -> {_is_absent('item')} OR {_has_kind('item', item_type)})"
+        return f"if({all_fit}, transform({items}, item -> {value_if_kind.sql('item', item_type)}), NULL)"
+    return f"if({_has_kind(variant, data_type)}, try_cast({variant} AS {data_type.simpleString()}), NULL)"
 
 
-def fits_whole(value: Column, data_type: DataType, any_as_text: bool) -> Column:
-    """Whether a column of `data_type` loses nothing of the value. With `any_as_text`, text takes every kind."""
+@SqlFunction
+def fits_whole(variant: str, data_type: DataType, any_as_text: bool) -> str:
+    """Whether a column of `data_type` loses nothing of the variant. With `any_as_text`, text takes every kind."""
     if isinstance(data_type, StructType):
-        inner = value.try_cast(_MEMBERS)
-        has_no_others = F.forall(F.map_keys(inner), lambda name: name.isin(*data_type.names))
-        parts = (fits_whole(inner[field.name], field.dataType, any_as_text) for field in data_type)
-        fits = reduce(operator.and_, parts, has_no_others)
+        names = ", ".join(map(literal, data_type.names))
+        parts = (fits_whole.sql(_field(variant, field.name), field.dataType, any_as_text) for field in data_type)
+        fits = " AND ".join([f"forall(map_keys({_fields(variant)}), name -> name IN ({names}))", *parts])
     elif isinstance(data_type, ArrayType):
-        items = value.try_cast("array<variant>")
-        fits = F.forall(items, lambda item: fits_whole(item, data_type.elementType, any_as_text))
-    elif isinstance(data_type, StringType) and any_as_text:
-        return F.lit(True)
+        each = fits_whole.sql("item", data_type.elementType, any_as_text)
+        fits = f"forall(try_cast({variant} AS array<variant>), item -> {each})"
     else:
-        fits = _has_kind(value, data_type)
-    return _is_absent(value) | fits.eqNullSafe(True)
+        fits = "true" if isinstance(data_type, StringType) and any_as_text else _has_kind(variant, data_type)
+    return f"({_is_absent(variant)} OR ({fits}) <=> true)"
+
+
+def _fields(variant: str) -> str:
+    return f"try_cast({variant} AS map<string,variant>)"
 
 
-def _is_absent(value: Column) -> Column:
-    return value.isNull() | F.is_variant_null(value)
+def _field(variant: str, name: str) -> str:
+    return f"{_fields(variant)}[{literal(name)}]"
 
 
-def _has_kind(value: Column, data_type: DataType) -> Column:
+def _is_absent(variant: str) -> str:
+    return f"{variant} IS NULL OR is_variant_null({variant})"
+
+
+def _has_kind(variant: str, data_type: DataType) -> str:
     """Whether the value is of the JSON kind of `data_type` or, for a type such as date, can be cast to it."""
     if type(data_type) not in _ACCEPTED:
-        return value.try_cast(data_type).isNotNull()
-    return value_type(value).isin(_ACCEPTED[type(data_type)])
+        return f"try_cast({variant} AS {data_type.simpleString()}) IS NOT NULL"
+    return f"schema_of_variant({variant}) RLIKE '^({_ACCEPTED[type(data_type)]})'"
+
+
+def _last_of_each_name(names: str, values: str) -> str:
+    """Sorting brings the repeats of a name together, so no member is compared with more than its neighbour."""
+    ordered = f"sort_array(transform({names}, (name, place) -> named_struct('name', name, 'place', place)))"
+    last = let(ordered, lambda same: f"filter({same}, (member, i) -> NOT member.name <=> get({same}, i + 1).name)")
+    return f"map_from_entries(transform(sort_array({last}.place), i -> struct(get({names}, i), get({values}, i))))"

@@ -9,60 +9,63 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from mashtun.fields import ADDED_FIELDS, LOCATION, REQUIRED_FIELDS, SOURCE_FIELDS, VERSION
 from mashtun.functions.evaluation import evaluate_once
-from mashtun.functions.json_text import text_fields
+from mashtun.functions.json_text import split_objects, text_fields
 from mashtun.functions.json_values import (
+    as_variant,
     fits_whole,
+    is_integer,
+    is_shallow,
     json_kind,
-    member_types_of_each,
     members,
-    nests_beyond,
+    object_of,
     value_if_kind,
 )
 from mashtun.operators.dedup import tally_survivors
 from mashtun.operators.pages import array_text, ingest_date, inspect_files, with_text_fields
 
-# Fields without a column that fits them reach silver here, as one JSON object.
+# Fields without a column that fits them reach silver here, as one JSON object whose values are as they were written.
 OTHER_FIELDS = "other_fields"
 
 _FIXED_COLUMNS = (*SOURCE_FIELDS, OTHER_FIELDS, VERSION, LOCATION)
 
-# Spark recurses over a column's type and runs out of stack on very deep ones, whose values stay whole as JSON text.
-_PLANNABLE_NESTING = 32
+# No column is inferred whose name is longer than this, and no struct whose type is.
+_PLANNABLE_TYPE_CHARS = 10_000
 
 # Column types for the variant types that a Parquet column cannot or should not have.
 _COLUMN_TYPES = {"OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING", "DECIMAL": "DOUBLE"}
 _NAME_OR_TYPE = re.compile(r"`(?:[^`]|``)*`|\w+:|(\w+)(?:\(\d+,\d+\))?")
 
 
-def _field_types(files: DataFrame, *keys: Column) -> DataFrame:
-    """How many `records` have each top-level `field` with a value of each `type`."""
-    each = F.explode(member_types_of_each(array_text(), F.col("objects")))
-    objects = inspect_files(files).select(*keys, each.alias("members"))
-    groups = [name for name in objects.columns if name != "members"]
+def _field_kinds(files: DataFrame, *keys: Column) -> DataFrame:
+    """How many `records` have each top-level `field` with a value of each `kind`, and if all those are `integers`."""
+    each = F.explode_outer(split_objects(array_text(), F.col("objects")))
+    objects = inspect_files(files).select(*keys, each.alias("record"))
+    groups, value = objects.columns[:-1], F.col("value")
     return (
-        objects.select(*groups, F.explode("members").alias("field", "type"))
-        .groupBy(*groups, "field", "type")
-        .agg(F.count("*").alias("records"))
+        objects.select(*groups, F.explode_outer(members(F.col("record"))).alias("field", "value"))
+        .where(F.col("field").isNotNull())
+        .groupBy(*groups, "field", json_kind(value).alias("kind"))
+        .agg(F.count("*").alias("records"), F.every(is_integer(value)).alias("integers"))
     )
 
 
 def infer_field_types(files: DataFrame) -> DataFrame:
     """One row per field in any page file: the type that fits all its values, and how often it is there."""
-    has_value = F.col("type") != "VOID"
-    kinds = F.collect_set(F.when(has_value, json_kind(F.col("type"))))
+    has_value = F.col("kind") != "null"
+    kinds = F.collect_set(F.when(has_value, F.col("kind")))
 
     def only(kind: str) -> Column:
         return kinds == F.array(F.lit(kind))
 
     data_type = (
-        F.when(only("number"), F.when(F.every(F.col("type").isin("BIGINT", "VOID")), "bigint").otherwise("double"))
+        F.when(only("number"), F.when(F.every(F.col("integers") | ~has_value), "bigint").otherwise("double"))
         .when(only("boolean"), "boolean")
         .when(only("array"), "array")
         .when(only("object"), "struct")
         .otherwise("string")
     )
     return (
-        _field_types(files)
+        _field_kinds(files)
         .groupBy("field")
         .agg(
             data_type.alias("data_type"),
@@ -74,13 +77,9 @@ def infer_field_types(files: DataFrame) -> DataFrame:
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """The JSON kinds of each field per ingest date, flagged on the first date of a kind that is new."""
-    by_day = (
-        _field_types(files.where(ingest_date().isNotNull()), ingest_date().alias("ingest_date"))
-        .groupBy("ingest_date", "field", json_kind(F.col("type")).alias("kind"))
-        .agg(F.sum("records").alias("records"))
-    )
+    by_day = _field_kinds(files.where(ingest_date().isNotNull()), ingest_date().alias("ingest_date")).drop("integers")
     date = F.col("ingest_date")
-    # Summing the counts keeps both uses of `by_day` alike, so that they share one scan.
+    # Looking at the counts keeps both uses of `by_day` alike, so that they share one scan.
     first_day = by_day.agg(F.min(F.when(F.col("records") > 0, date))).scalar()
     return by_day.withColumn("first_date", F.min(date).over(Window.partitionBy("field", "kind"))).withColumn(
         "is_drift", (date == F.col("first_date")) & (date != first_day)
@@ -93,22 +92,23 @@ def tally_raw_records(records: DataFrame, required: Sequence[str] = REQUIRED_FIE
     return tally_survivors(parsed, ["record"], [VERSION], required=required)
 
 
-def infer_added_fields(records: DataFrame, known: StructType = ADDED_FIELDS) -> StructType:
-    """`known`, followed by a typed field for everything else that the raw records hold.
+def infer_added_fields(records: DataFrame, most: int, known: StructType = ADDED_FIELDS) -> StructType:
+    """`known`, followed by a typed field for each of the `most` commonest others that the raw records hold.
 
-    Integers mixed with fractions become double; other mixtures and fields without any value become text. Every
-    field gets a column, so for feeds that use data as field names, state the schema instead of inferring it.
+    Integers mixed with fractions become double; other mixtures and fields without any value become text. A value
+    that no column could hold has no say in the type, and goes with the other fields.
     """
     taken = {name.lower() for name in (*_FIXED_COLUMNS, *known.names)}
     value = F.col("value")
-    plannable = F.when(nests_beyond(value, _PLANNABLE_NESTING), F.lit("").cast("variant")).otherwise(value)
+    schema = F.schema_of_variant_agg(F.when(is_shallow(value), F.try_parse_json(value)))
+    usable = F.when(F.length(schema) <= _PLANNABLE_TYPE_CHARS, schema).otherwise("STRING")
     found = (
-        records.select(F.explode(members(F.col("record"))).alias("field", "value"))
-        .where(~F.lower("field").isin(*taken, ""))
+        records.select(F.explode_outer(members(F.col("record"))).alias("field", "value"))
+        .where(~F.lower("field").isin(*taken, "") & (F.length("field") <= _PLANNABLE_TYPE_CHARS))
         .groupBy("field")
-        .agg(F.count("*").alias("records"), F.schema_of_variant_agg(plannable).alias("schema"))
+        .agg(F.count("*").alias("records"), usable.alias("schema"))
         .orderBy(F.desc("records"), "field")
-        .collect()
+        .take(most)
     )
     # Column names ignore case, so of two spellings the commoner one gets the column.
     by_name = {row.field.lower(): row for row in reversed(found)}
@@ -117,41 +117,52 @@ def infer_added_fields(records: DataFrame, known: StructType = ADDED_FIELDS) ->
 
 
 def added_fields_of(silver: StructType) -> StructType:
-    """The added fields of an existing silver table."""
-    return StructType([field for field in silver if field.name not in _FIXED_COLUMNS])
+    """The added fields of an existing silver table. One that never held raw records gets the usual ones."""
+    own = StructType([field for field in silver if field.name not in _FIXED_COLUMNS])
+    return own if own.fields or OTHER_FIELDS in silver.names else ADDED_FIELDS
 
 
 def silver_rows(records: DataFrame, added: StructType = ADDED_FIELDS) -> DataFrame:
     """Tallied raw records as silver rows: source fields as text, `added` ones typed, and the rest in OTHER_FIELDS.
 
-    A column is null where the record holds another kind of value. Whatever a column cannot hold in full
-    counts among the rest, so nothing is lost.
+    A column is null where the record holds another kind of value. Whatever a column cannot hold in full counts
+    among the rest, so nothing is lost. Each row depends on its own record alone.
     """
-    values = F.col("_members")
+    record, texts, variants = F.col("record"), F.col("_members"), F.col("_variants")
 
     def fits(field: StructField) -> Column:
-        return fits_whole(values[field.name], field.dataType, any_as_text=field not in ADDED_FIELDS)
+        is_all_there = variants[field.name].isNotNull() & is_shallow(texts[field.name])
+        return is_all_there & fits_whole(variants[field.name], field.dataType, field not in ADDED_FIELDS)
 
     def typed(field: StructField) -> Column:
         if field in ADDED_FIELDS:
-            return value_if_kind(values[field.name], field.dataType)
-        return F.when(fits(field), values[field.name].try_cast(field.dataType))
+            return value_if_kind(variants[field.name], field.dataType)
+        return F.when(fits(field), variants[field.name].try_cast(field.dataType))
 
     def without(names: Column) -> Column:
-        return F.map_filter(values, lambda name, _: ~F.array_contains(names, name))
+        return F.map_filter(texts, lambda name, _: ~F.array_contains(names, name).eqNullSafe(True))
 
-    in_columns = F.array(*map(F.lit, SOURCE_FIELDS), *(F.when(fits(field), field.name) for field in added))
-    others = evaluate_once(F.array_compact(in_columns), without)
-    record, details = F.col("record"), [name for name in SOURCE_FIELDS if name != "id"]
-    return records.withColumns({"_details": text_fields(record, details), "_members": members(record)}).select(
+    further = F.map_filter(members(record), lambda name, _: ~name.isin(*SOURCE_FIELDS))
+    declared = F.transform_values(texts, lambda name, value: F.when(name.isin(added.names), as_variant(value)))
+    in_columns = F.array(F.lit("id"), *(F.when(fits(field), field.name) for field in added))
+    parsed = records.withColumns({"_details": text_fields(record, SOURCE_FIELDS[1:]), "_members": further})
+    return parsed.withColumn("_variants", declared).select(
         "id",
         "_details.*",
         *(typed(field).alias(field.name) for field in added),
-        F.nullif(F.to_json(others), F.lit("{}")).alias(OTHER_FIELDS),
+        object_of(evaluate_once(in_columns, without)).alias(OTHER_FIELDS),
         VERSION,
     )
 
 
+def other_values() -> Column:
+    """Silver's other fields as a map of variants, to be queried with their own types.
+
+    A value beyond what a variant can hold is null here, and whole in OTHER_FIELDS.
+    """
+    return F.transform_values(members(F.col(OTHER_FIELDS)), lambda _, value: F.try_parse_json(value))
+
+
 def _column_type(variant_schema: str) -> DataType:
     ddl = _NAME_OR_TYPE.sub(lambda match: _COLUMN_TYPES.get(match[1], match[0]), variant_schema)
     data_type = DataType.fromDDL(ddl)

@@ -2,12 +2,14 @@
 
 import json
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from mashtun.functions.json_text import count_objects, leading_objects, split_objects, text_fields, text_fields_of_each
-from mashtun.functions.json_values import member_types_of_each, members
+from mashtun.functions.json_values import as_variant, fits_whole, json_kind, members, object_of, value_if_kind
 from tests.support import dicts, texts
 
 FIELDS = ("id", "name", "city")
@@ -52,6 +54,10 @@ def _as_text(written: str) -> str | None:
     return json.loads(written) if written == "null" or written.startswith('"') else written
 
 
+def _kinds(record):
+    return F.transform_values(members(record), lambda _, value: json_kind(value))
+
+
 def _pages(count: int) -> list[tuple[str, list[tuple[str, dict]]]]:
     rng = random.Random(1)
     pages = [[_object(rng, 3) for _ in range(rng.randrange(4))] for _ in range(count)]
@@ -66,9 +72,11 @@ def test_records_and_fields_come_out_as_written(spark):
         records.alias("records"),
         text_fields_of_each(text, FIELDS).alias("at_once"),
         F.transform(records, lambda record: text_fields(record, FIELDS)).alias("one_by_one"),
+        F.transform(records, members).alias("members"),
     )
     for row, (_, objects) in zip(dicts(found), pages, strict=True):
         expected = [{name: _as_text(values.get(name, "null")) for name in FIELDS} for _, values in objects]
+        assert row.pop("members") == [list(values.items()) for _, values in objects]
         assert row == {"records": [written for written, _ in objects], "at_once": expected, "one_by_one": expected}
 
 
@@ -104,13 +112,13 @@ def test_deep_records_come_out_as_written(spark, depth):
         texts(spark, [f"[{', '.join(records)}]", f'[{",".join(records)},{{"id":"cut']).select(
             F.when(count > 0, split_objects(text, count)).alias("records"),
             F.when(count > 0, text_fields_of_each(text, ["id", "name"])).alias("fields"),
-            F.when(count > 0, member_types_of_each(text, count)[0]).alias("types"),
+            F.when(count > 0, _kinds(split_objects(text, count)[0])).alias("kinds"),
             leading_objects(text).alias("leading"),
         )
     )
     assert whole["records"] == cut_off["leading"] == records and cut_off["records"] is None
     assert whole["fields"][:2] == [{"id": "1.10", "name": nest}, {"id": "1.10", "name": None}]
-    assert dict(whole["types"]) == {"id": "DECIMAL", "x": "ARRAY", "name": "OBJECT", "z": "BIGINT", "y": "BOOLEAN"}
+    assert dict(whole["kinds"]) == {"id": "number", "x": "array", "name": "object", "z": "number", "y": "boolean"}
 
 
 def test_the_whole_records_before_any_cut_are_recovered(spark):
@@ -136,17 +144,58 @@ def test_very_long_values_are_read_whole(spark):
 def test_the_last_value_of_a_repeated_name_counts(spark):
     record = F.col("text")
     found = texts(spark, ['{"id": "first", "x": 1, "id": 2.50, "x": "two"}']).select(
-        text_fields(record, ["id"])["id"], F.to_json(members(record))
+        text_fields(record, ["id"])["id"], object_of(members(record))
     )
-    assert tuple(found.first()) == ("2.50", '{"id":2.5,"x":"two"}')
+    assert tuple(found.first()) == ("2.50", '{"id":2.50,"x":"two"}')
 
 
 def test_a_name_repeated_inside_a_value_costs_no_other_value(spark):
     page = texts(spark, ['[{"n": -1e3, "odd": {"a": 1, "a": 2}, "s": "1", "none": null}, {}, {"list": [{"b": true}]}]'])
+    records = split_objects(F.col("text"), F.lit(3))
+    parsed, kinds = page.select(F.transform(records, members), F.transform(records, _kinds)).first()
+    first = {"n": "-1e3", "odd": '{"a": 1, "a": 2}', "s": '"1"', "none": "null"}
+    assert parsed == [first, {}, {"list": '[{"b": true}]'}]
+    assert kinds == [{"n": "number", "odd": "object", "s": "string", "none": "null"}, {}, {"list": "array"}]
+
+
+def test_a_wide_record_with_a_repeated_name_costs_about_as_much_as_narrow_ones_with_as_many_members(spark):
+    def seconds(records: int, width: int) -> float:
+        record = json.dumps({f"name {number}": number for number in range(width)})[:-1] + ', "name 7": "last"}'
+        values = members(F.col("text"))
+        found = texts(spark, [record] * records).coalesce(1).select(F.size(values), values["name 7"]).distinct()
+        start = time.perf_counter()
+        assert list(map(tuple, found.collect())) == [(width, '"last"')]
+        return time.perf_counter() - start
+
+    assert 10 * seconds(1000, 50) > seconds(1, 50_000)
+
+
+@pytest.mark.parametrize("unit", ["n", "é🍺", '\\"\\u0041,'])
+def test_a_name_of_any_length_makes_a_page_neither_corrupt_nor_valid(spark, unit):
+    names = [unit * length for length in (4096, 49_000, 60_000)]
+    pages = [f'[{{"{name}": {{"{name}" :1}}, "id": 1.10, "name": "{name}"}}, {{"id": "2"}}]' for name in names]
+    damaged = [f'[{{"{names[2]}{flaw}": 1}}]' for flaw in ("\t", "\\q", "\\", '"')]
     text = F.col("text")
-    parsed, types = page.select(
-        F.to_json(F.transform(split_objects(text, F.lit(3)), members)), member_types_of_each(text, F.lit(3))
-    ).first()
-    first = {"n": -1000, "odd": '{"a": 1, "a": 2}', "s": "1", "none": None}
-    assert json.loads(parsed) == [first, {}, {"list": [{"b": True}]}]
-    assert types == [{"n": "DOUBLE", "odd": "OBJECT", "s": "STRING", "none": "VOID"}, {}, {"list": "ARRAY"}]
+    count = count_objects(text)
+    read = F.struct(text_fields_of_each(text, ["id", "name"]), F.map_keys(members(split_objects(text, count)[0])))
+    rows = texts(spark, pages + damaged).select(F.when(count == 2, read), count).collect()
+    for name, ((fields, keys), _) in zip((json.loads(f'"{name}"') for name in names), rows):
+        assert list(map(tuple, fields)) == [("1.10", name), ("2", None)] and keys == [name, "id", "name"]
+    assert [row[1] for row in rows] == [2] * len(pages) + [None] * len(damaged)
+
+
+@pytest.mark.parametrize(
+    ("ddl", "outcomes"),
+    [
+        ("long", {"-7": (-7, True), "1.0": (None, False), '"1"': (None, False), "9" * 19: (None, False)}),
+        ("double", {"1e3": (1000.0, True), "null": (None, True), None: (None, True), '"NaN"': (None, False)}),
+        ("string", {'"a\\"\\u00e9"': ('a"é', True), '""': ("", True), "1": (None, False)}),
+        ("array<boolean>", {"[ ]": ([], True), "[true , null]": ([True, None], True), "[true, 1]": (None, False)}),
+        ("array<array<long>>", {"[[1], [], [2,3]]": ([[1], [], [2, 3]], True), "[[[[1]]], [2]]": ([None, [2]], False)}),
+        ("struct<a:long>", {"{}": ({"a": None}, True), '{"a": 1, "b": 2}': ({"a": 1}, False), "[]": (None, False)}),
+    ],
+)
+def test_a_column_takes_values_of_its_own_kind_and_tells_whether_it_holds_all(spark, ddl, outcomes):
+    variant, data_type = as_variant(F.col("text")), DataType.fromDDL(ddl)
+    found = texts(spark, outcomes).select(value_if_kind(variant, data_type), fits_whole(variant, data_type, False))
+    assert [tuple(row.values()) for row in dicts(found)] == list(outcomes.values())
