@@ -98,6 +98,23 @@ def missing_ranges(runs: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def ranges_from(ranges: DataFrame, page: Column) -> DataFrame:
+    """What is left of some `missing_ranges` from a page on."""
+    return ranges.where(F.col("last_page") >= page).withColumn("first_page", F.greatest("first_page", page))
+
+
+def next_ranges(runs: DataFrame, pages: DataFrame, size: int, past_gaps: bool) -> DataFrame:
+    """The runs that go on after their pages up to `to_page` were asked for, with the next `from_page` and `to_page`.
+
+    A run that still lacks one of those pages has ended, unless it is to go `past_gaps`.
+    """
+    asked, gaps = F.col("to_page"), missing_ranges(runs.drop("from_page"), pages)
+    gaps = ranges_from(gaps, asked + 1) if past_gaps else gaps
+    going_on = gaps.groupBy(*gaps.columns[:-2]).agg(F.min("first_page").alias("from_page"))
+    last = F.least("total_pages", F.col("from_page") + (size - 1))
+    return going_on.where(F.col("from_page") > asked).withColumn("to_page", last)
+
+
 def delivered_pages(runs: DataFrame, verdicts: DataFrame, landed: DataFrame) -> DataFrame:
     """The good pages before each run's first gap, with the run's `run_ts`. Pages that have `landed` leave no gap.
 

@@ -2,7 +2,6 @@
 
 import logging
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +11,11 @@ from mashtun.functions.dates import date_stamp
 from mashtun.functions.numbers import total
 from mashtun.operators.feed_health import per_run
 from mashtun.operators.joins import attach
-from mashtun.operators.paging import PAGE_KEY
-from mashtun.sources import bronze
+from mashtun.operators.paging import PAGE_KEY, next_ranges
+from mashtun.sources import bronze, filesystem
 from mashtun.sources.paged import PagedSource
 from mashtun.sources.scratch import Scratch
+from mashtun.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -24,12 +24,13 @@ def ingest(source: PagedSource, bronze_root: str, stop_after_page: int | None =
     """Land every page that the source's runs deliver and bronze does not hold yet, and report on each run.
 
     Bronze itself is the only record of progress, so a job that was cut short, on purpose with
-    `stop_after_page` or by a failure, is resumed by running it again. The report is read back from bronze.
+    `stop_after_page` or by a failure, is resumed by running it again. Live feeds are landed a range of pages at a
+    time, so a failure costs each of them one range at most. The report is read back from bronze.
     """
     wanted = source.runs
     if stop_after_page is not None:
         wanted = wanted.withColumn("total_pages", F.least("total_pages", F.lit(stop_after_page)))
-    earlier, added = _land(source.runs, lambda landed: source.pages(wanted, landed), bronze_root)
+    earlier, added = _land(source, wanted, bronze_root, past_gaps=False)
     return _report(source.runs.withColumn("ingest_date", date_stamp("run_ts")), earlier.union(added))
 
 
@@ -39,7 +40,7 @@ def refetch_gaps(source: PagedSource, bronze_root: str) -> DataFrame:
     Unlike `ingest`, this goes on past a page that fails or is empty. The report is read back from bronze:
     `first_pass_pages` were there before, `refetched_pages` are new, and `missing_pages` are still not there.
     """
-    earlier, added = _land(source.runs, source.missing_pages, bronze_root)
+    earlier, added = _land(source, source.runs, bronze_root, past_gaps=True)
     is_new, plans = F.col("is_new"), source.runs.select("run_id", "total_pages")
     landed = earlier.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
     counts = (
@@ -66,16 +67,34 @@ def refetch_gaps(source: PagedSource, bronze_root: str) -> DataFrame:
     )
 
 
-def _land(runs: DataFrame, fetch: Callable[[DataFrame], DataFrame], bronze_root: str) -> tuple[DataFrame, DataFrame]:
-    """Land what `fetch` gives, told which pages are there. Returns the records per page of before and of this load."""
-    spark, load = runs.sparkSession, uuid.uuid4().hex
+def _land(source: PagedSource, runs: DataFrame, bronze_root: str, past_gaps: bool) -> tuple[DataFrame, DataFrame]:
+    """Land the pages that bronze lacks. Returns the records per page of before, and of those that were added."""
+    spark, scratch = runs.sparkSession, Scratch(runs.sparkSession, "landed")
     dates = [row[0] for row in runs.select(date_stamp("run_ts")).distinct().collect()]
-    earlier = _page_counts(bronze.read_landed_pages(spark, bronze_root, dates))
-    if earlier.inputFiles():
+    fetch = source.missing_pages if past_gaps else source.pages
+
+    def land_load(due: DataFrame, landed: DataFrame) -> DataFrame:
+        load = uuid.uuid4().hex
+        bronze.land_pages(fetch(due, landed).withColumnRenamed("attempts", "attempt"), bronze_root, load)
+        return _page_counts(bronze.read_load(spark, bronze_root, dates, load))
+
+    earlier = added = empty_table(spark, "run_id long, page int, records int")
+    if filesystem.has_partitions(spark, bronze_root, "ingest_date"):
         # Earlier loads are needed to plan and to report, and are read once for both.
-        earlier = Scratch(spark, "landed").stage(earlier)
-    bronze.land_pages(fetch(earlier.select(*PAGE_KEY)).withColumnRenamed("attempts", "attempt"), bronze_root, load)
-    return earlier, _page_counts(bronze.read_load(spark, bronze_root, dates, load))
+        earlier = scratch.stage(_page_counts(bronze.read_landed_pages(spark, bronze_root, dates)))
+    if not source.answers_cost_requests:
+        return earlier, land_load(runs, earlier.select(*PAGE_KEY))
+    due, figures = runs.withColumn("to_page", F.lit(0).cast("long")), {"unfinished": 1}
+    while figures["unfinished"]:
+        landed = earlier.union(added).select(*PAGE_KEY)
+        due, figures = scratch.stage_and_measure(
+            next_ranges(due, landed, source.policy.pages_per_range, past_gaps),
+            F.count("*").alias("runs"),
+            F.count_if(F.col("to_page") < F.col("total_pages")).alias("unfinished"),
+        )
+        if figures["runs"]:
+            added = scratch.stage(added.union(land_load(due.withColumn("total_pages", F.col("to_page")), landed)))
+    return earlier, added
 
 
 def _page_counts(pages: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ DEFAULT_PAGE_SIZE = 200
 # A usable total: digits only, and few enough for a 64-bit integer.
 TOTAL_PATTERN = "[0-9]{1,18}"
 
+# A bracket, or all up to the next one that is not within a string.
+_TOKEN = re.compile(r'[\[\]{}]|(?:"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++)++')
+
 # Takes a URL and a timeout in seconds; returns status and body, both None if the connection was lost.
 # Raises TimeoutError if no answer came in time.
 Transport = Callable[[str, float], tuple[int | None, str | None]]
@@ -36,10 +39,13 @@ class FetchPolicy:
     pages_per_second: float = 1
     # Tasks that share a feed's pages and its rate between them.
     connections: int = 1
+    # The pages of a run that are fetched before they are landed, and so all that a failure can cost it.
+    pages_per_range: int = 300
 
     def __post_init__(self):
-        if min(self.max_attempts, self.connections) < 1 or min(self.timeout_seconds, self.pages_per_second) <= 0:
-            raise ValueError(f"attempts, connections, timeout and rate must be positive: {self}")
+        counts = self.max_attempts, self.connections, self.pages_per_range
+        if min(counts) < 1 or min(self.timeout_seconds, self.pages_per_second) <= 0:
+            raise ValueError(f"attempts, connections, range, timeout and rate must be positive: {self}")
 
     def waits(self) -> list[int]:
         """The seconds between one attempt and the next; each wait is twice the one before."""
@@ -59,13 +65,40 @@ class Answer(NamedTuple):
 
     def has_records(self) -> bool:
         """Whether it is worth asking for the page after this one."""
-        try:
-            items = json.loads(self.body or "") if self.is_success() else None
-        except (ValueError, RecursionError):
-            return False
+        items = outline(self.body) if self.is_success() else None
         return isinstance(items, list) and bool(items) and all(isinstance(item, dict) for item in items)
 
 
+def outline(text: str | None) -> object:
+    """A JSON value of any size, true in its two outer levels and with integers as text; None if it is not valid."""
+    try:
+        try:
+            return _parse(text or "")
+        except RecursionError:
+            return _parse(_flattened(text))
+    except ValueError:
+        return None
+
+
+def _parse(text: str) -> object:
+    # `int` refuses NaN and Infinity, which are not JSON.
+    return json.loads(text, parse_int=str, parse_constant=int)
+
+
+def _flattened(text: str) -> str:
+    """The text with `[]` for each array or object below the second level. Raises if one of those is not valid."""
+    levels: list[list[str]] = [[]]
+    for token in (match[0] for match in _TOKEN.finditer(text)):
+        if token in ("[", "{"):
+            levels.append([])
+        levels[-1].append(token)
+        if token in ("]", "}") and levels[1:]:
+            closed = "".join(levels.pop())
+            _parse(closed)
+            levels[-1].append("[]" if levels[2:] else closed)
+    return "".join(levels[0]) if len(levels) == 1 else ""
+
+
 def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
     """The default transport."""
     if not url.startswith(("http://", "https://")):
@@ -99,9 +132,9 @@ class FeedClient:
     def total(self, url: str) -> int:
         """The number of records that the feed announces, quoted or not; 0 if it names none."""
         try:
-            written = json.loads(self.metadata(url) or "", parse_int=str)["total"]
+            written = outline(self.metadata(url))["total"]
             return int(written) if re.fullmatch(TOTAL_PATTERN, written) else 0
-        except (ValueError, KeyError, TypeError):
+        except (KeyError, TypeError):
             return 0
 
     def walk(

@@ -6,13 +6,14 @@ from datetime import datetime
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from mashtun.fields import SUMMARY_FIELDS
 from mashtun.functions.evaluation import pinned
 from mashtun.functions.json_text import text_fields_of_each
+from mashtun.functions.numbers import total
 from mashtun.operators import paging
 from mashtun.operators.joins import attach
 from mashtun.sources.client import FeedClient, FetchPolicy
@@ -35,9 +36,12 @@ _ANSWERS = pa.schema(
 class PagedSource(ABC):
     """Extraction runs and the answers to their page requests.
 
-    `runs` has one row per run, with at least `run_id`, `run_ts`, `total` and `total_pages`.
+    `runs` has one row per run, with at least `run_id`, `run_ts`, `total` and `total_pages`. A source whose
+    `answers_cost_requests` is landed a range of pages at a time, and is told each run's first one as `from_page`.
     """
 
+    answers_cost_requests = False
+
     def __init__(self, runs: DataFrame, policy: FetchPolicy):
         self.runs = runs
         self.policy = policy
@@ -50,13 +54,13 @@ class PagedSource(ABC):
         """
 
     @abstractmethod
-    def second_answers(self, landed: DataFrame) -> DataFrame:
+    def second_answers(self, runs: DataFrame, landed: DataFrame) -> DataFrame:
         """`answers` when every planned page that has not `landed` is asked for again, whatever became of the others."""
 
-    def missing_pages(self, landed: DataFrame) -> DataFrame:
+    def missing_pages(self, runs: DataFrame, landed: DataFrame) -> DataFrame:
         """The planned pages that have not `landed` and can be had now, with their `run_ts`. Gaps stop nothing."""
-        good = self.second_answers(landed).where(F.col("objects") > 0)
-        planned = attach(good, self.runs.select("run_id", "run_ts", "total_pages"), ["run_id"])
+        good = self.second_answers(runs, landed).where(F.col("objects") > 0)
+        planned = attach(good, runs.select("run_id", "run_ts", "total_pages"), ["run_id"])
         return planned.where(F.col("page").between(1, F.col("total_pages"))).drop("total_pages")
 
     def pages(self, runs: DataFrame | None = None, landed: DataFrame | None = None) -> DataFrame:
@@ -102,7 +106,7 @@ class RecordedSource(PagedSource):
         attempts = paging.usable_attempts(self._responses, self.policy.max_attempts)
         return paging.first_answers(attempts).join(landed, paging.PAGE_KEY, "left_anti")
 
-    def second_answers(self, landed: DataFrame) -> DataFrame:
+    def second_answers(self, runs: DataFrame, landed: DataFrame) -> DataFrame:
         # Landed pages leave first, so that only the bodies of the others are judged.
         answered = self._responses.where(~F.col("timed_out")).join(landed, paging.PAGE_KEY, "left_anti")
         judged = answered.withColumn("objects", pinned(paging.objects_in_answer()))
@@ -113,7 +117,12 @@ def runs_of_feeds(spark: SparkSession, urls: Sequence[str], run_ts: datetime, pe
     """One run per URL, for `LiveSource`. The same URL and time give the same `run_id`, so a run can be resumed."""
     feeds = constant_table(spark, [{"url": url} for url in dict.fromkeys(urls)], "url string")
     runs = feeds.withColumns({"run_ts": F.lit(run_ts), "per_page": F.lit(per_page)})
-    return runs.withColumn("run_id", F.shiftrightunsigned(F.xxhash64("url", "run_ts"), 1))
+    return runs.withColumn("run_id", run_id_of(F.col("url"), F.col("run_ts")))
+
+
+def run_id_of(url: Column, run_ts: Column) -> Column:
+    """The number of a live run."""
+    return F.shiftrightunsigned(F.xxhash64(url, run_ts), 1)
 
 
 class LiveSource(PagedSource):
@@ -123,6 +132,8 @@ class LiveSource(PagedSource):
     `scratch` before it is used, so a later action or a lost executor does not ask the feed again.
     """
 
+    answers_cost_requests = True
+
     def __init__(self, runs: DataFrame, scratch: Scratch, client: FeedClient = FeedClient()):
         self._scratch = scratch
         self._client = client
@@ -141,8 +152,8 @@ class LiveSource(PagedSource):
     def answers(self, runs: DataFrame, landed: DataFrame) -> DataFrame:
         return self._fetch(runs, landed, past_gaps=False)
 
-    def second_answers(self, landed: DataFrame) -> DataFrame:
-        return self._fetch(self.runs, landed, past_gaps=True)
+    def second_answers(self, runs: DataFrame, landed: DataFrame) -> DataFrame:
+        return self._fetch(runs, landed, past_gaps=True)
 
     def _fetch(self, runs: DataFrame, landed: DataFrame, past_gaps: bool) -> DataFrame:
         client = self._client
@@ -163,12 +174,17 @@ class LiveSource(PagedSource):
             for rows in batched(walk_ranges(batches), _PAGES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(rows), schema=_ANSWERS)
 
-        # All work for one connection to one URL goes to the same task, which is what holds the feed's rate.
+        gaps, span = paging.missing_ranges(runs, landed), self.policy.pages_per_range
+        if "from_page" in runs.columns:
+            gaps = paging.ranges_from(gaps, F.col("from_page"))
+        pages = total(F.least(F.col("last_page") - F.col("first_page") + 1, F.lit(span)))
+        gaps, due = self._scratch.stage_and_measure(gaps, pages.alias("pages"))
+        # All work for one connection to one URL goes to the same task, which is what holds the feed's rate. There are
+        # enough tasks for each to have about one range, be it of one feed or of several small ones.
         work = (
-            paging.missing_ranges(runs, landed)
-            .withColumn("connection", F.explode(F.sequence(F.lit(0), F.lit(self.policy.connections - 1))))
+            gaps.withColumn("connection", F.explode(F.sequence(F.lit(0), F.lit(self.policy.connections - 1))))
             .select("url", "connection", "run_id", "per_page", "first_page", "last_page")
-            .repartition(max(self._tasks, self.policy.connections), "url", "connection")
+            .repartition(max(self._tasks, (due["pages"] // span + 1) * self.policy.connections), "url", "connection")
             .sortWithinPartitions("url", "connection", "run_id", "first_page")
         )
         fetched = work.mapInArrow(fetch, from_arrow_schema(_ANSWERS))

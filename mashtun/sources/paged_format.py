@@ -1,25 +1,33 @@
-"""`spark.read.format("paged_json")`: the raw pages of one live feed, for a look at it from Python or SQL."""
+"""The format `paged_json`: the raw pages of one live feed, as a table or as a stream whose offsets are pages."""
 
+import json
 import pkgutil
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
+import pyarrow.fs
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
-from mashtun.sources.client import DEFAULT_PAGE_SIZE, FeedClient, FetchPolicy, http_get
+from mashtun.sources.client import DEFAULT_PAGE_SIZE, Answer, FeedClient, FetchPolicy, http_get
+from mashtun.sources.listing import write_files
 
 # Tasks receive this module with their code, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_PROGRESS_NOTE = "fetched"
+
 
 class PagedJsonFormat(DataSource):
     """One row per page request. Register it with `spark.dataSource.register(PagedJsonFormat)`.
 
     Options: `url`; `per_page`; `total`, which saves the metadata request; `pages_per_second`; and `transport`,
     the `module:function` that makes the requests. Pages are asked for in order, up to the first without records.
-    Every action fetches anew; to land a feed, or to use several connections, use `LiveSource`.
+    Every action fetches anew; for many feeds, or several connections, use `LiveSource`.
+
+    A stream takes `pages_per_range` in each batch. It needs `progress`, the URI of a folder that lasts as long as its
+    checkpoint, in which the task that fetched a range notes whether the run goes on.
     """
 
     @classmethod
@@ -30,20 +38,62 @@ class PagedJsonFormat(DataSource):
         return "page int, attempts int, http_status int, body string"
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        options = self.options
-        policy = FetchPolicy(pages_per_second=float(options.get("pages_per_second", FetchPolicy.pages_per_second)))
-        client = FeedClient(policy, pkgutil.resolve_name(options["transport"]) if "transport" in options else http_get)
-        total = int(options["total"]) if "total" in options else client.total(options["url"])
-        return _PageReader(client, options["url"], int(options.get("per_page", DEFAULT_PAGE_SIZE)), total)
+        return _PageReader(_Feed(self.options))
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _PageStreamReader(_Feed(self.options), self.options["progress"])
+
+
+class _Feed:
+    def __init__(self, options: Mapping[str, str]):
+        self.policy = FetchPolicy(
+            pages_per_second=float(options.get("pages_per_second", FetchPolicy.pages_per_second)),
+            pages_per_range=int(options.get("pages_per_range", FetchPolicy.pages_per_range)),
+        )
+        transport = pkgutil.resolve_name(options["transport"]) if "transport" in options else http_get
+        self._client, self._url = FeedClient(self.policy, transport), options["url"]
+        self._per_page = int(options.get("per_page", DEFAULT_PAGE_SIZE))
+        total = int(options["total"]) if "total" in options else self._client.total(self._url)
+        self.last_page = (total + self._per_page - 1) // self._per_page
+
+    def walk(self, after_page: int, to_page: int) -> Iterator[tuple[int, Answer]]:
+        return self._client.walk(self._url, self._per_page, range(after_page + 1, to_page + 1))
 
 
 class _PageReader(DataSourceReader):
-    def __init__(self, client: FeedClient, url: str, per_page: int, total: int):
-        self._client = client
-        self._url = url
-        self._per_page = per_page
-        self._last_page = (total + per_page - 1) // per_page
+    def __init__(self, feed: _Feed):
+        self._feed = feed
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        for page, answer in self._feed.walk(0, self._feed.last_page):
+            yield page, *answer
+
+
+class _PageStreamReader(DataSourceStreamReader):
+    """An offset is the last page of a range. The next range is offered only once the one before has been fetched."""
+
+    def __init__(self, feed: _Feed, progress: str):
+        self._feed, self._progress = feed, progress
+
+    def initialOffset(self) -> dict:
+        return {"page": 0}
+
+    def latestOffset(self) -> dict:
+        store, folder = pyarrow.fs.FileSystem.from_uri(self._progress)
+        try:
+            with store.open_input_file(f"{folder}/{_PROGRESS_NOTE}") as note:
+                page, goes_on = json.loads(note.read())
+        except FileNotFoundError:
+            page, goes_on = 0, True
+        ahead = min(page + self._feed.policy.pages_per_range, self._feed.last_page) if goes_on else page
+        return {"page": max(page, ahead)}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition((start["page"], end["page"]))]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        for page, answer in self._client.walk(self._url, self._per_page, range(1, self._last_page + 1)):
+        answer = None
+        for page, answer in self._feed.walk(*partition.value):
             yield page, *answer
+        note = partition.value[1], answer is None or answer.has_records()
+        write_files(self._progress, [(_PROGRESS_NOTE, json.dumps(note).encode())])

@@ -1,7 +1,8 @@
 """A made-up feed that executors can ask without a network. Its address says how it behaves.
 
 `fake:<log file>?total=7&fail=3` serves seven records and answers page 3 with status 500. With `listed`, the
-feed holds another number of records than it announces. Every page request is noted in the log file.
+feed holds another number of records than it announces. The task that first asks for the page `crash` fails, and with
+`extreme`, pages hold values that ordinary parsers refuse. Every page request is noted in the log file.
 """
 
 import json
@@ -13,6 +14,15 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The last but one is damaged at its deepest point.
+EXTREME_PAGES = [
+    f'[{{"id": {"9" * 5000}}}]',
+    f'[{{"a": {"[" * 30_000}{"]" * 30_000}}}, {{}}]',
+    f'[{{"{"n" * 60_000}": 1}}]',
+    f'[{{"a": {"[" * 30_000}1,{"]" * 30_000}}}]',
+    "[{}]",
+]
+
 
 def address(log: Path, **behaviour: int) -> str:
     return f"fake:{log}?" + "&".join(f"{name}={value}" for name, value in behaviour.items())
@@ -31,6 +41,10 @@ def transport(url: str, timeout: float) -> tuple[int, str | None]:
         log.write(f"{asked['page']}\n")
     if asked["page"] == asked.get("fail"):
         return 500, None
+    if asked["page"] == asked.get("crash") and requested_pages(Path(parts.path)).count(asked["page"]) == 1:
+        raise RuntimeError("made-up crash")
+    if "extreme" in asked:
+        return 200, EXTREME_PAGES[asked["page"] - 1]
     first = (asked["page"] - 1) * asked["per_page"]
     numbers = range(first, min(first + asked["per_page"], asked.get("listed", asked["total"])))
     place = {"city": "Waco", "state": "Texas", "country": "US"}

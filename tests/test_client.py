@@ -134,3 +134,16 @@ def test_http_timeouts_while_connecting_and_while_reading(monkeypatch, outcome):
 def test_only_http_addresses_are_opened():
     with pytest.raises(ValueError):
         http_get("file:///etc/hostname", 30)
+
+
+@pytest.mark.parametrize("depth", [1, 50_000])
+@pytest.mark.parametrize(
+    ("core", "is_valid"),
+    [("9" * 5000, True), ('"]}\\"["', True), ("NaN", False), ("1{}", False), ("[}", False), ("[", False), ('"', False)],
+    ids=lambda value: str(value)[:9],
+)
+def test_a_page_and_a_total_are_judged_alike_at_any_depth(depth, core, is_valid):
+    value = '{"a": [' * depth + core + "]}" * depth
+    assert Answer(1, 200, f"[{value}]").has_records() == is_valid
+    assert not Answer(1, 200, f"[[{value}]]").has_records()
+    assert scripted((200, f'{{"x": {value}, "total": 7}}'))[0].total(URL) == 7 * is_valid
