@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from mashtun.errors import MashtunError
 from mashtun.lake import Lake
 from mashtun.plans import housekeeping, transform, validate
+from mashtun.plans.erasure import erase_listings
+from mashtun.plans.incremental import merge_new_files
 from mashtun.plans.ingest import check_ingest, ingest, refetch_gaps
 from mashtun.plans.lake_reports import REPORTS, run_report
-from mashtun.plans.refresh import RetryPolicy, merge_new_files, refresh
+from mashtun.plans.refresh import RetryPolicy, refresh
 from mashtun.plans.retraction import retract_landed_run
 from mashtun.queries import history, ingestion, layers, matching, page_files, records, reports, streams
 from mashtun.sources import bronze
 from mashtun.sources.client import DEFAULT_PAGE_SIZE, FeedClient, FetchPolicy
 from mashtun.sources.paged import LiveSource, runs_of_feeds
 from mashtun.sources.scratch import Scratch
+from mashtun.sources.silver import SilverTable
 
 log = logging.getLogger(__name__)
 
@@ -80,10 +83,15 @@ def _retract(spark: SparkSession, args: argparse.Namespace) -> None:
     retract_landed_run(spark, _lake(args), args.run_ts)
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase listings from all layers for good, and show the corrupt files that may still hold one."""
+    _deliver(erase_listings(spark.read.parquet(args.ids), _lake(args)), args.output)
+
+
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild silver from all of bronze."""
     lake = _lake(args)
-    transform.build_silver(bronze.read_records(spark, lake.bronze), lake.silver)
+    transform.build_silver(bronze.read_records(spark, lake.bronze), lake.silver, infer=args.infer)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,6 +123,15 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(housekeeping.compact_bronze(spark, _lake(args).bronze))
 
 
+def _tidy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Work silver's deltas into their locations. Prints its live folders, and the superseded ones that may go."""
+    table = SilverTable(spark, _lake(args).silver)
+    table.compact()
+    for state, folders in (("live", table.live_folders()), ("superseded", table.superseded())):
+        for folder in folders:
+            print(state, folder, sep="\t")
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run an audit or report on the lake."""
     with Scratch(spark, "report") as scratch:
@@ -133,7 +150,9 @@ def _lake(args: argparse.Namespace) -> Lake:
 
 def _live_source(spark: SparkSession, args: argparse.Namespace, scratch: Scratch) -> LiveSource:
     log.info("fetching the run of %s", args.run_ts.isoformat())
-    policy = FetchPolicy(pages_per_second=args.pages_per_second, connections=args.connections)
+    policy = FetchPolicy(
+        pages_per_second=args.pages_per_second, connections=args.connections, pages_per_range=args.pages_per_range
+    )
     return LiveSource(runs_of_feeds(spark, args.url, args.run_ts, args.per_page), scratch, FeedClient(policy))
 
 
@@ -172,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("--per-page", type=_positive, default=DEFAULT_PAGE_SIZE)
     feeds.add_argument("--pages-per-second", type=float, default=FetchPolicy.pages_per_second, help="per feed")
     feeds.add_argument("--connections", type=_positive, default=FetchPolicy.connections, help="per feed")
+    feeds.add_argument("--pages-per-range", type=_positive, default=FetchPolicy.pages_per_range, help="landed at once")
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
@@ -194,7 +214,9 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--require-complete", action="store_true", help="fail if any run stopped early")
     command(_refetch, lake, feeds)
     command(_retract, lake).add_argument("--run-ts", type=_utc_time, required=True, help="the ISO time of the bad run")
-    for run in (_silver, _merge, _gold, _transform, _validate, _compact):
+    command(_erase, lake, result).add_argument("--ids", required=True, help="a Parquet table with the column id")
+    command(_silver, lake).add_argument("--infer", type=int, default=0, help="how many undeclared fields get columns")
+    for run in (_merge, _gold, _transform, _validate, _compact, _tidy):
         command(run, lake)
     report = command(_report, lake, result)
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")

@@ -4,10 +4,12 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 # What every feed delivers. All twelve are kept as text, exactly as written.
@@ -44,6 +46,16 @@ RUN_ORDER = ("run_ts", "seq")
 
 # Raw records and the silver rows made from them carry a sortable struct that says where they came from.
 VERSION = "_version"
+VERSION_TYPE = StructType(
+    [
+        StructField("landed", BooleanType()),
+        StructField("at", TimestampType()),
+        StructField("run_id", LongType()),
+        StructField("path", StringType()),
+        StructField("page", IntegerType()),
+        StructField("position", IntegerType()),
+    ]
+)
 
 # Fields that the feeds added over time, with the types they are known to have.
 ADDED_FIELDS = StructType(

@@ -3,8 +3,8 @@
 A change set has one row per id: its `action`, and the row's other columns `before` and `after` as structs,
 null where there is no such row. Both sides are unique by id before they meet, so the joins cannot be skewed.
 
-Where silver's rows carry versions, a record changes nothing unless it is the newer one. The change set then also
-has `new_version`, which a row takes on even if it is 'unchanged', so that no older record can replace it later.
+A record changes nothing if its id has a version that is no older: that of its row or, if given, of `versions`. An id
+takes on the `new_version` of a change set even if it is 'unchanged' or deleted, so no older record can undo that.
 """
 
 from collections.abc import Sequence
@@ -12,91 +12,136 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mashtun.fields import GOLD_DIMENSIONS, PLACE, RUN_ORDER, SOURCE_FIELDS, VERSION
+from mashtun.fields import GOLD_DIMENSIONS, PLACE, RUN_ORDER, SOURCE_FIELDS, VERSION, VERSION_TYPE
 from mashtun.functions.numbers import total
 from mashtun.functions.text import as_column
 from mashtun.operators.cleaning import is_valid
 from mashtun.operators.dedup import newest_valid
 from mashtun.operators.joins import stack, with_ids_in
-from mashtun.operators.pages import is_newer, parsed_version
+from mashtun.operators.pages import is_newer, parsed_version, version_before
 
-# The actions that leave silver different from how it was.
-EFFECTIVE_ACTIONS = ("inserted", "updated", "deleted")
 
-
-def upsert_changes(stored: DataFrame, records: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
+def upsert_changes(
+    stored: DataFrame, records: DataFrame, fields: Sequence[str] = SOURCE_FIELDS, versions: DataFrame | None = None
+) -> DataFrame:
     """The change set of every id with a valid record: 'inserted', or 'updated' or 'unchanged' in `fields`."""
     incoming = newest_valid(records, fields).select("id", _values(fields).alias("after"), parsed_version())
     before, after = F.col("before"), F.col("after")
     action = F.when(before.isNull(), "inserted").when(before == after, "unchanged").otherwise("updated")
-    changes = incoming.join(_stored_rows(with_ids_in(stored, records), fields), "id", "left")
+    changes = incoming.join(_known(with_ids_in(stored, records), _values(fields), versions), "id", "left")
     return _unless_outdated(changes.withColumn("action", action))
 
 
-def newer_version_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The change set of versioned silver rows, one per id. A row that is not the newer one is 'unchanged'.
+def newer_version_changes(stored: DataFrame, incoming: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    """The change set of those versioned silver rows that are the newer ones. Only rows that differ have an `after`.
 
-    The action is null if the stored row has no version, as nothing can then be said.
+    Stored rows are compared by digest, so that only their place is shuffled. The action is null if the stored row has
+    no version, as nothing can then be said.
     """
-    before, newer = F.col("before"), is_newer(F.col("after")[VERSION], F.col("before")[VERSION])
-    action = F.when(before.isNull(), "inserted").when(newer, "updated").when(~newer, "unchanged")
-    known = _packed(with_ids_in(stored, incoming), [*PLACE, VERSION], "before")
-    return _packed(incoming, incoming.columns, "after").join(known, "id", "left").withColumn("action", action)
+    columns = [name for name in incoming.columns if name != VERSION]
+
+    def digest(rows: DataFrame) -> Column:
+        return F.unhex(F.sha2(F.to_json(_values([name for name in columns if name in rows.columns])), 256))
 
+    known = _known(with_ids_in(stored, incoming), F.struct(*PLACE, digest(stored).alias("digest")), versions)
+    offered = incoming.select("id", _values(columns).alias("after"), digest(incoming).alias("digest"), VERSION)
+    before, old_version = F.col("before"), F.col("old_version")
+    differs = ~F.col("digest").eqNullSafe(before["digest"])
+    action = F.when(before.isNull(), "inserted").when(old_version.isNull(), None).when(differs, "updated")
+    return (
+        offered.join(known, "id", "left")
+        .where(old_version.isNull() | is_newer(F.col(VERSION), old_version))
+        .select(
+            "id",
+            action.otherwise("unchanged").alias("action"),
+            F.when(differs, before.dropFields("digest")).alias("before"),
+            F.when(differs, F.col("after")).alias("after"),
+            F.col(VERSION).alias("new_version"),
+        )
+    )
 
-def sync_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
+
+def sync_changes(stored: DataFrame, records: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """The change set that makes silver hold exactly the ids that the latest run lists, valid or not.
 
-    It covers every stored id. Without any run, nothing is known to be gone and nothing is deleted. Neither is a
-    row whose version is later than that run.
+    It covers every stored id. Without any run, nothing is known to be gone and nothing is deleted. Nothing happens
+    either to an id whose version is later than that run.
     """
     newest = F.max(F.when(is_valid(), F.struct(*RUN_ORDER, _values(SOURCE_FIELDS).alias("row"))))
     seen = records.groupBy("id").agg(F.max("run_ts").alias("last_seen"), newest.alias("newest"))
     seen = seen.select("id", "last_seen", "newest.*").withColumn(VERSION, parsed_version())
-    latest_run = records.agg(F.max("run_ts")).scalar()
-    before, incoming = F.col("before"), F.col("row")
-    is_later = F.col("old_version")["at"] > latest_run if VERSION in stored.columns else F.lit(False)
-    action = (
-        F.when(is_later, "unchanged")
+    before, incoming, latest_run, action = F.col("before"), F.col("row"), F.col("latest_run"), F.col("action")
+    verdict = (
+        F.when(F.col("old_version")["at"] > latest_run, F.when(before.isNotNull(), "unchanged"))
         .when(~F.col("last_seen").eqNullSafe(latest_run), F.when(before.isNotNull(), "deleted"))
         .when(before.isNull(), F.when(incoming.isNotNull(), "inserted"))
         .when(incoming != before, "updated")
         .otherwise("unchanged")
     )
+    consequences = {
+        "after": F.when(action != "deleted", F.coalesce(incoming, before)),
+        VERSION: F.when(action == "deleted", version_before(latest_run)).when(incoming.isNotNull(), F.col(VERSION)),
+        # Being listed again undoes a deletion, even if the last valid record is older than that.
+        "old_version": F.when(before.isNotNull(), F.col("old_version")),
+    }
     changes = (
-        seen.join(_stored_rows(stored, SOURCE_FIELDS), "id", "full")
-        .withColumn("action", action)
-        .where(F.col("action").isNotNull())
-        .withColumn("after", F.when(F.col("action") != "deleted", F.coalesce(incoming, before)))
-        .withColumn(VERSION, F.when(incoming.isNotNull(), F.col(VERSION)))
+        seen.join(_known(stored, _values(SOURCE_FIELDS), versions), "id", "full")
+        .withColumn("latest_run", records.agg(F.max("run_ts")).scalar())
+        .withColumn("action", verdict)
+        .where(action.isNotNull())
     )
-    return _unless_outdated(changes)
+    return _unless_outdated(changes.withColumns(consequences))
+
 
+def merged_rows(baseline: DataFrame, records: DataFrame, synced_runs: Sequence[int] = ()) -> DataFrame:
+    """The source fields and version of each id's newest valid record, or of its `baseline` row if it has none.
 
-def merged_rows(baseline: DataFrame, records: DataFrame) -> DataFrame:
-    """The source fields of each id's newest valid record, or of its `baseline` row if it has none."""
-    newest = _packed(newest_valid(records), SOURCE_FIELDS, "newest")
+    The `synced_runs`, in microseconds, have each deleted the ids that they do not list.
+    """
+    newest = newest_valid(records).select("id", _values(SOURCE_FIELDS).alias("newest"), parsed_version())
     both = newest.join(_packed(baseline, SOURCE_FIELDS, "baseline"), "id", "full")
-    return both.select("id", F.coalesce("newest", "baseline").alias("row")).select("id", "row.*")
+    if synced_runs:
+        run, last_sync = F.unix_micros("run_ts"), max(synced_runs)
+        listings = F.count_distinct(run).alias("syncs"), F.max(run).alias("last_listed")
+        is_current = (F.col("last_listed") == last_sync) | (F.unix_micros(F.col(VERSION)["at"]) > last_sync)
+        stays = F.when(F.isnotnull("newest"), is_current).otherwise(F.col("syncs") == len(synced_runs))
+        both = both.join(records.where(run.isin(*synced_runs)).groupBy("id").agg(*listings), "id", "left").where(stays)
+    version = F.coalesce(VERSION, version_before(F.lit(None))).alias(VERSION)
+    return both.select("id", F.coalesce("newest", "baseline").alias("row"), version).select("id", "row.*", VERSION)
 
 
-def retraction_changes(stored: DataFrame, restored: DataFrame) -> DataFrame:
-    """The change set of stored rows that give way to the `restored` ones: 'removed', 'reverted' or 'unchanged'."""
+def retraction_changes(ids: DataFrame, stored: DataFrame, restored: DataFrame, last_sync: int | None) -> DataFrame:
+    """The change set in which the stored rows of some `ids` give way to the `restored` ones, versions included.
+
+    Each is 'removed', 'restored' after a deletion, 'reverted' or 'unchanged'. An id without a restored row is left as
+    the run of `last_sync` would have left it.
+    """
     before, after = F.col("before"), F.col("after")
-    action = F.when(after.isNull(), "removed").when(before == after, "unchanged").otherwise("reverted")
-    both = _packed(stored, SOURCE_FIELDS, "before").join(_packed(restored, SOURCE_FIELDS, "after"), "id", "left")
-    return both.select("id", action.alias("action"), "before", "after")
+    action = F.when(before.eqNullSafe(after), "unchanged").when(after.isNull(), "removed")
+    both = ids.join(_packed(stored, SOURCE_FIELDS, "before"), "id", "left").join(
+        restored.select("id", _values(SOURCE_FIELDS).alias("after"), VERSION), "id", "left"
+    )
+    return both.select(
+        "id",
+        action.when(before.isNull(), "restored").otherwise("reverted").alias("action"),
+        "before",
+        "after",
+        F.coalesce(VERSION, version_before(F.timestamp_micros(F.lit(last_sync).cast("long")))).alias("new_version"),
+    )
 
 
-def _stored_rows(stored: DataFrame, fields: Sequence[str]) -> DataFrame:
-    version = [F.col(VERSION).alias("old_version")] if VERSION in stored.columns else []
-    return stored.select("id", _values(fields).alias("before"), *version)
+def _known(stored: DataFrame, before: Column, versions: DataFrame | None) -> DataFrame:
+    """Each id that has a row or a version, with that row as `before` and its `old_version`."""
+    own = F.col(VERSION) if VERSION in stored.columns else F.lit(None).cast(VERSION_TYPE)
+    rows = stored.select("id", before.alias("before"), own.alias("old_version"))
+    if versions is None:
+        return rows
+    both = rows.join(versions, "id", "full")
+    return both.select("id", "before", F.coalesce(VERSION, "old_version").alias("old_version"))
 
 
 def _unless_outdated(changes: DataFrame) -> DataFrame:
-    """Take back the updates whose record is no newer than the stored row, if that has a version."""
-    if "old_version" not in changes.columns:
-        return changes.select("id", "action", "before", "after")
+    """Take back the changes whose record is no newer than the id's version, if it has one."""
     is_outdated = ~is_newer(F.col(VERSION), F.col("old_version")) & (F.col("action") != "deleted")
     return changes.select(
         "id",

@@ -114,6 +114,12 @@ def parsed_version() -> Column:
     return record_version(origin, F.lit(None).cast("int"))
 
 
+def version_before(run_ts: Column) -> Column:
+    """A version between those of all earlier runs and those of this run. Without a run, it is before all others."""
+    origin = _origin(True, run_ts.cast("timestamp"), F.lit(None), F.lit(None), F.lit(None))
+    return record_version(origin.withField("landed", run_ts.isNotNull()), F.lit(None).cast("int"))
+
+
 def is_newer(version: Column, other: Column) -> Column:
     """Whether one version is newer than another. A parsed record goes by its time against any raw one."""
     differ_in_form = version["position"].isNull() != other["position"].isNull()
@@ -121,14 +127,10 @@ def is_newer(version: Column, other: Column) -> Column:
     return F.when(by_time, version["at"] > other["at"]).otherwise(version > other)
 
 
-def files_as_pages(files: DataFrame) -> DataFrame:
-    """Page files as rows of `origin`, `record_count` and `records`. A corrupt file holds one null record."""
+def files_as_pages(files: DataFrame, *carry: str) -> DataFrame:
+    """Page files as rows of `origin`, `records` and the `carry` columns. A corrupt file holds one null record."""
     records = F.when(is_corrupt(), F.array(F.lit(None))).otherwise(split_objects(array_text(), F.col("objects")))
-    return inspect_files(files).select(
-        file_origin().alias("origin"),
-        F.when(is_corrupt(), 1).otherwise(F.col("objects")).alias("record_count"),
-        records.alias("records"),
-    )
+    return inspect_files(files).select(file_origin().alias("origin"), records.alias("records"), *carry)
 
 
 def salvage_pages(files: DataFrame) -> DataFrame:
@@ -137,11 +139,12 @@ def salvage_pages(files: DataFrame) -> DataFrame:
     return corrupt.select(file_origin().alias("origin"), leading_objects(F.col("content")).alias("records"))
 
 
-def raw_records(pages: DataFrame) -> DataFrame:
-    """One row per record of the pages: its version, and its JSON text as `record`."""
+def raw_records(pages: DataFrame, *carry: str) -> DataFrame:
+    """One row per record of the pages: its version, its JSON text as `record`, and the `carry` columns."""
     # Before a plain explode, Spark would test for an empty array, and split every page once more to do so.
-    each = pages.select("origin", F.posexplode_outer("records").alias("index", "record"))
-    return each.where(F.col("index").isNotNull()).select(record_version(F.col("origin"), F.col("index") + 1), "record")
+    each = pages.select("origin", *carry, F.posexplode_outer("records").alias("index", "record"))
+    version = record_version(F.col("origin"), F.col("index") + 1)
+    return each.where(F.col("index").isNotNull()).select(version, "record", *carry)
 
 
 def with_text_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:

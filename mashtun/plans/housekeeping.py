@@ -15,7 +15,7 @@ from mashtun.operators.joins import stack
 from mashtun.operators.pages import array_text, ingest_date, inspect_files, is_corrupt, with_text_fields
 from mashtun.operators.quality import content_hash
 from mashtun.sources import bronze, filesystem, tables
-from mashtun.sources.page_files import read_page_files
+from mashtun.sources.page_files import FILE_KEY, read_page_files
 from mashtun.sources.scratch import Scratch
 
 
@@ -37,7 +37,7 @@ def compact_page_files(files: DataFrame, compacted_path: str, corrupt_path: str)
         inspected = scratch.stage(inspect_files(files.withColumn("ingest_date", ingest_date())))
         # One value per ingest date, so that other dates' folders are not read.
         dates = [row.ingest_date for row in inspected.select("ingest_date").distinct().collect()]
-        if not _copies(spark, compacted_path, dates).join(inspected, bronze.FILE_KEY, "left_anti").isEmpty():
+        if not _copies(spark, compacted_path, dates).join(inspected, FILE_KEY, "left_anti").isEmpty():
             raise VerificationError(f"{compacted_path} holds the only copy of other files of the same dates")
         # Files are dealt out whole, so there can never be more output files than there were page files.
         with_records = inspected.where(F.col("objects") > 0).hint("rebalance", "ingest_date")

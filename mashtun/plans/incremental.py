@@ -7,80 +7,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mashtun.errors import MashtunError
-from mashtun.fields import GOLD_DIMENSIONS, LOCATION, VERSION
-from mashtun.functions.text import location_key
+from mashtun.fields import GOLD_DIMENSIONS
 from mashtun.lake import Lake
-from mashtun.operators.joins import stack
-from mashtun.operators.merge import EFFECTIVE_ACTIONS, gold_changes, newer_version_changes, sync_changes, upsert_changes
+from mashtun.operators.merge import gold_changes, newer_version_changes, sync_changes, upsert_changes
 from mashtun.operators.schemas import added_fields_of, silver_rows, tally_raw_records
-from mashtun.sources import filesystem, gold, silver, tables
+from mashtun.sources import bronze, filesystem, gold, tables
+from mashtun.sources.listing import FileLedger
 from mashtun.sources.retracted import without_retracted
 from mashtun.sources.scratch import Scratch
-
-
-def open_for_merge(spark: SparkSession, silver_path: str) -> DataFrame:
-    """The stored silver table, after finishing any merge that was cut short."""
-    silver.finish_rewrite(spark, silver_path)
-    return silver.read_silver(spark, silver_path)
+from mashtun.sources.silver import SilverTable
 
 
 def upsert_silver(records: DataFrame, silver_path: str, scratch: Scratch) -> DataFrame:
     """Merge the newest valid record of each id into silver. Returns the change set, stored in `scratch`."""
-    stored = open_for_merge(records.sparkSession, silver_path)
-    changes = scratch.stage(upsert_changes(stored, without_retracted(records, silver_path)))
-    apply_to_silver(changes, stored, silver_path)
+    table = SilverTable(records.sparkSession, silver_path)
+    changes, _ = _planned(records, table, scratch, delete_missing=False)
+    table.apply(changes)
     return changes
 
 
 def sync_silver(records: DataFrame, silver_path: str, scratch: Scratch) -> DataFrame:
     """`upsert_silver`, but ids that the latest run does not list are deleted. Trust that run to be complete."""
-    stored = open_for_merge(records.sparkSession, silver_path)
-    changes = scratch.stage(sync_changes(stored, without_retracted(records, silver_path)))
-    apply_to_silver(changes, stored, silver_path)
+    table = SilverTable(records.sparkSession, silver_path)
+    changes, run = _planned(records, table, scratch, delete_missing=True)
+    table.apply(changes, synced_run=run)
     return changes
 
 
 def merge_raw_records(records: DataFrame, silver_path: str) -> None:
-    """Merge raw records into a silver table that is empty or was itself made from raw records.
+    """Merge raw records into a silver table whose rows have versions.
 
-    Every row carries the version of its record and gives way only to a newer one, so the table ends up with
-    the rows of a rebuild, in whatever order and however often records are merged. A value that no column
-    fits yet is kept with the other fields until the next rebuild.
+    A row gives way only to a newer record, so the table ends up with the rows of a rebuild, in whatever order and
+    however often records are merged. Only rows that differ are written, as a delta while they are few.
     """
-    spark = records.sparkSession
-    stored = open_for_merge(spark, silver_path)
+    table = SilverTable(records.sparkSession, silver_path)
     survivors = tally_raw_records(without_retracted(records, silver_path)).where(F.col("id").isNotNull())
-    if not silver.has_locations(spark, silver_path):
-        silver.rewrite_locations(silver_rows(survivors), silver_path, [])
+    incoming = silver_rows(survivors, added_fields_of(table.schema))
+    if not table.parts("rows") and not table.parts("versions"):
+        table.replace(incoming)
         return
-    if VERSION not in stored.columns:
-        raise MashtunError(f"the rows of {silver_path} have no version; rebuild it from bronze first")
-    with Scratch(spark, "merge") as scratch:
-        incoming = silver_rows(scratch.stage(survivors), added_fields_of(stored.schema))
-        undecided = F.count_if(F.col("action").isNull()).alias("undecided")
-        changes, figures = scratch.stage_and_measure(newer_version_changes(stored, incoming), undecided)
+    with Scratch(table.spark, "merge") as scratch:
+        incoming = scratch.stage(incoming)
+        changes, figures = scratch.stage_and_measure(
+            newer_version_changes(table.rows(), incoming, table.versions(incoming)),
+            F.count_if(F.col("action").isNull()).alias("undecided"),
+        )
         if figures["undecided"]:
             raise MashtunError(f"{figures['undecided']} rows of {silver_path} have no version; rebuild it from bronze")
-        apply_to_silver(changes, stored, silver_path)
+        table.apply(changes, may_defer=True)
 
 
-def apply_to_silver(changes: DataFrame, stored: DataFrame, silver_path: str) -> None:
-    """Rewrite the locations in which a stored change set adds, changes, removes or confirms rows, and no others."""
-    is_effective, has_versions = F.col("action").isin(*EFFECTIVE_ACTIONS), "new_version" in changes.columns
-    relevant = changes.where(is_effective | F.col("new_version").isNotNull() if has_versions else is_effective)
-    ends = F.array(*(location_key(F.col(side)["country"], F.col(side)["state"]) for side in ("before", "after")))
-    # One value per folder to be rewritten, which is what Spark's own list of partitions holds too.
-    touched = {row[0] for row in relevant.select(F.explode(F.array_compact(ends))).distinct().collect()}
-    if not touched:
-        return
-    stamp = ["new_version"] if has_versions else []
-    verdicts = relevant.select("id", is_effective.alias("_goes"), *stamp)
-    staying = stored.where(F.col(LOCATION).isin(*touched)).join(verdicts, "id", "left")
-    arriving = relevant.where(is_effective & (F.col("action") != "deleted")).select("id", "after.*", *stamp)
-    rows = stack(staying.where(~F.col("_goes").eqNullSafe(True)).drop("_goes"), arriving)
-    if has_versions:
-        rows = rows.withColumn(VERSION, F.coalesce("new_version", VERSION)).drop("new_version")
-    silver.rewrite_locations(rows, silver_path, touched)
+def merge_new_files(spark: SparkSession, lake: Lake) -> None:
+    """Merge into silver, all at once, the files of bronze that no earlier call has merged. No other file is opened.
+
+    Files are noted after their merge, so those of a call that fails are merged again, which changes nothing.
+    """
+    merged = FileLedger(spark, f"{lake.state}/merged_files")
+    # A table that is missing later on is not made anew: it would lack all earlier files.
+    if merged.is_empty():
+        SilverTable(spark, lake.silver).create()
+    with Scratch(spark, "new-files") as scratch:
+        unseen = merged.unseen(bronze.list_bronze(spark, lake.bronze, scratch))
+        if batch := bronze.read_batch(unseen, lake.bronze, scratch):
+            merge_raw_records(batch.records.drop("file"), lake.silver)
+            merged.add(batch.files.select("key"))
 
 
 def apply_to_gold(changes: DataFrame, lake: Lake, batch_id: str) -> DataFrame:
@@ -105,15 +95,26 @@ def update_layers(records: DataFrame, lake: Lake, batch_id: str, delete_missing:
     spark = records.sparkSession
     notes = _batch_notes(lake, batch_id)
     if not filesystem.exists(spark, f"{notes}/silver"):
-        stored, records = open_for_merge(spark, lake.silver), without_retracted(records, lake.silver)
+        table = SilverTable(spark, lake.silver)
         with Scratch(spark, "update") as scratch:
-            changes = scratch.stage((sync_changes if delete_missing else upsert_changes)(stored, records))
+            changes, run = _planned(records, table, scratch, delete_missing)
             # Gold goes first: once silver is merged, the differences can no longer be worked out.
             apply_to_gold(changes, lake, batch_id)
-            apply_to_silver(changes, stored, lake.silver)
+            table.apply(changes, synced_run=run)
         filesystem.write_note(spark, f"{notes}/silver", "done")
     return tables.read_table(spark, f"{notes}/counts")
 
 
+def _planned(
+    records: DataFrame, table: SilverTable, scratch: Scratch, delete_missing: bool
+) -> tuple[DataFrame, int | None]:
+    """The stored change set of parsed records and, if they delete, the time of the run that decides what goes."""
+    records = without_retracted(records, table.path)
+    if not delete_missing:
+        return scratch.stage(upsert_changes(table.rows(), records, versions=table.versions(records))), None
+    latest_run = records.agg(F.unix_micros(F.max("run_ts"))).first()[0]
+    return scratch.stage(sync_changes(table.rows(), records, table.versions())), latest_run
+
+
 def _batch_notes(lake: Lake, batch_id: str) -> str:
     return f"{lake.state}/batches/{batch_id}"

@@ -1,24 +1,20 @@
 """The daily job: ingest, silver, gold and the quality gate, resumable stage by stage."""
 
-import json
 import logging
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mashtun.errors import EmptySilverError
 from mashtun.lake import Lake
-from mashtun.plans.incremental import merge_raw_records
+from mashtun.plans.incremental import merge_new_files
 from mashtun.plans.ingest import check_ingest, ingest
 from mashtun.plans.transform import build_gold, build_silver, build_silver_from_records
 from mashtun.plans.validate import enforce_gate, profile_layers, quality_report
-from mashtun.sources import bronze, filesystem, tables
+from mashtun.sources import bronze, filesystem
 from mashtun.sources.paged import PagedSource
-from mashtun.streaming.layers import start_silver_upserts
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +27,7 @@ class RetryPolicy:
 
     retries: int = 3
     wait_seconds: float = 300
+    sleep: Callable[[float], None] = time.sleep
 
 
 def refresh(
@@ -44,11 +41,11 @@ def refresh(
 ) -> DataFrame:
     """Add the source's runs to bronze, rebuild silver and gold from all of bronze, and return the quality report.
 
-    Called again with the same `refresh_id`, it goes on after the last stage that finished. If `strict`, it
-    raises when no feed announces a record or the gate fails; otherwise the report alone tells.
+    Called again with the same `refresh_id`, it goes on after the last stage that finished. Every stage is
+    retried, and so is the gate. If `strict`, it raises when no feed announces a record or the gate fails; otherwise
+    the report alone tells.
 
-    With `merge`, landed history is not read again: silver takes in only what is new, and the report, which is the
-    same as after a rebuild, counts the earlier loads from the notes that were made when they were merged.
+    With `merge`, history is not read again: silver takes in only what is new, and ends up as after a rebuild.
     """
 
     def land() -> None:
@@ -65,50 +62,7 @@ def refresh(
         "gold": lambda: build_gold(spark, lake.silver, lake.gold),
     }
     run_stages(spark, lake, stages, refresh_id, retry)
-    return run_gate(spark, lake, strict, count_bronze=(lambda: _count_from_notes(spark, lake)) if merge else None)
-
-
-def merge_new_files(spark: SparkSession, lake: Lake, max_bytes_per_batch: int = bronze.BATCH_BYTES) -> None:
-    """Merge into silver what no earlier call has merged. The first call reads all of bronze.
-
-    Page files come in batches of about `max_bytes_per_batch`, and landed loads one ingest date at a time. A load is
-    noted once it is merged, and its files are then neither listed nor read again.
-    """
-    with tables.listing_in_few_tasks(spark):
-        records = bronze.stream_file_records(spark, lake.bronze, max_bytes_per_batch)
-        start_silver_upserts(records, lake.silver, f"{lake.state}/merges").awaitTermination()
-    for date in sorted(filesystem.partition_values(spark, lake.bronze, "ingest_date")):
-        note, new_loads = _merged_loads(spark, lake, date)
-        if new_loads:
-            records, landed = bronze.read_loads(spark, lake.bronze, new_loads)
-            merge_raw_records(records, lake.silver)
-            names = [*note["loads"], *map(basename, new_loads)]
-            note = {"loads": names, "records": note["records"] + landed.first().records}
-            filesystem.write_note(spark, _loads_note(lake, date), json.dumps(note))
-
-
-def _loads_note(lake: Lake, date: str) -> str:
-    return f"{lake.state}/merged_loads/{date}"
-
-
-def _merged_loads(spark: SparkSession, lake: Lake, date: str) -> tuple[dict, list[str]]:
-    """The `loads` of a date that have been merged with their number of `records`, and the folders of the others."""
-    try:
-        note = json.loads(filesystem.read_note(spark, _loads_note(lake, date)))
-    except ValueError:
-        # A missing or cut-off note only means that the date is merged again, which changes nothing.
-        note = {"loads": [], "records": 0}
-    merged = set(note["loads"])
-    return note, [load for load in bronze.list_loads(spark, lake.bronze, date) if basename(load) not in merged]
-
-
-def _count_from_notes(spark: SparkSession, lake: Lake) -> DataFrame:
-    """One row with all `records` of bronze, for which the loads that have been merged are not read."""
-    dates = filesystem.partition_values(spark, lake.bronze, "ingest_date")
-    states = [_merged_loads(spark, lake, date) for date in dates]
-    _, unmerged = bronze.read_loads(spark, lake.bronze, [load for _, loads in states for load in loads])
-    counted = unmerged.union(bronze.count_file_records(spark, lake.bronze))
-    return counted.agg((F.sum("records") + sum(note["records"] for note, _ in states)).alias("records"))
+    return _with_retries("gate", lambda: run_gate(spark, lake, strict), retry)
 
 
 def record_stages(records: DataFrame, lake: Lake, allow_empty: bool = False) -> Stages:
@@ -135,26 +89,26 @@ def run_gate(
 ) -> DataFrame:
     """The closing stage: the quality report of the stored layers. If `strict`, a failed gate raises.
 
-    Bronze's number of columns and the share of it that silver retains are logged. See `profile_layers` for
-    `count_bronze`.
+    The report is logged either way, with bronze's number of columns and the share of it that silver retains. See
+    `profile_layers` for `count_bronze`.
     """
     profile = profile_layers(spark, lake, count_bronze)
     report = quality_report(profile)
     figures = report.first()
+    log.info("quality report: %s", figures.asDict())
     log.info("bronze has %s columns; silver retains %s%% of its records", figures.bronze_columns, figures.retention_pct)
     if strict:
         enforce_gate(profile)
     return report.drop("bronze_columns", "retention_pct")
 
 
-def _with_retries(name: str, stage: Callable[[], object], retry: RetryPolicy) -> None:
+def _with_retries[Result](name: str, stage: Callable[[], Result], retry: RetryPolicy) -> Result:
     for retries_left in range(retry.retries, -1, -1):
         try:
-            stage()
-            return
+            return stage()
         except Exception as error:
             # A bronze without one valid record will be no different in five minutes.
             if retries_left == 0 or isinstance(error, EmptySilverError):
                 raise
             log.warning("stage %s failed, %d retries left: %s", name, retries_left, error)
-            time.sleep(retry.wait_seconds)
+            retry.sleep(retry.wait_seconds)

@@ -10,43 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mashtun.errors import MashtunError
-from mashtun.fields import SOURCE_FIELDS, VERSION
+from mashtun.fields import VERSION
 from mashtun.functions.dates import epoch_micros
 from mashtun.lake import Lake
 from mashtun.operators.cleaning import require_fields
+from mashtun.operators.joins import with_ids_in
 from mashtun.operators.merge import merged_rows, retraction_changes
 from mashtun.operators.pages import run_of
+from mashtun.operators.schemas import OTHER_FIELDS
 from mashtun.plans import transform
-from mashtun.plans.incremental import open_for_merge
-from mashtun.sources import bronze, filesystem, silver, tables
-from mashtun.sources.retracted import set_aside, without_retracted
+from mashtun.sources import bronze, filesystem, tables
+from mashtun.sources.retracted import retracted_runs, set_aside, without_retracted
+from mashtun.sources.silver import SilverTable
 
 
 def retract_merged_run(records: DataFrame, baseline: DataFrame, lake: Lake, run_ts: datetime) -> DataFrame:
-    """Retract any one run from a silver table that is `baseline` with the parsed `records` merged into it.
+    """Retract any one run from a silver table that is `baseline` with the parsed `records` merged or synced into it.
 
-    Only the ids that the run holds are worked out again. Returns their change set, in which each is 'removed',
-    'reverted' or 'unchanged'. Silver is replaced whole, so that a location without rows leaves no folder.
+    Only the ids that the run holds or has deleted are worked out again, and only the locations in which they change
+    are rewritten. Returns their change set, in which each is 'removed', 'restored', 'reverted' or 'unchanged'.
     """
     spark, notes = records.sparkSession, _notes(lake, run_ts)
-    changes_path, corrected_path = f"{notes}/changes", f"{notes}/silver"
-    if not tables.is_complete(spark, corrected_path):
-        stored = open_for_merge(spark, lake.silver)
-        if VERSION in stored.columns:
+    table, changes_path = SilverTable(spark, lake.silver), f"{notes}/changes"
+    if not tables.is_complete(spark, changes_path):
+        if OTHER_FIELDS in table.schema.names:
             raise MashtunError(f"{lake.silver} was made from raw records; retract the run from bronze instead")
-        touched = require_fields(set_aside(records, lake.silver, run_ts)).select("id").distinct()
-        of_touched = lambda rows: rows.join(touched, "id", "left_semi")
-        without_run = merged_rows(of_touched(baseline), of_touched(without_retracted(records, lake.silver)))
-        tables.replace_table(retraction_changes(of_touched(stored), without_run), changes_path)
-        changed = tables.read_table(spark, changes_path).where(F.col("action") != "unchanged")
-        restored = changed.where(F.col("action") == "reverted").select("id", "after.*")
-        corrected = stored.join(changed, "id", "left_anti").select(*SOURCE_FIELDS).unionByName(restored)
-        # Kept in the lake, so that a replacement that fails halfway can be repeated.
-        tables.replace_table(corrected, corrected_path)
+        listed = require_fields(set_aside(records, lake.silver, run_ts)).select("id")
+        stamped = table.versions().where(F.unix_micros(F.col(VERSION)["at"]) == epoch_micros(run_ts)).select("id")
+        touched = listed.union(stamped).distinct()
+        syncs = sorted(set(table.synced_runs).difference(retracted_runs(spark, lake.silver)))
+        history = with_ids_in(without_retracted(records, lake.silver), touched)
+        without_run = merged_rows(with_ids_in(baseline, touched), history, syncs)
+        changes = retraction_changes(touched, with_ids_in(table.rows(), touched), without_run, max(syncs, default=None))
+        tables.replace_table(changes, changes_path)
+    changes = tables.read_table(spark, changes_path)
     if not filesystem.exists(spark, f"{notes}/done"):
-        silver.write_silver(tables.read_table(spark, corrected_path), lake.silver)
+        table.apply(changes)
         _finish(spark, lake, notes)
-    return tables.read_table(spark, changes_path)
+    return changes.where(F.isnotnull("before") | F.isnotnull("after"))
 
 
 def retract_landed_run(spark: SparkSession, lake: Lake, run_ts: datetime) -> None:
@@ -64,6 +65,11 @@ def retract_landed_run(spark: SparkSession, lake: Lake, run_ts: datetime) -> Non
     _finish(spark, lake, notes)
 
 
+def stored_change_sets(spark: SparkSession, lake: Lake) -> list[str]:
+    """The folders in which retractions have kept the rows that they changed."""
+    return filesystem.entries(spark, lake.state, "retractions/*/changes")
+
+
 def _finish(spark: SparkSession, lake: Lake, notes: str) -> None:
     transform.build_gold(spark, lake.silver, lake.gold)
     filesystem.write_note(spark, f"{notes}/done", "done")

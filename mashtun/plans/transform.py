@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from mashtun.errors import EmptySilverError
-from mashtun.fields import GOLD_DIMENSIONS, REQUIRED_FIELDS, RUN_ORDER, SOURCE_FIELDS
+from mashtun.fields import ADDED_FIELDS, GOLD_DIMENSIONS, REQUIRED_FIELDS, RUN_ORDER, SOURCE_FIELDS
 from mashtun.functions.numbers import total
 from mashtun.lake import Lake
 from mashtun.operators.counting import count_by
 from mashtun.operators.dedup import tally_survivors
+from mashtun.operators.pages import parsed_version
 from mashtun.operators.schemas import infer_added_fields, silver_rows, tally_raw_records
 from mashtun.sources import bronze, gold, silver
 from mashtun.sources.retracted import without_retracted
@@ -39,17 +40,19 @@ class SilverCounts:
 def build_silver(
     raw_records: DataFrame,
     silver_path: str,
-    added: StructType | None = None,
+    added: StructType = ADDED_FIELDS,
     required: Sequence[str] = REQUIRED_FIELDS,
     allow_empty: bool = False,
+    infer: int = 0,
 ) -> SilverCounts:
     """Replace silver with the newest valid raw record of each id, reading bronze once.
 
-    Fields beyond the twelve source fields get the types in `added`, or types inferred from the records kept.
+    The fields in `added` get typed columns beside the twelve source fields, and all others share one column, so no
+    record can change the schema. With `infer`, so many of the commonest others get columns of inferred types too.
     """
 
     def as_rows(kept: DataFrame) -> DataFrame:
-        return silver_rows(kept, infer_added_fields(kept) if added is None else added)
+        return silver_rows(kept, infer_added_fields(kept, infer, added) if infer else added)
 
     tallies = tally_raw_records(without_retracted(raw_records, silver_path), required)
     return _replace_silver(tallies, as_rows, silver_path, allow_empty)
@@ -61,13 +64,14 @@ def build_silver_from_records(
     """`build_silver` for records that are already parsed and carry `run_ts` and `seq`."""
     details = [name for name in SOURCE_FIELDS if name != "id"]
     tallies = tally_survivors(without_retracted(records, silver_path), details, RUN_ORDER, required=required)
-    return _replace_silver(tallies, lambda kept: kept.select(*SOURCE_FIELDS), silver_path, allow_empty)
+    as_rows = lambda kept: kept.select(*SOURCE_FIELDS, parsed_version())
+    return _replace_silver(tallies, as_rows, silver_path, allow_empty)
 
 
 def _replace_silver(
     tallies: DataFrame, as_rows: Callable[[DataFrame], DataFrame], path: str, allow_empty: bool
 ) -> SilverCounts:
-    """The survivors are stored and counted first, so nothing that goes wrong in bronze can harm the old table."""
+    """The survivors are stored and counted first, so that a bronze without any need not wipe the table."""
     spark = tallies.sparkSession
     is_kept = F.col("id").isNotNull()
     with Scratch(spark, "silver") as scratch:
@@ -79,7 +83,7 @@ def _replace_silver(
         )
         counts = SilverCounts(**figures)
         log.info("%s, %d duplicates removed", counts, counts.duplicates_removed)
-        if counts.silver_records == 0 and not allow_empty and silver.has_locations(spark, path):
+        if counts.silver_records == 0 and not allow_empty and silver.SilverTable(spark, path).parts("rows"):
             raise EmptySilverError(f"none of {counts.bronze_records} records is valid; {path} is left as it was")
         silver.write_silver(as_rows(staged.where(is_kept)), path)
     return counts

@@ -1,6 +1,7 @@
 """Measuring the stored layers, and the gate that asks for rows in each."""
 
 import logging
+import re
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
@@ -9,29 +10,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mashtun.errors import IncompleteTableError, QualityGateError, VerificationError
-from mashtun.fields import LOCATION
+from mashtun.fields import LOCATION, VERSION
 from mashtun.functions.numbers import total
 from mashtun.functions.text import location_key
 from mashtun.lake import Lake
 from mashtun.operators.counting import count_by, row_count
-from mashtun.operators.quality import partition_sizes, profile_raw_records, with_verdict
-from mashtun.sources import bronze, gold, silver
+from mashtun.operators.quality import partition_sizes, profile_shapes, record_shapes, with_verdict
+from mashtun.sources import bronze, filesystem, gold, silver
+from mashtun.sources.listing import FileLedger
+from mashtun.sources.page_files import FILE_KEY
+from mashtun.sources.scratch import Scratch
 from mashtun.sources.tables import constant_table
 
 log = logging.getLogger(__name__)
 
 _PROFILE_SCHEMA = "layer string, records long, columns long, partitions long, passed boolean"
+_SHAPES_SCHEMA = (
+    "key string, file string, path string, written_at timestamp, names array<string>, corrupt boolean, records long"
+)
+
+# How Spark, Parquet and Hadoop say that a table's files are missing or damaged, rather than that a job has failed.
+_UNREADABLE = re.compile(
+    "PATH_NOT_FOUND|FILE_NOT_EXIST|UNABLE_TO_INFER_SCHEMA|CANNOT_READ_FILE_FOOTER|PARQUET_COLUMN_DATA_TYPE_MISMATCH"
+    "|is not a Parquet file|ParquetDecodingException|ChecksumException"
+)
 
 
 def profile_layers(spark: SparkSession, lake: Lake, count_bronze: Callable[[], DataFrame] | None = None) -> DataFrame:
     """One row per layer: its `records`, bronze's `columns`, silver's `partitions`, and whether it `passed`.
 
-    A layer that is missing, half-written or unreadable has 0 records. Bronze is measured by looking into every
-    record, unless `count_bronze` knows a cheaper way to one row of `records` and, if it can tell, `columns`.
+    A layer that is missing, half-written or damaged has 0 records; any other failure raises. For a bronze outside
+    the lake, `count_bronze` gives one row of `records` and `columns`.
     """
 
     def measure_bronze() -> DataFrame:
-        return count_bronze() if count_bronze else profile_raw_records(bronze.read_records(spark, lake.bronze))
+        return count_bronze() if count_bronze else profile_bronze(spark, lake, scratch)
 
     def measure_silver() -> DataFrame:
         sizes = count_by(silver.read_silver(spark, lake.silver, silver.BASE_SCHEMA), [LOCATION])
@@ -40,14 +53,33 @@ def profile_layers(spark: SparkSession, lake: Lake, count_bronze: Callable[[], D
     def measure_gold() -> DataFrame:
         return row_count(gold.read_gold(spark, lake.gold))
 
-    layers = [
-        _measured("bronze", measure_bronze, columns=0),
-        _measured("silver", measure_silver, partitions=0),
-        _measured("gold", measure_gold),
-    ]
+    with Scratch(spark, "profile") as scratch:
+        layers = [
+            _measured("bronze", measure_bronze, columns=0),
+            _measured("silver", measure_silver, partitions=0),
+            _measured("gold", measure_gold),
+        ]
     return constant_table(spark, layers, _PROFILE_SCHEMA)
 
 
+def profile_bronze(spark: SparkSession, lake: Lake, scratch: Scratch) -> DataFrame:
+    """One row with the `records` and `columns` of bronze, for which only files that no call has seen are opened.
+
+    The counts and field names of each file are noted in the lake. Files that have been retired no longer count,
+    and a page file that has been compacted counts by its copy alone.
+    """
+    noted, files = FileLedger(spark, f"{lake.state}/profiled_files"), bronze.list_bronze(spark, lake.bronze, scratch)
+    is_first = noted.is_empty()
+    if batch := bronze.read_batch(noted.unseen(files), lake.bronze, scratch):
+        origin = F.col(VERSION)["path"].alias("path"), F.col(VERSION)["at"].alias("written_at")
+        noted.add(batch.files.select("key", "file").join(record_shapes(batch.records, "file", *origin), "file", "left"))
+    shapes = noted.read(_SHAPES_SCHEMA) if is_first else noted.read(_SHAPES_SCHEMA).join(files, "key", "left_semi")
+    if filesystem.exists(spark, bronze.compaction_folders(lake.bronze)[0]):
+        copies = shapes.where(bronze.is_copy())
+        shapes = shapes.join(copies.select(FILE_KEY), FILE_KEY, "left_anti").unionByName(copies)
+    return profile_shapes(shapes)
+
+
 def table_size(records: DataFrame) -> DataFrame:
     """The `records` and `columns` of a bronze layer that is a table outside the lake."""
     return row_count(records).withColumn("columns", F.lit(len(records.columns)))
@@ -58,6 +90,8 @@ def _measured(layer: str, measure: Callable[[], DataFrame], **if_unreadable: int
         (row,) = measure().collect()
         figures = row.asDict()
     except (IncompleteTableError, PySparkException, Py4JJavaError) as error:
+        if not isinstance(error, IncompleteTableError) and not _UNREADABLE.search(str(error)):
+            raise
         log.warning("the %s layer cannot be read and counts as empty: %s", layer, error)
         figures = {"records": 0, **if_unreadable}
     passed = figures["records"] > 0
@@ -92,14 +126,14 @@ def enforce_gate(profile: DataFrame) -> None:
 def check_partitions(spark: SparkSession, silver_path: str) -> DataFrame:
     """The sizes of silver's locations, after checking that each row is in its own key's folder.
 
-    Raises if a row is not, or if a folder holds no row and is not one that a merge has marked as emptied.
+    Raises if a row is not, or if a folder holds no row.
     """
     stored = silver.read_silver(spark, silver_path, silver.BASE_SCHEMA)
     # One row per folder, unless rows have strayed; those are counted rather than listed.
     folders = stored.groupBy(LOCATION).agg(F.count_if(~F.col(LOCATION).eqNullSafe(location_key())).alias("strays"))
     strays = {row[LOCATION]: row.strays for row in folders.collect()}
     in_order = (silver.folder_name(key) for key, rows in strays.items() if rows == 0)
-    wrong = silver.folder_names(spark, silver_path).difference(in_order)
+    wrong = silver.SilverTable(spark, silver_path).folder_names().difference(in_order)
     if wrong or any(strays.values()):
         raise VerificationError(f"folders of {silver_path} are empty or hold rows of other places: {sorted(wrong)}")
     return partition_sizes(stored)

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mashtun.fields import ADDED_FIELDS, GOLD_DIMENSIONS, LOCATION, SOURCE_FIELDS, SUMMARY_FIELDS
+from mashtun.fields import ADDED_FIELDS, GOLD_DIMENSIONS, LOCATION, SOURCE_FIELDS, SUMMARY_FIELDS, VERSION
 from mashtun.functions.dates import EPOCH
 from mashtun.functions.numbers import total
 from mashtun.lake import Lake
+from mashtun.operators.cleaning import rejected_records
 from mashtun.operators.counting import count_by
-from mashtun.operators.dedup import newest_valid
+from mashtun.operators.dedup import keep_any, newest_valid
 from mashtun.operators.joins import attach, stack
 from mashtun.operators.merge import merged_rows, upsert_changes
-from mashtun.operators.pages import parse_records
-from mashtun.plans import housekeeping, incremental, releases, retraction, transform, validate
+from mashtun.operators.pages import parse_records, with_text_fields
+from mashtun.plans import erasure, housekeeping, incremental, readmission, releases, retraction, transform, validate
 from mashtun.plans.ingest import ingest
-from mashtun.plans.refresh import RetryPolicy, merge_new_files, record_stages, refresh, run_gate, run_stages
+from mashtun.plans.refresh import RetryPolicy, record_stages, refresh, run_gate, run_stages
 from mashtun.queries.inputs import (
     bronze_files,
     bronze_records,
@@ -27,7 +28,7 @@ from mashtun.queries.inputs import (
     recorded_source,
     silver_stored,
 )
-from mashtun.sources import bronze
+from mashtun.sources import bronze, tables
 from mashtun.sources.gold import read_gold, write_gold
 from mashtun.sources.scratch import Scratch
 from mashtun.sources.silver import BASE_SCHEMA, read_locations, read_silver, write_silver
@@ -104,7 +105,7 @@ def refresh_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_by_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """`refresh_on_history`, but with the page files merged beforehand and not read again. Returns the same gold."""
     lake = lake_with_page_files(spark, data_dir)
-    merge_new_files(spark, lake)
+    incremental.merge_new_files(spark, lake)
     refresh(spark, lake, lambda: recorded_source(spark, data_dir), "next", _AT_ONCE, strict=False, merge=True)
     return read_gold(spark, lake.gold)
 
@@ -227,12 +228,54 @@ def retract_bad_run(spark: SparkSession, data_dir: str, run_ts: datetime | None
         # Without any record, no time names a run, and the retraction leaves every row as it is.
         run_ts = EPOCH + timedelta(microseconds=records.agg(F.unix_micros(F.max("run_ts"))).first()[0] or 0)
     changes = retraction.retract_merged_run(records, baseline, lake, run_ts)
-    counted = attach(read_silver(spark, lake.silver, BASE_SCHEMA), read_gold(spark, lake.gold), GOLD_DIMENSIONS, "left")
-    return counted.join(changes.select("id", "action"), "id", "full").select(
-        *SOURCE_FIELDS, F.coalesce("action", F.lit("unchanged")).alias("action"), F.col("count").alias("gold_count")
+    both = _silver_with_gold_counts(spark, lake).join(changes.select("id", "action"), "id", "full")
+    return both.select(*SOURCE_FIELDS, F.coalesce("action", F.lit("unchanged")).alias("action"), "gold_count")
+
+
+def erase_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase from all layers the listings that an earlier silver knew as closed, and show what is left of every id."""
+    lake = lake_with_page_files(spark, data_dir)
+    transform.build_silver_and_gold(spark, lake)
+
+    def records_per_id(name: str) -> DataFrame:
+        listed = with_text_fields(bronze.read_records(spark, lake.bronze), ["id"]).where(F.isnotnull("id"))
+        return count_by(listed, ["id"]).withColumnRenamed("count", name)
+
+    before = Scratch(spark, "sizes").stage(records_per_id("records_before"))
+    closed = silver_stored(spark, data_dir).where(F.col("brewery_type") == "closed").select("id").distinct()
+    erasure.erase_listings(closed, lake)
+    return (
+        before.join(closed.withColumn("named", F.lit(True)), "id", "left")
+        .join(records_per_id("records_after"), "id", "left")
+        .join(_silver_with_gold_counts(spark, lake), "id", "left")
+        .select(
+            "id",
+            F.isnotnull("named").alias("erased"),
+            "records_before",
+            F.coalesce("records_after", F.lit(0)).alias("records_after"),
+            F.isnotnull(LOCATION).alias("in_silver"),
+            "gold_count",
+        )
     )
 
 
+def readmit_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete rejected records from their listing's last valid version, merge them, and show what became of each."""
+    records, lake = bronze_records(spark, data_dir), new_lake(spark)
+    quarantine, readmitted = f"{lake.state}/quarantine", f"{lake.state}/readmitted"
+    tables.replace_table(rejected_records(records), quarantine)
+    run_stages(spark, lake, record_stages(records, lake), "first", _AT_ONCE)
+    completed = readmission.readmit(records, quarantine, readmitted, lake)
+    both = stack(completed, keep_any(tables.read_table(spark, quarantine), ["seq"]))
+    kept = _silver_with_gold_counts(spark, lake).select(F.col(VERSION)["run_id"].alias("seq"), "gold_count")
+    return both.join(kept, "seq", "left").select("seq", *SOURCE_FIELDS, "donor_seq", "gold_count")
+
+
+def _silver_with_gold_counts(spark: SparkSession, lake: Lake) -> DataFrame:
+    counts = read_gold(spark, lake.gold).withColumnRenamed("count", "gold_count")
+    return attach(read_silver(spark, lake.silver), counts, GOLD_DIMENSIONS, "left")
+
+
 def _lake_with_all_layers(spark: SparkSession, data_dir: str) -> Lake:
     lake = lake_with_page_files(spark, data_dir)
     write_silver(silver_stored(spark, data_dir), lake.silver)

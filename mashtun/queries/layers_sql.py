@@ -1,6 +1,6 @@
 """What the queries in `layers` return, in DuckDB's SQL."""
 
-from mashtun.fields import SOURCE_FIELDS, SUMMARY_FIELDS
+from mashtun.fields import REQUIRED_FIELDS, SOURCE_FIELDS, SUMMARY_FIELDS
 from mashtun.queries.layers import WATCHED_LOCATIONS
 from mashtun.queries.shared_sql import (
     DELIVERED_RECORDS,
@@ -10,6 +10,8 @@ from mashtun.queries.shared_sql import (
     NEWEST_FILE_RECORDS,
     NEWEST_RECORDS,
     SUMMARY,
+    VALID,
+    filled,
     gold,
     newest_valid,
     retention,
@@ -165,3 +167,35 @@ SELECT old.id, {", ".join(f"new.{name}" for name in SOURCE_FIELDS[1:])},
        CASE WHEN new.id IS NULL THEN 'removed' WHEN {_DIFFERS} THEN 'reverted' ELSE 'unchanged' END AS action,
        n AS gold_count
 FROM with_run AS old LEFT JOIN without_run AS new ON old.id = new.id"""
+
+IDS_AFTER_ERASURE = f"""
+WITH named AS (SELECT id FROM silver_stored WHERE brewery_type = 'closed'),
+ids AS (SELECT id, id IN (FROM named) AS erased, count(*) AS n FROM {FILE_RECORDS} WHERE id IS NOT NULL GROUP BY id),
+silver AS (
+    SELECT id, count(*) OVER (PARTITION BY brewery_type, state, country) AS gold_count
+    FROM {NEWEST_FILE_RECORDS} ANTI JOIN named USING (id))
+SELECT id, erased, n AS records_before, if(erased, 0, n) AS records_after, gold_count IS NOT NULL AS in_silver,
+       gold_count
+FROM ids LEFT JOIN silver USING (id)"""
+
+_AGREES = " AND ".join(f"(NOT {filled(f'bad.{name}')} OR bad.{name} = donor.{name})" for name in REQUIRED_FIELDS)
+_COMPLETED = ", ".join(
+    f"coalesce(donor.{name}, bad.{name}) AS {name}" if name in REQUIRED_FIELDS else f"bad.{name}"
+    for name in SOURCE_FIELDS
+)
+
+QUARANTINE_AFTER_READMISSION = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (ORDER BY run_ts, seq) AS place FROM (SELECT DISTINCT * FROM bronze_records)),
+good AS (FROM numbered WHERE {VALID}),
+bad AS (FROM numbered WHERE NOT ({VALID})),
+matches AS (
+    SELECT bad.seq, donor.seq AS donor_seq
+    FROM bad ASOF JOIN good AS donor ON bad.id = donor.id AND bad.place > donor.place WHERE {_AGREES}),
+afterwards AS (
+    SELECT bad.seq, bad.place, {_COMPLETED}, donor_seq
+    FROM bad LEFT JOIN matches USING (seq) LEFT JOIN good AS donor ON donor.seq = donor_seq),
+silver AS (
+    SELECT seq, count(*) OVER (PARTITION BY brewery_type, state, country) AS gold_count
+    FROM {newest_valid("(FROM good UNION ALL BY NAME FROM afterwards)", "place")})
+SELECT seq, {FIELDS}, donor_seq, gold_count FROM afterwards LEFT JOIN silver USING (seq)"""

@@ -1,4 +1,4 @@
-"""The raw layer. It only ever grows.
+"""The raw layer. It only ever grows, unless listings are erased from it.
 
 Ingestion lands JSON Lines, one page per line with its records exactly as the feed sent them:
 
@@ -11,36 +11,41 @@ compacted, a page file is read from its copy, and the original may be retired:
     <root>/_compacted/records/ingest_date=YYYYMMDD/part-*.parquet
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mashtun.functions.dates import date_stamp
-from mashtun.functions.json_text import ANY_SIZE
-from mashtun.functions.numbers import total
+from mashtun.functions.json_text import split_objects
+from mashtun.operators.joins import stack
 from mashtun.operators.pages import file_origin, files_as_pages, landed_origin, raw_records, record_version
-from mashtun.sources import filesystem
-from mashtun.sources.page_files import LANDED_FOLDERS, file_stream, read_page_files, stream_page_files
-from mashtun.sources.tables import read_folders, read_partitions, read_table, replace_partitions
-
-# Reading the records as strings makes Spark hand over the text of each one unparsed.
-_LINE_SCHEMA = "run_id long, run_ts timestamp, page int, attempt int, record_count int, records array<string>"
-_LANDED_SCHEMA = f"{_LINE_SCHEMA}, ingest_date string, load string"
-_LINE_FORMAT = {"format": "json", **ANY_SIZE}
+from mashtun.sources import filesystem, page_files
+from mashtun.sources.listing import list_files, reading_cost
+from mashtun.sources.page_files import BATCH_BYTES, FILE_KEY, LANDED_FILE
+from mashtun.sources.scratch import Scratch
+from mashtun.sources.tables import read_folders, read_table, replace_partitions
+
+_COMPACTED = "_compacted/records"
+_LINE_START = '{"records":'
+_ORIGIN_START = ',"run_id":'
+_ORIGIN_SCHEMA = "run_id long, run_ts timestamp, page int, attempt int, record_count int"
 _COPY_SCHEMA = "path string, written_at timestamp, position int, record string"
 _TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-# A backlog of page files is worked off in batches of about this size.
-BATCH_BYTES = 64 << 30
 
-# What tells one page file from another.
-FILE_KEY = ["path", "written_at"]
+class Batch(NamedTuple):
+    """Some `files` of `list_bronze`, and their raw `records`, each with the name of its `file`."""
+
+    files: DataFrame
+    records: DataFrame
 
 
 def compaction_folders(root: str) -> tuple[str, str]:
     """Where a root keeps the records of its compacted page files, and the corrupt files that were set aside."""
-    return f"{root}/_compacted/records", f"{root}/_compacted/corrupt"
+    return f"{root}/{_COMPACTED}", f"{root}/_compacted/corrupt"
 
 
 def land_pages(pages: DataFrame, root: str, load: str) -> None:
@@ -48,30 +53,49 @@ def land_pages(pages: DataFrame, root: str, load: str) -> None:
 
     A new name adds to bronze. Landing the same pages under the same name again changes nothing.
     """
+    lines = pages.select(landed_line(), date_stamp("run_ts").alias("ingest_date"), F.lit(load).alias("load"))
+    # Pages come evenly spread and belong to few dates, so clustering them would be a shuffle for nothing.
+    replace_partitions(lines, root, ["ingest_date", "load"], "text", cluster=False)
+
+
+def replace_load(lines: DataFrame, folder: str) -> None:
+    """Make these lines, of which there must be some, all that the folder of one load holds."""
+    day, _, load = folder.rpartition("/load=")
+    replace_partitions(lines.withColumn("load", F.lit(unquote(load))), day, ["load"], "text", cluster=False)
+
+
+def landed_line() -> Column:
+    """The line that holds a page of `land_pages`."""
     origin = F.to_json(
         F.struct("run_id", "run_ts", "page", "attempt", F.col("objects").alias("record_count")), _TIME_FORMAT
     )
     # Line breaks in valid JSON can only be white space. The origin comes last, so a cut-off line has none.
     one_line = F.replace(F.replace("body", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    lines = pages.select(
-        F.concat(F.lit('{"records":'), one_line, F.lit(","), F.substr(origin, F.lit(2))).alias("line"),
-        date_stamp("run_ts").alias("ingest_date"),
-        F.lit(load).alias("load"),
-    )
-    # Pages come evenly spread and belong to few dates, so clustering them would be a shuffle for nothing.
-    replace_partitions(lines, root, ["ingest_date", "load"], "text", cluster=False)
+    return F.concat(F.lit(_LINE_START), one_line, F.lit(","), F.substr(origin, F.lit(2))).alias("line")
 
 
 def read_landed_pages(spark: SparkSession, root: str, dates: Iterable[str] | None = None) -> DataFrame:
     """The whole pages that ingestion has landed, on all ingest dates or only the given ones."""
-    dates = filesystem.partition_values(spark, root, "ingest_date") if dates is None else dates
-    return _whole_pages(read_partitions(spark, root, _LANDED_SCHEMA, "ingest_date", dates, **_LINE_FORMAT))
+    dates = filesystem.partition_values(spark, root, "ingest_date") if dates is None else set(dates)
+    return pages_in(spark, root, [filesystem.partition_folder(root, "ingest_date", date) for date in sorted(dates)])
 
 
 def read_load(spark: SparkSession, root: str, dates: Iterable[str], load: str) -> DataFrame:
     """The whole pages that one load has landed on some ingest dates."""
     days = (filesystem.partition_folder(root, "ingest_date", date) for date in dates)
-    return _pages_in(spark, root, [filesystem.partition_folder(day, "load", load) for day in days])
+    return pages_in(spark, root, [filesystem.partition_folder(day, "load", load) for day in days])
+
+
+def pages_in(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
+    """The whole pages in the folders of some dates or loads. Unless its `records` are used, a page is not parsed."""
+    lines = read_folders(spark, root, "line string, ingest_date string, load string", folders, format="text")
+    line, ending = F.col("line"), F.substring_index("line", _ORIGIN_START, -1)
+    written = F.when(ending.rlike(r"\A[^\[\]{}]*+\}\z"), F.concat(F.lit("{" + _ORIGIN_START[1:]), ending))
+    origins = lines.select("*", F.inline(F.array(F.from_json(written, _ORIGIN_SCHEMA))))
+    size = F.octet_length(line) - F.octet_length(ending) - len(_LINE_START + _ORIGIN_START)
+    body = F.substring(line.cast("binary"), len(_LINE_START) + 1, size).cast("string")
+    whole = origins.where(F.isnotnull("run_id") & F.isnotnull("page") & F.isnotnull("record_count"))
+    return whole.withColumn("records", split_objects(body, F.col("record_count"))).drop("line")
 
 
 def read_compacted(spark: SparkSession, records_path: str) -> DataFrame:
@@ -80,73 +104,87 @@ def read_compacted(spark: SparkSession, records_path: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw record under the root, with its version."""
-    copies = read_compacted(spark, compaction_folders(root)[0])
-    return raw_records(_pages_besides(copies, root)).unionByName(_with_version(copies))
+    """Every raw record under the root, with its version. Page files that have a copy are not opened."""
+    parts, compacted = [], compaction_folders(root)[0]
+    files, cost = page_files.list_page_files(spark, root, Scratch(spark, "listing"))
+    if filesystem.exists(spark, compacted):
+        copies = read_compacted(spark, compacted)
+        parts.append(_copied_records(copies))
+        files = files.join(copies.select(FILE_KEY).distinct(), FILE_KEY, "left_anti")
+    if cost:
+        parts.append(raw_records(files_as_pages(page_files.open_page_files(files, root, cost))))
+    if not parts or filesystem.has_partitions(spark, root, "ingest_date"):
+        parts.append(_landed_records(read_landed_pages(spark, root)))
+    return stack(*parts)
 
 
-def count_records(spark: SparkSession, root: str) -> DataFrame:
-    """One row with the number of `records` under the root. No page is split to count it."""
-    copies = read_compacted(spark, compaction_folders(root)[0])
-    return _total_records(_pages_besides(copies, root).select("record_count").union(copies.select(F.lit(1))))
+def list_bronze(spark: SparkSession, root: str, scratch: Scratch) -> DataFrame:
+    """The files of all three kinds, none of which is opened: `key`, `file`, `bytes`, and a page file's own key."""
+    name = F.col("file")
+    is_landed = name.rlike(LANDED_FILE)
+    is_read = ~is_landed | (F.size(F.split(name, "/")) == 3)
+    files, _ = list_files(spark, root, scratch, is_read, start=("", _COMPACTED))
+    return page_files.described(files, ~is_landed & ~is_copy())
 
 
-def count_file_records(spark: SparkSession, root: str) -> DataFrame:
-    """`count_records` for all but the folders of the landed loads, which are not even listed."""
-    copies = read_compacted(spark, compaction_folders(root)[0])
-    elsewhere = filesystem.entries(spark, root, filesystem.not_starting_with(LANDED_FOLDERS))
-    pages = files_as_pages(_files_besides(copies, root, elsewhere))
-    return _total_records(pages.select("record_count").union(copies.select(F.lit(1))))
+def is_copy() -> Column:
+    """Whether a listed `file` holds compacted page files."""
+    return F.col("file").startswith(f"{_COMPACTED}/")
 
 
-def list_loads(spark: SparkSession, root: str, date: str) -> list[str]:
-    """The folders of the loads under one ingest date. A load appears whole, and does not change afterwards."""
-    folder = filesystem.partition_folder(root, "ingest_date", date)
-    loads = filesystem.partition_values(spark, folder, "load")
-    return [filesystem.partition_folder(folder, "load", load) for load in sorted(loads)]
+def folder_of_file() -> Column:
+    """The folder of a listed `file` that Spark wrote: a load, or a compacted date. Null for a page file."""
+    return F.when(F.col("path").isNull(), F.regexp_replace("file", r"/[^/]*\z", ""))
 
 
-def read_loads(spark: SparkSession, root: str, loads: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The raw records in some loads' folders, page files included, and one row with the number of `records`."""
-    landed = _with_origin(_pages_in(spark, root, loads))
-    pages = landed.unionByName(files_as_pages(read_page_files(spark, root, loads)))
-    return raw_records(pages), _total_records(pages)
+def read_batch(files: DataFrame, root: str, scratch: Scratch) -> Batch | None:
+    """Some files of `list_bronze`, stored in `scratch`, with their records; None if there is no file.
 
-
-def stream_file_records(spark: SparkSession, root: str, max_bytes_per_batch: int | None = BATCH_BYTES) -> DataFrame:
-    """The raw records of page files as they appear. Those of a file come again when it is compacted."""
-    dates = f"{filesystem.literal(compaction_folders(root)[0])}/ingest_date=*"
-    files = stream_page_files(spark, root, max_bytes_per_batch)
-    copies = file_stream(spark, max_bytes_per_batch).schema(_COPY_SCHEMA).parquet(dates)
-    return raw_records(files_as_pages(files)).unionByName(_with_version(copies))
-
-
-def _pages_in(spark: SparkSession, root: str, loads: Sequence[str]) -> DataFrame:
-    return _whole_pages(read_folders(spark, root, _LANDED_SCHEMA, loads, **_LINE_FORMAT))
-
-
-def _pages_besides(copies: DataFrame, root: str) -> DataFrame:
-    """The landed pages and the page files that have no copy, with their `origin`, `record_count` and `records`."""
-    landed = _with_origin(read_landed_pages(copies.sparkSession, root))
-    return files_as_pages(_files_besides(copies, root)).unionByName(landed)
-
-
-def _files_besides(copies: DataFrame, root: str, folders: Sequence[str] | None = None) -> DataFrame:
-    compacted = copies.select(FILE_KEY).distinct() if copies.inputFiles() else None
-    return read_page_files(copies.sparkSession, root, folders, skip=compacted)
-
-
-def _total_records(pages: DataFrame) -> DataFrame:
-    return pages.agg(total("record_count").alias("records"))
+    Loads and compacted dates appear whole, so they are read by the names of their folders, which are few.
+    """
+    spark, is_page_file = files.sparkSession, F.col("path").isNotNull()
+    files, figures = scratch.stage_and_measure(
+        files,
+        reading_cost(is_page_file).alias("cost"),
+        F.collect_set(F.when(is_copy(), folder_of_file())).alias("dates"),
+        F.collect_set(F.when(~is_copy(), folder_of_file())).alias("loads"),
+    )
+    dates, loads = ([f"{root}/{folder}" for folder in figures[kind]] for kind in ("dates", "loads"))
+    parts = []
+    if figures["cost"]:
+        opened = page_files.open_page_files(files.where(is_page_file), root, figures["cost"])
+        parts.append(raw_records(files_as_pages(opened, "file"), "file"))
+    if loads:
+        parts.append(_landed_records(pages_in(spark, root, loads).withColumn("file", _own_file(3)), "file"))
+    if dates:
+        copies = read_folders(spark, compaction_folders(root)[0], f"{_COPY_SCHEMA}, ingest_date string", dates)
+        parts.append(_copied_records(copies.withColumn("file", _own_file(4)), "file"))
+    return Batch(files, stack(*parts)) if parts else None
+
+
+def stream_file_records(
+    spark: SparkSession, root: str, arrivals: str, max_bytes_per_batch: int = BATCH_BYTES
+) -> DataFrame:
+    """The raw records of page files as they appear. Those of a file come again when it is compacted.
+
+    The folder `arrivals` belongs with the stream's checkpoint. This call notes there the files that are new by now;
+    a stream that keeps running learns of later ones through `streaming.landing.start_watching`.
+    """
+    page_files.note_arrivals(spark, root, arrivals, max_bytes_per_batch)
+    files = page_files.stream_page_files(spark, root, arrivals)
+    reader = page_files.file_stream(spark).schema(_COPY_SCHEMA).option("maxBytesPerTrigger", max_bytes_per_batch)
+    copies = reader.parquet(f"{filesystem.literal(compaction_folders(root)[0])}/ingest_date=*")
+    return raw_records(files_as_pages(files)).unionByName(_copied_records(copies))
 
 
-def _whole_pages(lines: DataFrame) -> DataFrame:
-    return lines.where(F.isnotnull("run_id") & F.isnotnull("page") & F.isnotnull("record_count"))
+def _own_file(levels: int) -> Column:
+    """The name of the file that a row was read from, which lies so many levels below the root."""
+    return page_files.unescaped(F.substring_index(F.input_file_name(), "/", -levels))
 
 
-def _with_origin(landed: DataFrame) -> DataFrame:
-    return landed.select(landed_origin().alias("origin"), "record_count", "records")
+def _landed_records(pages: DataFrame, *carry: str) -> DataFrame:
+    return raw_records(pages.withColumn("origin", landed_origin()), *carry)
 
 
-def _with_version(copies: DataFrame) -> DataFrame:
-    return copies.select(record_version(file_origin(), F.col("position")), "record")
+def _copied_records(copies: DataFrame, *carry: str) -> DataFrame:
+    return copies.select(record_version(file_origin(), F.col("position")), "record", *carry)

@@ -87,20 +87,19 @@ def partition_folder(table: str, column: str, value: str) -> str:
     return f"{table}/{column}={escape(value)}"
 
 
-def partition_values(spark: SparkSession, table: str, column: str, holding: str | None = None) -> set[str]:
-    """The values that have a folder directly under a table, with or without rows, or one `holding` a certain file."""
-    found = [entry.getPath() for entry in _partition_folders(spark, table, column, f"*/{holding}" if holding else "*")]
-    names = ((path.getParent() if holding else path).getName() for path in found)
+def partition_values(spark: SparkSession, table: str, column: str) -> set[str]:
+    """The values that have a folder directly under a table, with or without rows."""
+    names = (entry.getPath().getName() for entry in _partition_folders(spark, table, column))
     return {unquote(name.removeprefix(f"{column}=")) for name in names}
 
 
-def has_partitions(spark: SparkSession, table: str, column: str, glob: str = "*") -> bool:
-    """Whether any value, or any that matches `glob`, has a folder directly under a table."""
-    return len(_partition_folders(spark, table, column, glob)) > 0
+def has_partitions(spark: SparkSession, table: str, column: str) -> bool:
+    """Whether any value has a folder directly under a table."""
+    return len(_partition_folders(spark, table, column)) > 0
 
 
-def _partition_folders(spark: SparkSession, table: str, column: str, glob: str = "*") -> Sequence[JavaObject]:
-    system, pattern = locate(spark, f"{literal(table)}/{column}={glob}")
+def _partition_folders(spark: SparkSession, table: str, column: str) -> Sequence[JavaObject]:
+    system, pattern = locate(spark, f"{literal(table)}/{column}=*")
     return system.globStatus(pattern)
 
 
@@ -109,13 +108,6 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def not_starting_with(prefix: str) -> str:
-    """A glob for the visible names that do not start with a prefix of ordinary characters."""
-    shorter = (prefix[:length] for length in range(1, len(prefix)))
-    differing = (f"{prefix[:place]}[^{prefix[place]}]*" for place in range(1, len(prefix)))
-    return "{" + ",".join([f"[^{prefix[0]}._]*", *shorter, *differing]) + "}"
-
-
 def entries(spark: SparkSession, folder: str, glob: str) -> list[str]:
     """The paths of the files and folders directly in a folder whose names match a glob."""
     system, pattern = locate(spark, f"{literal(folder)}/{glob}")

@@ -2,28 +2,33 @@
 
 import re
 import sys
-import uuid
-from collections.abc import Iterator, Sequence
-from posixpath import dirname
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from mashtun.sources import filesystem
-from mashtun.sources.tables import empty_table, listing_in_few_tasks
+from mashtun.sources.listing import FileLedger, arrow_uri, list_files, reading_cost, with_contents, write_files
+from mashtun.sources.scratch import Scratch
+from mashtun.sources.tables import empty_table
 
 # Tasks receive this module with their code, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# What tells one page file from another.
+FILE_KEY = ["path", "written_at"]
+
+# A stream works off a backlog of page files in batches of about this size.
+BATCH_BYTES = 64 << 30
 
 # The files that ingestion lands under the same root; `bronze` reads those. No restored file has such a name.
-LANDED_FOLDERS = "ingest_date="
-_LANDED_FILE = rf"/{LANDED_FOLDERS}[0-9]{{8}}/load=[^/]+/part-[0-9]+-[0-9a-f-]{{36}}\.c[0-9]+\.txt\z"
+LANDED_FILE = r"(?:\A|/)ingest_date=[0-9]{8}/load=[^/]+/part-[0-9]+-[0-9a-f-]{36}\.c[0-9]+\.txt\z"
+
+_LISTED_SCHEMA = "key string, file string, bytes long, path string, written_at timestamp"
+_LISTS_PER_BATCH = 16
 
 # Object stores cannot set a modification time, so a restored file carries its own in its name.
 _STAMP = "@written="
@@ -37,78 +42,72 @@ _NAME_BYTES = 200
 _UNSAFE = re.compile(r"[%:@=\\*?\[\]{}\x00-\x1f]|(?<![^/])[/._]|\.(?=_COPYING_)")
 
 
-def read_page_files(
-    spark: SparkSession, root: str, folders: Sequence[str] | None = None, skip: DataFrame | None = None
-) -> DataFrame:
-    """One row per page file under `root`, or some `folders` in it: its relative `path`, `written_at` and `content`.
+def read_page_files(spark: SparkSession, root: str, skip: DataFrame | None = None) -> DataFrame:
+    """One row per page file under `root`, even of zero bytes: its relative `path`, `written_at` and `content`.
 
-    Files whose `path` and `written_at` are in `skip` are not opened. As always in Spark, files of zero bytes
-    (see `empty_page_files`) and names that start with `.` or `_` are passed over.
+    Files whose `path` and `written_at` are in `skip` are not opened. The files are those that exist at this call.
     """
-    files = _load(spark, [root] if folders is None else folders)
-    if skip is not None:
-        # The names that remain are collected, as Spark's listing has done with all. A join would shuffle the contents.
-        keys = _as_page_files(files, root, F.col("path").alias("location")).drop("content")
-        files = _load(spark, [row.location for row in keys.join(skip, ["path", "written_at"], "left_anti").collect()])
-    return _as_page_files(files, root)
+    files, cost = list_page_files(spark, root, Scratch(spark, "listing"))
+    wanted = files if skip is None else files.join(skip, FILE_KEY, "left_anti")
+    return open_page_files(wanted, root, cost).drop("file")
 
 
-def empty_page_files(spark: SparkSession, root: str) -> DataFrame:
-    """The page files of zero bytes, such as a failed write leaves: they are in Spark's listing but not in its scan.
+def list_page_files(spark: SparkSession, root: str, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The page files under a root as `described` tells of them, and what it costs to read them. None is opened."""
+    files, cost = list_files(spark, root, scratch, ~F.col("file").rlike(LANDED_FILE))
+    return described(files, F.lit(True)), cost
 
-    Their `written_at` is null unless their name tells it.
-    """
-    files = _load(spark, [root])
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    # The listing spells a local path with an empty authority and with escapes, and the scan does neither.
-    unescaped = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    paths = listed.select(F.regexp_replace(unescaped, r"\A(\w+):///", "$1:/").alias("path"))
-    unread = paths.where(~F.col("path").rlike(_LANDED_FILE)).join(files.select("path"), "path", "left_anti")
-    no_more = {"modificationTime": F.lit(None).cast("timestamp"), "content": F.lit(b"")}
-    return _as_page_files(unread.withColumns(no_more), root)
 
+def described(files: DataFrame, is_page_file: Column) -> DataFrame:
+    """Listed files with a `key` that changes with their content, and page files with `path` and `written_at`."""
+    name = F.col("file")
+    stamp = F.regexp_extract(name, _STAMPED, 1).try_cast("long")
+    escaped = F.replace(F.regexp_replace(name, _STAMPED, "$2"), F.lit(_CONTINUED), F.lit(""))
+    path = F.coalesce(F.when(stamp.isNotNull(), unescaped(escaped)), name)
+    written = F.when(is_page_file, F.coalesce(stamp, F.col("modified_ms") * 1000))
+    return files.select(
+        F.concat_ws(":", "bytes", written, name).alias("key"),
+        "file",
+        "bytes",
+        F.when(is_page_file, path).alias("path"),
+        F.timestamp_micros(written).alias("written_at"),
+    )
 
-def stream_page_files(spark: SparkSession, root: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """`read_page_files` as a stream of the files that appear. The root is created if it is not there yet.
 
-    The folders of landed loads are not even listed, as there are more of them every day.
-    """
-    filesystem.make_folder(spark, root)
-    reader = file_stream(spark, max_bytes_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
-    elsewhere = f"{filesystem.literal(root)}/{filesystem.not_starting_with(LANDED_FOLDERS)}"
-    return _as_page_files(_without_landed(reader.load(elsewhere)), root)
+def unescaped(name: Column) -> Column:
+    """A name without its percent escapes; null if they are malformed."""
+    return F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def file_stream(spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataStreamReader:
-    """A reader for files that appear at any depth. No file is passed over for being old."""
-    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
+def open_page_files(files: DataFrame, root: str, cost: int | None = None) -> DataFrame:
+    """The `file`, `path`, `written_at` and `content` of described page files. A `cost` of 0 says that there is none."""
+    if cost == 0:
+        return empty_table(files.sparkSession, "file string, path string, written_at timestamp, content string")
+    opened = with_contents(files.select("file", "bytes", *FILE_KEY), root, cost or 0)
+    return opened.select("file", *FILE_KEY, F.col("content").cast("string").alias("content"))
 
 
-def _load(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    if not paths or (len(paths) == 1 and not filesystem.exists(spark, paths[0])):
-        return empty_table(spark, _FILE_SCHEMA)
-    with listing_in_few_tasks(spark):
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return _without_landed(reader.load([filesystem.literal(path) for path in paths]))
+def note_arrivals(spark: SparkSession, root: str, arrivals: str, max_bytes_per_batch: int = BATCH_BYTES) -> None:
+    """Add the page files that are new under a root to the ledger `arrivals`, in lists of a part of a batch each."""
+    ledger = FileLedger(spark, arrivals)
+    with Scratch(spark, "arrivals") as scratch:
+        files, cost = list_page_files(spark, root, scratch)
+        if not ledger.is_empty():
+            files, figures = scratch.stage_and_measure(ledger.unseen(files), reading_cost(F.lit(True)).alias("cost"))
+            cost = figures["cost"]
+        if cost:
+            ledger.add(files.repartition(1 + cost * _LISTS_PER_BATCH // max_bytes_per_batch, "key"))
 
 
-def _without_landed(scan: DataFrame) -> DataFrame:
-    """A filter on the metadata of a scan keeps the files from being opened."""
-    return scan.where(~F.col("_metadata.file_path").rlike(_LANDED_FILE))
+def stream_page_files(spark: SparkSession, root: str, arrivals: str) -> DataFrame:
+    """`read_page_files` as a stream of the files that `note_arrivals` finds. It remembers their lists, not them."""
+    reader = file_stream(spark).schema(_LISTED_SCHEMA).option("maxFilesPerTrigger", _LISTS_PER_BATCH)
+    return open_page_files(reader.parquet(FileLedger(spark, arrivals).entries), root).drop("file")
 
 
-def _as_page_files(files: DataFrame, root: str, *more: Column) -> DataFrame:
-    relative = F.substr("path", F.lit(len(filesystem.qualified(files.sparkSession, root)) + 2))
-    stamp = F.regexp_extract(relative, _STAMPED, 1).try_cast("long")
-    escaped = F.replace(F.regexp_replace(relative, _STAMPED, "$2"), F.lit(_CONTINUED), F.lit(""))
-    unstamped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.when(stamp.isNull(), relative).otherwise(unstamped).alias("path"),
-        F.coalesce(F.timestamp_micros(stamp), "modificationTime").alias("written_at"),
-        F.col("content").cast("string").alias("content"),
-        *more,
-    )
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for files that appear at any depth. No file is passed over for being old."""
+    return spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
 
 
 def restore_page_files(files: DataFrame, root: str) -> None:
@@ -116,25 +115,35 @@ def restore_page_files(files: DataFrame, root: str) -> None:
 
     The executors write the files. Each appears whole or not at all, and writing it again changes nothing.
     """
-    spark = files.sparkSession
-    filesystem.make_folder(spark, root)
-    # Arrow knows S3 by its plain scheme.
-    uri = re.sub(r"^s3[an]:", "s3:", filesystem.locate(spark, root)[1].toUri().toASCIIString())
+    _write(files.withColumn("file", F.lit("")), root, lambda _, name, content: [(name, content)])
+
+
+def rewrite_page_files(files: DataFrame, root: str) -> None:
+    """Give opened page files their new `content`, without changing their place in the order of versions.
+
+    A file that is dated by the file system would become the newest. So its content goes on in a file that carries
+    the old time in its name, and the file itself is left without records.
+    """
+
+    def replacements(file: str, name: str, content: bytes) -> list[tuple[str, bytes]]:
+        return [(name, content)] + [(file, b"[]")] * (file != name)
+
+    _write(files, root, replacements)
+
+
+def _write(files: DataFrame, root: str, targets: Callable[[str, str, bytes], list[tuple[str, bytes]]]) -> None:
+    filesystem.make_folder(files.sparkSession, root)
+    uri = arrow_uri(files.sparkSession, root)
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = pyarrow.fs.FileSystem.from_uri(uri)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, micros, content in zip(*(column.to_pylist() for column in batch.columns)):
-                target = f"{base}/{_stored_name(path, micros)}"
-                hidden = f"{dirname(target)}/.{uuid.uuid4().hex}"
-                store.create_dir(dirname(target))
-                with store.open_output_stream(hidden, compression=None) as stream:
-                    stream.write(content)
-                store.move(hidden, target)
+            listed, paths, times, contents = (column.to_pylist() for column in batch.columns)
+            each = map(targets, listed, map(_stored_name, paths, times), contents)
+            write_files(uri, (target for some in each for target in some))
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    rows = files.select("path", F.unix_micros("written_at"), F.col("content").cast("binary"))
-    rows.mapInArrow(write_files, "files long").write.format("noop").mode("append").save()
+    rows = files.select("file", "path", F.unix_micros("written_at"), F.col("content").cast("binary"))
+    rows.mapInArrow(write, "files long").write.format("noop").mode("append").save()
 
 
 def _stored_name(path: str, micros: int) -> str:

@@ -1,4 +1,4 @@
-"""The records of runs that were taken back. They lie beside the silver table, as a rebuild replaces all within it.
+"""The records of runs that were taken back. They lie beside the silver table, whose rebuilds they outlast.
 
     <silver>_retracted/run=<microseconds>/part-*.parquet
 
@@ -26,15 +26,21 @@ def set_aside(records: DataFrame, silver_path: str, run_ts: datetime) -> DataFra
 
 def without_retracted(records: DataFrame, silver_path: str) -> DataFrame:
     """The raw or parsed records that may go into a silver table."""
-    runs = _retracted_runs(records.sparkSession, silver_path)
+    runs = retracted_runs(records.sparkSession, silver_path)
     if not runs:
         return records
     return records.where(~F.unix_micros(run_of(records)).isin(*runs).eqNullSafe(True))
 
 
-def _retracted_runs(spark: SparkSession, silver_path: str) -> list[int]:
+def retracted_runs(spark: SparkSession, silver_path: str) -> list[int]:
+    """The times of the runs that were taken back, in microseconds."""
     return sorted(map(int, filesystem.partition_values(spark, _root(silver_path), "run")))
 
 
+def stored_runs(spark: SparkSession, silver_path: str) -> list[str]:
+    """The folders that hold the records of those runs."""
+    return filesystem.entries(spark, _root(silver_path), "run=*")
+
+
 def _root(silver_path: str) -> str:
     return f"{silver_path.rstrip('/')}_retracted"

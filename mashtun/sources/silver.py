@@ -1,62 +1,63 @@
-"""The cleaned layer: plain Parquet with one row per id and one folder per location.
+"""The cleaned layer: Parquet with one row per id and one folder per location, committed by manifests.
+
+A manifest names parts of three kinds:
+
+    rows      one folder per location; the manifest says for which of its locations a part still counts
+    deltas    changes too few to rewrite their locations for; they displace the rows of their ids
+    versions  for each id that a merge has met, the newest version, so that confirming a row need not rewrite it
 
 A folder is named by its location key. A key that would not do as a name, such as one that is too long, is
 filed under its SHA-256 digest instead, so that one absurd record neither stops the job nor gets lost.
 """
 
 import hashlib
-import json
 import re
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from mashtun.errors import IncompleteTableError
-from mashtun.fields import LOCATION, PLACE, SOURCE_FIELDS
-from mashtun.functions.text import location_key
+from mashtun.errors import IncompleteTableError, MashtunError
+from mashtun.fields import LOCATION, SOURCE_FIELDS, VERSION, VERSION_TYPE
+from mashtun.functions.text import as_column, location_key
+from mashtun.operators.joins import stack, with_ids_in
 from mashtun.sources import filesystem, tables
-from mashtun.sources.scratch import Scratch
+from mashtun.sources.manifests import COMMIT, MAX_PARTS, ManifestTable, Part, latest
 
 # The columns that every silver table has.
 BASE_SCHEMA = StructType([StructField(name, StringType()) for name in (*SOURCE_FIELDS, LOCATION)])
 
+# Deltas are worked into their locations once they would hold more than this share of the rows.
+DELTA_SHARE = 0.1
+
 _MAX_KEY_BYTES = 255 - len(f"{LOCATION}=")
 # A NUL, Spark's name for a null partition, and the ending by which it knows an unfinished copy.
 _UNUSABLE = r"\x00|(?:\A__HIVE_DEFAULT_PARTITION__|\._COPYING_)(?![\s\S])"
 # A digest has no underscore, so it is never mistaken for a key.
 _DIGEST = "sha256-"
 
-_JOURNAL = "_merge_journal"
-_STAGING = "_merge_rows"
-_EMPTIED = "_emptied"
-_CONCURRENT_WRITES = 8
+# Marks the delta row by which an id leaves a location.
+_GONE = "_gone"
+_DELTA_KEY = [LOCATION, "id"]
+_VERSIONS_SCHEMA = StructType([StructField("id", StringType()), StructField(VERSION, VERSION_TYPE)])
 
 
 def write_silver(rows: DataFrame, path: str) -> None:
-    """Replace the whole table. Locations that `rows` lacks leave no folder behind."""
-    tables.replace_table(_filed(rows), path, [LOCATION])
+    """Replace the whole table. Until the write has succeeded, readers get the old one."""
+    SilverTable(rows.sparkSession, path).replace(rows)
 
 
 def read_silver(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The table with all its columns, or those of `schema`. A half-written table is refused."""
-    _require_complete(spark, path)
-    if schema is None and not has_locations(spark, path):
-        schema = BASE_SCHEMA
-    rows = tables.read_table(spark, path, schema)
-    if LOCATION not in rows.columns or not filesystem.has_partitions(spark, path, LOCATION, f"{_DIGEST}*"):
-        return rows
-    # All other folders keep the column as Spark reads it, so that filters on it still skip them.
-    is_key = F.col(LOCATION).contains("_")
-    return rows.where(is_key).unionByName(_with_keys(rows.where(~is_key | is_key.isNull())))
+    """The table with all its columns, or those of `schema`, as it is now. Later writes do not change the result."""
+    table = SilverTable(spark, path)
+    return table.with_newest_versions(table.rows(schema))
 
 
 def read_locations(spark: SparkSession, path: str, keys: Iterable[str], schema: StructType = BASE_SCHEMA) -> DataFrame:
     """The rows of a few locations. The folders of all others are not even listed."""
-    _require_complete(spark, path)
-    return _with_keys(tables.read_partitions(spark, path, schema, LOCATION, map(folder_name, keys)))
+    table = SilverTable(spark, path)
+    return table.with_newest_versions(table.rows(schema, set(map(folder_name, keys))))
 
 
 def folder_name(key: str) -> str:
@@ -65,78 +66,193 @@ def folder_name(key: str) -> str:
     return key if fits else _DIGEST + hashlib.sha256(key.encode()).hexdigest()
 
 
-def folder_names(spark: SparkSession, path: str) -> set[str]:
-    """What the table has folders for, apart from those that a merge has emptied and marked as such."""
-    emptied = filesystem.partition_values(spark, path, LOCATION, holding=_EMPTIED)
-    return filesystem.partition_values(spark, path, LOCATION) - emptied
-
-
-def has_locations(spark: SparkSession, path: str) -> bool:
-    """Whether any location has a folder."""
-    return filesystem.has_partitions(spark, path, LOCATION)
-
-
-def rewrite_locations(rows: DataFrame, path: str, keys: Iterable[str]) -> None:
-    """Make `rows` the whole content of some locations, leaving all other folders as they are.
-
-    Folders cannot be swapped all at once, so the new content is first stored in a hidden folder of the table and
-    noted in a journal. If the swap is cut short, readers refuse the table, and `finish_rewrite` completes it with
-    nothing but what the table holds.
-    """
-    spark = rows.sparkSession
-    scratch = Scratch(spark, "rewrite", parent=f"{path}/{_STAGING}")
-    staged = scratch.path("rows")
-    # The set is no larger than the list of folders that Spark itself keeps while writing.
-    filled = tables.write_and_measure(_filed(rows), staged, F.collect_set(LOCATION).alias("folders"))["folders"]
-    emptied = sorted(set(map(folder_name, keys)).difference(filled))
-    entry = {"rows": f"{_STAGING}/{scratch.name}/rows", "emptied": emptied}
-    filesystem.write_note(spark, f"{path}/{_JOURNAL}", json.dumps(entry))
-    finish_rewrite(spark, path)
-    scratch.discard()
-
-
-def finish_rewrite(spark: SparkSession, path: str) -> None:
-    """Carry out the rewrite that the journal holds, if any. Doing so twice is harmless."""
-    entry = _pending_rewrite(spark, path)
-    if entry is None:
-        return
-    rows = tables.read_table(spark, f"{path}/{entry['rows']}")
-    tables.replace_partitions(rows, path, [LOCATION])
-    # A location that has lost all its rows is rewritten to a file without rows, and marked until it has rows again.
-    no_rows = rows.drop(LOCATION).limit(0)
-    folders = [filesystem.partition_folder(path, LOCATION, name) for name in entry["emptied"]]
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        list(pool.map(lambda folder: tables.replace_table(no_rows, folder), folders))
-    for folder in folders:
-        filesystem.write_note(spark, f"{folder}/{_EMPTIED}", "")
-    filesystem.write_note(spark, f"{path}/{_JOURNAL}", "")
+class SilverTable(ManifestTable):
+    """One silver table. A plain partitioned Parquet table at the path is taken for its first part, where it lies."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if not self.commits and tables.is_complete(spark, path):
+            names = sorted(filesystem.partition_values(spark, path, LOCATION))
+            plain = tables.read_table(spark, path, None if names else BASE_SCHEMA)
+            parts = [{"folder": "", "rows": plain.count(), "locations": names}] if names else []
+            self.manifest = {"schema": plain.schema.jsonValue(), "parts": {"rows": parts}}
+
+    @property
+    def exists(self) -> bool:
+        """Whether any write has run to its end."""
+        return "schema" in self.manifest
+
+    @property
+    def schema(self) -> StructType:
+        """All columns. Raises if the table does not exist, and so does every read."""
+        if not self.exists:
+            raise IncompleteTableError(f"no completely written silver table at {self.path}")
+        return StructType.fromJson(self.manifest["schema"])
+
+    @property
+    def synced_runs(self) -> list[int]:
+        """The times, in microseconds, of the runs that have deleted what they do not list since the last rebuild."""
+        return self.manifest.get("synced_runs", [])
+
+    def locations(self, *kinds: str) -> set[str]:
+        """What the live rows or deltas are filed under."""
+        return {name for kind in kinds for part in self.parts(kind) for name in part["locations"]}
+
+    def folder_names(self) -> set[str]:
+        """What the folders that a read would open are named by, apart from those that deltas have changed."""
+        listed = lambda part: filesystem.partition_values(self.spark, self.folder(part), LOCATION)
+        found = (listed(part) for part in self.parts("rows") if part.get("whole"))
+        return self.locations("rows").union(*found) - self.locations("deltas")
+
+    def live_folders(self) -> list[str]:
+        """The folder of each location, which any reader of Parquet can open. There must be no deltas."""
+        if self.parts("deltas"):
+            raise MashtunError(f"{self.path} has deltas; compact it first")
+        return [folder for part in self.parts("rows") for folder in self._folders(part, part["locations"])]
+
+    def rows(self, schema: StructType | None = None, names: set[str] | None = None) -> DataFrame:
+        """The rows filed under some names, or all. Each has the version with which it was last changed."""
+        wanted = self.schema if schema is None else schema
+        rows = self._filed_rows(_widened(wanted, self.schema), names)
+        if any(name.startswith(_DIGEST) for name in (self.locations("rows", "deltas") if names is None else names)):
+            # All other folders keep the column as Spark reads it, so that filters on it still skip them.
+            is_key = F.col(LOCATION).contains("_")
+            rows = rows.where(is_key).unionByName(rows.where(~is_key).withColumn(LOCATION, location_key()))
+        return rows.select(*map(as_column, wanted.names))
+
+    def versions(self, batch: DataFrame | None = None) -> DataFrame:
+        """The newest version of each id that a merge has met, deleted ones too; or only of a batch's ids."""
+        noted = self.read(self.parts("versions"), _VERSIONS_SCHEMA)
+        return latest(noted if batch is None else with_ids_in(noted, batch), ["id"]).drop(COMMIT)
+
+    def with_newest_versions(self, rows: DataFrame) -> DataFrame:
+        """The rows with the version that last confirmed them. A plan that does not use it is spared the join."""
+        if not {"id", VERSION} <= set(rows.columns) or not self.parts("versions"):
+            return rows
+        joined = rows.join(self.versions().withColumnRenamed(VERSION, "_confirmed"), "id", "left")
+        return joined.withColumn(VERSION, F.coalesce("_confirmed", VERSION)).select(*map(as_column, rows.columns))
+
+    def create(self) -> None:
+        """Start a table without rows, unless there is one."""
+        if not self.exists:
+            self.commit({}, schema=BASE_SCHEMA.jsonValue())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        filed = _filed(rows.drop(LOCATION))
+        parts = {"rows": [self._write_locations(filed)], "deltas": [], "versions": []}
+        self.commit(parts, schema=filed.schema.jsonValue(), synced_runs=[])
+
+    def apply(self, changes: DataFrame, may_defer: bool = False, synced_run: int | None = None) -> None:
+        """Carry out a stored change set in one commit, which writes no row twice.
+
+        The locations in which rows change are rewritten, and no others. With `may_defer`, changes go to a delta
+        instead for as long as they are few. Rows that are 'unchanged' cost only their entry among the versions.
+        """
+        is_edit, sides = F.col("action") != "unchanged", (F.col("before"), F.col("after"))
+        old, new = (F.when(is_edit & side.isNotNull(), _name(side["country"], side["state"])) for side in sides)
+        # The sets are no larger than the manifest's own list of locations.
+        ends = F.array_union(F.collect_set(old), F.collect_set(new))
+        edits, stamps, touched = changes.agg(F.count_if(is_edit), F.count("new_version"), ends).first()
+        parts, facts = {}, {}
+        if synced_run not in (None, *self.synced_runs):
+            facts["synced_runs"] = [*self.synced_runs, synced_run]
+        version = F.col("new_version").alias(VERSION)
+        if stamps:
+            stamped = changes.where(F.col("new_version").isNotNull()).select("id", version)
+            parts["versions"] = self.appended(self.parts("versions"), stamped, ["id"])
+        if edits:
+            arriving = _filed(changes.where(new.isNotNull()).select("id", "after.*", version))
+            arriving = arriving if VERSION in self.schema.names else arriving.drop(VERSION)
+            schema = _widened(self.schema, arriving.schema)
+            facts["schema"] = schema.jsonValue()
+            if may_defer and self._has_room_for(edits):
+                leaving = changes.where(old.isNotNull() & ~old.eqNullSafe(new)).select("id", old.alias(LOCATION))
+                parts |= self._with_delta(stack(tables.empty_table(self.spark, schema), arriving), leaving)
+            else:
+                names = set(touched) | self._untidy_locations(MAX_PARTS if may_defer else None)
+                staying = self._filed_rows(schema, names).join(changes.where(is_edit).select("id"), "id", "left_anti")
+                parts |= self._rewritten(stack(staying, arriving), names)
+        if parts or facts:
+            self.commit(parts, **facts)
+
+    def compact(self) -> None:
+        """Work all deltas into their locations, and gather the smaller parts in one. No row changes."""
+        if names := self._untidy_locations(2):
+            self.commit(self._rewritten(self._filed_rows(self.schema, names), names))
+
+    def rewrite_without(self, ids: DataFrame) -> None:
+        """Move the table to new parts that hold no trace of some ids."""
+        rows = self._filed_rows(self.schema, None).join(ids, "id", "left_anti")
+        parts = self._rewritten(rows, self.locations("rows"))
+        if self.parts("versions"):
+            parts["versions"] = self.appended([], self.versions().join(ids, "id", "left_anti"), ["id"])
+        self.commit(parts)
+
+    def _has_room_for(self, edits: int) -> bool:
+        largest = max((part["rows"] for part in self.parts("rows")), default=0)
+        return edits + sum(part["rows"] for part in self.parts("deltas")) <= DELTA_SHARE * largest
+
+    def _untidy_locations(self, most_parts: int | None) -> set[str]:
+        """Those that have deltas and, if there are more parts than wanted, those of the parts with the fewest."""
+        by_size = sorted((part["locations"] for part in self.parts("rows")), key=len, reverse=True)
+        surplus = by_size[most_parts - 1 :] if most_parts and len(by_size) > most_parts else []
+        return self.locations("deltas").union(*surplus)
+
+    def _with_delta(self, arriving: DataFrame, leaving: DataFrame) -> dict[str, list[Part]]:
+        delta = stack(arriving.withColumn(_GONE, F.lit(False)), leaving.withColumn(_GONE, F.lit(True)))
+        return {"deltas": self.appended(self.parts("deltas"), delta.hint("rebalance"), _DELTA_KEY, _names_written())}
+
+    def _rewritten(self, filed: DataFrame, names: set[str]) -> dict[str, list[Part]]:
+        """The parts if `filed` is all that some locations hold, among them those that have deltas."""
+
+        def remainder(part: Part) -> Part:
+            left = [name for name in part["locations"] if name not in names]
+            return part if left == part["locations"] else part | {"locations": left, "whole": False}
+
+        kept = [part for part in map(remainder, self.parts("rows")) if part["locations"]]
+        return {"rows": [*kept, self._write_locations(filed)], "deltas": []}
+
+    def _write_locations(self, filed: DataFrame) -> Part:
+        return self.write(filed, _names_written(), partition_by=[LOCATION]) | {"whole": True}
+
+    def _folders(self, part: Part, names: Iterable[str]) -> list[str]:
+        return [filesystem.partition_folder(self.folder(part), LOCATION, name) for name in names]
+
+    def _filed_rows(self, schema: StructType, names: set[str] | None) -> DataFrame:
+        """The live rows of some folder names, or of all, with that name as their location."""
+        scans = []
+        for part in self.parts("rows"):
+            wanted = [name for name in part["locations"] if names is None or name in names]
+            if part.get("whole") and wanted == part["locations"]:
+                scans.append(tables.scan(self.spark, self.folder(part), schema, [self.folder(part)]))
+            elif wanted:
+                scans.append(tables.scan(self.spark, self.folder(part), schema, self._folders(part, wanted)))
+        rows = stack(*scans) if scans else tables.empty_table(self.spark, schema)
+        relevant = [part for part in self.parts("deltas") if names is None or names.intersection(part["locations"])]
+        if not relevant:
+            return rows
+        deltas = self.read(relevant, StructType([*schema, StructField(_GONE, BooleanType())]))
+        deltas = deltas if names is None else deltas.where(F.col(LOCATION).isin(*names))
+        current = (latest(deltas, _DELTA_KEY) if relevant[1:] else deltas).where(~F.col(_GONE)).drop(_GONE, COMMIT)
+        return rows.join(deltas.select("id"), "id", "left_anti").unionByName(current)
+
+
+def _widened(schema: StructType, more: StructType) -> StructType:
+    return StructType([*schema, *(field for field in more if field.name not in schema.names)])
+
+
+def _names_written() -> Column:
+    return F.sort_array(F.collect_set(LOCATION)).alias("locations")
 
 
 def _filed(rows: DataFrame) -> DataFrame:
-    """The rows with the `folder_name` of their place as location."""
-    key = location_key()
-    escaped_bytes = F.octet_length(key) + 2 * F.regexp_count(key, F.lit(filesystem.ESCAPED_IN_FOLDERS))
-    too_odd = (escaped_bytes > _MAX_KEY_BYTES) | key.rlike(_UNUSABLE)
-    return rows.withColumn(LOCATION, F.when(too_odd, F.concat(F.lit(_DIGEST), F.sha2(key, 256))).otherwise(key))
-
+    return rows.withColumn(LOCATION, _name(F.col("country"), F.col("state")))
 
-def _with_keys(rows: DataFrame) -> DataFrame:
-    """The rows with their location key in place of a digest."""
-    if not {LOCATION, *PLACE} <= set(rows.columns):
-        return rows
-    return rows.withColumn(LOCATION, F.when(F.col(LOCATION).contains("_"), F.col(LOCATION)).otherwise(location_key()))
 
-
-def _pending_rewrite(spark: SparkSession, path: str) -> dict | None:
-    try:
-        return json.loads(filesystem.read_note(spark, f"{path}/{_JOURNAL}"))
-    except ValueError:
-        # An empty journal is finished; a cut-off one belongs to a rewrite that never touched the table.
-        return None
-
-
-def _require_complete(spark: SparkSession, path: str) -> None:
-    if not tables.is_complete(spark, path):
-        raise IncompleteTableError(f"no completely written silver table at {path}")
-    if _pending_rewrite(spark, path) is not None:
-        raise IncompleteTableError(f"a merge into {path} was cut short; the next merge will finish it")
+def _name(country: Column, state: Column) -> Column:
+    """The `folder_name` of a place. One that lacks a part is filed under an empty digest."""
+    key = location_key(country, state)
+    escaped_bytes = F.octet_length(key) + 2 * F.regexp_count(key, F.lit(filesystem.ESCAPED_IN_FOLDERS))
+    will_do = (escaped_bytes <= _MAX_KEY_BYTES) & ~key.rlike(_UNUSABLE)
+    return F.when(will_do, key).otherwise(F.concat_ws("", F.lit(_DIGEST), F.sha2(key, 256)))

@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,21 +53,26 @@ def read_partitions(
 
 
 def read_folders(spark: SparkSession, path: str, schema: Schema, folders: Iterable[str], **options: str) -> DataFrame:
-    """Those of some folders of a table that exist. They hold Parquet, unless the options name another `format`."""
-    present = [filesystem.literal(folder) for folder in folders if filesystem.exists(spark, folder)]
-    if not present:
-        return empty_table(spark, schema)
+    """`scan` for those of the folders that exist."""
+    present = [folder for folder in folders if filesystem.exists(spark, folder)]
+    return scan(spark, path, schema, present, **options) if present else empty_table(spark, schema)
+
+
+def scan(spark: SparkSession, path: str, schema: Schema, folders: Sequence[str], **options: str) -> DataFrame:
+    """Some folders of a table. They hold Parquet, unless the options name another `format`."""
     with listing_in_few_tasks(spark):
-        return spark.read.load(present, schema=schema, basePath=path, **{"format": "parquet"} | options)
+        literals = list(map(filesystem.literal, folders))
+        return spark.read.load(literals, schema=schema, basePath=path, **{"format": "parquet"} | options)
 
 
-def write_and_measure(rows: DataFrame, path: str, *metrics: Column) -> dict:
+def write_and_measure(rows: DataFrame, path: str, *metrics: Column, partition_by: Sequence[str] = ()) -> dict:
     """Write a new Parquet table and return named aggregates over its rows, without a second pass.
 
     They are gathered by the tasks that write, whose results count once even if a task is run again.
     """
     observation = Observation()
-    rows.observe(observation, *metrics).write.parquet(path)
+    watched = _clustered(rows, partition_by).observe(observation, *metrics)
+    _save(watched, watched.write.format("parquet"), path, partition_by)
     return observation.get
 
 
@@ -100,6 +105,10 @@ def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: s
         .option("partitionOverwriteMode", scope)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )
+    _save(rows, writer, path, partition_by)
+
+
+def _save(rows: DataFrame, writer: DataFrameWriter, path: str, partition_by: Sequence[str]) -> None:
     if not partition_by:
         writer.save(path)
         return

@@ -1,19 +1,20 @@
 """What the streams share: starting a query, and remembering rows from one micro-batch to the next."""
 
-import json
 import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import LongType, StructType
 
+from mashtun.errors import IncompleteTableError
+from mashtun.operators.joins import with_ids_in
 from mashtun.sources import filesystem, tables
+from mashtun.sources.manifests import ManifestTable, Part, latest
 from mashtun.sources.scratch import Scratch
 
-# A batch reads the buckets of its own keys only. On a cluster, choose enough for about 100 MB in each.
-BUCKETS = 16
+_ID_BUCKETS = 1024
 
 
 def start(
@@ -72,40 +73,33 @@ class Ledger:
         return tables.read_partitions(like.sparkSession, self._path, schema, self._period, periods)
 
 
-class BucketTable:
-    """A table beside the checkpoint, of which a batch reads and replaces only some buckets.
+class IdState:
+    """One short row per id, and other small tables, beside the checkpoint.
 
-    Each `bucket` has two folders. A batch writes the one that the batch before it did not leave current, and then
-    notes which are current now. So a batch that comes again finds what it found the first time, and the table does
-    not grow with the number of batches. Every batch must `replace` once, if only with nothing.
+    A batch appends only the rows that it changes, and commits once, so one that comes again finds either what it found
+    the first time or its own work done. Rows are sorted by a bucket of their id, which lets a small batch skip most.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._spark, self._path, self._schema = spark, path, schema
-
-    def read(self, buckets: Iterable[str], after_batch: int) -> DataFrame:
-        """The rows of some buckets as a batch left them."""
-        current = self._current(after_batch)
-        slots = (f"{bucket}-{current[bucket]}" for bucket in buckets if bucket in current)
-        schema = StructType(list(self._schema)).add("slot", StringType())
-        return tables.read_partitions(self._spark, f"{self._path}/rows", schema, "slot", slots).drop("slot")
-
-    def replace(self, rows: DataFrame, buckets: Iterable[str], batch_id: int) -> None:
-        """Make `rows`, which must have at least one in each of these buckets, their whole content."""
-        current = self._current(batch_id - 1)
-        written = {bucket: 1 - current.get(bucket, 1) for bucket in buckets}
-        if written:
-            second = F.col("bucket").isin([bucket for bucket, side in written.items() if side])
-            slotted = rows.withColumn("slot", F.concat_ws("-", "bucket", second.cast("int")))
-            tables.replace_partitions(slotted, f"{self._path}/rows", ["slot"])
-        filesystem.write_note(self._spark, f"{self._path}/current-{batch_id % 2}", json.dumps(current | written))
-
-    def _current(self, batch_id: int) -> dict[str, int]:
-        note = f"{self._path}/current-{batch_id % 2}"
-        return json.loads(filesystem.read_note(self._spark, note)) if batch_id >= 0 else {}
-
-
-def staged_buckets(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[str]]:
-    """Rows that have a `bucket`, computed once, and the buckets that occur."""
-    staged, figures = scratch.stage_and_measure(rows, F.collect_set("bucket").alias("buckets"))
-    return staged, list(figures["buckets"])
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self.table = ManifestTable(spark, f"{checkpoint}/ids")
+
+    def has_committed(self, batch_id: int) -> bool:
+        """Whether this batch is done. Raises if the batches before it are not, as the state is then not theirs."""
+        if self.table.commits < batch_id:
+            raise IncompleteTableError(f"{self.table.path} lacks earlier batches; start from a new checkpoint")
+        return self.table.commits > batch_id
+
+    def look_up(self, rows: DataFrame, schema: StructType, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The rows, computed once, and some columns of what is kept for their ids."""
+        staged, figures = scratch.stage_and_measure(rows, F.collect_set(_id_bucket()).alias("buckets"))
+        kept = self.table.read(self.table.parts("ids"), StructType(list(schema)).add("bucket", LongType()))
+        nearby = kept.where(F.expr(f"bucket IN ({', '.join(map(str, figures['buckets'])) or 'NULL'})"))
+        return staged, latest(with_ids_in(nearby, staged), ["id"]).select(schema.names)
+
+    def appended(self, rows: DataFrame) -> list[Part]:
+        """The parts that hold the state once these rows have replaced those of their ids."""
+        return self.table.appended(self.table.parts("ids"), rows.withColumn("bucket", _id_bucket()), ["bucket", "id"])
+
+
+def _id_bucket() -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(_ID_BUCKETS))

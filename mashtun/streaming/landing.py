@@ -1,5 +1,7 @@
 """Responses to bronze as they arrive, and how far each run has come."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,10 @@ from mashtun.operators.feed_health import REQUEST_KEY
 from mashtun.operators.joins import attach
 from mashtun.sources import bronze, tables
 from mashtun.sources.client import FetchPolicy
+from mashtun.sources.listing import arrow_uri
+from mashtun.sources.page_files import note_arrivals
+from mashtun.sources.paged import run_id_of
+from mashtun.sources.paged_format import PagedJsonFormat
 from mashtun.streaming.batches import Ledger, bucket_of, has_run, start, stream_name
 
 _PROGRESS_SCHEMA = "run_id long, planned_pages long, good_pages long, first_gap long, complete boolean, part string"
@@ -41,6 +47,29 @@ def start_landing(responses: DataFrame, bronze_root: str, checkpoint: str, every
     return start(answered, land, checkpoint, every)
 
 
+def start_feed_landing(
+    spark: SparkSession, url: str, run_ts: datetime, bronze_root: str, checkpoint: str, **options: object
+) -> StreamingQuery:
+    """Land one run of a live feed, a range of pages per batch. `processAllAvailable` returns at the run's end.
+
+    `options` are those of `PagedJsonFormat`. After a failure, only the range that was being fetched is asked for again.
+    """
+    name = stream_name(spark, checkpoint)
+    spark.dataSource.register(PagedJsonFormat)
+    reader = spark.readStream.format(PagedJsonFormat.name())
+    answers = reader.load(url=url, progress=arrow_uri(spark, checkpoint), **options)
+    run = {"run_ts": F.lit(run_ts), "run_id": run_id_of(F.lit(url), F.lit(run_ts)), "attempt": F.col("attempts")}
+    pages = answers.withColumns(run).withColumn("objects", pinned(paging.objects_in_answer()))
+    land = lambda batch, batch_id: bronze.land_pages(batch, bronze_root, load=f"{name}-{batch_id}")
+    return start(pages.where(F.col("objects") > 0), land, checkpoint, every="0 seconds")
+
+
+def start_watching(spark: SparkSession, bronze_root: str, arrivals: str, checkpoint: str, every: str) -> StreamingQuery:
+    """Look for new page files at an interval, so that a running `bronze.stream_file_records` learns of them."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks, lambda *_: note_arrivals(spark, bronze_root, arrivals), checkpoint, every)
+
+
 def start_run_progress(
     responses: DataFrame,
     runs: DataFrame,

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from mashtun.fields import GOLD_DIMENSIONS
-from mashtun.operators.dedup import keep_newest, newest_valid
-from mashtun.operators.joins import stack
+from mashtun.fields import GOLD_DIMENSIONS, RUN_ORDER
+from mashtun.operators.dedup import newest_valid
+from mashtun.operators.merge import gold_changes
 from mashtun.plans.incremental import merge_raw_records
-from mashtun.sources import filesystem, gold, silver, tables
+from mashtun.sources import gold
+from mashtun.sources.manifests import COMMIT
 from mashtun.sources.scratch import Scratch
-from mashtun.streaming.batches import BUCKETS, BucketTable, bucket_of, has_run, staged_buckets, start
+from mashtun.sources.silver import SilverTable
+from mashtun.streaming.batches import IdState, has_run, start
 
 
 def start_silver_upserts(
@@ -21,37 +24,34 @@ def start_silver_upserts(
     A new stream creates the table if need be. One that resumes does not: it would lack all earlier batches.
     """
     spark = raw_records.sparkSession
-    if not has_run(spark, checkpoint) and not filesystem.exists(spark, silver_path):
-        silver.write_silver(tables.empty_table(spark, silver.BASE_SCHEMA), silver_path)
+    if not has_run(spark, checkpoint):
+        SilverTable(spark, silver_path).create()
     return start(raw_records, lambda batch, _: merge_raw_records(batch, silver_path), checkpoint, every)
 
 
-def start_gold_counts(
-    records: DataFrame, gold_path: str, checkpoint: str, every: str | None = None, buckets: int = BUCKETS
-) -> StreamingQuery:
+def start_gold_counts(records: DataFrame, gold_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep gold current from a stream of parsed records, counting each id in the group of its newest valid one.
 
-    One short row per id is kept in buckets. A batch rewrites the buckets of its own ids, and moves the counts that
-    the batch before it left by what has changed in them, so a replayed batch cannot count twice.
+    A batch notes the ids for which it has a newer record, and moves the counts by those that change their group. Both
+    are committed together, so a replayed batch cannot count twice.
     """
-    bucket = bucket_of(records.sparkSession, checkpoint, "id", buckets)
+    state = IdState(records.sparkSession, checkpoint)
+    counts = lambda: state.table.read(state.table.parts("counts"), StructType.fromDDL(gold.GOLD_SCHEMA)).drop(COMMIT)
+
+    def advance(batch: DataFrame, scratch: Scratch) -> None:
+        after, before, ordered = F.col("after"), F.col("before"), F.struct(*RUN_ORDER, *GOLD_DIMENSIONS)
+        newest = newest_valid(batch, GOLD_DIMENSIONS).select("id", ordered.alias("after"))
+        incoming, known = state.look_up(newest, newest.schema, scratch)
+        newer = incoming.join(known.toDF("id", "before"), "id", "left").where(before.isNull() | (after > before))
+        ids = state.appended(newer)
+        changes = state.table.read(ids[-1:], newer.schema).where(F.col(COMMIT) == state.table.commits)
+        moved = gold_changes(counts(), changes).where(F.col("count") > 0).select(*GOLD_DIMENSIONS, "count")
+        state.table.commit({"ids": ids, "counts": [state.table.write(moved)]})
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        with Scratch(spark, "groups") as scratch:
-            newest = newest_valid(batch, GOLD_DIMENSIONS).withColumn("bucket", bucket)
-            incoming, touched = staged_buckets(newest, scratch)
-            groups = BucketTable(spark, f"{checkpoint}/groups", incoming.schema)
-            before = groups.read(touched, batch_id - 1)
-            groups.replace(keep_newest(before.unionByName(incoming)), touched, batch_id)
-        earlier, counts = (f"{checkpoint}/counts-{number % 2}" for number in (batch_id - 1, batch_id))
-        moved = stack(
-            tables.read_table(spark, earlier, gold.GOLD_SCHEMA),
-            before.withColumn("count", F.lit(-1)),
-            groups.read(touched, batch_id).withColumn("count", F.lit(1)),
-        )
-        totals = moved.groupBy(*GOLD_DIMENSIONS).agg(F.sum("count").alias("count"))
-        tables.replace_table(totals.where(F.col("count") > 0), counts)
-        gold.write_gold(tables.read_table(spark, counts, gold.GOLD_SCHEMA), gold_path)
+        if not state.has_committed(batch_id):
+            with Scratch(records.sparkSession, "groups") as scratch:
+                advance(batch, scratch)
+        gold.write_gold(counts(), gold_path)
 
     return start(records, publish, checkpoint, every)

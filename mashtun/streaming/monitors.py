@@ -11,7 +11,7 @@ from mashtun.operators.dedup import keep_newest
 from mashtun.operators.joins import with_ids_in
 from mashtun.sources import tables
 from mashtun.sources.scratch import Scratch
-from mashtun.streaming.batches import BUCKETS, BucketTable, Ledger, bucket_of, staged_buckets, start, stream_name
+from mashtun.streaming.batches import IdState, Ledger, start, stream_name
 
 WINDOW_MINUTES = 15
 LATE_AFTER_MINUTES = 60
@@ -24,37 +24,30 @@ _WINDOW_SCHEMA = (
 
 
 def start_announcing(
-    records: DataFrame,
-    known: DataFrame,
-    announcements_path: str,
-    checkpoint: str,
-    every: str | None = None,
-    buckets: int = BUCKETS,
+    records: DataFrame, known: DataFrame, announcements_path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Announce each id that `known` lacks once, in the first batch that brings a valid record of it.
 
-    Each batch adds a folder of its own and never touches another; a replay writes the same rows again. The first
-    batch files all known and announced ids in buckets, and later ones look only into the buckets of their own ids.
+    Each batch adds a folder of its own and never touches another; a replay writes the same rows again, if any. The
+    first batch notes all known and announced ids, and later ones only add those that they announce.
     """
-    name = stream_name(records.sparkSession, checkpoint)
-    bucket = bucket_of(records.sparkSession, checkpoint, "id", buckets)
+    spark = records.sparkSession
+    name, state = stream_name(spark, checkpoint), IdState(spark, checkpoint)
 
     def announce(batch: DataFrame, batch_id: int) -> None:
-        spark, load = batch.sparkSession, f"{name}-{batch_id}"
+        if state.has_committed(batch_id):
+            return
+        load = f"{name}-{batch_id}"
         with Scratch(spark, "announcing") as scratch:
-            incoming, touched = staged_buckets(keep_newest(batch).withColumn("bucket", bucket), scratch)
-            seen = BucketTable(spark, f"{checkpoint}/seen", incoming.select("id", "bucket").schema)
+            incoming, old = state.look_up(keep_newest(batch), batch.select("id").schema, scratch)
             if batch_id == 0:
                 announced = tables.read_table(spark, announcements_path, _ANNOUNCEMENT_SCHEMA)
                 old = known.select("id").union(announced.where(F.col("load") != load).select("id"))
-                old, filled = staged_buckets(old.withColumn("bucket", bucket), scratch)
-            else:
-                old, filled = seen.read(touched, batch_id - 1), []
-            new, grown = staged_buckets(incoming.join(with_ids_in(old, incoming), "id", "left_anti"), scratch)
+            new = incoming.join(with_ids_in(old, incoming), "id", "left_anti")
             announcements = new.select(*SUMMARY_FIELDS, "seq", F.lit(load).alias("load"))
             tables.replace_partitions(announcements, announcements_path, ["load"], cluster=False)
-            changed = {*filled, *grown}
-            seen.replace(old.where(F.col("bucket").isin(changed)).union(new.select(*old.columns)), changed, batch_id)
+            ids = tables.read_partitions(spark, announcements_path, _ANNOUNCEMENT_SCHEMA, "load", [load]).select("id")
+            state.table.commit({"ids": state.appended(ids.union(old) if batch_id == 0 else ids)})
 
     return start(require_fields(records).select(*SUMMARY_FIELDS, *RUN_ORDER), announce, checkpoint, every)
 

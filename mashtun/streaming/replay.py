@@ -37,7 +37,7 @@ def replay_page_files(files: DataFrame, job: Job, deliveries: int = DELIVERIES)
     with Scratch(spark, "replay") as scratch, tables.listing_in_few_tasks(spark):
         for folder in _deal(files, scratch, deliveries):
             restore_page_files(tables.read_table(spark, folder, files.schema), scratch.path("inbox"))
-            job(bronze.stream_file_records(spark, scratch.path("inbox"))).awaitTermination()
+            job(bronze.stream_file_records(spark, scratch.path("inbox"), scratch.path("arrivals"))).awaitTermination()
 
 
 def _deal(rows: DataFrame, scratch: Scratch, deliveries: int) -> Iterator[str]:

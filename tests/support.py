@@ -13,6 +13,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from mashtun.fields import SOURCE_FIELDS
+from mashtun.operators.joins import stack
+from mashtun.operators.pages import files_as_pages, raw_records
+from mashtun.sources.silver import SilverTable
 
 _TIME = pa.timestamp("us", "UTC")
 _FIELDS = [(name, pa.string()) for name in SOURCE_FIELDS]
@@ -103,6 +106,11 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[name]))
 
 
+def landed(spark: SparkSession, number: int, *listings: dict) -> DataFrame:
+    """Raw records from a page file of that day."""
+    return raw_records(files_as_pages(table(spark, "bronze_files", [page_file("page", day(number), listings)])))
+
+
 def texts(spark: SparkSession, values: Iterable[str | None]) -> DataFrame:
     """One column, `text`."""
     return spark.createDataFrame(pa.table({"text": pa.array(list(values), pa.string())}))
@@ -161,6 +169,18 @@ def data_files(folder: str) -> dict[str, int]:
     return {str(path): (root / path).stat().st_mtime_ns for path in visible}
 
 
+def live_files(spark: SparkSession, silver_path: str) -> dict[str, int]:
+    """The `data_files` of silver's live locations, each named from its location's folder on."""
+    folders = SilverTable(spark, silver_path).live_folders()
+    return {f"{Path(folder).name}/{name}": time for folder in folders for name, time in data_files(folder).items()}
+
+
+def plain_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Silver as any reader of Parquet sees its live folders."""
+    folders = SilverTable(spark, silver_path).live_folders()
+    return stack(*(spark.read.option("basePath", str(Path(folder).parent)).parquet(folder) for folder in folders))
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan, as adaptive execution left it after computing the rows."""
     rows.collect()

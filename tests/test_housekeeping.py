@@ -8,7 +8,7 @@ from mashtun.errors import VerificationError
 from mashtun.operators.dedup import newest_valid
 from mashtun.operators.pages import files_as_pages, raw_records
 from mashtun.plans import history_tables, housekeeping
-from mashtun.plans.refresh import merge_new_files
+from mashtun.plans.incremental import merge_new_files
 from mashtun.queries import inputs, page_files
 from mashtun.queries.page_files_sql import COMPACTION_COUNTS
 from mashtun.sources import bronze, tables
@@ -60,7 +60,7 @@ def test_bronze_reads_the_same_before_and_after_its_page_files_are_retired(spark
     deliver(2)
     with pytest.raises(VerificationError, match="only copy"):
         housekeeping.compact_bronze(spark, lake.bronze)
-    assert bronze.count_records(spark, lake.bronze).first().records == 4
+    assert bronze.read_records(spark, lake.bronze).count() == 4
     merge_new_files(spark, lake)
     assert bag(read_silver(spark, lake.silver).select("id")) == bag([["1"], ["2"]])
 

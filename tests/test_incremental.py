@@ -4,16 +4,15 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from mashtun.errors import IncompleteTableError, MashtunError
+from mashtun.errors import MashtunError
 from mashtun.fields import LOCATION, VERSION
 from mashtun.operators.counting import count_by
-from mashtun.operators.pages import files_as_pages, raw_records
 from mashtun.plans import incremental
-from mashtun.plans.transform import build_gold, build_silver
+from mashtun.plans.transform import build_gold, build_silver, build_silver_from_records
 from mashtun.plans.validate import check_partitions
-from mashtun.sources import gold, tables
+from mashtun.sources import filesystem, gold
 from mashtun.sources.silver import read_silver, write_silver
-from tests.support import bag, data_files, day, listing, page_file, record, table
+from tests.support import bag, data_files, day, landed, listing, live_files, plain_silver, record, table
 
 STORED = [
     listing("stays"),
@@ -45,21 +44,16 @@ def records(spark, lake):
     return table(spark, "bronze_records", RECORDS)
 
 
-def landed(spark, number: int, *listings: dict):
-    """Raw records from a page file of that day."""
-    return raw_records(files_as_pages(table(spark, "bronze_files", [page_file("page", day(number), listings)])))
-
-
 def as_any_reader_sees_it(spark, lake):
-    return bag(spark.read.parquet(lake.silver).select("id", "name", LOCATION))
+    return bag(plain_silver(spark, lake.silver).select("id", "name", LOCATION))
 
 
 def test_an_upsert_rewrites_only_the_locations_that_change(spark, lake, scratch, records):
-    before = data_files(lake.silver)
+    before = live_files(spark, lake.silver)
     incremental.upsert_silver(records, lake.silver, scratch)
     after = data_files(lake.silver)
     assert as_any_reader_sees_it(spark, lake) == bag(MERGED)
-    untouched = {name.split("/")[0] for name, _ in before.items() & after.items()}
+    untouched = {name.split("/")[0] for name, _ in before.items() & live_files(spark, lake.silver).items()}
     assert untouched == {f"{LOCATION}=US_Texas", f"{LOCATION}=US_Utah"}
     again = incremental.upsert_silver(records, lake.silver, scratch)
     assert {row.action for row in again.collect()} == {"unchanged"}
@@ -79,31 +73,31 @@ def test_a_sync_without_any_run_deletes_nothing(spark, lake, scratch, records):
     assert [row.action for row in changes.collect()] == ["unchanged"] * len(STORED)
 
 
-def test_a_merge_that_is_cut_short_loses_nothing(spark, lake, scratch, records, monkeypatch):
-    def die_between_removing_and_renaming(*_) -> None:
-        shutil.rmtree(f"{lake.silver}/{LOCATION}=US_Iowa")
+def test_a_merge_that_is_cut_short_changes_nothing_for_readers(spark, lake, scratch, records, monkeypatch):
+    def die(*_) -> None:
         raise OSError("made-up failure")
 
+    before = as_any_reader_sees_it(spark, lake)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(tables, "replace_partitions", die_between_removing_and_renaming)
+        patch.setattr(filesystem, "publish_note", die)
         incremental.upsert_silver(records, lake.silver, scratch)
-    with pytest.raises(IncompleteTableError):
-        build_gold(spark, lake.silver, lake.gold)
+    assert as_any_reader_sees_it(spark, lake) == before
     incremental.upsert_silver(records, lake.silver, scratch)
     assert as_any_reader_sees_it(spark, lake) == bag(MERGED)
 
 
-def test_a_cut_off_merge_is_finished_from_the_table_alone(spark, lake, scratch, records, monkeypatch, tmp_path):
-    def die(*_) -> None:
-        raise OSError("made-up failure")
+def test_a_merged_table_needs_nothing_outside_its_folder(spark, lake, scratch, records, tmp_path):
+    incremental.upsert_silver(records, lake.silver, scratch)
+    scratch.discard()
+    elsewhere = read_silver(spark, shutil.copytree(lake.silver, str(tmp_path / "copy")))
+    assert bag(elsewhere.select("id", "name", LOCATION)) == bag(MERGED)
+    assert all("/copy/" in name for name in elsewhere.inputFiles())
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr("mashtun.sources.scratch.shared_folder", lambda _: str(tmp_path / "shared"))
-        patch.setattr(tables, "replace_partitions", die)
-        incremental.upsert_silver(records, lake.silver, scratch)
-    assert not (tmp_path / "shared").exists()
-    elsewhere = shutil.copytree(lake.silver, str(tmp_path / "copy"))
-    assert bag(incremental.open_for_merge(spark, elsewhere).select("id", "name", LOCATION)) == bag(MERGED)
+
+def test_an_old_record_replaces_no_row_of_a_rebuild_from_parsed_records(spark, lake, scratch):
+    build_silver_from_records(table(spark, "bronze_records", [record(1, day(9), "a", name="New")]), lake.silver)
+    incremental.upsert_silver(table(spark, "bronze_records", [record(2, day(1), "a")]), lake.silver, scratch)
+    assert read_silver(spark, lake.silver).first().name == "New"
 
 
 def test_the_newest_version_wins_through_every_kind_of_write(spark, lake, scratch):
@@ -114,14 +108,14 @@ def test_the_newest_version_wins_through_every_kind_of_write(spark, lake, scratc
         assert bag(read_silver(spark, lake.silver).select("id", "state")) == bag(expected.items())
         assert check_partitions(spark, lake.silver).count() == len(set(expected.values()))
 
-    build_silver(landed(spark, 5, listing("a", state="Five"), listing("b", seats=3), listing("c")), lake.silver)
+    build_silver(landed(spark, 5, listing("a", state="Five"), listing("b", founded=3), listing("c")), lake.silver)
     incremental.upsert_silver(parsed(9, a="Nine", b="Texas"), lake.silver, scratch)
-    assert read_silver(spark, lake.silver).where("id = 'b'").first().seats == 3
+    assert read_silver(spark, lake.silver).where("id = 'b'").first().founded == 3
     incremental.upsert_silver(parsed(3, c="Three"), lake.silver, scratch)
     incremental.merge_raw_records(landed(spark, 7, *(listing(key, state="Five") for key in "abc")), lake.silver)
     assert_states(a="Nine", b="Texas", c="Five")
     incremental.sync_silver(parsed(8, a="Eight", d="Eight"), lake.silver, scratch)
-    incremental.merge_raw_records(landed(spark, 1, listing("a"), listing("d")), lake.silver)
+    incremental.merge_raw_records(landed(spark, 1, listing("a"), listing("c"), listing("d")), lake.silver)
     assert_states(a="Nine", b="Texas", d="Eight")
     incremental.merge_raw_records(landed(spark, 10, listing("a", state="Ten")), lake.silver)
     assert_states(a="Ten", b="Texas", d="Eight")
@@ -143,7 +137,7 @@ def test_rows_that_stay_keep_columns_that_the_records_lack(spark, lake, scratch,
 
 
 def test_a_merged_value_that_does_not_fit_its_column_is_kept_with_the_other_fields(spark, lake):
-    build_silver(landed(spark, 1, listing("1", seats=10, owner={"age": 40})), lake.silver)
+    build_silver(landed(spark, 1, listing("1", seats=10, owner={"age": 40})), lake.silver, infer=2)
     misfits = {"seats": 1.5, "owner": {"age": 41, "name": "Kim"}, "founded": "1988"}
     later = landed(spark, 2, listing("2", **misfits), listing("3", seats=30, owner={"age": None}, founded=None))
     incremental.merge_raw_records(later, lake.silver)

@@ -12,11 +12,12 @@ from mashtun.operators.counting import count_by
 from mashtun.operators.joins import attach
 from mashtun.operators.merge import upsert_changes
 from mashtun.operators.schemas import tally_raw_records
-from mashtun.plans import housekeeping, incremental
+from mashtun.plans import housekeeping
+from mashtun.plans.ingest import ingest
 from mashtun.queries import history, ingestion, inputs, page_files, records, reports
 from mashtun.sources import bronze, silver
 from mashtun.sources.page_files import restore_page_files
-from tests.support import data_files, day, executed_plan, listing, page_file, record, settings, table
+from tests.support import day, executed_plan, listing, live_files, page_file, record, settings, table
 
 # Makes adaptive execution treat kilobytes as it would gigabytes.
 AS_IF_LARGE = {
@@ -49,6 +50,11 @@ LAZY_QUERIES = [
 ]
 
 
+def shuffles_names_only(plan: str) -> bool:
+    """Whether nothing is shuffled once the files have been opened."""
+    return "Exchange" not in plan[: plan.index("MapInArrow")]
+
+
 def lopsided(spark, rows: int = 90_000):
     """Listings of which a third have the same state, and all others one of thirty."""
     state = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 30).cast("string"))
@@ -92,7 +98,7 @@ def test_a_small_batch_is_merged_without_shuffling_silver(spark, lake):
 def test_a_hot_location_is_written_by_several_tasks(spark, lake):
     with settings(spark, AS_IF_LARGE):
         silver.write_silver(lopsided(spark, 9000), lake.silver)
-    assert sum(name.startswith(f"{LOCATION}=US_hot/") for name in data_files(lake.silver)) > 1
+    assert sum(name.startswith(f"{LOCATION}=US_hot/") for name in live_files(spark, lake.silver)) > 1
 
 
 def test_gold_reads_three_columns_and_a_location_filter_skips_folders(spark, lake):
@@ -110,17 +116,18 @@ def test_one_overlong_key_costs_lookups_and_merges_no_pruning(spark, lake, scrat
     moved = table(spark, "bronze_records", [record(1, day(1), "Texas", state=states[2])])
     changes = scratch.stage(upsert_changes(stored, moved))
     # Made-up damage, on which any read of that folder would fail.
-    next(Path(lake.silver, f"{LOCATION}=US_Ohio").glob("*.parquet")).write_text("damaged" * 1000)
+    next(Path(lake.silver).rglob(f"{LOCATION}=US_Ohio/*.parquet")).write_text("damaged" * 1000)
     assert [row.id for row in stored.where(F.col(LOCATION) == f"US_{states[2]}").collect()] == states[2:]
-    incremental.apply_to_silver(changes, stored, lake.silver)
+    silver.SilverTable(spark, lake.silver).apply(changes)
     assert silver.read_locations(spark, lake.silver, [f"US_{states[2]}"]).count() == 2
 
 
-def test_a_page_file_is_split_once_and_not_at_all_to_be_counted(spark, awkward_dir):
+def test_a_page_is_split_once_and_not_at_all_to_be_counted(spark, awkward_dir):
     root = inputs.lake_with_page_files(spark, awkward_dir).bronze
     cuts_between_objects = r"\}\s*+,\s*+\{"
     assert executed_plan(tally_raw_records(bronze.read_records(spark, root))).count(cuts_between_objects) == 1
-    assert "regexp_" not in executed_plan(bronze.count_records(spark, root))
+    ingest(inputs.recorded_source(spark, awkward_dir), root)
+    assert "regexp_" not in executed_plan(bronze.read_landed_pages(spark, root).select("record_count"))
 
 
 def test_compacted_page_files_are_left_out_before_any_content_is_read(spark, lake):
@@ -132,13 +139,15 @@ def test_compacted_page_files_are_left_out_before_any_content_is_read(spark, lak
     deliver("new [1].json")
     with settings(spark, AS_IF_LARGE):
         rows = bronze.read_records(spark, lake.bronze)
-        assert "Exchange" not in executed_plan(rows)
-    assert rows.count() == 2 and not any("/old" in name for name in rows.inputFiles())
+        # Opening the original would now fail.
+        next(Path(lake.bronze).glob("old*")).unlink()
+        assert shuffles_names_only(executed_plan(rows))
+    assert rows.count() == 2
 
 
 def test_page_files_are_not_shuffled_while_none_is_compacted(spark, awkward_dir):
     root = inputs.lake_with_page_files(spark, awkward_dir).bronze
-    assert "Exchange" not in executed_plan(bronze.read_records(spark, root))
+    assert shuffles_names_only(executed_plan(bronze.read_records(spark, root)))
 
 
 def test_page_bodies_are_scanned_and_shuffled_once(spark, awkward_dir):

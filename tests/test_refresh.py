@@ -7,14 +7,15 @@ import pytest
 
 from mashtun import cli
 from mashtun.errors import IncompleteTableError, IngestError, QualityGateError
+from mashtun.plans.incremental import merge_new_files
 from mashtun.plans.ingest import ingest
-from mashtun.plans.refresh import RetryPolicy, merge_new_files, record_stages, refresh, run_stages
+from mashtun.plans.refresh import RetryPolicy, record_stages, refresh, run_stages
 from mashtun.plans.transform import build_gold, build_silver
 from mashtun.sources import bronze, client
 from mashtun.sources.gold import read_gold
 from mashtun.sources.page_files import restore_page_files
 from mashtun.sources.paged import RecordedSource
-from mashtun.sources.silver import read_silver, write_silver
+from mashtun.sources.silver import SilverTable, read_silver, write_silver
 from tests import fake_feed
 from tests.support import bag, data_files, day, listing, page_file, record, response, run, table
 
@@ -35,10 +36,10 @@ def failing(times: int, calls: list, name: str):
     return stage
 
 
-def test_a_stage_is_retried_three_times_five_minutes_apart(spark, lake, monkeypatch):
+def test_a_stage_is_retried_three_times_five_minutes_apart(spark, lake):
     calls, waits = [], []
-    monkeypatch.setattr("time.sleep", waits.append)
-    run_stages(spark, lake, {"one": failing(3, calls, "one"), "two": failing(0, calls, "two")}, "day", RetryPolicy())
+    stages = {"one": failing(3, calls, "one"), "two": failing(0, calls, "two")}
+    run_stages(spark, lake, stages, "day", RetryPolicy(sleep=waits.append))
     assert (calls, waits) == (["one"] * 4 + ["two"], [300] * 3)
 
 
@@ -89,9 +90,11 @@ def test_a_refresh_goes_on_after_an_early_stop_but_says_so(spark, lake, caplog):
     assert report.first().validation_passed and "1 runs did not land all their pages" in caplog.messages
 
 
-def test_a_refresh_fails_with_its_gate(spark, lake):
-    with pytest.raises(QualityGateError, match="silver, gold"):
-        refresh(spark, lake, source_of(spark, 1, [listing(None)]), "day", AT_ONCE)
+def test_a_refresh_retries_its_gate_and_reports_before_it_fails(spark, lake, caplog):
+    waits = []
+    with caplog.at_level("INFO", "mashtun"), pytest.raises(QualityGateError, match="silver, gold"):
+        refresh(spark, lake, source_of(spark, 1, [listing(None)]), "day", RetryPolicy(sleep=waits.append))
+    assert waits == [300] * 3 and "'validation_passed': False" in caplog.text
 
 
 def test_merges_give_the_silver_of_a_rebuild_even_if_a_day_was_only_landed(spark, lake, tmp_path):
@@ -116,7 +119,7 @@ def test_a_merge_does_not_read_earlier_files_again(spark, lake):
     assert bag(read_silver(spark, lake.silver).select("id")) == bag([["1"], ["2"]])
 
 
-def test_a_backlog_of_page_files_is_merged_in_batches_that_all_run(spark, lake):
+def test_a_backlog_of_page_files_and_loads_is_merged_in_one_commit(spark, lake):
     files = [page_file(f"{name}/1.json", day(1), [listing(name)]) for name in ("feed", "i", "ingested_at_20251001")]
     restore_page_files(table(spark, "bronze_files", files), lake.bronze)
     stray = Path(lake.bronze, "ingest_date=20251011", "load=x", "1.json")
@@ -124,13 +127,15 @@ def test_a_backlog_of_page_files_is_merged_in_batches_that_all_run(spark, lake):
     stray.write_text(json.dumps([listing("stray")]))
     report = refresh(spark, lake, source_of(spark, 1, [listing("landed")]), "first", AT_ONCE, merge=True)
     assert tuple(report.first())[:2] == (5, 5)
-    remembered = "".join(path.read_text() for path in Path(lake.state).glob("merges/query/sources/*/[0-9]*"))
-    assert "feed/1" in remembered and "load=" not in remembered
     more = [page_file(f"{number}.json", day(2), [listing(str(number))]) for number in range(3)]
     restore_page_files(table(spark, "bronze_files", more), lake.bronze)
-    merge_new_files(spark, lake, max_bytes_per_batch=1)
-    assert len(list(Path(lake.state).glob("merges/query/commits/[0-9]*"))) == 4
-    assert read_silver(spark, lake.silver).count() == 8
+    for date in (17, 18):
+        ingest(source_of(spark, 1, [listing(str(date))], date)(), lake.bronze)
+    commits = SilverTable(spark, lake.silver).commits
+    for _ in range(2):
+        merge_new_files(spark, lake)
+    assert SilverTable(spark, lake.silver).commits == commits + 1
+    assert read_silver(spark, lake.silver).count() == 10
 
 
 def test_the_gate_logs_the_columns_of_bronze_and_the_retention(spark, lake, caplog):

@@ -8,11 +8,11 @@ from mashtun.operators.merge import merged_rows
 from mashtun.plans import incremental, transform
 from mashtun.plans.ingest import ingest
 from mashtun.plans.retraction import retract_merged_run
-from mashtun.sources import bronze, silver
+from mashtun.sources import bronze, filesystem, silver
 from mashtun.sources.gold import read_gold
 from mashtun.sources.paged import RecordedSource
 from mashtun.sources.retracted import set_aside
-from tests.support import bag, data_files, day, listing, record, response, run, table
+from tests.support import bag, data_files, day, listing, live_files, record, response, run, table
 
 BASELINE = [listing("old"), listing("untouched")]
 RECORDS = [
@@ -53,7 +53,7 @@ def test_a_run_in_the_middle_is_taken_back_once_and_leaves_no_folder_or_group(sp
     assert bag(retract_merged_run(*inputs, lake, day(2)).select("id", "action")) == actions
     assert rows_of(spark, lake) == WITHOUT_SECOND_RUN
     assert counts_of(spark, lake) == {"Ohio": 1, "Texas": 3}
-    assert not list(Path(lake.silver).glob("*Utah"))
+    assert silver.SilverTable(spark, lake.silver).folder_names() == {"US_Ohio", "US_Texas"}
     files = data_files(str(Path(lake.silver).parent))
     assert bag(retract_merged_run(*inputs, lake, day(2)).select("id", "action")) == actions
     assert bag(set_aside(inputs[0], lake.silver, day(2))) == bag(table(spark, "bronze_records", RECORDS[1:6]))
@@ -70,19 +70,42 @@ def test_no_later_retraction_merge_or_rebuild_brings_the_run_back(spark, lake, i
     assert rows_of(spark, lake) == [("moved", "Alpha", "Ohio")]
 
 
-def test_a_retraction_that_lost_silver_halfway_is_finished_from_the_lake(spark, lake, inputs, monkeypatch):
-    def wipe_and_fail(rows, path, write=silver.write_silver):
-        write(rows.limit(0), path)
+@pytest.mark.parametrize(("module", "step"), [(filesystem, "publish_note"), (transform, "build_gold")])
+def test_a_retraction_that_failed_halfway_is_finished_from_the_lake(spark, lake, inputs, monkeypatch, module, step):
+    def fail(*_):
         raise OSError("made-up failure")
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(silver, "write_silver", wipe_and_fail)
+        patched.setattr(module, step, fail)
         retract_merged_run(*inputs, lake, day(2))
     retract_merged_run(*inputs, lake, day(2))
     assert rows_of(spark, lake) == WITHOUT_SECOND_RUN
     assert counts_of(spark, lake) == {"Ohio": 1, "Texas": 3}
 
 
+def test_after_a_build_an_upsert_and_syncs_silver_equals_one_that_never_saw_the_run(spark, lake, scratch, tmp_path):
+    listed = {1: "abcdex", 2: "bf", 3: "abcdf", 4: "aeg", 5: "bh"}
+    runs = {
+        number: [record(10 * number + i, day(number), key, name=str(number), state=key) for i, key in enumerate(ids)]
+        for number, ids in listed.items()
+    }
+    steps = {2: incremental.upsert_silver, 3: incremental.sync_silver, 4: incremental.sync_silver}
+
+    def play(path: str, numbers: list[int]) -> None:
+        transform.build_silver_from_records(table(spark, "bronze_records", runs[1]), path)
+        for number in numbers:
+            steps.get(number, incremental.upsert_silver)(table(spark, "bronze_records", runs[number]), path, scratch)
+
+    play(lake.silver, [2, 3, 4, 5])
+    play(spared := str(tmp_path / "spared"), [2, 3, 5])
+    before, records = live_files(spark, lake.silver), table(spark, "bronze_records", sum(runs.values(), []))
+    changes = retract_merged_run(records, table(spark, "silver_stored", []), lake, day(4))
+    assert bag(silver.read_silver(spark, lake.silver)) == bag(silver.read_silver(spark, spared))
+    assert bag(changes.where("action = 'restored'").select("id")) == bag("cdf")
+    untouched = before.items() & live_files(spark, lake.silver).items()
+    assert {Path(name).parent.name[-1] for name, _ in untouched} == {"b", "h"}
+
+
 def test_a_landed_run_is_retracted_from_the_command_line_and_stays_out_of_merges(spark, lake):
     runs = table(spark, "api_runs", [run(1, 1, run_ts=day(16)), run(2, 2, run_ts=day(17))])
     pages = [response(1, 1, [listing("a")]), response(2, 1, [listing("a", name="Wrong"), listing("b", state="Utah")])]

@@ -8,7 +8,7 @@ from mashtun.errors import IncompleteTableError, MashtunError, VerificationError
 from mashtun.fields import LOCATION
 from mashtun.plans.validate import check_partitions
 from mashtun.sources import silver, tables
-from mashtun.sources.page_files import empty_page_files, read_page_files, restore_page_files
+from mashtun.sources.page_files import read_page_files, restore_page_files
 from mashtun.sources.scratch import Scratch, shared_folder
 from tests.awkward_tables import BRONZE_FILES, ODD_PLACES
 from tests.support import bag, data_files, day, dicts, listing, page_file, table
@@ -17,6 +17,12 @@ from tests.support import bag, data_files, day, dicts, listing, page_file, table
 ASCII_PLACES = [{"country": "X", "state": bytes(range(first, first + 8)).decode()} for first in range(0, 128, 8)]
 
 
+def live_part(spark, lake) -> Path:
+    stored = silver.SilverTable(spark, lake.silver)
+    (part,) = stored.parts("rows")
+    return Path(stored.folder(part))
+
+
 def test_restored_page_files_read_back_as_the_same_rows(spark, tmp_path):
     paths = ["/rooted.json", "a", "a/b", "dir/", "..", "é 🍺/+.json", "x@written=5.json", "%2F", "a\nb.json"]
     paths += ["feed._COPYING_/1.json", "ingest_date=20251011/load=x/1.json", "n" * 235 + ".json", "a@/@b"]
@@ -25,7 +31,7 @@ def test_restored_page_files_read_back_as_the_same_rows(spark, tmp_path):
     root = str(tmp_path / "odd root [1]")
     for _ in range(2):
         restore_page_files(table(spark, "bronze_files", files), root)
-    assert bag(read_page_files(spark, root)) == bag(file.values() for file in files if file["content"])
+    assert bag(read_page_files(spark, root)) == bag(file.values() for file in files)
     assert os.listdir(tmp_path) == ["odd root [1]"]
 
 
@@ -41,7 +47,7 @@ def test_files_of_zero_bytes_are_found_in_the_listing(spark, tmp_path):
     paths = ["a b/100%+é.json", "plain.json", "x" * 300]
     files = [page_file(f"{kind}/{path}", day(1), content) for path in paths for kind, content in enumerate(["", "[]"])]
     restore_page_files(table(spark, "bronze_files", files), str(tmp_path / "odd root"))
-    assert bag(empty_page_files(spark, str(tmp_path / "odd root"))) == bag(file.values() for file in files[::2])
+    assert bag(read_page_files(spark, str(tmp_path / "odd root"))) == bag(file.values() for file in files)
 
 
 def test_any_location_key_survives_and_is_read_from_its_own_folder(spark, lake):
@@ -50,7 +56,7 @@ def test_any_location_key_survives_and_is_read_from_its_own_folder(spark, lake):
     listings = (listing(str(number), **place) for number, place in enumerate(places))
     silver.write_silver(table(spark, "silver_stored", listings), lake.silver)
     keys = [f"{place['country']}_{place['state']}" for place in places]
-    assert silver.folder_names(spark, lake.silver) == set(map(silver.folder_name, keys))
+    assert silver.SilverTable(spark, lake.silver).folder_names() == set(map(silver.folder_name, keys))
     found = silver.read_locations(spark, lake.silver, [*keys, "Nowhere_None"])
     assert bag(found.select("id", LOCATION)) == bag((str(number), key) for number, key in enumerate(keys))
     assert len(silver.read_locations(spark, lake.silver, ["A_B_C"]).inputFiles()) == 1
@@ -59,12 +65,12 @@ def test_any_location_key_survives_and_is_read_from_its_own_folder(spark, lake):
 def test_an_overwrite_leaves_no_folder_of_a_vanished_location(spark, lake):
     silver.write_silver(table(spark, "silver_stored", [listing("1"), listing("2", state="Ohio")]), lake.silver)
     silver.write_silver(table(spark, "silver_stored", [listing("1", state="Utah")]), lake.silver)
-    assert [path.name for path in Path(lake.silver).iterdir() if path.is_dir()] == [f"{LOCATION}=US_Utah"]
+    assert [path.name for path in live_part(spark, lake).iterdir() if path.is_dir()] == [f"{LOCATION}=US_Utah"]
 
 
-def test_a_table_without_its_marker_is_refused(spark, lake):
+def test_a_table_without_its_manifest_is_refused(spark, lake):
     silver.write_silver(table(spark, "silver_stored", [listing("1")]), lake.silver)
-    Path(lake.silver, "_SUCCESS").unlink()
+    Path(lake.silver, "manifests", f"{0:010}").unlink()
     with pytest.raises(IncompleteTableError):
         silver.read_silver(spark, lake.silver)
 
@@ -73,7 +79,7 @@ def test_a_table_without_its_marker_is_refused(spark, lake):
 def test_the_partition_check_finds_a_folder_that_should_not_be_there(spark, lake, keeps_rows):
     rows = table(spark, "silver_stored", [listing("1")])
     silver.write_silver(rows, lake.silver)
-    rows.limit(int(keeps_rows)).write.parquet(f"{lake.silver}/{LOCATION}=US_Ohio")
+    rows.limit(int(keeps_rows)).write.parquet(f"{live_part(spark, lake)}/{LOCATION}=US_Ohio")
     with pytest.raises(VerificationError, match="US_Ohio"):
         check_partitions(spark, lake.silver)
 

@@ -1,8 +1,10 @@
 """Late rows, redeliveries and replayed batches, in an order that the tests choose."""
 
+import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from mashtun.fields import LOCATION
 from mashtun.plans.transform import build_silver
@@ -11,8 +13,9 @@ from mashtun.sources import bronze, tables
 from mashtun.sources.gold import read_gold
 from mashtun.sources.page_files import restore_page_files
 from mashtun.sources.silver import read_silver
-from mashtun.streaming import landing, layers, monitors
-from tests.support import bag, data_files, day, listing, page_file, record, response, run, table
+from mashtun.streaming import batches, landing, layers, monitors
+from tests import fake_feed
+from tests.support import bag, data_files, day, listing, page_file, plain_silver, record, response, run, table
 
 
 class Feed:
@@ -40,7 +43,7 @@ class Feed:
 
     def _run(self) -> None:
         if self._name == "bronze_files":
-            stream = bronze.stream_file_records(self._spark, self._inbox)
+            stream = bronze.stream_file_records(self._spark, self._inbox, str(self._checkpoint / "arrivals"))
         else:
             stream = self._spark.readStream.schema(table(self._spark, self._name, []).schema).parquet(self._inbox)
         self._job(stream, str(self._checkpoint)).awaitTermination()
@@ -90,14 +93,14 @@ def test_silver_takes_newer_versions_only(spark, lake, feed):
     files.replay_last_batch()
     files.deliver(page_file("a.json", day(1), [listing("1", state="Iowa"), listing("2", name="Older")]))
     assert data_files(lake.silver) == before
-    stored = spark.read.parquet(lake.silver).select("id", "name", "founded", LOCATION)
+    stored = plain_silver(spark, lake.silver).select("id", "name", "founded", LOCATION)
     assert bag(stored) == bag([("1", "Alpha", 1988, "US_Utah"), ("2", "Alpha", None, "US_Texas")])
 
 
 def test_a_stream_carries_on_from_a_rebuilt_silver(spark, lake, feed):
     old = page_file("b.json", day(2), [listing("1", seats=10), listing("2", seats=20)])
     restore_page_files(table(spark, "bronze_files", [old]), lake.bronze)
-    build_silver(bronze.read_records(spark, lake.bronze), lake.silver)
+    build_silver(bronze.read_records(spark, lake.bronze), lake.silver, infer=1)
     files = feed("bronze_files", lambda rows, checkpoint: layers.start_silver_upserts(rows, lake.silver, checkpoint))
     older = page_file("a.json", day(1), [listing("1")])
     files.deliver(older, page_file("c.json", day(3), [listing("2", seats=21, new=1)]))
@@ -133,8 +136,13 @@ def test_one_row_after_a_long_history_rereads_little_of_it(spark, tmp_path, feed
         reads.append(rows.count())
         return rows
 
+    def counted_before_the_join(kept, batch, join=batches.with_ids_in):
+        reads.append(kept.count())
+        return join(kept, batch)
+
     monkeypatch.setattr(tables, "read_partitions", counted)
-    stream.deliver(row(399))
+    monkeypatch.setattr(batches, "with_ids_in", counted_before_the_join)
+    stream.deliver(row(399), *[row(0)] * (job != "progress"))
     assert 0 < max(reads) < 50
     result = spark.read.parquet(path)
     totals = {"gold": "sum(count) = 400", "announcements": "count(*) = 200", "progress": "count_if(complete) = 400"}
@@ -179,3 +187,67 @@ def test_a_batch_leaves_the_figures_of_other_hours_alone(spark, tmp_path, feed):
     before = data_files(path)
     stream.deliver(record(3, day(1, hours=23, minutes=30), "3"))
     assert {name.split("/")[0] for name, _ in before.items() & data_files(path).items()} == {"period=2025100106"}
+
+
+def test_a_small_batch_writes_only_its_own_ids_beside_a_large_state(spark, lake, tmp_path):
+    def deliver(ids: int, number: int, state: str) -> None:
+        fields = record(number, day(number), F.col("id").cast("string"), state=state)
+        rows = spark.range(ids).withColumns({name: F.lit(value) for name, value in fields.items()})
+        rows.write.parquet(inbox, "append")
+        stream = spark.readStream.schema(rows.schema).parquet(inbox)
+        layers.start_gold_counts(stream, lake.gold, lake.state).awaitTermination()
+
+    inbox = str(tmp_path / "inbox")
+    deliver(1_000_000, 1, "Texas")
+    before = data_files(f"{lake.state}/ids")
+    deliver(1000, 2, "Ohio")
+    assert [part["rows"] for part in batches.IdState(spark, lake.state).table.parts("ids")] == [1_000_000, 1000]
+    assert before.items() < data_files(f"{lake.state}/ids").items()
+    assert bag(read_gold(spark, lake.gold).select("state", "count")) == bag([("Texas", 999_000), ("Ohio", 1000)])
+
+
+def test_a_backlog_of_page_files_comes_in_batches_whose_names_the_stream_does_not_hold(spark, lake):
+    files = [page_file(f"page-{number}.json", day(1), [listing(str(number))]) for number in range(80)]
+    restore_page_files(table(spark, "bronze_files", files), lake.bronze)
+    stream, sizes = bronze.stream_file_records(spark, lake.bronze, f"{lake.state}/arrivals", 4 << 20), []
+    batches.start(stream, lambda batch, _: sizes.append(batch.count()), lake.state, None).awaitTermination()
+    remembered = "".join(path.read_text() for path in Path(lake.state).glob("query/sources/*/[0-9]*"))
+    assert len(sizes) > 1 and sum(sizes) == 80 and "entry=" in remembered and "page-" not in remembered
+
+
+def test_a_running_stream_learns_of_new_page_files_from_the_watcher(spark, lake):
+    arrivals, seen = f"{lake.state}/arrivals", []
+    stream = bronze.stream_file_records(spark, lake.bronze, arrivals).select("_version.path")
+    running = [
+        batches.start(stream, lambda batch, _: seen.extend(batch.collect()), f"{lake.state}/reader", "1 second"),
+        landing.start_watching(spark, lake.bronze, arrivals, f"{lake.state}/watcher", "1 second"),
+    ]
+    try:
+        restore_page_files(table(spark, "bronze_files", [page_file("new.json", day(1), [{}])]), lake.bronze)
+        deadline = time.monotonic() + 180
+        while not seen and time.monotonic() < deadline:
+            for query in running:
+                query.awaitTermination(0.2)
+    finally:
+        for query in running:
+            query.stop()
+    assert bag(seen) == bag([["new.json"]])
+
+
+def test_a_feed_streams_by_page_ranges_and_a_restart_repeats_only_the_one_that_failed(spark, lake, tmp_path):
+    log = tmp_path / "log"
+    options = {"per_page": 2, "pages_per_range": 2, "pages_per_second": 1000, "transport": "tests.fake_feed:transport"}
+
+    def land() -> None:
+        url = fake_feed.address(log, total=100, crash=4, fail=6)
+        query = landing.start_feed_landing(spark, url, day(16), lake.bronze, lake.state, **options)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    with pytest.raises(Exception, match="made-up crash"):
+        land()
+    land()
+    assert bag(bronze.read_landed_pages(spark, lake.bronze).select("page")) == bag(zip(range(1, 6)))
+    assert fake_feed.requested_pages(log) == [1, 2, 3, 3, 4, 4, 5, 6]

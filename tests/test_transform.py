@@ -57,7 +57,7 @@ def test_two_days_from_files_to_the_gate(spark, lake):
     land(spark, lake, SECOND_DAY, date=2)
     counts = transform.build_silver_and_gold(spark, lake)
     assert (counts, counts.duplicates_removed) == (SilverCounts(16, 10, 9), 1)
-    notes = read_silver(spark, lake.silver).where(F.isnotnull("note")).select("id", "note")
+    notes = read_silver(spark, lake.silver).select("id", schemas.other_values()["note"].cast("string")).dropna()
     assert bag(notes) == bag([("1", "newest"), ("2", "outlives its invalid update")])
     assert bag(read_gold(spark, lake.gold)) == bag(
         [
@@ -90,12 +90,12 @@ def test_numbers_reach_silver_as_written(spark, lake):
     assert bag(read_silver(spark, lake.silver).select("id", "longitude")) == bag([("1.10", "5e-05"), ("1.1", "5e-05")])
 
 
-def test_fields_that_nobody_declared_get_typed_columns(spark, lake):
+def test_fields_that_nobody_declared_get_typed_columns_on_request(spark, lake):
     first = {"size": 1, "open": True, "mixed": 1, "unset": None, "owner": {"OBJECT": 1, "a.b `c`": ["x"]}, "void": {}}
     second = {"size": 1.5, "mixed": "one", "owner": {"since": 1.5}, "twins": {"a": 1, "A": 2}, "a.b c": 7}
     clashing = {"ID": "upper", "Size": 3, "location_partition": "mine", "": 0}
     page = [listing("1", **first), listing("2", **second), listing("3", **clashing)]
-    transform.build_silver(raw(spark, page), lake.silver)
+    transform.build_silver(raw(spark, page), lake.silver, infer=20)
     stored = read_silver(spark, lake.silver)
     assert {name: kind for name, kind in stored.dtypes if name in first | second} == {
         "size": "double",
@@ -122,18 +122,36 @@ def test_fields_beyond_the_schema_are_kept_as_json(spark, lake):
 
 def test_the_rarest_of_many_fields_is_inferred_like_the_commonest(spark):
     common = {f"field_{number:03}": number for number in range(500)}
-    inferred = schemas.infer_added_fields(raw(spark, [common, common | {"rare": [2]}]), known=StructType())
+    wide = raw(spark, [common, common | {"rare": [2]}])
+    assert schemas.infer_added_fields(wide, 500, known=StructType()).names == list(common)
+    inferred = schemas.infer_added_fields(wide, 1000, known=StructType())
     assert inferred.names == [*common, "rare"] and inferred["rare"].dataType.simpleString() == "array<bigint>"
 
 
-@pytest.mark.parametrize("depth", [30, 127, 990, 3000])
-def test_a_deep_field_merges_no_ids_and_is_not_lost(spark, lake, depth):
-    rest, nest = json.dumps(listing("x"))[len('{"id": "x"') : -1], '{"a":' * depth + "7" + "}" * depth
-    page = f'[{{"id":1.10{rest},"x":[{{}},{{}}],"h":{nest}}},{{"id":1.1{rest}}}]'
-    transform.build_silver(raw(spark, page), lake.silver)
+@pytest.mark.parametrize("infer", [0, 5])
+def test_a_deep_value_merges_no_ids_changes_no_other_row_and_is_kept_as_written(spark, lake, infer):
+    rest = json.dumps(listing("x"))[len('{"id": "x"') : -1]
+    nests = {f"1.1{'0' * i}": '{"a":' * depth + "7.0" + "}" * depth for i, depth in enumerate([33, 129, 990, 3000], 1)}
+    others = {key: f'"h":{nest},"hours":{{"days":5,"a":{nest}}}' for key, nest in nests.items()}
+    objects = (f'{{"id":{key}{rest},{more}}}' for key, more in (others | {"1.1": '"h":{"b":1}'}).items())
+    transform.build_silver(raw(spark, f"[{','.join(objects)}]"), lake.silver, infer=infer)
+    stored = read_silver(spark, lake.silver)
+    shallow = ("1.1", None, None if infer else '{"h":{"b":1}}')
+    expected = [shallow, *((key, 5, f"{{{more}}}") for key, more in others.items())]
+    assert bag(stored.select("id", "hours.days", "other_fields")) == bag(expected)
+    assert dict(stored.dtypes).get("h") == ("struct<b:bigint>" if infer else None)
+
+
+def test_any_number_of_field_names_of_any_length_leaves_the_schema_as_it_is(spark, lake, tmp_path):
+    others = [{f"field {row} {column}": column for column in range(500)} for row in range(200)]
+    others += [{"n" * length: [1]} for length in (49_000, 60_000)]
+    land(spark, lake, [listing(str(number), **fields) for number, fields in enumerate(others)])
+    transform.build_silver_and_gold(spark, lake)
+    transform.build_silver(raw(spark, [listing("1")]), str(tmp_path / "narrow"))
     stored = read_silver(spark, lake.silver)
-    as_text = F.col("h") if dict(stored.dtypes)["h"] == "string" else F.to_json("h")
-    assert bag(stored.select("id", as_text)) == bag([("1.10", nest), ("1.1", None)])
+    assert stored.schema == read_silver(spark, str(tmp_path / "narrow")).schema
+    assert {int(row["id"]): json.loads(row["other_fields"]) for row in dicts(stored)} == dict(enumerate(others))
+    assert report(spark, lake)[:3] == (202, 100_008, 202)
 
 
 def test_required_fields_and_dimensions_are_parameters(spark, lake):
