@@ -1,11 +1,12 @@
 """The main text of web pages, by composite text density (Sun, Song and Liao, SIGIR 2011).
 
 A node's density is its characters per tag, raised or lowered by how few of them are links. The subtree whose
-children have the greatest sum of densities is the core of the article. The least density on the path from the
-body to the core is the threshold: other parts of the page have to reach it to be added, and lists of links within
-the article have to reach it to stay.
+children have the greatest sum of densities is the core of the article, and the least density on the path from the
+body to the core is the threshold. Every other subtree that reaches it adds its own best part, and links within the
+article have to reach it to stay.
 
-Markup that names a part as furniture, such as `nav` or `class="ad"`, makes its text count as link text.
+Markup only lowers density. The text of what it calls furniture, such as `nav` or `class="ad"`, counts as link text.
+So does most of the text under a doubtful name, such as `social-history`, or outside the page's `article` or `main`.
 """
 
 import math
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 
 from mashtun.llm.arrays import balanced_by_bytes
 from mashtun.llm.columns import whole_text
-from mashtun.llm.html_tree import HEADINGS, Node, read_blocks
+from mashtun.llm.html_tree import PROSE, Node, read_blocks
 
-# A further part of an article has at least this share of the core's density sum.
-_PART_SHARE = 0.2
+# The share of its text and tags that counts as links where the markup only casts doubt.
+_DOUBT = 0.8
+_WHOLES = ("article", "main")
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
@@ -28,8 +30,9 @@ def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text")
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined in the
     page's order by an empty line. A page that is null, empty or all furniture gives the empty text, and broken
-    markup is read as far as it goes. Repeated rows are each extracted, an empty table stays empty, and other
-    columns are kept unless one bears the name of the result.
+    markup is read as far as it goes. A page of any length and depth is read whole, in time and memory proportional
+    to it. Repeated rows are each extracted, an empty table stays empty, and other columns are kept unless one bears
+    the name of the result.
     """
 
     @F.arrow_udf("string")
@@ -43,21 +46,22 @@ def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text")
 def main_text(html: str) -> str:
     """The article of one page."""
     nodes = read_blocks(html)
-    furniture = _furniture(nodes)
-    _count_subtrees(nodes, furniture)
+    shares = _link_shares(nodes)
+    _count_subtrees(nodes, shares)
     link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
-    density = [0.0 if unwanted else composite_density(node, link_share) for node, unwanted in zip(nodes, furniture)]
+    density = [composite_density(node, link_share) for node in nodes]
     sums, best = _density_sums(nodes, density)
     path = _path_to(nodes, best[0])
     threshold = min(density[i] for i in path)
 
     dense = _inherited(nodes, lambda i, parent_is: parent_is and density[i] >= threshold, True)
-    further = {best[i] for i in range(len(nodes)) if dense[i] and sums[best[i]] >= _PART_SHARE * sums[best[0]]}
-    parts = _rounded_off(nodes, path, {i for i in further if _continues(nodes[i], nodes[best[0]])})
+    further = {best[i] for i in range(len(nodes)) if dense[i] and sums[best[i]] > 0 and _is_marked_up(nodes[best[i]])}
+    parts = _rounded_off(nodes, path, further)
 
-    is_menu = lambda i: density[i] < threshold and _is_list_of_links(nodes[i])
+    is_thin = lambda i: density[i] < threshold or density[i] == 0
+    is_menu = lambda i: is_thin(i) and (shares[i] == 1 or _is_list_of_links(nodes[i]))
     in_part = _inherited(nodes, lambda i, parent_is: parent_is or i in parts, 0 in parts)
-    left_out = _inherited(nodes, lambda i, parent_is: parent_is or furniture[i] or is_menu(i), False)
+    left_out = _inherited(nodes, lambda i, parent_is: parent_is or is_menu(i), False)
     return "\n\n".join(node.text for i, node in enumerate(nodes) if node.pieces and in_part[i] and not left_out[i])
 
 
@@ -66,48 +70,56 @@ def composite_density(node: Node, link_share: float) -> float:
     if node.chars == 0:
         return 0.0
     tags, plain_chars = max(node.tags, 1), max(node.chars - node.link_chars, 1)
-    rarity = node.chars / max(node.link_chars, 1) * tags / max(node.link_tags, 1)
+    rarity = node.chars / max(node.link_chars, 1) * (tags / max(node.link_tags, 1))
     base = math.log(node.chars / plain_chars * node.link_chars + max(link_share * node.chars, 1) + math.e)
     return node.chars / tags * math.log(rarity, base)
 
 
-def _furniture(nodes: list[Node]) -> list[bool]:
-    """Which nodes lie in furniture. A name or a `form` counts only if the element does not wrap the article."""
+def _link_shares(nodes: list[Node]) -> list[float]:
+    """How much of each node counts as links for what the markup says. No name counts on a wrapper of the article."""
     has_title, has_article = [node.tag in ("h1", "main") for node in nodes], [node.tag == "article" for node in nodes]
     for i in range(len(nodes) - 1, 0, -1):
         has_title[nodes[i].parent] |= has_title[i]
         has_article[nodes[i].parent] |= has_article[i]
-    in_article = _inherited(nodes, lambda i, parent_is: parent_is or nodes[i].tag in ("article", "main"), False)
+    in_article = _inherited(nodes, lambda i, parent_is: parent_is or nodes[i].tag in _WHOLES, False)
 
-    def is_furniture(i: int) -> bool:
+    def own_share(i: int) -> float:
         match nodes[i].label:
             case "comments":
                 return not has_title[i]
             case "suspect":
                 return not (has_title[i] or has_article[i])
+            case "doubtful":
+                return 0 if has_title[i] or has_article[i] else _DOUBT
             case "header":
                 return not (in_article[i] or has_article[i])
             case label:
                 return label == "furniture"
 
-    return _inherited(nodes, lambda i, parent_is: parent_is or is_furniture(i), False)
+    shares = _inherited(nodes, lambda i, of_parent: max(of_parent, own_share(i)), 0.0)
+    if not any(node.chars > node.link_chars and in_article[i] and shares[i] < 1 for i, node in enumerate(nodes)):
+        return shares
+    return [share if inside else max(share, _DOUBT) for share, inside in zip(shares, in_article)]
 
 
-def _inherited(nodes: list[Node], rule: Callable[[int, bool], bool], at_body: bool) -> list[bool]:
-    """A flag for every node, which `rule` gives from the node's position and the flag of its parent."""
-    flags = [at_body]
+def _inherited[Value](nodes: list[Node], rule: Callable[[int, Value], Value], at_body: Value) -> list[Value]:
+    """A value for every node, which `rule` gives from the node's position and the value of its parent."""
+    values = [at_body]
     for i in range(1, len(nodes)):
-        flags.append(rule(i, flags[nodes[i].parent]))
-    return flags
+        values.append(rule(i, values[nodes[i].parent]))
+    return values
 
 
-def _count_subtrees(nodes: list[Node], furniture: list[bool]) -> None:
+def _count_subtrees(nodes: list[Node], shares: list[float]) -> None:
+    for node, share in zip(nodes, shares):
+        node.link_chars += share * (node.chars - node.link_chars)
+        node.link_tags += share * (node.tags - node.link_tags)
     for i in range(len(nodes) - 1, 0, -1):
-        node, parent = nodes[i], nodes[nodes[i].parent]
+        node, parent, is_element = nodes[i], nodes[nodes[i].parent], nodes[i].tag != ""
         parent.chars += node.chars
-        parent.link_chars += node.chars if furniture[i] else node.link_chars
-        parent.tags += node.tags + (node.tag != "")
-        parent.link_tags += node.link_tags
+        parent.link_chars += node.link_chars
+        parent.tags += node.tags + is_element
+        parent.link_tags += node.link_tags + is_element * shares[i]
 
 
 def _density_sums(nodes: list[Node], density: list[float]) -> tuple[list[float], list[int]]:
@@ -132,18 +144,19 @@ def _path_to(nodes: list[Node], node: int) -> list[int]:
 def _rounded_off(nodes: list[Node], path: list[int], further: set[int]) -> set[int]:
     """The core and further parts, with what belongs to them but is too short ever to be dense.
 
-    That is the rest of an `article` element around the core, or else the headings that stand before the core.
+    An `article` or `main` around the core is all of that. Else it is the prose in the box that holds the core.
     """
-    core = path[0]
-    if (article := next((i for i in path if nodes[i].tag == "article"), None)) is not None:
-        return {article}
-    headings = (i for i in range(1, core) if nodes[i].tag in HEADINGS and nodes[i].parent == nodes[core].parent)
-    return {core, *further, *headings}
+    core = nodes[path[0]]
+    if (whole := next((i for i in path if nodes[i].tag in _WHOLES), None)) is not None:
+        return {whole}
+    is_box = lambda node: node.tag == "td" or (node.tag not in PROSE and node.chars > core.chars)
+    box = next((i for i in path if is_box(nodes[i])), 0)
+    return {path[0], *further, *(i for i, node in enumerate(nodes) if node.parent == box and node.tag in PROSE)}
 
 
-def _continues(node: Node, core: Node) -> bool:
-    """Whether a node holds several blocks and is marked up like the core, as the parts of one article are."""
-    return node.tags > 1 and (node.tag, node.classes) == (core.tag, core.classes)
+def _is_marked_up(node: Node) -> bool:
+    """A line that stands bare in a box of its own is as dense as any paragraph, but is a label or an advert."""
+    return node.tag in PROSE or node.tags > 0
 
 
 def _is_list_of_links(node: Node) -> bool:

@@ -18,10 +18,14 @@ def _names(names: str) -> frozenset[str]:
 
 # Element names of the HTML standard, by what they mean for the text of a page.
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_BLOCKS = HEADINGS | _names(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer"
-    " form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul"
+PROSE = HEADINGS | _names(
+    "blockquote caption dd details dl dt figcaption figure hgroup li ol p pre section summary table tbody tfoot th"
+    " thead tr ul"
 )
+_BLOCKS = PROSE | _names(
+    "address article aside center dialog div fieldset footer form header hr legend main menu nav td"
+)
+_PHRASES = _names("a abbr b cite code dfn em i mark q strong sub sup u")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea"
@@ -47,7 +51,15 @@ _FURNITURE_WORDS = _names(
     " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sidebar"
     " social sponsor sponsored subscribe toolbar widget"
 )
-_COMMENT_WORDS = _names("comment comments disqus replies reply")
+_COMMENT_WORDS = _names("comment commentlist comments discussion disqus replies reply respond")
+# Words that name the article, words that say only where or what shape a part is, and words that name a state or topic.
+_ARTICLE_WORDS = _names("article blog body content entry main post story text")
+_LAYOUT_WORDS = _ARTICLE_WORDS | _names(
+    "area articles author bar block bottom box button buttons col column container form global header holder icons"
+    " info inner item items left link links list media message mobile outer page panel posts primary reader right row"
+    " secondary section side signup site slot stories thread top unit user wrap wrapper"
+)
+_STATE_WORDS = _names("category closed disabled enabled has is no open tag topic with without")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -56,18 +68,17 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Node:
     """A block element, or a run of text if `tag` is empty. Only runs have counts at first.
 
-    `label` is what the markup says of an element: "furniture", "comments", "header", "suspect" or nothing.
+    `label` is what the markup says of an element: "furniture", "comments", "header", "suspect", "doubtful" or nothing.
     """
 
     tag: str
     parent: int
     label: str = ""
-    classes: str = ""
     pieces: list[str] = field(default_factory=list)
     chars: int = 0
-    link_chars: int = 0
+    link_chars: float = 0
     tags: int = 0
-    link_tags: int = 0
+    link_tags: float = 0
 
     @property
     def text(self) -> str:
@@ -90,14 +101,21 @@ def read_blocks(html: str) -> list[Node]:
 
 
 def _label(tag: str, role: str | None, names: str) -> str:
+    """A name is believed if it says nothing else, like `cookie-notice`, and no other calls the element an article."""
     if tag in _FURNITURE or role in _FURNITURE_ROLES:
         return "furniture"
-    words = {part.lower() for part in _NAME_PART.findall(names)}
-    if words & _COMMENT_WORDS:
+    spelt = [{part.lower() for part in _NAME_PART.findall(name)} for name in names.split()]
+    telling = [words - _LAYOUT_WORDS for words in spelt if not words & _STATE_WORDS]
+    hints = [words for words in telling if words & (_FURNITURE_WORDS | _COMMENT_WORDS)]
+    is_article = any(words and words <= _ARTICLE_WORDS for words in spelt)
+    believed = set().union(*(words for words in hints if words <= _FURNITURE_WORDS | _COMMENT_WORDS and not is_article))
+    if believed & _COMMENT_WORDS and (tag, believed) != ("section", {"discussion"}):
         return "comments"
-    if tag == "form" or words & _FURNITURE_WORDS:
+    if tag == "form" or believed & _FURNITURE_WORDS:
         return "suspect"
-    return "header" if tag == "header" or (tag in _BLOCKS and "header" in words) else ""
+    if tag == "header" or (tag in _BLOCKS and any("header" in words and words <= _LAYOUT_WORDS for words in spelt)):
+        return "header"
+    return "doubtful" if hints else ""
 
 
 class _Reader(HTMLParser):
@@ -123,11 +141,12 @@ class _Reader(HTMLParser):
         names = self._telling_names(tag, attributes) if attrs else ""
         label = _label(tag, attributes.get("role"), names) if attrs or tag in _BLOCKS else ""
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        unseen = around.unseen or tag in _UNSEEN or bool(hidden) or (label != "" and tag not in _BLOCKS)
+        is_widget = label not in ("", "doubtful") and tag not in _BLOCKS and tag not in _PHRASES
+        unseen = around.unseen or tag in _UNSEEN or bool(hidden) or is_widget
         block = around.block
         if tag in _BLOCKS and not unseen:
             block, self._run = len(self.nodes), None
-            self.nodes.append(Node(tag, around.block, label, attributes.get("class") or ""))
+            self.nodes.append(Node(tag, around.block, label))
         elif tag == "br" and not unseen:
             self._line_break()
         elif not unseen:

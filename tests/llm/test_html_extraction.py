@@ -1,6 +1,8 @@
 """Article extraction. All pages are made up."""
 
 import html
+import math
+import random
 import re
 
 import pytest
@@ -32,7 +34,9 @@ SCRAPS = "< > </ <p> </p> <a href=x <![ <!-- ]> & &# x <br> <li> <nav> <script>
         f"<article><header><h1>Brewing</h1></header><div><p>{FIRST}<p>Wait.</div><div><p>{SECOND}</div></article>",
         f"<div><div>{LINKS}</div><h1>Brewing</h1><div>{FIRST}<br><br>Wait.<br> <br>{SECOND}</div></div>",
         f"<table><tr><td>{LINKS}<td>{BODY}<p hidden>No</p><p style='display: none'>No</table>",
-        f"{LINKS}<div class=a>{BODY}</div><div class=b><p>{SECOND[:60]}<p>{FIRST[:60]}</div>",
+        f"<article>{BODY}</article><div id=discussion>{CHATTER}</div>",
+        f"<article>{BODY}</article><div>{CHATTER}</div>",
+        f"<div class='cookie-law-info'><p>{FIRST}</div><div>{BODY}</div>",
         "<div>" * 5000 + BODY,
     ],
 )
@@ -46,6 +50,89 @@ def test_parts_that_reach_the_threshold_are_added_to_the_core():
     assert main_text(page) == f"{ARTICLE}\n\n{SECOND}\n\n{FIRST}"
 
 
+@pytest.mark.parametrize("menu", ["", LINKS, f"<nav>{LINKS * 9}</nav>"])
+@pytest.mark.parametrize(
+    "article",
+    [
+        f"<article class='post comments-open'><h2>Hops</h2><p>{FIRST}<p>{SECOND}</article>",
+        f"<div class='content no-sidebar'><h2>Hops</h2><p>{FIRST}<p>{SECOND}</div>",
+        f"<div class='widget Blog'><h2>Hops</h2><p>{FIRST}<p>{SECOND}</div>",
+        f"<h1>Hops</h1><div class='post tag-cookies'>{f'<p>{FIRST}' * 4}</div>",
+        f"<article>{BODY}<section id='social-history'><p>{FIRST}</section><section id=discussion><p>So.</article>",
+        f"<div>{BODY}<p>See <a class='related-term' href=x>lager</a> for <span class=related-word>more</span>.</div>",
+        f"<main><p>{FIRST}</p><div>{CHATTER}</div><p>Cheers.</p></main>",
+        f"<div><p>{FIRST}</p><div><div>{CHATTER}</div></div><p>Cheers.</p></div>",
+        f"<section class=a>{CHATTER}</section><section class=b><h2>More</h2><p>{SECOND}</section>",
+        f"<div><p>Do this.</p><ol>{f'<li>{FIRST}' * 12}</ol><p>{SECOND}</p></div>",
+        f"<div><p>{FIRST}</p><blockquote>{CHATTER}<p>{FIRST}</blockquote><p>Quite.</p></div>",
+    ],
+)
+def test_no_part_of_an_article_is_lost_to_its_names_or_its_shape(menu, article):
+    blocks = (re.sub("<[^>]*>", "", block) for block in re.split("<(?:p|h1|h2|li)>", article))
+    assert main_text(f"{menu}{article}{menu}") == "\n\n".join(filter(None, blocks))
+
+
+def test_density_decides_what_stays(monkeypatch):
+    page = f"<nav>{LINKS}</nav><div class=ad>Buy</div><article>{BODY}</article>"
+    assert main_text(page) == ARTICLE
+    monkeypatch.setattr("mashtun.llm.html_extraction.composite_density", lambda *_: 1.0)
+    assert main_text(page) != ARTICLE
+
+
+class Tree:
+    """A random tree of boxes around paragraphs, with the method written out recursively."""
+
+    def __init__(self, rng: random.Random, depth: int):
+        self.children = [Tree(rng, rng.randrange(depth)) for _ in range(rng.randint(2, 4))] if depth else []
+        self.text, is_link = "w" * rng.randint(2, 900), rng.random() < 0.4
+        self.html = f"<p><a href=x>{self.text}</a></p>" if is_link else f"<p>{self.text}</p>"
+        self.counts = [len(self.text), len(self.text) * is_link, is_link, is_link]
+        if self.children:
+            self.html = f"<div>{''.join(child.html for child in self.children)}</div>"
+            self.counts = list(map(sum, zip([0, 0, len(self.children), 0], *(child.counts for child in self.children))))
+
+    def nodes(self) -> list["Tree"]:
+        return [self, *(node for child in self.children for node in child.nodes())]
+
+    def article(self) -> list[str]:
+        def density(node: Tree) -> float:
+            chars, linked, tags, links = node.counts
+            base = chars / max(chars - linked, 1) * linked + max(self.counts[1] / self.counts[0] * chars, 1) + math.e
+            rarity = chars / max(linked, 1) * (max(tags, 1) / max(links, 1))
+            return chars / max(tags, 1) * math.log(rarity, math.log(base))
+
+        def density_sum(node: Tree) -> float:
+            return sum(map(density, node.children or [node]))
+
+        def mark(node: Tree) -> list[Tree]:
+            best = [top for top in [max(node.nodes(), key=density_sum)] if density_sum(top)]
+            return best + [part for child in node.children for part in mark(child)] if density(node) >= least else []
+
+        def read(node: Tree, inside: bool) -> list[str]:
+            chars, linked, _, links = node.counts
+            if node is not self and density(node) < least and links > 1 and linked >= 0.9 * chars:
+                return []
+            inside |= node in parts
+            below = [text for child in node.children for text in read(child, inside)]
+            return below if node.children else [node.text] * inside
+
+        core = max(self.nodes(), key=density_sum)
+        path = [node for node in self.nodes() if core in node.nodes()]
+        least = min(map(density, path))
+        parts = [core, *mark(self), *(child for child in path[-2:][0].children if not child.children)]
+        return read(self, False)
+
+
+def test_random_trees_give_what_the_recursive_method_gives():
+    for seed in range(500):
+        body = Tree(random.Random(seed), 5)
+        assert main_text("".join(child.html for child in body.children)) == "\n\n".join(body.article())
+
+
+def test_a_very_long_page_is_read_to_its_end():
+    assert main_text(f"{LINKS}<div>{BODY * 10_000}</div>") == "\n\n".join([ARTICLE] * 10_000)
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<article><p> a&amp;b \n\t <b>c</b><i>d</i> <a href=x>e</a>&#233;&lt;p&gt;<br>f <!-- g --><ul><li>h<li>i"
     assert main_text(page) == "a&b cd eé<p> f\n\nh\n\ni"
