@@ -6,6 +6,7 @@ of ranked byte strings is translated into that alphabet, and decoding translates
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -20,26 +21,19 @@ from mashtun.llm.arrays import (
     balanced_by_bytes,
     balanced_slices,
     bounds_of,
-    characters_before,
     flat_bytes,
     lists,
     strings,
     sums,
 )
 from mashtun.llm.columns import named, whole_text, with_fields
-from mashtun.llm.segments import Memo, cut, encodings, load_tokenizer
-from mashtun.llm.vocabularies import read_ranks
+from mashtun.llm.segments import Borders, Memo, cut, encodings, load_tokenizer
+from mashtun.llm.vocabularies import read_ranks, spell, unspell
 
 # Contractions, then runs of letters, digits or symbols with one space before them, then white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Visible Latin-1 bytes stand for themselves, and the others take the code points from 256 on, in order.
-_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_INVISIBLE = [byte for byte in range(256) if byte not in _VISIBLE]
-_CHARACTER_OF = {byte: chr(byte) for byte in _VISIBLE} | {byte: chr(256 + i) for i, byte in enumerate(_INVISIBLE)}
-_BYTE_OF = {character: byte for byte, character in _CHARACTER_OF.items()}
-
-# Offsets take some fifty bytes a token while they are worked out.
+# Working arrays take some tens of bytes a token.
 _IDS_AT_ONCE = 1 << 17
 
 _ENCODED = "ids array<int>, starts array<int>, ends array<int>"
@@ -48,19 +42,19 @@ _DECODED = "decoded_bytes binary, decoded_text string"
 
 @dataclass(frozen=True)
 class Codec:
-    """A tokenizer's definition, the bytes of each of its ids, and the bytes before which texts may be cut."""
+    """A tokenizer's definition, the bytes of each of its ids, and where texts may be cut."""
 
     definition: str
     tokens: pa.Array
-    breaks: bytes
+    borders: Borders
 
     @classmethod
     def from_ranks(cls, path: str, pattern: str = WORD_PATTERN) -> Self:
         """The codec that gives the ids that tiktoken gives for a rank file and a pattern, without special tokens."""
         ranks = read_ranks(path)
         splits = (_last_merge(token, ranks) for token in sorted(ranks, key=ranks.get))
-        merges = [(_spell(parts[0]), _spell(parts[1])) for parts in splits if len(parts) == 2]
-        vocabulary = {_spell(token): rank for token, rank in ranks.items()}
+        merges = [(spell(parts[0]), spell(parts[1])) for parts in splits if len(parts) == 2]
+        vocabulary = {spell(token): rank for token, rank in ranks.items()}
         tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
             [
@@ -69,8 +63,9 @@ class Codec:
             ]
         )
         spellings = map(tokenizer.id_to_token, range(max(ranks.values()) + 1))
-        tokens = [None if spelling is None else bytes(map(_BYTE_OF.get, spelling)) for spelling in spellings]
-        return cls(tokenizer.to_str(), pa.array(tokens, pa.large_binary()), b" \n" if pattern == WORD_PATTERN else b"")
+        tokens = [None if spelling is None else unspell(spelling) for spelling in spellings]
+        borders = Borders.of_word_pattern(ranks) if pattern == WORD_PATTERN else Borders(b"")
+        return cls(tokenizer.to_str(), pa.array(tokens, pa.large_binary()), borders)
 
     def segment_encoder(self) -> Memo:
         """What a task needs to `encode`: the loaded tokenizer, as a function from segments to their ids."""
@@ -79,7 +74,7 @@ class Codec:
 
     def encode(self, ids_of: Memo, texts: pa.Array) -> Iterator[dict[str, pa.Array]]:
         """The ids of a batch of texts, and the characters that each token touches, for some texts at a time."""
-        segments = cut(texts, self.breaks)
+        segments = cut(texts, self.borders)
         known = ids_of(segments.values)
         for some in balanced_slices(sums(_sizes(known)[segments.which], segments.bounds), _IDS_AT_ONCE):
             bounds = segments.bounds[some.start : some.stop + 1]
@@ -87,20 +82,31 @@ class Codec:
             yield self._with_offsets(in_order.flatten(), in_order.offsets.to_numpy()[bounds - bounds[0]])
 
     def _with_offsets(self, ids: pa.Array, bounds: np.ndarray) -> dict[str, pa.Array]:
-        data, edges = flat_bytes(self.tokens.take(ids))
-        begun = characters_before(data)
-        origin = np.repeat(begun[edges[bounds[:-1]]], np.diff(bounds))
-        starts, ends = begun[edges[:-1] + 1] - 1 - origin, begun[edges[1:]] - origin
-        flat = {"ids": ids, "starts": starts.astype(np.int32), "ends": ends.astype(np.int32)}
-        return {name: lists(values, bounds) for name, values in flat.items()}
+        ends, starts = (table[ids.to_numpy()] for table in self._characters)
+        # Taking each text's total off the first token of the next lets one running sum start anew for every text.
+        filled = np.flatnonzero(np.diff(bounds))
+        ends[bounds[filled[1:]]] -= sums(ends, bounds)[filled[:-1]]
+        np.subtract(np.cumsum(ends, dtype=np.int32, out=ends), starts, out=starts)
+        return {name: lists(values, bounds) for name, values in {"ids": ids, "starts": starts, "ends": ends}.items()}
+
+    @cached_property
+    def _characters(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each id, how many characters begin in its token, and how many it touches."""
+        data, edges = flat_bytes(self.tokens.fill_null(b"?"))
+        begins = ((data & 0xC0) != 0x80).astype(np.int32)
+        return sums(begins, edges), sums(begins, edges) + 1 - begins[edges[:-1]]
 
     def decode(self, id_lists: pa.Array) -> dict[str, pa.Array]:
         """The bytes and the text of a batch of id lists. Bytes are joined first, so split characters heal."""
-        ids = id_lists.flatten()
-        in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens)))
-        tokens = self.tokens.take(pc.if_else(in_range, ids, None)).fill_null("\ufffd".encode())
-        data, edges = flat_bytes(tokens)
-        joined = strings(data, edges[bounds_of(_sizes(id_lists))]).cast(pa.binary())
+        all_ids, bounds = id_lists.flatten(), bounds_of(_sizes(id_lists))
+        data, ends = bytearray(), np.zeros_like(bounds)
+        for start in range(0, len(all_ids), _IDS_AT_ONCE):
+            ids = all_ids[start : start + _IDS_AT_ONCE]
+            in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens)))
+            more, edges = flat_bytes(self.tokens.take(pc.if_else(in_range, ids, None)).fill_null("\ufffd".encode()))
+            data += more.data
+            ends += edges[np.clip(bounds - start, 0, len(ids))]
+        joined = strings(np.frombuffer(data, np.uint8), ends).cast(pa.binary())
         readable = [content.decode(errors="replace") for content in joined.to_pylist()]
         return {"decoded_bytes": joined, "decoded_text": pa.array(readable, pa.string())}
 
@@ -109,8 +115,8 @@ def encode(docs: DataFrame, codec: Codec, text: str = "text", batch_bytes: int =
     """Add the `ids` of every whole text, and for each token its `starts` and exclusive `ends` in code points.
 
     Tokens that share the bytes of one character each cover that character. Null counts as the empty text,
-    which has no tokens. Repeated rows are each encoded, an empty table stays empty, and other columns are kept
-    unless they bear the name of a result.
+    which has no tokens, and a text of any length is encoded in segments that give the tokens of the whole. Repeated
+    rows are each encoded, an empty table stays empty, and other columns are kept unless they bear the name of a result.
     """
 
     @F.arrow_udf(_ENCODED)
@@ -153,10 +159,6 @@ def round_trip(docs: DataFrame, codec: Codec, text: str = "text", batch_bytes: i
     return with_fields(docs, result, "ids", "starts", "ends", "decoded_bytes", "decoded_text")
 
 
-def _spell(token: bytes) -> str:
-    return token.decode("latin-1").translate(_CHARACTER_OF)
-
-
 def _last_merge(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """The two parts from which merging by rank makes a token, or some other number if it never does.
 

@@ -2,12 +2,13 @@
 
 Tokenizers that first split at words never join a white space character to the visible character before it.
 Texts that are cut there give the same tokens as whole, a long text never reaches the tokenizer in one piece,
-and a segment that recurs is encoded once.
+and a segment that recurs is encoded once. Long stretches without white space, as in Japanese, are cut after letters.
 """
 
 import os
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+import unicodedata
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,32 @@ _SPACE_CODES = {
 # The library keeps some hundred bytes per token until its results are dropped.
 _CALL_BYTES = 32 << 10
 _MEMO_BYTES = 8 << 20
+# A long segment is cut again at the first safe place after every so many characters.
+_STRETCH = 1024
+
+
+class Borders(NamedTuple):
+    """Where a tokenizer's texts may be cut: before the bytes `breaks` and, if its tokens are known, after letters.
+
+    `joined` are the pairs of bytes that lie within any token, and `reserved` those within added tokens.
+    """
+
+    breaks: bytes
+    joined: frozenset[bytes] | None = None
+    reserved: frozenset[bytes] = frozenset()
+
+    @classmethod
+    def of_word_pattern(cls, tokens: Iterable[bytes], added: Iterable[bytes] = ()) -> Self:
+        """For byte-level BPE behind the pattern that keeps letters apart from all else."""
+        pairs = lambda some: frozenset(token[i : i + 2] for token in some for i in range(len(token) - 1))
+        return cls(b" \n", pairs(tokens), pairs(added))
+
+    def may_part(self, before: str, after: str) -> bool:
+        """Whether a letter is followed by something that the pattern keeps apart from it, or that no merge joins."""
+        pair = before.encode()[-1:] + after.encode()[:1]
+        if _kinds(before) != {"L"} or pair in self.reserved:
+            return False
+        return pair not in self.joined or _kinds(after) <= {"N", "P", "S", "Z"}
 
 
 class Segments(NamedTuple):
@@ -56,20 +83,40 @@ class Memo:
         return results.take(places)
 
 
-def cut(texts: pa.Array, breaks: bytes) -> Segments:
-    """Cut before each byte in `breaks` that follows a visible character and does not end its text."""
+def cut(texts: pa.Array, borders: Borders) -> Segments:
+    """Cut before each break that follows a visible character and does not end its text, and within long stretches."""
     data, bounds = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    for byte in breaks:
+    for byte in borders.breaks:
         is_cut[:-1] |= data == byte
     places = np.flatnonzero(is_cut)
     is_cut[places[_follows_space(data, places)]] = False
     is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
+    if borders.joined is not None and len(long := np.flatnonzero(np.diff(cuts) > 2 * _STRETCH)):
+        for start, end in zip(cuts[long], cuts[long + 1]):
+            is_cut[start + np.fromiter(_cuts_within(str(data[start:end], "utf-8"), borders), np.int64)] = True
+        cuts = np.flatnonzero(is_cut)
     return Segments(*distinct(strings(data, cuts)), np.searchsorted(cuts, bounds))
 
 
+def _cuts_within(text: str, borders: Borders) -> Iterator[int]:
+    start, place, offset = 0, _STRETCH, 0
+    while place < len(text):
+        if borders.may_part(text[place - 1], text[place]):
+            offset += len(text[start:place].encode())
+            yield offset
+            start, place = place, place + _STRETCH
+        else:
+            place += 1
+
+
+def _kinds(character: str) -> set[str]:
+    """The character's major category in an old and a new version of Unicode; a tokenizer's lies between them."""
+    return {unicodedata.category(character)[0], unicodedata.ucd_3_2_0.category(character)[0]}
+
+
 def _follows_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     found, last_bytes = np.zeros(len(places), bool), np.zeros(len(places), np.int32)
     for size, codes in _SPACE_CODES.items():

@@ -18,7 +18,8 @@ from sentencepiece import SentencePieceProcessor
 
 from mashtun.llm.arrays import BATCH_BYTES, balanced_by_bytes, sums
 from mashtun.llm.columns import whole_text
-from mashtun.llm.segments import Memo, cut, encodings, load_tokenizer
+from mashtun.llm.segments import Borders, Memo, cut, encodings, load_tokenizer
+from mashtun.llm.vocabularies import unspell
 
 Counter = Callable[[pa.Array], np.ndarray]
 
@@ -53,11 +54,15 @@ def count_tokens(
 
 def _tokenizers_counter(definition: bytes) -> Counter:
     tokenizer = load_tokenizer(definition.decode())
-    breaks = b" \n" if _splits_at_words(json.loads(definition)) else b""
+    borders, settings = Borders(b""), json.loads(definition)
+    if _splits_at_words(settings):
+        added = (token["content"].encode() for token in settings["added_tokens"])
+        borders = Borders.of_word_pattern(map(unspell, tokenizer.get_vocab()), added)
+        borders = borders if _merges_plainly(settings) else Borders(borders.breaks)
     lengths = Memo(lambda values: pa.array(np.fromiter(map(len, encodings(tokenizer, values)), np.int64)))
 
     def count(texts: pa.Array) -> np.ndarray:
-        segments = cut(texts, breaks)
+        segments = cut(texts, borders)
         return sums(lengths(segments.values).to_numpy()[segments.which], segments.bounds)
 
     return count
@@ -75,13 +80,20 @@ def _splits_at_words(definition: dict) -> bool:
     )
 
 
+def _merges_plainly(definition: dict) -> bool:
+    """Whether the model is BPE, and no token depends on where a word begins or ends."""
+    model = definition["model"]
+    marks_words = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    return "merges" in model and not (marks_words or any(token["single_word"] for token in definition["added_tokens"]))
+
+
 def _sentencepiece_counter(model: bytes) -> Counter:
     processor = SentencePieceProcessor(model_proto=model)
     breaks = b" " if _begins_each_word_anew(processor) else b""
 
     def count(texts: pa.Array) -> np.ndarray:
         # The model puts a space before its input. So every segment is made to begin with one, which is left to it.
-        segments = cut(pc.binary_replace_slice(texts, 0, 0, " "), breaks)
+        segments = cut(pc.binary_replace_slice(texts, 0, 0, " "), Borders(breaks))
         words = pc.utf8_slice_codeunits(segments.values, 1).to_pylist()
         lengths = np.fromiter(map(len, processor.encode(words, num_threads=1)), np.int64)
         return sums(lengths[segments.which], segments.bounds)

@@ -4,6 +4,12 @@ import base64
 import os
 from pathlib import Path
 
+# Visible Latin-1 bytes stand for themselves, and the others take the code points from 256 on, in order.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_INVISIBLE = [byte for byte in range(256) if byte not in _VISIBLE]
+_CHARACTER_OF = {byte: chr(byte) for byte in _VISIBLE} | {byte: chr(256 + i) for i, byte in enumerate(_INVISIBLE)}
+_BYTE_OF = {character: byte for byte, character in _CHARACTER_OF.items()}
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a file in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
@@ -14,3 +20,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a `.tiktoken` file, each with the rank that is also its id."""
     lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
     return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+def spell(token: bytes) -> str:
+    """A token as the tokenizers library writes it, with one printable character for each byte."""
+    return token.decode("latin-1").translate(_CHARACTER_OF)
+
+
+def unspell(spelling: str) -> bytes:
+    """The bytes of a token that `spell` has written. Other characters stand for none."""
+    return bytes(_BYTE_OF[character] for character in spelling if character in _BYTE_OF)

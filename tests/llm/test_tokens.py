@@ -1,5 +1,7 @@
 """Token counts and byte-level BPE against the libraries, which are given each text whole."""
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,14 +12,16 @@ from tokenizers import Tokenizer
 
 from mashtun.llm import byte_bpe
 from mashtun.llm.arrays import balanced_slices
-from mashtun.llm.queries import multilingual_codec
-from mashtun.llm.segments import Memo
+from mashtun.llm.queries import bpe_round_trip, multilingual_codec
+from mashtun.llm.segments import Memo, cut
 from mashtun.llm.token_counts import count_tokens
 from mashtun.llm.vocabularies import read_ranks, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, random_texts, read_rows, with_clashing_columns
+from tests.support import bag
 
 PARTS = [*"aaeht \n\t'sé1.=  ▁。", " ", "  ", "the", "'ll", "🍺", "<|endoftext|>", "====", "\r\n"]
-TEXTS = ODD_TEXTS + random_texts(3000, PARTS, 16)
+UNBROKEN = [*"日本語のテキストです東京", "é́", "ll", "'", "<|endoftext|>", "。", "1", "🍺", "\u3000"]
+TEXTS = ODD_TEXTS + random_texts(3000, PARTS, 16) + random_texts(40, UNBROKEN, 5000) + ["日本語のテキスト" * 2000]
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +55,13 @@ def test_batches_are_balanced_by_bytes_not_by_rows():
     assert balanced_slices(sizes[:0], 100) == [] and balanced_slices(sizes[101:106], 100) == [slice(0, 5)]
 
 
+@pytest.mark.parametrize("unit", ["これは日本語です。", "日本語のテキスト"])
+def test_a_long_text_without_spaces_reaches_the_tokenizer_in_short_segments(codec, unit):
+    segments = cut(pa.array([unit * 100_000]), codec.borders)
+    assert pc.max(pc.binary_length(segments.values)).as_py() < 4000
+    assert "".join(segments.values.take(segments.which).to_pylist()) == unit * 100_000
+
+
 def test_a_full_memo_computes_what_it_could_not_keep():
     computed = []
 
@@ -74,6 +85,16 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, codec, sample
         assert (row["decoded_bytes"], row["decoded_text"]) == (text.encode(), text)
 
 
+def test_the_query_digests_the_ids_of_tiktoken_and_the_text(spark, odd_corpus):
+    ranks, expected = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")), []
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for row in read_rows(odd_corpus, "documents"):
+        ids = library.encode_ordinary(row["text"] or "")
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row["text"] or ""))
+        expected.append((row["doc_id"], len(ids), *digests))
+    assert bag(bpe_round_trip(spark, odd_corpus)) == bag(expected)
+
+
 def test_offsets_equal_those_of_the_library(spark, codec):
     library = Tokenizer.from_str(codec.definition)
     for row in in_order(byte_bpe.encode(documents(spark, TEXTS).coalesce(2), codec)):
