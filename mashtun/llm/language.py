@@ -31,7 +31,7 @@ from mashtun.llm.arrays import (
     word_alphabet,
 )
 from mashtun.llm.columns import named, whole_text, with_fields
-from mashtun.llm.lattice import PieceTrie, build_lattice, expected_uses, forward, piece_trie
+from mashtun.llm.lattice import PieceTrie, build_lattice, expected_uses, forward, independent_stretches, piece_trie
 from mashtun.llm.vocabularies import read_ranks
 from mashtun.sources.scratch import Scratch
 
@@ -95,8 +95,9 @@ def identify_language(docs: DataFrame, model: Model, text: str = "text") -> Data
     """Add `lang_pred`, the likeliest language of each whole text, and `score`, its posterior probability.
 
     A text that is null or has no letter is `und` with score 0, as is every text if no language was learnt. Of
-    equally likely languages the first by name wins. Repeated rows each get a result, an empty table stays empty,
-    and other columns are kept unless they bear the name of a result.
+    equally likely languages the first by name wins. A text of any length is scored whole, even one without spaces.
+    Repeated rows each get a result, an empty table stays empty, and other columns are kept unless they bear the name
+    of a result.
     """
     shared = _broadcast(docs, model)
 
@@ -110,11 +111,12 @@ def identify_language(docs: DataFrame, model: Model, text: str = "text") -> Data
 
 def log_likelihoods(words: pa.Array, model: Model) -> np.ndarray:
     """The log probability of each word, summed over all its spellings, in each language."""
-    totals = np.zeros((len(words), len(model.languages)))
-    for some in balanced_slices(byte_lengths(words), _LATTICE_CELLS // max(len(model.languages), 4)):
-        lattice = build_lattice(words[some], model.trie)
+    stretches, bounds = independent_stretches(words, model.trie)
+    totals = np.zeros((len(stretches), len(model.languages)))
+    for some in balanced_slices(byte_lengths(stretches), _LATTICE_CELLS // max(len(model.languages), 4)):
+        lattice = build_lattice(stretches[some], model.trie)
         totals[some] = forward(lattice, model.log_probabilities)[lattice.last]
-    return totals
+    return sums(totals, bounds)
 
 
 def _broadcast(docs: DataFrame, model: Model) -> Broadcast:
@@ -167,8 +169,10 @@ def _expect(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa
         languages = batch["language"].to_numpy()
         for language in np.unique(languages):
             own = batch.filter(languages == language)
-            for some in balanced_slices(byte_lengths(own["word"]), _LATTICE_CELLS // 4):
-                lattice, weights = build_lattice(own["word"][some], model.trie), own["n"][some].to_numpy()
-                uses[:, language] += expected_uses(lattice, model.log_probabilities[:, language], weights)
+            stretches, bounds = independent_stretches(own["word"], model.trie)
+            weights = own["n"].to_numpy()[owners(bounds)]
+            for some in balanced_slices(byte_lengths(stretches), _LATTICE_CELLS // 4):
+                lattice = build_lattice(stretches[some], model.trie)
+                uses[:, language] += expected_uses(lattice, model.log_probabilities[:, language], weights[some])
     piece, language = (numbers.astype(np.int32) for numbers in np.nonzero(uses))
     yield pa.record_batch({"language": language, "piece": piece, "uses": uses[piece, language]})

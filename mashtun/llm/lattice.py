@@ -7,7 +7,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from mashtun.llm.arrays import flat_bytes, owners
+from mashtun.llm.arrays import flat_bytes, owners, strings
+
+# A long word is cut about this often, and searched for such places this many bytes at a time.
+_STRETCH_BYTES = 128
+_SEARCH_BYTES = 1 << 18
 
 
 class PieceTrie(NamedTuple):
@@ -16,6 +20,7 @@ class PieceTrie(NamedTuple):
     edges: np.ndarray
     targets: np.ndarray
     pieces: np.ndarray
+    longest: int
 
 
 class Lattice(NamedTuple):
@@ -44,7 +49,28 @@ def piece_trie(pieces: Sequence[bytes]) -> PieceTrie:
         ends[node] = number
     edges = sorted(children)
     piece_at = [ends.get(node, -1) for node in range(len(children) + 1)]
-    return PieceTrie(np.array(edges), np.array([children[edge] for edge in edges]), np.array(piece_at, np.int32))
+    targets = np.array([children[edge] for edge in edges])
+    return PieceTrie(np.array(edges), targets, np.array(piece_at, np.int32), max(map(len, pieces)))
+
+
+def independent_stretches(words: pa.Array, trie: PieceTrie) -> tuple[pa.Array, np.ndarray]:
+    """The words with the long ones cut where no piece lies across, and the bounds of each word's stretches.
+
+    Every spelling passes through such a place, so the sum over a word is exactly the product of its stretches' sums.
+    """
+    data, bounds = flat_bytes(words)
+    cuts = [bounds]
+    for word in np.flatnonzero(np.diff(bounds) > 2 * _STRETCH_BYTES):
+        for start in range(bounds[word], bounds[word + 1], _SEARCH_BYTES):
+            end = min(start + _SEARCH_BYTES, bounds[word + 1])
+            first, last = max(start - trie.longest, bounds[word]), min(end + trie.longest, bounds[word + 1])
+            arcs = build_lattice(pa.array([data[first:last].tobytes()]), trie)
+            entering, leaving = (np.bincount(at, minlength=last - first + 1) for at in (arcs.sources + 1, arcs.targets))
+            is_free = np.cumsum(entering - leaving)[start - first : end - first] == 0
+            free = start + np.flatnonzero(is_free & ((data[start:end] & 0xC0) != 0x80))
+            cuts.append(free[np.diff(free // _STRETCH_BYTES, prepend=-1) > 0])
+    edges = np.unique(np.concatenate(cuts)) if cuts[1:] else bounds
+    return strings(data, edges), np.searchsorted(edges, bounds)
 
 
 def build_lattice(words: pa.Array, trie: PieceTrie) -> Lattice:

@@ -1,6 +1,8 @@
 """Quality and language models, on held-out rows and against sums over every spelling."""
 
 import random
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -8,10 +10,20 @@ import pyarrow as pa
 import pytest
 
 from mashtun.llm import quality, queries
-from mashtun.llm.language import identify_language, train_language_model
-from mashtun.llm.lattice import build_lattice, expected_uses, forward, piece_trie
+from mashtun.llm.language import Model, identify_language, log_likelihoods, train_language_model
+from mashtun.llm.lattice import build_lattice, expected_uses, forward, independent_stretches, piece_trie
 from mashtun.llm.vocabularies import tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, read_rows, table, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    in_order,
+    prose,
+    random_texts,
+    read_rows,
+    table,
+    with_clashing_columns,
+    write_tables,
+)
 
 PIECES = [bytes([byte]) for byte in range(256)] + [b"ab", b"ba", b"aba", b"abab", b"bbb", "é".encode()]
 WORDS = ["a", "abab", "ababab", "bbbb", "éa", "baébb", "c"]
@@ -35,6 +47,49 @@ def test_the_lattice_sums_over_all_spellings():
     assert np.allclose(expected_uses(lattice, np.log(probabilities[:, 0]), weights), uses)
 
 
+def plain_log_likelihood(word: bytes, log_probabilities: np.ndarray) -> np.ndarray:
+    numbers, totals = {piece: number for number, piece in enumerate(PIECES)}, [np.zeros(2)]
+    for end in range(1, len(word) + 1):
+        starts = (start for start in range(max(end - 4, 0), end) if word[start:end] in numbers)
+        totals.append(np.logaddexp.reduce([totals[i] + log_probabilities[numbers[word[i:end]]] for i in starts]))
+    return totals[-1]
+
+
+@pytest.fixture(scope="module")
+def small_model() -> Model:
+    probabilities = np.random.default_rng(0).dirichlet(np.full(len(PIECES), 50), 2).T
+    return Model(["x", "y"], np.log([0.4, 0.6]), np.log(probabilities), piece_trie(PIECES))
+
+
+def test_long_words_are_summed_exactly_in_short_stretches(small_model, monkeypatch):
+    monkeypatch.setattr("mashtun.llm.lattice._SEARCH_BYTES", 333)
+    words = ["".join(random.Random(0).choices("aaabbbbé", k=9000)), "a", "b" * 700]
+    stretches, bounds = independent_stretches(pa.array(words), small_model.trie)
+    assert "".join(stretches.to_pylist()) == "".join(words) and np.diff(bounds)[0] > 60
+    expected = [plain_log_likelihood(word.encode(), small_model.log_probabilities) for word in words]
+    assert np.allclose(log_likelihoods(pa.array(words), small_model), expected, rtol=1e-12)
+
+
+def test_scores_are_the_posteriors_of_a_plain_forward_sum(spark, small_model):
+    texts = [f"a{text}" for text in random_texts(100, [*"abBé ,1", "ab"])]
+    for row, text in zip(in_order(identify_language(documents(spark, texts), small_model)), texts, strict=True):
+        words = (f" {word}".encode() for word in re.findall("[abé]+", text.lower()))
+        joint = small_model.log_priors + sum(plain_log_likelihood(w, small_model.log_probabilities) for w in words)
+        assert row["lang_pred"] == "xy"[joint.argmax()]
+        assert row["score"] == pytest.approx(np.exp(joint.max() - np.logaddexp(*joint)))
+
+
+@pytest.mark.parametrize("query", [queries.quality_scores, queries.language_id])
+def test_held_out_labels_change_no_score(spark, tmp_path_factory, query):
+    def scores(flipped: bool) -> list[float]:
+        labels = [i % 2 ^ (flipped and zlib.crc32(str(i).encode()) % 4 == 2) for i in range(60)]
+        docs = [(i, prose(random.Random(i), 3), "xy"[label]) for i, label in enumerate(labels)]
+        folder = write_tables(tmp_path_factory.mktemp("labelled"), documents=docs, labels=enumerate(labels))
+        return [row["score"] for row in in_order(query(spark, folder))]
+
+    assert scores(True) == pytest.approx(scores(False), abs=1e-9)
+
+
 def test_languages_of_held_out_documents(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(sample_dir, "documents")}
     held_out = queries.language_id(spark, sample_dir).where("held_out").collect()
