@@ -5,10 +5,11 @@ once per trie and not once per row. The local owners are then partitioned and so
 and a second trie chooses among them. Hashes only route rows; texts are equal if they end at the same node.
 
 A trie that outgrows its budget spills by subtree. Keys begin with length and hash, so after the sort all
-subtrees but the current one are complete and can leave for good. Spark's sort holds the rest on disk.
+subtrees but the current one are complete and can leave for good. Spark's sort holds the rest on disk. A row
+that loses leaves at once, so a trie holds one row per text however many copies pass through it.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 from typing import Literal
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from mashtun.llm.columns import named
-from mashtun.llm.radix_trie import RadixTrie, Terminal
+from mashtun.llm.radix_trie import RadixTrie
 from mashtun.operators.joins import attach
 from mashtun.sources.scratch import Scratch
 
@@ -48,21 +49,29 @@ def exact_duplicate_groups(
 
     Of the rows whose texts are identical, byte for byte, the one with the smallest or largest key is kept. Null
     counts as the empty text, and a null key loses to any other. Rows that repeat both key and text all count,
-    and exactly one of them is kept. Other columns are ignored, and an empty table gives no rows.
+    and exactly one of them is kept. A text of any length is compared whole, even one beyond `trie_bytes`. Other
+    columns are ignored, and an empty table gives no rows.
     """
+    # In each trie, the rows of one text take on the id of the first to arrive, which leads from a loser to the owner.
+    marks = dict.fromkeys(["local_group", "group"], F.col("id"))
     rows = _routed(docs, keep, key, text, content_hash).withColumns(
-        {"local_owner": F.col("id"), "keep_id": F.col("id"), "size": F.lit(1).cast("long"), "role": F.lit("kept")}
+        marks | {"size": F.lit(1).cast("long"), "role": F.lit("kept")}
     )
-    labelled = _through_tries(rows, _label_locally, _label_globally, trie_bytes)
-    staged = Scratch(docs.sparkSession, "copies").stage(labelled.drop("length", "rank", "content"))
-    owners = staged.where(F.col("role") != "folded")
-    outcomes = owners.select("hash", "local_owner", "keep_id", "size").dropDuplicates(["hash", "local_owner"])
-    folded = staged.where(F.col("role") == "folded").drop("keep_id", "size")
-    return owners.unionByName(attach(folded, outcomes, ["hash", "local_owner"])).select(
+    labelled = _through_tries(rows, trie_bytes, labels=True)
+    staged, role = Scratch(docs.sparkSession, "copies").stage(labelled.drop("length", "rank", "content")), F.col("role")
+    kept = staged.where(role == "kept").withColumn("keep_id", F.col("id"))
+
+    def following(owners: DataFrame, losers: str, group: str) -> DataFrame:
+        shared = ["hash", group]
+        outcomes = owners.where(F.col("size") > 1).select(*shared, "keep_id", "size").dropDuplicates(shared)
+        return attach(staged.where(role == losers).drop("size"), outcomes, shared)
+
+    owners = kept.unionByName(following(kept, "outranked", "group"))
+    return owners.unionByName(following(owners, "folded", "local_group")).select(
         F.col("id").alias(key),
         "keep_id",
         F.col("size").alias("group_size"),
-        (F.col("role") == "kept").alias("kept"),
+        (role == "kept").alias("kept"),
         F.col("hash").alias("content_hash"),
     )
 
@@ -77,7 +86,7 @@ def drop_exact_duplicates(
     others = {name: f"column_{i}" for i, name in enumerate(docs.columns) if name != text}
     payload = F.struct(named(text).isNull().alias("no_text"), *(named(name).alias(to) for name, to in others.items()))
     rows = _routed(docs, keep, key, text, sha256, payload)
-    owners = _through_tries(rows, _owner_only, _owner_only, trie_bytes)
+    owners = _through_tries(rows, trie_bytes, labels=False)
     restored = F.when(~F.col("payload.no_text"), F.col("content").cast("string"))
     return owners.select(
         *((F.col("payload")[others[name]] if name in others else restored).alias(name) for name in docs.columns)
@@ -106,64 +115,44 @@ def _routed(
     )
 
 
-Outcome = Callable[[Terminal], Iterable[dict]]
-
-
-def _through_tries(rows: DataFrame, local_outcome: Outcome, final_outcome: Outcome, trie_bytes: int) -> DataFrame:
+def _through_tries(rows: DataFrame, trie_bytes: int, labels: bool) -> DataFrame:
+    """The owner of each text or, with `labels`, all rows without their texts."""
     schema = rows.schema.toNullable()
-    fold = partial(_fold, schema=to_arrow_schema(schema), budget=trie_bytes)
-    local = rows.mapInArrow(partial(fold, outcome=local_outcome, is_sorted=False), schema)
+    fold = partial(_fold, schema=to_arrow_schema(schema), budget=trie_bytes, labels=labels)
+    local = rows.mapInArrow(partial(fold, is_sorted=False), schema)
     # Rows that are folded already have no text left to compare, and are dealt out evenly.
     spread = F.when(F.col("content").isNull(), F.xxhash64("id", F.spark_partition_id()))
     dealt = local.withColumn("spread", spread).repartition("length", "hash", "spread").drop("spread")
     in_order = dealt.sortWithinPartitions("length", "hash")
-    return in_order.mapInArrow(partial(fold, outcome=final_outcome, is_sorted=True), schema)
+    return in_order.mapInArrow(partial(fold, is_sorted=True), schema)
 
 
 def _fold(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, budget: int, outcome: Outcome, is_sorted: bool
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, budget: int, labels: bool, is_sorted: bool
 ) -> Iterator[pa.RecordBatch]:
     steps = (batch.slice(start, _STEP_ROWS) for batch in batches for start in range(0, len(batch), _STEP_ROWS))
     rows = (row for step in steps for row in step.to_pylist())
-    for results in batched(_outcomes(rows, budget, outcome, is_sorted), _STEP_ROWS):
+    for results in batched(_outcomes(rows, budget, labels, is_sorted), _STEP_ROWS):
         yield pa.RecordBatch.from_pylist(list(results), schema)
 
 
-def _outcomes(rows: Iterator[dict], budget: int, outcome: Outcome, is_sorted: bool) -> Iterator[dict]:
+def _outcomes(rows: Iterator[dict], budget: int, labels: bool, is_sorted: bool) -> Iterator[dict]:
     trie, held = RadixTrie(), 0
+    group, role = ("group", "outranked") if is_sorted else ("local_group", "folded")
+    settled = {"content": None} if labels and is_sorted else {}
     for row in rows:
         if row["content"] is None:
             yield row
             continue
         subtree = row["length"].to_bytes(4) + row["hash"].encode()
         if held > budget:
-            for terminal in trie.spill(keep=subtree if is_sorted else None):
-                yield from outcome(terminal)
+            yield from (terminal.owner | settled for terminal in trie.spill(keep=subtree if is_sorted else None))
             held = 0
-        loser = trie.insert(subtree + row["content"], row["rank"], row)
+        owner, loser = trie.insert(subtree + row["content"], row["rank"], row)
         if loser is None:
-            held += row["length"]
-        else:
-            loser["content"] = None
-        held += _ROW_BYTES
-    for terminal in trie.spill():
-        yield from outcome(terminal)
-
-
-def _owner_only(terminal: Terminal) -> Iterator[dict]:
-    yield terminal.owner
-
-
-def _label_locally(terminal: Terminal) -> Iterator[dict]:
-    """The owner goes on with its text and the number of rows it stands for; the others only point at it."""
-    yield terminal.owner | {"size": 1 + len(terminal.others)}
-    for row in terminal.others:
-        yield row | {"local_owner": terminal.owner["id"], "role": "folded"}
-
-
-def _label_globally(terminal: Terminal) -> Iterator[dict]:
-    size = terminal.owner["size"] + sum(row["size"] for row in terminal.others)
-    outcome = {"keep_id": terminal.owner["id"], "size": size, "content": None}
-    yield terminal.owner | outcome
-    for row in terminal.others:
-        yield row | outcome | {"role": "outranked"}
+            held += row["length"] + _ROW_BYTES
+        elif labels:
+            row[group] = (loser if owner is row else owner)[group]
+            owner["size"] += loser["size"]
+            yield loser | {"content": None, "role": role}
+    yield from (terminal.owner | settled for terminal in trie.spill())

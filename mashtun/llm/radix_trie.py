@@ -7,11 +7,11 @@ from typing import Any
 
 @dataclass(slots=True)
 class Terminal:
-    """The end of one distinct key: the smallest rank that reached it with its item, and all the other items."""
+    """The end of one distinct key: the smallest rank that reached it with its item, and how many items did."""
 
     rank: Any
     owner: Any
-    others: list = field(default_factory=list)
+    count: int = 1
 
 
 @dataclass(slots=True)
@@ -27,17 +27,17 @@ class RadixTrie:
     def __init__(self) -> None:
         self._root = _Node(b"")
 
-    def insert(self, key: bytes, rank: Any, item: Any) -> Any:
-        """File an item under its key. If the key is not new, return the item that now does not own it."""
+    def insert(self, key: bytes, rank: Any, item: Any) -> tuple[Any, Any]:
+        """File an item under its key. Returns the key's owner and, if the key is not new, the item that is let go."""
         node = self._reach(key)
         if node.terminal is None:
             node.terminal = Terminal(rank, item)
-            return None
+            return item, None
         terminal = node.terminal
         if rank < terminal.rank:
             terminal.rank, terminal.owner, item = rank, item, terminal.owner
-        terminal.others.append(item)
-        return item
+        terminal.count += 1
+        return terminal.owner, item
 
     def spill(self, keep: bytes | None = None) -> Iterator[Terminal]:
         """Detach every subtree but the one whose keys begin with `keep`, and yield the terminals that go."""

@@ -1,9 +1,11 @@
+import tracemalloc
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from mashtun.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups
+from mashtun.llm.exact_dedup import _outcomes, drop_exact_duplicates, exact_duplicate_groups
 from mashtun.llm.radix_trie import RadixTrie
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, plan_of, random_texts, table, with_clashing_columns
 from tests.support import bag
@@ -20,7 +22,7 @@ def test_the_trie_keeps_the_smallest_rank_per_key_and_spills_all_but_one_subtree
         expected.setdefault(key, []).append(rank)
     spilled, stayed = list(trie.spill(keep)), list(trie.spill())
     assert {end.owner for end in stayed} == {key for key in expected if key.startswith(keep)}
-    found = sorted((end.owner, end.rank, 1 + len(end.others)) for end in spilled + stayed)
+    found = sorted((end.owner, end.rank, end.count) for end in spilled + stayed)
     assert found == sorted((key, min(ranks), len(ranks)) for key, ranks in expected.items())
     assert list(trie.spill()) == []
 
@@ -54,3 +56,13 @@ def test_one_whole_row_stays_for_each_text(spark):
 def test_dropping_copies_takes_one_shuffle_and_no_join(spark):
     plan = plan_of(drop_exact_duplicates(documents(spark, ["a"])))
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_any_number_of_local_owners_of_one_text_stays_within_the_budget():
+    shared = {"length": 1, "hash": "h", "content": b"x", "size": 2, "role": "kept"}
+    owners = (shared | {"id": number, "group": number, "rank": [-number]} for number in range(200_000))
+    tracemalloc.start()
+    (kept,) = (row for row in _outcomes(owners, 1 << 20, labels=True, is_sorted=True) if row["role"] == "kept")
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (kept["id"], kept["size"]) == (199_999, 400_000) and peak < 1 << 20
