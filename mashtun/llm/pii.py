@@ -31,6 +31,9 @@ class Bootstrap:
     Its confidence in a kind is the summed confidence of its distinct instances of that kind, divided by the number
     of all that have a kind, plus `unknown_weight` for each that has none, plus `doubt`. An instance takes the kind
     of its best pattern at or above `min_confidence`, and counts as evidence in the next of `iterations`.
+
+    By default a pattern is thus believed only while its known instances outnumber the unknown ones by twelve; beyond
+    that it finds none of them. Lower `unknown_weight` where the seeds are a small part of what is to be found.
     """
 
     min_confidence: float = 0.8
@@ -52,29 +55,30 @@ def find_personal_data(
     A span has `kind`, `start` and exclusive `end` in code points, and spans are sorted by start and kind. `seeds`
     may list further known identifiers, of any `kind`, by `value`. To `redact`, name the text among the `columns`.
 
-    Null counts as the empty text. Repeated rows each get a result, and copies lend a pattern no more weight.
-    Equally confident kinds are decided by name. Other columns are ignored, and an empty table gives no rows.
+    Null counts as the empty text, and a text of any length is searched whole. Repeated rows each get a result, and
+    copies lend a pattern no more weight. Equally confident kinds are decided by name. Other columns are ignored, and
+    an empty table gives no rows.
     """
-    scratch, content = Scratch(docs.sparkSession, "personal-data"), F.col("content")
+    content, span = F.col("content"), F.struct("kind", "start", "end")
     kept = F.struct(*(named(name).alias(f"column_{i}") for i, name in enumerate(columns)), F.lit(0).alias("none"))
-    scanned = scratch.stage(
-        docs.select(kept.alias("kept"), whole_text(text).alias("content")).select(
-            F.monotonically_increasing_id().alias("row"),
-            "kept",
-            rule_spans(content).alias("rule_spans"),
-            _mentions(content, settings.min_chars).alias("mentions"),
+    # The identifiers and their contexts are removed with this folder. Only places and kinds outlast it.
+    with Scratch(docs.sparkSession, "personal-data") as scratch:
+        scanned = scratch.stage(
+            docs.select(kept.alias("kept"), whole_text(text).alias("content")).select(
+                F.monotonically_increasing_id().alias("row"),
+                "kept",
+                rule_spans(content).alias("rule_spans"),
+                _mentions(content, settings.min_chars).alias("mentions"),
+            )
         )
-    )
-    mentions = scanned.select("row", F.inline("mentions"))
-    learnt = _learnt_identifiers(mentions, seeds, settings, scratch)
-    span = F.struct("kind", "start", "end")
-    added = attach(mentions.select("row", "value", "start", "end"), learnt, ["value"]).groupBy("row")
-    found = scanned.join(added.agg(F.collect_list(span).alias("added")), "row", "left")
-    return found.select(
-        *(F.col("kept")[f"column_{i}"].alias(name) for i, name in enumerate(columns)),
-        "rule_spans",
-        in_order(F.concat("rule_spans", F.coalesce("added", F.array().cast(SPANS)))).alias("spans"),
-    )
+        mentions = scanned.select("row", F.inline("mentions"))
+        learnt = _learnt_identifiers(mentions, seeds, settings, scratch)
+        added = attach(mentions.select("row", "value", "start", "end"), learnt, ["value"]).groupBy("row")
+        found = scanned.join(added.agg(F.collect_list(span).alias("added")), "row", "left")
+        spans = in_order(F.concat("rule_spans", F.coalesce("added", F.array().cast(SPANS))))
+        result = Scratch(docs.sparkSession, "spans").stage(found.select("kept", "rule_spans", spans.alias("spans")))
+    carried = (F.col("kept")[f"column_{i}"].alias(name) for i, name in enumerate(columns))
+    return result.select(*carried, "rule_spans", "spans")
 
 
 def redact(text: Column, spans: Column) -> Column:

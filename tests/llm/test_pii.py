@@ -1,7 +1,9 @@
 """Personal data. Every address, number and code here is made up."""
 
+import hashlib
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from mashtun.llm.pii import Bootstrap, find_personal_data, redact
@@ -88,4 +90,14 @@ def test_the_sample_keeps_its_rule_spans_and_its_clean_documents(spark, sample_d
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
     written = lambda text: ",".join(":".join(map(str, span)) for span in plain_spans(text))
     expected = {row["doc_id"]: written(row["text"]) for row in read_rows(sample_dir, "documents")}
-    assert {row.doc_id: row.spans for row in result.collect()} == expected
+    rows = result.collect()
+    assert {row.doc_id: row.spans for row in rows} == expected
+    for row in rows:
+        assert [row[f"n_{kind}"] for kind in KINDS] == [expected[row.doc_id].count(kind) for kind in KINDS]
+        assert row.base_sha256 == hashlib.sha256(expected[row.doc_id].encode()).hexdigest()
+
+
+def test_no_identifier_is_left_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("mashtun.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    assert find_personal_data(documents(spark, ["Write to kim@b.example today."])).first().spans
+    assert not any("kim@" in str(pq.read_table(path).to_pylist()) for path in tmp_path.rglob("*.parquet"))
