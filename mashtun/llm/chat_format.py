@@ -62,7 +62,7 @@ def format_conversations(
     key: str = "conv_id",
     record: str = "record",
 ) -> DataFrame:
-    """One row per `key`: the `formatted` text, its `loss_spans` in code points, and `n_unmapped` records.
+    """One row per `key`: the `formatted` text, its `loss_spans` in code points, and `n_unmapped` records or parts.
 
     Records are read by `canonical_turns`. Turns follow the order of their records, null last, then their position,
     role and text. The spans cover the texts of the trained roles, without markers. Null roles and texts are empty,
@@ -80,7 +80,7 @@ def format_conversations(
     return conversations.agg(
         F.array_join(F.sort_array(segments)["segment"], "").alias("formatted"),
         F.sort_array(spans).alias("loss_spans"),
-        F.count_if(F.col("layout").isNull()).alias("n_unmapped"),
+        F.count_if(F.col("position").isNull()).alias("n_unmapped"),
     )
 
 

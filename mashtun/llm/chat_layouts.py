@@ -33,7 +33,11 @@ class Turn:
 
 @dataclass(frozen=True)
 class Messages:
-    """One turn for each element of the list at `within`, or for the record itself, with the role in a field."""
+    """One turn for each element of the list at `within`, or for the record itself, with the role in a field.
+
+    A text may be a list of parts, each a string or an object with a `text`, which are joined by line breaks. A null
+    stands for each part that is neither, such as an image, and for each element that has neither role nor text.
+    """
 
     role: str
     text: str
@@ -42,12 +46,20 @@ class Messages:
 
     def read(self, record: Column) -> Column:
         messages = F.array(record) if self.within is None else _elements(_at(record, self.within, "variant"))
-        return F.transform(messages, self._turn)
+        return F.flatten(F.transform(messages, self._turns))
 
-    def _turn(self, message: Column) -> Column:
+    def _turns(self, message: Column) -> Column:
         role = _text_at(message, self.role)
         canonical = F.coalesce(*(F.when(role == old, new) for old, new in self.renamed.items()), role)
-        return F.struct(canonical.alias("role"), _text_at(message, self.text).alias("text"))
+
+        def with_parts(parts: Column) -> Column:
+            text = F.coalesce(F.array_join(parts, "\n"), _text_at(message, self.text))
+            is_mapped = F.lit(self.within is None) | role.isNotNull() | text.isNotNull()
+            turn = F.when(is_mapped, F.struct(canonical.alias("role"), text.alias("text")))
+            others = F.coalesce(F.array_size(F.filter(parts, F.isnull)), F.lit(0))
+            return F.concat(F.array(turn), F.array_repeat(F.lit(None), others))
+
+        return evaluate_once(F.transform(_at(message, self.text, "array<variant>"), _text_of_part), with_parts)
 
 
 @dataclass(frozen=True)
@@ -101,7 +113,8 @@ def canonical_turns(
     A record is a variant or JSON text. Its fingerprint hashes all its field paths, as deep as any layout looks.
     Its layout is the first whose paths hash like its own, leaving aside fields that the layout does not name; one
     whose fields are filled goes before one whose fields are null. A null role or text becomes the empty string.
-    A record that is null, broken or of no layout gives one row without layout, position, role and text.
+    A record that is null, broken or of no layout gives one row without layout, position, role and text. An
+    element or part that its layout cannot map gives one without the last three.
     """
     kind = records.schema[record].dataType
     if not isinstance(kind, StringType | VariantType):
@@ -133,10 +146,10 @@ def canonical_turns(
         by_layout(orders).cast("long").alias("order"),
         F.posexplode_outer(by_layout(turns)).alias("position", "turn"),
     )
-    said = lambda name: F.when(F.col("position").isNotNull(), F.coalesce(F.col("turn")[name], F.lit(""))).alias(name)
-    return exploded.select(
-        F.col("key").alias(key), "fingerprint", "layout", "order", "position", said("role"), said("text")
-    )
+    is_turn = F.col("turn").isNotNull()
+    said = (F.when(is_turn, F.coalesce(F.col("turn")[name], F.lit(""))).alias(name) for name in ("role", "text"))
+    position = F.when(is_turn, F.col("position")).alias("position")
+    return exploded.select(F.col("key").alias(key), "fingerprint", "layout", "order", position, *said)
 
 
 def _layout_of(paths: Column, layouts: Sequence[Layout]) -> Column:
@@ -178,3 +191,7 @@ def _at(value: Column, path: str, kind: str) -> Column:
 
 def _text_at(value: Column, path: str) -> Column:
     return _at(value, path, "string")
+
+
+def _text_of_part(part: Column) -> Column:
+    return F.when(F.schema_of_variant(part) == "STRING", part.cast("string")).otherwise(_text_at(part, "text"))

@@ -41,6 +41,13 @@ def test_every_layout_gives_canonical_turns(spark):
     assert [(row["turns"], row["n_unmapped"]) for row in rows] == [(turns, int(not turns)) for _, turns in cases]
 
 
+def test_lists_of_parts_become_text_and_what_cannot_be_mapped_is_counted(spark):
+    parts = [{"type": "text", "text": "Look"}, {"type": "image", "url": "x"}, "here"]
+    messages = [{"role": "user", "content": parts}, {"from": "x", "value": "?"}, {"role": "assistant", "content": "A"}]
+    (row,) = read_back(format_conversations(records(spark, [{"messages": messages}])))
+    assert (row["turns"], row["n_unmapped"], row["loss"]) == ([("user", "Look\nhere"), ("assistant", "A")], 2, "A")
+
+
 def test_fingerprints_depend_on_field_paths_alone_and_new_layouts_can_be_declared(spark):
     contents = [{"a": {"b": {"c": "Q"}}, "d": "A"}, {"d": 1, "a": {"b": {"c": 2}}}, {"a": {"b": {"e": "Q"}}, "d": "A"}]
     nested = Layout("nested", ("a.b.c", "d"), (Turn("user", ("a.b.c",)), Turn("assistant", ("d",))))
