@@ -120,9 +120,13 @@ def _scanned(
     findings = unused_name(docs, "findings")
     docs = docs.withColumn(findings, F.lit(None).cast(_FINDINGS))
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text("text").alias("text"))
+    copy = Scratch(docs.sparkSession, "contamination")
     for number, part in enumerate(_parts(items.distinct(), broadcast_bytes)):
         if number > 0:
-            docs = Scratch(docs.sparkSession, "contamination").stage(docs)
+            # Each copy of the corpus is removed once the next has been made from it.
+            with copy:
+                copy = Scratch(docs.sparkSession, "contamination")
+                docs = copy.stage(docs)
         index = docs.sparkSession.sparkContext.broadcast(tuple(_index(part.toArrow(), window_words)))
         docs = docs.withColumn(findings, _findings(index, whole_text(text), F.col(findings)))
     return docs, findings
