@@ -1,7 +1,8 @@
 """From raw documents to token ids: judge quality, drop exact and near copies, drop benchmark leaks, encode.
 
 Each stage takes (spark, docs, sf_dir). `sf_dir` is the folder of input tables, for `labels` and `benchmark`. All
-stages but the last return the rows of `docs` that stay, unchanged.
+stages but the last return the rows of `docs` that stay, unchanged and with all their columns, whatever their names.
+Every stage reads texts of any length whole, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +20,45 @@ from mashtun.sources.tables import load_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier scores below 0.7. With no label to learn from, everything stays."""
+    """Drop what the classifier scores below 0.7. With no label to learn from, everything stays.
+
+    Null is scored as the empty text and a long text whole. Repeated rows stay or go together, with all their columns.
+    """
     return drop_rejected(docs, quality_model(docs, sf_dir), threshold=0.7)
 
 
 def keep_one_per_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the row with the largest id. Null counts as the empty text."""
+    """Of identical texts, keep the row with the largest id, and all its columns.
+
+    Null counts as the empty text, and long texts are compared whole. Of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs, keep="largest")
 
 
 def keep_one_per_near_copy_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts whose fingerprints are linked by steps of up to three bits, keep the row with the smallest id."""
+    """Of texts whose fingerprints are linked by steps of up to three bits, keep the row with the smallest id.
+
+    Null and empty texts have the fingerprint 0, and a long text counts whole. Of repeated rows one stays, with all
+    its columns.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that has ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop every document that has ten consecutive words of a benchmark item, or all of a shorter one.
+
+    A null or empty text stays, and a long one is searched whole. Repeated rows stay or go together, with all their
+    columns.
+    """
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, and whether they decode to its text. Null counts as the empty text."""
+    """The token ids of each document, and whether they decode to its text.
+
+    Null counts as the empty text, and a long one is encoded whole. Repeated rows each get a result, and other columns
+    are left behind.
+    """
     return round_trip(docs.select("doc_id", "text"), multilingual_codec()).select(
         "doc_id",
         "ids",
