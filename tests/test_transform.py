@@ -57,7 +57,8 @@ def test_two_days_from_files_to_the_gate(spark, lake):
     land(spark, lake, SECOND_DAY, date=2)
     counts = transform.build_silver_and_gold(spark, lake)
     assert (counts, counts.duplicates_removed) == (SilverCounts(16, 10, 9), 1)
-    notes = read_silver(spark, lake.silver).select("id", schemas.other_values()["note"].cast("string")).dropna()
+    note = schemas.other_values()["note"].cast("string").alias("note")
+    notes = read_silver(spark, lake.silver).select("id", note).dropna()
     assert bag(notes) == bag([("1", "newest"), ("2", "outlives its invalid update")])
     assert bag(read_gold(spark, lake.gold)) == bag(
         [
