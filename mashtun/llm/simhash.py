@@ -61,7 +61,8 @@ def near_duplicate_groups(
 
     Rows are linked if their fingerprints differ in at most `radius` bits. Null and empty texts have fingerprint
     0 and are linked like any other. Repeated rows each get a result, and sharing a key is no link. A group whose
-    keys are all null has a null id. Other columns are ignored, and an empty table gives no rows.
+    keys are all null has a null id. A text of any length is read whole. Other columns are ignored, and an empty
+    table gives no rows.
     """
     scratch = Scratch(docs.sparkSession, "near-copies")
     prints = scratch.stage(docs.select(named(key).alias("id"), fingerprint(named(text), shingle_words).alias("print")))
@@ -82,12 +83,21 @@ def drop_near_duplicates(
     identity = F.struct(
         named(key).isNull().alias("no_id"), named(key).alias("id"), F.xxhash64(named(text)).alias("hash")
     )
-    prints = docs.select(identity.alias("row"), fingerprint(named(text), shingle_words).alias("print"))
-    groups = _groups(prints.groupBy("print").agg(F.min("row").alias("first")), radius, BUCKET_SIZE, scratch)
-    staying = groups.select(F.col("first").alias(row)).distinct()
-    # With keys of one type, the join can use the partitions in which repeated rows were folded.
-    unique = docs.withColumn(row, identity.cast(staying.schema[row].dataType)).dropDuplicates([row])
-    return unique.join(staying, row, "left_semi").drop(row)
+    with Scratch(docs.sparkSession, "prints") as working:
+        printed = docs.select(identity.alias("row"), fingerprint(named(text), shingle_words).alias("print"))
+        prints = working.stage(printed.groupBy("row", "print").count())
+        groups = _groups(prints.groupBy("print").agg(F.min("row").alias("first")), radius, BUCKET_SIZE, working)
+        judged = attach(prints, groups, ["print"]).withColumn("stays", F.col("row") == F.col("first"))
+        # Only the rows that go or repeat are named. While those are few, Spark leaves the texts where they lie.
+        exceptions, found = scratch.stage_and_measure(
+            judged.where(~F.col("stays") | (F.col("count") > 1)).select(F.col("row").alias(row), "stays"),
+            F.count_if("stays").alias("repeated"),
+        )
+    keyed = docs.withColumn(row, identity.cast(exceptions.schema[row].dataType))
+    kept = keyed.join(exceptions, row, "left_anti")
+    if found["repeated"]:
+        kept = kept.union(keyed.join(exceptions.where("stays"), row, "left_semi").dropDuplicates([row]))
+    return kept.drop(row)
 
 
 def covering_masks(agreed: int, radius: int) -> list[int]:
