@@ -28,8 +28,9 @@ def erase_listings(ids: DataFrame, lake: Lake) -> DataFrame:
 
     That includes compacted copies, retracted runs and the earlier states of silver. All other records keep their
     text and their order, and a page file, load or folder without such an id is not rewritten. Corrupt page files may
-    still hold one; they are left as they are, and their `path` and `written_at` are returned. The shared checkpoint
-    folder is not part of the lake, and a feed that goes on listing an id brings it in again.
+    still hold one; they are left as they are, and their `path` and `written_at` are returned. Tables outside the
+    lake, such as releases, a quarantine or the shared checkpoint folder, are not touched, and a feed that goes on
+    listing an id brings it in again.
 
     An erasure that was cut short is finished by starting it again, which has to happen before any other job.
     Once it is finished, starting it again changes nothing.
