@@ -2,7 +2,6 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mashtun.errors import EmptySilverError, QualityGateError
