@@ -92,10 +92,10 @@ def _flattened(text: str) -> str:
         if token in ("[", "{"):
             levels.append([])
         levels[-1].append(token)
-        if token in ("]", "}") and levels[1:]:
+        if token in ("]", "}") and len(levels) > 1:
             closed = "".join(levels.pop())
             _parse(closed)
-            levels[-1].append("[]" if levels[2:] else closed)
+            levels[-1].append("[]" if len(levels) > 2 else closed)
     return "".join(levels[0]) if len(levels) == 1 else ""
 
 
