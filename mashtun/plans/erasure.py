@@ -126,17 +126,25 @@ def _holds_any(ids: DataFrame, folder: str) -> bool:
 
 
 def _erase_from_table(ids: DataFrame, folder: str, lake: Lake) -> None:
-    rows = _with_ids(ids.sparkSession, folder)
-    kept = rows.join(ids.toDF("_id"), "_id", "left_anti").select(*map(as_column, rows.columns[:-1]))
-    is_partitioned = filesystem.has_partitions(ids.sparkSession, folder, LOCATION)
-    _replace(kept, folder, lake, "parquet", [LOCATION] if is_partitioned else [])
+    """Of a table that is filed by location, only the locations that hold any of the ids are rewritten."""
+    rows, erased, locations = _with_ids(ids.sparkSession, folder), ids.toDF("_id"), []
+    if filesystem.has_partitions(ids.sparkSession, folder, LOCATION):
+        locations = _locations_of(rows.join(erased, "_id", "left_semi"))
+        rows = rows.where(F.col(LOCATION).isin(locations))
+    kept = rows.join(erased, "_id", "left_anti").select(*map(as_column, rows.columns[:-1]))
+    _replace(kept, folder, lake, "parquet", locations)
 
 
-def _replace(rows: DataFrame, folder: str, lake: Lake, file_format: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a folder by rows that are read from it. Until that is done, a note in the lake names a copy of them."""
+def _locations_of(rows: DataFrame) -> list[str]:
+    """They are no more than one manifest of silver lists."""
+    return rows.agg(F.collect_set(LOCATION)).first()[0]
+
+
+def _replace(rows: DataFrame, folder: str, lake: Lake, file_format: str, locations: Sequence[str] = ()) -> None:
+    """Replace a folder, or some of its locations, by rows read from it. Meanwhile a note names a copy of them."""
     spark, copy = rows.sparkSession, Scratch(rows.sparkSession, "cleaned")
     rows.write.parquet(copy.path("rows"))
-    note = {"copy": copy.path("rows"), "folder": folder, "format": file_format, "partition_by": partition_by}
+    note = {"copy": copy.path("rows"), "folder": folder, "format": file_format, "locations": locations}
     filesystem.write_note(spark, _replacement_note(lake), json.dumps(note))
     _finish_replacement(spark, lake)
     copy.discard()
@@ -151,8 +159,13 @@ def _finish_replacement(spark: SparkSession, lake: Lake) -> None:
     rows = tables.read_table(spark, note["copy"])
     if note["format"] == "text":
         bronze.replace_load(rows, note["folder"])
+    elif note["locations"]:
+        tables.replace_partitions(rows, note["folder"], [LOCATION])
+        for emptied in set(note["locations"]).difference(_locations_of(rows)):
+            folder = filesystem.partition_folder(note["folder"], LOCATION, emptied)
+            tables.replace_table(rows.drop(LOCATION).limit(0), folder)
     else:
-        tables.replace_table(rows, note["folder"], note["partition_by"])
+        tables.replace_table(rows, note["folder"])
     filesystem.write_note(spark, _replacement_note(lake), "")
 
 

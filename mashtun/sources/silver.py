@@ -182,9 +182,11 @@ class SilverTable(ManifestTable):
             self.commit(self._rewritten(self._filed_rows(self.schema, names), names))
 
     def rewrite_without(self, ids: DataFrame) -> None:
-        """Move the table to new parts that hold no trace of some ids."""
-        rows = self._filed_rows(self.schema, None).join(ids, "id", "left_anti")
-        parts = self._rewritten(rows, self.locations("rows"))
+        """Leave no trace of some ids in any live file. Locations that have neither them nor deltas stay as they are."""
+        named = self._filed_rows(self.schema, None).join(ids, "id", "left_semi")
+        parts = {}
+        if names := self.locations("deltas").union(named.agg(_names_written()).first().locations):
+            parts = self._rewritten(self._filed_rows(self.schema, names).join(ids, "id", "left_anti"), names)
         if self.parts("versions"):
             parts["versions"] = self.appended([], self.versions().join(ids, "id", "left_anti"), ["id"])
         self.commit(parts)

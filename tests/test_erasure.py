@@ -11,7 +11,7 @@ from mashtun import cli
 from mashtun.fields import SOURCE_FIELDS, VERSION
 from mashtun.plans import housekeeping, transform
 from mashtun.plans.erasure import erase_listings
-from mashtun.plans.incremental import merge_new_files
+from mashtun.plans.incremental import merge_new_files, merge_raw_records
 from mashtun.plans.ingest import ingest
 from mashtun.sources import bronze, tables
 from mashtun.sources.gold import read_gold
@@ -19,7 +19,7 @@ from mashtun.sources.page_files import restore_page_files
 from mashtun.sources.paged import RecordedSource
 from mashtun.sources.retracted import set_aside
 from mashtun.sources.silver import read_silver
-from tests.support import bag, data_files, day, dicts, listing, page_file, response, run, table
+from tests.support import bag, data_files, day, dicts, landed, listing, live_files, page_file, response, run, table
 
 GONE = listing("to-be-erased", name="Forget Me", state="Ohio")
 
@@ -70,7 +70,7 @@ def test_no_file_of_the_lake_keeps_an_erased_record_and_no_other_record_changes(
 
 
 def test_corrupt_files_are_reported_and_a_replacement_that_failed_is_finished(spark, lake, monkeypatch):
-    def lose_the_folder(rows, folder, partition_by, write=tables.replace_table):
+    def lose_the_folder(rows, folder, write=tables.replace_table):
         write(rows.limit(0), folder)
         raise OSError("made-up failure")
 
@@ -85,3 +85,18 @@ def test_corrupt_files_are_reported_and_a_replacement_that_failed_is_finished(sp
     assert bag(erase_listings(ids, lake)) == bag([("cut.json", day(2))])
     assert records_in_order(spark, lake) == [json.dumps(listing("a")), None]
     assert [name[:3] for name in traces(lake)] == ["cut"]
+
+
+@pytest.mark.parametrize("moved", [False, True])
+def test_only_the_locations_that_have_held_an_erased_id_are_rewritten(spark, lake, moved):
+    others = [listing(str(number), state=("Texas", "Zone=3/Süd", "Utah")[number % 3]) for number in range(60)]
+    transform.build_silver(landed(spark, 1, GONE | {"state": "Zone=3/Süd"}, *others), lake.silver)
+    before = live_files(spark, lake.silver)
+    if moved:
+        merge_raw_records(landed(spark, 2, GONE | {"state": "Utah"}), lake.silver)
+    erase_listings(table(spark, "silver_stored", [GONE]), lake)
+    same_files = before.items() & live_files(spark, lake.silver).items()
+    untouched = {name.split("/")[0].split("_")[-1] for name, _ in same_files}
+    assert untouched == ({"Texas"} if moved else {"Texas", "Utah"}) and traces(lake) == []
+    stored = read_silver(spark, lake.silver).select("id", "state")
+    assert bag(stored) == bag((row["id"], row["state"]) for row in others)
