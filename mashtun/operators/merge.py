@@ -118,8 +118,9 @@ def retraction_changes(ids: DataFrame, stored: DataFrame, restored: DataFrame, l
     """
     before, after = F.col("before"), F.col("after")
     action = F.when(before.eqNullSafe(after), "unchanged").when(after.isNull(), "removed")
-    both = ids.join(_packed(stored, SOURCE_FIELDS, "before"), "id", "left").join(
-        restored.select("id", _values(SOURCE_FIELDS).alias("after"), VERSION), "id", "left"
+    fields = [name for name in restored.columns if name != VERSION]
+    both = ids.join(_packed(stored, fields, "before"), "id", "left").join(
+        restored.select("id", _values(fields).alias("after"), VERSION), "id", "left"
     )
     return both.select(
         "id",

@@ -17,10 +17,11 @@ from mashtun.operators.cleaning import require_fields
 from mashtun.operators.joins import with_ids_in
 from mashtun.operators.merge import merged_rows, retraction_changes
 from mashtun.operators.pages import run_of
-from mashtun.operators.schemas import OTHER_FIELDS
+from mashtun.operators.schemas import OTHER_FIELDS, added_fields_of, silver_rows, tally_raw_records
 from mashtun.plans import transform
 from mashtun.sources import bronze, filesystem, tables
 from mashtun.sources.retracted import retracted_runs, set_aside, without_retracted
+from mashtun.sources.scratch import Scratch
 from mashtun.sources.silver import SilverTable
 
 
@@ -51,7 +52,11 @@ def retract_merged_run(records: DataFrame, baseline: DataFrame, lake: Lake, run_
 
 
 def retract_landed_run(spark: SparkSession, lake: Lake, run_ts: datetime) -> None:
-    """Retract any one run from a lake that is built from its bronze layer, by rebuilding without it.
+    """Retract any one run from a lake that is built from its bronze layer.
+
+    Only the ids whose newest version is the run's are worked out again, and only the locations in which they change
+    are rewritten; a run that later ones have superseded leaves silver alone. A silver that is missing, or was not made
+    from raw records, is rebuilt without the run.
 
     A time that names no run is refused, so that a wrong time or folder cannot empty silver.
     """
@@ -61,7 +66,11 @@ def retract_landed_run(spark: SparkSession, lake: Lake, run_ts: datetime) -> Non
     if records.where(F.unix_micros(run_of(records)) == epoch_micros(run_ts)).isEmpty():
         raise MashtunError(f"{lake.bronze} holds no run of {run_ts.isoformat()}")
     set_aside(records, lake.silver, run_ts)
-    transform.build_silver(records, lake.silver, allow_empty=True)
+    table = SilverTable(spark, lake.silver)
+    if table.exists and OTHER_FIELDS in table.schema.names:
+        _revert(table, without_retracted(records, lake.silver), run_ts)
+    else:
+        transform.build_silver(records, lake.silver, allow_empty=True)
     _finish(spark, lake, notes)
 
 
@@ -70,6 +79,18 @@ def stored_change_sets(spark: SparkSession, lake: Lake) -> list[str]:
     return filesystem.entries(spark, lake.state, "retractions/*/changes")
 
 
+def _revert(table: SilverTable, history: DataFrame, run_ts: datetime) -> None:
+    """Give each id that stands at a run's version its newest valid record of the raw `history`, or remove it."""
+    current = table.with_newest_versions(table.rows().select("id", VERSION))
+    owned = current.where(F.unix_micros(run_of(current)) == epoch_micros(run_ts)).select("id")
+    with Scratch(table.spark, "retraction") as scratch:
+        ids, figures = scratch.stage_and_measure(owned, F.count("*").alias("ids"))
+        if figures["ids"]:
+            survivors = scratch.stage(with_ids_in(tally_raw_records(history), ids))
+            restored = silver_rows(survivors, added_fields_of(table.schema))
+            table.apply(scratch.stage(retraction_changes(ids, with_ids_in(table.rows(), ids), restored, None)))
+
+
 def _finish(spark: SparkSession, lake: Lake, notes: str) -> None:
     transform.build_gold(spark, lake.silver, lake.gold)
     filesystem.write_note(spark, f"{notes}/done", "done")

@@ -7,12 +7,13 @@ from mashtun.errors import MashtunError
 from mashtun.operators.merge import merged_rows
 from mashtun.plans import incremental, transform
 from mashtun.plans.ingest import ingest
-from mashtun.plans.retraction import retract_merged_run
+from mashtun.plans.retraction import retract_landed_run, retract_merged_run
 from mashtun.sources import bronze, filesystem, silver
 from mashtun.sources.gold import read_gold
+from mashtun.sources.page_files import restore_page_files
 from mashtun.sources.paged import RecordedSource
 from mashtun.sources.retracted import set_aside
-from tests.support import bag, data_files, day, listing, live_files, record, response, run, table
+from tests.support import bag, data_files, day, landed, listing, live_files, page_file, record, response, run, table
 
 BASELINE = [listing("old"), listing("untouched")]
 RECORDS = [
@@ -118,3 +119,31 @@ def test_a_landed_run_is_retracted_from_the_command_line_and_stays_out_of_merges
     incremental.merge_raw_records(bronze.read_records(spark, lake.bronze), lake.silver)
     assert rows_of(spark, lake) == [("a", "Alpha", "Texas")]
     assert counts_of(spark, lake) == {"Texas": 1}
+
+
+def test_a_landed_run_costs_only_the_locations_that_it_still_decides(spark, lake, tmp_path):
+    steady = listing("steady", state="Iowa", tags=["a"], seats=3)
+    runs = {
+        1: [steady, listing("moved", state="Ohio", rating=4, owner="x")],
+        2: [listing("mended", name="Early", state="Maine")],
+        3: [steady, listing("moved", rating=1), listing("invented", state="Utah"), listing("mended", name="Wrong")],
+        4: [listing("mended", name="Right", state="Maine")],
+    }
+    for number, listings in runs.items():
+        file = page_file(f"{number}.json", day(number, hours=6), listings)
+        restore_page_files(table(spark, "bronze_files", [file]), lake.bronze)
+        if number % 2 == 0:
+            incremental.merge_new_files(spark, lake)
+    files, before = data_files(lake.silver), live_files(spark, lake.silver)
+    retract_landed_run(spark, lake, day(2))
+    assert data_files(lake.silver) == files
+
+    retract_landed_run(spark, lake, day(3))
+    other_runs = bronze.read_records(spark, lake.bronze).where("_version.path IN ('1.json', '4.json')")
+    transform.build_silver(other_runs, f"{tmp_path}/new")
+    assert bag(silver.read_silver(spark, lake.silver)) == bag(silver.read_silver(spark, f"{tmp_path}/new"))
+    assert counts_of(spark, lake) == {"Iowa": 1, "Ohio": 1, "Maine": 1}
+    untouched = before.items() & live_files(spark, lake.silver).items()
+    assert {Path(name).parent.name.split("_")[-1] for name, _ in untouched} == {"Iowa", "Maine"}
+    incremental.merge_raw_records(landed(spark, 1, listing("invented", name="Late")), lake.silver)
+    assert ("invented", "Late", "Texas") in rows_of(spark, lake)
