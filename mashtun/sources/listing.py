@@ -70,12 +70,17 @@ def reading_cost(counts: Column) -> Column:
     return total(F.when(counts, F.col("bytes") + _OPENING_BYTES))
 
 
-def with_contents(files: DataFrame, root: str, cost: int = 0) -> DataFrame:
-    """Listed files, or a stream of them, with their binary `content`. Only the names are shuffled."""
+def with_contents(files: DataFrame, root: str, cost: int = 0, skip_retired: bool = False) -> DataFrame:
+    """Listed files, or a stream of them, with their binary `content`. Only the names are shuffled.
+
+    A file that has gone since it was listed fails the job, unless `skip_retired` is set. A root that has gone always
+    does, as that is how a missing mount looks.
+    """
     spark = files.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, cost // _TASK_BYTES)
     schema = files.withColumn("content", F.lit(b"")).schema
-    return files.repartition(tasks, "file").mapInArrow(partial(_read, uri=arrow_uri(spark, root)), schema)
+    read = partial(_read, uri=arrow_uri(spark, root), skip_retired=skip_retired)
+    return files.repartition(tasks, "file").mapInArrow(read, schema)
 
 
 def write_files(uri: str, files: Iterable[tuple[str, bytes]]) -> None:
@@ -148,18 +153,24 @@ def _is_hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_")
 
 
-def _read(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _read(batches: Iterator[pa.RecordBatch], uri: str, skip_retired: bool) -> Iterator[pa.RecordBatch]:
     store, base = pyarrow.fs.FileSystem.from_uri(uri)
 
-    def content(name: str) -> bytes:
-        with store.open_input_file(f"{base}/{name}") as file:
-            return file.read()
+    def content(name: str) -> bytes | None:
+        try:
+            with store.open_input_file(f"{base}/{name}") as file:
+                return file.read()
+        except FileNotFoundError:
+            if skip_retired and store.get_file_info(base).type == pyarrow.fs.FileType.Directory:
+                return None
+            raise
 
     # Small files cost mostly waiting, so several are read at once.
     with ThreadPoolExecutor(_THREADS) as pool:
         for some in (some for batch in batches for some in _of_bounded_size(batch)):
-            contents = list(pool.map(content, some["file"].to_pylist()))
-            yield some.append_column("content", pa.array(contents, pa.binary()))
+            contents = pa.array(list(pool.map(content, some["file"].to_pylist())), pa.binary())
+            opened = some.append_column("content", contents)
+            yield opened.filter(contents.is_valid()) if contents.null_count else opened
 
 
 def _of_bounded_size(files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -79,11 +79,11 @@ def unescaped(name: Column) -> Column:
     return F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def open_page_files(files: DataFrame, root: str, cost: int | None = None) -> DataFrame:
+def open_page_files(files: DataFrame, root: str, cost: int | None = None, skip_retired: bool = False) -> DataFrame:
     """The `file`, `path`, `written_at` and `content` of described page files. A `cost` of 0 says that there is none."""
     if cost == 0:
         return empty_table(files.sparkSession, "file string, path string, written_at timestamp, content string")
-    opened = with_contents(files.select("file", "bytes", *FILE_KEY), root, cost or 0)
+    opened = with_contents(files.select("file", "bytes", *FILE_KEY), root, cost or 0, skip_retired)
     return opened.select("file", *FILE_KEY, F.col("content").cast("string").alias("content"))
 
 
@@ -100,9 +100,12 @@ def note_arrivals(spark: SparkSession, root: str, arrivals: str, max_bytes_per_b
 
 
 def stream_page_files(spark: SparkSession, root: str, arrivals: str) -> DataFrame:
-    """`read_page_files` as a stream of the files that `note_arrivals` finds. It remembers their lists, not them."""
+    """`read_page_files` as a stream of the files that `note_arrivals` finds. It remembers their lists, not them.
+
+    A file that was retired while it waited is passed over, or its batch would fail again at every restart.
+    """
     reader = file_stream(spark).schema(_LISTED_SCHEMA).option("maxFilesPerTrigger", _LISTS_PER_BATCH)
-    return open_page_files(reader.parquet(FileLedger(spark, arrivals).entries), root).drop("file")
+    return open_page_files(reader.parquet(FileLedger(spark, arrivals).entries), root, skip_retired=True).drop("file")
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

@@ -36,6 +36,17 @@ def test_a_scan_holds_no_list_of_page_files(spark, tmp_path):
     assert read_page_files(spark, str(tmp_path / "missing")).count() == 0
 
 
+def test_a_file_that_has_gone_is_skipped_only_on_request_and_a_missing_root_never(spark, tmp_path, scratch):
+    for name in ("stays", "goes"):
+        (tmp_path / name).write_text(name)
+    files, _ = file_listing.list_files(spark, str(tmp_path), scratch, F.lit(True))
+    (tmp_path / "goes").unlink()
+    assert bag(file_listing.with_contents(files, str(tmp_path), skip_retired=True).select("file")) == bag([["stays"]])
+    for root, skip in ((tmp_path, False), (tmp_path / "unmounted", True)):
+        with pytest.raises(Exception, match="FileNotFoundError"):
+            file_listing.with_contents(files, str(root), skip_retired=skip).collect()
+
+
 def test_the_gate_opens_each_bronze_file_once_and_counts_only_what_is_there(spark, lake, scratch):
     def deliver(name: str, content) -> None:
         restore_page_files(table(spark, "bronze_files", [page_file(name, day(1), content)]), lake.bronze)

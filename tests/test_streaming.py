@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from mashtun.fields import LOCATION
+from mashtun.plans.housekeeping import compact_bronze
 from mashtun.plans.transform import build_silver
 from mashtun.queries import inputs, records, streams
 from mashtun.sources import bronze, tables
 from mashtun.sources.gold import read_gold
-from mashtun.sources.page_files import restore_page_files
+from mashtun.sources.page_files import note_arrivals, restore_page_files
 from mashtun.sources.silver import read_silver
 from mashtun.streaming import batches, landing, layers, monitors
 from tests import fake_feed
@@ -215,6 +216,23 @@ def test_a_backlog_of_page_files_comes_in_batches_whose_names_the_stream_does_no
     assert len(sizes) > 1 and sum(sizes) == 80 and "entry=" in remembered and "page-" not in remembered
 
 
+def test_a_file_that_is_compacted_and_retired_while_it_waits_comes_from_its_copy(spark, lake):
+    def deliver(key: str) -> None:
+        file = page_file(f"ingested_at_20251001/{key}.json", day(1), [listing(key)])
+        restore_page_files(table(spark, "bronze_files", [file]), lake.bronze)
+
+    arrivals = f"{lake.state}/arrivals"
+    deliver("retired")
+    note_arrivals(spark, lake.bronze, arrivals)
+    compact_bronze(spark, lake.bronze)
+    (original,) = data_files(lake.bronze)
+    Path(lake.bronze, original).unlink()
+    deliver("later")
+    stream = bronze.stream_file_records(spark, lake.bronze, arrivals)
+    layers.start_silver_upserts(stream, lake.silver, lake.state).awaitTermination()
+    assert bag(read_silver(spark, lake.silver).select("id")) == bag([["retired"], ["later"]])
+
+
 def test_a_running_stream_learns_of_new_page_files_from_the_watcher(spark, lake):
     arrivals, seen = f"{lake.state}/arrivals", []
     stream = bronze.stream_file_records(spark, lake.bronze, arrivals).select("_version.path")
