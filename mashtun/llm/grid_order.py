@@ -66,6 +66,9 @@ class BlockJoin:
         bounds = bounds_of(pc.list_value_length(vectors).to_numpy())
         self._values = _rescaled(vectors, bounds).reshape(len(vectors), -1)
         self._units = self._values / np.linalg.norm(self._values, axis=1, keepdims=True)
+        self._rough_units = self._units.astype(np.float32)
+        # Single precision moves a cosine by less than one epsilon a component, in whatever order they are summed.
+        self._rough_threshold = threshold - (self._units.shape[1] + 2) * float(np.finfo(np.float32).eps)
         self._points, self._copies, self._threshold = points, copies, threshold
         self.links, self.roots, self.compared = np.zeros(len(vectors), np.int64), np.arange(len(vectors)), 0
 
@@ -89,8 +92,12 @@ class BlockJoin:
                 self._join(shorter, half)
 
     def _compare(self, some: slice, others: slice) -> None:
+        """Most pairs of intervals have no link at all, which single precision shows at a fraction of the cost."""
+        rough = self._rough_units[some] @ self._rough_units[others].T
+        self.compared += rough.size
+        if float(rough.max()) < self._rough_threshold:
+            return
         cosines = self._units[some] @ self._units[others].T
-        self.compared += cosines.size
         close = cosines >= self._threshold - _ROUNDING
         left, right = np.nonzero(np.triu(close, 1) if some == others else close)
         linked = cosines[left, right] >= self._threshold + _ROUNDING

@@ -98,3 +98,15 @@ def test_distant_intervals_of_a_block_are_never_compared():
     found.join(len(arc))
     assert found.links.tolist() == [np.count_nonzero(arc @ point >= 0.999) - 1 for point in arc]
     assert not found.roots.any() and found.compared < len(arc) ** 2 / 12
+
+
+@pytest.mark.parametrize("width", [2, 64, 3000])
+def test_single_precision_rules_out_no_pair_that_lies_a_hair_above_the_threshold(width):
+    rng = np.random.default_rng(width)
+    for excess in [1e-12, -1e-12] * 100:
+        one, across = np.linalg.qr(rng.normal(size=(width, 2))).Q.T
+        cosine = 0.98 + excess
+        pair = [one.tolist(), (cosine * one + math.sqrt(1 - cosine**2) * across).tolist()]
+        found = BlockJoin(pa.array(pair), np.zeros((2, 1)), np.ones(2, np.int64), 0.98)
+        found.join(1)
+        assert found.links.tolist() == [int(excess > 0)] * 2
