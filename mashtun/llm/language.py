@@ -30,8 +30,17 @@ from mashtun.llm.arrays import (
     sums,
     word_alphabet,
 )
+from mashtun.llm.blocked_lattice import BlockedWord
 from mashtun.llm.columns import named, whole_text, with_fields
-from mashtun.llm.lattice import PieceTrie, build_lattice, expected_uses, forward, independent_stretches, piece_trie
+from mashtun.llm.lattice import (
+    Lattice,
+    PieceTrie,
+    build_lattice,
+    expected_uses,
+    forward,
+    independent_stretches,
+    piece_trie,
+)
 from mashtun.llm.vocabularies import read_ranks
 from mashtun.sources.scratch import Scratch
 
@@ -41,6 +50,8 @@ MAX_MODEL_BYTES = 256 << 20
 
 _ALPHABET = word_alphabet((byte for byte in range(128) if not chr(byte).isalpha()), lower=True)
 _LATTICE_CELLS = 1 << 20
+# A longer stretch is summed in blocks, which gives the same sums in bounded memory.
+_SWEPT_BYTES = 1 << 12
 
 
 class Model(NamedTuple):
@@ -113,12 +124,26 @@ def log_likelihoods(words: pa.Array, model: Model) -> np.ndarray:
     """The log probability of each word, summed over all its spellings, in each language."""
     stretches, bounds = independent_stretches(words, model.trie)
     totals = np.zeros((len(stretches), len(model.languages)))
-    for some in balanced_slices(byte_lengths(stretches), _LATTICE_CELLS // max(len(model.languages), 4)):
-        lattice = build_lattice(stretches[some], model.trie)
+    batch_bytes = _LATTICE_CELLS // max(len(model.languages), 4)
+    for some, lattice in _short_lattices(stretches, model.trie, batch_bytes):
         totals[some] = forward(lattice, model.log_probabilities)[lattice.last]
+    for number, blocked in _long_lattices(stretches, model.trie, batch_bytes):
+        totals[number] = blocked.log_likelihood(model.log_probabilities)
     return sums(totals, bounds)
 
 
+def _short_lattices(stretches: pa.Array, trie: PieceTrie, batch_bytes: int) -> Iterator[tuple[np.ndarray, Lattice]]:
+    sizes = byte_lengths(stretches)
+    short = np.flatnonzero(sizes <= _SWEPT_BYTES)
+    for some in balanced_slices(sizes[short], batch_bytes):
+        yield short[some], build_lattice(stretches.take(short[some]), trie)
+
+
+def _long_lattices(stretches: pa.Array, trie: PieceTrie, batch_bytes: int) -> Iterator[tuple[int, BlockedWord]]:
+    for number in np.flatnonzero(byte_lengths(stretches) > _SWEPT_BYTES):
+        yield number, BlockedWord(stretches[number].as_buffer().to_pybytes(), trie, batch_bytes)
+
+
 def _broadcast(docs: DataFrame, model: Model) -> Broadcast:
     """Broadcasts are read without this package, so they hold plain tuples."""
     return docs.sparkSession.sparkContext.broadcast((*model[:-1], tuple(model.trie)))
@@ -171,8 +196,9 @@ def _expect(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa
             own = batch.filter(languages == language)
             stretches, bounds = independent_stretches(own["word"], model.trie)
             weights = own["n"].to_numpy()[owners(bounds)]
-            for some in balanced_slices(byte_lengths(stretches), _LATTICE_CELLS // 4):
-                lattice = build_lattice(stretches[some], model.trie)
+            for some, lattice in _short_lattices(stretches, model.trie, _LATTICE_CELLS // 4):
                 uses[:, language] += expected_uses(lattice, model.log_probabilities[:, language], weights[some])
+            for number, blocked in _long_lattices(stretches, model.trie, _LATTICE_CELLS // 4):
+                uses[:, language] += weights[number] * blocked.expected_uses(model.log_probabilities[:, language])
     piece, language = (numbers.astype(np.int32) for numbers in np.nonzero(uses))
     yield pa.record_batch({"language": language, "piece": piece, "uses": uses[piece, language]})

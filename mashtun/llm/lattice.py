@@ -94,31 +94,43 @@ def build_lattice(words: pa.Array, trie: PieceTrie) -> Lattice:
     return Lattice(*map(np.concatenate, zip(*arcs)), bounds[:-1] + numbers, bounds[1:] + numbers)
 
 
-def forward(lattice: Lattice, log_probabilities: np.ndarray) -> np.ndarray:
+def forward(lattice: Lattice, log_probabilities: np.ndarray, seeds: np.ndarray | None = None) -> np.ndarray:
     """For each state, the log of the summed probability of all spellings of its word up to there.
 
-    `log_probabilities` has a row for each piece, and the result a column for each of its columns.
+    `log_probabilities` has a row for each piece, and the result a column for each of its columns. Spellings start at
+    the first state of each word or, if given, at every state with the log probability in `seeds`, which are used up.
     """
     steps = lattice.targets - lattice.first[lattice.words]
-    return _sweep(lattice, lattice.sources, lattice.targets, steps, log_probabilities)
+    return _sweep(lattice, lattice.sources, lattice.targets, steps, log_probabilities, seeds)
+
+
+def backward(lattice: Lattice, log_probabilities: np.ndarray, seeds: np.ndarray | None = None) -> np.ndarray:
+    """`forward` for the spellings from each state on."""
+    steps = lattice.last[lattice.words] - lattice.sources
+    return _sweep(lattice, lattice.targets, lattice.sources, steps, log_probabilities, seeds)
 
 
 def expected_uses(lattice: Lattice, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """How often each piece is used, on average over all spellings, if each word occurs `weights` times."""
-    column = log_probabilities[:, None]
-    before = forward(lattice, column)[:, 0]
-    steps = lattice.last[lattice.words] - lattice.sources
-    after = _sweep(lattice, lattice.targets, lattice.sources, steps, column)[:, 0]
+    # A strided column would be copied whole at every step of a sweep.
+    column = log_probabilities[:, None].copy()
+    before, after = forward(lattice, column)[:, 0], backward(lattice, column)[:, 0]
     through = before[lattice.sources] + log_probabilities[lattice.pieces] + after[lattice.targets]
     uses = np.exp(through - before[lattice.last][lattice.words]) * weights[lattice.words]
     return np.bincount(lattice.pieces, uses, len(log_probabilities))
 
 
 def _sweep(
-    lattice: Lattice, sources: np.ndarray, targets: np.ndarray, steps: np.ndarray, log_probabilities: np.ndarray
+    lattice: Lattice,
+    sources: np.ndarray,
+    targets: np.ndarray,
+    steps: np.ndarray,
+    log_probabilities: np.ndarray,
+    seeds: np.ndarray | None,
 ) -> np.ndarray:
     """Fill in the states one step from the edge of their word, then two, and so on."""
-    totals = np.zeros((len(lattice.last) and lattice.last[-1] + 1, log_probabilities.shape[1]))
+    states = len(lattice.last) and lattice.last[-1] + 1
+    totals = np.zeros((states, log_probabilities.shape[1])) if seeds is None else seeds
     order = np.argsort(steps * len(totals) + targets)
     sources, targets, pieces, steps = sources[order], targets[order], lattice.pieces[order], steps[order]
     firsts = np.flatnonzero(np.diff(targets, prepend=-1))
@@ -126,5 +138,6 @@ def _sweep(
     for low, high in pairwise([*np.flatnonzero(np.diff(steps[firsts], prepend=0)), len(firsts)]):
         arcs, groups = slice(arc_bounds[low], arc_bounds[high]), firsts[low:high] - arc_bounds[low]
         paths = totals.take(sources[arcs], axis=0) + log_probabilities.take(pieces[arcs], axis=0)
-        totals[targets[firsts[low:high]]] = np.logaddexp.reduceat(paths, groups)
+        reached, arriving = targets[firsts[low:high]], np.logaddexp.reduceat(paths, groups)
+        totals[reached] = arriving if seeds is None else np.logaddexp(arriving, totals[reached])
     return totals

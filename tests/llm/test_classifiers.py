@@ -4,12 +4,16 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from mashtun.llm import quality, queries
+from mashtun.llm.blocked_lattice import BLOCK_BYTES, BlockedWord
 from mashtun.llm.language import Model, identify_language, log_likelihoods, train_language_model
 from mashtun.llm.lattice import build_lattice, expected_uses, forward, independent_stretches, piece_trie
 from mashtun.llm.vocabularies import tokenizer_file
@@ -63,13 +67,30 @@ def small_model() -> Model:
 
 def test_long_words_are_summed_exactly_in_short_stretches(small_model, monkeypatch):
     monkeypatch.setattr("mashtun.llm.lattice._SEARCH_BYTES", 333)
-    words = ["".join(random.Random(0).choices("aaabbbbé", k=9000)), "a", "b" * 700]
+    words = ["".join(random.Random(0).choices("aaabbbbé", k=9000)), "a", "b" * 700, "ab" * 3000 + "é" + "b" * 5000]
     stretches, bounds = independent_stretches(pa.array(words), small_model.trie)
     assert "".join(stretches.to_pylist()) == "".join(words) and np.diff(bounds)[0] > 60
     expected = [plain_log_likelihood(word.encode(), small_model.log_probabilities) for word in words]
     assert np.allclose(log_likelihoods(pa.array(words), small_model), expected, rtol=1e-12)
 
 
+@pytest.mark.parametrize("length", [1, 3, BLOCK_BYTES, BLOCK_BYTES + 1, 7 * BLOCK_BYTES + 2])
+def test_blocks_give_the_sums_and_uses_of_the_whole_word(small_model, length):
+    log_probabilities, trie = small_model.log_probabilities, small_model.trie
+    for word in (b"b" * length, b"c" * length, bytes(random.Random(length).choices(b"abb", k=length))):
+        blocked = BlockedWord(word, trie, batch_bytes=3 * BLOCK_BYTES)
+        uses = expected_uses(build_lattice(pa.array([word]), trie), log_probabilities[:, 0], np.ones(1))
+        assert blocked.log_likelihood(log_probabilities) == pytest.approx(plain_log_likelihood(word, log_probabilities))
+        assert blocked.expected_uses(log_probabilities[:, 0]) == pytest.approx(uses)
+
+
+def test_a_language_is_learnt_from_and_found_in_long_runs_that_no_place_divides(spark):
+    examples = table(spark, "documents", [(0, "a" * 300_000, "aa"), (1, "ha" * 150_000, "ha")])
+    model = train_language_model(examples, tokenizer_file(queries.MULTILINGUAL_RANKS), iterations=1)
+    rows = in_order(identify_language(documents(spark, ["ha" * 500_000, "a" * 1_000_000]), model))
+    assert [row["lang_pred"] for row in rows] == ["ha", "aa"]
+
+
 def test_scores_are_the_posteriors_of_a_plain_forward_sum(spark, small_model):
     texts = [f"a{text}" for text in random_texts(100, [*"abBé ,1", "ab"])]
     for row, text in zip(in_order(identify_language(documents(spark, texts), small_model)), texts, strict=True):
@@ -122,11 +143,30 @@ def examples(spark):
     return documents(spark, texts), table(spark, "labels", ((number, number % 2) for number in range(200)))
 
 
+def plain_quality_score(text: str | None, model: quality.Model) -> float:
+    """The softmax over the mean vector of a text's features, which are listed one by one."""
+    settings, multiplier = model.settings, 0x9E3779B97F4A7C15
+    chained = lambda *values: reduce(lambda total, value: total * multiplier + value, values)
+    words = re.findall(r"[^\x00 \t\n\v\f\r]+", text or "")
+    hashes = [xxhash.xxh64_intdigest(word.encode()) for word in words]
+    features = hashes + [chained(*pair) for pair in pairwise(hashes)]
+    for padded in (f" {word} " for word in words):
+        for size in settings.character_ngrams:
+            features += [chained(size, *map(ord, padded[i : i + size])) for i in range(len(padded) - size + 1)]
+    for distance in range(1, settings.repeat_reach + 1):
+        features += [distance for word, later in zip(words, words[distance:]) if word == later]
+    buckets = [(feature * multiplier % 2**64) >> (64 - settings.bucket_bits) for feature in features]
+    mean = model.embeddings[buckets].sum(axis=0, dtype=np.float64) / max(len(buckets), 1)
+    odds = np.exp(mean @ model.output + model.bias)
+    return odds[1] / odds.sum()
+
+
 def test_repetition_is_recognised_in_unseen_words_and_scores_are_those_of_the_softmax(spark, examples):
     model = quality.train_classifier(*examples)
-    texts = ["zzyx " * 50, prose(random.Random(1), 80), *ODD_TEXTS]
+    texts = ["zzyx " * 50, prose(random.Random(1), 80), *ODD_TEXTS, *random_texts(100, [*"abé🍺 \n", " ab "])]
     rows = in_order(quality.score_texts(with_clashing_columns(documents(spark, texts)), model))
     assert [row["predicted"] for row in rows[:2]] == [0, 1]
+    assert [row["score"] for row in rows] == pytest.approx([plain_quality_score(t, model) for t in texts], abs=1e-5)
     for row, (buckets, shares) in zip(rows, quality._bags(pa.array(text or "" for text in texts), model.settings)):
         odds = np.exp(shares @ model.embeddings[buckets] @ model.output + model.bias)
         assert row["score"] == pytest.approx(odds[1] / odds.sum(), abs=1e-4)
