@@ -47,7 +47,7 @@ def tally_survivors(
     """
     valid = is_valid(required)
     return (
-        records.groupBy(*within, F.when(valid, F.col("id")).alias("id"))
+        records.groupBy(F.when(valid, F.col("id")).alias("id"), *within)
         .agg(F.count("*").alias("copies"), F.max(F.when(valid, _ordered_row(carry, (), order))).alias("_newest"))
         .select(*within, "id", "copies", "_newest.*")
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from mashtun.fields import GOLD_DIMENSIONS, LOCATION, PLACE, REQUIRED_FIELDS, RUN_ORDER, SOURCE_FIELDS
 from mashtun.functions.dates import utc_date
-from mashtun.functions.json_values import members
 from mashtun.functions.numbers import percentage, total
 from mashtun.functions.text import is_filled, location_key
 from mashtun.operators.cleaning import is_valid, require_fields
@@ -43,25 +42,6 @@ def layer_sizes(records: DataFrame, order: Sequence[str] = RUN_ORDER, within: Se
     )
 
 
-def record_shapes(records: DataFrame, *keys: Column | str) -> DataFrame:
-    """How many raw `records` of each group have the same field `names`, and whether they stand for `corrupt` files."""
-    # The quick way gives null for a record with a very long name or a very long or deep value.
-    names = F.coalesce(F.json_object_keys("record"), F.map_keys(members(F.col("record"))))
-    shapes = records.groupBy(*keys, names.alias("names"), F.isnull("record").alias("corrupt"))
-    return shapes.agg(F.count("*").alias("records"))
-
-
-def profile_shapes(shapes: DataFrame) -> DataFrame:
-    """One row: all `records`, and as `columns` their distinct field names, plus one if any is corrupt."""
-    # Records fall into few shapes, so those are added up before the names are unfolded.
-    distinct = shapes.groupBy("names", "corrupt").agg(F.sum("records").alias("records"))
-    names = distinct.select("corrupt", "records", F.posexplode_outer("names").alias("place", "name"))
-    return names.agg(
-        total(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("records"))).alias("records"),
-        (F.count_distinct("name") + F.least(F.count_if("corrupt"), F.lit(1))).alias("columns"),
-    )
-
-
 def filter_audit(records: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """One row: the records before and after the filter, and how many each required field fails."""
     return records.agg(

@@ -86,10 +86,12 @@ def schema_drift(files: DataFrame) -> DataFrame:
     )
 
 
-def tally_raw_records(records: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
+def tally_raw_records(
+    records: DataFrame, required: Sequence[str] = REQUIRED_FIELDS, within: Sequence[str] = ()
+) -> DataFrame:
     """`tally_survivors` for raw records. Only the required fields are parsed; the rest can wait for the survivors."""
     parsed = with_text_fields(records, list(dict.fromkeys(["id", *required])))
-    return tally_survivors(parsed, ["record"], [VERSION], required=required)
+    return tally_survivors(parsed, ["record"], [VERSION], within, required)
 
 
 def infer_added_fields(records: DataFrame, most: int, known: StructType = ADDED_FIELDS) -> StructType:

@@ -11,6 +11,7 @@ from mashtun.fields import GOLD_DIMENSIONS
 from mashtun.lake import Lake
 from mashtun.operators.merge import gold_changes, newer_version_changes, sync_changes, upsert_changes
 from mashtun.operators.schemas import added_fields_of, silver_rows, tally_raw_records
+from mashtun.plans.transform import scan_bronze
 from mashtun.sources import bronze, filesystem, gold, tables
 from mashtun.sources.listing import FileLedger
 from mashtun.sources.retracted import without_retracted
@@ -40,21 +41,9 @@ def merge_raw_records(records: DataFrame, silver_path: str) -> None:
     A row gives way only to a newer record, so the table ends up with the rows of a rebuild, in whatever order and
     however often records are merged. Only rows that differ are written, as a delta while they are few.
     """
-    table = SilverTable(records.sparkSession, silver_path)
     survivors = tally_raw_records(without_retracted(records, silver_path)).where(F.col("id").isNotNull())
-    incoming = silver_rows(survivors, added_fields_of(table.schema))
-    if not table.parts("rows") and not table.parts("versions"):
-        table.replace(incoming)
-        return
-    with Scratch(table.spark, "merge") as scratch:
-        incoming = scratch.stage(incoming)
-        changes, figures = scratch.stage_and_measure(
-            newer_version_changes(table.rows(), incoming, table.versions(incoming)),
-            F.count_if(F.col("action").isNull()).alias("undecided"),
-        )
-        if figures["undecided"]:
-            raise MashtunError(f"{figures['undecided']} rows of {silver_path} have no version; rebuild it from bronze")
-        table.apply(changes, may_defer=True)
+    with Scratch(records.sparkSession, "merge") as scratch:
+        _merge_survivors(scratch.stage(survivors), silver_path, scratch)
 
 
 def merge_new_files(spark: SparkSession, lake: Lake) -> None:
@@ -68,9 +57,9 @@ def merge_new_files(spark: SparkSession, lake: Lake) -> None:
         SilverTable(spark, lake.silver).create()
     with Scratch(spark, "new-files") as scratch:
         unseen = merged.unseen(bronze.list_bronze(spark, lake.bronze, scratch))
-        if batch := bronze.read_batch(unseen, lake.bronze, scratch):
-            merge_raw_records(batch.records.drop("file"), lake.silver)
-            merged.add(batch.files.select("key"))
+        if scan := scan_bronze(unseen, lake, scratch):
+            _merge_survivors(scan.survivors, lake.silver, scratch)
+            merged.add(scan.files.select("key"))
 
 
 def apply_to_gold(changes: DataFrame, lake: Lake, batch_id: str) -> DataFrame:
@@ -105,6 +94,22 @@ def update_layers(records: DataFrame, lake: Lake, batch_id: str, delete_missing:
     return tables.read_table(spark, f"{notes}/counts")
 
 
+def _merge_survivors(survivors: DataFrame, silver_path: str, scratch: Scratch) -> None:
+    """The survivors must be stored, as their ids are read more than once."""
+    table = SilverTable(survivors.sparkSession, silver_path)
+    incoming = silver_rows(survivors, added_fields_of(table.schema))
+    if not table.parts("rows") and not table.parts("versions"):
+        table.replace(incoming)
+        return
+    changes, figures = scratch.stage_and_measure(
+        newer_version_changes(table.rows(), incoming, table.versions(survivors)),
+        F.count_if(F.col("action").isNull()).alias("undecided"),
+    )
+    if figures["undecided"]:
+        raise MashtunError(f"{figures['undecided']} rows of {silver_path} have no version; rebuild it from bronze")
+    table.apply(changes, may_defer=True)
+
+
 def _planned(
     records: DataFrame, table: SilverTable, scratch: Scratch, delete_missing: bool
 ) -> tuple[DataFrame, int | None]:

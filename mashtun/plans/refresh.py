@@ -11,9 +11,9 @@ from mashtun.errors import EmptySilverError
 from mashtun.lake import Lake
 from mashtun.plans.incremental import merge_new_files
 from mashtun.plans.ingest import check_ingest, ingest
-from mashtun.plans.transform import build_gold, build_silver, build_silver_from_records
+from mashtun.plans.transform import build_gold, build_silver_from_records, rebuild_silver
 from mashtun.plans.validate import enforce_gate, profile_layers, quality_report
-from mashtun.sources import bronze, filesystem
+from mashtun.sources import filesystem
 from mashtun.sources.paged import PagedSource
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,7 @@ def refresh(
     the report alone tells.
 
     With `merge`, history is not read again: silver takes in only what is new, and ends up as after a rebuild.
+    Either way a new page file or load is read once, for silver and the gate together.
     """
 
     def land() -> None:
@@ -53,12 +54,9 @@ def refresh(
         if strict:
             check_ingest(report)
 
-    def rebuild_silver() -> None:
-        build_silver(bronze.read_records(spark, lake.bronze), lake.silver)
-
     stages = {
         "bronze": land,
-        "silver": (lambda: merge_new_files(spark, lake)) if merge else rebuild_silver,
+        "silver": lambda: (merge_new_files if merge else rebuild_silver)(spark, lake),
         "gold": lambda: build_gold(spark, lake.silver, lake.gold),
     }
     run_stages(spark, lake, stages, refresh_id, retry)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,12 @@ from mashtun.functions.numbers import total
 from mashtun.lake import Lake
 from mashtun.operators.counting import count_by
 from mashtun.operators.dedup import tally_survivors
+from mashtun.operators.joins import stack
 from mashtun.operators.pages import parsed_version
 from mashtun.operators.schemas import infer_added_fields, silver_rows, tally_raw_records
+from mashtun.operators.shapes import SHAPE, records_and_shapes, tallied_shapes
 from mashtun.sources import bronze, gold, silver
+from mashtun.sources.profiled import ProfiledFiles
 from mashtun.sources.retracted import without_retracted
 from mashtun.sources.scratch import Scratch
 
@@ -37,6 +41,14 @@ class SilverCounts:
         return self.valid_records - self.silver_records
 
 
+class Scan(NamedTuple):
+    """Some `files` of bronze, the stored `survivors` among their raw records, and the `counts` on the way there."""
+
+    files: DataFrame
+    survivors: DataFrame
+    counts: SilverCounts
+
+
 def build_silver(
     raw_records: DataFrame,
     silver_path: str,
@@ -68,24 +80,60 @@ def build_silver_from_records(
     return _replace_silver(tallies, as_rows, silver_path, allow_empty)
 
 
+def rebuild_silver(spark: SparkSession, lake: Lake) -> SilverCounts:
+    """`build_silver` from all of a lake's bronze, by a `scan_bronze` that spares the quality gate its own pass."""
+    with Scratch(spark, "silver") as scratch:
+        files = bronze.without_compacted(bronze.list_bronze(spark, lake.bronze, scratch), lake.bronze)
+        if scan := scan_bronze(files, lake, scratch):
+            return _write_silver(silver_rows(scan.survivors), scan.counts, lake.silver, allow_empty=False)
+    return build_silver(bronze.read_records(spark, lake.bronze), lake.silver)
+
+
+def scan_bronze(files: DataFrame, lake: Lake, scratch: Scratch) -> Scan | None:
+    """Read listed files once, for the newest valid record of each id; None if there is no file.
+
+    The same pass notes for the quality gate what the page files and loads hold that it does not know yet, retracted
+    runs included. Files that it knows cost nothing more, so a scan may be repeated after a failure.
+    """
+    noted, is_new = ProfiledFiles(files.sparkSession, lake), ~F.col("seen") & ~bronze.is_copy()
+    new, known = bronze.read_batches(noted.with_seen(files), lake.bronze, scratch, is_new, ~is_new)
+    parts = [known.records] if known else []
+    if new:
+        parts.append(records_and_shapes(new.pages))
+    if not parts:
+        return None
+    records = without_retracted(stack(*parts), lake.silver)
+    tallies, counts = _store(tally_raw_records(records, within=[SHAPE] if new else []), scratch)
+    if new:
+        noted.note(new.files, tallied_shapes(tallies))
+    return Scan(stack(*(batch.files for batch in (new, known) if batch)), tallies.where(F.isnotnull("id")), counts)
+
+
 def _replace_silver(
     tallies: DataFrame, as_rows: Callable[[DataFrame], DataFrame], path: str, allow_empty: bool
 ) -> SilverCounts:
+    with Scratch(tallies.sparkSession, "silver") as scratch:
+        staged, counts = _store(tallies, scratch)
+        return _write_silver(as_rows(staged.where(F.isnotnull("id"))), counts, path, allow_empty)
+
+
+def _store(tallies: DataFrame, scratch: Scratch) -> tuple[DataFrame, SilverCounts]:
     """The survivors are stored and counted first, so that a bronze without any need not wipe the table."""
-    spark = tallies.sparkSession
-    is_kept = F.col("id").isNotNull()
-    with Scratch(spark, "silver") as scratch:
-        staged, figures = scratch.stage_and_measure(
-            tallies,
-            total("copies").alias("bronze_records"),
-            total(F.when(is_kept, F.col("copies"))).alias("valid_records"),
-            F.count_if(is_kept).alias("silver_records"),
-        )
-        counts = SilverCounts(**figures)
-        log.info("%s, %d duplicates removed", counts, counts.duplicates_removed)
-        if counts.silver_records == 0 and not allow_empty and silver.SilverTable(spark, path).parts("rows"):
-            raise EmptySilverError(f"none of {counts.bronze_records} records is valid; {path} is left as it was")
-        silver.write_silver(as_rows(staged.where(is_kept)), path)
+    is_kept, is_record = F.isnotnull("id"), F.isnull(SHAPE) if SHAPE in tallies.columns else F.lit(True)
+    staged, figures = scratch.stage_and_measure(
+        tallies,
+        total(F.when(is_record, F.col("copies"))).alias("bronze_records"),
+        total(F.when(is_kept, F.col("copies"))).alias("valid_records"),
+        F.count_if(is_kept).alias("silver_records"),
+    )
+    return staged, SilverCounts(**figures)
+
+
+def _write_silver(rows: DataFrame, counts: SilverCounts, path: str, allow_empty: bool) -> SilverCounts:
+    log.info("%s, %d duplicates removed", counts, counts.duplicates_removed)
+    if counts.silver_records == 0 and not allow_empty and silver.SilverTable(rows.sparkSession, path).parts("rows"):
+        raise EmptySilverError(f"none of {counts.bronze_records} records is valid; {path} is left as it was")
+    silver.write_silver(rows, path)
     return counts
 
 

@@ -10,24 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mashtun.errors import IncompleteTableError, QualityGateError, VerificationError
-from mashtun.fields import LOCATION, VERSION
+from mashtun.fields import LOCATION
 from mashtun.functions.numbers import total
 from mashtun.functions.text import location_key
 from mashtun.lake import Lake
 from mashtun.operators.counting import count_by, row_count
-from mashtun.operators.quality import partition_sizes, profile_shapes, record_shapes, with_verdict
+from mashtun.operators.quality import partition_sizes, with_verdict
+from mashtun.operators.shapes import page_shapes, profile_shapes
 from mashtun.sources import bronze, filesystem, gold, silver
-from mashtun.sources.listing import FileLedger
 from mashtun.sources.page_files import FILE_KEY
+from mashtun.sources.profiled import ProfiledFiles
 from mashtun.sources.scratch import Scratch
 from mashtun.sources.tables import constant_table
 
 log = logging.getLogger(__name__)
 
 _PROFILE_SCHEMA = "layer string, records long, columns long, partitions long, passed boolean"
-_SHAPES_SCHEMA = (
-    "key string, file string, path string, written_at timestamp, names array<string>, corrupt boolean, records long"
-)
 
 # How Spark, Parquet and Hadoop say that a table's files are missing or damaged, rather than that a job has failed.
 _UNREADABLE = re.compile(
@@ -63,17 +61,16 @@ def profile_layers(spark: SparkSession, lake: Lake, count_bronze: Callable[[], D
 
 
 def profile_bronze(spark: SparkSession, lake: Lake, scratch: Scratch) -> DataFrame:
-    """One row with the `records` and `columns` of bronze, for which only files that no call has seen are opened.
+    """One row with the `records` and `columns` of bronze, for which only files that no job has noted are opened.
 
     The counts and field names of each file are noted in the lake. Files that have been retired no longer count,
     and a page file that has been compacted counts by its copy alone.
     """
-    noted, files = FileLedger(spark, f"{lake.state}/profiled_files"), bronze.list_bronze(spark, lake.bronze, scratch)
+    noted, files = ProfiledFiles(spark, lake), bronze.list_bronze(spark, lake.bronze, scratch)
     is_first = noted.is_empty()
     if batch := bronze.read_batch(noted.unseen(files), lake.bronze, scratch):
-        origin = F.col(VERSION)["path"].alias("path"), F.col(VERSION)["at"].alias("written_at")
-        noted.add(batch.files.select("key", "file").join(record_shapes(batch.records, "file", *origin), "file", "left"))
-    shapes = noted.read(_SHAPES_SCHEMA) if is_first else noted.read(_SHAPES_SCHEMA).join(files, "key", "left_semi")
+        noted.note(batch.files, page_shapes(batch.pages))
+    shapes = noted.shapes() if is_first else noted.shapes().join(files, "key", "left_semi")
     if filesystem.exists(spark, bronze.compaction_folders(lake.bronze)[0]):
         copies = shapes.where(bronze.is_copy())
         shapes = shapes.join(copies.select(FILE_KEY), FILE_KEY, "left_anti").unionByName(copies)

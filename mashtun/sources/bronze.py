@@ -37,10 +37,14 @@ _TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 
 
 class Batch(NamedTuple):
-    """Some `files` of `list_bronze`, and their raw `records`, each with the name of its `file`."""
+    """Some `files` of `list_bronze`, and what they hold as raw `records` and as `pages`, each naming its `file`.
+
+    A compacted record is a page of its own.
+    """
 
     files: DataFrame
     records: DataFrame
+    pages: DataFrame
 
 
 def compaction_folders(root: str) -> tuple[str, str]:
@@ -108,13 +112,12 @@ def read_records(spark: SparkSession, root: str) -> DataFrame:
     parts, compacted = [], compaction_folders(root)[0]
     files, cost = page_files.list_page_files(spark, root, Scratch(spark, "listing"))
     if filesystem.exists(spark, compacted):
-        copies = read_compacted(spark, compacted)
-        parts.append(_copied_records(copies))
-        files = files.join(copies.select(FILE_KEY).distinct(), FILE_KEY, "left_anti")
+        parts.append(_copied_records(read_compacted(spark, compacted)))
     if cost:
-        parts.append(raw_records(files_as_pages(page_files.open_page_files(files, root, cost))))
+        opened = page_files.open_page_files(without_compacted(files, root), root, cost)
+        parts.append(raw_records(files_as_pages(opened)))
     if not parts or filesystem.has_partitions(spark, root, "ingest_date"):
-        parts.append(_landed_records(read_landed_pages(spark, root)))
+        parts.append(raw_records(read_landed_pages(spark, root).withColumn("origin", landed_origin())))
     return stack(*parts)
 
 
@@ -137,29 +140,34 @@ def folder_of_file() -> Column:
     return F.when(F.col("path").isNull(), F.regexp_replace("file", r"/[^/]*\z", ""))
 
 
+def without_compacted(files: DataFrame, root: str) -> DataFrame:
+    """Listed files, less the page files that have a copy."""
+    spark, compacted = files.sparkSession, compaction_folders(root)[0]
+    if not filesystem.exists(spark, compacted):
+        return files
+    return files.join(read_compacted(spark, compacted).select(FILE_KEY).distinct(), FILE_KEY, "left_anti")
+
+
 def read_batch(files: DataFrame, root: str, scratch: Scratch) -> Batch | None:
-    """Some files of `list_bronze`, stored in `scratch`, with their records; None if there is no file.
+    """Some files of `list_bronze`, stored in `scratch`, with their records; None if there is no file."""
+    return read_batches(files, root, scratch, F.lit(True))[0]
+
 
-    Loads and compacted dates appear whole, so they are read by the names of their folders, which are few.
+def read_batches(files: DataFrame, root: str, scratch: Scratch, *subsets: Column) -> list[Batch | None]:
+    """`read_batch` for the files that meet each of some conditions, which must not divide a load or a compacted date.
+
+    Those appear whole, so they are read by the names of their folders, which are few.
     """
-    spark, is_page_file = files.sparkSession, F.col("path").isNotNull()
-    files, figures = scratch.stage_and_measure(
-        files,
-        reading_cost(is_page_file).alias("cost"),
-        F.collect_set(F.when(is_copy(), folder_of_file())).alias("dates"),
-        F.collect_set(F.when(~is_copy(), folder_of_file())).alias("loads"),
-    )
-    dates, loads = ([f"{root}/{folder}" for folder in figures[kind]] for kind in ("dates", "loads"))
-    parts = []
-    if figures["cost"]:
-        opened = page_files.open_page_files(files.where(is_page_file), root, figures["cost"])
-        parts.append(raw_records(files_as_pages(opened, "file"), "file"))
-    if loads:
-        parts.append(_landed_records(pages_in(spark, root, loads).withColumn("file", _own_file(3)), "file"))
-    if dates:
-        copies = read_folders(spark, compaction_folders(root)[0], f"{_COPY_SCHEMA}, ingest_date string", dates)
-        parts.append(_copied_records(copies.withColumn("file", _own_file(4)), "file"))
-    return Batch(files, stack(*parts)) if parts else None
+
+    def extent(subset: Column) -> Column:
+        return F.struct(
+            reading_cost(subset & F.isnotnull("path")).alias("cost"),
+            F.collect_set(F.when(subset & ~is_copy(), folder_of_file())).alias("loads"),
+            F.collect_set(F.when(subset & is_copy(), folder_of_file())).alias("dates"),
+        )
+
+    files, figures = scratch.stage_and_measure(files, F.array(*map(extent, subsets)).alias("extents"))
+    return [_opened(files.where(subset), root, *found) for subset, found in zip(subsets, figures["extents"])]
 
 
 def stream_file_records(
@@ -177,14 +185,27 @@ def stream_file_records(
     return raw_records(files_as_pages(files)).unionByName(_copied_records(copies))
 
 
+def _opened(files: DataFrame, root: str, cost: int, loads: list[str], dates: list[str]) -> Batch | None:
+    spark, pages = files.sparkSession, []
+    loads, dates = ([f"{root}/{folder}" for folder in folders] for folders in (loads, dates))
+    if cost:
+        pages.append(files_as_pages(page_files.open_page_files(files.where(F.isnotnull("path")), root, cost), "file"))
+    if loads:
+        landed = pages_in(spark, root, loads)
+        pages.append(landed.select(landed_origin().alias("origin"), "records", _own_file(3).alias("file")))
+    records = [raw_records(some, "file") for some in pages]
+    if dates:
+        copies = read_folders(spark, compaction_folders(root)[0], f"{_COPY_SCHEMA}, ingest_date string", dates)
+        copies = copies.withColumn("file", _own_file(4))
+        records.append(_copied_records(copies, "file"))
+        pages.append(copies.select(file_origin().alias("origin"), F.array("record").alias("records"), "file"))
+    return Batch(files, stack(*records), stack(*pages)) if pages else None
+
+
 def _own_file(levels: int) -> Column:
     """The name of the file that a row was read from, which lies so many levels below the root."""
     return page_files.unescaped(F.substring_index(F.input_file_name(), "/", -levels))
 
 
-def _landed_records(pages: DataFrame, *carry: str) -> DataFrame:
-    return raw_records(pages.withColumn("origin", landed_origin()), *carry)
-
-
 def _copied_records(copies: DataFrame, *carry: str) -> DataFrame:
     return copies.select(record_version(file_origin(), F.col("position")), "record", *carry)

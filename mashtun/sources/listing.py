@@ -119,6 +119,11 @@ class FileLedger:
         """Those of the files that have not been added."""
         return files.join(self.read("key string"), "key", "left_anti")
 
+    def with_seen(self, files: DataFrame) -> DataFrame:
+        """The files, and whether each has been added as `seen`."""
+        keys = self.read("key string").distinct().withColumn("seen", F.lit(True))
+        return files.join(keys, "key", "left").fillna(False, ["seen"])
+
     def add(self, rows: DataFrame) -> None:
         """Note more files. What a failed call leaves behind is never read."""
         entry = rows.withColumn("entry", F.lit(uuid.uuid4().hex))
