@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,6 +26,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return locate(spark, path)[1].toString()
 
 
+def physical_uri(spark: SparkSession, path: str) -> str:
+    """The URI of a path in the store that holds it. One under a mount table is followed there, even if it is new."""
+    system, location = locate(spark, path)
+    if location.toUri().getScheme() != "viewfs":
+        return location.toUri().toASCIIString()
+    if system.exists(location):
+        return system.resolvePath(location).toUri().toASCIIString()
+    return f"{physical_uri(spark, location.getParent().toString()).rstrip('/')}/{quote(location.getName())}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = locate(spark, path)

@@ -96,8 +96,8 @@ def write_files(uri: str, files: Iterable[tuple[str, bytes]]) -> None:
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
-    """A path as Arrow takes it, which knows S3 by its plain scheme."""
-    return re.sub(r"^s3[an]:", "s3:", filesystem.locate(spark, path)[1].toUri().toASCIIString())
+    """A path as Arrow takes it, which knows no mount table, and S3 only by its plain scheme."""
+    return re.sub(r"^s3[an]:", "s3:", filesystem.physical_uri(spark, path))
 
 
 class FileLedger:

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from mashtun.plans import housekeeping, validate
+from mashtun.lake import Lake
+from mashtun.plans import housekeeping, transform, validate
 from mashtun.plans.ingest import ingest
 from mashtun.sources import listing as file_listing
 from mashtun.sources.page_files import read_page_files, restore_page_files
@@ -36,6 +37,15 @@ def test_a_scan_holds_no_list_of_page_files(spark, tmp_path):
     assert read_page_files(spark, str(tmp_path / "missing")).count() == 0
 
 
+def test_a_lake_under_a_mount_table_is_reached_in_the_store_behind_it(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lakes.link./mounted", tmp_path.as_uri())
+    lake = Lake.under("viewfs://lakes/mounted/new lake")
+    assert read_page_files(spark, lake.bronze).count() == 0
+    restore_page_files(table(spark, "bronze_files", [page_file("feed/1.json", day(1), [listing("1")])]), lake.bronze)
+    assert transform.rebuild_silver(spark, lake).silver_records == 1
+    assert len(data_files(str(tmp_path / "new lake" / "bronze"))) == 1
+
+
 def test_a_file_that_has_gone_is_skipped_only_on_request_and_a_missing_root_never(spark, tmp_path, scratch):
     for name in ("stays", "goes"):
         (tmp_path / name).write_text(name)
