@@ -9,14 +9,20 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from mashtun.errors import MashtunError
+from mashtun.fields import ADDED_FIELDS
 from mashtun.lake import Lake
+from mashtun.operators.schemas import undeclared_fields
+from mashtun.operators.shapes import profile_runs
 from mashtun.plans import housekeeping, transform, validate
+from mashtun.plans.change_feed import read_changes
 from mashtun.plans.erasure import erase_listings
 from mashtun.plans.incremental import merge_new_files
 from mashtun.plans.ingest import check_ingest, ingest, refetch_gaps
 from mashtun.plans.lake_reports import REPORTS, run_report
+from mashtun.plans.promotion import promote_fields
 from mashtun.plans.refresh import RetryPolicy, refresh
 from mashtun.plans.retraction import retract_landed_run
 from mashtun.queries import history, ingestion, layers, matching, page_files, records, reports, streams
@@ -24,7 +30,7 @@ from mashtun.sources import bronze
 from mashtun.sources.client import DEFAULT_PAGE_SIZE, FeedClient, FetchPolicy
 from mashtun.sources.paged import LiveSource, runs_of_feeds
 from mashtun.sources.scratch import Scratch
-from mashtun.sources.silver import SilverTable
+from mashtun.sources.silver import SilverTable, read_silver
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +97,10 @@ def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild silver from all of bronze."""
     lake = _lake(args)
-    transform.build_silver(bronze.read_records(spark, lake.bronze), lake.silver, infer=args.infer)
+    added = transform.declared_fields(spark, lake.silver)
+    # Columns that were added before count, or a daily --infer would widen the table every day.
+    room = max(args.infer + len(ADDED_FIELDS) - len(added), 0)
+    transform.build_silver(bronze.read_records(spark, lake.bronze), lake.silver, added, infer=room)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,6 +108,20 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     merge_new_files(spark, _lake(args))
 
 
+def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give undeclared fields of silver their own columns without reading bronze, and show those that remain."""
+    silver, fields = _lake(args).silver, StructType.fromDDL(args.fields) if args.fields else StructType()
+    log.info("new columns: %s", promote_fields(spark, silver, fields, args.infer).simpleString())
+    _deliver(undeclared_fields(read_silver(spark, silver)).orderBy("records", ascending=False), args.output)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the rows of silver that were inserted, updated or deleted since a commit. Prints the one to go on from."""
+    feed = read_changes(spark, _lake(args).silver, args.since)
+    _deliver(feed.changes, args.output)
+    print("commit", feed.commit, sep="\t")
+
+
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild gold from silver."""
     lake = _lake(args)
@@ -118,6 +141,13 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     validate.enforce_gate(profile)
 
 
+def _runs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the records, corrupt files and fields of each run in bronze, opening only files that no job has seen."""
+    with Scratch(spark, "profile") as scratch:
+        runs = profile_runs(validate.bronze_shapes(spark, _lake(args), scratch))
+        _deliver(runs.orderBy("run_ts", ascending=False), args.output)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy bronze's small page files into a few large files per ingest date, after which they may be retired."""
     _show(housekeeping.compact_bronze(spark, _lake(args).bronze))
@@ -216,6 +246,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_retract, lake).add_argument("--run-ts", type=_utc_time, required=True, help="the ISO time of the bad run")
     command(_erase, lake, result).add_argument("--ids", required=True, help="a Parquet table with the column id")
     command(_silver, lake).add_argument("--infer", type=int, default=0, help="how many undeclared fields get columns")
+    promotion = command(_promote, lake, result)
+    promotion.add_argument("--fields", help="names and types, such as 'seats long, owner string'")
+    promotion.add_argument("--infer", type=int, default=0, help="how many of the commonest others get columns too")
+    command(_changes, lake, result).add_argument("--since", type=int, required=True, help="a commit; 0 gives all rows")
+    command(_runs, lake, result)
     for run in (_merge, _gold, _transform, _validate, _compact, _tidy):
         command(run, lake)
     report = command(_report, lake, result)

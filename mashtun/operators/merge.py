@@ -131,6 +131,14 @@ def retraction_changes(ids: DataFrame, stored: DataFrame, restored: DataFrame, l
     )
 
 
+def changes_between(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The rows that differ in two tables with the same columns, each 'inserted', 'deleted' or 'updated'."""
+    before, after = F.col("before"), F.col("after")
+    both = _packed(earlier, later.columns, "before").join(_packed(later, later.columns, "after"), "id", "full")
+    action = F.when(before.isNull(), "inserted").when(after.isNull(), "deleted").otherwise("updated")
+    return both.where(~before.eqNullSafe(after)).select("id", action.alias("action"), "before", "after")
+
+
 def _known(stored: DataFrame, before: Column, versions: DataFrame | None) -> DataFrame:
     """Each id that has a row or a version, with that row as `before` and its `old_version`."""
     own = F.col(VERSION) if VERSION in stored.columns else F.lit(None).cast(VERSION_TYPE)

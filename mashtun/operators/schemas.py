@@ -20,6 +20,7 @@ from mashtun.functions.json_values import (
     object_of,
     value_if_kind,
 )
+from mashtun.functions.text import as_column
 from mashtun.operators.dedup import tally_survivors
 from mashtun.operators.pages import array_text, ingest_date, inspect_files, with_text_fields
 
@@ -130,7 +131,38 @@ def silver_rows(records: DataFrame, added: StructType = ADDED_FIELDS) -> DataFra
     A column is null where the record holds another kind of value. Whatever a column cannot hold in full counts
     among the rest, so nothing is lost. Each row depends on its own record alone.
     """
-    record, texts, variants = F.col("record"), F.col("_members"), F.col("_variants")
+    record = F.col("record")
+    further = F.map_filter(members(record), lambda name, _: ~name.isin(*SOURCE_FIELDS))
+    parsed = records.withColumn("_details", text_fields(record, SOURCE_FIELDS[1:]))
+    return _with_typed_members(parsed, ["id", "_details.*"], further, added)
+
+
+def with_promoted_fields(silver: DataFrame, promoted: StructType) -> DataFrame:
+    """Silver rows as `silver_rows` would have made them, had the `promoted` fields been among the added ones."""
+    leading = [as_column(name) for name in silver.columns if name not in (OTHER_FIELDS, VERSION, LOCATION)]
+    return _with_typed_members(silver, leading, members(F.col(OTHER_FIELDS)), promoted)
+
+
+def undeclared_fields(silver: DataFrame) -> DataFrame:
+    """How many `records` of silver keep each `field` among the other fields, by the JSON `kind` of its value."""
+    each = silver.select(F.explode_outer(members(F.col(OTHER_FIELDS))).alias("field", "value"))
+    by_kind = each.where(F.isnotnull("field")).groupBy("field", json_kind(F.col("value")).alias("kind"))
+    return by_kind.agg(F.count("*").alias("records"))
+
+
+def other_values() -> Column:
+    """Silver's other fields as a map of variants, to be queried with their own types.
+
+    A value beyond what a variant can hold is null here, and whole in OTHER_FIELDS.
+    """
+    return F.transform_values(members(F.col(OTHER_FIELDS)), lambda _, value: F.try_parse_json(value))
+
+
+def _with_typed_members(
+    rows: DataFrame, leading: Sequence[Column | str], further: Column, added: StructType
+) -> DataFrame:
+    """The `leading` columns, one for each `added` field of the map `further`, the rest of that map, and the version."""
+    texts, variants = F.col("_members"), F.col("_variants")
 
     def fits(field: StructField) -> Column:
         is_all_there = variants[field.name].isNotNull() & is_shallow(texts[field.name])
@@ -144,27 +176,17 @@ def silver_rows(records: DataFrame, added: StructType = ADDED_FIELDS) -> DataFra
     def without(names: Column) -> Column:
         return F.map_filter(texts, lambda name, _: ~F.array_contains(names, name).eqNullSafe(True))
 
-    further = F.map_filter(members(record), lambda name, _: ~name.isin(*SOURCE_FIELDS))
     declared = F.transform_values(texts, lambda name, value: F.when(name.isin(added.names), as_variant(value)))
     in_columns = F.array(F.lit("id"), *(F.when(fits(field), field.name) for field in added))
-    parsed = records.withColumns({"_details": text_fields(record, SOURCE_FIELDS[1:]), "_members": further})
-    return parsed.withColumn("_variants", declared).select(
-        "id",
-        "_details.*",
+    parsed = rows.withColumn("_members", further).withColumn("_variants", declared)
+    return parsed.select(
+        *leading,
         *(typed(field).alias(field.name) for field in added),
         object_of(evaluate_once(in_columns, without)).alias(OTHER_FIELDS),
         VERSION,
     )
 
 
-def other_values() -> Column:
-    """Silver's other fields as a map of variants, to be queried with their own types.
-
-    A value beyond what a variant can hold is null here, and whole in OTHER_FIELDS.
-    """
-    return F.transform_values(members(F.col(OTHER_FIELDS)), lambda _, value: F.try_parse_json(value))
-
-
 def _column_type(variant_schema: str) -> DataType:
     ddl = _NAME_OR_TYPE.sub(lambda match: _COLUMN_TYPES.get(match[1], match[0]), variant_schema)
     data_type = DataType.fromDDL(ddl)

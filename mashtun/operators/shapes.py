@@ -4,12 +4,14 @@ A shape is a row of a `file`, the `path` and `written_at` of its page, a number
 `names`, and whether they stand for a `corrupt` file. Shapes are worked out per page, so they are few beside records.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mashtun.fields import VERSION
 from mashtun.functions.json_values import members
 from mashtun.functions.numbers import total
-from mashtun.operators.pages import raw_records
+from mashtun.operators.joins import stack
+from mashtun.operators.pages import raw_records, run_of
 
 SHAPE = "shape"
 
@@ -46,6 +48,29 @@ def profile_shapes(shapes: DataFrame) -> DataFrame:
     )
 
 
+def profile_runs(shapes: DataFrame) -> DataFrame:
+    """Per run that has any: its `records`, its `corrupt_files`, its distinct `fields` and the `new_fields` among them.
+
+    A field is new if no earlier run has it. Runs are named as by `run_of`.
+    """
+    origin = F.struct(F.isnull("path").alias("landed"), F.col("written_at").alias("at"), "path")
+    filled = shapes.where(F.col("records") > 0).withColumn(VERSION, origin)
+    runs = filled.groupBy(run_of(filled).alias("run_ts"), "names", "corrupt").agg(F.sum("records").alias("records"))
+    # The window holds one row per run.
+    is_new = F.col("run_ts") == F.min("run_ts").over(Window.partitionBy("name"))
+    names = runs.select("run_ts", F.explode("names").alias("name")).distinct().withColumn("is_new", is_new)
+    return (
+        stack(runs.drop("names"), names)
+        .groupBy("run_ts")
+        .agg(
+            total("records").alias("records"),
+            total(F.when(F.col("corrupt"), F.col("records"))).alias("corrupt_files"),
+            F.count("name").alias("fields"),
+            F.count_if("is_new").alias("new_fields"),
+        )
+    )
+
+
 def _shape() -> Column:
     # The quick way gives null for a record with a very long name or a very long or deep value.
     names_of = lambda record: F.coalesce(F.json_object_keys(record), F.map_keys(members(record)))

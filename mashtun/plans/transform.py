@@ -17,7 +17,7 @@ from mashtun.operators.counting import count_by
 from mashtun.operators.dedup import tally_survivors
 from mashtun.operators.joins import stack
 from mashtun.operators.pages import parsed_version
-from mashtun.operators.schemas import infer_added_fields, silver_rows, tally_raw_records
+from mashtun.operators.schemas import OTHER_FIELDS, added_fields_of, infer_added_fields, silver_rows, tally_raw_records
 from mashtun.operators.shapes import SHAPE, records_and_shapes, tallied_shapes
 from mashtun.sources import bronze, gold, silver
 from mashtun.sources.profiled import ProfiledFiles
@@ -82,11 +82,19 @@ def build_silver_from_records(
 
 def rebuild_silver(spark: SparkSession, lake: Lake) -> SilverCounts:
     """`build_silver` from all of a lake's bronze, by a `scan_bronze` that spares the quality gate its own pass."""
+    added = declared_fields(spark, lake.silver)
     with Scratch(spark, "silver") as scratch:
         files = bronze.without_compacted(bronze.list_bronze(spark, lake.bronze, scratch), lake.bronze)
         if scan := scan_bronze(files, lake, scratch):
-            return _write_silver(silver_rows(scan.survivors), scan.counts, lake.silver, allow_empty=False)
-    return build_silver(bronze.read_records(spark, lake.bronze), lake.silver)
+            return _write_silver(silver_rows(scan.survivors, added), scan.counts, lake.silver, allow_empty=False)
+    return build_silver(bronze.read_records(spark, lake.bronze), lake.silver, added)
+
+
+def declared_fields(spark: SparkSession, silver_path: str) -> StructType:
+    """The usual added fields, and any others that have columns in a silver table made from raw records."""
+    table = silver.SilverTable(spark, silver_path)
+    own = added_fields_of(table.schema) if table.exists and OTHER_FIELDS in table.schema.names else []
+    return StructType([*ADDED_FIELDS, *(field for field in own if field.name.lower() not in ADDED_FIELDS.names)])
 
 
 def scan_bronze(files: DataFrame, lake: Lake, scratch: Scratch) -> Scan | None:
@@ -147,6 +155,6 @@ def build_gold(
 
 def build_silver_and_gold(spark: SparkSession, lake: Lake) -> SilverCounts:
     """Rebuild both layers from everything in bronze. If silver fails, gold stays as it is."""
-    counts = build_silver(bronze.read_records(spark, lake.bronze), lake.silver)
+    counts = build_silver(bronze.read_records(spark, lake.bronze), lake.silver, declared_fields(spark, lake.silver))
     build_gold(spark, lake.silver, lake.gold)
     return counts

@@ -61,7 +61,12 @@ def profile_layers(spark: SparkSession, lake: Lake, count_bronze: Callable[[], D
 
 
 def profile_bronze(spark: SparkSession, lake: Lake, scratch: Scratch) -> DataFrame:
-    """One row with the `records` and `columns` of bronze, for which only files that no job has noted are opened.
+    """One row with the `records` and `columns` of bronze."""
+    return profile_shapes(bronze_shapes(spark, lake, scratch))
+
+
+def bronze_shapes(spark: SparkSession, lake: Lake, scratch: Scratch) -> DataFrame:
+    """The shapes of all that bronze holds, for which only files that no job has noted are opened.
 
     The counts and field names of each file are noted in the lake. Files that have been retired no longer count,
     and a page file that has been compacted counts by its copy alone.
@@ -74,7 +79,7 @@ def profile_bronze(spark: SparkSession, lake: Lake, scratch: Scratch) -> DataFra
     if filesystem.exists(spark, bronze.compaction_folders(lake.bronze)[0]):
         copies = shapes.where(bronze.is_copy())
         shapes = shapes.join(copies.select(FILE_KEY), FILE_KEY, "left_anti").unionByName(copies)
-    return profile_shapes(shapes)
+    return shapes
 
 
 def table_size(records: DataFrame) -> DataFrame:

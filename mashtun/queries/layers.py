@@ -16,8 +16,12 @@ from mashtun.operators.dedup import keep_any, newest_valid
 from mashtun.operators.joins import attach, stack
 from mashtun.operators.merge import merged_rows, upsert_changes
 from mashtun.operators.pages import parse_records, with_text_fields
+from mashtun.operators.schemas import undeclared_fields
+from mashtun.operators.shapes import profile_runs
 from mashtun.plans import erasure, housekeeping, incremental, readmission, releases, retraction, transform, validate
+from mashtun.plans.change_feed import read_changes
 from mashtun.plans.ingest import ingest
+from mashtun.plans.promotion import promote_fields
 from mashtun.plans.refresh import RetryPolicy, record_stages, refresh, run_gate, run_stages
 from mashtun.queries.inputs import (
     bronze_files,
@@ -65,15 +69,19 @@ def silver_passthrough_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, and show the fields that the feeds added later with their own types."""
     lake = lake_with_page_files(spark, data_dir)
     transform.build_silver(bronze.read_records(spark, lake.bronze), lake.silver)
-    return read_silver(spark, lake.silver, StructType([*BASE_SCHEMA, *ADDED_FIELDS])).select(
-        "id",
-        "has_taproom",
-        "founded",
-        "rating",
-        "tags",
-        F.col("hours.open").alias("hours_open"),
-        F.col("hours.days").alias("hours_days"),
-    )
+    return _added_fields(spark, lake)
+
+
+def silver_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver with columns for the source fields alone, and count what else its rows keep, by field and kind."""
+    return undeclared_fields(read_silver(spark, _lake_without_added_columns(spark, data_dir).silver))
+
+
+def silver_promote_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the fields that the feeds added later their columns in an existing silver, without reading bronze again."""
+    lake = _lake_without_added_columns(spark, data_dir)
+    promote_fields(spark, lake.silver, ADDED_FIELDS)
+    return _added_fields(spark, lake)
 
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +125,13 @@ def bronze_parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_records(bronze.read_records(spark, lake.bronze)).drop("seq")
 
 
+def bronze_run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's records, corrupt files, fields and new fields, from what the quality gate notes about bronze."""
+    lake = lake_with_page_files(spark, data_dir)
+    ingest(recorded_source(spark, data_dir), lake.bronze)
+    return profile_runs(validate.bronze_shapes(spark, lake, Scratch(spark, "profile")))
+
+
 def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each layer, and whether it has rows."""
     return validate.profile_layers(spark, _lake_with_all_layers(spark, data_dir))
@@ -196,6 +211,15 @@ def silver_sync_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select("id", *(row[name].alias(name) for name in SUMMARY_FIELDS if name != "id"), "action")
 
 
+def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync stored silver, and then tell from the table alone which rows a copy of it must insert, update or delete."""
+    lake = lake_with_silver(spark, data_dir)
+    with Scratch(spark, "changes") as scratch:
+        incremental.sync_silver(bronze_records(spark, data_dir), lake.silver, scratch)
+    changes = read_changes(spark, lake.silver, since=1).changes.withColumn("row", F.coalesce("after", "before"))
+    return changes.select("id", "row.*", "action").select(*SUMMARY_FIELDS, "action")
+
+
 def gold_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored gold from the ids that the parsed records add or move, without counting silver again."""
     stored, lake = silver_stored(spark, data_dir), new_lake(spark)
@@ -271,6 +295,24 @@ def readmit_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame
     return both.join(kept, "seq", "left").select("seq", *SOURCE_FIELDS, "donor_seq", "gold_count")
 
 
+def _added_fields(spark: SparkSession, lake: Lake) -> DataFrame:
+    return read_silver(spark, lake.silver, StructType([*BASE_SCHEMA, *ADDED_FIELDS])).select(
+        "id",
+        "has_taproom",
+        "founded",
+        "rating",
+        "tags",
+        F.col("hours.open").alias("hours_open"),
+        F.col("hours.days").alias("hours_days"),
+    )
+
+
+def _lake_without_added_columns(spark: SparkSession, data_dir: str) -> Lake:
+    lake = lake_with_page_files(spark, data_dir)
+    transform.build_silver(bronze.read_records(spark, lake.bronze), lake.silver, added=StructType())
+    return lake
+
+
 def _silver_with_gold_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     counts = read_gold(spark, lake.gold).withColumnRenamed("count", "gold_count")
     return attach(read_silver(spark, lake.silver), counts, GOLD_DIMENSIONS, "left")

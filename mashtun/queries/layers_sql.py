@@ -51,6 +51,12 @@ SELECT id, {_if_kind("$.has_taproom", "'BOOLEAN'", "BOOLEAN")} AS has_taproom,
        {_if_kind("$.hours.days", "'BIGINT', 'UBIGINT'", "BIGINT")} AS hours_days
 FROM {NEWEST_FILE_RECORDS}"""
 
+UNDECLARED_FIELDS = f"""
+SELECT field, CASE WHEN type IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN 'number'
+                   WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type) END AS kind, count(*) AS records
+FROM (SELECT key AS field, type FROM (SELECT record FROM {NEWEST_FILE_RECORDS}), json_each(record))
+WHERE field NOT IN {SOURCE_FIELDS} GROUP BY ALL"""
+
 GOLD_FROM_STORED_SILVER = gold("silver_stored")
 GOLD_FROM_FILES = gold(NEWEST_FILE_RECORDS)
 GOLD_FROM_RECORDS = gold(NEWEST_RECORDS)
@@ -62,10 +68,23 @@ _FILES_AND_RUNS = f"""(
 
 GOLD_FROM_FILES_AND_RUNS = gold(newest_valid(_FILES_AND_RUNS, "era, moment, run_id, path, page, position"))
 
-PARSED_BRONZE = f"""
-SELECT timezone('UTC', coalesce(try_strptime(folder_date, '%Y%m%d'), {utc_date("written_at")})) AS run_ts, {FIELDS}
-FROM {FILE_RECORDS}
-UNION ALL SELECT run_ts, {FIELDS} FROM {DELIVERED_RECORDS}"""
+_RECORDS_BY_RUN = f"""(
+    SELECT timezone('UTC', coalesce(try_strptime(folder_date, '%Y%m%d'), {utc_date("written_at")})) AS run_ts,
+           record, {FIELDS}
+    FROM {FILE_RECORDS}
+    UNION ALL SELECT run_ts, record, {FIELDS} FROM {DELIVERED_RECORDS})"""
+
+PARSED_BRONZE = f"SELECT run_ts, {FIELDS} FROM {_RECORDS_BY_RUN}"
+
+RUN_PROFILE = f"""
+WITH raw AS (SELECT run_ts, record FROM {_RECORDS_BY_RUN}),
+names AS (
+    SELECT run_ts, run_ts = min(run_ts) OVER (PARTITION BY name) AS is_new
+    FROM (SELECT DISTINCT run_ts, unnest(json_keys(record)) AS name FROM raw))
+SELECT run_ts, records, corrupt_files, coalesce(seen, 0) AS fields, coalesce(first_seen, 0) AS new_fields
+FROM (SELECT run_ts, count(*) AS records, count(*) - count(record) AS corrupt_files FROM raw GROUP BY ALL)
+LEFT JOIN (SELECT run_ts, count(*) AS seen, count(*) FILTER (is_new) AS first_seen FROM names GROUP BY ALL)
+USING (run_ts)"""
 
 REPORT_ON_RUNS = _report(DELIVERED_RECORDS, newest_valid(DELIVERED_RECORDS, "run_ts, run_id, page, position"))
 REPORT_ON_RECORDS = _report("bronze_records", NEWEST_RECORDS)
@@ -120,6 +139,8 @@ SELECT {_new_else_old(SUMMARY_FIELDS)},
 FROM silver_stored AS old
 FULL JOIN (SELECT * FROM {NEWEST_RECORDS} WHERE id IN (FROM listed)) AS new ON old.id = new.id"""
 
+ROWS_CHANGED_BY_SYNC = f"SELECT * FROM ({SYNC_ACTIONS}) WHERE action <> 'unchanged'"
+
 GOLD_CHANGES = f"""
 WITH before AS (SELECT id, brewery_type, state, country FROM silver_stored),
 after AS (SELECT id, brewery_type, state, country FROM ({UPSERTED_SILVER}))

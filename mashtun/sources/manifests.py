@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from mashtun.errors import MashtunError
 from mashtun.functions.text import as_column
 from mashtun.sources import filesystem, tables
 from mashtun.sources.scratch import Scratch
@@ -30,11 +31,17 @@ Part = dict
 
 
 class ManifestTable:
-    """A table as its latest manifest had it when this object was made, and as this object has changed it since."""
+    """A table as its latest manifest had it when this object was made, and as this object has changed it since.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With `commits`, it is the table after so many of them, which can be read for as long as its folders are kept.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, commits: int | None = None):
         self.spark, self.path = spark, path.rstrip("/")
-        self.commits = self._count_commits()
+        made = self._count_commits()
+        self.commits = made if commits is None else commits
+        if not 0 <= self.commits <= made:
+            raise MashtunError(f"{path} has had {made} commits, not {commits}")
         self.manifest = self._read_manifest(self.commits - 1)
         self._made: dict[str, Scratch] = {}
 

@@ -12,7 +12,8 @@ filed under its SHA-256 digest instead, so that one absurd record neither stops
 
 import hashlib
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +70,8 @@ def folder_name(key: str) -> str:
 class SilverTable(ManifestTable):
     """One silver table. A plain partitioned Parquet table at the path is taken for its first part, where it lies."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, commits: int | None = None):
+        super().__init__(spark, path, commits)
         if not self.commits and tables.is_complete(spark, path):
             names = sorted(filesystem.partition_values(spark, path, LOCATION))
             plain = tables.read_table(spark, path, None if names else BASE_SCHEMA)
@@ -120,6 +121,17 @@ class SilverTable(ManifestTable):
             rows = rows.where(is_key).unionByName(rows.where(~is_key).withColumn(LOCATION, location_key()))
         return rows.select(*map(as_column, wanted.names))
 
+    def rows_not_shared_with(self, other: Self, schema: StructType) -> DataFrame:
+        """The rows that may differ at another commit: those of rewritten locations, and those that a delta names.
+
+        A location for which both manifests name the same parts is not even listed.
+        """
+        rewritten = {name for _, name in self._filings("rows") ^ other._filings("rows")}
+        patches = self._filings("deltas") ^ other._filings("deltas")
+        deltas = self.read([{"folder": folder} for folder in dict(patches)], _VERSIONS_SCHEMA[:1])
+        patched = with_ids_in(self.rows(schema, {name for _, name in patches} - rewritten), deltas)
+        return self.rows(schema, rewritten).unionByName(patched)
+
     def versions(self, batch: DataFrame | None = None) -> DataFrame:
         """The newest version of each id that a merge has met, deleted ones too; or only of a batch's ids."""
         noted = self.read(self.parts("versions"), _VERSIONS_SCHEMA)
@@ -143,6 +155,11 @@ class SilverTable(ManifestTable):
         parts = {"rows": [self._write_locations(filed)], "deltas": [], "versions": []}
         self.commit(parts, schema=filed.schema.jsonValue(), synced_runs=[])
 
+    def reshape(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Give all rows other columns. Unlike `replace`, this keeps the versions of confirmed and deleted ids."""
+        filed = _filed(change(self.rows()).drop(LOCATION))
+        self.commit({"rows": [self._write_locations(filed)], "deltas": []}, schema=filed.schema.jsonValue())
+
     def apply(self, changes: DataFrame, may_defer: bool = False, synced_run: int | None = None) -> None:
         """Carry out a stored change set in one commit, which writes no row twice.
 
@@ -191,6 +208,9 @@ class SilverTable(ManifestTable):
             parts["versions"] = self.appended([], self.versions().join(ids, "id", "left_anti"), ["id"])
         self.commit(parts)
 
+    def _filings(self, kind: str) -> set[tuple[str, str]]:
+        return {(part["folder"], name) for part in self.parts(kind) for name in part["locations"]}
+
     def _has_room_for(self, edits: int) -> bool:
         largest = max((part["rows"] for part in self.parts("rows")), default=0)
         return edits + sum(part["rows"] for part in self.parts("deltas")) <= DELTA_SHARE * largest

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from mashtun import cli
 from mashtun.errors import EmptySilverError
 from mashtun.operators.schemas import tally_raw_records
 from mashtun.operators.shapes import SHAPE, records_and_shapes
@@ -36,6 +37,12 @@ def land(spark, lake, date: int, *pages: list[dict]) -> None:
     ingest(RecordedSource(runs, table(spark, "api_responses", responses)), lake.bronze)
 
 
+def damage_all_files(lake) -> None:
+    # Made-up damage, which would show if any file were opened again.
+    for path in filter(Path.is_file, Path(lake.bronze).rglob("*")):
+        path.write_bytes(b"?" * path.stat().st_size)
+
+
 @pytest.mark.parametrize("job", [rebuild_silver, merge_new_files])
 def test_the_gate_opens_no_file_that_silver_was_made_from(spark, lake, scratch, tmp_path, job):
     deliver(spark, lake, 1, *CONTENTS)
@@ -43,9 +50,7 @@ def test_the_gate_opens_no_file_that_silver_was_made_from(spark, lake, scratch,
     build_silver(bronze.read_records(spark, lake.bronze), plain := str(tmp_path / "plain"))
     job(spark, lake)
     assert bag(read_silver(spark, lake.silver)) == bag(read_silver(spark, plain))
-    # Made-up damage to every file, which would show if any were opened again.
-    for path in filter(Path.is_file, Path(lake.bronze).rglob("*")):
-        path.write_bytes(b"?" * path.stat().st_size)
+    damage_all_files(lake)
     assert tuple(profile_bronze(spark, lake, scratch).first()) == (11, 9)
 
 
@@ -87,3 +92,12 @@ def test_each_page_is_read_and_split_once_for_records_and_shapes(spark, lake, sc
     plan = executed_plan(tally_raw_records(records_and_shapes(batch.pages), within=[SHAPE]))
     cuts_between_objects = r"\}\s*+,\s*+\{"
     assert [plan.count(step) for step in ("FileScan", cuts_between_objects, "Exchange")] == [1, 1, 1]
+
+
+def test_runs_are_profiled_from_the_notes_alone(spark, lake, tmp_path):
+    deliver(spark, lake, 1, *CONTENTS)
+    land(spark, lake, 16, *[[listing("1", owner="x"), listing(None)]] * 3)
+    rebuild_silver(spark, lake)
+    damage_all_files(lake)
+    assert cli.main(["runs", "--lake", str(tmp_path / "lake"), "--output", str(tmp_path / "runs")]) == 0
+    assert bag(spark.read.parquet(str(tmp_path / "runs"))) == bag([(day(1), 5, 1, 7, 7), (day(16), 6, 0, 7, 1)])
