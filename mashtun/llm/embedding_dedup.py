@@ -5,8 +5,9 @@ leading principal axes. Vectors are sorted by the cells, epsilon wide, in which
 sequence is then joined with itself recursively, and two intervals whose boxes lie further apart are skipped. Spark
 takes that recursion down to pairs of blocks, on the boxes alone; a task goes on from there. No link is missed.
 
-How much is skipped depends on the data. Vectors that spread evenly in all directions leave little, and the work for
-one label then nears the square of its distinct vectors, in tasks of bounded size.
+How much is skipped depends on the data. Vectors that spread evenly in all directions leave few boxes apart, and the
+work for one label then nears the square of its distinct vectors, in tasks of bounded size, though nearly all pairs
+are ruled out on their projections alone. Intervals that lie wholly within reach are linked without any cosine.
 """
 
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from mashtun.operators.joins import attach
 from mashtun.sources.scratch import Scratch
 
 THRESHOLD = 0.98
-GRID_AXES = 12
+GRID_AXES = 16
 # The components in one block. A task holds two blocks.
 BLOCK_VALUES = 1 << 20
 

@@ -14,6 +14,7 @@ LEAF_ROWS = 256
 
 # More than rounding can move a cosine or a squared distance of unit vectors.
 _ROUNDING = 1e-9
+_SINGLE_EPSILON = float(np.finfo(np.float32).eps)
 
 
 def squared_reach(threshold: float) -> float:
@@ -39,27 +40,44 @@ def _rescaled(vectors: pa.Array, bounds: np.ndarray) -> np.ndarray:
 
 
 class _Interval:
-    """Consecutive vectors in grid order, with the box around their projections."""
+    """Consecutive vectors in grid order, with the box around their projections and the ball around themselves."""
 
-    def __init__(self, points: np.ndarray, start: int, end: int):
-        self._points, self.rows, self.size = points, slice(start, end), end - start
-        self.low, self.high = points[start:end].min(axis=0), points[start:end].max(axis=0)
+    def __init__(self, points: np.ndarray, units: np.ndarray, rows: np.ndarray):
+        self._points, self._units, self.rows, self.size = points, units, rows, len(rows)
+        self.low, self.high = points.min(axis=0), points.max(axis=0)
+
+    def cut(self, place: int) -> tuple[Self, Self]:
+        sides = slice(place), slice(place, None)
+        return tuple(_Interval(self._points[side], self._units[side], self.rows[side]) for side in sides)
 
     @cached_property
     def halves(self) -> tuple[Self, Self]:
-        middle = self.rows.start + self.size // 2
-        return _Interval(self._points, self.rows.start, middle), _Interval(self._points, middle, self.rows.stop)
+        return self.cut(self.size // 2)
+
+    @cached_property
+    def centre(self) -> np.ndarray:
+        return self._units.mean(axis=0)
+
+    @cached_property
+    def radius(self) -> float:
+        return math.sqrt(1 - 2 * (self._units @ self.centre).min() + self.centre @ self.centre + _ROUNDING)
 
     def squared_gap(self, other: Self) -> float:
         gaps = np.maximum(np.maximum(self.low - other.high, other.low - self.high), 0)
         return gaps @ gaps
 
+    def is_wholly_within(self, distance: float, other: Self) -> bool:
+        """Whether every vector is nearer than that to every one of the other interval."""
+        slack = distance - self.radius - other.radius
+        return slack > 0 and np.linalg.norm(self.centre - other.centre) < slack
+
 
 class BlockJoin:
     """Links among vectors of one length, kept as a count per vector and a forest, and never as pairs.
 
-    `points` are their projections and `copies` the rows that each stands for. After `join`, `links` has the rows
-    that each is linked with, `roots` the first vector of its tree, and `compared` the number of cosines computed.
+    `points` are their projections on orthonormal axes and `copies` the rows that each stands for. After `join`, `links`
+    has the rows that each is linked with and `roots` the first vector of its tree. `compared` counts the pairs that
+    were looked at one by one, and `computed` those of them that needed more than their projections.
     """
 
     def __init__(self, vectors: pa.Array, points: np.ndarray, copies: np.ndarray, threshold: float):
@@ -67,20 +85,25 @@ class BlockJoin:
         self._values = _rescaled(vectors, bounds).reshape(len(vectors), -1)
         self._units = self._values / np.linalg.norm(self._values, axis=1, keepdims=True)
         self._rough_units = self._units.astype(np.float32)
-        # Single precision moves a cosine by less than one epsilon a component, in whatever order they are summed.
-        self._rough_threshold = threshold - (self._units.shape[1] + 2) * float(np.finfo(np.float32).eps)
+        # What lies off the axes adds to a cosine no more than the product of its two lengths.
+        off_axes = np.sqrt(1 + _ROUNDING - (points * points).sum(axis=1))
+        self._sketches = np.column_stack([points, off_axes]).astype(np.float32)
         self._points, self._copies, self._threshold = points, copies, threshold
-        self.links, self.roots, self.compared = np.zeros(len(vectors), np.int64), np.arange(len(vectors)), 0
+        self._sure_reach = math.sqrt(max(2 - 2 * threshold - _ROUNDING, 0))
+        self.links, self.roots = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
+        self.compared = self.computed = 0
 
     def join(self, border: int) -> None:
         """Join the vectors before `border` with those from there on or, if there are none, with each other."""
-        first = _Interval(self._points, 0, border)
-        self._join(first, _Interval(self._points, border, len(self.links)) if border < len(self.links) else first)
+        whole = _Interval(self._points, self._units, np.arange(len(self.links)))
+        self._join(*(whole.cut(border) if border < whole.size else (whole, whole)))
 
     def _join(self, one: _Interval, other: _Interval) -> None:
         if one.squared_gap(other) > squared_reach(self._threshold):
             return
-        if max(one.size, other.size) <= LEAF_ROWS:
+        if one.is_wholly_within(self._sure_reach, other):
+            self._link_all(one.rows, other.rows)
+        elif max(one.size, other.size) <= LEAF_ROWS:
             self._compare(one.rows, other.rows)
         elif one is other:
             front, back = one.halves
@@ -91,23 +114,48 @@ class BlockJoin:
             for half in longer.halves:
                 self._join(shorter, half)
 
-    def _compare(self, some: slice, others: slice) -> None:
-        """Most pairs of intervals have no link at all, which single precision shows at a fraction of the cost."""
-        rough = self._rough_units[some] @ self._rough_units[others].T
-        self.compared += rough.size
-        if float(rough.max()) < self._rough_threshold:
+    def _link_all(self, some: np.ndarray, others: np.ndarray) -> None:
+        """A crowd of near copies costs one step per vector, not one per pair."""
+        self.links[some] += self._copies[others].sum()
+        self.links[others] += -self._copies[others] if some is others else self._copies[some].sum()
+        members = np.concatenate([some, others])
+        self.roots = united(self.roots, members, np.full_like(members, members.min()))
+
+    def _compare(self, some: np.ndarray, others: np.ndarray) -> None:
+        """Each of three ever costlier tests gets only the vectors for which the one before has left a partner."""
+        left, right = self._with_partners(self._sketches, some, others)
+        self.compared += len(some) * len(others)
+        self.computed += len(left) * len(right)
+        if len(left):
+            left, right = self._with_partners(self._rough_units, left, right)
+        if not len(left):
             return
-        cosines = self._units[some] @ self._units[others].T
-        close = cosines >= self._threshold - _ROUNDING
-        left, right = np.nonzero(np.triu(close, 1) if some == others else close)
-        linked = cosines[left, right] >= self._threshold + _ROUNDING
-        left, right = left + some.start, right + others.start
-        for pair in np.flatnonzero(~linked):
-            linked[pair] = self._exact_cosine(left[pair], right[pair]) >= self._threshold
-        left, right = left[linked], right[linked]
-        np.add.at(self.links, left, self._copies[right])
-        np.add.at(self.links, right, self._copies[left])
-        self.roots = united(self.roots, left, right)
+        cosines = self._units[left] @ self._units[right].T
+        linked = cosines >= self._threshold - _ROUNDING
+        if some is others:
+            linked &= left[:, None] < right
+        if (doubtful := linked & (cosines < self._threshold + _ROUNDING)).any():
+            for i, j in np.argwhere(doubtful):
+                linked[i, j] = self._exact_cosine(left[i], right[j]) >= self._threshold
+        self.links[left] += linked @ self._copies[right]
+        self.links[right] += linked.T @ self._copies[left]
+        # One link per vector into another tree at least halves the trees that still have to be joined.
+        while (apart := linked & (self.roots[left][:, None] != self.roots[right])).any():
+            for own, partners, matrix in ((left, right, apart), (right, left, apart.T)):
+                has_one = matrix.any(axis=1)
+                self.roots = united(self.roots, own[has_one], partners[matrix.argmax(axis=1)[has_one]])
+
+    def _with_partners(self, rough: np.ndarray, some: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those on either side whose `rough` product with another vector of the other side may reach the threshold."""
+        # Single precision moves a product by less than one epsilon a component, in whatever order they are summed.
+        least = self._threshold - (rough.shape[1] + 3) * _SINGLE_EPSILON
+        products = rough[some] @ rough[others].T
+        if some is others:
+            np.fill_diagonal(products, -np.inf)
+        if products.max() < least:
+            return some[:0], others[:0]
+        close = products >= least
+        return some[close.any(axis=1)], others[close.any(axis=0)]
 
     def _exact_cosine(self, one: int, other: int) -> float:
         """With exact sums, a pair at the threshold fares the same in whatever block it is met."""

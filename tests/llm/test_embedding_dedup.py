@@ -100,6 +100,44 @@ def test_distant_intervals_of_a_block_are_never_compared():
     assert not found.roots.any() and found.compared < len(arc) ** 2 / 12
 
 
+def joined(vectors: np.ndarray, copies: np.ndarray, border: int, threshold: float = 0.98) -> BlockJoin:
+    """The join of two blocks, after holding its links and trees against all pairs."""
+    units, place = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.arange(len(vectors))
+    found = BlockJoin(pa.array(vectors.tolist()), units[:, :GRID_AXES], copies, threshold)
+    found.join(border)
+    side = place if border == len(vectors) else place < border
+    linked = (units @ units.T >= threshold) & (side[:, None] != side)
+    roots = place
+    while not np.array_equal(lower := np.where(linked, roots, roots[:, None]).min(axis=1), roots):
+        roots = lower
+    assert np.array_equal(found.links, linked @ copies) and np.array_equal(found.roots, roots)
+    return found
+
+
+def test_evenly_spread_vectors_are_told_apart_by_their_projections():
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(3000, 64))
+    vectors[-50:] = vectors[:50] + 0.2 * rng.normal(size=(50, 64))
+    found = joined(vectors, np.ones(3000, np.int64), 3000)
+    assert 20 < found.links.sum() < 100 and found.computed < found.compared / 500
+
+
+@pytest.mark.parametrize("border", [700, 2000])
+def test_a_crowd_of_near_copies_is_linked_without_comparing_any_pair(border):
+    rng = np.random.default_rng(border)
+    crowd = rng.normal(size=64) + 0.03 * rng.normal(size=(2000, 64))
+    assert joined(crowd, rng.integers(1, 9, 2000), border).compared == 0
+
+
+@pytest.mark.parametrize("border", [900, 1800])
+@pytest.mark.parametrize("threshold", [-1, 0, 0.98, 0.999])
+def test_crowds_of_every_tightness_give_the_links_of_all_pairs(border, threshold):
+    rng = np.random.default_rng(border)
+    centres = rng.normal(size=32) + np.repeat(0.13 * rng.normal(size=(3, 32)), 600, axis=0)
+    spreads = np.repeat([1e-7, 1e-3, 0.01, 0.03, 0.15, 0.3], 300)[:, None]
+    joined(centres + spreads * rng.normal(size=(1800, 32)), rng.integers(1, 9, 1800), border, threshold)
+
+
 @pytest.mark.parametrize("width", [2, 64, 3000])
 def test_single_precision_rules_out_no_pair_that_lies_a_hair_above_the_threshold(width):
     rng = np.random.default_rng(width)
@@ -107,6 +145,7 @@ def test_single_precision_rules_out_no_pair_that_lies_a_hair_above_the_threshold
         one, across = np.linalg.qr(rng.normal(size=(width, 2))).Q.T
         cosine = 0.98 + excess
         pair = [one.tolist(), (cosine * one + math.sqrt(1 - cosine**2) * across).tolist()]
-        found = BlockJoin(pa.array(pair), np.zeros((2, 1)), np.ones(2, np.int64), 0.98)
-        found.join(1)
-        assert found.links.tolist() == [int(excess > 0)] * 2
+        for points in (np.zeros((2, 1)), np.array(pair)[:, :GRID_AXES]):
+            found = BlockJoin(pa.array(pair), points, np.ones(2, np.int64), 0.98)
+            found.join(1)
+            assert found.links.tolist() == [int(excess > 0)] * 2
