@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from mashtun.sources import filesystem
 from mashtun.sources.listing import FileLedger, arrow_uri, list_files, reading_cost, with_contents, write_files
 from mashtun.sources.scratch import Scratch
-from mashtun.sources.tables import empty_table
+from mashtun.sources.tables import empty_table, small_python_batches
 
 # Tasks receive this module with their code, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -140,13 +140,15 @@ def _write(files: DataFrame, root: str, targets: Callable[[str, str, bytes], lis
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            listed, paths, times, contents = (column.to_pylist() for column in batch.columns)
+            listed, paths, times = (column.to_pylist() for column in batch.columns[:3])
+            contents = (content.as_py() for content in batch.columns[3])
             each = map(targets, listed, map(_stored_name, paths, times), contents)
             write_files(uri, (target for some in each for target in some))
             yield pa.record_batch({"files": [batch.num_rows]})
 
     rows = files.select("file", "path", F.unix_micros("written_at"), F.col("content").cast("binary"))
-    rows.mapInArrow(write, "files long").write.format("noop").mode("append").save()
+    with small_python_batches(files.sparkSession):
+        rows.mapInArrow(write, "files long").write.format("noop").mode("append").save()
 
 
 def _stored_name(path: str, micros: int) -> str:

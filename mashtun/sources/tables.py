@@ -125,6 +125,13 @@ def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def small_python_batches(spark: SparkSession) -> Iterator[None]:
+    """Let jobs hand rows to Python a few megabytes at a time. A worker keeps the memory of its largest batches."""
+    with _unless_configured(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m"):
+        yield
+
+
 @contextmanager
 def _unless_configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Apply a tuning setting for the duration of the block, unless the session has a value of its own."""

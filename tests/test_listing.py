@@ -11,6 +11,7 @@ from mashtun.lake import Lake
 from mashtun.plans import housekeeping, transform, validate
 from mashtun.plans.ingest import ingest
 from mashtun.sources import listing as file_listing
+from mashtun.sources import page_files
 from mashtun.sources.page_files import read_page_files, restore_page_files
 from mashtun.sources.paged import RecordedSource
 from tests.support import bag, data_files, day, listing, page_file, response, run, table
@@ -85,3 +86,20 @@ def test_a_job_that_fails_is_not_taken_for_an_empty_layer(spark, lake):
     failing = lambda: spark.range(2).agg(F.max(F.raise_error("made-up failure").cast("long")).alias("records"))
     with pytest.raises(Exception, match="made-up failure"):
         validate.profile_layers(spark, lake, count_bronze=failing)
+
+
+def test_a_task_holds_a_few_megabytes_of_an_archive_however_large_it_is(spark, tmp_path, monkeypatch):
+    def write_if_few(uri, files, write=file_listing.write_files):
+        held = list(files)
+        if sum(len(content) for _, content in held) > 4 << 20:
+            raise MemoryError(f"{len(held)} files were held at once")
+        write(uri, held)
+
+    monkeypatch.setattr(page_files, "write_files", write_if_few)
+    content = F.rpad(F.col("id").cast("string"), 256 << 10, "x").alias("content")
+    origin = F.format_string("feed/%d.json", "id").alias("path"), F.timestamp_seconds("id").alias("written_at")
+    archive = spark.range(0, 64, numPartitions=1).select(*origin, content)
+    restore_page_files(archive, str(tmp_path))
+    digests = lambda files: bag(files.select("path", F.unix_micros("written_at"), F.md5("content")))
+    assert digests(read_page_files(spark, str(tmp_path))) == digests(archive)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
