@@ -10,6 +10,7 @@ from tests.support import day, listing, page_file, write_tables
 QUERIES = [
     layers.layer_profile,
     layers.bronze_run_profile,
+    layers.refresh_on_history,
 ]
 
 
