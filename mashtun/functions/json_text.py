@@ -30,6 +30,7 @@ _END_OF_TEXT = f"end_{secrets.token_hex(16)}"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _VALID_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_BARE_QUOTE = r'[^\\]"'
 _NUMBER = r"-?\d[\d.eE+-]*+"
 _BLANKS = " \t\r\n"
 
@@ -67,8 +68,11 @@ def split_objects(array_text: Column, count: Column) -> Column:
 
     @SqlFunction
     def split(page: str) -> str:
-        marked = rf"regexp_replace(btrim({page}.text, '[]{_BLANKS}'), r'\}}\s*+,\s*+\{{', '}}{_MARK}{{')"
-        checked = lambda found: f"if(size({found}) = {page}.count, {found}, {_objects(f'{page}.text')})"
+        marked = rf"regexp_replace({page}.text, r'\}}\s*+,\s*+\{{', '}}{_MARK}{{')"
+        # Trimming walks all of a text, so only the two pieces that hold the array's own brackets get it.
+        bare = f"(piece, i) -> if(i = 0 OR i = {page}.count - 1, btrim(piece, '[]{_BLANKS}'), piece)"
+        by_brackets = _objects(f"{page}.text")
+        checked = lambda found: f"if(size({found}) = {page}.count, transform({found}, {bare}), {by_brackets})"
         return let(f"split({marked}, '{_MARK}')", checked)
 
     return split(F.struct(array_text.alias("text"), count.alias("count")))
@@ -93,7 +97,8 @@ def leading_objects(text: str) -> str:
 def text_fields(object_text: str, fields: Sequence[str]) -> str:
     """A struct of the named fields of a valid JSON object: strings decoded, other values as written."""
     prepared = with_short_names(_with_quoted_values(object_text, fields, _quote_all_values(object_text)))
-    return parsed(prepared, _text_struct(fields).json(), allowUnquotedControlChars="true")
+    by_parser = parsed(prepared, _text_struct(fields).json(), allowUnquotedControlChars="true")
+    return _cut_out(object_text, *fields, by_parser) if len(fields) == 1 and fields[0].isidentifier() else by_parser
 
 
 @SqlFunction
@@ -119,14 +124,14 @@ def parsed(text: str, schema: str, **options: str) -> str:
 def with_short_names(text: str) -> str:
     """SQL: the text with its overlong names cut short, and as valid or damaged as it was.
 
-    No string holds a comma followed by a bare quote, so a text in which every block has one need not be searched.
+    No name holds a quote without a backslash before it, so a text in which every block has one need not be searched.
     """
     pattern = rf'("{_VALID_CHARACTER}{{{_PARSED_NAME}}}+){_VALID_CHARACTER}++("\s*+:)|({_STRING}?)'
 
     def shortened(data: str) -> str:
         return f"""CASE WHEN length({data}) < {_PROBED_BYTES} THEN CAST({data} AS STRING)
             WHEN forall(sequence(1, length({data}) - {_PROBED_BYTES - 1}, {_PROBED_BYTES}),
-                        place -> contains(substring({data}, place, {_PROBED_BYTES}), CAST(',"' AS BINARY)))
+                        place -> CAST(substring({data}, place, {_PROBED_BYTES}) AS STRING) RLIKE {raw(_BARE_QUOTE)})
             THEN CAST({data} AS STRING) ELSE regexp_replace(CAST({data} AS STRING), {raw(pattern)}, '$1$2$3') END"""
 
     return let(f"CAST({text} AS BINARY)", shortened)
@@ -169,6 +174,23 @@ def _text_struct(fields: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in fields])
 
 
+def _cut_out(object_text: str, field: str, otherwise: str) -> str:
+    """A struct of one field, if that is named once and holds a string with no escape or container up to its end.
+
+    Starting the parser for each record costs several times as much as finding such a string.
+    """
+    key = f'"{field}"'
+    plain = rf'\A\s*+\{{(?:[^"\[{{]++|(?!{key})"[^"\\]*+")*+{key}\s*+:\s*+"([^"\\]++)"'
+    only = f"substring_index({object_text}, {raw(key)}, 2) = {object_text} AND NOT {_has_escaped_name(object_text)}"
+    checked = lambda value: f"if({value} != '' AND {only}, named_struct({raw(field)}, {value}), {otherwise})"
+    return let(f"regexp_extract({object_text}, {raw(plain)}, 1)", checked)
+
+
+def _has_escaped_name(text: str) -> str:
+    escaped_name = r'\\[^"\\]*+"\s*+:'
+    return rf"(contains({text}, r'\') AND {text} RLIKE {raw(escaped_name)})"
+
+
 def _cut_after_containers(text: str) -> str:
     """An array or object, cut after each array or object that lies directly in it. The last piece is the rest.
 
@@ -195,13 +217,12 @@ def _with_quoted_values(text: str, fields: Sequence[str], all_quoted: str) -> st
     does for other numbers. Only arrays, objects and names spelt with escapes need the text to be taken apart.
     """
     key = '"(?:' + "|".join(map(re.escape, fields)) + ')"'
-    after_key, escaped_name = rf"(?<=\s:|{key}:)", r'\\[^"\\]*+"\s*+:'
-    container, respelt = rf":(?=\s*+[\[{{]){after_key}", rf":(?=\s*+(?:-0|-?\d++[.eE])){after_key}"
+    after_key, has_escaped_name = rf"(?<=\s:|{key}:)", _has_escaped_name(text)
+    container, respelt = (rf":(?=\s*+(?:[\[{{]{more})){after_key}" for more in ("", r"|-0|-?\d++[.eE]"))
     number = rf"({key}\s*+:\s*+)({_NUMBER})"
-    return rf"""CASE WHEN {text} RLIKE {literal(container)}
-            OR contains({text}, r'\') AND {text} RLIKE {raw(escaped_name)} THEN {all_quoted}
-        WHEN {text} RLIKE {literal(respelt)} THEN regexp_replace({text}, {literal(number)}, '$1"$2"')
-        ELSE {text} END"""
+    return rf"""CASE WHEN NOT ({text} RLIKE {literal(respelt)} OR {has_escaped_name}) THEN {text}
+        WHEN {text} RLIKE {literal(container)} OR {has_escaped_name} THEN {all_quoted}
+        ELSE regexp_replace({text}, {literal(number)}, '$1"$2"') END"""
 
 
 def _quote_all_values(object_text: str) -> str:

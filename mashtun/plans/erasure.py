@@ -55,11 +55,12 @@ def _erase_from_bronze(ids: DataFrame, lake: Lake, scratch: Scratch) -> DataFram
     set_aside = set_aside.select(page_files.FILE_KEY)
     if not (batch := bronze.read_batch(bronze.list_bronze(spark, root, scratch), root, scratch)):
         return set_aside
-    origin = "file", F.col(VERSION)["run_id"].alias("run_id"), F.col(VERSION)["page"].alias("page")
+    origin = "file", *(F.col(VERSION)[name].alias(name) for name in ("run_id", "page", "position"))
     listed = with_text_fields(batch.records, ["id"]).select(*origin, "id", F.isnull("record").alias("corrupt"))
     marked = listed.join(ids.withColumn("named", F.lit(True)), "id", "left").where(F.col("named") | F.col("corrupt"))
     # A page's erased ids are no more than the page itself holds.
-    hits = scratch.stage(marked.groupBy("file", "run_id", "page", "corrupt").agg(F.collect_set("id").alias("erased")))
+    noted = F.collect_set("id").alias("erased"), F.collect_set("position").alias("positions")
+    hits = scratch.stage(marked.groupBy("file", "run_id", "page", "corrupt").agg(*noted))
     pages = hits.where(~F.col("corrupt"))
     files, found = scratch.stage_and_measure(
         batch.files.join(pages, "file", "left_semi"),
@@ -68,9 +69,7 @@ def _erase_from_bronze(ids: DataFrame, lake: Lake, scratch: Scratch) -> DataFram
         F.collect_set(F.when(~bronze.is_copy(), bronze.folder_of_file())).alias("loads"),
     )
     if found["cost"]:
-        opened = page_files.open_page_files(files.where(F.isnotnull("path")), root, found["cost"])
-        split = files_as_pages(opened, "file", *page_files.FILE_KEY).join(pages.select("file", "erased"), "file")
-        cleaned = split.select("file", *page_files.FILE_KEY, _as_page(_other_records()).alias("content"))
+        cleaned = _cleaned_page_files(files.where(F.isnotnull("path")), pages, root, found["cost"])
         # Stored first, so that a task that is run again does not read what it has rewritten.
         page_files.rewrite_page_files(scratch.stage(cleaned), root)
     for load in found["loads"]:
@@ -80,9 +79,18 @@ def _erase_from_bronze(ids: DataFrame, lake: Lake, scratch: Scratch) -> DataFram
     return batch.files.join(hits.where("corrupt"), "file", "left_semi").select(page_files.FILE_KEY).union(set_aside)
 
 
-def _other_records() -> Column:
-    is_erased = lambda record: F.array_contains("erased", text_fields(record, ["id"])["id"]).eqNullSafe(True)
-    return F.filter("records", lambda record: ~is_erased(record))
+def _cleaned_page_files(files: DataFrame, hits: DataFrame, root: str, cost: int) -> DataFrame:
+    """The hits join the names before any file is opened, so no content is shuffled."""
+    noted = "erased", "positions"
+    opened = page_files.open_page_files(files.join(hits.select("file", *noted), "file"), root, cost, carry=noted)
+    split = files_as_pages(opened, "file", *page_files.FILE_KEY, *noted)
+    # Only the records that were hit are parsed again, so that one that has since taken such a place stays.
+    kept = F.filter("records", lambda record, i: ~(F.array_contains("positions", i + 1) & _is_erased(record)))
+    return split.select("file", *page_files.FILE_KEY, _as_page(kept).alias("content"))
+
+
+def _is_erased(record: Column) -> Column:
+    return F.array_contains("erased", text_fields(record, ["id"])["id"]).eqNullSafe(True)
 
 
 def _as_page(records: Column) -> Column:
@@ -94,7 +102,7 @@ def _erase_from_load(hits: DataFrame, folder: str, lake: Lake) -> None:
     key = ["run_id", "page"]
     erased = hits.groupBy(*key).agg(F.flatten(F.collect_list("erased")).alias("erased"))
     pages = attach(bronze.pages_in(hits.sparkSession, lake.bronze, [folder]), erased, key, "left")
-    kept = pages.withColumn("records", _other_records())
+    kept = pages.withColumn("records", F.filter("records", lambda record: ~_is_erased(record)))
     cleaned = kept.withColumns({"body": _as_page(F.col("records")), "objects": F.size("records")})
     _replace(cleaned.select(bronze.landed_line()), folder, lake, "text")
 

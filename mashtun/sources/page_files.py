@@ -2,7 +2,7 @@
 
 import re
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -79,12 +79,18 @@ def unescaped(name: Column) -> Column:
     return F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def open_page_files(files: DataFrame, root: str, cost: int | None = None, skip_retired: bool = False) -> DataFrame:
-    """The `file`, `path`, `written_at` and `content` of described page files. A `cost` of 0 says that there is none."""
+def open_page_files(
+    files: DataFrame, root: str, cost: int | None = None, skip_retired: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The `file`, `path`, `written_at`, `carry` columns and `content` of described page files.
+
+    A `cost` of 0 says that there is none.
+    """
+    columns = "file", *FILE_KEY, *carry
     if cost == 0:
-        return empty_table(files.sparkSession, "file string, path string, written_at timestamp, content string")
-    opened = with_contents(files.select("file", "bytes", *FILE_KEY), root, cost or 0, skip_retired)
-    return opened.select("file", *FILE_KEY, F.col("content").cast("string").alias("content"))
+        return empty_table(files.sparkSession, files.select(*columns).schema.toNullable().add("content", "string"))
+    opened = with_contents(files.select("bytes", *columns), root, cost or 0, skip_retired)
+    return opened.select(*columns, F.col("content").cast("string").alias("content"))
 
 
 def note_arrivals(spark: SparkSession, root: str, arrivals: str, max_bytes_per_batch: int = BATCH_BYTES) -> None:

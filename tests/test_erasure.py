@@ -18,8 +18,23 @@ from mashtun.sources.gold import read_gold
 from mashtun.sources.page_files import restore_page_files
 from mashtun.sources.paged import RecordedSource
 from mashtun.sources.retracted import set_aside
+from mashtun.sources.scratch import Scratch
 from mashtun.sources.silver import read_silver
-from tests.support import bag, data_files, day, dicts, landed, listing, live_files, page_file, response, run, table
+from tests.support import (
+    bag,
+    data_files,
+    day,
+    dicts,
+    executed_plan,
+    landed,
+    listing,
+    live_files,
+    page_file,
+    response,
+    run,
+    settings,
+    table,
+)
 
 GONE = listing("to-be-erased", name="Forget Me", state="Ohio")
 
@@ -100,3 +115,19 @@ def test_only_the_locations_that_have_held_an_erased_id_are_rewritten(spark, lak
     assert untouched == ({"Texas"} if moved else {"Texas", "Utah"}) and traces(lake) == []
     stored = read_silver(spark, lake.silver).select("id", "state")
     assert bag(stored) == bag((row["id"], row["state"]) for row in others)
+
+
+def test_page_files_are_cleaned_without_shuffling_their_records(spark, lake, monkeypatch):
+    def stage_and_note(scratch, rows, stage=Scratch.stage):
+        if "content" in rows.columns:
+            plans.append(executed_plan(rows))
+        return stage(scratch, rows)
+
+    plans = []
+    deliver(spark, lake, page_file("1.json", day(1), [GONE, listing("a"), GONE, listing("b"), GONE]))
+    monkeypatch.setattr(Scratch, "stage", stage_and_note)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        erase_listings(table(spark, "silver_stored", [GONE]), lake)
+    (plan,) = plans
+    assert "MapInArrow" in plan and "Exchange" not in plan.partition("MapInArrow")[0]
+    assert records_in_order(spark, lake) == [json.dumps(listing(name)) for name in "ab"]

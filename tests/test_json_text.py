@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from mashtun.functions.json_text import count_objects, leading_objects, split_objects, text_fields, text_fields_of_each
+from mashtun.functions.json_text import (
+    count_objects,
+    leading_objects,
+    split_objects,
+    text_fields,
+    text_fields_of_each,
+    with_short_names,
+)
 from mashtun.functions.json_values import as_variant, fits_whole, json_kind, members, object_of, value_if_kind
 from tests.support import dicts, texts
 
@@ -199,3 +206,27 @@ def test_a_column_takes_values_of_its_own_kind_and_tells_whether_it_holds_all(sp
     variant, data_type = as_variant(F.col("text")), DataType.fromDDL(ddl)
     found = texts(spark, outcomes).select(value_if_kind(variant, data_type), fits_whole(variant, data_type, False))
     assert [tuple(row.values()) for row in dicts(found)] == list(outcomes.values())
+
+
+@pytest.mark.parametrize("comma", [",", ", ", ",\n\t"])
+def test_a_large_page_is_not_searched_for_overlong_names_however_it_is_spaced(spark, comma):
+    # The search would cut this name, which the parser can take as it is.
+    page = json.dumps([{"n" * 5000: 1}, *[{"id": "1", "name": "x"}] * 3000], separators=(comma, ": "))
+    assert texts(spark, [page]).select(F.expr(with_short_names("text"))).first()[0] == page
+
+
+def test_one_field_alone_is_read_as_it_is_among_others(spark):
+    rng = random.Random(7)
+    objects = [_object(rng, 2)[0] for _ in range(1500)] + [
+        None,
+        '{"id": "a", "id": "b"}',
+        '{"id": "a", "\\u0069d": "b"}',
+        '{"x": "id", "id": "a"}',
+        '{"x": {"id": "a"}}',
+        '{"id": "a", "x": [{"id": "b"}]}',
+        '{"x\\"id": "a"}',
+        '{"x": "{", "id" : "é", "y": "\\n"}',
+        '{"id": ""}',
+    ]
+    alone, among = (text_fields(F.col("text"), fields)["id"] for fields in (["id"], FIELDS))
+    assert texts(spark, objects).where(~alone.eqNullSafe(among)).collect() == []
