@@ -2,7 +2,7 @@
 
 import pytest
 
-from mashtun.queries import layers
+from mashtun.queries import layers, page_files
 from mashtun.sources import page_files as stored_pages
 from tests import awkward_tables
 from tests.support import day, listing, page_file, write_tables
@@ -11,6 +11,7 @@ QUERIES = [
     layers.layer_profile,
     layers.bronze_run_profile,
     layers.refresh_on_history,
+    page_files.json_scan,
 ]
 
 
