@@ -12,6 +12,7 @@ QUERIES = [
     layers.bronze_run_profile,
     layers.refresh_on_history,
     page_files.json_scan,
+    layers.silver_undeclared_fields,
 ]
 
 
