@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mashtun.fields import GOLD_DIMENSIONS, PLACE, RUN_ORDER, SOURCE_FIELDS, VERSION, VERSION_TYPE
 from mashtun.functions.numbers import total
@@ -19,6 +20,7 @@ from mashtun.operators.cleaning import is_valid
 from mashtun.operators.dedup import newest_valid
 from mashtun.operators.joins import stack, with_ids_in
 from mashtun.operators.pages import is_newer, parsed_version, version_before
+from mashtun.operators.schemas import OTHER_FIELDS, silver_rows
 
 
 def upsert_changes(
@@ -32,32 +34,32 @@ def upsert_changes(
     return _unless_outdated(changes.withColumn("action", action))
 
 
-def newer_version_changes(stored: DataFrame, incoming: DataFrame, versions: DataFrame | None = None) -> DataFrame:
-    """The change set of those versioned silver rows that are the newer ones. Only rows that differ have an `after`.
+def newer_version_changes(
+    stored: DataFrame, survivors: DataFrame, added: StructType, versions: DataFrame | None = None
+) -> DataFrame:
+    """The change set of those tallied raw records that are the newer ones. Only rows that differ have an `after`.
 
-    Stored rows are compared by digest, so that only their place is shuffled. The action is null if the stored row has
-    no version, as nothing can then be said.
+    No other record is parsed into a row. Stored rows are compared by digest, so that only their place is shuffled. The
+    action is null if the stored row has no version, as nothing can then be said.
     """
-    columns = [name for name in incoming.columns if name != VERSION]
+    columns = [*SOURCE_FIELDS, *added.names, OTHER_FIELDS]
 
     def digest(rows: DataFrame) -> Column:
         return F.unhex(F.sha2(F.to_json(_values([name for name in columns if name in rows.columns])), 256))
 
-    known = _known(with_ids_in(stored, incoming), F.struct(*PLACE, digest(stored).alias("digest")), versions)
-    offered = incoming.select("id", _values(columns).alias("after"), digest(incoming).alias("digest"), VERSION)
+    known = _known(with_ids_in(stored, survivors), F.struct(*PLACE, digest(stored).alias("digest")), versions)
     before, old_version = F.col("before"), F.col("old_version")
+    newer = survivors.join(known, "id", "left").where(old_version.isNull() | is_newer(F.col(VERSION), old_version))
+    incoming = silver_rows(newer.withColumn("_known", F.struct(before, old_version)), added, carry=["_known"])
+    row = _values(columns).alias("after"), digest(incoming).alias("digest")
     differs = ~F.col("digest").eqNullSafe(before["digest"])
     action = F.when(before.isNull(), "inserted").when(old_version.isNull(), None).when(differs, "updated")
-    return (
-        offered.join(known, "id", "left")
-        .where(old_version.isNull() | is_newer(F.col(VERSION), old_version))
-        .select(
-            "id",
-            action.otherwise("unchanged").alias("action"),
-            F.when(differs, before.dropFields("digest")).alias("before"),
-            F.when(differs, F.col("after")).alias("after"),
-            F.col(VERSION).alias("new_version"),
-        )
+    return incoming.select("id", *row, VERSION, "_known.*").select(
+        "id",
+        action.otherwise("unchanged").alias("action"),
+        F.when(differs, before.dropFields("digest")).alias("before"),
+        F.when(differs, F.col("after")).alias("after"),
+        F.col(VERSION).alias("new_version"),
     )
 
 

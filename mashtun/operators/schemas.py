@@ -125,16 +125,16 @@ def added_fields_of(silver: StructType) -> StructType:
     return own if own.fields or OTHER_FIELDS in silver.names else ADDED_FIELDS
 
 
-def silver_rows(records: DataFrame, added: StructType = ADDED_FIELDS) -> DataFrame:
+def silver_rows(records: DataFrame, added: StructType = ADDED_FIELDS, carry: Sequence[str] = ()) -> DataFrame:
     """Tallied raw records as silver rows: source fields as text, `added` ones typed, and the rest in OTHER_FIELDS.
 
     A column is null where the record holds another kind of value. Whatever a column cannot hold in full counts
-    among the rest, so nothing is lost. Each row depends on its own record alone.
+    among the rest, so nothing is lost. Each row depends on its own record alone. The `carry` columns come first.
     """
     record = F.col("record")
     further = F.map_filter(members(record), lambda name, _: ~name.isin(*SOURCE_FIELDS))
     parsed = records.withColumn("_details", text_fields(record, SOURCE_FIELDS[1:]))
-    return _with_typed_members(parsed, ["id", "_details.*"], further, added)
+    return _with_typed_members(parsed, [*carry, "id", "_details.*"], further, added)
 
 
 def with_promoted_fields(silver: DataFrame, promoted: StructType) -> DataFrame:

@@ -97,12 +97,12 @@ def update_layers(records: DataFrame, lake: Lake, batch_id: str, delete_missing:
 def _merge_survivors(survivors: DataFrame, silver_path: str, scratch: Scratch) -> None:
     """The survivors must be stored, as their ids are read more than once."""
     table = SilverTable(survivors.sparkSession, silver_path)
-    incoming = silver_rows(survivors, added_fields_of(table.schema))
+    added = added_fields_of(table.schema)
     if not table.parts("rows") and not table.parts("versions"):
-        table.replace(incoming)
+        table.replace(silver_rows(survivors, added))
         return
     changes, figures = scratch.stage_and_measure(
-        newer_version_changes(table.rows(), incoming, table.versions(survivors)),
+        newer_version_changes(table.rows(), survivors, added, table.versions(survivors)),
         F.count_if(F.col("action").isNull()).alias("undecided"),
     )
     if figures["undecided"]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from mashtun.errors import MashtunError
 from mashtun.fields import LOCATION, VERSION
+from mashtun.operators import schemas
 from mashtun.operators.counting import count_by
 from mashtun.plans import incremental
 from mashtun.plans.transform import build_gold, build_silver, build_silver_from_records
@@ -172,3 +173,15 @@ def test_a_batch_that_fails_while_writing_gold_can_be_run_again(spark, lake, rec
     incremental.update_layers(records, lake, "first")
     assert as_any_reader_sees_it(spark, lake) == bag(MERGED)
     assert bag(gold.read_gold(spark, lake.gold)) == bag(count_by(read_silver(spark, lake.silver)))
+
+
+def test_a_merge_makes_no_row_of_a_record_that_silver_has_outlived(spark, lake, monkeypatch):
+    def unless_outdated(text, members=schemas.members):
+        return members(F.when(text.contains("Outdated"), F.raise_error("parsed in vain")).otherwise(text))
+
+    build_silver(landed(spark, 2, listing("a", name="Current"), listing("b")), lake.silver)
+    monkeypatch.setattr(schemas, "members", unless_outdated)
+    late = landed(spark, 1, listing("a", name="Outdated"), listing("c", name="Late"))
+    incremental.merge_raw_records(late.union(landed(spark, 3, listing("b", name="Newer"))), lake.silver)
+    merged = read_silver(spark, lake.silver).select("id", "name")
+    assert bag(merged) == bag([("a", "Current"), ("b", "Newer"), ("c", "Late")])
