@@ -33,7 +33,8 @@ FOLDERS_PER_WALK = 1024
 # Opening a file costs about as much as reading this many bytes.
 _OPENING_BYTES = 64 << 10
 _TASK_BYTES = 256 << 20
-_BATCH_BYTES = 8 << 20
+# Each reading thread keeps the memory of the most that it has held, so a long task nears a batch per thread.
+_BATCH_BYTES = 2 << 20
 _THREADS = 8
 _ENTRIES_PER_BATCH = 10_000
 # A folder that is still to be opened has no size.

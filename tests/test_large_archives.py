@@ -1,11 +1,13 @@
 """Queries that start from an archive of page files hold little of it in Python at any time."""
 
 import pytest
+from pyspark import SparkContext
 
-from mashtun.queries import layers, page_files
+from mashtun.queries import layers, layers_sql, page_files
+from mashtun.sources import listing as file_listing
 from mashtun.sources import page_files as stored_pages
 from tests import awkward_tables
-from tests.support import day, listing, page_file, write_tables
+from tests.support import assert_matches_sql, day, listing, page_file, write_tables
 
 QUERIES = [
     layers.layer_profile,
@@ -15,6 +17,10 @@ QUERIES = [
     layers.silver_undeclared_fields,
 ]
 
+STATEMENTS = {
+    layers.bronze_run_profile: layers_sql.RUN_PROFILE,
+}
+
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_no_task_holds_its_whole_share_of_the_archive(spark, tmp_path, monkeypatch, query):
@@ -29,3 +35,21 @@ def test_no_task_holds_its_whole_share_of_the_archive(spark, tmp_path, monkeypat
     data_dir = write_tables(tmp_path, awkward_tables.TABLES | {"bronze_files": pages})
     monkeypatch.setattr(stored_pages, "write_files", write_if_few)
     assert query(spark, data_dir).collect()
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_a_task_reads_all_of_its_share_a_little_at_a_time(spark, tmp_path, monkeypatch, query):
+    def read_if_few(batches, read=file_listing._read, **options):
+        for opened in read(batches, **options):
+            if opened.nbytes > 3 << 20:
+                raise MemoryError(f"{opened.num_rows} files were held at once")
+            yield opened
+
+    # Made-up notes, which only make the pages large.
+    paths = (f"feed/ingested_at_20240101/000000-{number}.json" for number in range(32))
+    pages = [page_file(path, day(1), [listing(path, note="x" * 200_000)]) for path in paths]
+    data_dir = write_tables(tmp_path, awkward_tables.TABLES | {"bronze_files": pages})
+    # One task gets the whole archive, however many cores there are.
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    monkeypatch.setattr(file_listing, "_read", read_if_few)
+    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
