@@ -19,6 +19,7 @@ QUERIES = [
 
 STATEMENTS = {
     layers.bronze_run_profile: layers_sql.RUN_PROFILE,
+    layers.refresh_on_history: layers_sql.GOLD_FROM_FILES_AND_RUNS,
 }
 
 
