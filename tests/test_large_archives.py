@@ -3,7 +3,7 @@
 import pytest
 from pyspark import SparkContext
 
-from mashtun.queries import layers, layers_sql, page_files
+from mashtun.queries import layers, layers_sql, page_files, page_files_sql
 from mashtun.sources import listing as file_listing
 from mashtun.sources import page_files as stored_pages
 from tests import awkward_tables
@@ -20,6 +20,7 @@ QUERIES = [
 STATEMENTS = {
     layers.bronze_run_profile: layers_sql.RUN_PROFILE,
     layers.refresh_on_history: layers_sql.GOLD_FROM_FILES_AND_RUNS,
+    page_files.json_scan: page_files_sql.FILE_SCAN,
 }
 
 
