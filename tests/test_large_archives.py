@@ -21,6 +21,7 @@ STATEMENTS = {
     layers.bronze_run_profile: layers_sql.RUN_PROFILE,
     layers.refresh_on_history: layers_sql.GOLD_FROM_FILES_AND_RUNS,
     page_files.json_scan: page_files_sql.FILE_SCAN,
+    layers.silver_undeclared_fields: layers_sql.UNDECLARED_FIELDS,
 }
 
 
