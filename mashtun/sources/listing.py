@@ -4,12 +4,14 @@ held in one place, as it is by Spark's own file sources.
 Tasks reach the files through Arrow, which knows local folders, HDFS and the common object stores.
 """
 
+import os
 import re
 import sys
 import uuid
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial, reduce
 from itertools import batched
 
@@ -33,10 +35,9 @@ FOLDERS_PER_WALK = 1024
 # Opening a file costs about as much as reading this many bytes.
 _OPENING_BYTES = 64 << 10
 _TASK_BYTES = 256 << 20
-# Each reading thread keeps the memory of the most that it has held, so a long task nears a batch per thread.
 _BATCH_BYTES = 2 << 20
 _THREADS = 8
-_ENTRIES_PER_BATCH = 10_000
+_ENTRIES_PER_BATCH = 1_000
 # A folder that is still to be opened has no size.
 _ENTRY = pa.schema([("file", pa.string()), ("bytes", pa.int64()), ("modified_ms", pa.int64())])
 
@@ -135,26 +136,36 @@ def _walk(batches: Iterator[pa.RecordBatch], uri: str, budget: int) -> Iterator[
     store, base = pyarrow.fs.FileSystem.from_uri(uri)
 
     def below(top: str) -> Iterator[dict]:
-        waiting = deque([top])
-        for _ in range(budget):
-            if not waiting:
-                return
+        waiting, spare = deque([top]), budget - 1
+        while waiting:
             folder = waiting.popleft()
-            for entry in store.get_file_info(pyarrow.fs.FileSelector(f"{base}/{folder}", allow_not_found=True)):
+            for entry in _entries(store, f"{base}/{folder}"):
                 if _is_hidden(entry.base_name):
                     continue
                 name = f"{folder}/{entry.base_name}" if folder else entry.base_name
                 if entry.is_file:
                     yield {"file": name, "bytes": entry.size, "modified_ms": entry.mtime_ns // 1_000_000}
-                elif entry.type == pyarrow.fs.FileType.Directory:
+                elif entry.type == pyarrow.fs.FileType.Directory and spare:
                     waiting.append(name)
-        yield from ({"file": folder} for folder in waiting)
+                    spare -= 1
+                elif entry.type == pyarrow.fs.FileType.Directory:
+                    yield {"file": name}
 
     entries = (entry for batch in batches for top in batch["file"].to_pylist() for entry in below(top))
     for some in batched(entries, _ENTRIES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(some), _ENTRY)
 
 
+def _entries(store: pyarrow.fs.FileSystem, folder: str) -> Iterator[pyarrow.fs.FileInfo]:
+    """What lies directly in a folder. Arrow lists one only as a whole, so a local or mounted one is read by name."""
+    if store.type_name == "local" and store.get_file_info(folder).type == pyarrow.fs.FileType.Directory:
+        with suppress(FileNotFoundError), os.scandir(folder.encode()) as names:
+            for some in batched(names, _ENTRIES_PER_BATCH):
+                yield from store.get_file_info([name.path.decode() for name in some])
+    else:
+        yield from store.get_file_info(pyarrow.fs.FileSelector(folder, allow_not_found=True))
+
+
 def _is_hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_")
 
@@ -162,10 +173,12 @@ def _is_hidden(name: str) -> bool:
 def _read(batches: Iterator[pa.RecordBatch], uri: str, skip_retired: bool) -> Iterator[pa.RecordBatch]:
     store, base = pyarrow.fs.FileSystem.from_uri(uri)
 
-    def content(name: str) -> bytes | None:
+    def content(name: str, room: bytearray) -> bytes | bytearray | None:
         try:
             with store.open_input_file(f"{base}/{name}") as file:
-                return file.read()
+                # The file may have been replaced since it was listed.
+                fits = 0 < len(room) == file.size() and file.readinto(room) == len(room)
+                return room if fits else file.read_at(file.size(), 0)
         except FileNotFoundError:
             if skip_retired and store.get_file_info(base).type == pyarrow.fs.FileType.Directory:
                 return None
@@ -174,7 +187,9 @@ def _read(batches: Iterator[pa.RecordBatch], uri: str, skip_retired: bool) -> It
     # Small files cost mostly waiting, so several are read at once.
     with ThreadPoolExecutor(_THREADS) as pool:
         for some in (some for batch in batches for some in _of_bounded_size(batch)):
-            contents = pa.array(list(pool.map(content, some["file"].to_pylist())), pa.binary())
+            # A thread keeps the most memory that it has ever taken, so the threads only fill what is taken here.
+            rooms = map(bytearray, some["bytes"].to_pylist())
+            contents = pa.array(list(pool.map(content, some["file"].to_pylist(), rooms)), pa.binary())
             opened = some.append_column("content", contents)
             yield opened.filter(contents.is_valid()) if contents.null_count else opened
 
@@ -183,6 +198,6 @@ def _of_bounded_size(files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     start, held = 0, 0
     for end, size in enumerate(files["bytes"].to_pylist(), start=1):
         held += size
-        if held >= _BATCH_BYTES or end == len(files):
+        if held >= _BATCH_BYTES or end - start == _ENTRIES_PER_BATCH or end == len(files):
             yield files[start:end]
             start, held = end, 0

@@ -1,6 +1,7 @@
 """Reading and replacing plain file tables."""
 
 import json
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -13,6 +14,7 @@ from mashtun.sources import filesystem
 Schema = StructType | str
 
 _SUCCESS = "_SUCCESS"
+_PYTHON_BATCH_BYTES = 2 << 20
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -127,19 +129,42 @@ def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def small_python_batches(spark: SparkSession) -> Iterator[None]:
-    """Let jobs hand rows to Python a few megabytes at a time. A worker keeps the memory of its largest batches."""
-    with _unless_configured(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m"):
+    """Let jobs hand rows to Python a few megabytes at a time. A worker keeps the memory of its largest batches.
+
+    A limit of the session's own stays in force if it is lower.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    own = spark.conf.get(setting, None)
+    is_lower = own is not None and _size_in_bytes(own) < _PYTHON_BATCH_BYTES
+    with _configured(spark, setting, own if is_lower else str(_PYTHON_BATCH_BYTES)):
         yield
 
 
+def _size_in_bytes(size: str) -> int:
+    """A size as Spark's settings give it, such as `512k` or `1GB`."""
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")
+
+
 @contextmanager
 def _unless_configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Apply a tuning setting for the duration of the block, unless the session has a value of its own."""
     if spark.conf.get(setting, None) is not None:
         yield
         return
+    with _configured(spark, setting, value):
+        yield
+
+
+@contextmanager
+def _configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Apply a setting for the duration of the block, and then leave the session as it was."""
+    own = spark.conf.get(setting, None)
     spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        if own is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, own)

@@ -56,3 +56,26 @@ def test_a_task_reads_all_of_its_share_a_little_at_a_time(spark, tmp_path, monke
     monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
     monkeypatch.setattr(file_listing, "_read", read_if_few)
     assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+
+
+@pytest.mark.parametrize("limit, most", [("256m", 3 << 20), ("1GB", 3 << 20), ("512k", 1 << 20)])
+def test_a_sessions_own_limit_can_only_make_the_batches_of_an_archive_smaller(
+    spark, tmp_path, monkeypatch, limit, most
+):
+    def write_if_few(uri, files, write=stored_pages.write_files):
+        held = list(files)
+        if sum(len(content) for _, content in held) > most:
+            raise MemoryError(f"{len(held)} files were held at once")
+        write(uri, held)
+
+    # Made-up notes, which only make the pages large.
+    pages = [page_file(f"{number}.json", day(1), [listing(str(number), note="x" * 200_000)]) for number in range(32)]
+    data_dir = write_tables(tmp_path, awkward_tables.TABLES | {"bronze_files": pages})
+    monkeypatch.setattr(stored_pages, "write_files", write_if_few)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, limit)
+    try:
+        assert_matches_sql(layers.silver_undeclared_fields(spark, data_dir), data_dir, layers_sql.UNDECLARED_FIELDS)
+        assert spark.conf.get(setting) == limit
+    finally:
+        spark.conf.unset(setting)

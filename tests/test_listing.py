@@ -2,8 +2,11 @@
 
 import json
 import os
+import tracemalloc
+from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +106,59 @@ def test_a_task_holds_a_few_megabytes_of_an_archive_however_large_it_is(spark, t
     digests = lambda files: bag(files.select("path", F.unix_micros("written_at"), F.md5("content")))
     assert digests(read_page_files(spark, str(tmp_path))) == digests(archive)
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def walked(root: Path) -> Iterator[pa.RecordBatch]:
+    """What one task finds from the top of a tree."""
+    return file_listing._walk(iter([pa.record_batch({"file": [""]})]), root.as_uri(), budget=10)
+
+
+def rows_and_peak_bytes(batches: Iterator[pa.RecordBatch]) -> tuple[int, int]:
+    tracemalloc.start()
+    try:
+        return sum(map(len, batches)), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("make, opened", [(Path.touch, 0), (Path.mkdir, 9)], ids=["files", "folders"])
+def test_listing_a_wide_folder_takes_no_more_memory_than_a_narrow_one(tmp_path, monkeypatch, make, opened):
+    monkeypatch.setattr(file_listing, "_ENTRIES_PER_BATCH", 100)
+    peaks = []
+    for width in (500, 5000):
+        (folder := tmp_path / str(width)).mkdir()
+        for number in range(width):
+            make(folder / f"{number:04}")
+        rows, peak = rows_and_peak_bytes(walked(folder))
+        assert rows == width - opened
+        peaks.append(peak)
+    assert peaks[1] < 1.5 * peaks[0]
+
+
+def test_a_listing_follows_links_and_passes_over_broken_ones(tmp_path):
+    (tmp_path / "Süd").mkdir()
+    (tmp_path / "Süd" / "東.json").write_text("[]")
+    for name, target in (("folder", "Süd"), ("file", "Süd/東.json"), ("broken", "nowhere")):
+        (tmp_path / name).symlink_to(tmp_path / target)
+    found = pa.Table.from_batches(walked(tmp_path)).select(["file", "bytes"]).to_pylist()
+    assert bag(row.values() for row in found) == bag([("Süd/東.json", 2), ("folder/東.json", 2), ("file", 2)])
+
+
+def test_reading_many_tiny_files_takes_no_more_memory_than_reading_few(tmp_path):
+    (tmp_path / "page").write_text("[]")
+    peaks = []
+    for count in (1000, 10_000):
+        files = pa.record_batch({"file": ["page"] * count, "bytes": [2] * count})
+        rows, peak = rows_and_peak_bytes(file_listing._read(iter([files]), tmp_path.as_uri(), skip_retired=False))
+        assert rows == count
+        peaks.append(peak)
+    assert peaks[1] < 2 * peaks[0]
+
+
+def test_a_file_that_was_replaced_after_it_was_listed_is_read_whole(spark, tmp_path, scratch):
+    listed = {"grows": b"[]", "shrinks": b"[{}]", "fills": b"", "empties": b"[]", "changes": b"[]", "blank": b""}
+    replaced = {"grows": b"[{}]", "shrinks": b"[]", "fills": b"[]", "empties": b"", "changes": b"{}", "blank": b""}
+    file_listing.write_files(tmp_path.as_uri(), listed.items())
+    files, _ = file_listing.list_files(spark, str(tmp_path), scratch, F.lit(True))
+    file_listing.write_files(tmp_path.as_uri(), replaced.items())
+    assert bag(file_listing.with_contents(files, str(tmp_path)).select("file", "content")) == bag(replaced.items())
