@@ -79,3 +79,31 @@ def test_a_sessions_own_limit_can_only_make_the_batches_of_an_archive_smaller(
         assert spark.conf.get(setting) == limit
     finally:
         spark.conf.unset(setting)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        layers.refresh_on_history,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_a_wide_folder_of_tiny_pages_is_listed_and_read_whole_a_part_at_a_time(spark, tmp_path, monkeypatch, query):
+    def if_few(step):
+        def watched(batches, **options):
+            for files in step(batches, **options):
+                if files.num_rows > 1000:
+                    raise MemoryError(f"{files.num_rows} files were held at once")
+                yield files
+
+        return watched
+
+    # Made-up pages, so small that their bytes alone would never end a batch.
+    paths = (f"feed/ingested_at_20240101/000000-{number}.json" for number in range(2100))
+    pages = [page_file(path, day(1), [listing(path, seats=1)]) for path in paths]
+    data_dir = write_tables(tmp_path, awkward_tables.TABLES | {"bronze_files": pages})
+    # One task gets the whole archive, however many cores there are.
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    monkeypatch.setattr(file_listing, "_walk", if_few(file_listing._walk))
+    monkeypatch.setattr(file_listing, "_read", if_few(file_listing._read))
+    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
