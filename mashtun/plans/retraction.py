@@ -8,9 +8,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from mashtun.errors import MashtunError
-from mashtun.fields import VERSION
+from mashtun.fields import SOURCE_FIELDS, VERSION, VERSION_TYPE
 from mashtun.functions.dates import epoch_micros
 from mashtun.lake import Lake
 from mashtun.operators.cleaning import require_fields
@@ -22,7 +23,29 @@ from mashtun.plans import transform
 from mashtun.sources import bronze, filesystem, tables
 from mashtun.sources.retracted import retracted_runs, set_aside, without_retracted
 from mashtun.sources.scratch import Scratch
-from mashtun.sources.silver import SilverTable
+from mashtun.sources.silver import SilverTable, change_figures
+
+_ROW_TYPE = StructType([StructField(name, StringType()) for name in SOURCE_FIELDS if name != "id"])
+_CHANGES_SCHEMA = StructType(
+    [
+        StructField("id", StringType()),
+        StructField("action", StringType()),
+        StructField("before", _ROW_TYPE),
+        StructField("after", _ROW_TYPE),
+        StructField("new_version", VERSION_TYPE),
+    ]
+)
+
+
+def latest_merged_run(records: DataFrame, lake: Lake) -> int | None:
+    """The time, in microseconds, of the latest run among the parsed records that silver was made from, valid or not.
+
+    Silver's manifest names the newest run that it was built from, so only the records of later ones are read.
+    """
+    known = SilverTable(records.sparkSession, lake.silver).built_up_to
+    later = records if known is None else records.where(F.col("run_ts") > F.timestamp_micros(F.lit(known)))
+    latest = later.agg(F.unix_micros(F.max("run_ts"))).first()[0]
+    return known if latest is None else latest
 
 
 def retract_merged_run(records: DataFrame, baseline: DataFrame, lake: Lake, run_ts: datetime) -> DataFrame:
@@ -32,7 +55,7 @@ def retract_merged_run(records: DataFrame, baseline: DataFrame, lake: Lake, run_
     are rewritten. Returns their change set, in which each is 'removed', 'restored', 'reverted' or 'unchanged'.
     """
     spark, notes = records.sparkSession, _notes(lake, run_ts)
-    table, changes_path = SilverTable(spark, lake.silver), f"{notes}/changes"
+    table, changes_path, figures = SilverTable(spark, lake.silver), f"{notes}/changes", None
     if not tables.is_complete(spark, changes_path):
         if OTHER_FIELDS in table.schema.names:
             raise MashtunError(f"{lake.silver} was made from raw records; retract the run from bronze instead")
@@ -43,10 +66,11 @@ def retract_merged_run(records: DataFrame, baseline: DataFrame, lake: Lake, run_
         history = with_ids_in(without_retracted(records, lake.silver), touched)
         without_run = merged_rows(with_ids_in(baseline, touched), history, syncs)
         changes = retraction_changes(touched, with_ids_in(table.rows(), touched), without_run, max(syncs, default=None))
-        tables.replace_table(changes, changes_path)
-    changes = tables.read_table(spark, changes_path)
+        # A snapshot leaves most ids unchanged. In a folder of their own, they are not read along with the edits.
+        figures = tables.replace_and_measure(changes, changes_path, *change_figures(), split_by="action")
+    changes = tables.read_table(spark, changes_path, _CHANGES_SCHEMA).select(*_CHANGES_SCHEMA.names)
     if not filesystem.exists(spark, f"{notes}/done"):
-        table.apply(changes)
+        table.apply(changes, figures=figures)
         _finish(spark, lake, notes)
     return changes.where(F.isnotnull("before") | F.isnotnull("after"))
 

@@ -250,7 +250,7 @@ def retract_bad_run(spark: SparkSession, data_dir: str, run_ts: datetime | None
     transform.build_gold(spark, lake.silver, lake.gold)
     if run_ts is None:
         # Without any record, no time names a run, and the retraction leaves every row as it is.
-        run_ts = EPOCH + timedelta(microseconds=records.agg(F.unix_micros(F.max("run_ts"))).first()[0] or 0)
+        run_ts = EPOCH + timedelta(microseconds=retraction.latest_merged_run(records, lake) or 0)
     changes = retraction.retract_merged_run(records, baseline, lake, run_ts)
     both = _silver_with_gold_counts(spark, lake).join(changes.select("id", "action"), "id", "full")
     return both.select(*SOURCE_FIELDS, F.coalesce("action", F.lit("unchanged")).alias("action"), "gold_count")

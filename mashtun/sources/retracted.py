@@ -7,7 +7,7 @@ Bronze keeps its originals. Every rebuild of that table and every merge into it
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mashtun.functions.dates import epoch_micros
@@ -20,7 +20,7 @@ def set_aside(records: DataFrame, silver_path: str, run_ts: datetime) -> DataFra
     spark, run = records.sparkSession, epoch_micros(run_ts)
     folder = filesystem.partition_folder(_root(silver_path), "run", str(run))
     if not tables.is_complete(spark, folder):
-        tables.replace_table(records.where(F.unix_micros(run_of(records)) == run), folder)
+        tables.replace_table(records.where(_is_of_runs(records, run)), folder)
     return tables.read_table(spark, folder, records.schema)
 
 
@@ -29,7 +29,7 @@ def without_retracted(records: DataFrame, silver_path: str) -> DataFrame:
     runs = retracted_runs(records.sparkSession, silver_path)
     if not runs:
         return records
-    return records.where(~F.unix_micros(run_of(records)).isin(*runs).eqNullSafe(True))
+    return records.where(~_is_of_runs(records, *runs) | run_of(records).isNull())
 
 
 def retracted_runs(spark: SparkSession, silver_path: str) -> list[int]:
@@ -42,5 +42,10 @@ def stored_runs(spark: SparkSession, silver_path: str) -> list[str]:
     return filesystem.entries(spark, _root(silver_path), "run=*")
 
 
+def _is_of_runs(records: DataFrame, *runs: int) -> Column:
+    """The time is compared as it is stored, so that Parquet can skip row groups by their statistics."""
+    return run_of(records).isin(*(F.timestamp_micros(F.lit(run)) for run in runs))
+
+
 def _root(silver_path: str) -> str:
     return f"{silver_path.rstrip('/')}_retracted"

@@ -67,6 +67,13 @@ def folder_name(key: str) -> str:
     return key if fits else _DIGEST + hashlib.sha256(key.encode()).hexdigest()
 
 
+def change_figures() -> list[Column]:
+    """The aggregates over a change set that `SilverTable.apply` goes by. The write that stores it can gather them."""
+    # The sets are no larger than the manifest's own list of locations.
+    ends = F.array_union(F.collect_set(_edited_name("before")), F.collect_set(_edited_name("after")))
+    return [F.count_if(_is_edit()).alias("edits"), F.count("new_version").alias("stamps"), ends.alias("locations")]
+
+
 class SilverTable(ManifestTable):
     """One silver table. A plain partitioned Parquet table at the path is taken for its first part, where it lies."""
 
@@ -95,6 +102,11 @@ class SilverTable(ManifestTable):
         """The times, in microseconds, of the runs that have deleted what they do not list since the last rebuild."""
         return self.manifest.get("synced_runs", [])
 
+    @property
+    def built_up_to(self) -> int | None:
+        """The time, in microseconds, of the newest version that the last rebuild wrote, if one is on record."""
+        return self.manifest.get("built_up_to")
+
     def locations(self, *kinds: str) -> set[str]:
         """What the live rows or deltas are filed under."""
         return {name for kind in kinds for part in self.parts(kind) for name in part["locations"]}
@@ -152,25 +164,28 @@ class SilverTable(ManifestTable):
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         filed = _filed(rows.drop(LOCATION))
-        parts = {"rows": [self._write_locations(filed)], "deltas": [], "versions": []}
-        self.commit(parts, schema=filed.schema.jsonValue(), synced_runs=[])
+        time = F.unix_micros(F.col(VERSION)["at"]) if VERSION in filed.columns else F.lit(None).cast("long")
+        part = self._write_locations(filed, F.max(time).alias("newest"))
+        newest, parts = part.pop("newest"), {"rows": [part], "deltas": [], "versions": []}
+        self.commit(parts, schema=filed.schema.jsonValue(), synced_runs=[], built_up_to=newest)
 
     def reshape(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Give all rows other columns. Unlike `replace`, this keeps the versions of confirmed and deleted ids."""
         filed = _filed(change(self.rows()).drop(LOCATION))
         self.commit({"rows": [self._write_locations(filed)], "deltas": []}, schema=filed.schema.jsonValue())
 
-    def apply(self, changes: DataFrame, may_defer: bool = False, synced_run: int | None = None) -> None:
+    def apply(
+        self, changes: DataFrame, may_defer: bool = False, synced_run: int | None = None, figures: dict | None = None
+    ) -> None:
         """Carry out a stored change set in one commit, which writes no row twice.
 
         The locations in which rows change are rewritten, and no others. With `may_defer`, changes go to a delta
         instead for as long as they are few. Rows that are 'unchanged' cost only their entry among the versions.
+        Whoever has the `change_figures` already saves a pass by giving them.
         """
-        is_edit, sides = F.col("action") != "unchanged", (F.col("before"), F.col("after"))
-        old, new = (F.when(is_edit & side.isNotNull(), _name(side["country"], side["state"])) for side in sides)
-        # The sets are no larger than the manifest's own list of locations.
-        ends = F.array_union(F.collect_set(old), F.collect_set(new))
-        edits, stamps, touched = changes.agg(F.count_if(is_edit), F.count("new_version"), ends).first()
+        edited, old, new = changes.where(_is_edit()), _edited_name("before"), _edited_name("after")
+        figures = figures or changes.agg(*change_figures()).first().asDict()
+        edits, stamps, touched = figures["edits"], figures["stamps"], figures["locations"]
         parts, facts = {}, {}
         if synced_run not in (None, *self.synced_runs):
             facts["synced_runs"] = [*self.synced_runs, synced_run]
@@ -179,16 +194,16 @@ class SilverTable(ManifestTable):
             stamped = changes.where(F.col("new_version").isNotNull()).select("id", version)
             parts["versions"] = self.appended(self.parts("versions"), stamped, ["id"])
         if edits:
-            arriving = _filed(changes.where(new.isNotNull()).select("id", "after.*", version))
+            arriving = _filed(edited.where(new.isNotNull()).select("id", "after.*", version))
             arriving = arriving if VERSION in self.schema.names else arriving.drop(VERSION)
             schema = _widened(self.schema, arriving.schema)
             facts["schema"] = schema.jsonValue()
             if may_defer and self._has_room_for(edits):
-                leaving = changes.where(old.isNotNull() & ~old.eqNullSafe(new)).select("id", old.alias(LOCATION))
+                leaving = edited.where(old.isNotNull() & ~old.eqNullSafe(new)).select("id", old.alias(LOCATION))
                 parts |= self._with_delta(stack(tables.empty_table(self.spark, schema), arriving), leaving)
             else:
                 names = set(touched) | self._untidy_locations(MAX_PARTS if may_defer else None)
-                staying = self._filed_rows(schema, names).join(changes.where(is_edit).select("id"), "id", "left_anti")
+                staying = self._filed_rows(schema, names).join(edited.select("id"), "id", "left_anti")
                 parts |= self._rewritten(stack(staying, arriving), names)
         if parts or facts:
             self.commit(parts, **facts)
@@ -235,8 +250,8 @@ class SilverTable(ManifestTable):
         kept = [part for part in map(remainder, self.parts("rows")) if part["locations"]]
         return {"rows": [*kept, self._write_locations(filed)], "deltas": []}
 
-    def _write_locations(self, filed: DataFrame) -> Part:
-        return self.write(filed, _names_written(), partition_by=[LOCATION]) | {"whole": True}
+    def _write_locations(self, filed: DataFrame, *metrics: Column) -> Part:
+        return self.write(filed, _names_written(), *metrics, partition_by=[LOCATION]) | {"whole": True}
 
     def _folders(self, part: Part, names: Iterable[str]) -> list[str]:
         return [filesystem.partition_folder(self.folder(part), LOCATION, name) for name in names]
@@ -268,6 +283,16 @@ def _names_written() -> Column:
     return F.sort_array(F.collect_set(LOCATION)).alias("locations")
 
 
+def _is_edit() -> Column:
+    return F.col("action") != "unchanged"
+
+
+def _edited_name(side: str) -> Column:
+    """The `folder_name` of the row 'before' or 'after' a change; null if there is none or nothing changes."""
+    row = F.col(side)
+    return F.when(_is_edit() & row.isNotNull(), _name(row["country"], row["state"]))
+
+
 def _filed(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LOCATION, _name(F.col("country"), F.col("state")))
 

@@ -15,6 +15,7 @@ Schema = StructType | str
 
 _SUCCESS = "_SUCCESS"
 _PYTHON_BATCH_BYTES = 2 << 20
+_OPEN_FILES_PER_TASK = 8
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,6 +84,17 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     _overwrite(_clustered(rows, partition_by), path, partition_by, "static", "parquet")
 
 
+def replace_and_measure(rows: DataFrame, path: str, *metrics: Column, split_by: str) -> dict:
+    """`replace_table` with a folder for each of a column's few values. Returns aggregates like `write_and_measure`.
+
+    Each task keeps a file open per value, so the rows are neither shuffled nor sorted for it.
+    """
+    observation = Observation()
+    with _unless_configured(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES_PER_TASK)):
+        _overwrite(rows.observe(observation, *metrics), path, [split_by], "static", "parquet")
+    return observation.get
+
+
 def replace_partitions(
     rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet", cluster: bool = True
 ) -> None:

@@ -1,19 +1,37 @@
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from mashtun import cli
 from mashtun.errors import MashtunError
+from mashtun.functions.dates import epoch_micros
 from mashtun.operators.merge import merged_rows
 from mashtun.plans import incremental, transform
+from mashtun.plans.erasure import erase_listings
 from mashtun.plans.ingest import ingest
-from mashtun.plans.retraction import retract_landed_run, retract_merged_run
+from mashtun.plans.retraction import latest_merged_run, retract_landed_run, retract_merged_run
 from mashtun.sources import bronze, filesystem, silver
 from mashtun.sources.gold import read_gold
 from mashtun.sources.page_files import restore_page_files
 from mashtun.sources.paged import RecordedSource
-from mashtun.sources.retracted import set_aside
-from tests.support import bag, data_files, day, landed, listing, live_files, page_file, record, response, run, table
+from mashtun.sources.retracted import set_aside, without_retracted
+from tests.support import (
+    SCHEMAS,
+    bag,
+    data_files,
+    day,
+    executed_plan,
+    landed,
+    listing,
+    live_files,
+    page_file,
+    record,
+    response,
+    run,
+    table,
+)
 
 BASELINE = [listing("old"), listing("untouched")]
 RECORDS = [
@@ -147,3 +165,51 @@ def test_a_landed_run_costs_only_the_locations_that_it_still_decides(spark, lake
     assert {Path(name).parent.name.split("_")[-1] for name, _ in untouched} == {"Iowa", "Maine"}
     incremental.merge_raw_records(landed(spark, 1, listing("invented", name="Late")), lake.silver)
     assert ("invented", "Late", "Texas") in rows_of(spark, lake)
+
+
+def with_unreadable_run(spark, folder: Path, unreadable: int):
+    """`RECORDS` as one file per run. One has made-up damage before its footer, on which any read of its rows fails."""
+    folder.mkdir()
+    for number in (1, 2, 3):
+        rows = [row for row in RECORDS if row["run_ts"] == day(number)]
+        pq.write_table(pa.Table.from_pylist(rows, SCHEMAS["bronze_records"]), folder / f"{number}.parquet")
+    file = folder / f"{unreadable}.parquet"
+    footer = file.read_bytes()[-pq.read_metadata(file).serialized_size - 8 :]
+    file.write_bytes(footer.rjust(file.stat().st_size, b"\0"))
+    return spark.read.parquet(str(folder))
+
+
+def test_the_latest_run_is_found_and_set_aside_without_reading_earlier_ones(spark, lake, inputs, tmp_path):
+    records = with_unreadable_run(spark, tmp_path / "records", 1)
+    assert bag(set_aside(records, lake.silver, day(3)).select("seq")) == bag([(7,)])
+    assert latest_merged_run(records, lake) == epoch_micros(day(3))
+
+
+def test_retracted_runs_are_left_out_unread(spark, lake, inputs, tmp_path):
+    records = with_unreadable_run(spark, tmp_path / "records", 2)
+    for number, left in ((2, [(1,), (7,)]), (3, [(1,)])):
+        set_aside(inputs[0], lake.silver, day(number))
+        assert bag(without_retracted(records, lake.silver).select("seq")) == bag(left)
+
+
+def test_edits_are_read_without_the_unchanged_ids_and_outlast_an_erasure(spark, lake, inputs):
+    changes = retract_merged_run(*inputs, lake, day(2))
+    assert changes.columns == ["id", "action", "before", "after", "new_version"]
+    assert "PartitionFilters: []" not in executed_plan(changes.where("action != 'unchanged'"))
+    erase_listings(table(spark, "silver_stored", [listing("moved")]).select("id"), lake)
+    actions = bag([("old", "reverted"), ("invented", "removed"), ("mended", "unchanged")])
+    assert bag(retract_merged_run(*inputs, lake, day(2)).select("id", "action")) == actions
+
+
+def test_runs_without_a_valid_record_repeated_rows_and_records_without_a_run(spark, lake):
+    odd = [record(8, day(4), None), record(9, day(4), "old", name=None), record(10, day(1), "stray") | {"run_ts": None}]
+    records, baseline = table(spark, "bronze_records", (RECORDS + odd) * 2), table(spark, "silver_stored", BASELINE)
+    silver.write_silver(baseline, lake.silver)
+    assert [latest_merged_run(some, lake) for some in (records, records.limit(0))] == [epoch_micros(day(4)), None]
+    silver.write_silver(merged_rows(baseline, records), lake.silver)
+    assert latest_merged_run(records, lake) == epoch_micros(day(4))
+    for _ in range(2):
+        assert retract_merged_run(records, baseline, lake, day(4)).isEmpty()
+    retract_merged_run(records, baseline, lake, day(2))
+    assert rows_of(spark, lake) == sorted([*WITHOUT_SECOND_RUN, ("stray", "Alpha", "Texas")])
+    assert bag(without_retracted(records, lake.silver).select("seq")) == bag([(1,), (7,), (10,)] * 2)
