brewery_version_history: shuffle the records once instead of twice

Symptom: Writing the version history shuffled about five times the size of its input.
Evidence: At 10 times sf0.1, whole records were shuffled by id and run to pick each run's newest (183 MB), which removed almost none, and then again by id for the windows (193 MB).
Fix: Shuffle by id once for both steps. A sketch over the id column first finds any id that would overload its task, and only those are cut to one record per run beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 355 -> 333 s, shuffle 4.18 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.07 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 143 MB; at 6 GB of input CPU 1505 -> 1348 s, shuffle 26.40 -> 10.94 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 6.43 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 436 -> 185 MB; with hot keys, at 1 GB of input CPU 422 -> 406 s, shuffle 3.47 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.75 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 336 -> 143 MB.

@@ -17,6 +17,7 @@ from mashtun.operators.cleaning import failed_fields, is_valid, require_fields
 from mashtun.operators.dedup import keep_newest
 from mashtun.operators.joins import attach, stack
 from mashtun.operators.quality import with_verdict
+from mashtun.operators.sketches import hot_ids
 
 _DETAILS = [name for name in SOURCE_FIELDS if name != "id"]
 
@@ -50,6 +51,19 @@ def _calendar(records: DataFrame) -> DataFrame:
     )
 
 
+def gathered_by_id(records: DataFrame) -> DataFrame:
+    """The valid records shuffled by id, which spares `version_history` both of its own shuffles.
+
+    An id that would overload its task is cut to one record per run beforehand. Finding those takes a pass over the
+    ids, so this pays for records that are stored by column, and not for those that are parsed as they are read.
+    """
+    valid = require_fields(records).select(*RUN_ORDER, *SOURCE_FIELDS)
+    if hot := hot_ids(records, int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))):
+        is_hot = F.col("id").isin(hot)
+        valid = valid.where(~is_hot).unionByName(_snapshots(valid.where(is_hot), "run_ts", _DETAILS))
+    return valid.repartition("id")
+
+
 def version_history(records: DataFrame) -> DataFrame:
     """Each id's versions with the period in which they held. A run that lacks the id ends nothing."""
     by_run = Window.partitionBy("id").orderBy("run_ts")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mashtun.fields import LOCATION, PLACE
 from mashtun.functions.dates import utc_date
-from mashtun.functions.text import location_key
+from mashtun.functions.text import is_filled, location_key
 from mashtun.operators.cleaning import require_fields
 from mashtun.operators.feed_health import REQUEST_KEY
 
@@ -16,6 +16,10 @@ HLL_PRECISION = 14
 TRACKED_LOCATIONS = 1024
 _MERGING_TASKS = 256
 
+# A sketch of this size miscounts an id by at most a third of a partition's rows, up to 4,096 partitions.
+_TRACKED_IDS_PER_PARTITION = 8
+_MAX_TRACKED_IDS = 1 << 15
+
 # A percentile is off by at most 0.01% in rank.
 PERCENTILE_ACCURACY = 10_000
 
@@ -51,14 +55,24 @@ def running_distinct_ids(sketches: DataFrame) -> DataFrame:
 
 def hot_locations(records: DataFrame, share: float = 0.015) -> DataFrame:
     """The location keys that hold about `share` of the valid records or more, in one pass of fixed memory."""
-    size = F.lit(TRACKED_LOCATIONS)
+    return _frequent(require_fields(records).select(location_key().alias(LOCATION)), LOCATION, share, TRACKED_LOCATIONS)
+
+
+def hot_ids(records: DataFrame, partitions: int) -> list[str]:
+    """The ids with enough records to fill one of so many partitions alone. There are about as many at most."""
+    tracked = min(_TRACKED_IDS_PER_PARTITION * partitions, _MAX_TRACKED_IDS)
+    return [row.id for row in _frequent(records.where(is_filled("id")), "id", 1 / partitions, tracked).collect()]
+
+
+def _frequent(rows: DataFrame, column: str, share: float, tracked: int) -> DataFrame:
+    """The values of a column that hold about `share` of the rows or more, with `approx_rows` and `total_rows`."""
+    size = F.lit(tracked)
     # Task sketches are merged in two steps, so that no single task has to take in all of them.
     partial = (
-        require_fields(records)
-        .select(location_key().alias(LOCATION), (F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
+        rows.select(column, (F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
         .groupBy("merger")
         .agg(
-            F.call_function("approx_top_k_accumulate", F.col(LOCATION), size).alias("sketch"),
+            F.call_function("approx_top_k_accumulate", F.col(column), size).alias("sketch"),
             F.count("*").alias("rows"),
         )
     )
@@ -70,7 +84,7 @@ def hot_locations(records: DataFrame, share: float = 0.015) -> DataFrame:
     return (
         merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), size)), "total_rows")
         .where(F.col("count") >= share * F.col("total_rows"))
-        .select(F.col("item").alias(LOCATION), F.col("count").alias("approx_rows"), "total_rows")
+        .select(F.col("item").alias(column), F.col("count").alias("approx_rows"), "total_rows")
     )
 
 

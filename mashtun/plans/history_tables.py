@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mashtun.functions.dates import utc_date
-from mashtun.operators.history import daily_gold, version_history
+from mashtun.operators.history import daily_gold, gathered_by_id, version_history
 from mashtun.operators.sketches import daily_id_sketches, running_distinct_ids
 from mashtun.sources import tables
 
 
 def write_version_history(records: DataFrame, path: str) -> DataFrame:
     """Replace the table of each brewery's versions, and return it as stored."""
-    history = version_history(records)
+    history = version_history(gathered_by_id(records))
     tables.replace_table(history, path)
     return tables.read_table(records.sparkSession, path, history.schema)
 
