@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def ingest(source: PagedSource, bronze_root: str, stop_after_page: int | None =
     wanted = source.runs
     if stop_after_page is not None:
         wanted = wanted.withColumn("total_pages", F.least("total_pages", F.lit(stop_after_page)))
-    earlier, added = _land(source, wanted, bronze_root, past_gaps=False)
+    earlier, added = _land(source, wanted, bronze_root, past_gaps=False, last_page=stop_after_page)
     return _report(source.runs.withColumn("ingest_date", date_stamp("run_ts")), earlier.union(added))
 
 
@@ -67,11 +68,15 @@ def refetch_gaps(source: PagedSource, bronze_root: str) -> DataFrame:
     )
 
 
-def _land(source: PagedSource, runs: DataFrame, bronze_root: str, past_gaps: bool) -> tuple[DataFrame, DataFrame]:
+def _land(
+    source: PagedSource, runs: DataFrame, bronze_root: str, past_gaps: bool, last_page: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Land the pages that bronze lacks. Returns the records per page of before, and of those that were added."""
     spark, scratch = runs.sparkSession, Scratch(runs.sparkSession, "landed")
-    dates = [row[0] for row in runs.select(date_stamp("run_ts")).distinct().collect()]
-    fetch = source.missing_pages if past_gaps else source.pages
+    has_loads = filesystem.has_partitions(spark, bronze_root, "ingest_date")
+    # The runs' dates only serve to pass over other dates' folders, of which a new bronze has none.
+    dates = [row[0] for row in runs.select(date_stamp("run_ts")).distinct().collect()] if has_loads else None
+    fetch = source.missing_pages if past_gaps else partial(source.pages, last_page=last_page, used_once=True)
 
     def land_load(due: DataFrame, landed: DataFrame) -> DataFrame:
         load = uuid.uuid4().hex
@@ -79,7 +84,7 @@ def _land(source: PagedSource, runs: DataFrame, bronze_root: str, past_gaps: boo
         return _page_counts(bronze.read_load(spark, bronze_root, dates, load))
 
     earlier = added = empty_table(spark, "run_id long, page int, records int")
-    if filesystem.has_partitions(spark, bronze_root, "ingest_date"):
+    if has_loads:
         # Earlier loads are needed to plan and to report, and are read once for both.
         earlier = scratch.stage(_page_counts(bronze.read_landed_pages(spark, bronze_root, dates)))
     if not source.answers_cost_requests:

@@ -84,8 +84,9 @@ def read_landed_pages(spark: SparkSession, root: str, dates: Iterable[str] | Non
     return pages_in(spark, root, [filesystem.partition_folder(root, "ingest_date", date) for date in sorted(dates)])
 
 
-def read_load(spark: SparkSession, root: str, dates: Iterable[str], load: str) -> DataFrame:
-    """The whole pages that one load has landed on some ingest dates."""
+def read_load(spark: SparkSession, root: str, dates: Iterable[str] | None, load: str) -> DataFrame:
+    """The whole pages that one load has landed, on all ingest dates or only the given ones."""
+    dates = filesystem.partition_values(spark, root, "ingest_date") if dates is None else dates
     days = (filesystem.partition_folder(root, "ingest_date", date) for date in dates)
     return pages_in(spark, root, [filesystem.partition_folder(day, "load", load) for day in days])
 
